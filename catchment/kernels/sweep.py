@@ -1,0 +1,134 @@
+"""Polygon difference inside one rectangular tile, by cutting it into horizontal slabs.
+
+An edge is a line from (x1, y1) up to (x2, y2) that counts between the heights ``low`` and
+``high``. Its ``weight`` is the number of polygons entered when it is crossed eastwards.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from catchment.kernels.arrays import expand_ranges, matrix, run_starts
+
+EDGE_FIELDS = ("x1", "y1", "x2", "y2", "low", "high", "weight")
+X1, Y1, X2, Y2, LOW, HIGH, WEIGHT = range(len(EDGE_FIELDS))
+PIECE_FIELDS = ("south", "north", "south_west", "north_west", "north_east", "south_east")
+
+# Edges closer than this many degrees, about a micrometre, are one edge.
+SAME_LINE = 1e-11
+# A tile with more crossings of an edge and a slab than this is swept in halves.
+MAX_CROSSINGS = 2_000_000
+
+
+def erase_in_tile(table: pa.Table) -> pa.Table:
+    """The trapezoids that remain of each subject. Edges with a null ``subject`` erase.
+
+    A subject that loses any area also gets one row without coordinates.
+    """
+    east = table["east"][0].as_py()
+    erasers = matrix(table.filter(table["subject"].is_null()), EDGE_FIELDS).T
+    subjects = table.filter(table["subject"].is_valid()).sort_by("subject")
+    outlines = matrix(subjects, EDGE_FIELDS).T
+    numbers = subjects["subject"].combine_chunks().dictionary_encode().indices.to_numpy()
+    firsts = np.flatnonzero(run_starts(numbers))
+
+    pieces, owners = [np.empty((0, len(PIECE_FIELDS)))], [np.empty(0, int)]
+    if len(firsts):
+        # Dissolving the erasers first leaves each subject only the few edges around it.
+        left, right, _ = _difference(erasers, erasers[:0], east)
+        erased = _corners(left, right)
+    for first, outline in zip(firsts, np.split(outlines, firsts[1:])):
+        own_left, own_right, _ = _difference(outline, outline[:0], east)
+        rest = _corners(own_left, own_right)
+        near = _may_overlap(erased, rest)
+        if near.any():
+            *sides, lost = _difference(outline, np.concatenate([left[near], right[near]]), east)
+            rest = np.concatenate([_corners(*sides), np.full((int(lost), rest.shape[1]), np.nan)])
+        pieces.append(rest)
+        owners.append(np.full(len(rest), first))
+
+    columns = (pa.array(values, from_pandas=True) for values in np.concatenate(pieces).T)
+    owner = subjects["subject"].take(np.concatenate(owners))
+    return pa.table([owner, *columns], names=["subject", *PIECE_FIELDS])
+
+
+def _may_overlap(pieces: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which trapezoids reach into the box around all the others."""
+    return (
+        (pieces[:, 0] < others[:, 1].max(initial=-np.inf))
+        & (pieces[:, 1] > others[:, 0].min(initial=np.inf))
+        & (pieces[:, 2:].min(axis=1) < others[:, 2:].max(initial=-np.inf))
+        & (pieces[:, 2:].max(axis=1) > others[:, 2:].min(initial=np.inf))
+    )
+
+
+def _x_at(edges: np.ndarray, y: np.ndarray) -> np.ndarray:
+    x1, y1, x2, y2 = edges[:, :4].T
+    return x1 + (x2 - x1) * ((y - y1) / (y2 - y1))
+
+
+def _corners(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    south, north = left[:, LOW], left[:, HIGH]
+    south_west, north_west = _x_at(left, south), _x_at(left, north)
+    north_east = np.maximum(north_west, _x_at(right, north))
+    south_east = np.maximum(south_west, _x_at(right, south))
+    return np.column_stack([south, north, south_west, north_west, north_east, south_east])
+
+
+def _difference(subject: np.ndarray, erasers: np.ndarray, east: float):
+    """The left and right edges of the remaining trapezoids, and whether any area was lost."""
+    if not len(subject):
+        return subject, subject, False
+    south, north = subject[:, LOW].min(), subject[:, HIGH].max()
+    edges = np.concatenate([subject, erasers, [[east, south, east, north, south, north, 0]]])
+    edges[:, LOW : HIGH + 1] = edges[:, LOW : HIGH + 1].clip(south, north)
+    erases = np.arange(len(edges)) >= len(subject)
+    spans, lost = _spans(edges, erases, np.unique(edges[:, LOW : HIGH + 1]))
+
+    # Stack the spans that lie on top of each other between the same two edges.
+    left, right, low, high = spans[:, np.lexsort(spans[2::-1])]
+    starts = run_starts(left, right) | (low != np.roll(high, 1))
+    sides = edges[left[starts].astype(int)], edges[right[starts].astype(int)]
+    for side, weight in zip(sides, (1, -1)):
+        side[:, LOW], side[:, HIGH], side[:, WEIGHT] = low[starts], high[np.roll(starts, -1)], weight
+    return *sides, lost
+
+
+def _spans(edges: np.ndarray, erases: np.ndarray, heights: np.ndarray):
+    """Left edge, right edge, bottom and top of each remaining stretch of each slab."""
+    while True:
+        reach = edges[:, LOW : HIGH + 1].clip(heights[0], heights[-1])
+        first, stop = np.searchsorted(heights, reach.T)
+        if (stop - first).sum() > MAX_CROSSINGS and len(heights) > 2:
+            middle = len(heights) // 2
+            below, lost_below = _spans(edges, erases, heights[: middle + 1])
+            above, lost_above = _spans(edges, erases, heights[middle:])
+            return np.concatenate([below, above], axis=1), lost_below or lost_above
+        edge, slab = expand_ranges(first, stop)
+        bottom, top = _x_at(edges[edge], heights[slab]), _x_at(edges[edge], heights[slab + 1])
+        order = np.lexsort((bottom + top, slab))
+        edge, slab = edge[order], slab[order]
+        low, high = heights[slab[:-1]], heights[slab[:-1] + 1]
+        below, above, adjacent = np.diff(bottom[order]), np.diff(top[order]), np.diff(slab) == 0
+
+        # Neighbours that swap sides cross inside the slab, which must be cut there too.
+        swap = adjacent & (np.minimum(below, above) < -SAME_LINE)
+        crossings = low[swap] + (high - low)[swap] * below[swap] / (below - above)[swap]
+        finer = np.union1d(heights, crossings.clip(low[swap], high[swap]))
+        if len(finer) == len(heights):
+            break
+        heights = finer
+
+    def depth(weights: np.ndarray) -> np.ndarray:
+        running = np.cumsum(weights[edge])
+        return (running - (running - weights[edge])[np.searchsorted(slab, slab)])[:-1]
+
+    gap = np.flatnonzero(adjacent & (np.maximum(below, above) > SAME_LINE))
+    in_subject = depth(edges[:, WEIGHT] * ~erases)[gap] > 0
+    in_eraser = depth(edges[:, WEIGHT] * erases)[gap] > 0
+    remains = in_subject & ~in_eraser
+    starts = run_starts(slab[gap], remains)
+    begin, end = gap[starts & remains], gap[np.roll(starts, -1) & remains]
+    lost = (in_subject & in_eraser & ((high - low)[gap] > SAME_LINE)).any()
+    return np.stack([edge[begin], edge[end + 1], low[begin], high[begin]]), bool(lost)
