@@ -31,43 +31,37 @@ def bounds(rings: str = "rings", x: str = "lon", y: str = "lat") -> list[str]:
     ]
 
 
-def edges(rings: str = "rings") -> str:
-    """Every edge as ``struct<x1, y1, x2, y2>``, in the direction of its ring."""
-    return (
-        f"flatten(transform({rings}, ring -> transform(slice(ring, 2, size(ring)), (to, i) ->"
-        " named_struct('x1', ring[i].lon, 'y1', ring[i].lat, 'x2', to.lon, 'y2', to.lat))))"
-    )
+def _along(rings: str, term: str) -> str:
+    """The array of ``term`` for every edge from vertex ``a`` to vertex ``b``."""
+    starts, ends = "slice(ring, 1, greatest(0, size(ring) - 1))", "slice(ring, 2, size(ring))"
+    return f"flatten(transform({rings}, ring -> zip_with({starts}, {ends}, (a, b) -> {term})))"
 
 
-def upward(edge: str) -> str:
-    """An edge starting at its lower end, so that neighbours compute a shared border alike."""
-    return (
-        f"if({edge}.y1 <= {edge}.y2, {edge},"
-        f" named_struct('x1', {edge}.x2, 'y1', {edge}.y2, 'x2', {edge}.x1, 'y2', {edge}.y1))"
-    )
+def _total(rings: str, term: str) -> str:
+    return f"aggregate({_along(rings, term)}, 0D, (total, part) -> total + part)"
 
 
-def length(rings: str = "rings") -> str:
-    """Total length of all rings, or of a line's paths; null without any."""
-    return (
-        f"if({has_rings(rings)}, aggregate({edges(rings)}, 0D,"
-        " (total, e) -> total + hypot(e.x2 - e.x1, e.y2 - e.y1)), NULL)"
-    )
+def upward_edges(rings: str = "rings") -> str:
+    """Every edge as ``struct<x1, y1, x2, y2>`` from its lower end.
 
+    Neighbours then compute their shared border alike, to the last bit.
+    """
+    edge = "named_struct('x1', {0}.lon, 'y1', {0}.lat, 'x2', {1}.lon, 'y2', {1}.lat)"
+    return _along(rings, f"if(a.lat <= b.lat, {edge.format('a', 'b')}, {edge.format('b', 'a')})")
 
-def _shoelace(rings: str) -> tuple[str, str, str]:
-    """An anchor's lon and lat, and twice the clockwise area between it and an edge ``e``.
 
-    Measuring from the first vertex keeps small polygons far from (0, 0) precise.
-    """
-    x0, y0 = f"get(get({rings}, 0), 0).lon", f"get(get({rings}, 0), 0).lat"
-    return x0, y0, f"((e.x2 - {x0}) * (e.y1 - {y0}) - (e.x1 - {x0}) * (e.y2 - {y0}))"
+def length(rings: str = "rings") -> str:
+    """Total length of all rings, or of a line's paths; null without any."""
+    return f"if({has_rings(rings)}, {_total(rings, 'hypot(b.lon - a.lon, b.lat - a.lat)')}, NULL)"
 
 
 def signed_area(rings: str = "rings") -> str:
-    """Square degrees, counting clockwise rings as positive."""
-    _, _, twice_area = _shoelace(rings)
-    return f"(aggregate({edges(rings)}, 0D, (total, e) -> total + {twice_area}) / 2)"
+    """Square degrees, counting clockwise rings as positive.
+
+    Heights are taken from the first vertex, which keeps a small polygon far from (0, 0) precise.
+    """
+    base = f"get(get({rings}, 0), 0).lat"
+    return f"({_total(rings, f'(b.lon - a.lon) * ((a.lat - {base}) + (b.lat - {base}))')} / 2)"
 
 
 def area(rings: str = "rings") -> str:
@@ -75,44 +69,24 @@ def area(rings: str = "rings") -> str:
     return f"if({has_rings(rings)}, abs({signed_area(rings)}), NULL)"
 
 
-def centroid(rings: str = "rings") -> str:
-    """The area centroid as ``struct<lon, lat>``; the vertex mean if there is no area."""
-    x0, y0, twice_area = _shoelace(rings)
-
-    def vertex_mean(axis: str) -> str:
-        total = f"aggregate({edges(rings)}, 0D, (total, e) -> total + e.{axis})"
-        return f"try_divide({total}, {vertex_count(rings)} - size({rings}))"
-
-    return f"""aggregate(
-        {edges(rings)},
-        named_struct('area', 0D, 'x', 0D, 'y', 0D),
-        (m, e) -> named_struct(
-            'area', m.area + {twice_area},
-            'x', m.x + ((e.x1 - {x0}) + (e.x2 - {x0})) * {twice_area},
-            'y', m.y + ((e.y1 - {y0}) + (e.y2 - {y0})) * {twice_area}),
-        m -> named_struct(
-            'lon', if(m.area = 0, {vertex_mean("x1")}, {x0} + m.x / (3 * m.area)),
-            'lat', if(m.area = 0, {vertex_mean("y1")}, {y0} + m.y / (3 * m.area))))"""
-
-
 def _side(lon: str, lat: str) -> str:
     """Positive if the point is west of the upward edge ``e``, and zero if it is in line."""
     return f"(e.x2 - e.x1) * ({lat} - e.y1) - (e.y2 - e.y1) * ({lon} - e.x1)"
 
 
-def holds(upward_edges: str, lon: str = "lon", lat: str = "lat") -> str:
-    """Half-open even-odd test: left and bottom edges are in, so neighbours never share a point."""
+def holds(edges: str, lon: str = "lon", lat: str = "lat") -> str:
+    """Half-open even-odd test of upward edges: left and bottom edges are in, the others out."""
     crossed = f"e.y1 <= {lat} AND {lat} < e.y2 AND {_side(lon, lat)} > 0"
-    return f"aggregate({upward_edges}, false, (inside, e) -> inside != ({crossed}))"
+    return f"((size(filter({edges}, e -> {crossed})) & 1) = 1)"
 
 
-def covers(upward_edges: str, lon: str = "lon", lat: str = "lat") -> str:
-    """Closed even-odd test: every boundary is in, a hole's too."""
+def covers(edges: str, lon: str = "lon", lat: str = "lat") -> str:
+    """Closed even-odd test of upward edges: every boundary is in, a hole's too."""
     touched = (
         f"e.y1 <= {lat} AND {lat} <= e.y2 AND {_side(lon, lat)} = 0"
         f" AND least(e.x1, e.x2) <= {lon} AND {lon} <= greatest(e.x1, e.x2)"
     )
-    return f"({holds(upward_edges, lon, lat)} OR exists({upward_edges}, e -> {touched}))"
+    return f"({holds(edges, lon, lat)} OR exists({edges}, e -> {touched}))"
 
 
 def oriented(rings: str = "rings") -> str:
@@ -120,9 +94,8 @@ def oriented(rings: str = "rings") -> str:
 
     A ring is a hole if the middle of its first edge lies inside the other rings.
     """
-    others = edges(f"filter({rings}, (other, j) -> j != n)")
     is_hole = holds(
-        f"transform({others}, e -> {upward('e')})",
+        upward_edges(f"filter({rings}, (other, j) -> j != n)"),
         "((own[0].lon + own[1].lon) / 2)",
         "((own[0].lat + own[1].lat) / 2)",
     )

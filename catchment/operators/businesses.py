@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.codes import CODE_DIGITS
 from catchment.functions.sql import all_quoted
+from catchment.sources.workspace import checkpoint
 
 # A brand with no more codes and names than this becomes a filter that reaches the Parquet scan.
 MAX_FILTER_VALUES = 1_000
@@ -66,7 +67,7 @@ def count_competitors_by_chain(businesses: DataFrame, min_outlets: int) -> DataF
     No business is paired with a chain. The listing is reduced to counts per pair of codes, and
     "either code" follows from inclusion and exclusion. ``businesses`` has no repeated rows.
     """
-    tally = businesses.groupBy("coname", "naics", "sic").agg(F.expr("count(*) AS n"))
+    tally = checkpoint(businesses.groupBy("coname", "naics", "sic").agg(F.expr("count(*) AS n")))
     chains = (
         tally.where("coname != ''")
         .groupBy("coname")

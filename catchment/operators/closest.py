@@ -7,43 +7,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from catchment.functions.sql import all_quoted, quoted
-from catchment.operators.features import with_centres
+from catchment.operators.features import centres
 from catchment.operators.ranking import top_k
 from catchment.operators.routing import RoadNetwork
+from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint
 
 
-def _numbered(destinations: DataFrame, dest_id: str) -> tuple[DataFrame, bool]:
-    """Add an integer ``dest`` that sorts as the ids do, and say whether it is the id itself."""
-    places = with_centres(destinations).selectExpr(quoted(dest_id), "lon", "lat")
-    if isinstance(places.schema[dest_id].dataType, IntegralType):
-        return places.selectExpr("*", f"{quoted(dest_id)} AS dest"), True
-    in_order = checkpoint(places.orderBy(quoted(dest_id)))
-    return in_order.selectExpr("*", "monotonically_increasing_id() AS dest"), False
+class _Destinations:
+    """Destinations with the integer ``dest`` that a search needs, which sorts as their ids do."""
 
+    def __init__(self, destinations: DataFrame, dest_id: str):
+        places = centres(destinations, dest_id).toDF("_id", "lon", "lat")
+        self._is_id = isinstance(places.schema["_id"].dataType, IntegralType)
+        if self._is_id:
+            self.places = places.selectExpr("*", "_id AS dest")
+        else:
+            in_order = checkpoint(places.orderBy("_id"))
+            self.places = in_order.selectExpr("*", "monotonically_increasing_id() AS dest")
 
-def _named(labels: DataFrame, numbered: DataFrame, dest_id: str, is_id: bool) -> DataFrame:
-    if is_id:
-        return labels.selectExpr("*", f"dest AS {quoted(dest_id)}")
-    return labels.join(numbered.selectExpr("dest", quoted(dest_id)), "dest")
+    def with_ids(self, labels: DataFrame) -> DataFrame:
+        """Put the destinations' own ids back into ``dest``."""
+        if self._is_id:
+            return labels
+        named = labels.join(self.places.select("dest", "_id"), "dest")
+        return named.drop("dest").withColumnRenamed("_id", "dest")
 
 
 def attach_labels(snapped: DataFrame, labels: DataFrame, dest_id: str) -> DataFrame:
     """Add ``nearest``: the (``time_s``, id, ``distance_m``) of the k labels at each place's node."""
-    entry = f"struct(time_s, {quoted(dest_id)}, length_m AS distance_m)"
+    entry = f"struct(time_s, dest AS {quoted(dest_id)}, length_m AS distance_m)"
     by_node = labels.groupBy("node").agg(F.expr(f"sort_array(collect_list({entry})) AS nearest"))
     return snapped.join(by_node, "node", "left")
 
 
+def _search(
+    places: DataFrame, goals: _Destinations, network: RoadNetwork, k: int
+) -> list[DataFrame]:
+    """The snapped places, and the labels of every node."""
+    return concurrently(
+        places.sparkSession,
+        [
+            lambda: checkpoint(network.snap(places)),
+            lambda: network.nearest(network.snap(goals.places), k),
+        ],
+    )
+
+
 def with_nearest_by_road(
-    origins: DataFrame, destinations: DataFrame, dest_id: str, network: RoadNetwork, k: int = 6
+    places: DataFrame, destinations: DataFrame, dest_id: str, network: RoadNetwork, k: int = 6
 ) -> DataFrame:
-    """Add each origin's ``nearest`` list by drive time, which is null if it reaches nothing."""
-    numbered, is_id = _numbered(destinations, dest_id)
-    labels = network.nearest(network.snap(numbered), k)
-    starts = checkpoint(network.snap(with_centres(origins)))
-    labels = _named(labels.join(starts, "node", "left_semi"), numbered, dest_id, is_id)
-    return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(origins.columns), "nearest")
+    """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing."""
+    goals = _Destinations(destinations, dest_id)
+    starts, labels = _search(places, goals, network, k)
+    labels = goals.with_ids(labels.join(starts, "node", "left_semi"))
+    return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(places.columns), "nearest")
 
 
 def closest_routes(
@@ -59,19 +77,18 @@ def closest_routes(
     ``node_path`` lists the route's nodes and ``paths`` is its line, in which a route of one node
     repeats its vertex. Polygons start and end at their centroid.
     """
-    numbered, is_id = _numbered(destinations, dest_id)
-    labels = network.nearest(network.snap(numbered), k)
-    places = with_centres(origins).selectExpr(f"{quoted(origin_id)} AS origin_id", "lon", "lat")
-    starts = checkpoint(network.snap(places).select("origin_id", "node"))
-    routes = _named(network.trace(labels, starts), numbered, dest_id, is_id)
+    goals = _Destinations(destinations, dest_id)
+    places = centres(origins, origin_id).toDF("origin_id", "lon", "lat")
+    starts, labels = _search(places, goals, network, k)
+    routes = goals.with_ids(network.trace(labels, starts))
     routes = top_k(routes, ["node"], ["time_s", "dest"], k, rank="dest_rank").selectExpr(
         "node",
         "dest_rank",
-        f"{quoted(dest_id)} AS dest_id",
+        "dest AS dest_id",
         "time_s",
         "length_m AS distance_m",
         "stops.node AS node_path",
         "array(transform(if(size(stops) = 1, concat(stops, stops), stops),"
         " stop -> named_struct('lon', stop.lon, 'lat', stop.lat))) AS paths",
     )
-    return starts.join(routes, "node").drop("node")
+    return starts.select("origin_id", "node").join(routes, "node").drop("node")

@@ -8,7 +8,6 @@ and its points spread over many join keys. Adaptive execution splits a crowded c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from catchment.functions import polygons as shapes
 from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, cell_key
-from catchment.operators.features import POINT, POLYGON, require_kind, with_centres
-from catchment.sources.workspace import write_scratch
+from catchment.operators.features import POINT, POLYGON, centres, require_kind
+from catchment.session import broadcast_if_small, task_count
+from catchment.sources.workspace import checkpoint_observing
 
 Boundary = Literal["closed", "half_open"]
 _TESTS = {"closed": shapes.covers, "half_open": shapes.holds}
@@ -35,12 +35,22 @@ class PolygonIndex:
         self._carried = all_quoted(name for name in polygons.columns if name != "rings")
         vertices = shapes.vertex_count()
         cells_along_outline = f"greatest(1, least({vertices} / 3, 4 * sqrt({vertices})))"
-        ideal = f"rint(log(4, {shapes.length()} / {cells_along_outline}))"
-        levelled = polygons.where(shapes.has_rings()).selectExpr(
-            "*", f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal}))) AS _level"
+        box_sides = "array_max(r.lon) - array_min(r.lon) + array_max(r.lat) - array_min(r.lat)"
+        outline = f"aggregate(rings, 0D, (total, r) -> total + 2 * coalesce({box_sides}, 0))"
+        ideal = f"rint(log(4, {outline} / {cells_along_outline}))"
+        level = f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal})))"
+        levelled = (
+            polygons.where(shapes.has_rings())
+            .repartition(task_count(polygons.sparkSession))
+            .selectExpr("*", f"{level} AS _level")
         )
-        self._levels = sorted(row[0] for row in levelled.select("_level").distinct().collect())
-        self._cells = self._cut(levelled)
+        cells, seen = checkpoint_observing(
+            self._cut(levelled),
+            levels="collect_set(_level)",
+            edges="coalesce(sum(array_size(_edges)), 0)",
+        )
+        self._levels = sorted(seen["levels"]) or [_COARSEST_LEVEL]
+        self._cells = broadcast_if_small(cells.drop("_level"), seen["rows"] + seen["edges"])
 
     def _cut(self, levelled: DataFrame) -> DataFrame:
         def line(extreme: str, axis: str, most: int) -> str:
@@ -51,8 +61,8 @@ class PolygonIndex:
             *self._carried,
             "_level",
             "pow(4, _level) AS _size",
-            f"transform({shapes.edges()}, e -> {shapes.upward('e')}) AS _outline",
-            f"""transform(rings, r -> named_struct(
+            f"{shapes.upward_edges()} AS _outline",
+            f"""transform(filter(rings, r -> size(r) > 0), r -> named_struct(
                 'west', {line("array_min", "lon", 180)}, 'east', {line("array_max", "lon", 180)},
                 'south', {line("array_min", "lat", 90)}, 'north', {line("array_max", "lat", 90)}
             )) AS _boxes""",
@@ -75,6 +85,7 @@ class PolygonIndex:
         key = cell_key("_level", "_y", "x")
         cells = rows.selectExpr(
             *self._carried,
+            "_level",
             "least(array_min(_band.x1), array_min(_band.x2)) AS _west",
             f"""inline(filter(transform(_xs, x -> CASE
                 WHEN exists(_band, e -> {reaches_cell} AND least(e.x1, e.x2) < (x + 1) * _size)
@@ -90,26 +101,21 @@ class PolygonIndex:
             "array_max(_edges.y2) AS _north",
         )
 
-    def saved(self) -> PolygonIndex:
-        """Cut the polygons now, for an index that many joins will read."""
-        self._cells, _ = write_scratch(self._cells)
-        return self
-
     def join(self, points: DataFrame, boundary: Boundary) -> DataFrame:
         """One row for each point and polygon around it, with the columns of both."""
         matched = self._match(points, boundary, "inner")
         return matched.selectExpr(*all_quoted(points.columns), *self._carried)
 
-    def clip(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The points in or on any polygon, once for each ``key``."""
-        return self._match(points, "closed", "left_semi").drop("_probe").dropDuplicates(list(key))
+    def clip(self, points: DataFrame) -> DataFrame:
+        """The points in or on any polygon. One under polygons of very different sizes may repeat."""
+        return self._match(points, "closed", "left_semi").drop("_probe")
 
     def _match(self, points: DataFrame, boundary: Boundary, how: str) -> DataFrame:
         if boundary not in _TESTS:
             raise ValueError(f"The boundary must be one of {list(_TESTS)}, not {boundary!r}.")
         probes = ", ".join(
             cell_key(str(level), f"floor(lat / {4.0**level}D)", f"floor(lon / {4.0**level}D)")
-            for level in self._levels or [_COARSEST_LEVEL]
+            for level in self._levels
         )
         # Besides saving work, the box names lon and lat outside a lambda. Spark 4.1 can otherwise
         # overlook them and push the test down to the cells.
@@ -134,13 +140,13 @@ def area_of_interest(polygons: DataFrame) -> PolygonIndex:
     return PolygonIndex(polygons.select("rings").distinct())
 
 
-def clip_points(points: DataFrame, key: Sequence[str], aoi: PolygonIndex) -> DataFrame:
-    """The points in the area of interest, each once however many of its polygons cover it."""
+def clip_points(points: DataFrame, id_col: str, aoi: PolygonIndex) -> DataFrame:
+    """The points in the area of interest, each id once however many polygons cover it."""
     require_kind(points, POINT, "The table to clip")
-    return aoi.clip(points, key)
+    return aoi.clip(points).dropDuplicates([id_col])
 
 
-def select_by_centre(areas: DataFrame, key: Sequence[str], aoi: PolygonIndex) -> DataFrame:
-    """The areas whose centroid is in the area of interest, whole and uncut."""
-    require_kind(areas, POLYGON, "The table to select from")
-    return aoi.clip(with_centres(areas), key).selectExpr(*all_quoted(areas.columns))
+def select_by_centre(features: DataFrame, id_col: str, aoi: PolygonIndex) -> DataFrame:
+    """The features whose centre is in the area of interest, whole and uncut."""
+    selected = features.join(aoi.clip(centres(features, id_col)), id_col, "left_semi")
+    return selected.selectExpr(*all_quoted(features.columns))

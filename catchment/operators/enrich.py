@@ -89,22 +89,32 @@ def summarise(
     return totals.selectExpr(*all_quoted(key), *(variable.result() for variable in variables))
 
 
-def enrich(areas: DataFrame, points: DataFrame, variables: Sequence[Variable]) -> DataFrame:
-    """Add the variables of the points that each area holds; every area keeps its row.
+def enrich(
+    areas: DataFrame,
+    id_col: str,
+    points: DataFrame,
+    variables: Sequence[Variable],
+    onto: DataFrame | None = None,
+) -> DataFrame:
+    """Add the variables of the points that each area holds to the areas, or ``onto`` another table.
 
-    Boundaries are half-open, so areas that tile the land count each point once, while areas that
-    overlap each count it. Copies of one polygon are summarised once between them.
+    Every row stays. Boundaries are half-open, so areas that tile the land count each point once,
+    while areas that overlap each count it.
     """
     require_kind(areas, POLYGON, "A table to enrich")
-    fingerprint = ["_shape_a", "_shape_b"]
-    marked = areas.drop(*(variable.name for variable in variables)).selectExpr(
-        "*",
-        "xxhash64(rings) AS _shape_a",
-        "xxhash64(transform(rings, ring -> size(ring)), rings) AS _shape_b",
-    )
-    shapes = marked.select(*fingerprint, "rings").dropDuplicates(fingerprint)
-    held = points_in_polygons(points, shapes, "half_open")
-    return summarise(held, fingerprint, variables, groups=marked).drop(*fingerprint)
+    held = points_in_polygons(points, areas.selectExpr(quoted(id_col), "rings"), "half_open")
+    groups = (areas if onto is None else onto).drop(*(variable.name for variable in variables))
+    return summarise(held, [id_col], variables, groups)
+
+
+def enrich_drawn_areas(
+    areas: DataFrame, points: DataFrame, variables: Sequence[Variable]
+) -> DataFrame:
+    """Enrich areas that may repeat a polygon many times, summarising each polygon only once."""
+    layout = "transform(rings, ring -> size(ring))"
+    marked = areas.selectExpr("*", f"struct(xxhash64(rings), xxhash64({layout}, rings)) AS _shape")
+    shapes = marked.select("_shape", "rings").dropDuplicates(["_shape"])
+    return enrich(shapes, "_shape", points, variables, onto=marked).drop("_shape")
 
 
 def enrich_like(
@@ -120,7 +130,8 @@ def enrich_like(
     """Give areas the catalog variables that an already enriched ``template`` has as columns."""
     require_kind(areas, POLYGON, "A table to enrich")
     variables = catalog_variables(catalog, template.columns)
-    enriched = enrich(areas if keep_input else areas.select(id_col, "rings"), points, variables)
+    kept = areas if keep_input else areas.selectExpr(quoted(id_col), "rings")
+    enriched = enrich_drawn_areas(kept, points, variables)
     attributes = all_quoted(name for name in enriched.columns if name != "rings")
     return enriched.selectExpr(*attributes, *(["rings"] if keep_geometry else []))
 

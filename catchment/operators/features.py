@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from catchment.functions import polygons as shapes
+from catchment.functions.sql import all_quoted, quoted
 
 POINT, POLYLINE, POLYGON = "Point", "Polyline", "Polygon"
 
@@ -36,21 +39,56 @@ def standard_geography(geographies: DataFrame, level: str) -> DataFrame:
     return geographies.where(f"geo_level = '{level}'")
 
 
-def with_centres(table: DataFrame) -> DataFrame:
-    """Give polygons their centroid as ``lon`` and ``lat``. Points are their own centre."""
-    if geometry_kind(table) == POINT:
-        return table
-    require_kind(table, POLYGON, "A table of centres")
-    return table.drop("lon", "lat").selectExpr("*", f"inline(array({shapes.centroid()}))")
+def polygon_edges(polygons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each edge, from (x1, y1) to (x2, y2), with its polygon's first vertex (x0, y0).
+
+    A polygon without rings gives one row of nulls.
+    """
+    starts = [f"slice(_ring.{axis}, 1, greatest(0, size(_ring) - 1))" for axis in ("lon", "lat")]
+    ends = [f"slice(_ring.{axis}, 2, size(_ring))" for axis in ("lon", "lat")]
+    kept, first = all_quoted(keep), "get(get(rings, 0), 0)"
+    return polygons.selectExpr(
+        *kept, f"{first}.lon AS x0", f"{first}.lat AS y0", "explode_outer(rings) AS _ring"
+    ).selectExpr(
+        *(*kept, "x0", "y0"),
+        f"inline_outer(arrays_zip({', '.join(starts + ends)})) AS (x1, y1, x2, y2)",
+    )
+
 
+def measure_polygons(polygons: DataFrame, id_col: str) -> DataFrame:
+    """Each polygon's centroid, area, outline length and bounding box; null without rings.
 
-def with_measures(polygons: DataFrame) -> DataFrame:
-    """Add planar area, outline length and bounding box, all in degrees and null without rings."""
+    All are planar, in degrees, with holes subtracted. A polygon without area has the mean of its
+    vertices as its centre.
+    """
     require_kind(polygons, POLYGON, "A table to measure")
-    box = zip(shapes.bounds(), ("min_lon", "min_lat", "max_lon", "max_lat"))
-    return polygons.selectExpr(
-        "*",
-        f"{shapes.area()} AS shape_area",
-        f"{shapes.length()} AS shape_length",
-        *(f"{value} AS {name}" for value, name in box),
+    # Measuring from the first vertex keeps a small polygon far from (0, 0) precise.
+    twice_area = "((x2 - x0) * (y1 - y0) - (x1 - x0) * (y2 - y0))"
+
+    def centre(x: str) -> str:
+        moment = f"sum((({x}1 - {x}0) + ({x}2 - {x}0)) * {twice_area})"
+        return f"coalesce(min({x}0) + try_divide({moment}, 3 * sum({twice_area})), avg({x}1))"
+
+    measures = {
+        "centre_lon": centre("x"),
+        "centre_lat": centre("y"),
+        "shape_area": f"abs(sum({twice_area})) / 2",
+        "shape_length": "sum(hypot(x2 - x1, y2 - y1))",
+        "min_lon": "min(x1)",
+        "min_lat": "min(y1)",
+        "max_lon": "max(x1)",
+        "max_lat": "max(y1)",
+    }
+    return (
+        polygon_edges(polygons, [id_col])
+        .groupBy(quoted(id_col))
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
     )
+
+
+def centres(table: DataFrame, id_col: str) -> DataFrame:
+    """Each feature's id, ``lon`` and ``lat``: a point's own position, or a polygon's centroid."""
+    if geometry_kind(table) == POINT:
+        return table.selectExpr(quoted(id_col), "lon", "lat")
+    measured = measure_polygons(table, id_col)
+    return measured.selectExpr(quoted(id_col), "centre_lon AS lon", "centre_lat AS lat")

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from catchment.functions import polygons as shapes
 from catchment.functions.sql import bucket_of, constant, quoted
 from catchment.kernels.sweep import EDGE_FIELDS, PIECE_FIELDS, erase_in_tile
-from catchment.operators.features import POLYGON, require_kind
+from catchment.operators.features import POLYGON, polygon_edges, require_kind
 from catchment.session import task_count
 from catchment.sources.workspace import checkpoint, checkpoint_observing
 
@@ -75,9 +75,12 @@ def erase(
 def _weighted_edges(layers: DataFrame) -> DataFrame:
     """Upward edges, weighted by the polygons entered in crossing them eastwards."""
     return (
-        layers.selectExpr("subject", f"explode({shapes.edges()}) AS e")
-        .where("e.y1 != e.y2")
-        .selectExpr("subject", f"inline(array({shapes.upward('e')}))", "sign(e.y2 - e.y1) AS entered")
+        polygon_edges(layers, ["subject"])
+        .selectExpr(
+            "subject",
+            "stack(2, x1, y1, x2, y2, 1D, x2, y2, x1, y1, -1D) AS (x1, y1, x2, y2, entered)",
+        )
+        .where("y1 < y2")
         .groupBy("subject", "x1", "y1", "x2", "y2")
         .agg(F.expr("sum(entered) AS weight"))
         .where("weight != 0")
@@ -153,7 +156,7 @@ def world_mask(aoi: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFram
     """The world with the area of interest punched out, as polygons that do not overlap."""
     require_kind(aoi, POLYGON, "The area of interest")
     ring = [{"lon": lon, "lat": lat} for lon, lat in WORLD_RING]
-    world = aoi.sparkSession.range(1, numPartitions=1, end=2).selectExpr(
+    world = aoi.sparkSession.range(1, 2, numPartitions=1).selectExpr(
         "id AS mask_id", f"{constant([ring], shapes.RINGS_TYPE)} AS rings"
     )
     return erase(world, "mask_id", aoi, edges_per_tile)
@@ -165,7 +168,7 @@ def measure_together(pieces: DataFrame) -> DataFrame:
     Its pieces meet only along level and upright cuts, which they run in opposite directions.
     A running sum along each such line therefore tells the outline from the cuts.
     """
-    sides = pieces.selectExpr(f"inline({shapes.edges()})")
+    sides = polygon_edges(pieces)
     slanted = sides.where("x1 != x2 AND y1 != y2").selectExpr("0D", "hypot(x2 - x1, y2 - y1)")
     along = "OVER (PARTITION BY level, line ORDER BY position)"
     straight = (

@@ -28,8 +28,6 @@ from catchment.operators.tiling import Tiling
 from catchment.session import MAX_PASSES, TILE_ROWS, NotConverged, concurrently, task_count
 from catchment.sources.workspace import checkpoint, checkpoint_observing, write_scratch
 
-# Smaller tiles than this save less work than their extra passes cost.
-MIN_TILE_NODES = 8_192
 # The edges out of a node with more than this many go to the tiles that they lead to.
 HUB_DEGREE = 256
 # A time-limited search is split into lanes, so that a task sees about this many destinations.
@@ -59,12 +57,10 @@ class RoadNetwork:
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         self._spark = spark = nodes.sparkSession
         nodes = nodes.where(located()).select("node_id", "lon", "lat")
-        node_count, tasks = nodes.count(), task_count(spark)
-        tile_nodes = min(TILE_ROWS.of(spark), max(MIN_TILE_NODES, math.ceil(node_count / tasks)))
         # The faint fourth axis divides nodes that crowd on one spot.
         axes = [*cartesian(), "node_id * 1e-30"]
-        tiling = Tiling(nodes, axes, node_count, tile_nodes)
-        self._tile_count, self._tasks = tiling.count, min(tiling.count, 2 * tasks)
+        tiling = Tiling(nodes, axes, nodes.count(), TILE_ROWS.of(spark))
+        self._tile_count, self._tasks = tiling.count, min(tiling.count, 2 * task_count(spark))
         self.nodes = nodes.selectExpr("*", once(tile=tiling.tile_of(axes)))
         self._parts = self._by_tile(self._divide(edges)).persist()
         self._node_index, _ = concurrently(
@@ -103,9 +99,8 @@ class RoadNetwork:
                 ) AS (tile, src, dst, time_s, length_m, peer, guest)"""
             )
             .where("peer IS DISTINCT FROM tile")
-            .groupBy("tile", "src", "dst", "peer", "guest")
-            .agg(F.expr("min(struct(time_s, length_m)) AS best"))
-            .selectExpr("tile", "src", "dst", "best.time_s", "best.length_m", "peer", "guest")
+            .groupBy("tile", "src", "dst", "peer", "guest", "time_s")
+            .agg(F.expr("min(length_m) AS length_m"))
         )
 
     def _by_tile(self, table: DataFrame) -> DataFrame:

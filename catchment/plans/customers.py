@@ -132,7 +132,8 @@ def nearest_store_at_visit_time(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_customers_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different customers living in every standard area, with HyperLogLog sketches."""
     data = RetailData(spark, data_dir)
-    homes = data.homes("customer_id").where("customer_id IS NOT NULL").distinct()
+    known = data.homes("customer_id").where("customer_id IS NOT NULL")
+    homes = data.spread("store_visits", known, "lon").distinct()
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
     estimate = f"hll_sketch_estimate(hll_sketch_agg(customer_id, {SKETCH_BITS}))"
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from catchment.operators.containment import PolygonIndex
 from catchment.operators.enrich import POINT_COUNT, POPULATION, enrich, enrich_like, summarise
 from catchment.operators.radius import approx_totals_within
 from catchment.plans.inputs import RetailData
+from catchment.session import concurrently
 from catchment.sources.sinks import write_table
 from catchment.sources.workspace import output_folder
 
@@ -33,14 +36,15 @@ def enrich_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every catalog variable for every standard area, from block groups to states."""
     data = RetailData(spark, data_dir)
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
-    return enrich(geographies, data.demographics, data.variables).drop("rings")
+    points = data.spread("block_points", data.demographics, "unit_id")
+    return enrich(geographies, "geo_id", points, data.variables).drop("rings")
 
 
 def tract_zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how residents divide among tracts and postal areas, to carry features between them."""
     data = RetailData(spark, data_dir)
-    tracts = PolygonIndex(data.areas("Tract", "tract_id"))
-    zips = PolygonIndex(data.areas("Zip Code", "zip_id"))
+    areas = data.areas("Tract", "tract_id"), data.areas("Zip Code", "zip_id")
+    tracts, zips = concurrently(spark, [partial(PolygonIndex, level) for level in areas])
     residents = data.residents().select("lon", "lat", "population")
     held = {"tract": tracts.join(residents, "half_open"), "zip": zips.join(residents, "half_open")}
     in_both = zips.join(held["tract"], "half_open")

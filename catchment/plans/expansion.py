@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.operators.containment import PolygonIndex
-from catchment.operators.enrich import POPULATION, catalog_variables, enrich, enrich_circles
+from catchment.operators.enrich import POPULATION, catalog_variables, enrich_circles
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.radius import pairs_within, totals_within
 from catchment.operators.ranking import ranked_rows, require_count
@@ -22,11 +22,9 @@ def underserved_origins(
 ) -> DataFrame:
     """Find populous origins far from any own store, and count the competitors that are closer."""
     data = RetailData(spark, data_dir)
-    populous = enrich(data.drawn_origins(), data.residents(), [POPULATION]).where(
-        f"population >= {min_population}"
-    )
+    populous = data.enriched_centres(POPULATION).where(f"population >= {min_population}")
     far = (
-        with_nearest(populous.drop("rings"), data.stores(), "store_id", 1)
+        with_nearest(populous, data.stores(), "store_id", 1)
         .selectExpr("origin_id", "lon", "lat", "population", "inline(nearest)")
         .where(f"distance_m > {beyond_m}")
         .selectExpr("*", "distance_m - 1 AS radius_m")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catchment.functions.polygons import area, has_rings, length, ring_count, vertex_count
 from catchment.functions.sql import quoted
 from catchment.operators.containment import select_by_centre
-from catchment.operators.features import standard_geography, with_centres, with_measures
+from catchment.operators.features import measure_polygons, standard_geography
 from catchment.operators.overlay import WORLD_AREA, erase, measure_together, world_mask
 from catchment.plans.inputs import ORIGIN_LEVEL, RetailData
 from catchment.sources.sinks import write_table
@@ -36,7 +36,7 @@ def geography_in_aoi(
     """Save the areas of one level whose centre lies in the area of interest, whole and uncut."""
     data = RetailData(spark, data_dir)
     areas = standard_geography(data.read("geographies"), level)
-    selected = select_by_centre(areas, ["geo_id"], data.aoi())
+    selected = select_by_centre(areas, "geo_id", data.aoi())
     return write_table(selected, output_folder(spark, out_dir), "geography_in_aoi").selectExpr(
         "geo_id", "geo_name", f"{vertex_count()} AS vertex_count", f"{area()} AS shape_area"
     )
@@ -44,9 +44,7 @@ def geography_in_aoi(
 
 def geography_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every standard area its centroid, area, outline length and bounding box, in degrees."""
-    geographies = RetailData(spark, data_dir).read("geographies").select("geo_id", "rings")
-    measured = with_measures(with_centres(geographies)).drop("rings")
-    return measured.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
+    return measure_polygons(RetailData(spark, data_dir).read("geographies"), "geo_id")
 
 
 def aoi_mask(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from catchment.functions.polygons import has_rings
 from catchment.functions.sphere import located
 from catchment.operators.businesses import filter_by_code, find_competitors
 from catchment.operators.containment import PolygonIndex, area_of_interest
-from catchment.operators.enrich import Variable, catalog_variables
-from catchment.operators.features import standard_geography, with_centres
+from catchment.operators.enrich import Variable, catalog_variables, enrich
+from catchment.operators.features import centres, standard_geography
 from catchment.operators.routing import RoadNetwork
 from catchment.sources.tables import Tables
 
@@ -32,12 +32,15 @@ class RetailData(Tables):
         """The areas that customers come from, with or without rings."""
         return self.areas(ORIGIN_LEVEL, "origin_id")
 
-    def drawn_origins(self) -> DataFrame:
-        """The origins that have rings, with their centroid."""
-        return with_centres(self.origins().where(has_rings()))
-
     def origin_centres(self) -> DataFrame:
-        return self.drawn_origins().drop("rings")
+        """The centroids of the origins that have rings."""
+        return centres(self.origins().where(has_rings()), "origin_id")
+
+    def enriched_centres(self, *variables: Variable) -> DataFrame:
+        """The origins' centroids, with standard variables of the points that each origin holds."""
+        return enrich(
+            self.origins(), "origin_id", self.residents(), variables, onto=self.origin_centres()
+        )
 
     def aoi(self) -> PolygonIndex:
         """The area of interest: all market areas together."""

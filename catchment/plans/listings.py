@@ -23,7 +23,7 @@ from catchment.sources.workspace import output_folder
 def _save_those_in_aoi(
     data: RetailData, listing: DataFrame, out_dir: str | None, name: str
 ) -> DataFrame:
-    inside = clip_points(listing, ["business_id"], data.aoi())
+    inside = clip_points(listing, "business_id", data.aoi())
     saved = write_table(inside, output_folder(data.spark, out_dir), f"businesses_{name}")
     return saved.select("business_id", "coname", "naics", "sic", "lon", "lat")
 
@@ -86,7 +86,9 @@ def businesses_in_geographies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every business with the standard areas that cover it, at all levels at once."""
     data = RetailData(spark, data_dir)
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
-    return points_in_polygons(data.businesses(), geographies, "closed").drop("lon", "lat")
+    listing = data.read("businesses").select("business_id", "lon", "lat")
+    businesses = data.spread("businesses", listing, "business_id").distinct()
+    return points_in_polygons(businesses, geographies, "closed").drop("lon", "lat")
 
 
 def category_saturation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def nearest_stores_within_market(spark: SparkSession, data_dir: str, store_count
     """Find each origin's nearest stores in every market at once, each market as a study of its own."""
     data = RetailData(spark, data_dir)
     numbers = data.read("market_areas").groupBy("market_name").agg(F.expr("min(aoi_id) AS market"))
-    markets = PolygonIndex(data.markets().join(numbers, "market_name")).saved()
+    markets = PolygonIndex(data.markets().join(numbers, "market_name"))
     origins = markets.join(data.origin_centres(), "closed").distinct()
     stores = markets.join(data.stores(), "closed").distinct()
     nearest = with_nearest(origins, stores, "store_id", store_count, eligible=Eligible.same("market"))

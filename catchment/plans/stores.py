@@ -12,7 +12,6 @@ from catchment.operators.enrich import (
     POINT_COUNT,
     POPULATION,
     Variable,
-    enrich,
     enrich_circles,
     summarise,
 )
@@ -87,7 +86,7 @@ def gravity_store_demand(spark: SparkSession, data_dir: str, choices: int = 6) -
     The nearest stores and as many competitors pull with floor area over distance squared.
     """
     data = RetailData(spark, data_dir)
-    origins = enrich(data.drawn_origins(), data.residents(), [GROCERY_SPEND]).drop("rings")
+    origins = data.enriched_centres(GROCERY_SPEND)
     with_rivals = with_nearest(
         origins, data.competitors("floor_m2"), "business_id", choices, carry=["floor_m2"]
     ).withColumnRenamed("nearest", "rivals")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.polygons import bounds, vertex_count
-from catchment.operators.enrich import HOUSEHOLDS, POINT_COUNT, POPULATION, enrich
+from catchment.operators.enrich import HOUSEHOLDS, POINT_COUNT, POPULATION, enrich_drawn_areas
 from catchment.operators.export import (
     COMPETITION,
     LOCATION,
@@ -152,4 +152,5 @@ def enrich_uploaded_trade_areas(
     drawn = _judged_shapes(data, layer).where(f"status = 'ok' AND kind = '{POLYGON}'")
     areas = to_wgs84(drawn.drop("shape_json"), data.read("coordinate_systems"))
     areas = checkpoint(areas.selectExpr("objectid", "feature_id", "parts AS rings"))
-    return enrich(areas, data.residents(), [POINT_COUNT, POPULATION, HOUSEHOLDS]).drop("rings")
+    variables = [POINT_COUNT, POPULATION, HOUSEHOLDS]
+    return enrich_drawn_areas(areas, data.residents(), variables).drop("rings")

@@ -9,7 +9,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -48,7 +47,7 @@ class Limit:
 
 
 # The most rows of ids and numbers that are copied to every executor.
-BROADCAST_ROWS = Limit("spark.catchment.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.catchment.broadcastRows", 1_000_000)
 # The points, road nodes or links that one task holds in memory at a time.
 TILE_ROWS = Limit("spark.catchment.tileRows", 50_000)
 # The passes after which an iterative job fails instead of returning a partial answer.
@@ -60,8 +59,8 @@ class NotConverged(RuntimeError):
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of ``rows`` rows for broadcast, unless that is too many."""
-    return F.broadcast(table) if rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+    """Choose how a narrow table is joined from its counted ``rows``, not from an estimate."""
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS.of(table.sparkSession) else "merge")
 
 
 def task_count(spark: SparkSession) -> int:

@@ -31,7 +31,7 @@ def track_daily_visits(
     That is judged from the row alone, not by a watermark, so the order of arrival cannot matter.
     """
     spark = visits.sparkSession
-    index = PolygonIndex(counties).saved()
+    index = PolygonIndex(counties)
     totals = KeyedTable(spark, f"{folder}/totals", _KEY, _TOTALS_SCHEMA)
     late = f"unix_micros(received_at) - unix_micros(visited_at) > {late_hours * 3_600_000_000}"
 
