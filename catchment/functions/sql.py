@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -30,16 +30,6 @@ def constant(value: object, data_type: str) -> str:
     return f"from_json('{json.dumps(value)}', '{data_type}')"
 
 
-def bucket_of(value: str, cuts: Sequence[float]) -> str:
-    """The position of the last of the ascending ``cuts`` that is at most ``value``, or 0."""
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return (
-        f"aggregate({constant(strides, 'array<int>')}, 0, (at, stride) -> "
-        f"if(get({constant(list(cuts), 'array<double>')}, at + stride) <= {value},"
-        " at + stride, at))"
-    )
-
-
 def cell_key(level: str, row: str, column: str) -> str:
     """One bigint for a grid cell. Rows and columns must lie within plus or minus 2 ** 28."""
     return f"(shiftleft(bigint({level}), 58) + shiftleft(bigint({row}), 29) + {column})"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,15 @@ from catchment.kernels.arrays import list_array, matrix, rank_in_run
 
 # Distances are compared after rounding to whole units, so anything this much further may tie.
 TIE_MARGIN = 1.001
-# Groups of places are halved until measuring each against all its candidates is this cheap.
-DIRECT_PAIRS = 20_000
+# Ranges form one more axis, on which the smallest step is longer than any search reaches.
+RANGE_SCALE = 2.0**200
+_FARTHEST = RANGE_SCALE / 2
+
+LEAF_POINTS = 12
+PLACES_AT_ONCE = 2_048
+MAX_LEAF_VISITS = 200_000
+CROWDED_NODES = 8
+FIRST_REACH = 4_096.0
 
 
 @dataclass(frozen=True)
@@ -32,56 +41,126 @@ class Search:
     ranged: bool
     tolerance: tuple[float, float] | None
 
-    def distance(self, chord):
+    def coordinates(self, table: pa.Table, range_column: str) -> np.ndarray:
+        """One row for each row of the table, with the range as a last axis."""
+        columns = matrix(table, [*self.axes, *([range_column] if self.ranged else [])])
+        columns[len(self.axes) :] *= RANGE_SCALE
+        return columns.T.copy()
+
+    def distance(self, chord: np.ndarray) -> np.ndarray:
         if self.sphere is None:
             return chord
         return 2 * self.sphere * np.arcsin(np.minimum(1.0, chord / (2 * self.sphere)))
 
-    def worth_looking(self, kth_distance):
+    def worth_looking(self, kth_distance: np.ndarray) -> np.ndarray:
         """The straight-line radius within which an unseen target could still matter."""
         share, units = self.tolerance or (0.0, 0.0)
-        reach = np.maximum(0.0, kth_distance + TIE_MARGIN - units) / (1 + share) + TIE_MARGIN
+        reach = np.maximum(0.0, kth_distance - units) / (1 + share) + TIE_MARGIN
         if self.sphere is None:
-            return reach
+            return np.minimum(reach, _FARTHEST)
         return 2 * self.sphere * np.sin(np.minimum(reach / (2 * self.sphere), np.pi / 2)) + 1e-6
 
 
+@dataclass(frozen=True)
+class BoxTree:
+    """A binary tree of bounding boxes, rooted at node 0. Inner nodes have a ``leaf`` of -1."""
+
+    leaf: np.ndarray
+    children: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def _squared_gap(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        outside = np.minimum(np.maximum(points, self.low.take(node, 0)), self.high.take(node, 0))
+        outside -= points
+        return np.einsum("ij,ij->i", outside, outside)
+
+    def near_leaf(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaves reached by always taking the nearer child, from equally high nodes."""
+        while self.leaf[node[0]] < 0:
+            left, right = self.children.take(node, 0).T
+            nearer = self._squared_gap(points, left) <= self._squared_gap(points, right)
+            node = np.where(nearer, left, right)
+        return self.leaf[node]
+
+    def in_reach(
+        self, points: np.ndarray, reach: np.ndarray, shorten: Callable | None = None
+    ) -> np.ndarray:
+        """Point numbers and leaves, for every leaf within a point's ``reach``.
+
+        On the way down, ``shorten`` is shown the points that reach many nodes, with those nodes,
+        and answers with a new reach for all points.
+        """
+        place, node = np.arange(len(points)), np.zeros(len(points), int)
+        hits = [np.empty((2, 0), int)]
+        while len(place):
+            gap = self._squared_gap(points.take(place, 0), node)
+            near = np.flatnonzero(gap <= np.square(reach[place]))
+            leaf = self.leaf[node[near]]
+            hits.append(np.stack([place[near[leaf >= 0]], leaf[leaf >= 0]]))
+            place, node = place[near[leaf < 0]], node[near[leaf < 0]]
+            if shorten and (crowded := np.bincount(place)[place] > CROWDED_NODES).any():
+                reach = shorten(place[crowded], node[crowded])
+            place, node = np.repeat(place, 2), self.children.take(node, 0).ravel()
+        return np.concatenate(hits, axis=1)
+
+
 class Targets:
-    """One tile's targets, in the order of their ids, which is how ties are settled."""
+    """One tile's targets in a k-d tree, numbered in the order of their ids to settle ties."""
 
     def __init__(self, search: Search, table: pa.Table):
         self.search = search
         table = table.sort_by(search.fields[0])
-        ranges = ("_first", "_last") if search.ranged else ()
         # Of the targets on one spot, only the k lowest ids can ever be chosen.
+        ranges = ("_first", "_last") if search.ranged else ()
         spot = [table[name].to_numpy() for name in (*search.axes, *ranges)]
         by_spot = np.lexsort(spot)
         useful = by_spot[rank_in_run(*(key[by_spot] for key in spot)) < search.k]
-        table = table.take(np.sort(useful))
-        self.points = matrix(table, search.axes)
-        self.first, self.last = matrix(table, ranges) if ranges else (None, None)
         self.fields = [table[name].combine_chunks() for name in search.fields]
+        self.tree = None
+        if len(useful):
+            self._plant(useful, *(search.coordinates(table, end) for end in ("_first", "_last")))
+            self.columns = [key[self.members] for key in spot]
+            self.columns[0][self.is_padding] = np.inf
+
+    def _plant(self, useful: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Halve all nodes of a level at once. Copies of some targets pad the leaves to one size."""
+        depth = max(0, (len(useful) // max(LEAF_POINTS, 2 * self.search.k)).bit_length() - 1)
+        slots = -(-len(useful) >> depth) << depth
+        target = useful[np.arange(slots) * len(useful) // slots]
+        low, high, slot = low[target].T.copy(), high[target].T.copy(), np.arange(slots)[None]
+        for _ in range(depth):
+            values = low.take(slot, 1)
+            spatial = values[: len(self.search.axes)]
+            along = spatial[np.ptp(spatial, axis=2).argmax(axis=0), np.arange(len(slot))]
+            if self.search.ranged:
+                # Ranges that mostly do not overlap are divided before space is.
+                first, last = values[-1], high[-1].take(slot)
+                apart = 4 * (last - first).mean(axis=1) < last.max(axis=1) - first.min(axis=1)
+                order = np.lexsort((along, first * apart[:, None]))
+            else:
+                order = np.argpartition(along, slot.shape[1] // 2)
+            slot = np.take_along_axis(slot, order, 1).reshape(2 * len(slot), -1)
+
+        self.members, self.is_padding = target[slot], (rank_in_run(target) > 0)[slot]
+        lows, highs = [low.take(slot, 1).min(axis=2).T], [high.take(slot, 1).max(axis=2).T]
+        for _ in range(depth):
+            lows.insert(0, np.minimum(lows[0][::2], lows[0][1::2]))
+            highs.insert(0, np.maximum(highs[0][::2], highs[0][1::2]))
+        node = np.arange(2 * len(slot) - 1)
+        boxes = (np.ascontiguousarray(np.concatenate(corners)) for corners in (lows, highs))
+        self.tree = BoxTree(np.maximum(-1, node + 1 - len(slot)), 2 * node[:, None] + [1, 2], *boxes)
 
     def nearest(self, places: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """Each place's list of (distance, fields), and its k-th distance or else infinity."""
-        points = matrix(places, self.search.axes)
-        at = places["_at"].fill_null(0).to_numpy() if self.search.ranged else None
+        points = self.search.coordinates(places, "_at")
+        at = places["_at"].fill_null(0).to_numpy() if self.search.ranged else np.zeros(len(places))
         chosen = np.full((len(places), self.search.k), -1)
         distance = np.full(chosen.shape, np.inf)
-
-        todo = [(np.flatnonzero(np.isfinite(points).all(axis=0)), np.arange(self.points.shape[1]))]
-        while todo:
-            group, candidates = todo.pop()
-            if not len(group):
-                continue
-            own, own_at = points[:, group], None if at is None else at[group]
-            candidates, enough, split_by_range = self._narrow(own, own_at, candidates)
-            if len(group) * len(enough) > DIRECT_PAIRS and len(group) > 1:
-                lower = _lower_values(own_at) if split_by_range else _lower_half(own)
-                todo += [(group[lower], candidates), (group[~lower], candidates)]
-            elif len(enough):
-                row, rank, target, whole = self._rank(own, own_at, enough)
-                chosen[group[row], rank], distance[group[row], rank] = target, whole
+        usable = np.flatnonzero(np.isfinite(points).all(axis=1) & (self.tree is not None))
+        for start in range(0, len(usable), PLACES_AT_ONCE):
+            some = usable[start : start + PLACES_AT_ONCE]
+            chosen[some], distance[some] = self._search(points[some], at[some])
 
         found = chosen >= 0
         values = [pa.array(distance[found].astype(np.int64))]
@@ -89,99 +168,57 @@ class Targets:
         entries = pa.StructArray.from_arrays(values, ["distance_m", *self.search.fields])
         return list_array(found.sum(axis=1), entries), distance[:, -1]
 
-    def _narrow(self, own, own_at, candidates):
-        """Drop the candidates that k others beat everywhere in the ball around a group of places.
-
-        Returns what remains, the part of it that meets the tolerance, and whether the group is
-        better divided by range than by position.
-        """
-        k = self.search.k
-        common = np.arange(len(candidates))
-        if own_at is not None:
-            earliest, latest = own_at.min(), own_at.max()
-            candidates = candidates[
-                (self.first[candidates] <= latest) & (self.last[candidates] >= earliest)
-            ]
-            common = np.flatnonzero(
-                (self.first[candidates] <= earliest) & (self.last[candidates] >= latest)
-            )
-        split_by_range = 4 * len(common) < len(candidates)
-        if len(common) < k:
-            return candidates, candidates, split_by_range
-
-        centre = (own.min(axis=1, keepdims=True) + own.max(axis=1, keepdims=True)) / 2
-        spread = _norms(own - centre).max()
-        points = self.points.take(candidates, axis=1)
-        gap = _norms(points - centre)
-        leaders = common[np.argpartition(gap[common], k - 1)[:k]]
-        kth = gap[leaders].max()
-        # Moving s from the centre changes the difference of two targets' squared distances by at
-        # most 2 s times their separation. That also thins out a crowd seen from far away.
-        separation = _norms(points - points[:, leaders[:1]])
-        separation = np.minimum(separation + separation[leaders].max(), gap + kth)
-        keep = (gap - kth - TIE_MARGIN) * (gap + kth) <= 2 * spread * (separation + TIE_MARGIN)
-        enough = keep
-        if self.search.tolerance:
-            reach = self.search.worth_looking(self.search.distance(kth + spread))
-            enough = keep & ((gap <= kth) | (gap - spread <= reach))
-        return candidates[keep], candidates[enough], split_by_range
-
-    def _rank(self, own, own_at, candidates):
-        """Place, rank, target and whole distance of each place's k best candidates."""
-        squared = np.zeros((own.shape[1], len(candidates)))
-        for place_axis, target_axis in zip(own, self.points):
-            squared += np.square(place_axis[:, None] - target_axis[candidates])
-        if own_at is not None:
-            at = own_at[:, None]
-            squared[(at < self.first[candidates]) | (at > self.last[candidates])] = np.inf
-        last = min(self.search.k, len(candidates)) - 1
-        kth = np.partition(squared, last, axis=1)[:, last] if last else squared.min(axis=1)
-        row, column = np.nonzero(squared < np.square(np.sqrt(kth) + TIE_MARGIN)[:, None])
-        whole = np.floor(self.search.distance(np.sqrt(squared[row, column])) + 0.5)
-        rank = rank_in_run(row)
-        top = rank <= last
-        best = np.lexsort((whole, row))[top]
-        return row[top], rank[top], candidates[column[best]], whole[best]
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->j", vectors, vectors))
-
-
-def _lower_half(points: np.ndarray) -> np.ndarray:
-    """Half of the points, from the low end of their widest axis."""
-    half = points.shape[1] // 2
-    lower = np.zeros(points.shape[1], bool)
-    lower[np.argpartition(points[np.ptp(points, axis=1).argmax()], half)[:half]] = True
-    return lower
-
-
-def _lower_values(values: np.ndarray) -> np.ndarray:
-    """About half of values that are not all equal, keeping equal ones together."""
-    median = np.partition(values, len(values) // 2)[len(values) // 2]
-    return values < median if median > values.min() else values == median
-
-
-@dataclass(frozen=True)
-class TileBoxes:
-    """The bounding box of the targets under each node of a tiling; a leaf has ``tile`` >= 0."""
-
-    tile: np.ndarray
-    children: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def in_reach(self, points: np.ndarray, reach: np.ndarray, skip: int) -> pa.ListArray:
-        """For each row of ``points``, the tiles other than ``skip`` within its ``reach``."""
-        place, node = np.arange(len(points)), np.zeros(len(points), int)
-        hits = [np.empty((2, 0), int)]
-        while len(place):
-            outside = np.maximum(self.low[node] - points[place], points[place] - self.high[node])
-            near = _norms(np.maximum(outside, 0).T) <= reach[place]
-            place, node = place[near], node[near]
-            tile = self.tile[node]
-            hits.append(np.stack([place, tile])[:, (tile >= 0) & (tile != skip)])
-            place, node = np.repeat(place[tile < 0], 2), self.children[node[tile < 0]].ravel()
-        place, tile = np.concatenate(hits, axis=1)
-        by_place = pa.array(tile[np.argsort(place)], pa.int32())
-        return list_array(np.bincount(place, minlength=len(points)), by_place)
+    def _search(self, points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best leaf seen so far bounds each search. While there is none, the search widens."""
+        search, k = self.search, self.search.k
+        chosen, distance = np.full((len(points), k), -1), np.full((len(points), k), np.inf)
+        everyone, home = np.arange(len(points)), np.zeros(len(points), int)
+        bound, reach = np.full((2, len(points)), np.inf)
+
+        def look_under(some: np.ndarray, place: np.ndarray, node: np.ndarray) -> np.ndarray:
+            place = some[place]
+            leaf = self.tree.near_leaf(points[place], node)
+            squared = np.sort(self._squared_chords(points[place], at[place], leaf))
+            kth = np.sqrt(squared[:, k - 1 : k].min(axis=1, initial=np.inf))
+            np.minimum.at(bound, place, kth)
+            best = kth == bound[place]
+            home[place[best]] = leaf[best]
+            worth = search.worth_looking(np.floor(search.distance(bound[place]) + 0.5))
+            reach[place] = np.minimum(reach[place], worth)
+            return reach[some]
+
+        look_under(everyone, everyone, np.zeros_like(everyone))
+        reach[bound == np.inf] = FIRST_REACH
+        todo = [everyone]
+        while todo:
+            some = todo.pop()
+            place, leaf = self.tree.in_reach(points[some], reach[some], partial(look_under, some))
+            if len(leaf) > MAX_LEAF_VISITS and len(some) > 1:
+                todo += np.array_split(some, min(len(some), 2 * len(leaf) // MAX_LEAF_VISITS))
+                continue
+            away = leaf != home[some[place]]
+            place, leaf = np.append(some, some[place[away]]), np.append(home[some], leaf[away])
+            squared = self._squared_chords(points[place], at[place], leaf)
+            visit, member = np.nonzero(squared < np.square(bound[place] + TIE_MARGIN)[:, None])
+            place, target = place[visit], self.members[leaf[visit], member]
+            whole = np.floor(search.distance(np.sqrt(squared[visit, member])) + 0.5)
+            order = np.lexsort((target.astype(np.int32), whole, place.astype(np.int16)))
+            rank = rank_in_run(place[order])
+            best, rank = order[rank < k], rank[rank < k]
+            chosen[place[best], rank], distance[place[best], rank] = target[best], whole[best]
+
+            needed = search.worth_looking(distance[some, -1])
+            unsure = some[needed > reach[some]]
+            reach[some] = np.minimum(needed, 8 * reach[some])
+            todo += [unsure] if len(unsure) else []
+        return chosen, distance
+
+    def _squared_chords(self, points: np.ndarray, at: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """From each point to the members of one leaf; infinite for those it does not see."""
+        squared = np.zeros((len(leaf), self.members.shape[1]))
+        for axis in range(len(self.search.axes)):
+            squared += np.square(self.columns[axis].take(leaf, 0) - points[:, axis, None])
+        if self.search.ranged:
+            first, last = (column.take(leaf, 0) for column in self.columns[-2:])
+            squared[(at[:, None] < first) | (at[:, None] > last)] = np.inf
+        return squared

@@ -2,20 +2,26 @@
 
 A label says that ``node`` is ``time_s`` and ``length_m`` from ``dest``, by way of the neighbour
 ``via``. A label is an offer until its tile has spread it; ``sender`` is the tile that offered it.
+
+Between passes, a tile's roads travel as one row of arrays and its labels as a few such rows,
+which Spark moves far faster than a row for each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from catchment.kernels.arrays import expand_ranges, list_array, matrix, rank_in_run, run_starts
 
 SETTLED = -1
-LABEL_FIELDS = ("node", "dest", "time_s", "length_m", "via", "sender")
-NODE, DEST, TIME, LENGTH, VIA, SENDER = range(len(LABEL_FIELDS))
+LABEL_FIELDS = ("node", "dest", "time_s", "length_m", "via")
+NODE, DEST, TIME, LENGTH, VIA, SENDER = range(len(LABEL_FIELDS) + 1)
+LABELS_PER_ROW = 16_384
 _UNLIMITED = np.iinfo(np.int64).max
 
 
@@ -31,57 +37,110 @@ class Spread:
     outbound: bool = False
 
 
-def spread_in_tile(tile: int, parts: pa.Table, labels: pa.Table, rule: Spread) -> pa.Table:
+def pack_roads(key: tuple, parts: pa.Table, own_nodes: pa.Table) -> pa.Table:
+    """A tile's roads as one row. Edge ends and shared nodes are positions in ``nodes``."""
+    shares, edges = parts.filter(parts["peer"].is_valid()), parts.filter(parts["peer"].is_null())
+    ids = [*matrix(edges, ("src", "dst")), shares["src"].to_numpy(), own_nodes["node_id"].to_numpy()]
+    nodes = np.unique(np.concatenate(ids))
+    src, dst, shared, own = (np.searchsorted(nodes, some).astype(np.int32) for some in ids)
+    position, (home, border) = np.zeros((2, len(nodes))), np.zeros((2, len(nodes)), bool)
+    position[:, own], home[own] = matrix(own_nodes, ("lon", "lat")), True
+    border[np.concatenate([shared, src[~home[dst]], dst[~home[src]]])] = True
+    arrays = dict(nodes=nodes, lon=position[0], lat=position[1], home=home, border=border)
+    arrays |= dict(src=src, dst=dst, shared=shared, peer=shares["peer"].to_numpy())
+    arrays |= {cost: edges[cost].to_numpy() for cost in ("time_s", "length_m")}
+    packed = {name: list_array([len(values)], pa.array(values)) for name, values in arrays.items()}
+    return pa.table({"tile": pa.repeat(key[0], 1), **packed})
+
+
+def _unpack_roads(roads: pa.Table) -> SimpleNamespace:
+    arrays = (field.name for field in roads.schema if pa.types.is_list(field.type))
+    return SimpleNamespace(**{name: pc.list_flatten(roads[name]).to_numpy() for name in arrays})
+
+
+def _unpack_labels(labels: pa.Table) -> np.ndarray:
+    """One row of numbers for each label, whether they come packed or one by one."""
+    if pa.types.is_list(labels["node"].type):
+        sender = labels["sender"].take(pc.list_parent_indices(labels["node"]))
+        labels = pa.table({name: pc.list_flatten(labels[name]) for name in LABEL_FIELDS})
+        labels = labels.append_column("sender", sender)
+    return matrix(labels, [*LABEL_FIELDS, "sender"]).T.astype(np.int64, order="C")
+
+
+def _pack_labels(rows: np.ndarray, tile: int, sender: int, home: bool) -> pa.Table:
+    lengths = np.diff([*range(0, len(rows), LABELS_PER_ROW), len(rows)])
+    fields = {name: list_array(lengths, pa.array(rows[:, i])) for i, name in enumerate(LABEL_FIELDS)}
+    header = {"tile": np.int32(tile), "sender": np.int32(sender), "home": home}
+    return pa.table({name: np.full(len(lengths), value) for name, value in header.items()} | fields)
+
+
+def spread_in_tile(tile: int, roads: pa.Table, labels: pa.Table, rule: Spread) -> pa.Table:
     """Spread a tile's offers until nothing improves.
 
     Returns all of the tile's labels, and offers to the tiles that share an improved node.
     """
-    shares, edges = parts.filter(parts["peer"].is_valid()), parts.filter(parts["peer"].is_null())
-    ends = matrix(edges, ("src", "dst") if rule.outbound else ("dst", "src"))
-    rows = matrix(labels, LABEL_FIELDS).T.astype(np.int64, order="C")
-    nodes = np.unique(np.concatenate([*ends, shares["src"].to_numpy(), rows[:, NODE]]))
+    roads, rows = _unpack_roads(roads), _unpack_labels(labels)
     dests, rows[:, DEST] = np.unique(rows[:, DEST], return_inverse=True)
-    rows[:, NODE] = np.searchsorted(nodes, rows[:, NODE])
-    tail, head = np.searchsorted(nodes, ends)
-    rows = _settle(tile, rows, nodes, tail, head, matrix(edges, ("time_s", "length_m")).T, rule)
-
-    shared, peer = np.searchsorted(nodes, shares["src"].to_numpy()), shares["peer"].to_numpy()
-    guest, border = np.zeros((2, len(nodes)), bool)
-    guest[shared[shares["guest"].to_numpy()]] = True
-    border[np.concatenate([shared, tail[guest[head]], head[guest[tail]]])] = True
-
-    fresh = rows[rows[:, SENDER] != SETTLED]
-    share, offer = expand_ranges(*np.searchsorted(fresh[:, NODE], [shared, shared + 1]))
-    news = fresh[offer, SENDER] != peer[share]
-    offers = fresh[offer[news]]
-    offers[:, SENDER], rows[:, SENDER] = tile, SETTLED
-
-    result = np.concatenate([rows, offers])
-    columns = dict(zip(LABEL_FIELDS, result.T))
-    return pa.table(
-        {
-            "tile": np.concatenate([np.full(len(rows), tile), peer[share[news]]]).astype(np.int32),
-            **columns,
-            "node": nodes[columns["node"]],
-            "dest": dests[columns["dest"]],
-            "home": ~guest[columns["node"]],
-            "border": border[columns["node"]],
-        }
-    )
-
-
-def _settle(tile, rows, nodes, tail, head, costs, rule: Spread) -> np.ndarray:
+    rows[:, NODE] = np.searchsorted(roads.nodes, rows[:, NODE])
+    rows = _settle(tile, roads, rows, rule)
+
+    home, fresh = roads.home[rows[:, NODE]], np.flatnonzero(rows[:, SENDER] != SETTLED)
+    spans = np.searchsorted(rows[fresh, NODE], [roads.shared, roads.shared + 1])
+    share, position = expand_ranges(*spans)
+    rows[:, NODE], rows[:, DEST] = roads.nodes[rows[:, NODE]], dests[rows[:, DEST]]
+    offers, peers = rows[fresh[position]], roads.peer[share]
+
+    packed = [_pack_labels(rows[home == own], tile, SETTLED, own) for own in (True, False)]
+    for peer in np.unique(peers):
+        news = offers[(peers == peer) & (offers[:, SENDER] != peer)]
+        packed.append(_pack_labels(news, peer, tile, False))
+    return pa.concat_tables(packed).combine_chunks()
+
+
+class _BestLabels:
+    """The best label so far for each node and destination."""
+
+    def __init__(self, rows: np.ndarray, dest_count: int):
+        self._rows, self._dest_count = rows, dest_count
+        keys = rows[:, NODE] * dest_count + rows[:, DEST]
+        self._slots = np.argsort(keys, kind="stable")
+        self._keys = np.append(keys[self._slots], _UNLIMITED)
+
+    def offer(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take labels in node and destination order; return the new ones and the improved ones."""
+        key = batch[:, NODE] * self._dest_count + batch[:, DEST]
+        at = np.searchsorted(self._keys, key)
+        new = self._keys[at] != key
+        seen, slot = batch[~new], self._slots[at[~new]]
+        better = _precedes(seen, self._rows[slot])
+        self._rows[slot[better]] = seen[better]
+
+        used, needed = len(self._slots), len(self._slots) + new.sum()
+        if needed > len(self._rows):
+            self._rows = np.pad(self._rows, ((0, needed), (0, 0)))
+        self._rows[used:needed] = batch[new]
+        if needed > used:
+            self._keys = np.insert(self._keys, at[new], key[new])
+            self._slots = np.insert(self._slots, at[new], np.arange(used, needed))
+        return batch[new], seen[better]
+
+    def in_order(self) -> np.ndarray:
+        return self._rows.take(self._slots, 0)
+
+
+def _settle(tile: int, roads: SimpleNamespace, rows: np.ndarray, rule: Spread) -> np.ndarray:
     """Take offers in bands of rising time, and pass each improvement on along the node's edges."""
+    tail, head = (roads.src, roads.dst) if rule.outbound else (roads.dst, roads.src)
     by_tail = np.argsort(tail)
-    head, costs = head[by_tail], costs[by_tail]
-    first_edge = np.searchsorted(tail[by_tail], np.arange(len(nodes) + 1))
-    band = int(np.median(costs[:, 0])) if len(costs) else 0
+    head, time, length = head[by_tail], roads.time_s[by_tail], roads.length_m[by_tail]
+    first_edge = np.searchsorted(tail[by_tail], np.arange(len(roads.nodes) + 1))
+    band = int(np.median(time)) if len(time) else 0
     dest_count = rows[:, DEST].max(initial=0) + 1
 
     # No label slower than a node's cutoff can be one that the node keeps.
-    cutoff = np.full(len(nodes), _UNLIMITED if rule.limit_s is None else rule.limit_s)
+    cutoff = np.full(len(roads.nodes), _UNLIMITED if rule.limit_s is None else rule.limit_s)
 
-    def tighten(arrived, count, slowest):
+    def tighten(arrived: np.ndarray, count: np.ndarray, slowest: np.ndarray) -> None:
         if rule.k:
             node = arrived[:, NODE]
             np.add.at(count, node, 1)
@@ -89,36 +148,27 @@ def _settle(tile, rows, nodes, tail, head, costs, rule: Spread) -> np.ndarray:
             full = node[count[node] >= rule.k]
             cutoff[full] = np.minimum(cutoff[full], slowest[full])
 
-    known, pending = rows[rows[:, SENDER] == SETTLED], rows[rows[:, SENDER] != SETTLED]
-    tighten(known, *np.zeros((2, len(nodes)), np.int64))
-    keys = known[:, NODE] * dest_count + known[:, DEST]
-    known, keys = known[np.argsort(keys)], np.append(np.sort(keys), _UNLIMITED)
-    arrivals = np.zeros((2, len(nodes)), np.int64)
+    settled, pending = rows[rows[:, SENDER] == SETTLED], rows[rows[:, SENDER] != SETTLED]
+    tighten(settled, *np.zeros((2, len(cutoff)), np.int64))
+    best, arrivals = _BestLabels(settled, dest_count), np.zeros((2, len(cutoff)), np.int64)
 
     while len(pending):
         due = pending[:, TIME] <= pending[:, TIME].min() + band
         batch, pending = pending[due], pending[~due]
         batch = _best_per_destination(batch[batch[:, TIME] <= cutoff[batch[:, NODE]]], dest_count)
-        batch = _fastest_per_node(batch, rule.k)
-        key = batch[:, NODE] * dest_count + batch[:, DEST]
-        at = np.searchsorted(keys, key)
-        new = keys[at] != key
-        improved = np.flatnonzero(~new)
-        improved = improved[_precedes(batch[improved], known[at[improved]])]
-        known[at[improved]] = batch[improved]
-        keys = np.insert(keys, at[new], key[new])
-        known = np.insert(known, at[new], batch[new], axis=0)
-        tighten(batch[new], *arrivals)
-
-        batch = np.concatenate([batch[new], batch[improved]])
+        new, improved = best.offer(_fastest_per_node(batch, rule.k))
+        tighten(new, *arrivals)
+
+        batch = np.concatenate([new, improved])
         label, edge = expand_ranges(first_edge[batch[:, NODE]], first_edge[batch[:, NODE] + 1])
-        useful = batch[label, TIME] + costs[edge, 0] <= cutoff[head[edge]]
-        onward, edge = batch[label[useful]], edge[useful]
-        onward[:, VIA] = nodes[onward[:, NODE]]
+        useful = batch[label, TIME] + time[edge] <= cutoff[head[edge]]
+        onward, edge = batch.take(label[useful], 0), edge[useful]
+        onward[:, VIA] = roads.nodes[onward[:, NODE]]
         onward[:, NODE], onward[:, SENDER] = head[edge], tile
-        onward[:, TIME : LENGTH + 1] += costs[edge]
+        onward[:, TIME] += time[edge]
+        onward[:, LENGTH] += length[edge]
         pending = np.concatenate([pending, onward])
-    return _fastest_per_node(known, rule.k)
+    return _fastest_per_node(best.in_order(), rule.k)
 
 
 def _best_per_destination(rows: np.ndarray, dest_count: int) -> np.ndarray:
@@ -131,8 +181,9 @@ def _fastest_per_node(rows: np.ndarray, k: int | None) -> np.ndarray:
     """Of rows in node and destination order, each node's k fastest, still in that order."""
     if not k:
         return rows
-    order = np.lexsort((rows[:, TIME], rows[:, NODE]))
-    return rows[np.sort(order[rank_in_run(rows[:, NODE]) < k])]
+    crowded = np.flatnonzero(np.bincount(rows[:, NODE])[rows[:, NODE]] > k)
+    by_time = crowded[np.lexsort((rows[crowded, TIME], rows[crowded, NODE]))]
+    return np.delete(rows, by_time[rank_in_run(rows[crowded, NODE]) >= k], axis=0)
 
 
 def _precedes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,35 +194,41 @@ def _precedes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def trace_in_tile(labels: pa.Table) -> pa.Table:
+def trace_in_tile(roads: pa.Table, labels: pa.Table) -> pa.Table:
     """Follow ``via`` from every start and border label until it arrives or leaves the tile.
 
-    Each leg lists the nodes passed, and ``onward`` is the next tile's first node, or null.
+    The rows of ``labels`` that have a ``start`` name the nodes whose routes are wanted. Each leg
+    lists the nodes passed, and ``onward`` is the next tile's first node, or null.
     """
-    labels = labels.sort_by([("node", "ascending"), ("dest", "ascending")])
-    node, dest, via = matrix(labels, ("node", "dest", "via"))
-    nodes = np.unique(np.concatenate([node, via]))
-    dests, dest = np.unique(dest, return_inverse=True)
-    key, via_key = np.searchsorted(nodes, [node, via]) * len(dests) + dest
-    following = np.minimum(np.searchsorted(key, via_key), len(key) - 1)
-    following[(key[following] != via_key) | (via == node)] = -1
-
-    firsts = np.flatnonzero(labels["start"].to_numpy() | labels["border"].to_numpy())
+    roads, rows = _unpack_roads(roads), _unpack_labels(labels)
+    rows = rows[np.lexsort((rows[:, DEST], rows[:, NODE]))]
+    node, via = np.searchsorted(roads.nodes, rows[:, [NODE, VIA]].T)
+    dests, dest = np.unique(rows[:, DEST], return_inverse=True)
+    following = np.searchsorted(node * len(dests) + dest, via * len(dests) + dest)
+    arrived = rows[:, VIA] == rows[:, NODE]
+    following[arrived | ~np.isin(rows[:, VIA], roads.nodes[roads.home])] = -1
+
+    start = np.isin(rows[:, NODE], labels["start"].drop_null().to_numpy())
+    firsts = np.flatnonzero(start | roads.border[node])
+    firsts = firsts[np.lexsort((rows[firsts, TIME], node[firsts]))]
     leg, at, last, passed = np.arange(len(firsts)), firsts, firsts.copy(), [np.empty((2, 0), int)]
     while len(leg):
-        passed.append(np.stack([leg, at]))
+        passed.append(np.stack([leg, node[at]]))
         last[leg] = at
         goes_on = following[at] >= 0
         leg, at = leg[goes_on], following[at[goes_on]]
-    leg, at = np.concatenate(passed, axis=1)
-    in_order = at[np.argsort(leg, kind="stable")]
-    fields = ["node", "lon", "lat"]
-    stops = pa.StructArray.from_arrays([labels[f].to_numpy()[in_order] for f in fields], fields)
-    return (
-        labels.select(["node", "dest", "time_s", "length_m", "start"])
-        .take(firsts)
-        .append_column("stops", list_array(np.bincount(leg, minlength=len(firsts)), stops))
-        .append_column("onward", pa.array(via[last], mask=via[last] == node[last]))
+    leg, stop = np.concatenate(passed, axis=1)
+    stops, lengths = stop[np.argsort(leg, kind="stable")], np.bincount(leg, minlength=len(firsts))
+    along = {"node_path": roads.nodes, "lon": roads.lon, "lat": roads.lat}
+    return pa.table(
+        {
+            **dict(zip(LABEL_FIELDS[:VIA], rows[firsts].T)),
+            "dest_rank": rank_in_run(node[firsts]).astype(np.int32) + 1,
+            "start": start[firsts],
+            "border": roads.border[node[firsts]],
+            **{name: list_array(lengths, pa.array(values[stops])) for name, values in along.items()},
+            "onward": pa.array(rows[last, VIA], mask=arrived[last]),
+        }
     )
 
 

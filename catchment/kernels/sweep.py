@@ -39,12 +39,9 @@ def erase_in_tile(table: pa.Table) -> pa.Table:
         left, right, _ = _difference(erasers, erasers[:0], east)
         erased = _corners(left, right)
     for first, outline in zip(firsts, np.split(outlines, firsts[1:])):
-        own_left, own_right, _ = _difference(outline, outline[:0], east)
-        rest = _corners(own_left, own_right)
-        near = _may_overlap(erased, rest)
-        if near.any():
-            *sides, lost = _difference(outline, np.concatenate([left[near], right[near]]), east)
-            rest = np.concatenate([_corners(*sides), np.full((int(lost), rest.shape[1]), np.nan)])
+        near = _may_overlap(erased, outline)
+        *sides, lost = _difference(outline, np.concatenate([left[near], right[near]]), east)
+        rest = np.concatenate([_corners(*sides), np.full((int(lost), len(PIECE_FIELDS)), np.nan)])
         pieces.append(rest)
         owners.append(np.full(len(rest), first))
 
@@ -53,13 +50,12 @@ def erase_in_tile(table: pa.Table) -> pa.Table:
     return pa.table([owner, *columns], names=["subject", *PIECE_FIELDS])
 
 
-def _may_overlap(pieces: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which trapezoids reach into the box around all the others."""
+def _may_overlap(pieces: np.ndarray, outline: np.ndarray) -> np.ndarray:
+    """Which trapezoids are not wholly south, north or west of a subject."""
     return (
-        (pieces[:, 0] < others[:, 1].max(initial=-np.inf))
-        & (pieces[:, 1] > others[:, 0].min(initial=np.inf))
-        & (pieces[:, 2:].min(axis=1) < others[:, 2:].max(initial=-np.inf))
-        & (pieces[:, 2:].max(axis=1) > others[:, 2:].min(initial=np.inf))
+        (pieces[:, 0] < outline[:, HIGH].max())
+        & (pieces[:, 1] > outline[:, LOW].min())
+        & (pieces[:, 2:].max(axis=1) > outline[:, [X1, X2]].min())
     )
 
 
@@ -69,11 +65,13 @@ def _x_at(edges: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _corners(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    south, north = left[:, LOW], left[:, HIGH]
-    south_west, north_west = _x_at(left, south), _x_at(left, north)
-    north_east = np.maximum(north_west, _x_at(right, north))
-    south_east = np.maximum(south_west, _x_at(right, south))
-    return np.column_stack([south, north, south_west, north_west, north_east, south_east])
+    """The trapezoids between pairs of edges, as ``PIECE_FIELDS``."""
+    heights = left[:, LOW : HIGH + 1].T
+    west, east = _x_at(left, heights), _x_at(right, heights)
+    # Sides that meet may overshoot by a rounding error. An upright side must not give way, or
+    # it would no longer coincide with the side of the piece next to it.
+    west = np.where(right[:, X1] == right[:, X2], np.minimum(west, east), west)
+    return np.concatenate([heights, west, np.maximum(west, east)[::-1]]).T
 
 
 def _difference(subject: np.ndarray, erasers: np.ndarray, east: float):

@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegralType
 
 from catchment.functions.sql import all_quoted, quoted
 from catchment.operators.features import centres
-from catchment.operators.ranking import top_k
 from catchment.operators.routing import RoadNetwork
 from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint
@@ -43,8 +42,8 @@ def attach_labels(snapped: DataFrame, labels: DataFrame, dest_id: str) -> DataFr
 
 def _search(
     places: DataFrame, goals: _Destinations, network: RoadNetwork, k: int
-) -> list[DataFrame]:
-    """The snapped places, and the labels of every node."""
+) -> list:
+    """The snapped places, and the solution for every node."""
     return concurrently(
         places.sparkSession,
         [
@@ -59,8 +58,8 @@ def with_nearest_by_road(
 ) -> DataFrame:
     """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing."""
     goals = _Destinations(destinations, dest_id)
-    starts, labels = _search(places, goals, network, k)
-    labels = goals.with_ids(labels.join(starts, "node", "left_semi"))
+    starts, solution = _search(places, goals, network, k)
+    labels = goals.with_ids(solution.labels.join(starts, "node", "left_semi"))
     return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(places.columns), "nearest")
 
 
@@ -79,16 +78,15 @@ def closest_routes(
     """
     goals = _Destinations(destinations, dest_id)
     places = centres(origins, origin_id).toDF("origin_id", "lon", "lat")
-    starts, labels = _search(places, goals, network, k)
-    routes = goals.with_ids(network.trace(labels, starts))
-    routes = top_k(routes, ["node"], ["time_s", "dest"], k, rank="dest_rank").selectExpr(
+    starts, solution = _search(places, goals, network, k)
+    line = "arrays_zip(lon, lat)"
+    routes = goals.with_ids(network.trace(solution, starts)).selectExpr(
         "node",
         "dest_rank",
         "dest AS dest_id",
         "time_s",
         "length_m AS distance_m",
-        "stops.node AS node_path",
-        "array(transform(if(size(stops) = 1, concat(stops, stops), stops),"
-        " stop -> named_struct('lon', stop.lon, 'lat', stop.lat))) AS paths",
+        "node_path",
+        f"array(if(size(node_path) = 1, concat({line}, {line}), {line})) AS paths",
     )
     return starts.select("origin_id", "node").join(routes, "node").drop("node")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,11 @@ from pyspark.sql import functions as F
 from catchment.functions.sql import all_quoted, quoted
 from catchment.session import concurrently
 from catchment.sources.sinks import write_table
-from catchment.sources.workspace import checkpoint
+from catchment.sources.workspace import checkpoint_observing
 
 FOLDS = 5
 CLUSTERING_STARTS = 3
+_NOT_NEGATIVE = "greatest(0D, prediction)"
 
 
 def fold_of(key: str) -> str:
@@ -59,8 +59,10 @@ class FeatureModel:
 
 @dataclass(frozen=True)
 class Regression:
-    """How to learn a ``label`` expression: from ``terms``, which are never-null expressions of
-    the ``features``."""
+    """How to learn a ``label`` expression that is never negative.
+
+    The estimator sees the ``terms``, which are expressions of the ``features`` and never null.
+    """
 
     label: str
     features: Sequence[str]
@@ -68,48 +70,53 @@ class Regression:
     estimator: Estimator
 
     def fit(self, table: DataFrame) -> FeatureModel:
-        with self._examples(table) as (examples, preparation):
-            return self._fit(examples, preparation)
+        examples, _ = self._examples(table)
+        return self._model(self.estimator.copy().fit(examples))
 
     def cross_fit(self, table: DataFrame, key: str, column: str) -> tuple[DataFrame, FeatureModel]:
-        """Add each row's ``fold``, and as ``column`` the estimate of a model that never saw that
-        fold. Also return a model of all rows. With nothing to learn from, the estimate is 0."""
+        """Estimate every row by a model that never saw its fold, and also fit a model of all rows.
+
+        The table gains ``fold`` and ``column``. With no other fold to learn from, an estimate is 0.
+        """
         table = table.selectExpr("*", f"{fold_of(key)} AS fold")
-        with self._examples(table) as (examples, preparation):
-            folds = [row["fold"] for row in examples.select("fold").distinct().collect()]
-
-            def held_out(fold: int) -> DataFrame:
-                unseen = examples.where(f"fold = {fold}")
-                if len(folds) == 1:
-                    return unseen.selectExpr("*", "0D AS prediction")
-                return self.estimator.copy().fit(examples.where(f"fold != {fold}")).transform(unseen)
-
-            fits = [partial(self._fit, examples, preparation), *(partial(held_out, f) for f in folds)]
-            model, *estimates = concurrently(table.sparkSession, fits)
-            columns = [*all_quoted(table.columns), f"prediction AS {quoted(column)}"]
-            return checkpoint(reduce(DataFrame.union, estimates).selectExpr(*columns)), model
-
-    def _fit(self, examples: DataFrame, preparation: list) -> FeatureModel:
-        if examples.isEmpty():
-            raise ValueError("There are no rows to learn from.")
-        fitted = self.estimator.copy().fit(examples)
-        return FeatureModel(PipelineModel([*preparation, fitted]), self.features)
+        examples, seen = self._examples(table, folds="collect_set(fold)")
+
+        def held_out(fold: int) -> DataFrame:
+            unseen, others = examples.where(f"fold = {fold}"), examples.where(f"fold != {fold}")
+            if len(seen["folds"]) == 1:
+                return unseen.selectExpr("*", "0D AS prediction")
+            return self.estimator.copy().fit(others).transform(unseen)
+
+        fits = [partial(self.estimator.copy().fit, examples)]
+        fits += [partial(held_out, fold) for fold in seen["folds"]]
+        fitted, *estimates = concurrently(table.sparkSession, fits)
+        tested = reduce(DataFrame.union, estimates).selectExpr(
+            *all_quoted(table.columns), f"{_NOT_NEGATIVE} AS {quoted(column)}"
+        )
+        return tested, self._model(fitted)
 
-    @contextmanager
-    def _examples(self, table: DataFrame) -> Iterator[tuple[DataFrame, list]]:
-        """The cached table with ``features`` and ``label``, and the stages that make the former."""
+    def _preparation(self) -> list[Transformer]:
         names = [f"_term_{i}" for i in range(len(self.terms))]
         terms = ", ".join(f"double({term}) AS {name}" for term, name in zip(self.terms, names))
-        preparation = [
+        return [
             SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
             VectorAssembler(inputCols=names, outputCol="features"),
         ]
-        examples = PipelineModel(preparation).transform(table).drop(*names)
-        examples = examples.selectExpr("*", f"double({self.label}) AS label").persist()
-        try:
-            yield examples, preparation
-        finally:
-            examples.unpersist()
+
+    def _examples(self, table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        prepared = PipelineModel(self._preparation()).transform(table)
+        examples, seen = checkpoint_observing(
+            prepared.selectExpr(*all_quoted(table.columns), "features", f"{self.label} AS label"),
+            **aggregates,
+        )
+        if not seen["rows"]:
+            raise ValueError("There are no rows to learn from.")
+        return examples, seen
+
+    def _model(self, fitted: Transformer) -> FeatureModel:
+        floor = f"SELECT * EXCEPT (prediction), {_NOT_NEGATIVE} AS prediction FROM __THIS__"
+        stages = [*self._preparation(), fitted, SQLTransformer(statement=floor)]
+        return FeatureModel(PipelineModel(stages), self.features)
 
 
 def fit_segments(table: DataFrame, features: Sequence[str], segments: int) -> FeatureModel:

@@ -18,17 +18,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from catchment.functions.sphere import EARTH_RADIUS_M, cartesian, located
 from catchment.functions.sql import all_quoted, once, quoted
-from catchment.kernels.arrays import chunks, matrix
-from catchment.kernels.neighbours import Search, Targets
+from catchment.kernels.arrays import chunks, list_array
+from catchment.kernels.neighbours import RANGE_SCALE, Search, Targets
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
 from catchment.session import BROADCAST_ROWS, TILE_ROWS
 from catchment.sources.workspace import checkpoint, checkpoint_observing
 
-# Scales that make the range axis the first or the last that a tiling cuts along.
-_OUTWEIGHS_SPACE = 2.0**200
-_YIELDS_TO_SPACE = 2.0**-200
-
 
 @dataclass(frozen=True)
 class Eligible:
@@ -95,10 +91,8 @@ class PointIndex:
 
         most = BROADCAST_ROWS.of(spark)
         head = targets.limit(most + 1).toArrow()
-        self._shared = None
-        if len(head) <= most:
-            self._shared = spark.sparkContext.broadcast(head)
-        else:
+        self._few = Targets(self._search, head) if len(head) <= most else None
+        if self._few is None:
             self._cut_into_tiles(targets)
 
     def attach(self, places: DataFrame) -> DataFrame:
@@ -111,7 +105,7 @@ class PointIndex:
             usable += f" AND {self._eligible.at} IS NOT NULL"
             at = [f"bigint({self._eligible.at}) AS _at"]
         positioned = places.selectExpr("*", *self._axis_columns(usable), *at)
-        search = self._search_tiles if self._shared is None else self._search_broadcast
+        search = self._search_tiles if self._few is None else self._search_broadcast
         return search(positioned).selectExpr(*all_quoted(places.columns), "nearest")
 
     def _axis_columns(self, usable: str) -> list[str]:
@@ -121,12 +115,11 @@ class PointIndex:
         ]
 
     def _search_broadcast(self, places: DataFrame) -> DataFrame:
-        search, shared, rows = self._search, self._shared, 4 * self._tile_rows
+        search, targets = self._search, self._few
         kept = [field for field in places.schema if field.name not in search.axes]
 
         def search_partition(batches):
-            targets = Targets(search, shared.value)
-            for chunk in chunks(batches, rows):
+            for chunk in chunks(batches, 1):
                 found = chunk.append_column("nearest", targets.nearest(chunk)[0])
                 yield from found.drop_columns(list(search.axes)).to_batches()
 
@@ -137,7 +130,7 @@ class PointIndex:
         if not self._eligible:
             return list(self._search.axes)
         grouped = self._eligible.first == self._eligible.last
-        scale = _OUTWEIGHS_SPACE if grouped else _YIELDS_TO_SPACE
+        scale = RANGE_SCALE if grouped else 1 / RANGE_SCALE
         return [*self._search.axes, f"{range_column} * {scale}D"]
 
     def _cut_into_tiles(self, targets: DataFrame) -> None:
@@ -150,8 +143,8 @@ class PointIndex:
         self._tiles = useful.selectExpr("*", once(_tile=self._tiling.tile_of(axes)))
         lows, highs = list(search.axes), list(search.axes)
         if search.ranged:
-            lows.append(f"_first * {_OUTWEIGHS_SPACE}D")
-            highs.append(f"_last * {_OUTWEIGHS_SPACE}D")
+            lows.append(f"_first * {RANGE_SCALE}D")
+            highs.append(f"_last * {RANGE_SCALE}D")
         boxes = self._tiling.boxes(self._tiles, lows, highs)
         self._boxes = targets.sparkSession.sparkContext.broadcast(boxes)
 
@@ -161,10 +154,11 @@ class PointIndex:
 
         def search_home(key, own: pa.Table, targets: pa.Table) -> pa.Table:
             nearest, kth = Targets(search, targets).nearest(own)
-            points = matrix(own, spot).T
-            points[:, len(search.axes) :] *= _OUTWEIGHS_SPACE
-            reach = np.minimum(search.worth_looking(kth), _OUTWEIGHS_SPACE / 2)
-            others = boxes.value.in_reach(points, reach, skip=key[0].as_py())
+            points = search.coordinates(own, "_at")
+            hits = boxes.value.in_reach(points, search.worth_looking(kth))
+            place, tile = hits[:, hits[1] != key[0].as_py()]
+            by_place = pa.array(tile[np.argsort(place)], pa.int32())
+            others = list_array(np.bincount(place, minlength=len(own)), by_place)
             return own.append_column("nearest", nearest).append_column("_others", others)
 
         def search_away(own: pa.Table, targets: pa.Table) -> pa.Table:

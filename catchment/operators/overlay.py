@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from catchment.functions import polygons as shapes
-from catchment.functions.sql import bucket_of, constant, quoted
+from catchment.functions.sql import constant, quoted
 from catchment.kernels.sweep import EDGE_FIELDS, PIECE_FIELDS, erase_in_tile
 from catchment.operators.features import POLYGON, polygon_edges, require_kind
 from catchment.session import task_count
@@ -88,12 +89,20 @@ def _weighted_edges(layers: DataFrame) -> DataFrame:
 
 
 def _grid_lines(edges: DataFrame, strips: int) -> list[list[float]]:
-    strips = min(strips, MAX_GRID_LINES)
-    inner = [[], []]
-    if strips > 1:
-        shares = [line / strips for line in range(1, strips)]
-        inner = edges.approxQuantile(["x1", "y1"], shares, 0.1 / strips)
-    return [sorted({-_BEYOND_THE_MAP, *lines, _BEYOND_THE_MAP}) for lines in inner]
+    strips = min(max(2, strips), MAX_GRID_LINES)
+    shares = [line / strips for line in range(1, strips)]
+    inner = edges.approxQuantile(["x1", "y1"], shares, 0.1 / strips)
+    return [sorted({-_BEYOND_THE_MAP, *(lines or [0.0]), _BEYOND_THE_MAP}) for lines in inner]
+
+
+def _in_strips(table: DataFrame, a: str, b: str, lines: Sequence[float], name: str) -> DataFrame:
+    """Each row once for every strip between two grid lines that it spans from ``a`` to ``b``."""
+    ends = table.selectExpr("*", f"least({a}, {b}) AS _low", f"greatest({a}, {b}) AS _high")
+    strips = Bucketizer(
+        splitsArray=[lines, lines], inputCols=["_low", "_high"], outputCols=["_first", "_last"]
+    )
+    each = f"explode(sequence(int(_first), int(_last))) AS {name}"
+    return strips.transform(ends).selectExpr(*table.columns, each)
 
 
 def _cut(edges: DataFrame, xs: Sequence[float], ys: Sequence[float]) -> DataFrame:
@@ -106,16 +115,13 @@ def _cut(edges: DataFrame, xs: Sequence[float], ys: Sequence[float]) -> DataFram
             WHEN {x} >= greatest(x1, x2) THEN if(x1 <= x2, y2, y1)
             ELSE least(y2, y1 + (y2 - y1) * (({x} - x1) / (x2 - x1))) END"""
 
-    columns = bucket_of("least(x1, x2)", xs), bucket_of("greatest(x1, x2)", xs)
-    rows = bucket_of("least(enters, leaves)", ys), bucket_of("greatest(enters, leaves)", ys)
+    in_columns = _in_strips(edges, "x1", "x2", xs, "col").selectExpr(
+        "*",
+        f"{height_at(f'{x_lines}[col]')} AS enters",
+        f"{height_at(f'{x_lines}[col + 1]')} AS leaves",
+    )
     return (
-        edges.selectExpr("*", f"explode(sequence({columns[0]}, {columns[1]})) AS col")
-        .selectExpr(
-            "*",
-            f"{height_at(f'{x_lines}[col]')} AS enters",
-            f"{height_at(f'{x_lines}[col + 1]')} AS leaves",
-        )
-        .selectExpr("*", f"explode(sequence({rows[0]}, {rows[1]})) AS row")
+        _in_strips(in_columns, "enters", "leaves", ys, "row")
         .selectExpr(
             "*",
             f"greatest(least(enters, leaves), {y_lines}[row]) AS low",

@@ -13,6 +13,7 @@ tile borders that a route crosses, not its edges, and tiles without news are lef
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import cartesian, located
 from catchment.functions.sql import all_quoted, once
-from catchment.kernels.roads import SETTLED, Spread, spread_in_tile, trace_in_tile
+from catchment.kernels.roads import (
+    LABEL_FIELDS,
+    SETTLED,
+    Spread,
+    pack_roads,
+    spread_in_tile,
+    trace_in_tile,
+)
 from catchment.operators.nearest import PointIndex
 from catchment.operators.network import usable_edges
 from catchment.operators.ranking import require_count, top_k
@@ -32,51 +40,64 @@ from catchment.sources.workspace import checkpoint, checkpoint_observing, write_
 HUB_DEGREE = 256
 # A time-limited search is split into lanes, so that a task sees about this many destinations.
 DESTINATIONS_PER_LANE = 2_048
-PASSES_PER_CHECKPOINT = 8
+PASSES_PER_CHECKPOINT = 16
 
-_LABEL_COLUMNS = ["node", "dest", "time_s", "length_m", "via"]
-_LABEL_SCHEMA = (
-    "tile int, node bigint, dest bigint, time_s bigint, length_m bigint, via bigint,"
-    " sender bigint, home boolean, border boolean"
+_ROADS_SCHEMA = (
+    "tile int, nodes array<bigint>, lon array<double>, lat array<double>, home array<boolean>,"
+    " border array<boolean>, src array<int>, dst array<int>, shared array<int>, peer array<int>,"
+    " time_s array<bigint>, length_m array<bigint>"
+)
+_LABELS_SCHEMA = "tile int, sender int, home boolean, " + ", ".join(
+    f"{name} array<bigint>" for name in LABEL_FIELDS
 )
-_LEG_SCHEMA = (
-    "node bigint, dest bigint, time_s bigint, length_m bigint, start boolean,"
-    " stops array<struct<node: bigint, lon: double, lat: double>>, onward bigint"
+_LEGS_SCHEMA = (
+    "node bigint, dest bigint, time_s bigint, length_m bigint, dest_rank int, start boolean,"
+    " border boolean, node_path array<bigint>, lon array<double>, lat array<double>, onward bigint"
 )
+_ALONG_A_LEG = ("node_path", "lon", "lat")
+
+
+@dataclass(frozen=True)
+class Solution:
+    """The outcome of a search, as the tiles left it."""
+
+    packed: DataFrame
+
+    @property
+    def labels(self) -> DataFrame:
+        """One row for each ``node`` and ``dest`` that the search kept.
+
+        It has the least ``time_s``, the least ``length_m`` of a route that fast, and the lowest
+        next node ``via`` of such a route.
+        """
+        return self.packed.selectExpr(f"inline(arrays_zip({', '.join(LABEL_FIELDS)}))")
 
 
 class RoadNetwork:
-    """The usable part of a road network, tiled and cached for searching.
+    """The usable part of a road network, tiled for any number of searches.
 
-    Use it in a ``with`` block, which frees the cache; results stay valid afterwards. Searches
-    take snapped destinations with an integer ``dest`` column. They return labels: ``node``,
-    ``dest``, the least ``time_s``, the least ``length_m`` of a route that fast, and the lowest
-    next node ``via`` of such a route.
+    Searches take destinations that have been snapped and have an integer ``dest`` column.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         self._spark = spark = nodes.sparkSession
         nodes = nodes.where(located()).select("node_id", "lon", "lat")
         # The faint fourth axis divides nodes that crowd on one spot.
-        axes = [*cartesian(), "node_id * 1e-30"]
-        tiling = Tiling(nodes, axes, nodes.count(), TILE_ROWS.of(spark))
-        self._tile_count, self._tasks = tiling.count, min(tiling.count, 2 * task_count(spark))
-        self.nodes = nodes.selectExpr("*", once(tile=tiling.tile_of(axes)))
-        self._parts = self._by_tile(self._divide(edges)).persist()
-        self._node_index, _ = concurrently(
+        axes = dict(zip(("_x", "_y", "_z", "_id"), [*cartesian(), "node_id * 1e-30"]))
+        placed = nodes.selectExpr("*", *(f"{value} AS {name}" for name, value in axes.items()))
+        tiling = Tiling(placed, list(axes), nodes.count(), TILE_ROWS.of(spark))
+        self._tile_count = tiling.count
+        self.nodes = placed.selectExpr(*nodes.columns, once(tile=tiling.tile_of(list(axes))))
+        self._node_index, self._roads = concurrently(
             spark,
             [
                 lambda: PointIndex(self.nodes, "node_id", 1, carry=["tile"]),
-                lambda: self._parts.write.save(format="noop", mode="append"),
+                lambda: checkpoint(
+                    self._meet(self._divide(edges), self.nodes).applyInArrow(pack_roads, _ROADS_SCHEMA)
+                ),
             ],
         )
 
-    def __enter__(self) -> RoadNetwork:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._parts.unpersist()
-
     def _divide(self, edges: DataFrame) -> DataFrame:
         """Each tile's edges, and a row with a ``peer`` for every node it shares with another."""
         hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE}")
@@ -93,21 +114,29 @@ class RoadNetwork:
         return (
             owned.selectExpr(
                 """stack(3,
-                    owner, src, dst, time_s, length_m, NULL, false,
-                    owner, far_node, far_node, 0L, 0L, far_tile, true,
-                    far_tile, far_node, far_node, 0L, 0L, owner, false
-                ) AS (tile, src, dst, time_s, length_m, peer, guest)"""
+                    owner, src, dst, time_s, length_m, NULL,
+                    owner, far_node, far_node, 0L, 0L, far_tile,
+                    far_tile, far_node, far_node, 0L, 0L, owner
+                ) AS (tile, src, dst, time_s, length_m, peer)"""
             )
             .where("peer IS DISTINCT FROM tile")
-            .groupBy("tile", "src", "dst", "peer", "guest", "time_s")
+            .groupBy("tile", "src", "dst", "peer", "time_s")
             .agg(F.expr("min(length_m) AS length_m"))
         )
 
-    def _by_tile(self, table: DataFrame) -> DataFrame:
-        return table.repartitionById(self._tasks, "tile")
+    def _meet(self, left: DataFrame, right: DataFrame, lanes: int = 1):
+        """Cogroup two tables by ``tile``, dealing the tiles out evenly among the tasks."""
+        tasks = min(self._tile_count * lanes, 4 * task_count(self._spark))
+        # Renaming gives each side columns of its own, even if both stem from one table.
+        sides = (side.toDF(*side.columns).repartitionById(tasks, "tile") for side in (left, right))
+        left, right = (side.groupBy("tile") for side in sides)
+        return left.cogroup(right)
 
     def snap(self, places: DataFrame) -> DataFrame:
-        """Add each place's nearest ``node`` and its ``tile``; null if the place is not located."""
+        """Add each place's nearest ``node``, its ``tile``, and the ``off_road_m`` between them.
+
+        All three are null for a place that is not located.
+        """
         return self._node_index.attach(places).selectExpr(
             *all_quoted(places.columns),
             "get(nearest, 0).node_id AS node",
@@ -115,16 +144,16 @@ class RoadNetwork:
             "get(nearest, 0).distance_m AS off_road_m",
         )
 
-    def nearest(self, destinations: DataFrame, k: int, outbound: bool = False) -> DataFrame:
-        """Labels for the k destinations that each node reaches fastest; ties go to the lower id.
+    def nearest(self, destinations: DataFrame, k: int, outbound: bool = False) -> Solution:
+        """The k destinations that each node reaches fastest; ties go to the lower id.
 
         With ``outbound``, the drive is from the destination to the node instead.
         """
         require_count(k)
         return self._spread(_seeds(destinations, k), Spread(k=k, outbound=outbound))
 
-    def within(self, destinations: DataFrame, limit_s: int) -> DataFrame:
-        """Labels for every destination node that each node reaches within the limit.
+    def within(self, destinations: DataFrame, limit_s: int) -> Solution:
+        """Every destination that each node reaches within the limit.
 
         Destinations on one node share their search, so ``dest`` is the destination's node.
         """
@@ -134,15 +163,14 @@ class RoadNetwork:
         if busiest > DESTINATIONS_PER_LANE:
             busiest = sources.groupBy("tile").count().agg(F.max("count")).first()[0]
         lanes = max(1, math.ceil(busiest / DESTINATIONS_PER_LANE))
-        in_lanes = sources.selectExpr(
-            f"tile + {self._tile_count} * pmod(hash(node), {lanes}) AS tile", "node", "node AS dest"
-        )
-        return self._spread(_seeds(in_lanes), Spread(limit_s=limit_s), lanes)
+        in_lane = f"tile + {self._tile_count} * pmod(hash(node), {lanes}) AS tile"
+        seeds = _seeds(sources.selectExpr(in_lane, "node", "node AS dest"))
+        return self._spread(seeds, Spread(limit_s=limit_s), lanes)
 
     def revise_nearest(
         self, labels: DataFrame, before: DataFrame, after: DataFrame, k: int
-    ) -> DataFrame:
-        """Turn the labels of ``nearest(before, k)`` into those of ``nearest(after, k)``.
+    ) -> Solution:
+        """Reach ``nearest(after, k)`` from the labels of ``nearest(before, k)``.
 
         New destinations spread only as far as they win. Nodes that lose a destination are
         refilled from their neighbours' labels, and all other labels stay as they are.
@@ -152,85 +180,71 @@ class RoadNetwork:
         opened = after.join(before, ["node", "dest"], "left_anti").select("node")
         disturbed = checkpoint(bereft.union(opened).distinct())
         neighbours = (
-            self._parts.where("peer IS NULL")
-            .join(disturbed, F.expr("src = node"), "left_semi")
-            .selectExpr("tile", "dst AS node", "true AS asked")
-            .distinct()
-        )
-        copies = self.nodes.selectExpr("tile", "node_id AS node").union(
-            self._parts.where("guest").select("tile", "src")
-        )
-        standing = (
-            labels.select(*_LABEL_COLUMNS)
-            .join(gone, "dest", "left_anti")
-            .join(copies, "node")
-            .join(neighbours, ["tile", "node"], "left")
-            .selectExpr("tile", *_LABEL_COLUMNS, f"bigint(if(asked, tile, {SETTLED})) AS sender")
+            self._roads.selectExpr(
+                "tile", "inline(zip_with(src, dst, (a, b) -> (nodes[a], nodes[b]))) AS (node, next)"
+            )
+            .join(disturbed, "node", "left_semi")
+            .selectExpr("tile", "next AS node", "tile AS sender")
         )
+        copies = self._roads.selectExpr("tile", "explode(nodes) AS node", f"{SETTLED} AS sender")
+        senders = copies.union(neighbours).groupBy("tile", "node").agg(F.max("sender").alias("sender"))
+        standing = labels.join(gone, "dest", "left_anti").join(senders, "node")
         seeds = _seeds(after.join(disturbed, "node", "left_semi"), k)
         return self._spread(standing.unionByName(seeds), Spread(k=k))
 
-    def _spread(self, labels: DataFrame, rule: Spread, lanes: int = 1) -> DataFrame:
-        parts, tasks = self._parts, self._tasks
+    def _spread(self, labels: DataFrame, rule: Spread, lanes: int = 1) -> Solution:
+        roads = self._roads
         if lanes > 1:
-            tasks = min(self._tile_count * lanes, 2 * task_count(self._spark))
-            shift = f"{self._tile_count} * lane"
-            parts = (
-                parts.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-                .withColumns({name: F.expr(f"{name} + {shift}") for name in ("tile", "peer")})
-                .repartitionById(tasks, "tile")
-            )
+            last = self._tile_count * (lanes - 1)
+            shifted = {"tile": "tile + shift", "peer": "transform(peer, other -> other + shift)"}
+            roads = roads.selectExpr("*", f"explode(sequence(0, {last}, {self._tile_count})) AS shift")
+            roads = roads.withColumns({name: F.expr(value) for name, value in shifted.items()})
 
-        def spread(key, tile_parts: pa.Table, tile_labels: pa.Table) -> pa.Table:
-            return spread_in_tile(key[0].as_py(), tile_parts, tile_labels, rule)
+        def spread(key, tile_roads: pa.Table, tile_labels: pa.Table) -> pa.Table:
+            return spread_in_tile(key[0].as_py(), tile_roads, tile_labels, rule)
 
         resting, has_news = None, "true"
         for passes in range(1, MAX_PASSES.of(self._spark) + 1):
-            awake = labels.where(has_news).repartitionById(tasks, "tile")
-            tiles = parts.where(has_news).groupBy("tile").cogroup(awake.groupBy("tile"))
+            tiles = self._meet(roads.where(has_news), labels.where(has_news), lanes)
             labels, seen = checkpoint_observing(
-                tiles.applyInArrow(spread, _LABEL_SCHEMA),
+                tiles.applyInArrow(spread, _LABELS_SCHEMA),
                 woken=f"collect_set(if(sender = {SETTLED}, NULL, tile))",
             )
             if resting is not None:
                 labels = labels.union(resting)
             if not seen["woken"]:
-                return labels.where("home").drop("home", "sender")
+                return Solution(labels.where("home"))
             if passes % PASSES_PER_CHECKPOINT == 0:
-                labels = checkpoint(labels.coalesce(tasks))
+                labels = checkpoint(labels.coalesce(task_count(self._spark)))
             has_news = f"tile IN ({', '.join(map(str, sorted(seen['woken'])))})"
             everywhere = len(seen["woken"]) == self._tile_count * lanes
             resting = None if everywhere else labels.where(f"NOT {has_news}")
         raise NotConverged(f"Drive times were still improving after {passes} passes.")
 
-    def trace(self, labels: DataFrame, starts: DataFrame) -> DataFrame:
-        """The labels at the nodes of ``starts``, each with the ``stops`` of its whole route.
+    def trace(self, solution: Solution, starts: DataFrame) -> DataFrame:
+        """The whole route of every label at the snapped ``starts``.
 
+        Each has its ``dest_rank`` at its node, and the arrays ``node_path``, ``lon`` and ``lat``.
         Routes are traced tile by tile, and then the legs are joined end to end. Every pass
         doubles the number of legs that a row spans.
         """
-        marked = starts.selectExpr("node", "true AS start").distinct()
-        legs = self._by_tile(
-            labels.join(self.nodes.selectExpr("node_id AS node", "lon", "lat"), "node")
-            .join(marked, "node", "left")
-            .fillna({"start": False})
-        )
-        legs = legs.groupBy("tile").applyInArrow(trace_in_tile, _LEG_SCHEMA)
+        wanted = starts.where("node IS NOT NULL").selectExpr("tile", "node AS start").distinct()
+        labels = solution.packed.unionByName(wanted, allowMissingColumns=True)
+        legs = self._meet(self._roads, labels).applyInArrow(trace_in_tile, _LEGS_SCHEMA)
+        gap = "raise_error('A route has a gap.')"
+        joined = {name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG}
         finished = None
         for _ in range(MAX_PASSES.of(self._spark)):
             legs, seen = write_scratch(legs, underway="count_if(start AND onward IS NOT NULL)")
             arrived, underway = legs.where("onward IS NULL"), legs.where("onward IS NOT NULL")
-            finished = arrived if finished is None else finished.union(arrived)
+            finished = arrived if finished is None else finished.unionByName(arrived)
             if not seen["underway"]:
-                return finished.where("start").drop("start", "onward")
-            following = finished.union(underway).selectExpr(
-                "node AS onward", "dest", "stops AS more", "onward AS beyond"
-            )
-            legs = underway.join(following, ["onward", "dest"], "left").selectExpr(
-                *("node", "dest", "time_s", "length_m", "start"),
-                "concat(stops, coalesce(more, raise_error('A route has a gap.'))) AS stops",
-                "beyond AS onward",
+                return finished.where("start").drop("start", "border", "onward")
+            following = finished.unionByName(underway).where("border").selectExpr(
+                "node AS onward", "dest", f"struct({', '.join(_ALONG_A_LEG)}, onward) AS next"
             )
+            legs = underway.join(following, ["onward", "dest"], "left")
+            legs = legs.withColumns({**joined, "onward": F.col("next.onward")}).drop("next")
         raise NotConverged("Some routes had not reached their destination.")
 
 
@@ -240,6 +254,11 @@ def _seeds(destinations: DataFrame, k: int | None = None) -> DataFrame:
     if k:
         seeds = top_k(seeds, ["node"], ["dest"], k)
     return seeds.selectExpr(
-        *("tile", "node", "bigint(dest) AS dest", "0L AS time_s", "0L AS length_m"),
-        *("node AS via", "bigint(tile) AS sender"),
+        "tile",
+        "tile AS sender",
+        "node",
+        "bigint(dest) AS dest",
+        "0L AS time_s",
+        "0L AS length_m",
+        "node AS via",
     )

@@ -38,7 +38,7 @@ def totals_by_drive_time(
     limits = f"explode(array({', '.join(map(str, limits_s))})) AS limit_s"
     in_time = (
         network.within(stores, max(limits_s))
-        .join(on_nodes, "node")
+        .labels.join(on_nodes, "node")
         .selectExpr("*", limits)
         .where("time_s <= limit_s")
     )
@@ -58,7 +58,7 @@ def drive_time_areas(
     always part of the area.
     """
     stores = checkpoint(network.snap(stores.where(located()).select(store_id, "lon", "lat")))
-    labels = network.within(stores, limit_s).select("node", "dest")
+    labels = network.within(stores, limit_s).labels.select("node", "dest")
     in_reach = network.nodes.join(labels, F.expr("node_id = node"), "left_semi")
     # A node's land lies within off_road_m of it, and a store's within the drive, so both are bounded.
     land = (

@@ -15,6 +15,11 @@ from catchment.operators.features import POINT, POLYGON, POLYLINE
 
 WGS84_WKID = 4326
 
+_JSON_TYPE = (
+    "array<struct<x: double, y: double, rings: array<array<array<double>>>,"
+    " paths: array<array<array<double>>>, spatialReference: string, last: boolean>>"
+)
+
 # How a table of each kind stores WGS84 ``parts``.
 GEOMETRY_FROM_PARTS = {
     POINT: ["get(get(parts, 0), 0).lon AS lon", "get(get(parts, 0), 0).lat AS lat"],
@@ -31,41 +36,29 @@ def parse_shapes(table: DataFrame, json_col: str = "shape_json") -> DataFrame:
     """
     # The parser stops at the end of the first value. Making the text the first of exactly two
     # array elements exposes whatever follows it.
-    document = f"try_parse_json(concat('[', {quoted(json_col)}, ', \"end\"]'))"
-    whole = "try_variant_get(_json, '$[1]', 'string') = 'end' AND try_variant_get(_json, '$[2]') IS NULL"
-
-    def numbers(path: str, data_type: str, characters: str = r"\[\],0-9.eE+-") -> str:
-        numeric = rf"to_json(try_variant_get(_json, '$[0].{path}')) RLIKE r'\A[{characters}]+\z'"
-        return f"if({whole} AND {numeric}, try_variant_get(_json, '$[0].{path}', '{data_type}'), NULL)"
+    wrapped = f"concat('[', {quoted(json_col)}, ', {{\"last\": true}}]')"
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    values = table.selectExpr("*", once(_json=f"from_json({wrapped}, '{_JSON_TYPE}', {strictly})"))
 
     def has_vertices(lines: str) -> str:
-        return f"forall(flatten({lines}), vertex -> size(vertex) >= 2)"
+        return f"forall(flatten({lines}), v -> get(v, 0) + get(v, 1) IS NOT NULL)"
 
-    nested = "array<array<array<double>>>"
-    values = table.selectExpr("*", once(_json=document)).selectExpr(
-        *all_quoted(table.columns),
-        once(
-            _x=numbers("x", "double"),
-            _y=numbers("y", "double"),
-            _rings=numbers("rings", nested),
-            _paths=numbers("paths", nested),
-            _wkid=numbers("spatialReference.wkid", "bigint", "0-9-"),
-        ),
-    )
     kind = f"""CASE
-        WHEN _x IS NOT NULL AND _y IS NOT NULL THEN '{POINT}'
-        WHEN {has_vertices("_rings")} THEN '{POLYGON}'
-        WHEN {has_vertices("_paths")} THEN '{POLYLINE}' END"""
+        WHEN (size(_json) = 2 AND get(_json, 1).last) IS NOT TRUE THEN NULL
+        WHEN _json[0].x + _json[0].y IS NOT NULL THEN '{POINT}'
+        WHEN {has_vertices("_json[0].rings")} THEN '{POLYGON}'
+        WHEN {has_vertices("_json[0].paths")} THEN '{POLYLINE}' END"""
     lines = f"""CASE kind
-        WHEN '{POINT}' THEN array(array(array(_x, _y)))
-        WHEN '{POLYGON}' THEN _rings
-        WHEN '{POLYLINE}' THEN _paths END"""
+        WHEN '{POINT}' THEN array(array(array(_json[0].x, _json[0].y)))
+        WHEN '{POLYGON}' THEN _json[0].rings
+        WHEN '{POLYLINE}' THEN _json[0].paths END"""
+    vertex = "named_struct('x', v[0], 'y', v[1])"
     return values.selectExpr("*", once(kind=kind)).selectExpr(
         *all_quoted(table.columns),
         "kind",
         once(
-            wkid="if(kind IS NULL, NULL, _wkid)",
-            parts=f"transform({lines}, line -> transform(line, v -> named_struct('x', v[0], 'y', v[1])))",
+            wkid="if(kind IS NULL, NULL, from_json(_json[0].spatialReference, 'wkid bigint').wkid)",
+            parts=f"transform({lines}, line -> transform(line, v -> {vertex}))",
         ),
     )
 

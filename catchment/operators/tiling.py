@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sql import constant
 from catchment.kernels.arrays import matrix
-from catchment.kernels.neighbours import TileBoxes
+from catchment.kernels.neighbours import BoxTree
 
 # Together these bound the sample, and so the tiling, whatever the size of the table.
 MAX_TILES = 65_536
 SAMPLE_PER_TILE = 32
 MIN_SAMPLE = 4_096
 
+# A shallow tiling becomes generated code; a deeper one is looked up in a loop.
+_MAX_NESTING = 5
 _NODES_TYPE = "array<struct<axis: int, cut: double, below: int, above: int, tile: int>>"
 
 
@@ -62,8 +64,8 @@ class Tiling:
 
     def tile_of(self, axes: Sequence[str]) -> str:
         """An expression for the tile, from 0, of the point with the given coordinates."""
-        if self.count == 1:
-            return "0"
+        if self._depth <= _MAX_NESTING:
+            return self._nested_ifs(axes, self._nodes[0])
         along = " ".join(f"WHEN {i} THEN {axis}" for i, axis in enumerate(axes))
         descend = (
             f"aggregate(sequence(1, {self._depth}), 0, (n, step) -> if("
@@ -72,7 +74,13 @@ class Tiling:
         nodes = constant(self._nodes, _NODES_TYPE)
         return f"transform(array({nodes}), nodes -> nodes[{descend}].tile)[0]"
 
-    def boxes(self, tiled: DataFrame, lows: Sequence[str], highs: Sequence[str]) -> TileBoxes:
+    def _nested_ifs(self, axes: Sequence[str], node: dict) -> str:
+        if node["tile"] >= 0:
+            return str(node["tile"])
+        sides = (self._nested_ifs(axes, self._nodes[node[side]]) for side in ("below", "above"))
+        return f"if({axes[node['axis']]} < {node['cut']!r}D, {', '.join(sides)})"
+
+    def boxes(self, tiled: DataFrame, lows: Sequence[str], highs: Sequence[str]) -> BoxTree:
         """Measure what each ``_tile`` really holds. At most one row per tile is fetched."""
         extents = tiled.groupBy("_tile").agg(
             F.expr(f"array({', '.join(f'min(double({axis}))' for axis in lows)})"),
@@ -88,4 +96,4 @@ class Tiling:
                 low[at], high[at] = measured[tile[at]]
             else:
                 low[at], high[at] = low[children[at]].min(axis=0), high[children[at]].max(axis=0)
-        return TileBoxes(tile, children, low, high)
+        return BoxTree(tile, children, low, high)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +63,21 @@ def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
 
 
 def _customer_regression(variables: list[Variable]) -> Regression:
-    """A Poisson model, in which an origin's size, its residents and the shops' pull multiply."""
-    features, terms = [variable.name for variable in variables], []
-    for name in map(quoted, features):
-        terms += [f"ln(1 + greatest(0, {name}))", f"{name} IS NULL"]
-    for prefix in ("", "comp_"):
+    """Customers as households times a rate, which is linear in who lives there and in how hard
+    the brand's stores and the competitors pull. Least squares fits that in a single pass."""
+    features = [variable.name for variable in variables]
+    totals = [quoted(variable.name) for variable in variables if not variable.weight]
+    rates = [f"ln(1 + greatest(0, {quoted(mean.name)}))" for mean in variables if mean.weight]
+    felt, pull = {}, {}
+    for shops, prefix in (("own", ""), ("rival", "comp_")):
         distances = [f"{prefix}distance_m_{rank}" for rank in range(1, CHOICES + 1)]
-        felt = [f"(least({name}, {FARTHEST_M}) + {CENTROID_OFFSET_M})" for name in distances]
         features += distances
-        terms += [f"ln{felt[0]}", f"ln({' + '.join(f'pow({d}, -2)' for d in felt)})"]
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-2)
-    return Regression("customers", features, terms, poisson)
+        felt[shops] = [f"least({name}, {FARTHEST_M}) + {CENTROID_OFFSET_M}" for name in distances]
+        pull[shops] = " + ".join(f"pow({distance}, -2)" for distance in felt[shops])
+    rates += [f"ln({value})" for value in (felt["own"][0], *pull.values())]
+    rates.append(f"({pull['own']}) / ({pull['own']} + {pull['rival']})")
+    terms = [*totals, *(f"households * {rate}" for rate in rates)]
+    return Regression("customers", features, terms, LinearRegression(regParam=1e-3, solver="normal"))
 
 
 def train_customer_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

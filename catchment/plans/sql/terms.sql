@@ -53,9 +53,11 @@ placed AS NOT MATERIALIZED (
         bool_or(side = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)) AS touches
     FROM (
         SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS side
-        FROM spots
-        JOIN area_measures ON lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat
-        JOIN area_edges USING (layer, area_id)
+        FROM spots JOIN (
+            SELECT *, unnest(generate_series(
+                floor(least(y1, y2) * 512)::INT, floor(greatest(y1, y2) * 512)::INT)) AS band
+            FROM area_edges JOIN area_measures USING (layer, area_id)
+        ) ON band = floor(lat * 512)::INT AND lon BETWEEN min_lon AND max_lon
         WHERE (lat - y1) * (lat - y2) <= 0
     )
     GROUP BY lon, lat, layer, area_id

@@ -63,13 +63,18 @@ def competitors_around_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the pressure on each store: the competitors and brands nearby, and the nearest one."""
     data = RetailData(spark, data_dir)
     stores, competitors = data.stores(), checkpoint(data.competitors("coname"))
+    # Most names have a single outlet. Those simply add up, and only chains need telling apart.
+    named = competitors.join(competitors.groupBy("coname").count(), "coname", "left").selectExpr(
+        "lon", "lat", "bigint(count = 1) AS independent", "if(count > 1, coname, NULL) AS chain"
+    )
+    measures = {"outlets": "1L", "independents": "independent"}
     counts = (
-        totals_within(stores, competitors, {"outlets": "1L"}, [1_000, 5_000], {"brands": "coname"})
+        totals_within(stores, named, measures, [1_000, 5_000], distinct={"chains": "chain"})
         .groupBy("store_id")
         .agg(
-            F.expr("min(outlets) AS within_1km"),
-            F.expr("max(outlets) AS within_5km"),
-            F.expr("max(brands) AS brands_5km"),
+            F.expr("min_by(outlets, radius_m) AS within_1km"),
+            F.expr("max_by(outlets, radius_m) AS within_5km"),
+            F.expr("max_by(independents + chains, radius_m) AS brands_5km"),
         )
     )
     nearest = with_nearest(stores, competitors, "business_id", 1).selectExpr(

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from catchment.kernels import neighbours, sweep
 from catchment.kernels.outlines import cell_rings
-from catchment.kernels.roads import LABEL_FIELDS, Spread, local_roots, spread_in_tile
+from catchment.kernels.roads import LABEL_FIELDS, Spread, local_roots, pack_roads, spread_in_tile
 from tests import brute
 from tests.support import box
 
@@ -32,7 +32,7 @@ def test_pruning_loses_no_neighbour(seed, k, tolerance):
     random = np.random.default_rng(seed)
     places, targets = random.normal(size=(2, 60, 2)) * 10.0 ** random.integers(-1, 4, (2, 60, 1))
     search = neighbours.Search(k, ("x", "y"), ("id",), None, False, tolerance)
-    with patch.object(neighbours, "DIRECT_PAIRS", 30):
+    with patch.multiple(neighbours, LEAF_POINTS=2, CROWDED_NODES=2, MAX_LEAF_VISITS=100):
         index = neighbours.Targets(search, arrow("xy", targets).append_column("id", [np.arange(60)]))
         found = index.nearest(arrow("xy", places))[0].to_pylist()
     for place, entries in zip(places, found):
@@ -49,13 +49,15 @@ def test_pruning_loses_no_neighbour(seed, k, tolerance):
     st.integers(1, 3),
 )
 def test_labels_equal_dijkstra(edges, store_nodes, k):
-    parts = arrow(("src", "dst", "time_s", "length_m", "guest"), [(*edge, False) for edge in edges])
+    nodes = [(node, node, 0) for node in range(8)]
+    parts = arrow(("src", "dst", "time_s", "length_m"), edges)
     parts = parts.append_column("peer", pa.nulls(len(parts), pa.int32()))
-    seeds = arrow(LABEL_FIELDS, [(node, dest, 0, 0, node, 0) for dest, node in enumerate(store_nodes)])
-    labels = spread_in_tile(0, parts, seeds, Spread(k=k)).select(LABEL_FIELDS[:-1])
-    roads = brute.Roads([(node, node, 0) for node in range(8)], edges)
-    expected = roads.labels([(dest, node, 0) for dest, node in enumerate(store_nodes)], k)
-    assert sorted(tuple(label.values()) for label in labels.to_pylist()) == expected
+    roads = pack_roads((pa.scalar(0),), parts, arrow(("node_id", "lon", "lat"), nodes))
+    seeds = [(node, dest, 0, 0, node, 0) for dest, node in enumerate(store_nodes)]
+    labels = spread_in_tile(0, roads, arrow((*LABEL_FIELDS, "sender"), seeds), Spread(k=k))
+    (packed,) = labels.select(LABEL_FIELDS).to_pylist()
+    stores = [(dest, node, 0) for dest, node in enumerate(store_nodes)]
+    assert sorted(zip(*packed.values())) == brute.Roads(nodes, edges).labels(stores, k)
 
 
 @thoroughly

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.ranking import ranked_columns, ranked_list, whole_number_percentile
+from catchment.operators.tiling import Tiling
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table
 
@@ -73,6 +75,16 @@ def test_the_count_must_be_a_positive_integer(spark, k):
         with_nearest(table(spark, POINTS, []), table(spark, POINTS, []), "id", k)
 
 
+@pytest.mark.parametrize("tile_rows", [2_000, 100])
+def test_tiles_are_balanced_although_a_third_of_the_rows_crowd_together(spark, tile_rows):
+    crowd = "if(id < 7000, 1e-6, 1)"
+    rows = spark.range(21_000).selectExpr(f"sin(id) * {crowd} AS x", f"cos(id * id) * {crowd} AS y")
+    tiling = Tiling(rows, ["x", "y"], 21_000, tile_rows)
+    sizes = dict(rows.groupBy(F.expr(tiling.tile_of(["x", "y"]))).count().collect())
+    assert sorted(sizes) == list(range(tiling.count))
+    assert max(sizes.values()) < 2 * tile_rows
+
+
 def test_percentiles_are_exact_across_buckets(spark):
     random = np.random.default_rng(3)
     groups = [[5], [7] * 10, list(range(0, 100_000, 10_000)), random.integers(0, 50_000, 999).tolist()]

@@ -34,6 +34,17 @@ def test_mask_counts_overlaps_once_and_leaves_out_inner_edges(spark, edges_per_t
         assert sum(brute.holds(piece, *point) for piece in pieces) == (not erased)
 
 
+def test_rounding_at_tile_borders_adds_no_outline(spark):
+    random = np.random.default_rng(2)
+    turns = random.uniform(0, 6, (60, 1)) - np.array([0, 2, 4, 0])
+    corners = random.uniform(0, 0.1, (60, 1, 2)) + 0.01 * np.stack([np.cos(turns), np.sin(turns)], 2)
+    triangles = [[list(map(tuple, ring))] for ring in (corners + (-149, 39)).tolist()]
+    mask = world_mask(table(spark, POLYGONS, enumerate(triangles)), edges_per_tile=1)
+    measured = measure_together(mask.checkpoint()).first()
+    found = float(64_800 - measured["area"]), measured["outline"] - 1_080
+    assert found == pytest.approx(brute.union_measures(triangles), rel=1e-8)
+
+
 def test_subjects_are_cut_kept_whole_or_removed(cramped):
     subjects = {
         "cut": [box(-1, -1, 13, 12), box(4.5, 3, 7.5, 4)[::-1]],

@@ -15,7 +15,6 @@ SIDE = 11
 NODE_SCHEMA = "node_id bigint, lon double, lat double"
 EDGE_SCHEMA = "src bigint, dst bigint, time_s bigint, length_m bigint"
 STORE_SCHEMA = "dest bigint, lon double, lat double"
-LABEL = ("node", "dest", "time_s", "length_m", "via")
 
 NODES = numbered([*((x / 100, y / 100) for y in range(SIDE) for x in range(SIDE)), (0.0, 0.0), (9.0, 9.0)])
 STORES = [(7, 0.011, 0.02), (3, 0.009, 0.02), (5, 0.01, 0.02), (1, 0.09, 0.03), (4, 0.05, 0.09), (9, 9.0, 9.1)]
@@ -39,8 +38,7 @@ ROADS = brute.Roads(NODES, EDGES)
 def network(cramped):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(routing, "HUB_DEGREE", 12)
-        with RoadNetwork(table(cramped, NODE_SCHEMA, NODES), table(cramped, EDGE_SCHEMA, EDGES)) as tiled:
-            yield tiled
+        return RoadNetwork(table(cramped, NODE_SCHEMA, NODES), table(cramped, EDGE_SCHEMA, EDGES))
 
 
 def on_nodes(network: RoadNetwork, stores):
@@ -52,19 +50,19 @@ def on_nodes(network: RoadNetwork, stores):
 def test_search_and_revision_equal_dijkstra(network):
     assert network.nodes.select("tile").distinct().count() > 2
     before = on_nodes(network, STORES)
-    labels = network.nearest(before, 2)
-    assert rows_of(labels.select(*LABEL)) == ROADS.labels(STORES, 2)
+    labels = network.nearest(before, 2).labels
+    assert rows_of(labels) == ROADS.labels(STORES, 2)
 
     changed = [STORES[0], STORES[2], (1, 0.06, 0.0), STORES[4], (2, 0.1, 0.1)]
     revised = network.revise_nearest(labels, before, on_nodes(network, changed), 2)
-    assert rows_of(revised.select(*LABEL)) == ROADS.labels(changed, 2)
+    assert rows_of(revised.labels) == ROADS.labels(changed, 2)
 
 
 def test_time_limited_search_in_lanes_equals_dijkstra(network, monkeypatch):
     monkeypatch.setattr(routing, "DESTINATIONS_PER_LANE", 2)
     sources = NODES[: SIDE**2 : 9]
     expected = [label for label in ROADS.labels(sources, len(sources)) if label[2] <= 6]
-    assert rows_of(network.within(on_nodes(network, sources), 6).select(*LABEL)) == expected
+    assert rows_of(network.within(on_nodes(network, sources), 6).labels) == expected
 
 
 def test_routes_take_the_lowest_of_equal_turns(cramped, network):
@@ -92,10 +90,10 @@ def test_routes_take_the_lowest_of_equal_turns(cramped, network):
 
 def test_a_network_without_edges_or_stores_reaches_nothing(spark):
     origins = table(spark, POINTS, NODES[:2])
-    with RoadNetwork(table(spark, NODE_SCHEMA, NODES), table(spark, EDGE_SCHEMA, [])) as bare:
-        found = with_nearest_by_road(origins, table(spark, STORE_SCHEMA, [(8, 0.0, 0.0)]), "dest", bare)
-        assert rows_of(found.select("id", "nearest.dest")) == [(0, [8]), (1, None)]
-        assert closest_routes(origins, "id", table(spark, POINTS, []), "id", bare).collect() == []
+    bare = RoadNetwork(table(spark, NODE_SCHEMA, NODES), table(spark, EDGE_SCHEMA, []))
+    found = with_nearest_by_road(origins, table(spark, STORE_SCHEMA, [(8, 0.0, 0.0)]), "dest", bare)
+    assert rows_of(found.select("id", "nearest.dest")) == [(0, [8]), (1, None)]
+    assert closest_routes(origins, "id", table(spark, POINTS, []), "id", bare).collect() == []
 
 
 @pytest.fixture
