@@ -46,7 +46,9 @@ _SERIES = {
 
 def _coefficients(series: str) -> str:
     polynomials = (
-        " + ".join(f"{factor!r}D * pow(n3, {power})" for power, factor in enumerate(row, 1) if factor)
+        " + ".join(
+            f"{factor!r}D * pow(n3, {power})" for power, factor in enumerate(row, 1) if factor
+        )
         for row in _SERIES[series]
     )
     return f"array({', '.join(polynomials)})"

@@ -149,7 +149,9 @@ class Targets:
             highs.insert(0, np.maximum(highs[0][::2], highs[0][1::2]))
         node = np.arange(2 * len(slot) - 1)
         boxes = (np.ascontiguousarray(np.concatenate(corners)) for corners in (lows, highs))
-        self.tree = BoxTree(np.maximum(-1, node + 1 - len(slot)), 2 * node[:, None] + [1, 2], *boxes)
+        self.tree = BoxTree(
+            np.maximum(-1, node + 1 - len(slot)), 2 * node[:, None] + [1, 2], *boxes
+        )
 
     def nearest(self, places: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """Each place's list of (distance, fields), and its k-th distance or else infinity."""

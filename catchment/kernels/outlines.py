@@ -46,5 +46,9 @@ def cell_rings(x: np.ndarray, y: np.ndarray) -> list[list[Corner]]:
 
 def _turning_points(loop: list[Corner]) -> list[Corner]:
     neighbours = zip([loop[-1], *loop], loop, [*loop[1:], loop[0]])
-    turns = [here for before, here, after in neighbours if before[0] != after[0] and before[1] != after[1]]
+    turns = [
+        here
+        for before, here, after in neighbours
+        if before[0] != after[0] and before[1] != after[1]
+    ]
     return [*turns, turns[0]]

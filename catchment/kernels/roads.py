@@ -40,7 +40,11 @@ class Spread:
 def pack_roads(key: tuple, parts: pa.Table, own_nodes: pa.Table) -> pa.Table:
     """A tile's roads as one row. Edge ends and shared nodes are positions in ``nodes``."""
     shares, edges = parts.filter(parts["peer"].is_valid()), parts.filter(parts["peer"].is_null())
-    ids = [*matrix(edges, ("src", "dst")), shares["src"].to_numpy(), own_nodes["node_id"].to_numpy()]
+    ids = [
+        *matrix(edges, ("src", "dst")),
+        shares["src"].to_numpy(),
+        own_nodes["node_id"].to_numpy(),
+    ]
     nodes = np.unique(np.concatenate(ids))
     src, dst, shared, own = (np.searchsorted(nodes, some).astype(np.int32) for some in ids)
     position, (home, border) = np.zeros((2, len(nodes))), np.zeros((2, len(nodes)), bool)
@@ -69,7 +73,9 @@ def _unpack_labels(labels: pa.Table) -> np.ndarray:
 
 def _pack_labels(rows: np.ndarray, tile: int, sender: int, home: bool) -> pa.Table:
     lengths = np.diff([*range(0, len(rows), LABELS_PER_ROW), len(rows)])
-    fields = {name: list_array(lengths, pa.array(rows[:, i])) for i, name in enumerate(LABEL_FIELDS)}
+    fields = {
+        name: list_array(lengths, pa.array(rows[:, i])) for i, name in enumerate(LABEL_FIELDS)
+    }
     header = {"tile": np.int32(tile), "sender": np.int32(sender), "home": home}
     return pa.table({name: np.full(len(lengths), value) for name, value in header.items()} | fields)
 
@@ -226,7 +232,9 @@ def trace_in_tile(roads: pa.Table, labels: pa.Table) -> pa.Table:
             "dest_rank": rank_in_run(node[firsts]).astype(np.int32) + 1,
             "start": start[firsts],
             "border": roads.border[node[firsts]],
-            **{name: list_array(lengths, pa.array(values[stops])) for name, values in along.items()},
+            **{
+                name: list_array(lengths, pa.array(values[stops])) for name, values in along.items()
+            },
             "onward": pa.array(rows[last, VIA], mask=arrived[last]),
         }
     )

@@ -89,7 +89,8 @@ def _difference(subject: np.ndarray, erasers: np.ndarray, east: float):
     starts = run_starts(left, right) | (low != np.roll(high, 1))
     sides = edges[left[starts].astype(int)], edges[right[starts].astype(int)]
     for side, weight in zip(sides, (1, -1)):
-        side[:, LOW], side[:, HIGH], side[:, WEIGHT] = low[starts], high[np.roll(starts, -1)], weight
+        side[:, LOW], side[:, HIGH] = low[starts], high[np.roll(starts, -1)]
+        side[:, WEIGHT] = weight
     return *sides, lost
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted
+from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.nearest import PointIndex
 from catchment.session import concurrently
 
@@ -64,7 +65,9 @@ def changed_states(states: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of ``states`` that the changes add or alter. Other columns keep their values."""
     latest = latest_states(valid_changes(changes))
     attributes = all_quoted(name for name in states.columns if name not in latest.columns)
-    current = states.selectExpr("store_id", "struct(changed_at, last_change_id) AS _as_of", *attributes)
+    current = states.selectExpr(
+        "store_id", "struct(changed_at, last_change_id) AS _as_of", *attributes
+    )
     return (
         latest.join(current, "store_id", "left")
         .where("_as_of.changed_at IS NULL OR struct(changed_at, last_change_id) > _as_of")
@@ -95,7 +98,9 @@ def site_history(stores: DataFrame, changes: DataFrame) -> DataFrame:
     next_day = f"lead(first, 1, {_ALWAYS}) OVER (PARTITION BY store_id ORDER BY day) AS next_day"
     days = sites.groupBy("store_id", "day").agg(F.expr("min(since) AS first"))
     return (
-        sites.selectExpr("*", "lead(since) OVER (PARTITION BY store_id, day ORDER BY since) AS next")
+        sites.selectExpr(
+            "*", "lead(since) OVER (PARTITION BY store_id, day ORDER BY since) AS next"
+        )
         .join(days.selectExpr("store_id", "day", next_day), ["store_id", "day"])
         .where(located())
         .selectExpr("store_id", "lon", "lat", "since", "coalesce(next, next_day) - 1 AS until")
@@ -109,20 +114,19 @@ def revise_nearest(saved: DataFrame, stores: DataFrame, changed: DataFrame, k: i
     opened, moved or closed since. Only places whose list names one of those are searched afresh.
     All others can only gain a store, so they are compared with the changed stores alone.
     """
-    changed = changed.select("store_id")
     columns = all_quoted(name for name in saved.columns if name != "nearest")
+    listed = saved.selectExpr("lon", "lat", "explode(nearest.store_id) AS store_id")
     stale = (
-        saved.selectExpr("lon", "lat", "explode(nearest.store_id) AS store_id")
-        .join(changed, "store_id", "left_semi")
+        having_key_in(listed, changed, ["store_id"])
         .selectExpr("lon", "lat", "true AS _stale")
         .distinct()
     )
-    marked = saved.withColumnRenamed("nearest", "_saved").join(stale, ["lon", "lat"], "left")
+    marked = look_up(saved.withColumnRenamed("nearest", "_saved"), stale, ["lon", "lat"])
     everywhere, new_sites = concurrently(
         saved.sparkSession,
         [
             lambda: PointIndex(stores, "store_id", k),
-            lambda: PointIndex(stores.join(changed, "store_id", "left_semi"), "store_id", k),
+            lambda: PointIndex(having_key_in(stores, changed, ["store_id"]), "store_id", k),
         ],
     )
     merged = f"slice(sort_array(concat(_saved, nearest)), 1, {k})"

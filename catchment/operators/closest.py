@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from catchment.functions.sql import all_quoted, quoted
 from catchment.operators.features import centres
+from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.routing import RoadNetwork
 from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint
@@ -34,10 +35,10 @@ class _Destinations:
 
 
 def attach_labels(snapped: DataFrame, labels: DataFrame, dest_id: str) -> DataFrame:
-    """Add ``nearest``: the (``time_s``, id, ``distance_m``) of the k labels at each place's node."""
+    """Add ``nearest``: the (``time_s``, id, ``distance_m``) of the labels at a place's node."""
     entry = f"struct(time_s, dest AS {quoted(dest_id)}, length_m AS distance_m)"
     by_node = labels.groupBy("node").agg(F.expr(f"sort_array(collect_list({entry})) AS nearest"))
-    return snapped.join(by_node, "node", "left")
+    return look_up(snapped, by_node, ["node"])
 
 
 def _search(
@@ -59,7 +60,7 @@ def with_nearest_by_road(
     """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing."""
     goals = _Destinations(destinations, dest_id)
     starts, solution = _search(places, goals, network, k)
-    labels = goals.with_ids(solution.labels.join(starts, "node", "left_semi"))
+    labels = goals.with_ids(having_key_in(solution.labels, starts, ["node"]))
     return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(places.columns), "nearest")
 
 

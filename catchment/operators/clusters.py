@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import cartesian, located
 from catchment.functions.sql import all_quoted
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.network import connected_components
 from catchment.operators.radius import pairs_within
@@ -29,7 +30,9 @@ def with_clusters(points: DataFrame, link_m: int) -> DataFrame:
     if link_m < MIN_LINK_M:
         raise ValueError(f"The link distance must be at least {MIN_LINK_M} metres.")
     side = link_m / math.sqrt(3)
-    cube = " + ".join(f"shiftleft(floor({axis} / {side}D), {21 * i})" for i, axis in enumerate(_AXES))
+    cube = " + ".join(
+        f"shiftleft(floor({axis} / {side}D), {21 * i})" for i, axis in enumerate(_AXES)
+    )
     placed = checkpoint(
         points.where(located())
         .selectExpr("*", *(f"{value} AS {axis}" for value, axis in zip(cartesian(), _AXES)))
@@ -51,7 +54,8 @@ def with_clusters(points: DataFrame, link_m: int) -> DataFrame:
     links = pairs.where("linked").select("a", "b").union(confirmed.select("a", "b"))
     # Cubes in one slice of the globe tend to be linked with each other.
     sliced = links.selectExpr("*", "shiftright(a, 50) AS slice").hint("rebalance", "slice")
-    return placed.join(connected_components(sliced), F.expr("_cube = node"), "left").selectExpr(
+    roots = connected_components(sliced).withColumnRenamed("node", "_cube")
+    return look_up(placed, roots, ["_cube"]).selectExpr(
         *all_quoted(points.columns), "coalesce(root, _cube) AS cluster"
     )
 
@@ -60,11 +64,14 @@ def _neighbouring_cubes(cubes: DataFrame, link_m: int) -> DataFrame:
     """Cubes ``a`` and ``b`` whose boxes are in reach, and whether their sample points are."""
     box = [name for name in cubes.columns if name.startswith(("min", "max"))]
     a, b = (
-        cubes.selectExpr(f"_cube AS {side}", "lon", "lat", *(f"{name} AS {side}_{name}" for name in box))
+        cubes.selectExpr(
+            f"_cube AS {side}", "lon", "lat", *(f"{name} AS {side}_{name}" for name in box)
+        )
         for side in "ab"
     )
     squared_gap = " + ".join(
-        f"pow(greatest(0, a_min{axis} - b_max{axis}, b_min{axis} - a_max{axis}), 2)" for axis in _AXES
+        f"pow(greatest(0, a_min{axis} - b_max{axis}, b_min{axis} - a_max{axis}), 2)"
+        for axis in _AXES
     )
     return (
         pairs_within(a, b, 3 * link_m + 1)

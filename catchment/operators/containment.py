@@ -107,7 +107,7 @@ class PolygonIndex:
         return matched.selectExpr(*all_quoted(points.columns), *self._carried)
 
     def clip(self, points: DataFrame) -> DataFrame:
-        """The points in or on any polygon. One under polygons of very different sizes may repeat."""
+        """The points in or on any polygon. One under polygons of different sizes may repeat."""
         return self._match(points, "closed", "left_semi").drop("_probe")
 
     def _match(self, points: DataFrame, boundary: Boundary, how: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from catchment.functions.sql import all_quoted, quoted
 from catchment.operators.containment import points_in_polygons
 from catchment.operators.features import POLYGON, require_kind
+from catchment.operators.joins import look_up
 from catchment.operators.radius import totals_within
 
 
@@ -82,10 +83,12 @@ def summarise(
 
     With ``groups``, the result has that table's rows and columns, empty groups included.
     """
-    sums = (F.expr(f"sum({value}) AS {quoted(name)}") for name, value in _measures(variables).items())
+    sums = (
+        F.expr(f"sum({value}) AS {quoted(name)}") for name, value in _measures(variables).items()
+    )
     totals = points.groupBy(*key).agg(*sums)
     if groups is not None:
-        totals, key = groups.join(totals, list(key), "left"), groups.columns
+        totals, key = look_up(groups, totals, key), groups.columns
     return totals.selectExpr(*all_quoted(key), *(variable.result() for variable in variables))
 
 

@@ -29,7 +29,7 @@ def choice_probabilities() -> str:
     """The array of a choice set's probabilities, none of them 0, given columns for the powers."""
     utilities = "zip_with(log_size, log_distance, (s, d) -> size_power * s - distance_power * d)"
     pulls = f"transform({utilities}, u -> exp(greatest(-700, u - array_max({utilities}))))"
-    shares = "transform(pulls, pull -> pull / aggregate(pulls, 0D, (total, other) -> total + other))"
+    shares = "transform(pulls, pull -> pull / aggregate(pulls, 0D, (total, one) -> total + one))"
     return f"transform(array({pulls}), pulls -> {shares})[0]"
 
 
@@ -123,18 +123,21 @@ def _moments(choices: DataFrame, key: list[str], k: int, penalty: float) -> Data
         "dd": f"sum(n * {total('pull{r} * (d{r} - d) * (d{r} - d)')} / pull) + {penalty}D",
         "sd": f"sum(n * {total('pull{r} * (s{r} - s) * (d{r} - d)')} / pull)",
     }
-    return choices.groupBy(*key).agg(*(F.expr(f"{value} AS {name}") for name, value in moments.items()))
+    return choices.groupBy(*key).agg(
+        *(F.expr(f"{value} AS {name}") for name, value in moments.items())
+    )
 
 
 def _newton_step(moments: DataFrame, group: str) -> DataFrame:
-    """Move to the top of the local parabola, though never much further than the powers are large."""
+    """Move to the top of the local parabola, but never much further than the powers are large."""
     determinant = "(ss * dd - sd * sd)"
+    curved = f"{determinant} > 1e-200"
     newton = moments.selectExpr(
         "*",
         once(
             overshot="likelihood < best - 1e-11 * abs(best)",
-            move_s=f"if({determinant} > 1e-200, (dd * slope_s - sd * slope_d) / {determinant}, slope_s)",
-            move_d=f"if({determinant} > 1e-200, (ss * slope_d - sd * slope_s) / {determinant}, slope_d)",
+            move_s=f"if({curved}, (dd * slope_s - sd * slope_d) / {determinant}, slope_s)",
+            move_d=f"if({curved}, (ss * slope_d - sd * slope_s) / {determinant}, slope_d)",
         ),
     )
     brake = "greatest(1, hypot(move_s, move_d) / (2 + hypot(size_power, distance_power)))"

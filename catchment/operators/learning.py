@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,6 +18,8 @@ from catchment.session import concurrently
 from catchment.sources.sinks import write_table
 from catchment.sources.workspace import checkpoint_observing
 
+log = logging.getLogger(__name__)
+
 FOLDS = 5
 CLUSTERING_STARTS = 3
 _NOT_NEGATIVE = "greatest(0D, prediction)"
@@ -70,25 +73,23 @@ class Regression:
     estimator: Estimator
 
     def fit(self, table: DataFrame) -> FeatureModel:
-        examples, _ = self._examples(table)
-        return self._model(self.estimator.copy().fit(examples))
+        examples, seen = self._examples(table)
+        return self._model(self._learn(examples, seen["rows"] > 0))
 
     def cross_fit(self, table: DataFrame, key: str, column: str) -> tuple[DataFrame, FeatureModel]:
         """Estimate every row by a model that never saw its fold, and also fit a model of all rows.
 
-        The table gains ``fold`` and ``column``. With no other fold to learn from, an estimate is 0.
+        The table gains ``fold`` and ``column``.
         """
         table = table.selectExpr("*", f"{fold_of(key)} AS fold")
         examples, seen = self._examples(table, folds="collect_set(fold)")
 
         def held_out(fold: int) -> DataFrame:
             unseen, others = examples.where(f"fold = {fold}"), examples.where(f"fold != {fold}")
-            if len(seen["folds"]) == 1:
-                return unseen.selectExpr("*", "0D AS prediction")
-            return self.estimator.copy().fit(others).transform(unseen)
+            return self._learn(others, len(seen["folds"]) > 1).transform(unseen)
 
-        fits = [partial(self.estimator.copy().fit, examples)]
-        fits += [partial(held_out, fold) for fold in seen["folds"]]
+        fits = [partial(self._learn, examples, seen["rows"] > 0)]
+        fits += [partial(held_out, fold) for fold in seen["folds"] or [0]]
         fitted, *estimates = concurrently(table.sparkSession, fits)
         tested = reduce(DataFrame.union, estimates).selectExpr(
             *all_quoted(table.columns), f"{_NOT_NEGATIVE} AS {quoted(column)}"
@@ -105,13 +106,16 @@ class Regression:
 
     def _examples(self, table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         prepared = PipelineModel(self._preparation()).transform(table)
-        examples, seen = checkpoint_observing(
-            prepared.selectExpr(*all_quoted(table.columns), "features", f"{self.label} AS label"),
-            **aggregates,
+        examples = prepared.selectExpr(
+            *all_quoted(table.columns), "features", f"{self.label} AS label"
         )
-        if not seen["rows"]:
-            raise ValueError("There are no rows to learn from.")
-        return examples, seen
+        return checkpoint_observing(examples, **aggregates)
+
+    def _learn(self, examples: DataFrame, has_rows: bool) -> Transformer:
+        if has_rows:
+            return self.estimator.copy().fit(examples)
+        log.warning("There are no rows from which to learn %s; every estimate is 0.", self.label)
+        return SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
 
     def _model(self, fitted: Transformer) -> FeatureModel:
         floor = f"SELECT * EXCEPT (prediction), {_NOT_NEGATIVE} AS prediction FROM __THIS__"
@@ -129,7 +133,10 @@ def fit_segments(table: DataFrame, features: Sequence[str], segments: int) -> Fe
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(vectors)
     scaled = scaler.transform(vectors).select("features").persist()
     try:
-        runs = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in range(CLUSTERING_STARTS)]
+        runs = [
+            KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3)
+            for seed in range(CLUSTERING_STARTS)
+        ]
         fitted = concurrently(table.sparkSession, [partial(run.fit, scaled) for run in runs])
     finally:
         scaled.unpersist()

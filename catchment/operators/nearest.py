@@ -20,6 +20,7 @@ from catchment.functions.sphere import EARTH_RADIUS_M, cartesian, located
 from catchment.functions.sql import all_quoted, once, quoted
 from catchment.kernels.arrays import chunks, list_array
 from catchment.kernels.neighbours import RANGE_SCALE, Search, Targets
+from catchment.operators.joins import look_up
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
 from catchment.session import BROADCAST_ROWS, TILE_ROWS
@@ -179,7 +180,7 @@ class PointIndex:
         )
         merged = f"slice(sort_array(concat(nearest, coalesce(_offers, array()))), 1, {search.k})"
         return at_home.where("size(_others) = 0").unionByName(
-            unsettled.join(best_offers, spot, "left")
+            look_up(unsettled, best_offers, spot)
             .withColumn("nearest", F.expr(merged))
             .drop("_offers")
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catchment.functions.sql import all_quoted
 from catchment.kernels.arrays import chunks
 from catchment.kernels.roads import local_roots
+from catchment.operators.joins import look_up
 from catchment.session import MAX_PASSES, TILE_ROWS, NotConverged
 from catchment.sources.workspace import write_scratch
 
@@ -43,7 +44,7 @@ def usable_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def best_edges(usable: DataFrame) -> DataFrame:
-    """Of parallel edges the fastest, then shortest, then lowest-numbered, and how many there are."""
+    """Of parallel edges the fastest, then shortest, then lowest-numbered, and their number."""
     return (
         usable.groupBy("src", "dst")
         .agg(
@@ -103,4 +104,4 @@ def road_pieces(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     pieces = members.groupBy("root").agg(
         F.expr("min(node_id) AS component_id"), F.expr("count(*) AS component_size")
     )
-    return members.join(pieces, "root").select("node_id", "component_id", "component_size")
+    return look_up(members, pieces, ["root"]).select("node_id", "component_id", "component_size")

@@ -42,7 +42,9 @@ def erase(
     """
     require_kind(polygons, POLYGON, "A table to erase from")
     require_kind(erasers, POLYGON, "A table of erasers")
-    subjects = polygons.where(shapes.has_rings()).selectExpr(f"{quoted(id_col)} AS subject", "rings")
+    subjects = polygons.where(shapes.has_rings()).selectExpr(
+        f"{quoted(id_col)} AS subject", "rings"
+    )
     layers = subjects.union(erasers.selectExpr("NULL", "rings"))
     edges, measured = checkpoint_observing(_weighted_edges(layers))
     xs, ys = _grid_lines(edges, math.ceil(math.sqrt(measured["rows"] / edges_per_tile)))
@@ -138,10 +140,13 @@ def _west_walls(parts: DataFrame, xs: Sequence[float], ys: Sequence[float]) -> D
     A part raises the depth east of it at its lower end and takes that back at its upper end.
     Where parts join, these steps cancel, so few are carried from one tile to the next.
     """
-    west, north = f"{constant(xs, 'array<double>')}[col]", f"{constant(ys, 'array<double>')}[row + 1]"
+    west = f"{constant(xs, 'array<double>')}[col]"
+    north = f"{constant(ys, 'array<double>')}[row + 1]"
     eastwards = "OVER (PARTITION BY row, subject, low ORDER BY col)"
     return (
-        parts.selectExpr("row", "col", "subject", "stack(2, low, weight, high, -weight) AS (low, step)")
+        parts.selectExpr(
+            "row", "col", "subject", "stack(2, low, weight, high, -weight) AS (low, step)"
+        )
         .where(f"low < {north}")
         .groupBy("row", "subject", "low", "col")
         .agg(F.expr("sum(step) AS step"))
@@ -169,7 +174,7 @@ def world_mask(aoi: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFram
 
 
 def measure_together(pieces: DataFrame) -> DataFrame:
-    """One row with the exact ``area`` and the ``outline`` length of what ``erase`` left of a polygon.
+    """One row with the ``area`` and the ``outline`` length of what ``erase`` left of a polygon.
 
     Its pieces meet only along level and upright cuts, which they run in opposite directions.
     A running sum along each such line therefore tells the outline from the cuts.
@@ -191,7 +196,11 @@ def measure_together(pieces: DataFrame) -> DataFrame:
     )
     amounts = pieces.selectExpr(f"{shapes.area()} AS area", "0D AS outline")
     # Adding slivers to oceans in doubles would lose the slivers.
-    return amounts.union(slanted).union(straight).selectExpr(
-        "coalesce(sum(cast(area AS decimal(28, 20))), 0) AS area",
-        "coalesce(sum(outline), 0) AS outline",
+    return (
+        amounts.union(slanted)
+        .union(straight)
+        .selectExpr(
+            "coalesce(sum(cast(area AS decimal(28, 20))), 0) AS area",
+            "coalesce(sum(outline), 0) AS outline",
+        )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
 from catchment.functions.sql import all_quoted, cell_key, once, quoted
+from catchment.operators.joins import look_up
 from catchment.sources.workspace import checkpoint_observing
 
 # A cell of level n is 4 ** n metres high.
@@ -145,7 +146,7 @@ def totals_within(
         .groupBy(F.expr("_lon AS lon"), F.expr("_lat AS lat"), "radius_m")
         .agg(*sums, *(F.count_distinct(column).alias(name) for name, column in distinct.items()))
     )
-    return circles.join(totals, _CIRCLE, "left").selectExpr(
+    return look_up(circles, totals, _CIRCLE).selectExpr(
         *all_quoted(name for name in circles.columns if name != "_level"),
         *(f"coalesce({name}, 0) AS {name}" for name in [*names, *all_quoted(distinct)]),
     )
@@ -204,11 +205,14 @@ def approx_totals_within(
     )
     # Running totals restart every ``run`` cells and are carried across the empty cells of a run.
     along = "OVER (PARTITION BY _y, _run ORDER BY _x)"
-    running = cells.selectExpr(
-        "_y",
-        f"sequence(_x, coalesce(lead(_x) {along}, (_run + 1) * {run}) - 1) AS _xs",
-        *(f"sum({name}) {along} AS {name}" for name in columns),
-    ).selectExpr("_y", "explode(_xs) AS _x", *columns)
+    running = (
+        cells.selectExpr(
+            "_y",
+            f"sequence(_x, coalesce(lead(_x) {along}, (_run + 1) * {run}) - 1) AS _xs",
+            *(f"sum({name}) {along} AS {name}" for name in columns),
+        )
+        .selectExpr("_y", "explode(_xs) AS _x", *columns)
+    )
 
     arc, middle = arc_degrees(str(radius_m)), f"radians(({south} + {north}) / 2)"
     cos_half = (

@@ -51,7 +51,9 @@ def ranked_columns(k: int, fields: Mapping[str, str]) -> list[str]:
 def ranked_list(k: int, fields: Mapping[str, str]) -> str:
     """The ``nearest`` list back from the columns that ``ranked_columns`` made of it."""
     entries = (
-        ", ".join(f"{quoted(f'{name}_{rank}')} AS {quoted(field)}" for name, field in fields.items())
+        ", ".join(
+            f"{quoted(f'{name}_{rank}')} AS {quoted(field)}" for name, field in fields.items()
+        )
         for rank in range(1, k + 1)
     )
     listed = ", ".join(f"struct({entry})" for entry in entries)

@@ -29,6 +29,7 @@ from catchment.kernels.roads import (
     spread_in_tile,
     trace_in_tile,
 )
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import PointIndex
 from catchment.operators.network import usable_edges
 from catchment.operators.ranking import require_count, top_k
@@ -93,7 +94,9 @@ class RoadNetwork:
             [
                 lambda: PointIndex(self.nodes, "node_id", 1, carry=["tile"]),
                 lambda: checkpoint(
-                    self._meet(self._divide(edges), self.nodes).applyInArrow(pack_roads, _ROADS_SCHEMA)
+                    self._meet(self._divide(edges), self.nodes).applyInArrow(
+                        pack_roads, _ROADS_SCHEMA
+                    )
                 ),
             ],
         )
@@ -102,8 +105,7 @@ class RoadNetwork:
         """Each tile's edges, and a row with a ``peer`` for every node it shares with another."""
         hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE}")
         owned = (
-            usable_edges(self.nodes.select("node_id", "tile"), edges)
-            .join(hubs, "src", "left")
+            look_up(usable_edges(self.nodes.select("node_id", "tile"), edges), hubs, ["src"])
             .selectExpr("*", "if(count IS NULL, src_tile, dst_tile) AS owner")
             .selectExpr(
                 "*",
@@ -187,7 +189,11 @@ class RoadNetwork:
             .selectExpr("tile", "next AS node", "tile AS sender")
         )
         copies = self._roads.selectExpr("tile", "explode(nodes) AS node", f"{SETTLED} AS sender")
-        senders = copies.union(neighbours).groupBy("tile", "node").agg(F.max("sender").alias("sender"))
+        senders = (
+            copies.union(neighbours)
+            .groupBy("tile", "node")
+            .agg(F.max("sender").alias("sender"))
+        )
         standing = labels.join(gone, "dest", "left_anti").join(senders, "node")
         seeds = _seeds(after.join(disturbed, "node", "left_semi"), k)
         return self._spread(standing.unionByName(seeds), Spread(k=k))
@@ -197,7 +203,9 @@ class RoadNetwork:
         if lanes > 1:
             last = self._tile_count * (lanes - 1)
             shifted = {"tile": "tile + shift", "peer": "transform(peer, other -> other + shift)"}
-            roads = roads.selectExpr("*", f"explode(sequence(0, {last}, {self._tile_count})) AS shift")
+            roads = roads.selectExpr(
+                "*", f"explode(sequence(0, {last}, {self._tile_count})) AS shift"
+            )
             roads = roads.withColumns({name: F.expr(value) for name, value in shifted.items()})
 
         def spread(key, tile_roads: pa.Table, tile_labels: pa.Table) -> pa.Table:
@@ -232,7 +240,9 @@ class RoadNetwork:
         labels = solution.packed.unionByName(wanted, allowMissingColumns=True)
         legs = self._meet(self._roads, labels).applyInArrow(trace_in_tile, _LEGS_SCHEMA)
         gap = "raise_error('A route has a gap.')"
-        joined = {name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG}
+        joined = {
+            name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG
+        }
         finished = None
         for _ in range(MAX_PASSES.of(self._spark)):
             legs, seen = write_scratch(legs, underway="count_if(start AND onward IS NOT NULL)")
@@ -240,8 +250,12 @@ class RoadNetwork:
             finished = arrived if finished is None else finished.unionByName(arrived)
             if not seen["underway"]:
                 return finished.where("start").drop("start", "border", "onward")
-            following = finished.unionByName(underway).where("border").selectExpr(
-                "node AS onward", "dest", f"struct({', '.join(_ALONG_A_LEG)}, onward) AS next"
+            following = (
+                finished.unionByName(underway)
+                .where("border")
+                .selectExpr(
+                    "node AS onward", "dest", f"struct({', '.join(_ALONG_A_LEG)}, onward) AS next"
+                )
             )
             legs = underway.join(following, ["onward", "dest"], "left")
             legs = legs.withColumns({**joined, "onward": F.col("next.onward")}).drop("next")

@@ -60,7 +60,7 @@ def drive_time_areas(
     stores = checkpoint(network.snap(stores.where(located()).select(store_id, "lon", "lat")))
     labels = network.within(stores, limit_s).labels.select("node", "dest")
     in_reach = network.nodes.join(labels, F.expr("node_id = node"), "left_semi")
-    # A node's land lies within off_road_m of it, and a store's within the drive, so both are bounded.
+    # A node's land is bounded by off_road_m, and a store's by the length of the drive.
     land = (
         network.snap(_cells_around(in_reach, off_road_m))
         .where(f"off_road_m <= {off_road_m}")
@@ -82,7 +82,9 @@ def drive_time_areas(
 
     @F.arrow_udf(RINGS_TYPE)
     def outline(areas: pa.Array) -> pa.Array:
-        traced = (cell_rings(*(axis.to_numpy() for axis in area.values.flatten())) for area in areas)
+        traced = (
+            cell_rings(*(axis.to_numpy() for axis in area.values.flatten())) for area in areas
+        )
         scaled = [
             [[(x / CELLS_PER_DEGREE, y / CELLS_PER_DEGREE) for x, y in ring] for ring in rings]
             for rings in traced
@@ -107,7 +109,8 @@ def _cells_around(nodes: DataFrame, off_road_m: int) -> DataFrame:
         return f"explode(sequence({low}, {high}))"
 
     def cells(block: str) -> str:
-        return f"explode(sequence({block} * {_CELLS_PER_BLOCK}, ({block} + 1) * {_CELLS_PER_BLOCK} - 1))"
+        first = f"{block} * {_CELLS_PER_BLOCK}"
+        return f"explode(sequence({first}, {first} + {_CELLS_PER_BLOCK - 1}))"
 
     around = 360 * blocks_per_degree
     return (
@@ -118,5 +121,11 @@ def _cells_around(nodes: DataFrame, off_road_m: int) -> DataFrame:
         .repartition(task_count(nodes.sparkSession), "row")
         .selectExpr("col", f"{cells('row')} AS y")
         .selectExpr(f"{cells('col')} AS x", "y")
-        .selectExpr("*", *(f"({axis} + 0.5D) / {CELLS_PER_DEGREE} AS {name}" for axis, name in (("x", "lon"), ("y", "lat"))))
+        .selectExpr(
+            "*",
+            *(
+                f"({axis} + 0.5D) / {CELLS_PER_DEGREE} AS {name}"
+                for axis, name in (("x", "lon"), ("y", "lat"))
+            ),
+        )
     )

@@ -99,7 +99,7 @@ def to_wgs84(shapes: DataFrame, systems: DataFrame) -> DataFrame:
 
 
 def describe_layers(shapes: DataFrame, layer_col: str) -> DataFrame:
-    """Each layer's geometry kinds and coordinate systems, and whether it may be an area of interest."""
+    """Each layer's geometry kinds and coordinate systems, and if it may be an area of interest."""
     counts = {"points": POINT, "polylines": POLYLINE, "polygons": POLYGON}
     tally = shapes.groupBy(layer_col, "kind", "wkid").count()
     summary = tally.groupBy(layer_col).agg(

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import with_nearest
 from catchment.operators.radius import pairs_within
 from catchment.operators.ranking import ranked_rows, require_count, top_k
@@ -30,9 +31,8 @@ def captured_residents(
         F.expr("count(*) AS points"), F.expr("sum(population) AS population")
     )
     for shops, column in ((stores, "own_m"), (competitors, "rival_m")):
-        spots = with_nearest(spots, shops.selectExpr("lon", "lat", "0 AS shop"), "shop", 1).selectExpr(
-            "* EXCEPT (nearest)", f"get(nearest, 0).distance_m AS {column}"
-        )
+        spots = with_nearest(spots, shops.selectExpr("lon", "lat", "0 AS shop"), "shop", 1)
+        spots = spots.selectExpr("* EXCEPT (nearest)", f"get(nearest, 0).distance_m AS {column}")
     around_the_world_m = 21_000_000
     circles = spots.selectExpr(
         *("lon", "lat", "points", "population"),
@@ -49,7 +49,7 @@ def captured_residents(
         )
     )
     totals = ["point_count", "from_own_stores", "from_competitors"]
-    return sites.join(captured, ["lon", "lat"], "left").select("site_id", *totals).fillna(0, totals)
+    return look_up(sites, captured, ["lon", "lat"]).select("site_id", *totals).fillna(0, totals)
 
 
 def most_similar(
@@ -61,16 +61,21 @@ def most_similar(
     among the examples. Features that do not vary, and rows with a null feature, are left out.
     """
     places, examples = places.dropna(subset=features), examples.dropna(subset=features)
-    deviations = examples.selectExpr(
-        *(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in features)
-    ).first()
+    deviations = (
+        examples.selectExpr(
+            *(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in features)
+        )
+        .first()
+    )
     scaled = [
         f"{name} / {deviation!r}D * 1e{_GAP_DECIMALS}"
         for name, deviation in zip(features, deviations)
         if deviation
     ]
     nearest = with_nearest(places, examples, example_id, k, features=scaled or ["0D"])
-    return ranked_rows(nearest).selectExpr("* EXCEPT (distance_m)", f"distance_m / 1e{_GAP_DECIMALS} AS gap")
+    return ranked_rows(nearest).selectExpr(
+        "* EXCEPT (distance_m)", f"distance_m / 1e{_GAP_DECIMALS} AS gap"
+    )
 
 
 def greedy_cover(cover: DataFrame, picks: int, shortlist: int = SHORTLIST) -> DataFrame:
@@ -126,11 +131,12 @@ def greedy_cover(cover: DataFrame, picks: int, shortlist: int = SHORTLIST) -> Da
             return chosen.drop("cut_short")
         progress = new.where("cut_short").groupBy("region").agg(F.expr("max(pick_no) AS made"))
         served = cover.join(new, ["region", "site"], "left_semi").select("region", "point")
-        cover = cover.drop("made").join(progress, "region").join(served, ["region", "point"], "left_anti")
+        unfinished = look_up(cover.drop("made"), progress, ["region"], "inner")
+        cover = unfinished.join(served, ["region", "point"], "left_anti")
 
 
 def _shortlisted_patches(cover: DataFrame, shortlist: int) -> DataFrame:
-    """Weights by covering ``sites``, and one ``left_off`` row with the gain of the next best site."""
+    """Weights by covering ``sites``, and a ``left_off`` row with the next best site's gain."""
     gains = cover.groupBy("region", "made", "site").agg(F.expr("sum(weight) AS weight"))
     ranked = checkpoint(top_k(gains, ["region"], ["weight DESC", "site"], shortlist + 1))
     patches = (

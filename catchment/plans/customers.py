@@ -55,7 +55,11 @@ def visits_to_nearest_stores(data: RetailData, store_count: int, *store_columns:
     )
     totals = flows.groupBy("origin_id").agg(F.expr("sum(visits) AS all_visits"))
     nearest = with_nearest(
-        data.origin_centres(), data.stores(*store_columns), "store_id", store_count, carry=store_columns
+        data.origin_centres(),
+        data.stores(*store_columns),
+        "store_id",
+        store_count,
+        carry=store_columns,
     )
     return (
         ranked_rows(nearest)
@@ -66,7 +70,7 @@ def visits_to_nearest_stores(data: RetailData, store_count: int, *store_columns:
 
 
 def visits_by_store_rank(spark: SparkSession, data_dir: str, store_count: int = 6) -> DataFrame:
-    """Label the nearest-store features with the share of each origin's visits that each store gets."""
+    """Label the nearest-store features with each store's share of the origin's visits."""
     return visits_to_nearest_stores(RetailData(spark, data_dir), store_count).selectExpr(
         *("origin_id", "dest_rank", "store_id AS dest_id", "distance_m"),
         *("visits", "visits / all_visits AS visit_share"),
@@ -133,7 +137,7 @@ def approx_customers_by_geography(spark: SparkSession, data_dir: str) -> DataFra
     """Estimate the different customers living in every standard area, with HyperLogLog sketches."""
     data = RetailData(spark, data_dir)
     known = data.homes("customer_id").where("customer_id IS NOT NULL")
-    homes = data.spread("store_visits", known, "lon").distinct()
+    homes = data.spread("store_visits", known.distinct())
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
     estimate = f"hll_sketch_estimate(hll_sketch_agg(customer_id, {SKETCH_BITS}))"
     return (

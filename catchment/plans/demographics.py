@@ -16,7 +16,9 @@ from catchment.sources.sinks import write_table
 from catchment.sources.workspace import output_folder
 
 
-def enrich_from_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_from_template(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give the market areas the variables that the store table was once enriched with.
 
     They are saved with their geometry as ``market_areas_enriched``.
@@ -29,19 +31,22 @@ def enrich_from_template(spark: SparkSession, data_dir: str, out_dir: str | None
         data.demographics,
         data.read("variable_catalog"),
     )
-    return write_table(enriched, output_folder(spark, out_dir), "market_areas_enriched").drop("rings")
+    return (
+        write_table(enriched, output_folder(spark, out_dir), "market_areas_enriched")
+        .drop("rings")
+    )
 
 
 def enrich_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every catalog variable for every standard area, from block groups to states."""
     data = RetailData(spark, data_dir)
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
-    points = data.spread("block_points", data.demographics, "unit_id")
+    points = data.spread("block_points", data.demographics)
     return enrich(geographies, "geo_id", points, data.variables).drop("rings")
 
 
 def tract_zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out how residents divide among tracts and postal areas, to carry features between them."""
+    """Divide residents among tracts and postal areas, to carry features from one to the other."""
     data = RetailData(spark, data_dir)
     areas = data.areas("Tract", "tract_id"), data.areas("Zip Code", "zip_id")
     tracts, zips = concurrently(spark, [partial(PolygonIndex, level) for level in areas])

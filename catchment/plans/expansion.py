@@ -34,7 +34,9 @@ def underserved_origins(
     )
 
 
-def nearest_outlet_per_brand(spark: SparkSession, data_dir: str, brand_count: int = 10) -> DataFrame:
+def nearest_outlet_per_brand(
+    spark: SparkSession, data_dir: str, brand_count: int = 10
+) -> DataFrame:
     """Give each origin its distance to the nearest outlet of each of the largest rival brands."""
     require_count(brand_count)
     data = RetailData(spark, data_dir)
@@ -42,12 +44,17 @@ def nearest_outlet_per_brand(spark: SparkSession, data_dir: str, brand_count: in
     largest = named.groupBy("coname").count().orderBy(F.desc("count"), "coname").take(brand_count)
     brands = F.lit([row["coname"] for row in largest]).cast("array<string>")
     outlets = named.withColumn("brand", F.array_position(brands, F.col("coname")) - 1)
-    origins = data.origin_centres().select("*", F.posexplode(brands).alias("brand", "comp_brand_name"))
+    origins = data.origin_centres().select(
+        "*", F.posexplode(brands).alias("brand", "comp_brand_name")
+    )
     nearest = with_nearest(
         origins, outlets.where("brand >= 0"), "business_id", 1, eligible=Eligible.same("brand")
     )
     return ranked_rows(nearest).selectExpr(
-        "origin_id", "comp_brand_name", "business_id AS comp_dest_id", "distance_m AS comp_distance_m"
+        "origin_id",
+        "comp_brand_name",
+        "business_id AS comp_dest_id",
+        "distance_m AS comp_distance_m",
     )
 
 
@@ -60,12 +67,16 @@ def approx_nearest_competitors(
 ) -> DataFrame:
     """Find nearly nearest competitors for every block, skipping any that could gain only a little.
 
-    The distance at each rank exceeds the true one by at most ``error_share`` of it plus ``error_m``.
+    Each rank's distance exceeds the true one by at most ``error_share`` of it plus ``error_m``.
     """
     data = RetailData(spark, data_dir)
     blocks = data.residents().select("unit_id", "lon", "lat")
     nearest = with_nearest(
-        blocks, data.competitors(), "business_id", competitor_count, tolerance=(error_share, error_m)
+        blocks,
+        data.competitors(),
+        "business_id",
+        competitor_count,
+        tolerance=(error_share, error_m),
     )
     return ranked_rows(nearest).selectExpr(
         "unit_id", "dest_rank", "business_id AS comp_dest_id", "distance_m AS comp_distance_m"
@@ -73,9 +84,11 @@ def approx_nearest_competitors(
 
 
 def candidate_site_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the residents that a store on each site would win from competitors and from own stores."""
+    """Count the residents that each site would win from competitors and take from own stores."""
     data = RetailData(spark, data_dir)
-    return captured_residents(data.sites(), data.residents(), data.stores(), data.competitor_listing)
+    return captured_residents(
+        data.sites(), data.residents(), data.stores(), data.competitor_listing
+    )
 
 
 def analog_stores_for_sites(
@@ -87,7 +100,8 @@ def analog_stores_for_sites(
     places = data.sites().unionByName(data.stores(), allowMissingColumns=True)
     profiles = checkpoint(enrich_circles(places, data.residents(), variables, [radius_m]))
     sites, stores = (
-        profiles.where(f"{key} IS NOT NULL").select(key, *PROFILE) for key in ("site_id", "store_id")
+        profiles.where(f"{key} IS NOT NULL").select(key, *PROFILE)
+        for key in ("site_id", "store_id")
     )
     return most_similar(sites, stores, "store_id", PROFILE, analog_count).selectExpr(
         "site_id", "dest_rank AS analog_rank", "store_id", "gap AS profile_gap"
@@ -114,7 +128,10 @@ def greedy_site_selection(
     # Of the sites on one spot, only the lowest can ever be picked.
     sites = data.sites().groupBy("lon", "lat").agg(F.expr("min(site_id) AS site"))
     cover = pairs_within(
-        markets.join(sites, "half_open"), markets.join(unserved, "half_open"), reach_m, on=["region"]
+        markets.join(sites, "half_open"),
+        markets.join(unserved, "half_open"),
+        reach_m,
+        on=["region"],
     )
     chosen = greedy_cover(cover.select("region", "site", "point", "weight"), picks)
     return chosen.toDF("dma_id", "pick_no", "site_id", "population_gain")

@@ -77,6 +77,7 @@ def erase_markets_from_tracts(
         .selectExpr(
             "geo_id",
             "shape_area",
-            f"if(rest >= {SLIVER_SHARE} * shape_area, least(rest, shape_area), 0) AS remaining_area",
+            f"if(rest >= {SLIVER_SHARE} * shape_area, least(rest, shape_area), 0)"
+            " AS remaining_area",
         )
     )

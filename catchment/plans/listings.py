@@ -28,7 +28,9 @@ def _save_those_in_aoi(
     return saved.select("business_id", "coname", "naics", "sic", "lon", "lat")
 
 
-def _businesses_by_code(data: RetailData, out_dir: str | None, code_type: str, code: str) -> DataFrame:
+def _businesses_by_code(
+    data: RetailData, out_dir: str | None, code_type: str, code: str
+) -> DataFrame:
     code = checked_code(code_type, code)
     listing = filter_by_code(data.read("businesses"), code_type, code)
     return _save_those_in_aoi(data, listing, out_dir, code)
@@ -37,7 +39,7 @@ def _businesses_by_code(data: RetailData, out_dir: str | None, code_type: str, c
 def businesses_by_naics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, code: str = "72259107"
 ) -> DataFrame:
-    """Save the businesses of one NAICS category in the area of interest as ``businesses_<code>``."""
+    """Save one NAICS category's businesses in the area of interest as ``businesses_<code>``."""
     return _businesses_by_code(RetailData(spark, data_dir), out_dir, "NAICS", code)
 
 
@@ -60,7 +62,9 @@ def competitors_in_aoi(
     return _save_those_in_aoi(data, competitors, out_dir, "competition")
 
 
-def competitors_of_every_chain(spark: SparkSession, data_dir: str, min_outlets: int = 10) -> DataFrame:
+def competitors_of_every_chain(
+    spark: SparkSession, data_dir: str, min_outlets: int = 10
+) -> DataFrame:
     """Count the competitors of every chain at once, matching on either code and on both."""
     listing = RetailData(spark, data_dir).read("businesses")
     businesses = listing.select("business_id", "coname", "naics", "sic").distinct()
@@ -68,7 +72,7 @@ def competitors_of_every_chain(spark: SparkSession, data_dir: str, min_outlets:
 
 
 def industry_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the businesses by what is wrong with their codes, to show how many no search can find."""
+    """Count businesses by what is wrong with their codes, to show how many no search can find."""
     listing = RetailData(spark, data_dir).read("businesses")
     codes = ", ".join(f"'{name}', {name.lower()}, {digits}" for name, digits in CODE_DIGITS.items())
     return (
@@ -86,8 +90,7 @@ def businesses_in_geographies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every business with the standard areas that cover it, at all levels at once."""
     data = RetailData(spark, data_dir)
     geographies = data.read("geographies").select("geo_id", "geo_level", "rings")
-    listing = data.read("businesses").select("business_id", "lon", "lat")
-    businesses = data.spread("businesses", listing, "business_id").distinct()
+    businesses = data.spread("businesses", data.businesses())
     return points_in_polygons(businesses, geographies, "closed").drop("lon", "lat")
 
 
@@ -112,7 +115,7 @@ def category_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_clusters(
     spark: SparkSession, data_dir: str, link_m: int = 50, min_businesses: int = 10
 ) -> DataFrame:
-    """Find shopping districts, as chains of businesses standing close together, and their grocers."""
+    """Find shopping districts, as chains of businesses close together, and count their grocers."""
     return (
         with_clusters(RetailData(spark, data_dir).businesses("naics"), link_m)
         .groupBy("cluster")

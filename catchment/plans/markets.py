@@ -9,6 +9,7 @@ from catchment.functions.codes import brand_key
 from catchment.operators.businesses import filter_by_code
 from catchment.operators.containment import PolygonIndex, points_in_polygons
 from catchment.operators.enrich import GROCERY_SPEND, POPULATION, Variable, summarise
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.ranking import ranked_rows
 from catchment.plans.inputs import GROCERY_NAICS, RetailData
@@ -19,8 +20,10 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RetailData(spark, data_dir)
     markets = PolygonIndex(data.markets())
     residents = data.residents().select("unit_id", "lon", "lat", "population", "grocery_spend")
-    shops = data.stores().selectExpr("*", "true AS own").union(
-        data.competitor_listing.selectExpr("business_id", "lon", "lat", "false")
+    shops = (
+        data.stores()
+        .selectExpr("*", "true AS own")
+        .union(data.competitor_listing.selectExpr("business_id", "lon", "lat", "false"))
     )
     inside = markets.join(residents, "half_open").unionByName(
         markets.join(shops, "closed"), allowMissingColumns=True
@@ -35,20 +38,26 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(inside.drop("lon", "lat").distinct(), ["market_name"], variables, groups=names)
 
 
-def nearest_stores_within_market(spark: SparkSession, data_dir: str, store_count: int = 6) -> DataFrame:
-    """Find each origin's nearest stores in every market at once, each market as a study of its own."""
+def nearest_stores_within_market(
+    spark: SparkSession, data_dir: str, store_count: int = 6
+) -> DataFrame:
+    """Find each origin's nearest stores in every market at once, each as a study of its own."""
     data = RetailData(spark, data_dir)
     numbers = data.read("market_areas").groupBy("market_name").agg(F.expr("min(aoi_id) AS market"))
     markets = PolygonIndex(data.markets().join(numbers, "market_name"))
     origins = markets.join(data.origin_centres(), "closed").distinct()
     stores = markets.join(data.stores(), "closed").distinct()
-    nearest = with_nearest(origins, stores, "store_id", store_count, eligible=Eligible.same("market"))
+    nearest = with_nearest(
+        origins, stores, "store_id", store_count, eligible=Eligible.same("market")
+    )
     return ranked_rows(nearest).selectExpr(
         "market_name", "origin_id", "dest_rank", "store_id AS dest_id", "distance_m"
     )
 
 
-def brand_share_by_market(spark: SparkSession, data_dir: str, naics: str = GROCERY_NAICS) -> DataFrame:
+def brand_share_by_market(
+    spark: SparkSession, data_dir: str, naics: str = GROCERY_NAICS
+) -> DataFrame:
     """Rank the brands of one industry in each market by their share of its outlets."""
     data = RetailData(spark, data_dir)
     outlets = filter_by_code(data.read("businesses"), "NAICS", naics).selectExpr(
@@ -71,11 +80,8 @@ def brand_share_by_market(spark: SparkSession, data_dir: str, naics: str = GROCE
             " AS brand_rank",
         )
     )
-    return (
-        brands.where("brand IS NOT NULL")
-        .join(sizes, ["market_name", "outlets"])
-        .select("market_name", "brand", "outlets", "outlet_share", "brand_rank")
-    )
+    ranked = look_up(brands.where("brand IS NOT NULL"), sizes, ["market_name", "outlets"])
+    return ranked.select("market_name", "brand", "outlets", "outlet_share", "brand_rank")
 
 
 def market_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,9 @@ def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
             .groupBy("origin_id")
             .agg(F.expr("count(DISTINCT customer_id) AS customers"))
         )
-        return checkpoint(data.origin_centres().join(counted, "origin_id", "left").fillna({"customers": 0}))
+        return checkpoint(
+            data.origin_centres().join(counted, "origin_id", "left").fillna({"customers": 0})
+        )
 
     table, labelled = concurrently(data.spark, [features, labels])
     return checkpoint(labelled.join(table, "origin_id"))
@@ -77,10 +79,14 @@ def _customer_regression(variables: list[Variable]) -> Regression:
     rates += [f"ln({value})" for value in (felt["own"][0], *pull.values())]
     rates.append(f"({pull['own']}) / ({pull['own']} + {pull['rival']})")
     terms = [*totals, *(f"households * {rate}" for rate in rates)]
-    return Regression("customers", features, terms, LinearRegression(regParam=1e-3, solver="normal"))
+    return Regression(
+        "customers", features, terms, LinearRegression(regParam=1e-3, solver="normal")
+    )
 
 
-def train_customer_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_customer_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn how many customers an origin yields, and test the model on origins it has not seen.
 
     A model of all origins is saved as ``customer_model``, and the held-out error of each fold as
@@ -88,7 +94,9 @@ def train_customer_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     data, folder = RetailData(spark, data_dir), output_folder(spark, out_dir)
     origins = _labelled_origins(data, folder)
-    tested, model = _customer_regression(data.variables).cross_fit(origins, "origin_id", "predicted")
+    tested, model = _customer_regression(data.variables).cross_fit(
+        origins, "origin_id", "predicted"
+    )
     error = tested.rollup("fold").agg(
         F.expr("count(*) AS origins"),
         F.expr("avg(pow(predicted - customers, 2)) AS mean_squared_error"),
@@ -104,8 +112,10 @@ def train_customer_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return tested.select("origin_id", "customers", "fold", "predicted")
 
 
-def score_revised_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict how the store changes shift customers, by scoring revised features with the old model.
+def score_revised_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Predict how store changes shift customers, by scoring revised features with the old model.
 
     The model is saved as ``customer_model`` and the scores as ``customer_predictions``.
     """
@@ -121,9 +131,13 @@ def score_revised_features(spark: SparkSession, data_dir: str, out_dir: str | No
         return checkpoint(after_store_changes(data, origins.selectExpr("*", saved), CHOICES))
 
     model, revised = concurrently(spark, [reloaded_model, revised_lists])
-    before = model.score(revised, "score_before").selectExpr("*", "distance_m_1 AS nearest_before_m")
+    before = model.score(revised, "score_before").selectExpr(
+        "*", "distance_m_1 AS nearest_before_m"
+    )
     old_distances = (f"distance_m_{rank}" for rank in range(1, CHOICES + 1))
-    after = before.drop(*old_distances).selectExpr("*", *ranked_columns(CHOICES, {"distance_m": "distance_m"}))
+    after = before.drop(*old_distances).selectExpr(
+        "*", *ranked_columns(CHOICES, {"distance_m": "distance_m"})
+    )
     predictions = model.score(after, "score_after").selectExpr(
         *("origin_id", "customers", "nearest_before_m", "distance_m_1 AS nearest_after_m"),
         *("score_before", "score_after"),
@@ -147,7 +161,8 @@ def store_choice_model(spark: SparkSession, data_dir: str, out_dir: str | None =
             "*",
             f"{fold_of('origin_id')} AS fold",
             "shops.visits AS visits",
-            f"transform(shops, s -> ln(if(s.floor_m2 > 0, s.floor_m2, {TYPICAL_FLOOR_M2}))) AS log_size",
+            f"transform(shops, s -> ln(if(s.floor_m2 > 0, s.floor_m2, {TYPICAL_FLOOR_M2})))"
+            " AS log_size",
             f"transform(shops, s -> ln(s.distance_m + {CENTROID_OFFSET_M})) AS log_distance",
         )
     )
@@ -169,7 +184,9 @@ def store_choice_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(final, output_folder(spark, out_dir), "store_choice_model")
     return (
         choices.join(powers, F.expr("fold = left_out"))
-        .selectExpr("origin_id", "shops", f"posexplode({choice_probabilities()}) AS (i, probability)")
+        .selectExpr(
+            "origin_id", "shops", f"posexplode({choice_probabilities()}) AS (i, probability)"
+        )
         .selectExpr(
             *("origin_id", "i + 1 AS dest_rank", "shops[i].store_id AS dest_id"),
             *("shops[i].visits AS visits", "probability"),
@@ -178,7 +195,7 @@ def store_choice_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fit_distance_decay(spark: SparkSession, data_dir: str, min_visits: int = 500) -> DataFrame:
-    """Estimate, state by state, how strongly store size attracts customers and distance deters them.
+    """Estimate for each state how strongly store size attracts customers and distance deters them.
 
     A visit is used if it went to one of the stores nearest its home. The powers are null where
     the visits do not determine them.
@@ -222,7 +239,9 @@ def _surroundings(data: RetailData, places: DataFrame) -> DataFrame:
     )
 
 
-def forecast_site_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_site_visits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn how surroundings drive a store's visits, and forecast a new store on every site.
 
     Estimates are of ln(1 + visits), and a store's comes from a model that never saw it. The model
@@ -246,7 +265,9 @@ def forecast_site_visits(spark: SparkSession, data_dir: str, out_dir: str | None
     regression = Regression(
         label="ln(1 + visits)",
         features=["floor_m2", *nearby],
-        terms=[f"ln(if(floor_m2 > 0, floor_m2, {TYPICAL_FLOOR_M2}))", *(f"ln(1 + {n})" for n in nearby)],
+        terms=[
+            f"ln(if(floor_m2 > 0, floor_m2, {TYPICAL_FLOOR_M2}))", *(f"ln(1 + {n})" for n in nearby)
+        ],
         estimator=LinearRegression(regParam=0.01, solver="normal"),
     )
     stores = described.where("place_kind = 'store'").join(visits, "place_id", "left")

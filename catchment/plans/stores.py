@@ -15,6 +15,7 @@ from catchment.operators.enrich import (
     enrich_circles,
     summarise,
 )
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import with_nearest
 from catchment.operators.radius import totals_within
 from catchment.plans.inputs import RetailData
@@ -29,7 +30,9 @@ def store_catchment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the residents for whom each store is the nearest one."""
     data = RetailData(spark, data_dir)
     stores = data.stores()
-    assigned = with_nearest(data.demographics, stores, "store_id", 1).selectExpr("*", "inline(nearest)")
+    assigned = with_nearest(data.demographics, stores, "store_id", 1).selectExpr(
+        "*", "inline(nearest)"
+    )
     mean_distance = Variable("mean_distance_m", weight="population", value="distance_m")
     variables = [POINT_COUNT, *data.variables, mean_distance]
     return summarise(assigned, ["store_id"], variables, groups=stores.select("store_id"))
@@ -60,11 +63,11 @@ def store_ring_demographics(
 
 
 def competitors_around_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the pressure on each store: the competitors and brands nearby, and the nearest one."""
+    """Measure the pressure on each store: competitors and brands nearby, and the nearest one."""
     data = RetailData(spark, data_dir)
     stores, competitors = data.stores(), checkpoint(data.competitors("coname"))
     # Most names have a single outlet. Those simply add up, and only chains need telling apart.
-    named = competitors.join(competitors.groupBy("coname").count(), "coname", "left").selectExpr(
+    named = look_up(competitors, competitors.groupBy("coname").count(), ["coname"]).selectExpr(
         "lon", "lat", "bigint(count = 1) AS independent", "if(count > 1, coname, NULL) AS chain"
     )
     measures = {"outlets": "1L", "independents": "independent"}
@@ -92,17 +95,23 @@ def gravity_store_demand(spark: SparkSession, data_dir: str, choices: int = 6) -
     """
     data = RetailData(spark, data_dir)
     origins = data.enriched_centres(GROCERY_SPEND)
-    with_rivals = with_nearest(
-        origins, data.competitors("floor_m2"), "business_id", choices, carry=["floor_m2"]
-    ).withColumnRenamed("nearest", "rivals")
-    with_both = with_nearest(with_rivals, data.stores("floor_m2"), "store_id", choices, carry=["floor_m2"])
+    with_rivals = (
+        with_nearest(
+            origins, data.competitors("floor_m2"), "business_id", choices, carry=["floor_m2"]
+        )
+        .withColumnRenamed("nearest", "rivals")
+    )
+    with_both = with_nearest(
+        with_rivals, data.stores("floor_m2"), "store_id", choices, carry=["floor_m2"]
+    )
 
     pull = (
         f"if(shop.floor_m2 > 0, shop.floor_m2, {DEFAULT_FLOOR_M2})"
         f" / pow(greatest(shop.distance_m, {MIN_PULL_DISTANCE_M}), 2)"
     )
     all_pull = " + ".join(
-        f"aggregate({shops}, 0D, (total, shop) -> total + {pull})" for shops in ("nearest", "rivals")
+        f"aggregate({shops}, 0D, (total, shop) -> total + {pull})"
+        for shops in ("nearest", "rivals")
     )
     portions = with_both.selectExpr("*", f"{all_pull} AS all_pull").selectExpr(
         "grocery_spend", "all_pull", "explode(nearest) AS shop"
@@ -112,5 +121,8 @@ def gravity_store_demand(spark: SparkSession, data_dir: str, choices: int = 6) -
         Variable("expected_spend", value=f"grocery_spend * ({pull}) / all_pull"),
     ]
     return summarise(
-        portions.selectExpr("*", "shop.store_id"), ["store_id"], variables, data.stores().select("store_id")
+        portions.selectExpr("*", "shop.store_id"),
+        ["store_id"],
+        variables,
+        data.stores().select("store_id"),
     )

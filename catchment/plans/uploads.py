@@ -35,7 +35,9 @@ def _judged_shapes(data: RetailData, layer: str | None = None) -> DataFrame:
     return with_shape_status(parse_shapes(_uploads(data, layer)), data.read("coordinate_systems"))
 
 
-def ingest_uploaded_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_uploaded_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn raw geometry JSON into a saved feature table, and say what is wrong with the rest.
 
     Sound shapes go to ``uploaded_shapes`` in their own coordinates, and the others to
@@ -43,7 +45,9 @@ def ingest_uploaded_shapes(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     folder = output_folder(spark, out_dir)
     shapes = _judged_shapes(RetailData(spark, data_dir))
-    shapes = checkpoint(shapes.withColumn("shape_json", F.expr("if(status = 'ok', NULL, shape_json)")))
+    shapes = checkpoint(
+        shapes.withColumn("shape_json", F.expr("if(status = 'ok', NULL, shape_json)"))
+    )
     sound = shapes.where("status = 'ok'").drop("shape_json", "status")
     faulty = shapes.where("status != 'ok'").drop("parts")
     sound, faulty = concurrently(
@@ -53,9 +57,12 @@ def ingest_uploaded_shapes(spark: SparkSession, data_dir: str, out_dir: str | No
             lambda: write_table(faulty, folder, "uploaded_shapes_quarantine"),
         ],
     )
-    described = sound.selectExpr(
-        "objectid", "'ok'", "kind", "wkid", vertex_count("parts"), *bounds("parts", "x", "y")
-    ).toDF("objectid", "status", "kind", "wkid", "vertex_count", "xmin", "ymin", "xmax", "ymax")
+    described = (
+        sound.selectExpr(
+            "objectid", "'ok'", "kind", "wkid", vertex_count("parts"), *bounds("parts", "x", "y")
+        )
+        .toDF("objectid", "status", "kind", "wkid", "vertex_count", "xmin", "ymin", "xmax", "ymax")
+    )
     return described.unionByName(
         faulty.select("objectid", "status", "kind", "wkid"), allowMissingColumns=True
     )
@@ -67,7 +74,7 @@ def validate_layer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each layer's geometry and coordinate systems, and if it may be an area of interest."""
+    """Describe each layer's geometry and coordinate systems, and if it can delimit a study."""
     return describe_layers(parse_shapes(_uploads(RetailData(spark, data_dir))), "layer_name")
 
 
@@ -135,7 +142,10 @@ def export_for_ml(
     listed = None
     for standard, table in exported.items():
         rows = table.selectExpr(
-            f"'{standard.name}'", standard.id_col, standard.name_col or "string(NULL)", *extents[standard]
+            f"'{standard.name}'",
+            standard.id_col,
+            standard.name_col or "string(NULL)",
+            *extents[standard],
         )
         listed = rows if listed is None else listed.union(rows)
     return listed.toDF(

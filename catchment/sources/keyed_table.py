@@ -24,7 +24,9 @@ class KeyedTable:
     which makes a replayed streaming batch harmless. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)

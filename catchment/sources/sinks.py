@@ -1,10 +1,11 @@
-"""Saving results. Each writer replaces the earlier output of the same name."""
+"""Saving results. A table replaces the earlier output of the same name."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GEOMETRY_COLUMNS = ("lon", "lat", "rings", "paths")
 
@@ -28,3 +29,10 @@ def write_csv(table: DataFrame, folder: str, name: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def append_to_log(spark: SparkSession, entry: Mapping[str, str], folder: str, name: str) -> None:
+    """Add one JSON line, stamped with the time, to ``folder/name``."""
+    fields = (F.lit(value).alias(field) for field, value in entry.items())
+    line = spark.range(0, 1, 1, 1).select(F.expr("now() AS logged_at"), *fields)
+    line.write.json(f"{folder}/{name}", mode="append")

@@ -71,10 +71,10 @@ class Tables:
         """A table with whatever columns it has, for jobs that take their variables from them."""
         return self.spark.read.parquet(self.path(name))
 
-    def spread(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Divide rows of a table among all cores by ``key``, if it has too few files to fill them."""
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Divide rows of a table among all cores, if it has too few files to occupy them."""
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, key) if len(self.read(name).inputFiles()) < cores else rows
+        return rows.repartition(cores) if len(self.read(name).inputFiles()) < cores else rows
 
     def versions(self, *names: str) -> dict[str, int]:
         """A number for each table that changes with the name, size or time of any of its files."""

@@ -14,6 +14,7 @@ from catchment.operators.changes import (
     revise_nearest,
     valid_changes,
 )
+from catchment.operators.joins import having_key_in
 from catchment.operators.nearest import with_nearest
 from catchment.operators.ranking import ranked_rows
 from catchment.plans.inputs import RetailData
@@ -44,13 +45,15 @@ def track_store_states(changes: DataFrame, folder: str) -> DataFrame:
 
     def upsert(batch: DataFrame, number: int) -> None:
         arrived = valid_changes(batch).selectExpr("*", "1L AS change_count")
-        known = table.read(before=number).join(arrived, "store_id", "left_semi")
+        known = having_key_in(table.read(before=number), arrived, ["store_id"])
         merged = latest_states(arrived.unionByName(known), change_count="sum(change_count)")
         concurrently(
             spark,
             [
                 partial(table.upsert, number, merged),
-                partial(write_table, invalid_changes(batch), f"{folder}/quarantine", f"batch={number}"),
+                partial(
+                    write_table, invalid_changes(batch), f"{folder}/quarantine", f"batch={number}"
+                ),
             ],
         )
 
@@ -104,5 +107,9 @@ def stream_nearest_store_refresh(
     data = RetailData(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/nearest_{store_count}_stores"
     changes = read_feed(data, "store_changes", folder, batches)
-    features = refresh_nearest_stores(changes, data.origin_centres(), data.stores(), folder, store_count)
-    return ranked_rows(features).selectExpr("origin_id", "dest_rank", "store_id AS dest_id", "distance_m")
+    features = refresh_nearest_stores(
+        changes, data.origin_centres(), data.stores(), folder, store_count
+    )
+    return ranked_rows(features).selectExpr(
+        "origin_id", "dest_rank", "store_id AS dest_id", "distance_m"
+    )

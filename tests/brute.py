@@ -37,7 +37,9 @@ def awkward_points(random: np.random.Generator, count: int) -> list[tuple]:
 
     def around(lon, lat, lon_spread, lat_spread, many=share):
         lons = (lon + random.normal(0, lon_spread, many) + 180) % 360 - 180
-        return list(zip(lons.tolist(), (lat + random.normal(0, lat_spread, many)).clip(-90, 90).tolist()))
+        return list(
+            zip(lons.tolist(), (lat + random.normal(0, lat_spread, many)).clip(-90, 90).tolist())
+        )
 
     return [
         *around(10, 50, 0.05, 0.03, 2 * share),
@@ -165,13 +167,17 @@ def read_shape(text, known_wkids) -> tuple:
         if "x" in shape:
             kind, parts = "Point", [[[shape["x"], shape["y"]]]]
         else:
-            kind, parts = ("Polygon", shape["rings"]) if "rings" in shape else ("Polyline", shape["paths"])
+            kind, parts = ("Polygon", shape["rings"]) if "rings" in shape else (
+                "Polyline", shape["paths"]
+            )
         parts = [[(x + 0.0, y + 0.0) for x, y in part] for part in parts]
     except (TypeError, ValueError, KeyError):
         return "unreadable", None, None, None
     wkid = shape.get("spatialReference", {}).get("wkid")
     fewest = {"Point": 1, "Polyline": 2, "Polygon": 4}[kind]
-    complete = parts and all(len(p) >= fewest and (kind != "Polygon" or p[0] == p[-1]) for p in parts)
+    complete = parts and all(
+        len(p) >= fewest and (kind != "Polygon" or p[0] == p[-1]) for p in parts
+    )
     status = "unknown_wkid" if wkid not in known_wkids else "ok" if complete else "incomplete"
     return status, kind, wkid, parts
 
@@ -193,29 +199,40 @@ def project(system: dict, lon, lat):
         return np.cos(p) / np.sqrt(1 - (e * np.sin(p)) ** 2)
 
     def zone(p):
-        return (1 - e * e) * (np.sin(p) / (1 - (e * np.sin(p)) ** 2) + np.arctanh(e * np.sin(p)) / e)
+        return (1 - e * e) * (
+            np.sin(p) / (1 - (e * np.sin(p)) ** 2) + np.arctanh(e * np.sin(p)) / e
+        )
 
     def meridian(p):
         samples = zip(*np.polynomial.legendre.leggauss(16))
         curved = sum(w * (1 - (e * np.sin(p * (t + 1) / 2)) ** 2) ** -1.5 for t, w in samples)
         return (1 - e * e) * p / 2 * curved
 
-    lam0, phi0, phi1, phi2 = (np.radians(system[n] or 0) for n in ("lon_0", "lat_0", "lat_1", "lat_2"))
+    lam0, phi0, phi1, phi2 = (
+        np.radians(system[n] or 0) for n in ("lon_0", "lat_0", "lat_1", "lat_2")
+    )
     lam = np.angle(np.exp(1j * (lam - lam0)))
     if system["projection"] == "web_mercator":
         x, y = lam, np.arctanh(np.sin(phi))
     elif system["projection"] == "transverse_mercator":
         turned = phi + 0j
         for _ in range(12):
-            turned = np.arcsin(np.tanh(isometric(phi) + 1j * lam + e * np.arctanh(e * np.sin(turned))))
+            turned = np.arcsin(
+                np.tanh(isometric(phi) + 1j * lam + e * np.arctanh(e * np.sin(turned)))
+            )
         x, y = meridian(turned).imag, meridian(turned).real - meridian(phi0)
     else:
         if system["projection"] == "albers":
             n = (parallel(phi1) ** 2 - parallel(phi2) ** 2) / (zone(phi2) - zone(phi1))
-            radii = [np.sqrt(parallel(phi1) ** 2 + n * (zone(phi1) - zone(p))) / n for p in (phi0, phi)]
+            radii = [
+                np.sqrt(parallel(phi1) ** 2 + n * (zone(phi1) - zone(p))) / n for p in (phi0, phi)
+            ]
         else:
             n = np.log(parallel(phi1) / parallel(phi2)) / (isometric(phi2) - isometric(phi1))
-            radii = [parallel(phi1) / n * np.exp(n * (isometric(phi1) - isometric(p))) for p in (phi0, phi)]
+            radii = [
+                parallel(phi1) / n * np.exp(n * (isometric(phi1) - isometric(p)))
+                for p in (phi0, phi)
+            ]
         x, y = radii[1] * np.sin(n * lam), radii[0] - radii[1] * np.cos(n * lam)
     scale, unit = a * (system["scale_factor"] or 1), system["unit_m"] or 1
     east, north = system["false_east_m"] or 0, system["false_north_m"] or 0

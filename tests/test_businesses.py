@@ -23,7 +23,13 @@ LISTING = numbered(
 
 @pytest.mark.parametrize(
     ("code_type", "code"),
-    [("NAICS", "445110"), ("NAICS", "4451100A"), ("SIC", "54101"), ("SIC", "05410½"), ("ISIC", "054101")],
+    [
+        ("NAICS", "445110"),
+        ("NAICS", "4451100A"),
+        ("SIC", "54101"),
+        ("SIC", "05410½"),
+        ("ISIC", "054101"),
+    ],
 )
 def test_malformed_codes_are_refused(code_type, code):
     with pytest.raises(ValueError):
@@ -59,5 +65,7 @@ def test_only_spaces_and_ascii_count_in_codes_and_names(spark):
         (" 054101", "padded", "054101"),
         ("054101", "ok", "054101"),
     ]
-    judged = table(spark, "text string", cases).selectExpr("text", code_status("text", "6"), brand_key("text"))
+    judged = table(spark, "text string", cases).selectExpr(
+        "text", code_status("text", "6"), brand_key("text")
+    )
     assert [tuple(row) for row in judged.collect()] == cases

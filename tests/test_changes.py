@@ -39,18 +39,34 @@ CHANGES = [
 
 
 def test_the_last_valid_change_decides(spark):
-    stores, changes = table(spark, STORE_SCHEMA, STORES), table(spark, SCHEMAS["store_changes"], CHANGES)
+    stores, changes = table(spark, STORE_SCHEMA, STORES), table(
+        spark, SCHEMAS["store_changes"], CHANGES
+    )
     assert rows_of(revised_stores(stores, changes)) == [(1, 1.3, 0), *STORES[2:], (5, 5, 0)]
     merged = changed_states(initial_states(stores), changes)
-    assert rows_of(merged.select("store_id", "is_open")) == [(1, True), (2, False), (5, True), (6, False)]
+    assert rows_of(merged.select("store_id", "is_open")) == [
+        (1, True),
+        (2, False),
+        (5, True),
+        (6, False),
+    ]
     assert changed_states(merged, changes).isEmpty()
     assert changed_states(merged, changes.where("change_id = 1")).isEmpty()
 
 
 def test_history_has_one_site_for_every_open_moment(spark):
-    history = site_history(table(spark, STORE_SCHEMA, STORES), table(spark, SCHEMAS["store_changes"], CHANGES))
+    history = site_history(
+        table(spark, STORE_SCHEMA, STORES), table(spark, SCHEMAS["store_changes"], CHANGES)
+    )
     sites = history.collect()
-    expected = {0: [1, 2, 4], 1: [1.1, 2, 4], 2: [1.2, 2, 4], 5: [1.2, 4, 5], 30: [4, 5], 80: [1.3, 4, 5]}
+    expected = {
+        0: [1, 2, 4],
+        1: [1.1, 2, 4],
+        2: [1.2, 2, 4],
+        5: [1.2, 4, 5],
+        30: [4, 5],
+        80: [1.3, 4, 5],
+    }
     for at_hour, lons in expected.items():
         moment = int(hour(at_hour).timestamp()) * 1_000_000
         assert sorted(site.lon for site in sites if site.since <= moment <= site.until) == lons
@@ -67,7 +83,13 @@ def test_a_keyed_table_shows_only_finished_versions(spark, tmp_path, monkeypatch
     schema = "key int, value string"
     saved = KeyedTable(spark, str(tmp_path), ["key"], schema)
     assert saved.read().collect() == []
-    versions = [[(1, "a"), (2, "a"), (3, "a")], [(2, "b"), (4, "b")], [(2, None)], [(3, "d")], [(1, "e")]]
+    versions = [
+        [(1, "a"), (2, "a"), (3, "a")],
+        [(2, "b"), (4, "b")],
+        [(2, None)],
+        [(3, "d")],
+        [(1, "e")],
+    ]
     for version, rows in enumerate(versions):
         saved.upsert(version, table(spark, schema, rows))
     assert rows_of(saved.read(before=3)) == [(1, "a"), (2, None), (3, "a"), (4, "b")]

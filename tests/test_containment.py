@@ -22,7 +22,9 @@ def jagged_ring(corners: int) -> list[tuple]:
     """A clockwise star on a lattice, so that points can lie exactly on its vertices and edges."""
     angles = -np.linspace(0, 2 * np.pi, corners, endpoint=False)
     radii = np.random.default_rng(1).uniform(5, 7, corners)
-    ring = np.round(np.column_stack([np.cos(angles), np.sin(angles)]) * radii[:, None] * 1024) / 1024 + 5
+    ring = np.round(
+        np.column_stack([np.cos(angles), np.sin(angles)]) * radii[:, None] * 1024
+    ) / 1024 + 5
     return [*map(tuple, ring.tolist()), tuple(ring[0].tolist())]
 
 
@@ -60,7 +62,9 @@ def test_nothing_is_inside_no_polygons(spark):
 
 
 def test_selections_keep_each_feature_once_and_whole(spark):
-    aoi = area_of_interest(table(spark, POLYGONS, enumerate([LAKE_LAND, LAKE_LAND, [box(1, 1, 1.1, 1.1)]])))
+    aoi = area_of_interest(
+        table(spark, POLYGONS, enumerate([LAKE_LAND, LAKE_LAND, [box(1, 1, 1.1, 1.1)]]))
+    )
     points = [(1, 1.0, 1.0), (1, 1.0, 1.0), (2, 4.0, 5.0), (3, 5.0, 5.0), (4, 11.0, 5.0)]
     assert rows_of(clip_points(table(spark, POINTS, points), "id", aoi)) == points[1:3]
     areas = table(spark, POLYGONS, enumerate([[box(7, 0, 13, 4)], [box(9, 0, 13, 4)], None]))
@@ -78,7 +82,9 @@ def test_wrong_geometry_and_unknown_levels_are_refused(spark):
 
 def test_measures_subtract_holes_and_survive_missing_area(spark):
     flat = [[(0, 0), (3, 0), (6, 0), (0, 0)]]
-    polygons = table(spark, POLYGONS, enumerate([[box(1, 1, 2, 2)[::-1], box(0, 0, 4, 4)], flat, [], None]))
+    polygons = table(
+        spark, POLYGONS, enumerate([[box(1, 1, 2, 2)[::-1], box(0, 0, 4, 4)], flat, [], None])
+    )
     assert rows_of(measure_polygons(polygons, "area")) == [
         pytest.approx((0, 61 / 30, 61 / 30, 15, 20, 0, 0, 4, 4)),
         (1, 3, 0, 0, 12, 0, 0, 6, 0),

@@ -6,7 +6,11 @@ from catchment.operators.enrich import catalog_variables, enrich_like
 from catchment.sources.tables import SCHEMAS
 from tests.support import POLYGONS, box, rows_of, table
 
-CATALOG = [("people", "sum", None, ""), ("homes", "sum", None, ""), ("age", "weighted_mean", "people", "")]
+CATALOG = [
+    ("people", "sum", None, ""),
+    ("homes", "sum", None, ""),
+    ("age", "weighted_mean", "people", ""),
+]
 
 
 def test_template_decides_the_variables_and_their_order(either):

@@ -81,7 +81,9 @@ def uploads(sql, systems):
 
 @pytest.fixture(scope="module")
 def market_polygons(sql):
-    return [vertices(rings) for (rings,) in sql("SELECT rings FROM market_areas").fetchall() if rings]
+    return [
+        vertices(rings) for (rings,) in sql("SELECT rings FROM market_areas").fetchall() if rings
+    ]
 
 
 def tuples(table) -> list[tuple]:
@@ -125,7 +127,8 @@ def test_every_edge_is_kept_or_quarantined(result, saved, sql):
 @of("nearest_routes")
 def test_routes_are_the_fastest_and_follow_the_roads(result, sql):
     expected = sql(
-        """SELECT origin_id, row_number() OVER (PARTITION BY origin_id ORDER BY time_s, store_id) AS n,
+        """SELECT origin_id,
+            row_number() OVER (PARTITION BY origin_id ORDER BY time_s, store_id) AS n,
             store_id, time_s, distance_m, o.node_id, s.node_id
         FROM origin_nodes o JOIN drives USING (node_id) JOIN store_nodes s USING (store_id)
         QUALIFY n <= 6"""
@@ -140,14 +143,19 @@ def test_routes_are_the_fastest_and_follow_the_roads(result, sql):
 @of("drive_time_polygons")
 def test_drive_time_areas_hold_the_residents_who_arrive_in_time(result, sql, spark, data_dir):
     expected = dict(
-        sql(f"SELECT store_id, population FROM ({statement('drive_time_demographics')}) WHERE limit_s = 600").fetchall()
+        sql(statement("drive_time_demographics"))
+        .filter("limit_s = 600")
+        .select("store_id, population")
+        .fetchall()
     )
     residents = RetailData(spark, data_dir).residents()
     areas = enrich(spark.createDataFrame(result), "store_id", residents, [POPULATION])
     inside = dict(areas.select("store_id", "population").collect())
     assert inside.keys() == expected.keys()
     assert min(result["shape_area"].to_pylist()) > 0
-    assert sum(abs(inside[store] - expected[store]) for store in inside) < 0.05 * sum(expected.values())
+    assert sum(abs(inside[store] - expected[store]) for store in inside) < 0.05 * sum(
+        expected.values()
+    )
 
 
 @of("aoi_mask")
@@ -158,14 +166,20 @@ def test_mask_is_the_world_without_the_union(result, market_polygons):
 
 @of("erase_markets_from_tracts")
 def test_tracts_keep_what_they_add_to_the_markets(result, sql, market_polygons):
-    tracts = dict(sql("SELECT geo_id, rings FROM geographies WHERE geo_level = 'Tract' AND len(rings) > 0").fetchall())
+    tracts = dict(
+        sql(
+            "SELECT geo_id, rings FROM geographies WHERE geo_level = 'Tract' AND len(rings) > 0"
+        ).fetchall()
+    )
     assert sorted(result["geo_id"].to_pylist()) == sorted(tracts)
     extents = [np.concatenate(rings) for rings in market_polygons]
     extents, unions = [(points.min(0), points.max(0)) for points in extents], {}
     for geo_id, whole, remaining in tuples(result):
         tract = vertices(tracts[geo_id])
         low, high = np.concatenate(tract).min(0), np.concatenate(tract).max(0)
-        near = tuple(i for i, (a, b) in enumerate(extents) if (a <= high).all() and (b >= low).all())
+        near = tuple(
+            i for i, (a, b) in enumerate(extents) if (a <= high).all() and (b >= low).all()
+        )
         markets = [market_polygons[i] for i in near]
         if near not in unions:
             unions[near] = brute.union_measures(markets)[0]
@@ -185,7 +199,9 @@ def test_shapes_are_judged_and_read_back_unchanged(result, saved, uploads):
         expected.append((key, shape["status"], shape["kind"], shape["wkid"], *extent))
     assert tuples(result) == sorted(expected)
     for row in pq.read_table(saved / "uploaded_shapes").to_pylist():
-        assert [[(v["x"], v["y"]) for v in part] for part in row["parts"]] == uploads[row["objectid"]]["parts"]
+        assert [
+            [(v["x"], v["y"]) for v in part] for part in row["parts"]
+        ] == uploads[row["objectid"]]["parts"]
     for row in pq.read_table(saved / "uploaded_shapes_quarantine").to_pylist():
         assert row["shape_json"] == uploads[row["objectid"]]["shape_json"]
 
@@ -212,10 +228,14 @@ def test_projecting_forward_again_gives_the_uploaded_vertices(result, saved, upl
     assert converted.keys() == {key for key, shape in uploads.items() if shape["status"] == "ok"}
     for key, rows in converted.items():
         shape, system = uploads[key], systems[uploads[key]["wkid"]]
-        numbers = [[r, v] for r, part in enumerate(shape["parts"], 1) for v in range(1, len(part) + 1)]
+        numbers = [
+            [r, v] for r, part in enumerate(shape["parts"], 1) for v in range(1, len(part) + 1)
+        ]
         assert [row[:2] for row in rows] == numbers
         again = np.column_stack(brute.project(system, *np.array(rows)[:, 2:].T))
-        slack = 0 if shape["wkid"] == 4326 else 1e-9 if system["projection"] == "geographic" else 1e-4
+        slack = 0 if shape["wkid"] == 4326 else 1e-9 if system[
+            "projection"
+        ] == "geographic" else 1e-4
         assert np.abs(again - np.concatenate(shape["parts"])).max() <= slack
     unknown = sorted(key for key, shape in uploads.items() if shape["status"] == "unknown_wkid")
     assert sorted(pq.read_table(saved / "unknown_wkid")["objectid"].to_pylist()) == unknown
@@ -224,7 +244,9 @@ def test_projecting_forward_again_gives_the_uploaded_vertices(result, saved, upl
 def exportable(uploads, layer: str, kind: str) -> dict[str, dict]:
     shapes = [shape for shape in uploads.values() if shape["layer_name"] == layer]
     uses = Counter(shape["feature_id"] for shape in shapes)
-    good = {name for name, n in uses.items() if n == 1 and name and name.isascii() and name.isdigit()}
+    good = {
+        name for name, n in uses.items() if n == 1 and name and name.isascii() and name.isdigit()
+    }
     sound = (shape for shape in shapes if (shape["status"], shape["kind"]) == ("ok", kind))
     return {shape["feature_id"]: shape for shape in sound if shape["feature_id"] in good}
 
@@ -260,7 +282,9 @@ def test_drawn_areas_count_the_points_inside(result, uploads, systems, sql):
         for key, shape in uploads.items()
         if (shape["layer_name"], shape["status"], shape["kind"]) == ("trade_areas", "ok", "Polygon")
     }
-    assert [row[:2] for row in tuples(result)] == sorted((k, s["feature_id"]) for k, s in drawn.items())
+    assert [row[:2] for row in tuples(result)] == sorted(
+        (k, s["feature_id"]) for k, s in drawn.items()
+    )
     miscounted = 0
     for key, _, count, people, _ in tuples(result):
         x, y = brute.project(systems[drawn[key]["wkid"]], points.lon.values, points.lat.values)
@@ -278,7 +302,9 @@ def test_drawn_areas_count_the_points_inside(result, uploads, systems, sql):
 
 @of("build_training_table_from_uploads")
 def test_uploaded_origins_get_their_nearest_uploaded_stores(result, saved, uploads):
-    assert sorted(result["origin_id"].to_pylist()) == sorted(exportable(uploads, "trade_areas", "Polygon"))
+    assert sorted(result["origin_id"].to_pylist()) == sorted(
+        exportable(uploads, "trade_areas", "Polygon")
+    )
     stores = tuples(pq.read_table(saved / "interim" / "location"))
     origins = pq.read_table(saved / "interim" / "origin_geography").to_pylist()
     origins = {origin["origin_id"]: vertices(origin["rings"]) for origin in origins}
@@ -288,9 +314,13 @@ def test_uploaded_origins_get_their_nearest_uploaded_stores(result, saved, uploa
             a, b = np.array(ring[:-1]) - rings[0][0], np.array(ring[1:]) - rings[0][0]
             twice = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
             is_hole = brute.holds([other for other in rings if other is not ring], *ring[0])
-            moments += np.append(twice @ (a + b) / 3, twice.sum()) * np.sign(twice.sum()) * (-1) ** is_hole
+            moments += np.append(
+                twice @ (a + b) / 3, twice.sum()
+            ) * np.sign(twice.sum()) * (-1) ** is_hole
         expected = brute.nearest(*(moments[:2] / moments[2] + rings[0][0]), stores, 6)
-        assert [(row[f"distance_m_{r}"], row[f"dest_id_{r}"]) for r in range(1, len(expected) + 1)] == expected
+        assert [
+            (row[f"distance_m_{r}"], row[f"dest_id_{r}"]) for r in range(1, len(expected) + 1)
+        ] == expected
 
 
 @of("approx_nearest_competitors")
@@ -298,14 +328,17 @@ def test_nearly_nearest_competitors_stay_within_their_tolerance(result, tables,
     tables.register("found", result)
     wrong = sql(
         """SELECT * FROM (
-            SELECT unit_id, $distance AS best, row_number() OVER (PARTITION BY unit_id ORDER BY best) AS n
+            SELECT unit_id, $distance AS best,
+                row_number() OVER (PARTITION BY unit_id ORDER BY best) AS n
             FROM residents a, competitors b QUALIFY n <= 6
         ) FULL JOIN (
             SELECT found.*, $distance AS measured,
                 rank() OVER (PARTITION BY unit_id ORDER BY measured, comp_dest_id) AS n
-            FROM found JOIN residents a USING (unit_id) JOIN competitors b ON business_id = comp_dest_id
+            FROM found JOIN residents a USING (unit_id)
+            JOIN competitors b ON business_id = comp_dest_id
         ) USING (unit_id, n)
-        WHERE (dest_rank = n AND comp_distance_m = measured AND measured <= 1.1 * best + 50) IS NOT TRUE"""
+        WHERE (dest_rank = n AND comp_distance_m = measured AND measured <= 1.1 * best + 50)
+            IS NOT TRUE"""
     )
     assert wrong.fetchall() == []
 
@@ -316,14 +349,21 @@ def test_customer_estimates_are_close(result, sql):
         """SELECT area_id, layer, count(DISTINCT customer_id) FROM homes JOIN held USING (lon, lat)
         WHERE layer != 'market' AND customer_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1"""
     ).fetchall()
-    assert tuples(result) == [(*area, pytest.approx(n, rel=0.05, abs=2)) for *area, n in sorted(exact)]
+    assert tuples(result) == [
+        (*area, pytest.approx(n, rel=0.05, abs=2)) for *area, n in sorted(exact)
+    ]
 
 
 @of("approx_distance_quantiles")
 def test_quantiles_are_distances_of_about_the_right_rank(result, sql):
-    exact = sql("SELECT store_id, list($distance) FROM homes a JOIN open_stores b USING (store_id) GROUP BY 1")
+    exact = sql(
+        """SELECT store_id, list($distance)
+        FROM homes a JOIN open_stores b USING (store_id) GROUP BY 1"""
+    )
     exact = {store: np.sort(distances) for store, distances in exact.fetchall()}
-    assert [row[:2] for row in tuples(result)] == sorted((store, len(d)) for store, d in exact.items())
+    assert [row[:2] for row in tuples(result)] == sorted(
+        (store, len(d)) for store, d in exact.items()
+    )
     for store, n, *estimates in tuples(result):
         for share, estimate in zip((0.5, 0.75, 0.9), estimates):
             assert estimate in exact[store][np.abs(np.arange(1, n + 1) - share * n) <= 0.01 * n + 1]
@@ -336,7 +376,10 @@ def test_wide_rings_lie_between_a_narrower_and_a_wider_one(result, sql):
             SELECT origin_id, radius,
                 coalesce(sum(population) FILTER (d <= radius), 0) AS people,
                 coalesce(sum(daytime_workers) FILTER (d <= radius), 0) AS workers
-            FROM (SELECT *, $distance AS d, unnest([19000, 21000]) AS radius FROM centres a, residents b)
+            FROM (
+                SELECT *, $distance AS d, unnest([19000, 21000]) AS radius
+                FROM centres a, residents b
+            )
             GROUP BY 1, 2) GROUP BY 1"""
     )
     limits = dict(limits.fetchall())
@@ -350,7 +393,9 @@ def test_customer_model_beats_the_mean_on_unseen_origins(result, saved, sql):
     assert [row[:2] for row in tuples(result)] == sorted(sql(CUSTOMERS).fetchall())
     tested = result.to_pandas()
     assert np.isfinite(tested.predicted).all() and (tested.predicted >= 0).all()
-    assert tested.fold.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(5), 0.2), abs=0.05)
+    assert tested.fold.value_counts(normalize=True).to_dict() == pytest.approx(
+        dict.fromkeys(range(5), 0.2), abs=0.05
+    )
     assert relative_error(tested.predicted, tested.customers) < 0.45
     summary = pq.read_table(saved / "customer_model_error").to_pandas()
     overall = summary[summary.fold.isna()].mean_squared_error.item()
@@ -369,7 +414,8 @@ def test_scores_follow_the_nearest_store(result, sql):
     assert [row[:2] for row in tuples(result)] == sorted(sql(CUSTOMERS).fetchall())
     assert [row[2:4] for row in tuples(result)] == [(old[0], new[0]) for _, old, new in expected]
     scores = result.sort_by("origin_id").to_pandas()
-    change, farther = scores.score_after - scores.score_before, scores.nearest_after_m - scores.nearest_before_m
+    change = scores.score_after - scores.score_before
+    farther = scores.nearest_after_m - scores.nearest_before_m
     assert relative_error(scores.score_before, scores.customers) < 0.45
     assert (change[[old == new for _, old, new in expected]] == 0).all()
     assert change[farther < 0].mean() > 0 > change[farther > 0].mean()
@@ -377,13 +423,17 @@ def test_scores_follow_the_nearest_store(result, sql):
 
 @of("store_choice_model")
 def test_choice_model_beats_the_overall_share_of_each_rank(result, saved, tables):
-    expected = tables.sql(statement("visits_by_store_rank")).select("origin_id, dest_rank, dest_id, visits")
+    expected = tables.sql(statement("visits_by_store_rank")).select(
+        "origin_id, dest_rank, dest_id, visits"
+    )
     assert [row[:4] for row in tuples(result)] == sorted(expected.fetchall())
     choices = result.to_pandas()
     assert (choices.probability > 0).all()
     assert np.allclose(choices.groupby("origin_id").probability.sum(), 1, rtol=0, atol=1e-9)
     by_rank = choices.groupby("dest_rank").visits.transform("sum") / choices.visits.sum()
-    assert choices.visits @ -np.log(choices.probability) < 0.96 * (choices.visits @ -np.log(by_rank))
+    assert choices.visits @ -np.log(choices.probability) < 0.96 * (
+        choices.visits @ -np.log(by_rank)
+    )
     assert len(pq.read_table(saved / "store_choice_model")) == 1
 
 
@@ -394,14 +444,17 @@ def test_fitted_powers_leave_the_likelihood_no_slope(result, sql):
             SELECT any_value(lon) AS lon, any_value(lat) AS lat,
                 list([ln(floor_m2), -ln(d + 200)] ORDER BY chosen DESC) AS options
             FROM (
-                SELECT visit_id, a.lon, a.lat, floor_m2, $distance AS d, a.store_id = b.store_id AS chosen
+                SELECT visit_id, a.lon, a.lat, floor_m2, $distance AS d,
+                    a.store_id = b.store_id AS chosen
                 FROM homes a, open_stores b WHERE floor_m2 > 0
                 QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY d, b.store_id) <= 6
             ) GROUP BY visit_id HAVING bool_or(chosen)
         ) JOIN held USING (lon, lat) WHERE layer = 'State' GROUP BY 1 HAVING count(*) >= 500"""
     )
     used = {state: np.array(visits) for state, visits in used.fetchall()}
-    assert [row[:2] for row in tuples(result)] == sorted((state, len(x)) for state, x in used.items())
+    assert [row[:2] for row in tuples(result)] == sorted(
+        (state, len(x)) for state, x in used.items()
+    )
     for state, _, *powers in tuples(result):
         pull = np.exp(used[state] @ powers)[..., None]
         expected_choice = (pull * used[state]).sum(axis=1) / pull.sum(axis=1)

@@ -33,18 +33,25 @@ def test_pruning_loses_no_neighbour(seed, k, tolerance):
     places, targets = random.normal(size=(2, 60, 2)) * 10.0 ** random.integers(-1, 4, (2, 60, 1))
     search = neighbours.Search(k, ("x", "y"), ("id",), None, False, tolerance)
     with patch.multiple(neighbours, LEAF_POINTS=2, CROWDED_NODES=2, MAX_LEAF_VISITS=100):
-        index = neighbours.Targets(search, arrow("xy", targets).append_column("id", [np.arange(60)]))
+        index = neighbours.Targets(
+            search, arrow("xy", targets).append_column("id", [np.arange(60)])
+        )
         found = index.nearest(arrow("xy", places))[0].to_pylist()
     for place, entries in zip(places, found):
         distances = np.floor(np.hypot(*(targets - place).T) + 0.5).tolist()
         exact, got = sorted(zip(distances, range(60)))[:k], [tuple(e.values()) for e in entries]
         assert tolerance or got == exact
-        assert all(distances[n] == d <= 1.2 * best + 3 for (d, n), (best, _) in zip(got, exact, strict=True))
+        assert all(
+            distances[n] == d <= 1.2 * best + 3
+            for (d, n), (best, _) in zip(got, exact, strict=True)
+        )
 
 
 @thoroughly
 @given(
-    st.lists(st.tuples(small, small, st.integers(1, 4), st.integers(1, 2)), min_size=1, max_size=40),
+    st.lists(
+        st.tuples(small, small, st.integers(1, 4), st.integers(1, 2)), min_size=1, max_size=40
+    ),
     st.lists(small, min_size=1, max_size=6),
     st.integers(1, 3),
 )
@@ -69,7 +76,10 @@ def test_linked_nodes_share_a_root(links, salt):
 
 
 @thoroughly
-@given(st.lists(st.tuples(lattice_points, lattice_points, lattice_points), max_size=7), st.sampled_from([9, 10**6]))
+@given(
+    st.lists(st.tuples(lattice_points, lattice_points, lattice_points), max_size=7),
+    st.sampled_from([9, 10**6]),
+)
 def test_erasing_triangles_leaves_the_right_area(corners, max_crossings):
     triangles = []
     for a, b, c in corners:
@@ -82,7 +92,10 @@ def test_erasing_triangles_leaves_the_right_area(corners, max_crossings):
             if low[1] != high[1]:
                 rows.append((subject, *map(float, (*low, *high, low[1], high[1], weight, 99))))
     with patch.object(sweep, "MAX_CROSSINGS", max_crossings):
-        pieces = sweep.erase_in_tile(arrow(("subject", *sweep.EDGE_FIELDS, "east"), rows)).to_pandas()
+        pieces = (
+            sweep.erase_in_tile(arrow(("subject", *sweep.EDGE_FIELDS, "east"), rows))
+            .to_pandas()
+        )
     widths = pieces.north_east - pieces.north_west + pieces.south_east - pieces.south_west
     expected = brute.union_measures([square, *triangles])[0] - brute.union_measures(triangles)[0]
     assert (widths * (pieces.north - pieces.south)).sum() / 2 == pytest.approx(expected, abs=1e-9)

@@ -8,14 +8,20 @@ from catchment.operators.gravity import fit_powers, summarise_groups
 from catchment.operators.learning import FeatureModel, Regression, fold_of
 from tests.support import rows_of, table
 
-CHOICE_SCHEMA = "state string, log_size array<double>, log_distance array<double>, visits array<double>"
+CHOICE_SCHEMA = (
+    "state string, log_size array<double>, log_distance array<double>, visits array<double>"
+)
 
 
 def test_estimates_never_see_their_own_fold_and_models_reload(spark, tmp_path):
     rows = spark.range(100).selectExpr("id", f"2 * id + if({fold_of('id')} = 0, 1000, 0) AS y")
-    tested, model = Regression("y", ["id"], ["id"], LinearRegression()).cross_fit(rows, "id", "estimate")
+    tested, model = Regression("y", ["id"], ["id"], LinearRegression()).cross_fit(
+        rows, "id", "estimate"
+    )
     spoiled = tested.where("fold = 0").collect()
-    assert spoiled and all(row["estimate"] == pytest.approx(2 * row["id"], abs=1e-6) for row in spoiled)
+    assert spoiled and all(
+        row["estimate"] == pytest.approx(2 * row["id"], abs=1e-6) for row in spoiled
+    )
 
     model.save(spark, str(tmp_path))
     reloaded = FeatureModel.load(spark, str(tmp_path))
@@ -33,7 +39,9 @@ def test_fitting_recovers_powers_far_from_the_usual_ones(spark):
             rows.append((state, size.tolist(), distance.tolist(), (pull / pull.sum()).tolist()))
     choices = table(spark, CHOICE_SCHEMA, rows)
     fitted = fit_powers(choices, choices.select("state").distinct(), "state", 3)
-    assert {row[0]: row[1:] for row in rows_of(fitted)} == {s: pytest.approx(p, abs=1e-8) for s, p in truth.items()}
+    assert {row[0]: row[1:] for row in rows_of(fitted)} == {
+        s: pytest.approx(p, abs=1e-8) for s, p in truth.items()
+    }
 
 
 def test_powers_are_identified_only_by_choices_that_contradict_every_rule(spark):
@@ -42,10 +50,16 @@ def test_powers_are_identified_only_by_choices_that_contradict_every_rule(spark)
         "always the nearer": [(*larger, [1, 1]), (*nearer, [3, 0])],
         "mixed": [(*larger, [1, 1]), (*nearer, [3, 1])],
         "no choice": [([1.0], [1.0], [4])],
-        "size goes with distance": [([0.0, 1.0], [0.0, 2.0], [1, 1]), ([0.0, 3.0], [0.0, 6.0], [1, 2])],
+        "size goes with distance": [
+            ([0.0, 1.0], [0.0, 2.0], [1, 1]),
+            ([0.0, 3.0], [0.0, 6.0], [1, 2]),
+        ],
         "sizes are equal": [(*nearer, [3, 1])],
     }
-    choices = table(spark, CHOICE_SCHEMA, [(state, *row) for state, rows in states.items() for row in rows])
+    choices = table(
+        spark, CHOICE_SCHEMA, [(state, *row) for state, rows in states.items() for row in rows]
+    )
     assert rows_of(summarise_groups(choices, "state")) == [
-        (state, sum(sum(row[2]) for row in rows), state == "mixed") for state, rows in states.items()
+        (state, sum(sum(row[2]) for row in rows), state == "mixed")
+        for state, rows in states.items()
     ]

@@ -15,7 +15,9 @@ TARGETS = numbered(brute.awkward_points(np.random.default_rng(2), 400))[::-1]
 
 
 def lists_of(found) -> list[list[tuple]]:
-    return [[tuple(entry) for entry in nearest] for _, nearest in rows_of(found.select("id", "nearest"))]
+    return [
+        [tuple(entry) for entry in nearest] for _, nearest in rows_of(found.select("id", "nearest"))
+    ]
 
 
 def test_nearest_equals_brute_force(either):
@@ -29,7 +31,11 @@ def test_groups_are_searched_apart(either):
 
     places, targets, schema = grouped(PLACES), grouped(TARGETS), f"{POINTS}, brand bigint"
     found = with_nearest(
-        table(either, schema, places), table(either, schema, targets), "id", 3, eligible=Eligible.same("brand")
+        table(either, schema, places),
+        table(either, schema, targets),
+        "id",
+        3,
+        eligible=Eligible.same("brand"),
     )
     assert lists_of(found) == [
         brute.nearest(lon, lat, [t for t in targets if brand is not None and t[3] == brand], 3)
@@ -47,7 +53,8 @@ def test_targets_count_only_while_they_are_open(either):
         eligible=Eligible("day", "since", "until"),
     )
     assert lists_of(found) == [
-        brute.nearest(lon, lat, [t for t in targets if t[3] <= day <= t[4]], 2) for _, lon, lat, day in places
+        brute.nearest(lon, lat, [t for t in targets if t[3] <= day <= t[4]], 2)
+        for _, lon, lat, day in places
     ]
 
 
@@ -61,11 +68,18 @@ def test_approximate_search_across_tiles_keeps_its_tolerance(cramped):
 
 
 def test_missing_ranks_are_null_and_text_ids_break_ties(spark):
-    stores = table(spark, "id string, lon double, lat double", [("9", 179.0, 0.0), ("010", -179.0, 0.0)])
-    origin, fields = table(spark, POINTS, [(1, 180.0, 0.0)]), {"distance_m": "distance_m", "dest": "id"}
+    stores = table(
+        spark, "id string, lon double, lat double", [("9", 179.0, 0.0), ("010", -179.0, 0.0)]
+    )
+    origin, fields = table(spark, POINTS, [(1, 180.0, 0.0)]), {
+        "distance_m": "distance_m",
+        "dest": "id",
+    }
     wide = with_nearest(origin, stores, "id", 3).selectExpr("id", *ranked_columns(3, fields))
     assert rows_of(wide) == [(1, 111_195, "010", 111_195, "9", None, None)]
-    assert lists_of(wide.selectExpr("id", ranked_list(3, fields))) == [[(111_195, "010"), (111_195, "9")]]
+    assert lists_of(wide.selectExpr("id", ranked_list(3, fields))) == [
+        [(111_195, "010"), (111_195, "9")]
+    ]
     assert lists_of(with_nearest(origin, stores.limit(0), "id", 3)) == [[]]
 
 
@@ -87,8 +101,16 @@ def test_tiles_are_balanced_although_a_third_of_the_rows_crowd_together(spark, t
 
 def test_percentiles_are_exact_across_buckets(spark):
     random = np.random.default_rng(3)
-    groups = [[5], [7] * 10, list(range(0, 100_000, 10_000)), random.integers(0, 50_000, 999).tolist()]
-    rows = table(spark, "g int, v bigint", [(g, v) for g, values in enumerate(groups) for v in values])
+    groups = [
+        [5],
+        [7] * 10,
+        list(range(0, 100_000, 10_000)),
+        random.integers(0, 50_000, 999).tolist(),
+    ]
+    rows = table(
+        spark, "g int, v bigint", [(g, v) for g, values in enumerate(groups) for v in values]
+    )
     assert rows_of(whole_number_percentile(rows, "g", "v", 70)) == [
-        (g, len(values), sorted(values)[-(-7 * len(values) // 10) - 1]) for g, values in enumerate(groups)
+        (g, len(values), sorted(values)[-(-7 * len(values) // 10) - 1])
+        for g, values in enumerate(groups)
     ]

@@ -23,11 +23,16 @@ ERASERS = [
 
 @pytest.mark.parametrize("edges_per_tile", [500, 1])
 def test_mask_counts_overlaps_once_and_leaves_out_inner_edges(spark, edges_per_tile):
-    mask = world_mask(table(spark, POLYGONS, enumerate([*ERASERS, None, []])), edges_per_tile).checkpoint()
+    mask = (
+        world_mask(table(spark, POLYGONS, enumerate([*ERASERS, None, []])), edges_per_tile)
+        .checkpoint()
+    )
     area, outline = brute.union_measures(ERASERS)
     assert brute.union_measures(ERASERS[:3]) == pytest.approx((7, 12))
     measured = measure_together(mask).first()
-    assert (float(64_800 - measured["area"]), measured["outline"] - 1_080) == pytest.approx((area, outline))
+    assert (float(64_800 - measured["area"]), measured["outline"] - 1_080) == pytest.approx(
+        (area, outline)
+    )
     pieces = [vertices(row["rings"]) for row in mask.collect()]
     for point in np.random.default_rng(1).uniform(-2, 15, (300, 2)).tolist():
         erased = any(brute.holds(rings, *point) for rings in ERASERS)
@@ -37,7 +42,9 @@ def test_mask_counts_overlaps_once_and_leaves_out_inner_edges(spark, edges_per_t
 def test_rounding_at_tile_borders_adds_no_outline(spark):
     random = np.random.default_rng(2)
     turns = random.uniform(0, 6, (60, 1)) - np.array([0, 2, 4, 0])
-    corners = random.uniform(0, 0.1, (60, 1, 2)) + 0.01 * np.stack([np.cos(turns), np.sin(turns)], 2)
+    corners = random.uniform(0, 0.1, (60, 1, 2)) + 0.01 * np.stack(
+        [np.cos(turns), np.sin(turns)], 2
+    )
     triangles = [[list(map(tuple, ring))] for ring in (corners + (-149, 39)).tolist()]
     mask = world_mask(table(spark, POLYGONS, enumerate(triangles)), edges_per_tile=1)
     measured = measure_together(mask.checkpoint()).first()
@@ -53,13 +60,17 @@ def test_subjects_are_cut_kept_whole_or_removed(cramped):
         "in a hole": [[(9, 1), (9, 3), (11, 1), (9, 1)]],
         "gone": [box(1, 1, 2, 3)],
     }
-    polygons = table(cramped, POLYGONS.replace("area bigint", "area string"), [*subjects.items(), ("no", None)])
+    polygons = table(
+        cramped, POLYGONS.replace("area bigint", "area string"), [*subjects.items(), ("no", None)]
+    )
     rest = erase(polygons, "area", table(cramped, POLYGONS, enumerate(ERASERS)), edges_per_tile=2)
     pieces = rest.selectExpr("*", signed_area()).collect()
     assert {name for name, _, _ in pieces} == set(subjects) - {"gone"}
     for name, rings in subjects.items():
         added = brute.union_measures([rings, *ERASERS])[0] - brute.union_measures(ERASERS)[0]
-        assert sum(area for owner, _, area in pieces if owner == name) == pytest.approx(added, abs=1e-9)
+        assert sum(area for owner, _, area in pieces if owner == name) == pytest.approx(
+            added, abs=1e-9
+        )
     for name in ("touching", "in a hole"):
         assert [vertices(rings) for owner, rings, _ in pieces if owner == name] == [subjects[name]]
 

@@ -7,11 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from catchment.operators.containment import points_in_polygons
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import with_nearest
 from catchment.operators.radius import pairs_within, totals_within
 from catchment.plans.geographies import standard_geography_layer
 from catchment.plans.inputs import RetailData
+from catchment.session import BROADCAST_ROWS
 from catchment.sources.workspace import shared_folder
+from tests.support import POLYGONS, box, table
 
 
 @pytest.fixture
@@ -32,7 +35,27 @@ def test_large_spatial_joins_are_equi_joins_in_the_jvm(cramped, tiny_data_dir, p
     ):
         plan = plan_of(joined)
         assert "SortMergeJoin" in plan
-        assert not any(step in plan for step in ("Cartesian", "Broadcast", "Python", "SinglePartition"))
+        assert not any(
+            step in plan for step in ("Cartesian", "Broadcast", "Python", "SinglePartition")
+        )
+
+
+def test_a_hot_key_and_a_crowded_cell_are_split_among_tasks(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    points = session.range(0, 60_000, 1, 8).selectExpr(
+        "id", "if(id < 40000, 0.5D, sin(id)) AS lon", "if(id < 40000, 0.5D, cos(id)) AS lat"
+    )
+    squares = [[box(x / 4, y / 4, x / 4 + 0.25, y / 4 + 0.25)] for x in range(4) for y in range(4)]
+    for joined in (
+        look_up(points, points.groupBy("lon").count(), ["lon"]),
+        points_in_polygons(points, table(session, POLYGONS, enumerate(squares)), "half_open"),
+    ):
+        joined.toArrow()
+        assert "skew=true" in plan_of(joined)
 
 
 def test_few_targets_spare_the_places_a_shuffle(spark, tiny_data_dir, plan_of):

@@ -37,8 +37,12 @@ def test_pairs_equal_brute_force(spark):
 
 def test_totals_equal_brute_force(either):
     points = table(either, POINTS, SPOTS).selectExpr("*", "nullif(id DIV 50, 0) AS kind")
-    totals = totals_within(table(either, CIRCLE_SCHEMA, CIRCLES), points, {"ids": "id"}, distinct={"kinds": "kind"})
-    inside = {c: [n for metres, n in around if metres <= CIRCLES[c][3]] for c, around in AROUND.items()}
+    totals = totals_within(
+        table(either, CIRCLE_SCHEMA, CIRCLES), points, {"ids": "id"}, distinct={"kinds": "kind"}
+    )
+    inside = {
+        c: [n for metres, n in around if metres <= CIRCLES[c][3]] for c, around in AROUND.items()
+    }
     assert rows_of(totals.select("circle", "ids", "kinds")) == [
         (circle, sum(ids), len({n // 50 for n in ids} - {0})) for circle, ids in inside.items()
     ]
@@ -49,7 +53,9 @@ def test_approximate_totals_err_only_near_the_rim(spark):
     totals = rows_of(approx_totals_within(circles, "circle", points, ["id"], 4_000, 300))
     assert [circle for circle, _ in totals] == list(AROUND)
     for circle, total in totals:
-        low, high = (sum(n for metres, n in AROUND[circle] if metres <= limit) for limit in (3_700, 4_300))
+        low, high = (
+            sum(n for metres, n in AROUND[circle] if metres <= limit) for limit in (3_700, 4_300)
+        )
         assert low <= total <= high
 
 
@@ -57,7 +63,9 @@ def test_clusters_equal_brute_force(either):
     random = np.random.default_rng(4)
     scattered = random.uniform(0, 0.006, (350, 2)) + (179.997, 0)
     twins = scattered + random.normal(0, 5e-5, scattered.shape)
-    spots = [((lon + 180) % 360 - 180, 2 * lat) for lon, lat in [*scattered.tolist(), *twins.tolist()]]
+    spots = [
+        ((lon + 180) % 360 - 180, 2 * lat) for lon, lat in [*scattered.tolist(), *twins.tolist()]
+    ]
     spots += [(0.0, 0.0)] * 300 + [(5.0, 0.00045 * step) for step in range(100)]
     lons, lats = np.array(spots).T
     links = np.argwhere(brute.metres(lons[:, None], lats[:, None], lons, lats) <= 50).tolist()

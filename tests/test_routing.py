@@ -16,18 +16,37 @@ NODE_SCHEMA = "node_id bigint, lon double, lat double"
 EDGE_SCHEMA = "src bigint, dst bigint, time_s bigint, length_m bigint"
 STORE_SCHEMA = "dest bigint, lon double, lat double"
 
-NODES = numbered([*((x / 100, y / 100) for y in range(SIDE) for x in range(SIDE)), (0.0, 0.0), (9.0, 9.0)])
-STORES = [(7, 0.011, 0.02), (3, 0.009, 0.02), (5, 0.01, 0.02), (1, 0.09, 0.03), (4, 0.05, 0.09), (9, 9.0, 9.1)]
+NODES = numbered(
+    [*((x / 100, y / 100) for y in range(SIDE) for x in range(SIDE)), (0.0, 0.0), (9.0, 9.0)]
+)
+STORES = [
+    (7, 0.011, 0.02),
+    (3, 0.009, 0.02),
+    (5, 0.01, 0.02),
+    (1, 0.09, 0.03),
+    (4, 0.05, 0.09),
+    (9, 9.0, 9.1),
+]
 
 
 def street_grid() -> list[tuple]:
     """Streets with many equal routes, some one-way, with a hub, twins and unusable edges."""
     random = np.random.default_rng(5)
-    blocks = [(n, n + 1) for n in range(SIDE**2) if (n + 1) % SIDE] + [(n, n + SIDE) for n in range(SIDE**2 - SIDE)]
-    streets = [way for block in blocks for way in (block, block[::-1], block) if random.random() < 0.8]
+    blocks = [(n, n + 1) for n in range(SIDE**2) if (n + 1) % SIDE] + [
+        (n, n + SIDE) for n in range(SIDE**2 - SIDE)
+    ]
+    streets = [
+        way for block in blocks for way in (block, block[::-1], block) if random.random() < 0.8
+    ]
     edges = [(*way, *random.integers(1, 3, 2).tolist()) for way in streets]
     edges += [(60, far, 6, 1) for far in range(0, SIDE**2, 7)]
-    return edges + [(3, 3, 1, 1), (3, 999, 1, 1), (3, 100, 0, 1), (3, 101, None, 1), (3, 102, 1, None)]
+    return edges + [
+        (3, 3, 1, 1),
+        (3, 999, 1, 1),
+        (3, 100, 0, 1),
+        (3, 101, None, 1),
+        (3, 102, 1, None),
+    ]
 
 
 EDGES = street_grid()
@@ -44,7 +63,11 @@ def network(cramped):
 def on_nodes(network: RoadNetwork, stores):
     placed = [(dest, ROADS.snap(lon, lat)) for dest, lon, lat in stores]
     nodes = network.nodes.withColumnRenamed("node_id", "node")
-    return table(nodes.sparkSession, "dest bigint, node bigint", placed).join(nodes, "node").checkpoint()
+    return (
+        table(nodes.sparkSession, "dest bigint, node bigint", placed)
+        .join(nodes, "node")
+        .checkpoint()
+    )
 
 
 def test_search_and_revision_equal_dijkstra(network):
@@ -68,10 +91,13 @@ def test_time_limited_search_in_lanes_equals_dijkstra(network, monkeypatch):
 def test_routes_take_the_lowest_of_equal_turns(cramped, network):
     stores = [(f"0{dest}", lon, lat) for dest, lon, lat in STORES]
     origins = [*NODES[::4], (500, None, None)]
-    routes = closest_routes(
-        *(table(cramped, POINTS, origins), "id"),
-        *(table(cramped, "shop string, lon double, lat double", stores), "shop", network, 2),
-    ).collect()
+    routes = (
+        closest_routes(
+            *(table(cramped, POINTS, origins), "id"),
+            *(table(cramped, "shop string, lon double, lat double", stores), "shop", network, 2),
+        )
+        .collect()
+    )
     labels = {(node, dest): label for node, dest, *label in ROADS.labels(stores, 2)}
     expected = []
     for origin, lon, lat in origins[:-1]:
@@ -100,7 +126,9 @@ def test_a_network_without_edges_or_stores_reaches_nothing(spark):
 def chains(cramped):
     """Three long chains and a star, with their links in no order."""
     links = [(n, n + 3) for n in range(6_000)] + [(-1, -n) for n in range(2, 3_000)]
-    return table(cramped, "a bigint, b bigint", np.random.default_rng(6).permutation(links).tolist())
+    return table(
+        cramped, "a bigint, b bigint", np.random.default_rng(6).permutation(links).tolist()
+    )
 
 
 def test_components_merge_across_tasks(chains):

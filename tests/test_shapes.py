@@ -89,15 +89,28 @@ def test_projections_match_published_examples_and_their_forward_formulas(spark,
     ]
     for system in systems.toArrow().to_pylist():
         for place in [(179.9, -45.0), (-179.2, -33.0)] if system["wkid"] > 3 else []:
-            cases.append((system["wkid"], *brute.project(system, *np.array(place)), pytest.approx(place, abs=1e-9)))
+            cases.append(
+                (
+                    system["wkid"],
+                    *brute.project(system, *np.array(place)),
+                    pytest.approx(place, abs=1e-9),
+                )
+            )
     converted = to_wgs84(parsed(spark, [shape(wkid, x=x, y=y) for wkid, x, y, _ in cases]), systems)
     positions = rows_of(converted.selectExpr("id", "parts[0][0].lon", "parts[0][0].lat"))
     assert [row[1:] for row in positions] == [case[3] for case in cases]
 
 
 def test_one_bad_id_refuses_its_layer(spark):
-    layers = {"a": ["07", "7"], "b": ["1", "1", "1"], "c": ["1", "1", "", "", None], "d": ["1\n", "½", "-1", ""]}
-    rows = table(spark, "layer string, id string", [(name, n) for name, ids in layers.items() for n in ids])
+    layers = {
+        "a": ["07", "7"],
+        "b": ["1", "1", "1"],
+        "c": ["1", "1", "", "", None],
+        "d": ["1\n", "½", "-1", ""],
+    }
+    rows = table(
+        spark, "layer string, id string", [(name, n) for name, ids in layers.items() for n in ids]
+    )
     assert rows_of(report_ids(rows, "id", "layer")) == [
         ("a", 2, 0, 0, 0, "ok"),
         ("b", 3, 0, 0, 2, "repeated"),
@@ -109,9 +122,20 @@ def test_one_bad_id_refuses_its_layer(spark):
 @pytest.fixture
 def rivals(spark):
     point = shape(x=1, y=2)
-    rows = [("007", point), ("8", point), ("8", "?"), (" 9", point), (None, point), ("10", shape(77, x=1, y=2))]
+    rows = [
+        ("007", point),
+        ("8", point),
+        ("8", "?"),
+        (" 9", point),
+        (None, point),
+        ("10", shape(77, x=1, y=2)),
+    ]
     rows.append(("11", shape(paths=[[[0, 0], [0, 1]]])))
-    return Layer(table(spark, "key string, shape_json string", rows).selectExpr("*", "'Rival' AS kind"), "key", "kind")
+    return Layer(
+        table(spark, "key string, shape_json string", rows).selectExpr("*", "'Rival' AS kind"),
+        "key",
+        "kind",
+    )
 
 
 def test_bad_rows_are_quarantined_with_a_reason(rivals, systems, tmp_path):
@@ -119,7 +143,10 @@ def test_bad_rows_are_quarantined_with_a_reason(rivals, systems, tmp_path):
     assert [row.asDict() for row in exported[COMPETITION].collect()] == [
         {"comp_dest_id": "007", "comp_brand_name": "Rival", "lon": 1, "lat": 2}
     ]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["export_quarantine", "location_competition"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [
+        "export_quarantine",
+        "location_competition",
+    ]
     assert sorted(pq.read_table(tmp_path / "export_quarantine")["reason"].to_pylist()) == [
         *("missing_id", "non_numeric_id", "repeated_id", "unknown_wkid", "unreadable", "wrong_kind")
     ]

@@ -11,15 +11,25 @@ def test_greedy_picks_are_exact_however_short_the_shortlist(spark):
     random = np.random.default_rng(2)
     weights = random.integers(0, 3, 60).tolist()
     reach = {
-        region: {site: set(range(start, start + 9)) for site, start in enumerate(random.integers(0, 50, sites).tolist())}
+        region: {
+            site: set(range(start, start + 9))
+            for site, start in enumerate(random.integers(0, 50, sites).tolist())
+        }
         for region, sites in (("large", 25), ("small", 2))
     }
-    rows = [(r, site, p, weights[p]) for r, sites in reach.items() for site, points in sites.items() for p in points]
+    rows = [
+        (r, site, p, weights[p])
+        for r, sites in reach.items()
+        for site, points in sites.items()
+        for p in points
+    ]
     expected = []
     for region, sites in reach.items():
         served = set()
         for pick_no in range(1, 5):
-            loss, site = min((-sum(weights[p] for p in points - served), s) for s, points in sites.items())
+            loss, site = min(
+                (-sum(weights[p] for p in points - served), s) for s, points in sites.items()
+            )
             served |= sites[site]
             expected += [(region, pick_no, site, -loss)] if loss else []
     cover = table(spark, "region string, site bigint, point bigint, weight bigint", rows)
@@ -28,18 +38,43 @@ def test_greedy_picks_are_exact_however_short_the_shortlist(spark):
 
 
 def test_a_site_captures_only_what_it_is_strictly_nearest_to(spark):
-    residents = table(spark, "lon double, lat double, population bigint", [(0.0, 0.0, 1), (0.5, 0.0, 10), (0.5, 0.0, None)])
-    sites = table(spark, "site_id bigint, lon double, lat double", [(1, 0.25, 0.0), (2, 0.25, 0.0), (3, 1.0, 0.0)])
+    residents = table(
+        spark,
+        "lon double, lat double, population bigint",
+        [(0.0, 0.0, 1), (0.5, 0.0, 10), (0.5, 0.0, None)],
+    )
+    sites = table(
+        spark,
+        "site_id bigint, lon double, lat double",
+        [(1, 0.25, 0.0), (2, 0.25, 0.0), (3, 1.0, 0.0)],
+    )
     store, rival = table(spark, POINTS, [(1, -1.0, 0.0)]), table(spark, POINTS, [(1, 1.0, 0.0)])
-    assert rows_of(captured_residents(sites, residents, store, rival)) == [(1, 3, 1, 10), (2, 3, 1, 10), (3, 0, 0, 0)]
+    assert rows_of(captured_residents(sites, residents, store, rival)) == [
+        (1, 3, 1, 10),
+        (2, 3, 1, 10),
+        (3, 0, 0, 0),
+    ]
     nobody = table(spark, POINTS, [])
-    assert rows_of(captured_residents(sites, residents, nobody, nobody)) == [(n, 3, 0, 11) for n in (1, 2, 3)]
+    assert rows_of(captured_residents(sites, residents, nobody, nobody)) == [
+        (n, 3, 0, 11) for n in (1, 2, 3)
+    ]
 
 
 def test_similarity_ignores_features_that_do_not_vary(spark):
-    stores = table(spark, "store int, a double, b double", [(3, 0.0, 0.1), (2, 6.0, 0.1), (1, 3.0, None)])
-    sites = table(spark, "site int, a double, b double", [(1, 3.0, 9.0), (2, 1.0, 9.0), (3, None, 9.0)])
-    similar = most_similar(sites, stores, "store", ["a", "b"], 5).select("site", "dest_rank", "store", "gap")
-    assert rows_of(similar) == [(1, 1, 2, 1), (1, 2, 3, 1), (2, 1, 3, 0.333333), (2, 2, 2, 1.666667)]
+    stores = table(
+        spark, "store int, a double, b double", [(3, 0.0, 0.1), (2, 6.0, 0.1), (1, 3.0, None)]
+    )
+    sites = table(
+        spark, "site int, a double, b double", [(1, 3.0, 9.0), (2, 1.0, 9.0), (3, None, 9.0)]
+    )
+    similar = most_similar(sites, stores, "store", ["a", "b"], 5).select(
+        "site", "dest_rank", "store", "gap"
+    )
+    assert rows_of(similar) == [
+        (1, 1, 2, 1),
+        (1, 2, 3, 1),
+        (2, 1, 3, 0.333333),
+        (2, 2, 2, 1.666667),
+    ]
     with pytest.raises(ValueError):
         most_similar(sites, stores, "store", ["a", "b"], 0)

@@ -68,10 +68,14 @@ def test_store_states_survive_a_stop(deliver, tmp_path):
 
 def test_refreshed_features_equal_a_rebuild(spark, deliver, tmp_path):
     origins = [(str(step), step / 2, 0.1) for step in range(12)]
-    inputs = table(spark, "origin_id string, lon double, lat double", origins), table(spark, STORE_SCHEMA, STORES)
+    inputs = table(spark, "origin_id string, lon double, lat double", origins), table(
+        spark, STORE_SCHEMA, STORES
+    )
 
     def refresh(changes) -> dict:
-        features = refresh_nearest_stores(deliver("store_changes", changes), *inputs, str(tmp_path), 2)
+        features = refresh_nearest_stores(
+            deliver("store_changes", changes), *inputs, str(tmp_path), 2
+        )
         return {row["origin_id"]: list(map(tuple, row["nearest"])) for row in features.collect()}
 
     def rebuilt(stores) -> dict:
@@ -87,13 +91,19 @@ def test_daily_totals_count_each_timely_visit_once(spark, deliver, tmp_path):
     def visit(visit_id, lon, spend, at_hour, delay=timedelta(0)):
         return visit_id, None, 1, lon, 0.5, spend, hour(at_hour), hour(at_hour) + delay
 
-    counties = table(spark, f"county_id string, rings {RINGS_TYPE}", [("a", [box(0, 0, 1, 1)]), ("b", [box(1, 0, 2, 1)])])
+    counties = table(
+        spark,
+        f"county_id string, rings {RINGS_TYPE}",
+        [("a", [box(0, 0, 1, 1)]), ("b", [box(1, 0, 2, 1)])],
+    )
     late = visit(3, 0.5, 7, 0, timedelta(hours=72, microseconds=1))
     first = [visit(1, 0.5, 100, 23), visit(2, 1.0, None, 2_400), late, visit(4, None, 7, 0)]
     with stopping_after_a_write():
         track_daily_visits(deliver("store_visits", first), counties, str(tmp_path), 72)
     later = [*first, visit(5, 0.5, -30, 0, timedelta(hours=72)), visit(6, 0.5, 1, 24)]
-    assert rows_of(track_daily_visits(deliver("store_visits", later), counties, str(tmp_path), 72)) == [
+    assert rows_of(
+        track_daily_visits(deliver("store_visits", later), counties, str(tmp_path), 72)
+    ) == [
         ("a", date(2025, 1, 1), 2, 70),
         ("a", date(2025, 1, 2), 1, 1),
         ("b", date(2025, 4, 11), 1, 0),
