@@ -60,7 +60,7 @@ def _may_overlap(pieces: np.ndarray, outline: np.ndarray) -> np.ndarray:
 
 
 def _x_at(edges: np.ndarray, y: np.ndarray) -> np.ndarray:
-    x1, y1, x2, y2 = edges[:, :4].T
+    x1, y1, x2, y2 = (edges[:, field] for field in (X1, Y1, X2, Y2))
     return x1 + (x2 - x1) * ((y - y1) / (y2 - y1))
 
 

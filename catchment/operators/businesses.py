@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.codes import CODE_DIGITS
 from catchment.functions.sql import all_quoted
+from catchment.operators.joins import having_key_in, look_up
 from catchment.sources.workspace import checkpoint
 
 # A brand with no more codes and names than this becomes a filter that reaches the Parquet scan.
@@ -68,6 +69,7 @@ def count_competitors_by_chain(businesses: DataFrame, min_outlets: int) -> DataF
     "either code" follows from inclusion and exclusion. ``businesses`` has no repeated rows.
     """
     tally = checkpoint(businesses.groupBy("coname", "naics", "sic").agg(F.expr("count(*) AS n")))
+    tally = tally.selectExpr("coname", "'NAICS ' || naics AS naics", "'SIC ' || sic AS sic", "n")
     chains = (
         tally.where("coname != ''")
         .groupBy("coname")
@@ -78,17 +80,14 @@ def count_competitors_by_chain(businesses: DataFrame, min_outlets: int) -> DataF
         )
         .where(f"outlets >= {min_outlets}")
     )
-    chain_rows = tally.join(chains, "coname", "left_semi")
-    by_pair = tally.groupBy("naics", "sic").agg(F.expr("sum(n) AS n"))
-    codes = {code: chain_rows.select("coname", code).distinct() for code in ("naics", "sic")}
-
-    on_both = codes["naics"].join(by_pair, "naics").join(codes["sic"], ["coname", "sic"])
-    terms = on_both.selectExpr("coname", "-n AS on_any", "n AS on_both")
-    for code, chain_codes in codes.items():
-        by_code = by_pair.groupBy(code).agg(F.expr("sum(n) AS n"))
-        terms = terms.union(chain_codes.join(by_code, code).selectExpr("coname", "n", "0L"))
-    matched = terms.groupBy("coname").agg(
-        F.expr("sum(on_any) AS on_any"), F.expr("sum(on_both) AS on_both")
+    uses = tally.selectExpr("coname", "n", "explode(array_compact(array(naics, sic))) AS code")
+    codes = checkpoint(having_key_in(uses, chains, ["coname"]).select("coname", "code").distinct())
+    on_each = look_up(codes, uses.groupBy("code").agg(F.expr("sum(n) AS n")), ["code"])
+    matched = (
+        on_each.selectExpr("coname", "n AS on_any", "0L AS on_both")
+        .union(_on_both_codes(tally, codes).selectExpr("coname", "-n", "n"))
+        .groupBy("coname")
+        .agg(F.expr("sum(on_any) AS on_any"), F.expr("sum(on_both) AS on_both"))
     )
     return chains.join(matched, "coname", "left").selectExpr(
         "coname",
@@ -96,3 +95,23 @@ def count_competitors_by_chain(businesses: DataFrame, min_outlets: int) -> DataF
         "coalesce(on_any, 0) - own_any AS competitors_any",
         "coalesce(on_both, 0) - own_both AS competitors_both",
     )
+
+
+def _on_both_codes(tally: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each chain with the count ``n`` of every pair of codes of which it has both.
+
+    A pair is offered only to the chains of its rarer code. Otherwise every misspelt partner of a
+    popular code would be paired with all of that code's chains.
+    """
+    pairs = tally.dropna(subset=["naics", "sic"]).groupBy("naics", "sic").agg(F.expr("sum(n) AS n"))
+    popularity = codes.groupBy("code").count()
+    for code in ("naics", "sic"):
+        pairs = look_up(pairs, popularity.toDF(code, f"{code}_chains"), [code], "inner")
+    by_rarer_code = pairs.selectExpr(
+        "n",
+        "if(naics_chains <= sic_chains, naics, sic) AS code",
+        "if(naics_chains <= sic_chains, sic, naics) AS other",
+    )
+    return by_rarer_code.join(codes, "code").join(
+        codes.toDF("coname", "other"), ["coname", "other"]
+    )

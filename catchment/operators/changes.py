@@ -107,26 +107,24 @@ def site_history(stores: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def revise_nearest(saved: DataFrame, stores: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+def revise_nearest(
+    saved: DataFrame, stores: DataFrame, changed: DataFrame, k: int, id_col: str = "store_id"
+) -> DataFrame:
     """Bring saved ``nearest`` lists up to date, and add whether each has ``changed``.
 
-    ``stores`` are the stores as they are now, and ``changed`` lists every ``store_id`` that has
+    ``stores`` are the destinations as they are now, and ``changed`` lists every id that has
     opened, moved or closed since. Only places whose list names one of those are searched afresh.
     All others can only gain a store, so they are compared with the changed stores alone.
     """
     columns = all_quoted(name for name in saved.columns if name != "nearest")
-    listed = saved.selectExpr("lon", "lat", "explode(nearest.store_id) AS store_id")
-    stale = (
-        having_key_in(listed, changed, ["store_id"])
-        .selectExpr("lon", "lat", "true AS _stale")
-        .distinct()
-    )
-    marked = look_up(saved.withColumnRenamed("nearest", "_saved"), stale, ["lon", "lat"])
+    listed = saved.selectExpr("lon", "lat", "inline(nearest)")
+    stale = having_key_in(listed, changed, [id_col]).selectExpr("lon", "lat", "true AS _stale")
+    marked = look_up(saved.withColumnRenamed("nearest", "_saved"), stale.distinct(), ["lon", "lat"])
     everywhere, new_sites = concurrently(
         saved.sparkSession,
         [
-            lambda: PointIndex(stores, "store_id", k),
-            lambda: PointIndex(having_key_in(stores, changed, ["store_id"]), "store_id", k),
+            lambda: PointIndex(stores, id_col, k),
+            lambda: PointIndex(having_key_in(stores, changed, [id_col]), id_col, k),
         ],
     )
     merged = f"slice(sort_array(concat(_saved, nearest)), 1, {k})"

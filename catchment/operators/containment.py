@@ -3,11 +3,14 @@
 Each polygon is cut into cells of a size that suits its extent and detail. Cells outside it are
 dropped, cells inside it match without a test, and cells on its outline keep only the edges that
 a ray from the cell can meet. A state therefore costs a point no more than a block group does,
-and its points spread over many join keys. Adaptive execution splits a crowded cell.
+and its points spread over many join keys. Cell sizes that few polygons use are broadcast, and the
+others are joined by a shuffle, in which adaptive execution splits a crowded cell.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -17,7 +20,7 @@ from catchment.functions import polygons as shapes
 from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, cell_key
 from catchment.operators.features import POINT, POLYGON, centres, require_kind
-from catchment.session import broadcast_if_small, task_count
+from catchment.session import BROADCAST_ROWS, task_count
 from catchment.sources.workspace import checkpoint_observing
 
 Boundary = Literal["closed", "half_open"]
@@ -44,13 +47,16 @@ class PolygonIndex:
             .repartition(task_count(polygons.sparkSession))
             .selectExpr("*", f"{level} AS _level")
         )
-        cells, seen = checkpoint_observing(
-            self._cut(levelled),
-            levels="collect_set(_level)",
-            edges="coalesce(sum(array_size(_edges)), 0)",
-        )
-        self._levels = sorted(seen["levels"]) or [_COARSEST_LEVEL]
-        self._cells = broadcast_if_small(cells.drop("_level"), seen["rows"] + seen["edges"])
+        levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
+        sizes = (f"sum(if(_level = {n}, 1 + coalesce(array_size(_edges), 0), 0))" for n in levels)
+        cells, seen = checkpoint_observing(self._cut(levelled), sizes=f"array({', '.join(sizes)})")
+
+        room, levels_by_join = BROADCAST_ROWS.of(polygons.sparkSession), defaultdict(list)
+        for size, n in sorted((size, n) for size, n in zip(seen["sizes"], levels) if size):
+            room -= size
+            levels_by_join["broadcast" if room >= 0 else "merge"].append(n)
+        self._cells = cells
+        self._levels_by_join = levels_by_join or {"broadcast": [_COARSEST_LEVEL]}
 
     def _cut(self, levelled: DataFrame) -> DataFrame:
         def line(extreme: str, axis: str, most: int) -> str:
@@ -113,16 +119,20 @@ class PolygonIndex:
     def _match(self, points: DataFrame, boundary: Boundary, how: str) -> DataFrame:
         if boundary not in _TESTS:
             raise ValueError(f"The boundary must be one of {list(_TESTS)}, not {boundary!r}.")
-        probes = ", ".join(
-            cell_key(str(level), f"floor(lat / {4.0**level}D)", f"floor(lon / {4.0**level}D)")
-            for level in self._levels
-        )
         # Besides saving work, the box names lon and lat outside a lambda. Spark 4.1 can otherwise
         # overlook them and push the test down to the cells.
         in_box = "_west <= lon AND lon <= _east AND _south <= lat AND lat <= _north"
         inside = f"_probe = _cell AND (_edges IS NULL OR {in_box} AND {_TESTS[boundary]('_edges')})"
-        probing = points.where(located()).selectExpr("*", f"explode(array({probes})) AS _probe")
-        return probing.join(self._cells, F.expr(inside), how)
+        matches = []
+        for strategy, levels in self._levels_by_join.items():
+            probes = ", ".join(
+                cell_key(str(n), f"floor(lat / {4.0**n}D)", f"floor(lon / {4.0**n}D)")
+                for n in levels
+            )
+            probing = points.where(located()).selectExpr("*", f"explode(array({probes})) AS _probe")
+            cells = self._cells.where(f"_level IN ({', '.join(map(str, levels))})").hint(strategy)
+            matches.append(probing.join(cells, F.expr(inside), how))
+        return reduce(DataFrame.union, matches)
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, boundary: Boundary) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from catchment.functions.sphere import EARTH_RADIUS_M, cartesian, located
 from catchment.functions.sql import all_quoted, once, quoted
 from catchment.kernels.arrays import chunks, list_array
-from catchment.kernels.neighbours import RANGE_SCALE, Search, Targets
+from catchment.kernels.neighbours import PLACES_AT_ONCE, RANGE_SCALE, Search, Targets
 from catchment.operators.joins import look_up
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
@@ -90,6 +90,7 @@ class PointIndex:
             columns += [f"bigint({eligible.first}) AS _first", f"bigint({eligible.last}) AS _last"]
         targets = targets.where(self._has_position).selectExpr(*columns)
 
+        # One row more than may be broadcast tells the two plans apart. Both use all targets.
         most = BROADCAST_ROWS.of(spark)
         head = targets.limit(most + 1).toArrow()
         self._few = Targets(self._search, head) if len(head) <= most else None
@@ -116,11 +117,12 @@ class PointIndex:
         ]
 
     def _search_broadcast(self, places: DataFrame) -> DataFrame:
+        """The targets travel in the function's closure, which Spark broadcasts."""
         search, targets = self._search, self._few
         kept = [field for field in places.schema if field.name not in search.axes]
 
         def search_partition(batches):
-            for chunk in chunks(batches, 1):
+            for chunk in chunks(batches, PLACES_AT_ONCE):
                 found = chunk.append_column("nearest", targets.nearest(chunk)[0])
                 yield from found.drop_columns(list(search.axes)).to_batches()
 
@@ -146,8 +148,7 @@ class PointIndex:
         if search.ranged:
             lows.append(f"_first * {RANGE_SCALE}D")
             highs.append(f"_last * {RANGE_SCALE}D")
-        boxes = self._tiling.boxes(self._tiles, lows, highs)
-        self._boxes = targets.sparkSession.sparkContext.broadcast(boxes)
+        self._boxes = self._tiling.boxes(self._tiles, lows, highs)
 
     def _search_tiles(self, places: DataFrame) -> DataFrame:
         search, boxes = self._search, self._boxes
@@ -156,7 +157,7 @@ class PointIndex:
         def search_home(key, own: pa.Table, targets: pa.Table) -> pa.Table:
             nearest, kth = Targets(search, targets).nearest(own)
             points = search.coordinates(own, "_at")
-            hits = boxes.value.in_reach(points, search.worth_looking(kth))
+            hits = boxes.in_reach(points, search.worth_looking(kth))
             place, tile = hits[:, hits[1] != key[0].as_py()]
             by_place = pa.array(tile[np.argsort(place)], pa.int32())
             others = list_array(np.bincount(place, minlength=len(own)), by_place)

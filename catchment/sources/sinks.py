@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 GEOMETRY_COLUMNS = ("lon", "lat", "rings", "paths")
 
 
-def write_table(
-    table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Save a table, with any geometry it has, as Parquet in ``folder/name`` and read it back."""
     path = f"{folder}/{name}"
-    table.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    table.write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

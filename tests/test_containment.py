@@ -12,6 +12,7 @@ from catchment.operators.containment import (
     select_by_centre,
 )
 from catchment.operators.features import measure_polygons, standard_geography
+from catchment.session import BROADCAST_ROWS
 from tests import brute
 from tests.support import POINTS, POLYGONS, box, numbered, rows_of, table, vertices
 
@@ -28,7 +29,10 @@ def jagged_ring(corners: int) -> list[tuple]:
     return [*map(tuple, ring.tolist()), tuple(ring[0].tolist())]
 
 
-def test_join_equals_exact_geometry(either):
+@pytest.mark.parametrize("broadcast_rows", [0, 500, 10**6])
+def test_join_equals_exact_geometry(spark, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, broadcast_rows)
     polygons = [
         LAKE_LAND,
         [box(4, 4, 6, 6)],
@@ -45,9 +49,9 @@ def test_join_equals_exact_geometry(either):
     points = [(x / 2, y / 2) for x in range(-5, 26) for y in range(-5, 26)]
     points += map(tuple, [*star.tolist(), *((star[1:] + star[:-1]) / 2).tolist()])
     points += [(180.0, -45.5), (-180.0, -45.5), (0.0, -45.5), (7.0, 90.0), *brute.UNUSABLE]
-    index = PolygonIndex(table(either, POLYGONS, enumerate(polygons)))
+    index = PolygonIndex(table(session, POLYGONS, enumerate(polygons)))
     for boundary, inside in (("closed", brute.covers), ("half_open", brute.holds)):
-        joined = index.join(table(either, POINTS, numbered(points)), boundary)
+        joined = index.join(table(session, POINTS, numbered(points)), boundary)
         assert rows_of(joined.select("id", "area")) == [
             (number, area)
             for number, point in enumerate(points)

@@ -44,14 +44,16 @@ def test_a_hot_key_and_a_crowded_cell_are_split_among_tasks(spark, plan_of):
     session = spark.newSession()
     session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 100)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     points = session.range(0, 60_000, 1, 8).selectExpr(
-        "id", "if(id < 40000, 0.5D, sin(id)) AS lon", "if(id < 40000, 0.5D, cos(id)) AS lat"
+        "id", "if(id < 20000, 0.5D, sin(id)) AS lon", "if(id < 20000, 0.5D, cos(id)) AS lat"
     )
+    keyed = points.selectExpr("id", "floor(lon * 1e6) AS key")
     squares = [[box(x / 4, y / 4, x / 4 + 0.25, y / 4 + 0.25)] for x in range(4) for y in range(4)]
     for joined in (
-        look_up(points, points.groupBy("lon").count(), ["lon"]),
+        look_up(keyed, keyed.groupBy("key").count(), ["key"]),
         points_in_polygons(points, table(session, POLYGONS, enumerate(squares)), "half_open"),
     ):
         joined.toArrow()
