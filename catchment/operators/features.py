@@ -50,7 +50,9 @@ def polygon_edges(polygons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return polygons.selectExpr(
         *kept, f"{first}.lon AS x0", f"{first}.lat AS y0", "explode_outer(rings) AS _ring"
     ).selectExpr(
-        *(*kept, "x0", "y0"),
+        *kept,
+        "x0",
+        "y0",
         f"inline_outer(arrays_zip({', '.join(starts + ends)})) AS (x1, y1, x2, y2)",
     )
 

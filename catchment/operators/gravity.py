@@ -75,7 +75,10 @@ def fit_powers(
         group,
         f"{USUAL_SIZE_POWER}D AS size_power",
         f"{USUAL_DISTANCE_POWER}D AS distance_power",
-        *("0D AS size_step", "0D AS distance_step", "double('-inf') AS best", "false AS done"),
+        "0D AS size_step",
+        "0D AS distance_step",
+        "double('-inf') AS best",
+        "false AS done",
     )
     state, seen = checkpoint_observing(state, moving="count_if(NOT done)")
     finished = state.where("done")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from catchment.functions.sphere import EARTH_RADIUS_M, cartesian, located
@@ -163,7 +164,7 @@ class PointIndex:
             others = list_array(np.bincount(place, minlength=len(own)), by_place)
             return own.append_column("nearest", nearest).append_column("_others", others)
 
-        def search_away(own: pa.Table, targets: pa.Table) -> pa.Table:
+        def search_away(key, own: pa.Table, targets: pa.Table) -> pa.Table:
             return own.append_column("nearest", Targets(search, targets).nearest(own)[0])
 
         home_tile = self._tiling.tile_of(self._tiling_axes("_at"))
@@ -201,11 +202,15 @@ class PointIndex:
         copies = self._tiles.join(salts, "_tile").selectExpr(
             "*", "explode(sequence(0L, _salts - 1)) AS _salt"
         )
-        return (
-            salted.groupBy("_tile", "_salt")
-            .cogroup(copies.groupBy("_tile", "_salt"))
-            .applyInArrow(kernel, StructType([*salted.schema, self._nearest, *added]))
-        )
+        schema = StructType([*salted.schema, self._nearest, *added])
+        # Timestamps arrive in the session's time zone, but must go back in UTC.
+        expected = to_arrow_schema(schema)
+
+        def search_tile(key, own: pa.Table, targets: pa.Table) -> pa.Table:
+            return kernel(key, own, targets).select(expected.names).cast(expected)
+
+        tiles = salted.groupBy("_tile", "_salt").cogroup(copies.groupBy("_tile", "_salt"))
+        return tiles.applyInArrow(search_tile, schema)
 
 
 def with_nearest(

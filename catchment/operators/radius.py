@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
 from catchment.functions.sql import all_quoted, cell_key, once, quoted
 from catchment.operators.joins import look_up
+from catchment.session import broadcast_if_small
 from catchment.sources.workspace import checkpoint_observing
 
 # A cell of level n is 4 ** n metres high.
@@ -116,37 +117,44 @@ def totals_within(
     measures: Mapping[str, str],
     radii: Sequence[int] | None = None,
     distinct: Mapping[str, str] | None = None,
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """Total the points around each located centre, without pairing it with all of them.
 
     There is one circle for each of ``radii``, or one of the centre's own ``radius_m``. Each gets
     the sum of every expression in ``measures`` and the number of different values of every column
-    in ``distinct``, all 0 if it is empty. A cell wholly inside a circle adds its ready-made
-    totals; only the cells on the rim are measured point by point.
+    in ``distinct``, all 0 if it is empty. Points must agree with the centre in the ``on`` columns.
+    A cell wholly inside a circle adds its ready-made totals; only the cells on the rim are
+    measured point by point.
     """
     distinct = distinct or {}
-    counted, names = list(distinct.values()), all_quoted(measures)
+    kept, names, circle = [*on, *distinct.values()], all_quoted(measures), [*_CIRCLE, *on]
     sums = [F.expr(f"sum({name}) AS {name}") for name in names]
     circles, levels = _levelled(centres, radii, _TOTALLING_CELLS)
 
     spots = (
         points.where(located())
-        .groupBy("lon", "lat", *counted)
+        .groupBy("lon", "lat", *kept)
         .agg(*(F.expr(f"sum({value}) AS {quoted(name)}") for name, value in measures.items()))
         .selectExpr("*", _point_cells(levels))
     )
-    whole_cells = spots.groupBy("_cell", *counted).agg(*sums).selectExpr("*", "true AS _whole")
+    whole_cells = spots.groupBy("_cell", *kept).agg(*sums).selectExpr("*", "true AS _whole")
     offered = spots.selectExpr("*", "false AS _whole").unionByName(
         whole_cells, allowMissingColumns=True
     )
+    # A circle becomes some hundred cells, which Spark's own size estimate does not foresee.
+    different, seen = checkpoint_observing(
+        circles.select(*circle, "_level").distinct(),
+        cells="coalesce(sum(pow(2 * radius_m / pow(4, _level) + 2, 2)), 0)",
+    )
     totals = (
-        _classified_cells(circles.select(*_CIRCLE, "_level").distinct())
-        .join(offered, ["_cell", "_whole"])
+        broadcast_if_small(_classified_cells(different), seen["cells"])
+        .join(offered, ["_cell", "_whole", *on])
         .where(f"_whole OR {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m")
-        .groupBy(F.expr("_lon AS lon"), F.expr("_lat AS lat"), "radius_m")
+        .groupBy(F.expr("_lon AS lon"), F.expr("_lat AS lat"), "radius_m", *on)
         .agg(*sums, *(F.count_distinct(column).alias(name) for name, column in distinct.items()))
     )
-    return look_up(circles, totals, _CIRCLE).selectExpr(
+    return look_up(circles, totals, circle).selectExpr(
         *all_quoted(name for name in circles.columns if name != "_level"),
         *(f"coalesce({name}, 0) AS {name}" for name in [*names, *all_quoted(distinct)]),
     )
@@ -157,17 +165,12 @@ def _classified_cells(circles: DataFrame) -> DataFrame:
     south, north = "(_y * _height - 90)", "least(90, (_y + 1) * _height - 90)"
     widest = f"cos(radians(greatest(0, {south}, -{north})))"
     middle = ("(_x + 0.5D) * 360 / _columns - 180", f"({south} + {north}) / 2")
+    spread = f"hypot(_height, {widest} * 360 / _columns) / 2 * {_METRES_PER_DEGREE}D"
     return (
         _circle_cells(circles)
-        .selectExpr(
-            "*",
-            once(
-                _gap=distance_m("_lon", "_lat", *middle),
-                _spread=f"hypot(_height, {widest} * 360 / _columns) / 2 * {_METRES_PER_DEGREE}D",
-            ),
-        )
+        .selectExpr("*", once(_gap=distance_m("_lon", "_lat", *middle), _spread=spread))
         .where("_gap - _spread - 1 <= radius_m")
-        .selectExpr("_lon", "_lat", "radius_m", "_cell", "_gap + _spread + 1 <= radius_m AS _whole")
+        .selectExpr("*", "_gap + _spread + 1 <= radius_m AS _whole")
     )
 
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import look_up
+from catchment.kernels.cover import pick_from_shortlist
+from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.nearest import with_nearest
-from catchment.operators.radius import pairs_within
+from catchment.operators.radius import pairs_within, totals_within
 from catchment.operators.ranking import ranked_rows, require_count, top_k
+from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint, checkpoint_observing, write_scratch
 
 SHORTLIST = 256
 _GAP_DECIMALS = 6
+_SPOT = ["region", "lon", "lat"]
 
 
 def captured_residents(
@@ -35,7 +38,10 @@ def captured_residents(
         spots = spots.selectExpr("* EXCEPT (nearest)", f"get(nearest, 0).distance_m AS {column}")
     around_the_world_m = 21_000_000
     circles = spots.selectExpr(
-        *("lon", "lat", "points", "population"),
+        "lon",
+        "lat",
+        "points",
+        "population",
         f"least(own_m, rival_m, {around_the_world_m}) - 1 AS radius_m",
         "coalesce(own_m = least(own_m, rival_m), false) AS is_own",
     )
@@ -61,15 +67,14 @@ def most_similar(
     among the examples. Features that do not vary, and rows with a null feature, are left out.
     """
     places, examples = places.dropna(subset=features), examples.dropna(subset=features)
-    deviations = (
-        examples.selectExpr(
-            *(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in features)
-        )
-        .first()
+    # Means of equal values may differ in their last digits, which is no variation.
+    spreads = (
+        f"if(max({name}) - min({name}) > 1e-12 * max(abs({name})), stddev_pop({name}), NULL)"
+        for name in features
     )
     scaled = [
         f"{name} / {deviation!r}D * 1e{_GAP_DECIMALS}"
-        for name, deviation in zip(features, deviations)
+        for name, deviation in zip(features, examples.selectExpr(*spreads).first())
         if deviation
     ]
     nearest = with_nearest(places, examples, example_id, k, features=scaled or ["0D"])
@@ -78,73 +83,60 @@ def most_similar(
     )
 
 
-def greedy_cover(cover: DataFrame, picks: int, shortlist: int = SHORTLIST) -> DataFrame:
-    """In each ``region``, pick sites one after another for the greatest ``gain`` in covered weight.
+def greedy_cover(
+    sites: DataFrame, demand: DataFrame, reach_m: int, picks: int, shortlist: int = SHORTLIST
+) -> DataFrame:
+    """In each ``region``, pick sites one after another for the greatest ``gain`` in covered demand.
 
-    ``cover`` pairs each integer ``site`` with every ``point`` that it covers and that point's
-    ``weight``. Ties go to the lower site, and picking ends when nothing is gained.
+    Each integer ``site`` covers the ``weight`` of the region's demand within ``reach_m``. Demand
+    has one row per region and spot. Ties go to the lower site; picking ends when nothing is gained.
 
     No region is ever gathered in one task. A pass shortlists each region's best sites and totals
-    its points by the shortlisted sites that cover them, which is a bounded table. Gains only
-    fall, so picks from the shortlist are exact as long as they beat the best site left off it.
-    Where they stop doing so, the next pass draws up a new shortlist.
+    its demand by the shortlisted sites that cover it, which is a bounded table. Gains only fall,
+    so picks from the shortlist are exact as long as they beat the best site left off it. Where
+    they stop doing so, the next pass draws up a new shortlist. Every pass makes a pick.
     """
     require_count(picks)
-    region_type = cover.schema["region"].dataType.simpleString()
+    region_type = sites.schema["region"].dataType.simpleString()
     schema = f"region {region_type}, pick_no int, site bigint, gain bigint, cut_short boolean"
-    cover, chosen = cover.where("weight > 0").selectExpr("*", "0 AS made"), None
+    # Of the sites on one spot, only the lowest can ever be picked.
+    sites = sites.groupBy(*_SPOT).agg(F.expr("min(site) AS site"), F.expr("0 AS made"))
+    demand, chosen = demand.where("weight > 0").select(*_SPOT, "weight"), None
 
     def pick(patches: pa.Table) -> pa.Table:
-        covering = patches["sites"].combine_chunks()
-        patch = covering.value_parent_indices().to_numpy()
-        sites, site = np.unique(covering.flatten().to_numpy(), return_inverse=True)
-        left_off = set(site[patches["left_off"].to_numpy()[patch]])
-        weight, made = patches["weight"].to_numpy().copy(), patches["made"][0].as_py()
-        taken, gains, cut_short = [], [], False
-        while made + len(taken) < picks and weight.any() and not cut_short:
-            gain = np.zeros(len(sites), np.int64)
-            np.add.at(gain, site, weight[patch])
-            best = gain.argmax()
-            cut_short = best in left_off
-            if not cut_short:
-                taken.append(sites[best])
-                gains.append(gain[best])
-                weight[patch[site == best]] = 0
-        return pa.table(
-            {
-                "region": pa.repeat(patches["region"][0], len(taken)),
-                "pick_no": np.arange(made + 1, made + len(taken) + 1, dtype=np.int32),
-                "site": taken,
-                "gain": gains,
-                "cut_short": [cut_short] * len(taken),
-            }
-        )
+        return pick_from_shortlist(patches, picks)
 
     while True:
-        cover, _ = write_scratch(cover)
+        (sites, _), (demand, _) = concurrently(
+            sites.sparkSession, [partial(write_scratch, sites), partial(write_scratch, demand)]
+        )
+        patches = _shortlisted_patches(sites, demand, reach_m, shortlist)
         new, seen = checkpoint_observing(
-            _shortlisted_patches(cover, shortlist).groupBy("region").applyInArrow(pick, schema),
-            unfinished="count_if(cut_short)",
+            patches.groupBy("region").applyInArrow(pick, schema), unfinished="count_if(cut_short)"
         )
         chosen = new if chosen is None else chosen.union(new)
         if not seen["unfinished"]:
             return chosen.drop("cut_short")
+        picked = having_key_in(sites, new, ["region", "site"])
+        served = pairs_within(picked, demand, reach_m, on=["region"])
         progress = new.where("cut_short").groupBy("region").agg(F.expr("max(pick_no) AS made"))
-        served = cover.join(new, ["region", "site"], "left_semi").select("region", "point")
-        unfinished = look_up(cover.drop("made"), progress, ["region"], "inner")
-        cover = unfinished.join(served, ["region", "point"], "left_anti")
+        sites = look_up(sites.drop("made"), progress, ["region"], "inner")
+        demand = having_key_in(demand, progress, ["region"]).join(served, _SPOT, "left_anti")
 
 
-def _shortlisted_patches(cover: DataFrame, shortlist: int) -> DataFrame:
+def _shortlisted_patches(
+    sites: DataFrame, demand: DataFrame, reach_m: int, shortlist: int
+) -> DataFrame:
     """Weights by covering ``sites``, and a ``left_off`` row with the next best site's gain."""
-    gains = cover.groupBy("region", "made", "site").agg(F.expr("sum(weight) AS weight"))
-    ranked = checkpoint(top_k(gains, ["region"], ["weight DESC", "site"], shortlist + 1))
+    gains = totals_within(sites, demand, {"gain": "weight"}, [reach_m], on=["region"])
+    ranked = top_k(gains.where("gain > 0"), ["region"], ["gain DESC", "site"], shortlist + 1)
+    ranked = checkpoint(ranked.drop("radius_m"))
     patches = (
-        cover.join(ranked.where(f"_rank <= {shortlist}"), ["region", "site"], "left_semi")
-        .groupBy("region", "made", "point", "weight")
+        pairs_within(ranked.where(f"_rank <= {shortlist}"), demand, reach_m, on=["region"])
+        .groupBy(*_SPOT, "made", "weight")
         .agg(F.expr("sort_array(collect_list(site)) AS sites"))
         .groupBy("region", "made", "sites")
-        .agg(F.expr("sum(weight) AS weight"), F.lit(False).alias("left_off"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("false AS left_off"))
     )
     next_best = ranked.where(f"_rank > {shortlist}")
-    return patches.union(next_best.selectExpr("region", "made", "array(site)", "weight", "true"))
+    return patches.union(next_best.selectExpr("region", "made", "array(site)", "gain", "true"))

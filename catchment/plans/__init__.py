@@ -1,5 +1,4 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Jobs that save something take ``out_dir``. Without it they write to a new folder under
-``spark.checkpoint.dir``.
+Jobs that save something take ``out_dir``. Without it they write under ``spark.checkpoint.dir``.
 """

@@ -72,8 +72,12 @@ def visits_to_nearest_stores(data: RetailData, store_count: int, *store_columns:
 def visits_by_store_rank(spark: SparkSession, data_dir: str, store_count: int = 6) -> DataFrame:
     """Label the nearest-store features with each store's share of the origin's visits."""
     return visits_to_nearest_stores(RetailData(spark, data_dir), store_count).selectExpr(
-        *("origin_id", "dest_rank", "store_id AS dest_id", "distance_m"),
-        *("visits", "visits / all_visits AS visit_share"),
+        "origin_id",
+        "dest_rank",
+        "store_id AS dest_id",
+        "distance_m",
+        "visits",
+        "visits / all_visits AS visit_share",
     )
 
 

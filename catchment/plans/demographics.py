@@ -58,7 +58,10 @@ def tract_zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         whole = points.groupBy(f"{level}_id").agg(F.expr(f"sum(population) AS {level}_population"))
         crosswalk = crosswalk.join(whole, f"{level}_id")
     return crosswalk.selectExpr(
-        *("tract_id", "zip_id", "point_count", "population"),
+        "tract_id",
+        "zip_id",
+        "point_count",
+        "population",
         *(f"try_divide(population, {level}_population) AS {level}_share" for level in held),
     )
 

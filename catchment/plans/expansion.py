@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catchment.operators.containment import PolygonIndex
 from catchment.operators.enrich import POPULATION, catalog_variables, enrich_circles
 from catchment.operators.nearest import Eligible, with_nearest
-from catchment.operators.radius import pairs_within, totals_within
+from catchment.operators.radius import totals_within
 from catchment.operators.ranking import ranked_rows, require_count
 from catchment.operators.siting import captured_residents, greedy_cover, most_similar
 from catchment.plans.inputs import RetailData
@@ -114,24 +114,10 @@ def greedy_site_selection(
     """Choose in each media market, one by one, the sites that reach the most unserved residents."""
     data = RetailData(spark, data_dir)
     markets = PolygonIndex(data.areas("DMA", "region"))
-    spots = (
-        data.residents()
-        .where("population > 0")
-        .groupBy("lon", "lat")
-        .agg(F.expr("min(unit_id) AS point"), F.expr("sum(population) AS weight"))
+    spots = data.residents().groupBy("lon", "lat").agg(F.expr("sum(population) AS weight"))
+    unserved = with_nearest(spots, data.stores(), "store_id", 1).where(
+        f"coalesce(get(nearest, 0).distance_m > {reach_m}, true)"
     )
-    unserved = (
-        with_nearest(spots, data.stores(), "store_id", 1)
-        .where(f"coalesce(get(nearest, 0).distance_m > {reach_m}, true)")
-        .drop("nearest")
-    )
-    # Of the sites on one spot, only the lowest can ever be picked.
-    sites = data.sites().groupBy("lon", "lat").agg(F.expr("min(site_id) AS site"))
-    cover = pairs_within(
-        markets.join(sites, "half_open"),
-        markets.join(unserved, "half_open"),
-        reach_m,
-        on=["region"],
-    )
-    chosen = greedy_cover(cover.select("region", "site", "point", "weight"), picks)
+    sites = markets.join(data.sites().withColumnRenamed("site_id", "site"), "half_open")
+    chosen = greedy_cover(sites, markets.join(unserved, "half_open"), reach_m, picks)
     return chosen.toDF("dma_id", "pick_no", "site_id", "population_gain")

@@ -139,8 +139,12 @@ def score_revised_features(
         "*", *ranked_columns(CHOICES, {"distance_m": "distance_m"})
     )
     predictions = model.score(after, "score_after").selectExpr(
-        *("origin_id", "customers", "nearest_before_m", "distance_m_1 AS nearest_after_m"),
-        *("score_before", "score_after"),
+        "origin_id",
+        "customers",
+        "nearest_before_m",
+        "distance_m_1 AS nearest_after_m",
+        "score_before",
+        "score_after",
     )
     return write_table(predictions, folder, "customer_predictions")
 
@@ -178,8 +182,10 @@ def store_choice_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
     )
     final = powers.where(f"left_out = {FOLDS}").selectExpr(
-        *("size_power", "distance_power"),
-        *(f"{CENTROID_OFFSET_M} AS distance_offset_m", f"{TYPICAL_FLOOR_M2} AS unknown_floor_m2"),
+        "size_power",
+        "distance_power",
+        f"{CENTROID_OFFSET_M} AS distance_offset_m",
+        f"{TYPICAL_FLOOR_M2} AS unknown_floor_m2",
     )
     write_table(final, output_folder(spark, out_dir), "store_choice_model")
     return (
@@ -188,8 +194,11 @@ def store_choice_model(spark: SparkSession, data_dir: str, out_dir: str | None =
             "origin_id", "shops", f"posexplode({choice_probabilities()}) AS (i, probability)"
         )
         .selectExpr(
-            *("origin_id", "i + 1 AS dest_rank", "shops[i].store_id AS dest_id"),
-            *("shops[i].visits AS visits", "probability"),
+            "origin_id",
+            "i + 1 AS dest_rank",
+            "shops[i].store_id AS dest_id",
+            "shops[i].visits AS visits",
+            "probability",
         )
     )
 

@@ -149,8 +149,14 @@ def export_for_ml(
         )
         listed = rows if listed is None else listed.union(rows)
     return listed.toDF(
-        *("out_table", "feature_id", "comp_brand_name", "vertex_count"),
-        *("min_lon", "min_lat", "max_lon", "max_lat"),
+        "out_table",
+        "feature_id",
+        "comp_brand_name",
+        "vertex_count",
+        "min_lon",
+        "min_lat",
+        "max_lon",
+        "max_lat",
     )
 
 

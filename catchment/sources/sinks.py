@@ -13,7 +13,9 @@ GEOMETRY_COLUMNS = ("lon", "lat", "rings", "paths")
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Save a table, with any geometry it has, as Parquet in ``folder/name`` and read it back."""
     path = f"{folder}/{name}"
-    table.write.parquet(path, mode="overwrite")
+    # The marker is how a later run tells a finished table from a half-written one.
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

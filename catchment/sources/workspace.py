@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from catchment import __version__
 from catchment.sources.sinks import write_table
 
 _CHOOSING_FOLDER = threading.Lock()
@@ -33,11 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's folder, or else a new one under the shared folder."""
+def output_folder(spark: SparkSession, out_dir: str | None, lasting_name: str | None = None) -> str:
+    """The caller's folder, or else one under the shared folder: a new one, unless it has a name."""
     if out_dir:
         return str(out_dir).rstrip("/")
-    return f"{shared_folder(spark)}/catchment-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/catchment-{lasting_name or uuid.uuid4().hex}"
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def save_or_reuse(
 
     A version is any value with a stable ``repr``. A half-written table is built again.
     """
-    name = hashlib.sha256(repr(version).encode()).hexdigest()[:32]
+    name = hashlib.sha256(repr((__version__, version)).encode()).hexdigest()[:32]
     if name in finished_tables(spark, folder):
         return spark.read.parquet(f"{folder}/{name}"), True
     return write_table(build(), folder, name), False

@@ -37,8 +37,11 @@ def track_daily_visits(
 
     def add(batch: DataFrame, number: int) -> None:
         homes = batch.where(f"NOT ({late})").selectExpr(
-            *("home_lon AS lon", "home_lat AS lat", f"{_UTC_DATE} AS visit_date"),
-            *("1L AS visits", "spend_cents"),
+            "home_lon AS lon",
+            "home_lat AS lat",
+            f"{_UTC_DATE} AS visit_date",
+            "1L AS visits",
+            "spend_cents",
         )
         arrived = checkpoint(summarise(index.join(homes, "half_open"), _KEY, _SUMS))
         known = totals.read(before=number).join(arrived, _KEY, "left_semi")

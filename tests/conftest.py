@@ -37,6 +37,7 @@ def cramped(spark):
     session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set(TILE_ROWS.key, 40)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     return session
 
 

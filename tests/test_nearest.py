@@ -47,10 +47,11 @@ def test_targets_count_only_while_they_are_open(either):
     places = [(*row, row[0] % 120) for row in PLACES]
     targets = [(*row, row[0] % 100, row[0] % 100 + row[0] % 7 - 1) for row in TARGETS]
     found = with_nearest(
-        table(either, f"{POINTS}, day int", places),
+        table(either, f"{POINTS}, day int", places).selectExpr("*", "timestamp_seconds(day) AS at"),
         table(either, f"{POINTS}, since int, until int", targets),
-        *("id", 2),
-        eligible=Eligible("day", "since", "until"),
+        "id",
+        2,
+        eligible=Eligible("unix_seconds(at)", "since", "until"),
     )
     assert lists_of(found) == [
         brute.nearest(lon, lat, [t for t in targets if t[3] <= day <= t[4]], 2)

@@ -93,8 +93,12 @@ def test_routes_take_the_lowest_of_equal_turns(cramped, network):
     origins = [*NODES[::4], (500, None, None)]
     routes = (
         closest_routes(
-            *(table(cramped, POINTS, origins), "id"),
-            *(table(cramped, "shop string, lon double, lat double", stores), "shop", network, 2),
+            table(cramped, POINTS, origins),
+            "id",
+            table(cramped, "shop string, lon double, lat double", stores),
+            "shop",
+            network,
+            2,
         )
         .collect()
     )

@@ -148,7 +148,12 @@ def test_bad_rows_are_quarantined_with_a_reason(rivals, systems, tmp_path):
         "location_competition",
     ]
     assert sorted(pq.read_table(tmp_path / "export_quarantine")["reason"].to_pylist()) == [
-        *("missing_id", "non_numeric_id", "repeated_id", "unknown_wkid", "unreadable", "wrong_kind")
+        "missing_id",
+        "non_numeric_id",
+        "repeated_id",
+        "unknown_wkid",
+        "unreadable",
+        "wrong_kind",
     ]
 
 

@@ -4,37 +4,35 @@ import numpy as np
 import pytest
 
 from catchment.operators.siting import captured_residents, greedy_cover, most_similar
+from tests import brute
 from tests.support import POINTS, rows_of, table
 
 
 def test_greedy_picks_are_exact_however_short_the_shortlist(spark):
     random = np.random.default_rng(2)
-    weights = random.integers(0, 3, 60).tolist()
-    reach = {
-        region: {
-            site: set(range(start, start + 9))
-            for site, start in enumerate(random.integers(0, 50, sites).tolist())
-        }
-        for region, sites in (("large", 25), ("small", 2))
-    }
-    rows = [
-        (r, site, p, weights[p])
-        for r, sites in reach.items()
-        for site, points in sites.items()
-        for p in points
+    spots = [(step, step / 1000, 0.0, int(random.integers(0, 3))) for step in range(60)]
+    sites = [
+        (region, site, int(random.integers(0, 60)) / 1000, 0.0)
+        for region, count in (("large", 25), ("small", 2))
+        for site in range(count)
     ]
     expected = []
-    for region, sites in reach.items():
+    for region in ("large", "small"):
+        reach = {
+            site: {spot for metres, spot in brute.nearest(lon, lat, spots, 60) if metres <= 500}
+            for of, site, lon, lat in sites
+            if of == region
+        }
         served = set()
         for pick_no in range(1, 5):
-            loss, site = min(
-                (-sum(weights[p] for p in points - served), s) for s, points in sites.items()
-            )
-            served |= sites[site]
+            loss, site = min((-sum(spots[n][3] for n in reach[s] - served), s) for s in reach)
+            served |= reach[site]
             expected += [(region, pick_no, site, -loss)] if loss else []
-    cover = table(spark, "region string, site bigint, point bigint, weight bigint", rows)
-    assert rows_of(greedy_cover(cover, 4, shortlist=5)) == expected
-    assert greedy_cover(cover.limit(0), 4).collect() == []
+    demand = table(spark, f"{POINTS}, weight bigint", spots).selectExpr(
+        "*", "explode(array('large', 'small', 'without sites')) AS region"
+    )
+    candidates = table(spark, "region string, site bigint, lon double, lat double", sites)
+    assert rows_of(greedy_cover(candidates, demand, 500, 4, shortlist=5)) == expected
 
 
 def test_a_site_captures_only_what_it_is_strictly_nearest_to(spark):
@@ -62,7 +60,11 @@ def test_a_site_captures_only_what_it_is_strictly_nearest_to(spark):
 
 def test_similarity_ignores_features_that_do_not_vary(spark):
     stores = table(
-        spark, "store int, a double, b double", [(3, 0.0, 0.1), (2, 6.0, 0.1), (1, 3.0, None)]
+        spark, "store int, a double, b double", [
+            (3, 0.0, 0.1),
+            (2, 6.0, 0.1 + 2e-17),
+            (1, 3.0, None),
+        ]
     )
     sites = table(
         spark, "site int, a double, b double", [(1, 3.0, 9.0), (2, 1.0, 9.0), (3, None, 9.0)]
