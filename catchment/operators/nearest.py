@@ -192,7 +192,7 @@ class PointIndex:
         places = checkpoint(places.selectExpr("*", "monotonically_increasing_id() AS _row"))
         # One row per tile, and the number of tiles is capped.
         salts = F.broadcast(
-            places.groupBy("_tile").agg(F.expr(f"ceil(count(*) / {4 * self._tile_rows}) AS _salts"))
+            places.groupBy("_tile").agg(F.expr(f"ceil(count(*) / {2 * self._tile_rows}) AS _salts"))
         )
         salted = (
             places.join(salts, "_tile")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.polygons import oriented
 from catchment.functions.projections import SYSTEM_CONSTANTS, wgs84_parts
 from catchment.functions.sql import all_quoted, once, quoted
 from catchment.operators.features import POINT, POLYGON, POLYLINE
@@ -63,6 +64,20 @@ def parse_shapes(table: DataFrame, json_col: str = "shape_json") -> DataFrame:
     )
 
 
+def points_from_xy(table: DataFrame, x_col: str, y_col: str, wkid: int) -> DataFrame:
+    """Add ``kind``, ``wkid`` and ``parts`` for points given as two columns in one system."""
+    x, y = f"double({quoted(x_col)})", f"double({quoted(y_col)})"
+    shape = {
+        "kind": f"'{POINT}'",
+        "wkid": f"{wkid:d}L",
+        "parts": f"array(array(named_struct('x', {x}, 'y', {y})))",
+    }
+    readable = f"nanvl({x} + {y}, NULL) IS NOT NULL"
+    return table.selectExpr(
+        "*", *(f"if({readable}, {value}, NULL) AS {name}" for name, value in shape.items())
+    )
+
+
 def with_shape_status(shapes: DataFrame, systems: DataFrame) -> DataFrame:
     """Add ``status``: 'unreadable', 'unknown_wkid', 'incomplete' or 'ok', whichever applies first.
 
@@ -98,6 +113,22 @@ def to_wgs84(shapes: DataFrame, systems: DataFrame) -> DataFrame:
     return packed.join(systems, "wkid", "left").selectExpr("_kept.*", once(parts=converted))
 
 
+def sound_polygons(shapes: DataFrame, systems: DataFrame, role: str) -> DataFrame:
+    """A layer of parsed shapes as WGS84 ``rings`` that run the standard way.
+
+    The layer is refused if it has unreadable shapes or any other kind. Polygons that are
+    incomplete or of an unknown system cover nothing, and are left out.
+    """
+    others = shapes.where(f"kind IS DISTINCT FROM '{POLYGON}'").select("kind").distinct().collect()
+    if others:
+        found = " and ".join(sorted(row["kind"] or "unreadable shapes" for row in others))
+        raise ValueError(f"{role} needs {POLYGON} geometry but has {found}.")
+    sound = with_shape_status(shapes, systems).where("status = 'ok'").drop("status")
+    return to_wgs84(sound, systems).selectExpr(
+        "* EXCEPT (kind, wkid, parts)", once(rings=oriented("parts"))
+    )
+
+
 def describe_layers(shapes: DataFrame, layer_col: str) -> DataFrame:
     """Each layer's geometry kinds and coordinate systems, and if it may be an area of interest."""
     counts = {"points": POINT, "polylines": POLYLINE, "polygons": POLYGON}

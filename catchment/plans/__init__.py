@@ -1,4 +1,5 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Jobs that save something take ``out_dir``. Without it they write under ``spark.checkpoint.dir``.
+The area of interest is all market areas, unless ``aoi_layer`` names an uploaded layer of polygons.
 """

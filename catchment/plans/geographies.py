@@ -31,12 +31,16 @@ def standard_geography_layer(spark: SparkSession, data_dir: str, level: str = "T
 
 
 def geography_in_aoi(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, level: str = ORIGIN_LEVEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    level: str = ORIGIN_LEVEL,
+    aoi_layer: str = "",
 ) -> DataFrame:
     """Save the areas of one level whose centre lies in the area of interest, whole and uncut."""
     data = RetailData(spark, data_dir)
     areas = standard_geography(data.read("geographies"), level)
-    selected = select_by_centre(areas, "geo_id", data.aoi())
+    selected = select_by_centre(areas, "geo_id", data.aoi(aoi_layer))
     return write_table(selected, output_folder(spark, out_dir), "geography_in_aoi").selectExpr(
         "geo_id", "geo_name", f"{vertex_count()} AS vertex_count", f"{area()} AS shape_area"
     )
@@ -47,12 +51,14 @@ def geography_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_polygons(RetailData(spark, data_dir).read("geographies"), "geo_id")
 
 
-def aoi_mask(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def aoi_mask(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, aoi_layer: str = ""
+) -> DataFrame:
     """Save the world with the area of interest punched out, for dimming the rest of a map.
 
     The result measures the saved mask: its area, the area erased and the length of its outline.
     """
-    mask = world_mask(RetailData(spark, data_dir).read_as_stored("market_areas"))
+    mask = world_mask(RetailData(spark, data_dir).aoi_polygons(aoi_layer))
     pieces = mask.selectExpr("*", f"{area()} AS shape_area", f"{length()} AS shape_length")
     saved = write_table(pieces, output_folder(spark, out_dir), "aoi_mask")
     return measure_together(saved).selectExpr(

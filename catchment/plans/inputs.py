@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catchment.functions.polygons import has_rings
 from catchment.functions.sphere import located
@@ -13,6 +14,7 @@ from catchment.operators.containment import PolygonIndex, area_of_interest
 from catchment.operators.enrich import Variable, catalog_variables, enrich
 from catchment.operators.features import centres, standard_geography
 from catchment.operators.routing import RoadNetwork
+from catchment.operators.shapes import parse_shapes, sound_polygons
 from catchment.sources.tables import Tables
 
 ORIGIN_LEVEL = "Block Group"
@@ -42,9 +44,20 @@ class RetailData(Tables):
             self.origins(), "origin_id", self.residents(), variables, onto=self.origin_centres()
         )
 
-    def aoi(self) -> PolygonIndex:
-        """The area of interest: all market areas together."""
-        return area_of_interest(self.read_as_stored("market_areas"))
+    def uploads(self, layer: str | None = None) -> DataFrame:
+        """The uploaded features, or those of one layer."""
+        uploads = self.read("uploaded_features")
+        return uploads if layer is None else uploads.where(F.col("layer_name") == layer)
+
+    def aoi_polygons(self, layer: str = "") -> DataFrame:
+        """The area of interest: an uploaded layer if one is named, or else all market areas."""
+        if not layer:
+            return self.read_as_stored("market_areas")
+        shapes, systems = parse_shapes(self.uploads(layer)), self.read("coordinate_systems")
+        return sound_polygons(shapes, systems, "The area of interest")
+
+    def aoi(self, layer: str = "") -> PolygonIndex:
+        return area_of_interest(self.aoi_polygons(layer))
 
     def markets(self) -> DataFrame:
         """The different polygons of every named market."""

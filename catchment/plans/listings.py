@@ -21,37 +21,45 @@ from catchment.sources.workspace import output_folder
 
 
 def _save_those_in_aoi(
-    data: RetailData, listing: DataFrame, out_dir: str | None, name: str
+    listing: DataFrame, aoi: PolygonIndex, out_dir: str | None, name: str
 ) -> DataFrame:
-    inside = clip_points(listing, "business_id", data.aoi())
-    saved = write_table(inside, output_folder(data.spark, out_dir), f"businesses_{name}")
+    inside = clip_points(listing, "business_id", aoi)
+    saved = write_table(inside, output_folder(listing.sparkSession, out_dir), f"businesses_{name}")
     return saved.select("business_id", "coname", "naics", "sic", "lon", "lat")
 
 
-def _businesses_by_code(
-    data: RetailData, out_dir: str | None, code_type: str, code: str
-) -> DataFrame:
-    code = checked_code(code_type, code)
-    listing = filter_by_code(data.read("businesses"), code_type, code)
-    return _save_those_in_aoi(data, listing, out_dir, code)
-
-
 def businesses_by_naics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, code: str = "72259107"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    code: str = "72259107",
+    aoi_layer: str = "",
 ) -> DataFrame:
     """Save one NAICS category's businesses in the area of interest as ``businesses_<code>``."""
-    return _businesses_by_code(RetailData(spark, data_dir), out_dir, "NAICS", code)
+    data, code = RetailData(spark, data_dir), checked_code("NAICS", code)
+    listing = filter_by_code(data.read("businesses"), "NAICS", code)
+    return _save_those_in_aoi(listing, data.aoi(aoi_layer), out_dir, code)
 
 
 def businesses_by_sic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, code: str = "054101"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    code: str = "054101",
+    aoi_layer: str = "",
 ) -> DataFrame:
-    """Save the businesses of one SIC category in the area of interest as ``businesses_<code>``."""
-    return _businesses_by_code(RetailData(spark, data_dir), out_dir, "SIC", code)
+    """Save one SIC category's businesses in the area of interest as ``businesses_<code>``."""
+    data, code = RetailData(spark, data_dir), checked_code("SIC", code)
+    listing = filter_by_code(data.read("businesses"), "SIC", code)
+    return _save_those_in_aoi(listing, data.aoi(aoi_layer), out_dir, code)
 
 
 def competitors_in_aoi(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, match: str = "any"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    match: str = "any",
+    aoi_layer: str = "",
 ) -> DataFrame:
     """Save the brand's competitors in the area of interest as ``businesses_competition``.
 
@@ -59,7 +67,7 @@ def competitors_in_aoi(
     """
     data = RetailData(spark, data_dir)
     competitors = find_competitors(data.read("businesses"), data.read("stores"), match)
-    return _save_those_in_aoi(data, competitors, out_dir, "competition")
+    return _save_those_in_aoi(competitors, data.aoi(aoi_layer), out_dir, "competition")
 
 
 def competitors_of_every_chain(

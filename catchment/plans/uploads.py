@@ -26,13 +26,8 @@ from catchment.sources.workspace import checkpoint, output_folder
 STORE_LAYER, COMPETITOR_LAYER, ORIGIN_LAYER = "planned_stores", "competitor_survey", "trade_areas"
 
 
-def _uploads(data: RetailData, layer: str | None = None) -> DataFrame:
-    uploads = data.read("uploaded_features")
-    return uploads if layer is None else uploads.where(F.col("layer_name") == layer)
-
-
 def _judged_shapes(data: RetailData, layer: str | None = None) -> DataFrame:
-    return with_shape_status(parse_shapes(_uploads(data, layer)), data.read("coordinate_systems"))
+    return with_shape_status(parse_shapes(data.uploads(layer)), data.read("coordinate_systems"))
 
 
 def ingest_uploaded_shapes(
@@ -70,12 +65,12 @@ def ingest_uploaded_shapes(
 
 def validate_layer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the IDs of every uploaded layer, and say which layers a strict export would refuse."""
-    return report_ids(_uploads(RetailData(spark, data_dir)), "feature_id", "layer_name")
+    return report_ids(RetailData(spark, data_dir).uploads(), "feature_id", "layer_name")
 
 
 def layer_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each layer's geometry and coordinate systems, and if it can delimit a study."""
-    return describe_layers(parse_shapes(_uploads(RetailData(spark, data_dir))), "layer_name")
+    return describe_layers(parse_shapes(RetailData(spark, data_dir).uploads()), "layer_name")
 
 
 def reproject_to_wgs84(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +102,7 @@ def export_uploads(
     """Export the uploaded layers of the given names. An empty name skips that table."""
 
     def layer(name: str) -> Layer | None:
-        return Layer(_uploads(data, name), "feature_id", "feature_name") if name else None
+        return Layer(data.uploads(name), "feature_id", "feature_name") if name else None
 
     return export_layers(
         folder,

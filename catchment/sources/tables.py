@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +78,17 @@ class Tables:
         return rows.repartition(cores) if len(self.read(name).inputFiles()) < cores else rows
 
     def versions(self, *names: str) -> dict[str, int]:
-        """A number for each table that changes with the name, size or time of any of its files."""
-        listings = (
-            self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
-            .selectExpr(f"'{name}' AS name", "xxhash64(path, length, modificationTime) AS mark")
-            for name in names
+        return file_versions(self.spark, {name: self.path(name) for name in names})
+
+
+def file_versions(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, int]:
+    """A number for each named path that changes with the name, size or time of any file in it."""
+    mark = F.expr("xxhash64(path, length, modificationTime) AS mark")
+    listings = (
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+            F.lit(name).alias("name"), mark
         )
-        marks = reduce(DataFrame.union, listings).groupBy("name").agg(F.bit_xor("mark"))
-        return dict.fromkeys(names, 0) | dict(marks.collect())
+        for name, path in paths.items()
+    )
+    marks = reduce(DataFrame.union, listings).groupBy("name").agg(F.bit_xor("mark"))
+    return dict.fromkeys(paths, 0) | dict(marks.collect())

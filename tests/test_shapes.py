@@ -6,11 +6,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from catchment.operators.export import COMPETITION, ExportRefused, Layer, export_layers, report_ids
-from catchment.operators.shapes import parse_shapes, to_wgs84, with_shape_status
+from catchment.operators.export import (
+    COMPETITION,
+    LOCATION,
+    ExportRefused,
+    Layer,
+    export_layers,
+    report_ids,
+)
+from catchment.operators.shapes import parse_shapes, points_from_xy, to_wgs84, with_shape_status
+from catchment.plans.geographies import aoi_mask
 from catchment.sources.tables import SCHEMAS
 from tests import brute
-from tests.support import POINTS, numbered, rows_of, table
+from tests.support import POINTS, box, numbered, rows_of, table
 
 WGS84, CLARKE_1866 = (6378137.0, 298.257223563), (6378206.4, 294.978698214)
 SHIFTS = [(-8.0, 160.0, 176.0), (900.0, 900.0, 900.0)]
@@ -157,6 +165,32 @@ def test_bad_rows_are_quarantined_with_a_reason(rivals, systems, tmp_path):
     ]
 
 
+def test_projected_columns_are_exported_in_wgs84(spark, systems, tmp_path):
+    stores = table(spark, "id int, east double, north int", [(1, 0.0, 0), (2, None, 0)])
+    layer = Layer(points_from_xy(stores, "east", "north", 2), "id")
+    exported = export_layers(str(tmp_path), locations=layer, systems=systems)
+    assert rows_of(exported[LOCATION]) == [pytest.approx((1, -96, 23), abs=1e-9)]
+
+
+def test_an_uploaded_layer_is_an_area_of_interest_only_if_it_is_polygons(spark, systems, tmp_path):
+    drawn_backwards = shape(rings=[box(0, 0, 4, 4)[::-1], box(1, 1, 2, 2)[::-1]])
+    layers = [
+        ("areas", drawn_backwards),
+        ("areas", shape(77, rings=[box(5, 5, 9, 9)])),
+        ("mixed", drawn_backwards),
+        ("mixed", shape(x=1, y=2)),
+        ("mixed", None),
+    ]
+    uploads = numbered((layer, None, None, text) for layer, text in layers)
+    table(spark, SCHEMAS["uploaded_features"], uploads).write.parquet(
+        f"{tmp_path}/uploaded_features.parquet"
+    )
+    systems.write.parquet(f"{tmp_path}/coordinate_systems.parquet")
+    assert rows_of(aoi_mask(spark, str(tmp_path), aoi_layer="areas")) == [(64_785, 15, 1_100)]
+    with pytest.raises(ValueError, match="but has Point and unreadable shapes"):
+        aoi_mask(spark, str(tmp_path), aoi_layer="mixed")
+
+
 def test_a_refused_export_writes_nothing(spark, rivals, systems, tmp_path):
     stores = table(spark, POINTS, [(1, 0.0, 0.0)])
     refusals = {
