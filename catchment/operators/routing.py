@@ -86,7 +86,11 @@ class RoadNetwork:
         # The faint fourth axis divides nodes that crowd on one spot.
         axes = dict(zip(("_x", "_y", "_z", "_id"), [*cartesian(), "node_id * 1e-30"]))
         placed = nodes.selectExpr("*", *(f"{value} AS {name}" for name, value in axes.items()))
-        tiling = Tiling(placed, list(axes), nodes.count(), TILE_ROWS.of(spark))
+        node_count, tile_nodes = nodes.count(), TILE_ROWS.of(spark)
+        if node_count > tile_nodes:
+            # Borders cost passes, but once there are any, somewhat smaller tiles fill idle cores.
+            tile_nodes = min(tile_nodes, max(tile_nodes // 4, node_count // task_count(spark) + 1))
+        tiling = Tiling(placed, list(axes), node_count, tile_nodes)
         self._tile_count = tiling.count
         self.nodes = placed.selectExpr(*nodes.columns, once(tile=tiling.tile_of(list(axes))))
         self._node_index, self._roads = concurrently(
@@ -128,7 +132,8 @@ class RoadNetwork:
 
     def _meet(self, left: DataFrame, right: DataFrame, lanes: int = 1):
         """Cogroup two tables by ``tile``, dealing the tiles out evenly among the tasks."""
-        tasks = min(self._tile_count * lanes, 4 * task_count(self._spark))
+        # Spark would shuffle a single partition once more.
+        tasks = max(2, min(self._tile_count * lanes, 4 * task_count(self._spark)))
         # Renaming gives each side columns of its own, even if both stem from one table.
         sides = (side.toDF(*side.columns).repartitionById(tasks, "tile") for side in (left, right))
         left, right = (side.groupBy("tile") for side in sides)

@@ -53,6 +53,8 @@ def test_shapes_get_the_first_status_that_applies(spark, systems):
     unreadable = [
         None,
         "",
+        "]",
+        "null",
         "[1, 2]",
         "{'x': 1, 'y': 2}",
         '{"x": 1, "y": 2',
