@@ -49,7 +49,7 @@ def with_clusters(points: DataFrame, link_m: int) -> DataFrame:
     probes = spots.join(doubtful, F.expr("_cube = a")).select("a", "b", "lon", "lat").distinct()
     targets = spots.join(doubtful, F.expr("_cube = b"), "left_semi").selectExpr("*", "_cube AS b")
     searched = with_nearest(probes, targets, "_cube", 1, eligible=Eligible.same("b"))
-    confirmed = searched.where(f"nearest[0].distance_m <= {link_m}")
+    confirmed = searched.where(f"get(nearest, 0).distance_m <= {link_m}")
 
     links = pairs.where("linked").select("a", "b").union(confirmed.select("a", "b"))
     # Cubes in one slice of the globe tend to be linked with each other.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sql import once
 from catchment.session import NotConverged, broadcast_if_small
-from catchment.sources.workspace import checkpoint_observing, write_scratch
+from catchment.sources.workspace import checkpoint_observing
 
 # The textbook powers, from which fitting starts and towards which a penalty pulls.
 USUAL_SIZE_POWER, USUAL_DISTANCE_POWER = 1.0, 2.0
@@ -87,7 +87,8 @@ def fit_powers(
             return finished.select(group, *_POWERS)
         moving = broadcast_if_small(state.where("NOT done"), seen["moving"])
         moments = _moments(choices.join(moving, group), moving.columns, k, penalty)
-        state, seen = write_scratch(_newton_step(moments, group), moving="count_if(NOT done)")
+        state = _newton_step(moments, group)
+        state, seen = checkpoint_observing(state, moving="count_if(NOT done)")
         finished = finished.union(state.where("done"))
     raise NotConverged(f"The powers were still changing after {MAX_STEPS} steps.")
 

@@ -12,15 +12,18 @@ from catchment.functions.sql import all_quoted, once, quoted
 def look_up(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to an aggregate with at most one row for each ``key``.
+    """Join ``rows`` to a table, such as an aggregate, with at most one row for each ``key``.
 
-    Spark would join an aggregate in the partitions that it already has, and adaptive execution
-    can neither split a hot key there nor see how small the aggregate turned out. With key columns
-    of its own the aggregate is exchanged again, and then both work.
+    Adaptive execution does not split a hot key in a join that shares its partitions with an
+    aggregation before or after it. Fresh key columns on both ends keep the join to itself.
     """
-    values = all_quoted(name for name in per_key.columns if name not in key)
-    exchanged = per_key.selectExpr(once(**{name: quoted(name) for name in key}), *values)
-    return rows.join(exchanged, list(key), how)
+    return _with_fresh_key(rows.join(_with_fresh_key(per_key, key), list(key), how), key)
+
+
+def _with_fresh_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, which Spark no longer knows to be partitioned by ``key``."""
+    values = all_quoted(name for name in table.columns if name not in key)
+    return table.selectExpr(once(**{name: quoted(name) for name in key}), *values)
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

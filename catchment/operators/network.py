@@ -39,7 +39,7 @@ def usable_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.where(f"src != dst AND {_POSITIVE_COSTS}")
     for end in ("src", "dst"):
         ends = nodes.selectExpr(f"node_id AS {end}", *(f"{name} AS {end}_{name}" for name in extra))
-        edges = edges.join(ends, end)
+        edges = look_up(edges, ends, [end], "inner")
     return edges
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ from catchment.operators.network import usable_edges
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
 from catchment.session import MAX_PASSES, TILE_ROWS, NotConverged, concurrently, task_count
-from catchment.sources.workspace import checkpoint, checkpoint_observing, write_scratch
+from catchment.sources.workspace import checkpoint, checkpoint_observing
 
 # The edges out of a node with more than this many go to the tiles that they lead to.
 HUB_DEGREE = 256
@@ -93,17 +94,9 @@ class RoadNetwork:
         tiling = Tiling(placed, list(axes), node_count, tile_nodes)
         self._tile_count = tiling.count
         self.nodes = placed.selectExpr(*nodes.columns, once(tile=tiling.tile_of(list(axes))))
-        self._node_index, self._roads = concurrently(
-            spark,
-            [
-                lambda: PointIndex(self.nodes, "node_id", 1, carry=["tile"]),
-                lambda: checkpoint(
-                    self._meet(self._divide(edges), self.nodes).applyInArrow(
-                        pack_roads, _ROADS_SCHEMA
-                    )
-                ),
-            ],
-        )
+        roads = self._meet(self._divide(edges), self.nodes).applyInArrow(pack_roads, _ROADS_SCHEMA)
+        index_nodes = partial(PointIndex, self.nodes, "node_id", 1, carry=["tile"])
+        self._index, self._roads = concurrently(spark, [index_nodes, partial(checkpoint, roads)])
 
     def _divide(self, edges: DataFrame) -> DataFrame:
         """Each tile's edges, and a row with a ``peer`` for every node it shares with another."""
@@ -117,6 +110,7 @@ class RoadNetwork:
                 "if(owner = src_tile, dst_tile, src_tile) AS far_tile",
             )
         )
+        # Each edge gives its own row, and one in either tile for an end that is at home elsewhere.
         return (
             owned.selectExpr(
                 """stack(3,
@@ -144,7 +138,7 @@ class RoadNetwork:
 
         All three are null for a place that is not located.
         """
-        return self._node_index.attach(places).selectExpr(
+        return self._index.attach(places).selectExpr(
             *all_quoted(places.columns),
             "get(nearest, 0).node_id AS node",
             "get(nearest, 0).tile AS tile",
@@ -186,6 +180,7 @@ class RoadNetwork:
         bereft = labels.join(gone, "dest", "left_semi").select("node")
         opened = after.join(before, ["node", "dest"], "left_anti").select("node")
         disturbed = checkpoint(bereft.union(opened).distinct())
+        # Every tile gets the labels of its nodes; those next to a disturbed node offer them again.
         neighbours = (
             self._roads.selectExpr(
                 "tile", "inline(zip_with(src, dst, (a, b) -> (nodes[a], nodes[b]))) AS (node, next)"
@@ -250,7 +245,7 @@ class RoadNetwork:
         }
         finished = None
         for _ in range(MAX_PASSES.of(self._spark)):
-            legs, seen = write_scratch(legs, underway="count_if(start AND onward IS NOT NULL)")
+            legs, seen = checkpoint_observing(legs, underway="count(if(start, onward, NULL))")
             arrived, underway = legs.where("onward IS NULL"), legs.where("onward IS NOT NULL")
             finished = arrived if finished is None else finished.unionByName(arrived)
             if not seen["underway"]:

@@ -46,19 +46,20 @@ def parse_shapes(table: DataFrame, json_col: str = "shape_json") -> DataFrame:
 
     kind = f"""CASE
         WHEN (size(_json) = 2 AND get(_json, 1).last) IS NOT TRUE THEN NULL
-        WHEN _json[0].x + _json[0].y IS NOT NULL THEN '{POINT}'
-        WHEN {has_vertices("_json[0].rings")} THEN '{POLYGON}'
-        WHEN {has_vertices("_json[0].paths")} THEN '{POLYLINE}' END"""
+        WHEN get(_json, 0).x + get(_json, 0).y IS NOT NULL THEN '{POINT}'
+        WHEN {has_vertices("get(_json, 0).rings")} THEN '{POLYGON}'
+        WHEN {has_vertices("get(_json, 0).paths")} THEN '{POLYLINE}' END"""
     lines = f"""CASE kind
-        WHEN '{POINT}' THEN array(array(array(_json[0].x, _json[0].y)))
-        WHEN '{POLYGON}' THEN _json[0].rings
-        WHEN '{POLYLINE}' THEN _json[0].paths END"""
+        WHEN '{POINT}' THEN array(array(array(get(_json, 0).x, get(_json, 0).y)))
+        WHEN '{POLYGON}' THEN get(_json, 0).rings
+        WHEN '{POLYLINE}' THEN get(_json, 0).paths END"""
+    wkid = "from_json(get(_json, 0).spatialReference, 'wkid bigint').wkid"
     vertex = "named_struct('x', v[0], 'y', v[1])"
     return values.selectExpr("*", once(kind=kind)).selectExpr(
         *all_quoted(table.columns),
         "kind",
         once(
-            wkid="if(kind IS NULL, NULL, from_json(_json[0].spatialReference, 'wkid bigint').wkid)",
+            wkid=f"if(kind IS NULL, NULL, {wkid})",
             parts=f"transform({lines}, line -> transform(line, v -> {vertex}))",
         ),
     )

@@ -9,6 +9,7 @@ from catchment.functions.sphere import distance_m
 from catchment.operators.changes import site_history
 from catchment.operators.containment import PolygonIndex, points_in_polygons
 from catchment.operators.enrich import HOUSEHOLDS, enrich_circles, summarise
+from catchment.operators.joins import look_up
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.ranking import ranked_rows, whole_number_percentile
 from catchment.plans.inputs import RetailData
@@ -18,11 +19,14 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many of a store's visits.
 QUANTILE_ACCURACY = 1_000
 
-_TO_STORE = distance_m("lon", "lat", "store_lon", "store_lat")
 
-
-def _store_sites(data: RetailData) -> DataFrame:
-    return data.stores().toDF("store_id", "store_lon", "store_lat")
+def _with_store_distance(data: RetailData, places: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``distance_m`` from each place to the located store with its ``store_id``."""
+    sites = data.stores().toDF("store_id", "store_lon", "store_lat")
+    distance = distance_m("lon", "lat", "store_lon", "store_lat")
+    return look_up(places, sites, ["store_id"], how).selectExpr(
+        *places.columns, f"{distance} AS distance_m"
+    )
 
 
 def origin_store_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +42,15 @@ def origin_store_flows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("coalesce(sum(spend_cents), 0) AS spend_cents"),
         )
     )
-    return (
-        flows.join(data.origin_centres(), "origin_id")
-        .join(_store_sites(data), "store_id", "left")
-        .selectExpr(*flows.columns, f"{_TO_STORE} AS distance_m")
-    )
+    from_centres = flows.join(data.origin_centres(), "origin_id")
+    return _with_store_distance(data, from_centres, "left").drop("lon", "lat")
 
 
 def visits_to_nearest_stores(data: RetailData, store_count: int, *store_columns: str) -> DataFrame:
     """Each origin's nearest stores, with its ``visits`` to each and ``all_visits`` to any store."""
     flows = (
         points_in_polygons(data.visits("store_id"), data.origins(), "half_open")
+        # Both joins below then see the same plan, so Spark computes the flows once.
         .where("origin_id IS NOT NULL AND store_id IS NOT NULL")
         .groupBy("origin_id", "store_id")
         .agg(F.expr("count(*) AS visits"))
@@ -93,10 +95,9 @@ def store_trade_radius(spark: SparkSession, data_dir: str, percent: int = 70) ->
         .groupBy("store_id", "customer_id")
         .agg(F.expr("max(struct(visited_at, visit_id, lon, lat)) AS latest"))
         .selectExpr("store_id", "latest.lon", "latest.lat")
-        .join(_store_sites(data), "store_id")
-        .selectExpr("store_id", f"{_TO_STORE} AS radius_m")
     )
-    radii = whole_number_percentile(customers, "store_id", "radius_m", percent)
+    distances = _with_store_distance(data, customers).withColumnRenamed("distance_m", "radius_m")
+    radii = whole_number_percentile(distances, "store_id", "radius_m", percent)
     circles = radii.join(data.stores(), "store_id")
     return enrich_circles(circles, data.residents(), [HOUSEHOLDS]).selectExpr(
         "store_id", "count AS customers", "radius_m", "households"
@@ -154,10 +155,9 @@ def approx_customers_by_geography(spark: SparkSession, data_dir: str) -> DataFra
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far each store's visitors live: the median, 75th and 90th percentile."""
     data = RetailData(spark, data_dir)
-    quantiles = f"percentile_approx({_TO_STORE}, array(0.5D, 0.75D, 0.9D), {QUANTILE_ACCURACY})"
+    quantiles = f"percentile_approx(distance_m, array(0.5D, 0.75D, 0.9D), {QUANTILE_ACCURACY})"
     return (
-        data.visits("store_id")
-        .join(_store_sites(data), "store_id")
+        _with_store_distance(data, data.visits("store_id"))
         .groupBy("store_id")
         .agg(F.expr("count(*) AS visits"), F.expr(f"{quantiles} AS at"))
         .selectExpr("store_id", "visits", "at[0] AS p50_m", "at[1] AS p75_m", "at[2] AS p90_m")

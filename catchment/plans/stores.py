@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,11 @@ def store_closure_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     choices = (
         with_nearest(residents, data.stores(), "store_id", 2)
         .where("size(nearest) = 2")
-        .selectExpr("*", "nearest[0].store_id AS store_id", "nearest[1].store_id AS next_store_id")
+        .selectExpr(
+            "*", "get(nearest, 0).store_id AS store_id", "get(nearest, 1).store_id AS next_store_id"
+        )
     )
-    detour = "nearest[1].distance_m - nearest[0].distance_m"
+    detour = "get(nearest, 1).distance_m - get(nearest, 0).distance_m"
     extra_distance = Variable("extra_distance_m", weight="population", value=detour)
     variables = [POINT_COUNT, POPULATION, GROCERY_SPEND, extra_distance]
     return summarise(choices, ["store_id", "next_store_id"], variables)
@@ -95,15 +98,10 @@ def gravity_store_demand(spark: SparkSession, data_dir: str, choices: int = 6) -
     """
     data = RetailData(spark, data_dir)
     origins = data.enriched_centres(GROCERY_SPEND)
-    with_rivals = (
-        with_nearest(
-            origins, data.competitors("floor_m2"), "business_id", choices, carry=["floor_m2"]
-        )
-        .withColumnRenamed("nearest", "rivals")
-    )
-    with_both = with_nearest(
-        with_rivals, data.stores("floor_m2"), "store_id", choices, carry=["floor_m2"]
-    )
+    shops_near = partial(with_nearest, k=choices, carry=["floor_m2"])
+    with_rivals = shops_near(origins, data.competitors("floor_m2"), "business_id")
+    with_rivals = with_rivals.withColumnRenamed("nearest", "rivals")
+    with_both = shops_near(with_rivals, data.stores("floor_m2"), "store_id")
 
     pull = (
         f"if(shop.floor_m2 > 0, shop.floor_m2, {DEFAULT_FLOOR_M2})"

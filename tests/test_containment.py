@@ -23,9 +23,8 @@ def jagged_ring(corners: int) -> list[tuple]:
     """A clockwise star on a lattice, so that points can lie exactly on its vertices and edges."""
     angles = -np.linspace(0, 2 * np.pi, corners, endpoint=False)
     radii = np.random.default_rng(1).uniform(5, 7, corners)
-    ring = np.round(
-        np.column_stack([np.cos(angles), np.sin(angles)]) * radii[:, None] * 1024
-    ) / 1024 + 5
+    directions = np.column_stack([np.cos(angles), np.sin(angles)])
+    ring = np.rint(directions * radii[:, None] * 1024) / 1024 + 5
     return [*map(tuple, ring.tolist()), tuple(ring[0].tolist())]
 
 

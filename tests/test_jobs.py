@@ -233,10 +233,9 @@ def test_projecting_forward_again_gives_the_uploaded_vertices(result, saved, upl
         ]
         assert [row[:2] for row in rows] == numbers
         again = np.column_stack(brute.project(system, *np.array(rows)[:, 2:].T))
-        slack = 0 if shape["wkid"] == 4326 else 1e-9 if system[
-            "projection"
-        ] == "geographic" else 1e-4
-        assert np.abs(again - np.concatenate(shape["parts"])).max() <= slack
+        error = np.abs(again - np.concatenate(shape["parts"])).max()
+        assert error <= (1e-9 if system["projection"] == "geographic" else 1e-4)
+        assert error == 0 or shape["wkid"] != 4326
     unknown = sorted(key for key, shape in uploads.items() if shape["status"] == "unknown_wkid")
     assert sorted(pq.read_table(saved / "unknown_wkid")["objectid"].to_pylist()) == unknown
 
@@ -314,9 +313,8 @@ def test_uploaded_origins_get_their_nearest_uploaded_stores(result, saved, uploa
             a, b = np.array(ring[:-1]) - rings[0][0], np.array(ring[1:]) - rings[0][0]
             twice = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
             is_hole = brute.holds([other for other in rings if other is not ring], *ring[0])
-            moments += np.append(
-                twice @ (a + b) / 3, twice.sum()
-            ) * np.sign(twice.sum()) * (-1) ** is_hole
+            sign = np.sign(twice.sum()) * (-1 if is_hole else 1)
+            moments += sign * np.append(twice @ (a + b) / 3, twice.sum())
         expected = brute.nearest(*(moments[:2] / moments[2] + rings[0][0]), stores, 6)
         assert [
             (row[f"distance_m_{r}"], row[f"dest_id_{r}"]) for r in range(1, len(expected) + 1)

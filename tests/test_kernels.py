@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from functools import partial
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -10,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from catchment.kernels import neighbours, sweep
 from catchment.kernels.outlines import cell_rings
@@ -26,6 +30,14 @@ def arrow(names, rows) -> pa.Table:
     return pa.table(dict(zip(names, map(list, zip(*rows)))))
 
 
+def test_kernels_run_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(partial(local_roots, arrow("ab", [(1, 2)]), salt=0))
+    program = (
+        "import pickle, sys; pickle.load(sys.stdin.buffer)(); assert 'catchment' not in sys.modules"
+    )
+    subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, check=True)
+
+
 @thoroughly
 @given(st.integers(0, 10**6), st.integers(1, 5), st.sampled_from([None, (0.2, 3)]))
 def test_pruning_loses_no_neighbour(seed, k, tolerance):

@@ -53,7 +53,7 @@ def test_a_hot_key_and_a_crowded_cell_are_split_among_tasks(spark, plan_of):
     keyed = points.selectExpr("id", "floor(lon * 1e6) AS key")
     squares = [[box(x / 4, y / 4, x / 4 + 0.25, y / 4 + 0.25)] for x in range(4) for y in range(4)]
     for joined in (
-        look_up(keyed, keyed.groupBy("key").count(), ["key"]),
+        look_up(keyed, keyed.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count"),
         points_in_polygons(points, table(session, POLYGONS, enumerate(squares)), "half_open"),
     ):
         joined.toArrow()
