@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catchment.functions.polygons import RINGS_TYPE
 
@@ -33,6 +34,10 @@ SCHEMAS = {
         "change_id bigint, store_id bigint, change_kind string, lon double, lat double,"
         " changed_at timestamp, received_at timestamp"
     ),
+    "competitor_changes": (
+        "change_id bigint, business_id bigint, change_kind string, coname string, naics string,"
+        " sic string, lon double, lat double, changed_at timestamp, received_at timestamp"
+    ),
     "store_visits": (
         "visit_id bigint, customer_id bigint, store_id bigint, home_lon double, home_lat double,"
         " spend_cents bigint, visited_at timestamp, received_at timestamp"
@@ -57,20 +62,32 @@ SCHEMAS = {
 class Tables:
     """The Parquet tables of one folder, each a file or a folder named ``<table>.parquet``."""
 
+    schemas: Mapping[str, str] = SCHEMAS
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._stored: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The standard columns of a table, by their declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The standard columns of a table. One that the files lack is refused, not read as null."""
+        table = self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        stored = {column.lower() for column in self._stored_schema(name).names}
+        if missing := [column for column in table.columns if column not in stored]:
+            raise ValueError(f"The table {name} has no column {', '.join(missing)}.")
+        return table
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns it has, for jobs that take their variables from them."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+
+    def _stored_schema(self, name: str) -> StructType:
+        if name not in self._stored:
+            self._stored[name] = self.spark.read.parquet(self.path(name)).schema
+        return self._stored[name]
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Divide rows of a table among all cores, if it has too few files to occupy them."""
