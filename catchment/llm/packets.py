@@ -1,0 +1,191 @@
+"""Shuffling very many small integer records, a few thousand to a row.
+
+Spark spends some thirty bytes on a shuffled row, whereas a sorted and compressed n-gram takes
+about three. Records are the columns of an int64 matrix. A packet holds records of one ``part``,
+such as one table of a model, that are bound for one ``shard``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from catchment.kernels.arrays import run_starts
+from catchment.llm.rows import limit_batches
+
+PACKETS = "shard bigint, packet binary, part string"
+# A task unpacks about this many records of one part at a time.
+_RECORDS_AT_ONCE = 2**20
+
+Arrivals = Iterator[tuple[str, np.ndarray]]
+
+
+def pack(records: np.ndarray) -> bytes:
+    """Compress each field byte plane by byte plane, and a rising field as its differences."""
+    header, planes = [*records.shape], []
+    for field in records:
+        least, rising = field.min() if len(field) else 0, (field[1:] >= field[:-1]).all()
+        steps = field - least
+        if rising:
+            steps[1:] -= steps[:-1].copy()
+        width = (int(steps.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+        header += [least, rising, width]
+        planes += list(steps.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
+    stream = zstandard.ZstdCompressor(level=1).compressobj(len(planes) * records.shape[1])
+    blocks = [np.array(header, "<i8").tobytes()]
+    for plane in planes:
+        blocks.append(stream.compress(plane.tobytes()))
+        blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*blocks, stream.flush()])
+
+
+def unpack(packet: bytes) -> np.ndarray:
+    fields, count = np.frombuffer(packet, "<i8", 2).tolist()
+    header = np.frombuffer(packet, "<i8", 2 + 3 * fields)
+    data = np.frombuffer(zstandard.decompress(packet[header.nbytes :]), np.uint8)
+    records, taken = np.zeros((fields, count), "<i8"), 0
+    for field, (least, rising, width) in zip(records, header[2:].reshape(-1, 3).tolist()):
+        for plane in field.view(np.uint8).reshape(-1, 8).T[:width]:
+            plane[:], taken = data[taken : taken + count], taken + count
+        if rising:
+            np.cumsum(field, out=field)
+        field += least
+    return records
+
+
+def in_order(records: np.ndarray, fields: int) -> np.ndarray:
+    """Sort records by their first fields, which are folded into as few numbers as hold them."""
+    keys, room = [], 0
+    for field in records[:fields]:
+        least = int(field.min(initial=0))
+        span = int(field.max(initial=0)) - least + 1
+        if span <= room:
+            keys[-1], room = keys[-1] * span + (field - least), room // span
+        else:
+            keys, room = [*keys, field], 2**62 // span
+    return records.take(np.lexsort(keys[::-1]), axis=1)
+
+
+def summed(records: np.ndarray, key_fields: int) -> np.ndarray:
+    """One record for each key, in order, with the sums of the other fields."""
+    records = in_order(records, key_fields)
+    keys, values = records[:key_fields], records[key_fields:]
+    firsts = np.flatnonzero(run_starts(*keys))
+    return np.vstack([keys.take(firsts, axis=1), np.add.reduceat(values, firsts, axis=1)])
+
+
+def running_sums(arrivals: Arrivals, key_fields: int) -> np.ndarray:
+    """Like ``summed``, but holding little more than the result at any time."""
+    totals = []
+    for _, records in arrivals:
+        totals = [summed(np.hstack([*totals, records]), key_fields)]
+    return totals[0]
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Sends records to shards. Beyond ``fan_out`` shards they are sorted out in several hops.
+
+    A batch cut into a packet for each of a million shards would gain nothing from packing.
+    """
+
+    shards: int
+    fan_out: int = 1_024
+
+    @property
+    def spans(self) -> list[int]:
+        """How many consecutive shards share a packet, hop by hop."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def send(self, part: str, shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Packets for the first hop, to be passed through ``delivered``."""
+        return _packets(part, np.vstack([shard, records]), self.spans[0])
+
+
+def kept(part: str, shard: int, records: np.ndarray) -> pa.RecordBatch:
+    """One packet of records that are already in their shard."""
+    addressed = np.vstack([np.full(records.shape[1], shard), records])
+    return pa.record_batch({"shard": [shard], "packet": [pack(addressed)], "part": [part]})
+
+
+def contents(packet: bytes) -> np.ndarray:
+    """The records of a packet, without their address."""
+    return unpack(packet)[1:]
+
+
+def _packets(part: str, addressed: np.ndarray, span: int) -> pa.RecordBatch:
+    addressed = in_order(addressed, min(3, len(addressed) - 1))
+    label = addressed[0] // span
+    firsts = np.flatnonzero(run_starts(label))
+    packets = [pack(some) for some in np.split(addressed, firsts, axis=1)[1:]]
+    return pa.record_batch(
+        {
+            "shard": label[firsts],
+            "packet": pa.array(packets, pa.binary()),
+            "part": pa.repeat(part, len(firsts)),
+        }
+    )
+
+
+def delivered(packets: DataFrame, exchange: Exchange) -> DataFrame:
+    """Take sent packets through any further hops, after which each is for a single shard."""
+    partitions = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for span, next_span in zip(exchange.spans, exchange.spans[1:]):
+        # Lanes follow the sending task, so that a task run again sends each record the same way.
+        lane = F.spark_partition_id() % math.ceil(partitions * span / exchange.shards)
+        packets = _grouped(packets.withColumn("lane", lane), partial(_forward, span=next_span))
+    return packets
+
+
+def _forward(_: int, arrivals: Arrivals, span: int) -> Iterator[pa.RecordBatch]:
+    return (_packets(part, addressed, span) for part, addressed in arrivals)
+
+
+def per_shard(
+    packets: DataFrame,
+    work: Callable[[int, Arrivals], Iterable[pa.RecordBatch]],
+    schema: str = PACKETS,
+) -> DataFrame:
+    """Give ``work`` each shard, or each ``lane`` of it, with its records in the order of parts."""
+
+    def unaddressed(shard: int, arrivals: Arrivals) -> Iterable[pa.RecordBatch]:
+        return work(shard, ((part, addressed[1:]) for part, addressed in arrivals))
+
+    laned = packets if "lane" in packets.columns else packets.withColumn("lane", F.lit(0))
+    return _grouped(laned, unaddressed, schema)
+
+
+def _grouped(packets: DataFrame, work: Callable, schema: str = PACKETS) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (shard, _), own in groupby(rows, itemgetter("shard", "lane")):
+            yield from work(shard, _arrivals(own))
+
+    limit_batches(packets.sparkSession)
+    together = packets.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "part")
+    return together.mapInArrow(run, schema)
+
+
+def _arrivals(rows: Iterator[dict]) -> Arrivals:
+    for part, own in groupby(rows, itemgetter("part")):
+        held, count = [], 0
+        for row in own:
+            if count >= _RECORDS_AT_ONCE:
+                yield part, np.hstack(held)
+                held, count = [], 0
+            held.append(unpack(row["packet"]))
+            count += held[-1].shape[1]
+        yield part, np.hstack(held)
