@@ -26,7 +26,7 @@ from catchment.llm.vocabulary import Block, WordCounts
 from catchment.llm.words import hash_rows, owners_of
 
 # Fractions are summed as whole numbers of these units, so that no result depends on their order.
-LOG_UNITS, COUNT_UNITS, PROBABILITY_UNITS = 2**28, 2**20, 2**60
+LOG_UNITS, COUNT_UNITS, PROBABILITY_UNITS = 2**28, 2**30, 2**60
 # Sorts after the names of the model's parts, so that a shard has those when the tokens arrive.
 TOKENS = "tokens"
 
@@ -151,7 +151,7 @@ class Backoff:
     def unigram(self, ids: np.ndarray) -> np.ndarray:
         """Probabilities of single words. What the discount takes goes to the unknown word."""
         words = self.layout.words
-        freed = self.taken(1, words.counts[:-1]) @ np.diff(words.firsts) / COUNT_UNITS
+        freed = (self.taken(1, words.counts[:-1]) / COUNT_UNITS) @ np.diff(words.firsts)
         counts = words.of(ids)
         shares = np.where(counts, counts - self.taken(1, counts) / COUNT_UNITS, freed or 1)
         return shares / (words.tokens + (freed == 0))
