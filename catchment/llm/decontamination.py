@@ -49,7 +49,7 @@ class Evidence:
     one of ``answer_words`` words. Fewer than ``min_words`` common words prove nothing.
     """
 
-    min_cosine: float = 0.6
+    min_cosine: float = 0.55
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
