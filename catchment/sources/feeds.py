@@ -15,13 +15,18 @@ def read_feed(tables: Tables, name: str, folder: str, batches: int) -> DataFrame
     """Stream every row of a table, unchanged, in ``batches`` batches or more.
 
     A table stored as a folder is followed in place, and files added to it arrive in later
-    batches. A single file cannot be followed, so it is split once into parts under ``folder``.
+    batches. A single file cannot be followed, so whenever it has changed, the rows that it has
+    gained are added in parts to a copy under ``folder``.
     """
     table, path = tables.read(name), tables.path(name)
     files = table.inputFiles()
-    per_batch = min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)
+    options = {"maxFilesPerTrigger": min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)}
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        if name not in finished_tables(tables.spark, f"{folder}/feed"):
-            write_table(table.repartition(batches), f"{folder}/feed", name)
-        path = f"{folder}/feed/{name}"
-    return tables.spark.readStream.load(path, "parquet", table.schema, maxFilesPerTrigger=per_batch)
+        path, options["recursiveFileLookup"] = f"{folder}/feed/{name}", True
+        version = f"{tables.versions(name)[name] % 2**64:016x}"
+        if version not in (staged := finished_tables(tables.spark, path)):
+            if staged:
+                earlier = (f"{path}/{each}" for each in staged)
+                table = table.exceptAll(tables.spark.read.schema(table.schema).parquet(*earlier))
+            write_table(table.repartition(batches), path, version)
+    return tables.spark.readStream.load(path, "parquet", table.schema, **options)

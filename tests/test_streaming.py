@@ -14,7 +14,11 @@ from catchment.sources.feeds import read_feed
 from catchment.sources.keyed_table import KeyedTable
 from catchment.sources.tables import SCHEMAS, Tables
 from catchment.streaming.alerts import raise_competitor_alerts
-from catchment.streaming.store_feed import refresh_nearest_stores, track_store_states
+from catchment.streaming.store_feed import (
+    refresh_nearest_stores,
+    stream_store_changes,
+    track_store_states,
+)
 from catchment.streaming.visits import track_daily_visits
 from tests import brute
 from tests.support import box, rows_of, table
@@ -66,6 +70,15 @@ def test_store_states_survive_a_stop(deliver, tmp_path):
     assert sorted(pq.read_table(tmp_path / "quarantine")["change_id"].to_pylist()) == [3, 4]
 
 
+def test_a_feed_in_one_file_that_has_grown_equals_a_fresh_run(spark, tmp_path):
+    def run(changes, folder: str) -> list:
+        rows = table(spark, SCHEMAS["store_changes"], changes)
+        pq.write_table(rows.toArrow(), tmp_path / "store_changes.parquet")
+        return rows_of(stream_store_changes(spark, str(tmp_path), f"{tmp_path}/{folder}", 1))
+
+    assert run(FIRST_CHANGES, "kept") != run(LATER_CHANGES, "kept") == run(LATER_CHANGES, "fresh")
+
+
 def test_refreshed_features_equal_a_rebuild(spark, deliver, tmp_path):
     origins = [(str(step), step / 2, 0.1) for step in range(12)]
     inputs = table(spark, "origin_id string, lon double, lat double", origins), table(
