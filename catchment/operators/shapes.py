@@ -117,15 +117,18 @@ def to_wgs84(shapes: DataFrame, systems: DataFrame) -> DataFrame:
 def sound_polygons(shapes: DataFrame, systems: DataFrame, role: str) -> DataFrame:
     """A layer of parsed shapes as WGS84 ``rings`` that run the standard way.
 
-    The layer is refused if it has unreadable shapes or any other kind. Polygons that are
-    incomplete or of an unknown system cover nothing, and are left out.
+    The layer is refused if any shape is unreadable, of another kind, incomplete or of an unknown
+    system, since leaving it out would shrink the area unnoticed.
     """
-    others = shapes.where(f"kind IS DISTINCT FROM '{POLYGON}'").select("kind").distinct().collect()
-    if others:
-        found = " and ".join(sorted(row["kind"] or "unreadable shapes" for row in others))
+    faults = (
+        with_shape_status(shapes, systems)
+        .selectExpr(f"if(kind != '{POLYGON}', kind, status) AS fault")
+        .where("fault != 'ok'")
+    )
+    if counts := sorted(faults.groupBy("fault").count().collect()):
+        found = " and ".join(f"{fault} shapes ({count})" for fault, count in counts)
         raise ValueError(f"{role} needs {POLYGON} geometry but has {found}.")
-    sound = with_shape_status(shapes, systems).where("status = 'ok'").drop("status")
-    return to_wgs84(sound, systems).selectExpr(
+    return to_wgs84(shapes, systems).selectExpr(
         "* EXCEPT (kind, wkid, parts)", once(rings=oriented("parts"))
     )
 

@@ -174,11 +174,13 @@ def test_projected_columns_are_exported_in_wgs84(spark, systems, tmp_path):
     assert rows_of(exported[LOCATION]) == [pytest.approx((1, -96, 23), abs=1e-9)]
 
 
-def test_an_uploaded_layer_is_an_area_of_interest_only_if_it_is_polygons(spark, systems, tmp_path):
+def test_an_uploaded_layer_is_an_area_of_interest_only_if_all_is_sound(spark, systems, tmp_path):
     drawn_backwards = shape(rings=[box(0, 0, 4, 4)[::-1], box(1, 1, 2, 2)[::-1]])
     layers = [
         ("areas", drawn_backwards),
-        ("areas", shape(77, rings=[box(5, 5, 9, 9)])),
+        ("flawed", drawn_backwards),
+        ("flawed", shape(77, rings=[box(5, 5, 9, 9)])),
+        ("flawed", shape(rings=[box(5, 5, 9, 9)[:-1]])),
         ("mixed", drawn_backwards),
         ("mixed", shape(x=1, y=2)),
         ("mixed", None),
@@ -189,8 +191,10 @@ def test_an_uploaded_layer_is_an_area_of_interest_only_if_it_is_polygons(spark,
     )
     systems.write.parquet(f"{tmp_path}/coordinate_systems.parquet")
     assert rows_of(aoi_mask(spark, str(tmp_path), aoi_layer="areas")) == [(64_785, 15, 1_100)]
-    with pytest.raises(ValueError, match="but has Point and unreadable shapes"):
+    with pytest.raises(ValueError, match=r"has Point shapes \(1\) and unreadable shapes \(1\)"):
         aoi_mask(spark, str(tmp_path), aoi_layer="mixed")
+    with pytest.raises(ValueError, match=r"incomplete shapes \(1\) and unknown_wkid shapes \(1\)"):
+        aoi_mask(spark, str(tmp_path), aoi_layer="flawed")
 
 
 def test_a_refused_export_writes_nothing(spark, rivals, systems, tmp_path):
