@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 EARTH_RADIUS_M = 6_371_008.8
+# More than half the way around the earth.
+BEYOND_ANY_DISTANCE_M = 21_000_000
 
 
 def located(lon: str = "lon", lat: str = "lat") -> str:

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.functions.sphere import BEYOND_ANY_DISTANCE_M
 from catchment.functions.sql import quoted
 from catchment.operators.containment import points_in_polygons
 from catchment.operators.enrich import Variable, catalog_variables, enrich
@@ -35,8 +36,6 @@ TYPICAL_FLOOR_M2 = 1_500
 # Added to a distance so that a store next door is not infinitely attractive. A centroid stands
 # for homes all around it, so distances from it are softened more.
 HOME_OFFSET_M, CENTROID_OFFSET_M = 200, 1_000
-# Beyond this, more distance makes no difference to a shopper.
-FARTHEST_M = 50_000
 SITE_RADII_M = (1_000, 3_000, 5_000)
 SEGMENT_FEATURES = ("avg_income", "avg_age", "car_share", "child_share")
 
@@ -74,7 +73,9 @@ def _customer_regression(variables: list[Variable]) -> Regression:
     for shops, prefix in (("own", ""), ("rival", "comp_")):
         distances = [f"{prefix}distance_m_{rank}" for rank in range(1, CHOICES + 1)]
         features += distances
-        felt[shops] = [f"least({name}, {FARTHEST_M}) + {CENTROID_OFFSET_M}" for name in distances]
+        # A rank that no shop fills pulls less than any shop on earth could.
+        known = (f"coalesce({name}, {BEYOND_ANY_DISTANCE_M})" for name in distances)
+        felt[shops] = [f"{distance} + {CENTROID_OFFSET_M}" for distance in known]
         pull[shops] = " + ".join(f"pow({distance}, -2)" for distance in felt[shops])
     rates += [f"ln({value})" for value in (felt["own"][0], *pull.values())]
     rates.append(f"({pull['own']}) / ({pull['own']} + {pull['rival']})")
