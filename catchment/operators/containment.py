@@ -20,7 +20,7 @@ from catchment.functions import polygons as shapes
 from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, cell_key
 from catchment.operators.features import POINT, POLYGON, centres, require_kind
-from catchment.session import BROADCAST_ROWS, task_count
+from catchment.session import BROADCAST_ROWS, spread_out
 from catchment.sources.workspace import checkpoint_observing
 
 Boundary = Literal["closed", "half_open"]
@@ -42,11 +42,8 @@ class PolygonIndex:
         outline = f"aggregate(rings, 0D, (total, r) -> total + 2 * coalesce({box_sides}, 0))"
         ideal = f"rint(log(4, {outline} / {cells_along_outline}))"
         level = f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal})))"
-        levelled = (
-            polygons.where(shapes.has_rings())
-            .repartition(task_count(polygons.sparkSession))
-            .selectExpr("*", f"{level} AS _level")
-        )
+        drawn = spread_out(polygons.where(shapes.has_rings()))
+        levelled = drawn.selectExpr("*", f"{level} AS _level")
         levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
         sizes = (f"sum(if(_level = {n}, 1 + coalesce(array_size(_edges), 0), 0))" for n in levels)
         cells, seen = checkpoint_observing(self._cut(levelled), sizes=f"array({', '.join(sizes)})")

@@ -20,7 +20,7 @@ from catchment.functions import polygons as shapes
 from catchment.functions.sql import constant, quoted
 from catchment.kernels.sweep import EDGE_FIELDS, PIECE_FIELDS, erase_in_tile
 from catchment.operators.features import POLYGON, polygon_edges, require_kind
-from catchment.session import task_count
+from catchment.session import BROADCAST_ROWS, broadcast_if_small, task_count
 from catchment.sources.workspace import checkpoint, checkpoint_observing
 
 # The corners of the world in WGS84 degrees, clockwise and closed.
@@ -52,19 +52,23 @@ def erase(
     parts = checkpoint(_cut(edges, xs, ys))
     east = f"{constant(xs, 'array<double>')}[col + 1] AS east"
     schema = [edges.schema["subject"], *(StructField(name, DoubleType()) for name in PIECE_FIELDS)]
-    pieces = checkpoint(
+    pieces, seen = checkpoint_observing(
         parts.unionByName(_west_walls(parts, xs, ys))
         .selectExpr("*", east)
-        .repartition(task_count(polygons.sparkSession), "row", "col")
+        .repartition(task_count(polygons.sparkSession, measured["rows"]), "row", "col")
         .groupBy("row", "col")
-        .applyInArrow(erase_in_tile, StructType(schema))
+        .applyInArrow(erase_in_tile, StructType(schema)),
+        losses="count_if(south IS NULL)",
     )
 
     corners = ", ".join(
         f"named_struct('lon', {corner}, 'lat', {corner.split('_')[0]})"
         for corner in ("south_west", "north_west", "north_east", "south_east")
     )
+    # One polygon may own all pieces, so they should not be shuffled by their subject.
     touched = pieces.where("south IS NULL").select("subject").distinct()
+    few = seen["losses"] <= BROADCAST_ROWS.of(polygons.sparkSession)
+    touched = broadcast_if_small(touched, seen["losses"] if few else touched.count())
     remainders = (
         pieces.where("south IS NOT NULL")
         .join(touched, "subject", "left_semi")

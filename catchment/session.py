@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,11 +65,35 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return table.hint("broadcast" if rows <= BROADCAST_ROWS.of(table.sparkSession) else "merge")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when it is heavy for its size in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """How many tasks to spread work over when it is heavy for its size in bytes.
+
+    There are enough to occupy the cores, and to leave each at most a tile of the ``rows``.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    return max(cores, min(shuffle_partitions(spark), 4 * cores), rows // TILE_ROWS.of(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(table: DataFrame) -> DataFrame:
+    """Deal rows out among tasks. They are counted only in a session set up for large tables."""
+    spark = table.sparkSession
+    large = shuffle_partitions(spark) > task_count(spark)
+    return table.repartition(task_count(spark, table.count() if large else 0))
+
+
+def at_most_once(job: Callable[[], T]) -> Callable[[], T]:
+    """A job that runs when its result is first wanted, by however many threads."""
+    lock, remembered = Lock(), cache(job)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
 
 
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
