@@ -91,11 +91,12 @@ class PointIndex:
             columns += [f"bigint({eligible.first}) AS _first", f"bigint({eligible.last}) AS _last"]
         targets = targets.where(self._has_position).selectExpr(*columns)
 
-        # One row more than may be broadcast tells the two plans apart. Both use all targets.
-        most = BROADCAST_ROWS.of(spark)
-        head = targets.limit(most + 1).toArrow()
-        self._few = Targets(self._search, head) if len(head) <= most else None
-        if self._few is None:
+        # The targets are computed once, and counted where they lie. Both plans use all of them.
+        targets, measured = checkpoint_observing(targets)
+        self._few = None
+        if measured["rows"] <= BROADCAST_ROWS.of(spark):
+            self._few = Targets(self._search, targets.toArrow())
+        else:
             self._cut_into_tiles(targets)
 
     def attach(self, places: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import json
 import os
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -24,12 +27,41 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def event_log(spark):
+    """A context that yields a list, and fills it with the metrics of the tasks run inside it."""
+    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def logged_bytes() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return path.stat().st_size
+
+    @contextmanager
+    def recording():
+        tasks, start = [], logged_bytes()
+        yield tasks
+        with path.open() as log:
+            log.seek(start)
+            lines = log.read(logged_bytes() - start).splitlines()[1:-1]
+        tasks += filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+
+    return recording
+
+
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session in which a few rows already take the plans meant for very large tables."""

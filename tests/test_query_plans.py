@@ -8,7 +8,7 @@ import pytest
 
 from catchment.operators.containment import points_in_polygons
 from catchment.operators.joins import look_up
-from catchment.operators.nearest import with_nearest
+from catchment.operators.nearest import PointIndex, with_nearest
 from catchment.operators.radius import pairs_within, totals_within
 from catchment.plans.geographies import standard_geography_layer
 from catchment.plans.inputs import RetailData
@@ -65,6 +65,23 @@ def test_few_targets_spare_the_places_a_shuffle(spark, tiny_data_dir, plan_of):
     assert "Exchange" not in plan_of(with_nearest(data.residents(), data.stores(), "store_id", 6))
 
 
+def test_many_targets_are_computed_once_and_never_gathered_in_one_task(spark, event_log):
+    session, computed = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set(BROADCAST_ROWS.key, 10_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    targets = session.range(0, 80_000, 1, 8).selectExpr("id", "sin(id) AS lon", "cos(id) AS lat")
+    with event_log() as tasks:
+        PointIndex(targets.mapInArrow(counted, targets.schema), "id", 1)
+    assert computed.value == 80_000
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 20_000
+
+
 def test_the_competitor_lookup_reaches_the_scan(spark, tiny_data_dir, plan_of):
     plan = plan_of(RetailData(spark, tiny_data_dir).competitors())
     (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
