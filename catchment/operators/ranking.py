@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.sql import all_quoted, quoted
+from catchment.operators.joins import look_up
 
 _VALUES_PER_BUCKET = 4_096
 
@@ -36,6 +37,24 @@ def ranked_rows(table: DataFrame) -> DataFrame:
     )
 
 
+def with_names(
+    found: DataFrame, key: str, targets: DataFrame, target_id: str, name_col: str
+) -> DataFrame:
+    """Add a column of the targets to each entry of ``nearest``. ``key`` tells the rows apart.
+
+    Names have no bound on their length, so they are joined in after the search.
+    """
+    others = all_quoted(name for name in found.columns if name not in (key, "nearest"))
+    names = targets.selectExpr(f"{quoted(target_id)} AS _target", f"{quoted(name_col)} AS _name")
+    named = F.col("_entry").withField(quoted(name_col), F.col("_name"))
+    return (
+        found.selectExpr(quoted(key), *others, "explode_outer(nearest) AS _entry")
+        .join(names, F.expr(f"_entry.{quoted(target_id)} = _target"), "left")
+        .groupBy(quoted(key), *others)
+        .agg(F.sort_array(F.collect_list(named)).alias("nearest"))
+    )
+
+
 def ranked_columns(k: int, fields: Mapping[str, str]) -> list[str]:
     """Columns ``<name>_1`` to ``<name>_k`` for each name and field of the ``nearest`` list.
 
@@ -60,6 +79,32 @@ def ranked_list(k: int, fields: Mapping[str, str]) -> str:
     return f"filter(array({listed}), entry -> entry.distance_m IS NOT NULL) AS nearest"
 
 
+def with_count_below(marks: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to each row the number of ``values`` that are ``below`` its own bigint ``value``.
+
+    Values are totalled digit by digit in base 65,536, and a mark adds up the smaller digits
+    beside each of its own. So no window has more rows than that, and nothing is sorted whole.
+    """
+    prefixes = ", ".join(f"shiftright(value, {bits})" for bits in (48, 32, 16, 0))
+    digits = f"posexplode(array({prefixes})) AS (_digit, _prefix)"
+    siblings = "PARTITION BY _digit, if(_digit = 0, 0, shiftright(_prefix, 16)) ORDER BY _prefix"
+    asked = marks.select("value").distinct()
+    totals = (
+        values.selectExpr("value", "1L AS _rows")
+        .union(asked.selectExpr("value", "0L"))
+        .selectExpr("_rows", digits)
+        .groupBy("_digit", "_prefix")
+        .agg(F.expr("sum(_rows) AS _rows"))
+        .selectExpr("_digit", "_prefix", f"sum(_rows) OVER ({siblings}) - _rows AS below")
+    )
+    answers = (
+        look_up(asked.selectExpr("value", digits), totals, ["_digit", "_prefix"])
+        .groupBy("value")
+        .agg(F.expr("sum(below) AS below"))
+    )
+    return look_up(marks, answers, ["value"])
+
+
 def whole_number_percentile(table: DataFrame, group: str, value: str, percent: int) -> DataFrame:
     """Each group's row ``count``, and the least ``value`` that ``percent`` of its rows stay within.
 

@@ -84,9 +84,11 @@ def save_or_reuse(
 ) -> tuple[DataFrame, bool]:
     """The table saved in ``folder`` for this version, and whether it was there already.
 
-    A version is any value with a stable ``repr``. A half-written table is built again.
+    A version is any value with a stable ``repr``. Every attempt writes under a name of its own,
+    so a half-written table is never taken, and runs that overlap cannot spoil each other's.
     """
     name = hashlib.sha256(repr((__version__, version)).encode()).hexdigest()[:32]
-    if name in finished_tables(spark, folder):
-        return spark.read.parquet(f"{folder}/{name}"), True
-    return write_table(build(), folder, name), False
+    for finished in finished_tables(spark, folder):
+        if finished.startswith(name):
+            return spark.read.parquet(f"{folder}/{finished}"), True
+    return write_table(build(), folder, f"{name}-{uuid.uuid4().hex[:8]}"), False
