@@ -2,6 +2,8 @@
 
 A label says that ``node`` is ``time_s`` and ``length_m`` from ``dest``, by way of the neighbour
 ``via``. A label is an offer until its tile has spread it; ``sender`` is the tile that offered it.
+Once spread, its sender is minus the number of the pass that saved it. A pass saves only the nodes
+that it changes, and a node's labels are those of the last pass that did.
 
 Between passes, a tile's roads travel as one row of arrays and its labels as a few such rows,
 which Spark moves far faster than a row for each.
@@ -80,15 +82,40 @@ def _pack_labels(rows: np.ndarray, tile: int, sender: int, home: bool) -> pa.Tab
     return pa.table({name: np.full(len(lengths), value) for name, value in header.items()} | fields)
 
 
-def spread_in_tile(tile: int, roads: pa.Table, labels: pa.Table, rule: Spread) -> pa.Table:
-    """Spread a tile's offers until nothing improves.
+def _current(rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Which labels are offers, or from the last pass that saved their numbered ``node``."""
+    latest = np.zeros(node.max(initial=0) + 1, np.int64)
+    np.minimum.at(latest, node, rows[:, SENDER])
+    return (rows[:, SENDER] >= 0) | (rows[:, SENDER] == latest[node])
 
-    Returns all of the tile's labels, and offers to the tiles that share an improved node.
+
+def final_labels(key: tuple, labels: pa.Table) -> pa.Table:
+    """Merge what the passes saved of one tile."""
+    rows = _unpack_labels(labels)
+    rows = rows[_current(rows, np.unique(rows[:, NODE], return_inverse=True)[1])]
+    return _pack_labels(rows, key[0].as_py(), SETTLED, True)
+
+
+def wanted_labels(labels: pa.Table, pairs: pa.Table) -> pa.Table:
+    """One row for each of a tile's labels whose ``node`` and ``dest`` are among the pairs."""
+    unpacked = pa.table(dict(zip(LABEL_FIELDS, _unpack_labels(labels).T)))
+    return unpacked.join(pairs, ["node", "dest"], join_type="left semi", use_threads=False)
+
+
+def spread_in_tile(
+    tile: int, roads: pa.Table, labels: pa.Table, rule: Spread, number: int = 1
+) -> pa.Table:
+    """Spread a tile's offers, in the pass of this ``number``, until nothing improves.
+
+    Returns all labels of the nodes that changed, and offers to the tiles that await news of them.
     """
     roads, rows = _unpack_roads(roads), _unpack_labels(labels)
     dests, rows[:, DEST] = np.unique(rows[:, DEST], return_inverse=True)
     rows[:, NODE] = np.searchsorted(roads.nodes, rows[:, NODE])
+    rows = rows[_current(rows, rows[:, NODE])]
+    rows[:, SENDER] = np.maximum(rows[:, SENDER], SETTLED)
     rows = _settle(tile, roads, rows, rule)
+    rows = rows[np.isin(rows[:, NODE], rows[rows[:, SENDER] != SETTLED, NODE], kind="table")]
 
     home, fresh = roads.home[rows[:, NODE]], np.flatnonzero(rows[:, SENDER] != SETTLED)
     spans = np.searchsorted(rows[fresh, NODE], [roads.shared, roads.shared + 1])
@@ -96,7 +123,7 @@ def spread_in_tile(tile: int, roads: pa.Table, labels: pa.Table, rule: Spread) -
     rows[:, NODE], rows[:, DEST] = roads.nodes[rows[:, NODE]], dests[rows[:, DEST]]
     offers, peers = rows[fresh[position]], roads.peer[share]
 
-    packed = [_pack_labels(rows[home == own], tile, SETTLED, own) for own in (True, False)]
+    packed = [_pack_labels(rows[home == own], tile, -number, own) for own in (True, False)]
     for peer in np.unique(peers):
         news = offers[(peers == peer) & (offers[:, SENDER] != peer)]
         packed.append(_pack_labels(news, peer, tile, False))

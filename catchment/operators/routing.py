@@ -4,20 +4,23 @@ Searches start at the destinations and spread labels against the traffic, so tha
 serves every origin. Keeping k labels per node is exact: if k destinations beat another at some
 node, they also beat it wherever its best route passes through that node.
 
-The edges are divided among map tiles, and a node on the edges of several tiles is a guest in
-all but its home tile. In each pass, every tile with news spreads it as far as it goes and
-offers improvements at shared nodes to its neighbours. The number of passes therefore follows the
-tile borders that a route crosses, not its edges, and tiles without news are left alone.
+The nodes are divided among map tiles, and each tile also has a copy of the roads in a margin
+around it, so that it can follow a route that strays across its border. In each pass, every tile
+with news spreads it as far as it goes, saves the nodes that changed, and tells its neighbours of
+those at which their own copy of the roads ends. The number of passes therefore follows the
+margins that a route crosses, not its edges, and tiles without news are left alone.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from catchment.functions.sphere import cartesian, located
@@ -26,9 +29,11 @@ from catchment.kernels.roads import (
     LABEL_FIELDS,
     SETTLED,
     Spread,
+    final_labels,
     pack_roads,
     spread_in_tile,
     trace_in_tile,
+    wanted_labels,
 )
 from catchment.operators.joins import look_up
 from catchment.operators.nearest import PointIndex
@@ -36,12 +41,17 @@ from catchment.operators.network import usable_edges
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
 from catchment.session import MAX_PASSES, TILE_ROWS, NotConverged, concurrently, task_count
-from catchment.sources.workspace import checkpoint, checkpoint_observing
+from catchment.sources.workspace import checkpoint, checkpoint_observing, save_or_reuse
+
+log = logging.getLogger(__name__)
 
 # The edges out of a node with more than this many go to the tiles that they lead to.
 HUB_DEGREE = 256
 # A time-limited search is split into lanes, so that a task sees about this many destinations.
 DESTINATIONS_PER_LANE = 2_048
+# The width of a tile's margin, as a share of its own.
+TILE_OVERLAP = 0.15
+TILES_PER_TASK = 4
 PASSES_PER_CHECKPOINT = 16
 
 _ROADS_SCHEMA = (
@@ -64,6 +74,7 @@ class Solution:
     """The outcome of a search, as the tiles left it."""
 
     packed: DataFrame
+    lanes: int = 1
 
     @property
     def labels(self) -> DataFrame:
@@ -78,60 +89,75 @@ class Solution:
 class RoadNetwork:
     """The usable part of a road network, tiled for any number of searches.
 
-    Searches take destinations that have been snapped and have an integer ``dest`` column.
+    With a ``folder``, the tiles are saved there and reused for as long as ``version``, which must
+    stand for both tables, stays the same. Searches take destinations that have been snapped and
+    have an integer ``dest`` column.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame):
+    def __init__(
+        self, nodes: DataFrame, edges: DataFrame, folder: str | None = None, version: object = None
+    ):
         self._spark = spark = nodes.sparkSession
-        nodes = nodes.where(located()).select("node_id", "lon", "lat")
-        # The faint fourth axis divides nodes that crowd on one spot.
-        axes = dict(zip(("_x", "_y", "_z", "_id"), [*cartesian(), "node_id * 1e-30"]))
-        placed = nodes.selectExpr("*", *(f"{value} AS {name}" for name, value in axes.items()))
-        node_count, tile_nodes = nodes.count(), TILE_ROWS.of(spark)
-        if node_count > tile_nodes:
-            # Borders cost passes, but once there are any, somewhat smaller tiles fill idle cores.
-            tile_nodes = min(tile_nodes, max(tile_nodes // 4, node_count // task_count(spark) + 1))
-        tiling = Tiling(placed, list(axes), node_count, tile_nodes)
-        self._tile_count = tiling.count
-        self.nodes = placed.selectExpr(*nodes.columns, once(tile=tiling.tile_of(list(axes))))
-        roads = self._meet(self._divide(edges), self.nodes).applyInArrow(pack_roads, _ROADS_SCHEMA)
+        self.version = version
+
+        def kept(name: str, state: object, build: Callable[[], DataFrame]) -> DataFrame:
+            if folder is None:
+                return checkpoint(build())
+            return save_or_reuse(spark, f"{folder}/{name}", state, build)[0]
+
+        self.nodes = kept("tiled_nodes", (version, TILE_ROWS.of(spark)), partial(_tiled, nodes))
+
+        def tile_roads() -> DataFrame:
+            (self._tile_count,) = self.nodes.selectExpr("coalesce(max(tile), 0) + 1").first()
+            roads = self._meet(self._divide(edges), self.nodes.drop("tiles"))
+            packed = partial(roads.applyInArrow, pack_roads, _ROADS_SCHEMA)
+            return kept("tiled_roads", sorted(self.nodes.inputFiles()), packed)
+
         index_nodes = partial(PointIndex, self.nodes, "node_id", 1, carry=["tile"])
-        self._index, self._roads = concurrently(spark, [index_nodes, partial(checkpoint, roads)])
+        self._index, self._roads = concurrently(spark, [index_nodes, tile_roads])
 
     def _divide(self, edges: DataFrame) -> DataFrame:
-        """Each tile's edges, and a row with a ``peer`` for every node it shares with another."""
+        """Each tile's edges, and a row for every node and ``peer`` that it must tell about it.
+
+        An edge goes to one owner, and to all tiles that have both its ends. A tile that has an
+        end but not the edge is told by the end's home tile, and that in turn by the owner.
+        """
         hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE}")
-        owned = (
-            look_up(usable_edges(self.nodes.select("node_id", "tile"), edges), hubs, ["src"])
+        usable = usable_edges(self.nodes.select("node_id", "tile", "tiles"), edges)
+        placed = (
+            look_up(usable, hubs, ["src"])
             .selectExpr("*", "if(count IS NULL, src_tile, dst_tile) AS owner")
+            .selectExpr("*", "explode(array_union(src_tiles, dst_tiles)) AS near")
             .selectExpr(
-                "*",
-                "if(owner = src_tile, dst, src) AS far_node",
-                "if(owner = src_tile, dst_tile, src_tile) AS far_tile",
+                "*", *(f"array_contains({end}_tiles, near) AS has_{end}" for end in ("src", "dst"))
             )
+            .selectExpr("*", "near = owner OR has_src AND has_dst AS has_edge")
+        )
+        tellers = (
+            f"if(has_edge != has_{end}, if(near = {end}_tile, owner, {end}_tile), NULL),"
+            f" {end}, {end}, 0L, 0L, near"
+            for end in ("src", "dst")
         )
-        # Each edge gives its own row, and one in either tile for an end that is at home elsewhere.
         return (
-            owned.selectExpr(
-                """stack(3,
-                    owner, src, dst, time_s, length_m, NULL,
-                    owner, far_node, far_node, 0L, 0L, far_tile,
-                    far_tile, far_node, far_node, 0L, 0L, owner
-                ) AS (tile, src, dst, time_s, length_m, peer)"""
+            placed.selectExpr(
+                "stack(3, if(has_edge, near, NULL), src, dst, time_s, length_m, NULL,"
+                f" {', '.join(tellers)}) AS (tile, src, dst, time_s, length_m, peer)"
             )
-            .where("peer IS DISTINCT FROM tile")
+            .where("tile IS NOT NULL")
             .groupBy("tile", "src", "dst", "peer", "time_s")
             .agg(F.expr("min(length_m) AS length_m"))
         )
 
-    def _meet(self, left: DataFrame, right: DataFrame, lanes: int = 1):
-        """Cogroup two tables by ``tile``, dealing the tiles out evenly among the tasks."""
+    def _by_tile(self, table: DataFrame, lanes: int = 1) -> GroupedData:
+        """Group a table by ``tile``, dealing the tiles out evenly among the tasks."""
+        tiles = self._tile_count * lanes
         # Spark would shuffle a single partition once more.
-        tasks = max(2, min(self._tile_count * lanes, 4 * task_count(self._spark)))
-        # Renaming gives each side columns of its own, even if both stem from one table.
-        sides = (side.toDF(*side.columns).repartitionById(tasks, "tile") for side in (left, right))
-        left, right = (side.groupBy("tile") for side in sides)
-        return left.cogroup(right)
+        tasks = max(2, min(tiles, 4 * task_count(self._spark)), tiles // TILES_PER_TASK)
+        # Renaming gives each side of a cogroup columns of its own, even if both are one table.
+        return table.toDF(*table.columns).repartitionById(tasks, "tile").groupBy("tile")
+
+    def _meet(self, left: DataFrame, right: DataFrame, lanes: int = 1):
+        return self._by_tile(left, lanes).cogroup(self._by_tile(right, lanes))
 
     def snap(self, places: DataFrame) -> DataFrame:
         """Add each place's nearest ``node``, its ``tile``, and the ``off_road_m`` between them.
@@ -151,7 +177,7 @@ class RoadNetwork:
         With ``outbound``, the drive is from the destination to the node instead.
         """
         require_count(k)
-        return self._spread(_seeds(destinations, k), Spread(k=k, outbound=outbound))
+        return self._spread(self._seeds(destinations, k), Spread(k=k, outbound=outbound))
 
     def within(self, destinations: DataFrame, limit_s: int) -> Solution:
         """Every destination that each node reaches within the limit.
@@ -164,8 +190,7 @@ class RoadNetwork:
         if busiest > DESTINATIONS_PER_LANE:
             busiest = sources.groupBy("tile").count().agg(F.max("count")).first()[0]
         lanes = max(1, math.ceil(busiest / DESTINATIONS_PER_LANE))
-        in_lane = f"tile + {self._tile_count} * pmod(hash(node), {lanes}) AS tile"
-        seeds = _seeds(sources.selectExpr(in_lane, "node", "node AS dest"))
+        seeds = self._seeds(self._in_lanes(sources.selectExpr("*", "node AS dest"), lanes))
         return self._spread(seeds, Spread(limit_s=limit_s), lanes)
 
     def revise_nearest(
@@ -195,7 +220,7 @@ class RoadNetwork:
             .agg(F.max("sender").alias("sender"))
         )
         standing = labels.join(gone, "dest", "left_anti").join(senders, "node")
-        seeds = _seeds(after.join(disturbed, "node", "left_semi"), k)
+        seeds = self._seeds(after.join(disturbed, "node", "left_semi"), k)
         return self._spread(standing.unionByName(seeds), Spread(k=k))
 
     def _spread(self, labels: DataFrame, rule: Spread, lanes: int = 1) -> Solution:
@@ -208,26 +233,62 @@ class RoadNetwork:
             )
             roads = roads.withColumns({name: F.expr(value) for name, value in shifted.items()})
 
-        def spread(key, tile_roads: pa.Table, tile_labels: pa.Table) -> pa.Table:
-            return spread_in_tile(key[0].as_py(), tile_roads, tile_labels, rule)
-
-        resting, has_news = None, "true"
+        first_offers, labels, has_news = labels, None, "true"
         for passes in range(1, MAX_PASSES.of(self._spark) + 1):
-            tiles = self._meet(roads.where(has_news), labels.where(has_news), lanes)
-            labels, seen = checkpoint_observing(
-                tiles.applyInArrow(spread, _LABELS_SCHEMA),
-                woken=f"collect_set(if(sender = {SETTLED}, NULL, tile))",
+            offers = first_offers if labels is None else labels.where(has_news)
+            saved, seen = checkpoint_observing(
+                self._meet(roads.where(has_news), offers, lanes).applyInArrow(
+                    _spreading(rule, passes), _LABELS_SCHEMA
+                ),
+                woken="collect_set(if(sender < 0, NULL, tile))",
+                saved="coalesce(sum(if(sender < 0, size(node), 0)), 0)",
             )
-            if resting is not None:
-                labels = labels.union(resting)
+            log.debug("Pass %d saved %d labels", passes, seen["saved"])
+            labels = saved if labels is None else saved.union(labels.where("sender < 0"))
             if not seen["woken"]:
-                return Solution(labels.where("home"))
+                break
             if passes % PASSES_PER_CHECKPOINT == 0:
-                labels = checkpoint(labels.coalesce(task_count(self._spark)))
+                labels = checkpoint(labels.hint("rebalance"))
             has_news = f"tile IN ({', '.join(map(str, sorted(seen['woken'])))})"
-            everywhere = len(seen["woken"]) == self._tile_count * lanes
-            resting = None if everywhere else labels.where(f"NOT {has_news}")
-        raise NotConverged(f"Drive times were still improving after {passes} passes.")
+        else:
+            raise NotConverged(f"Drive times were still improving after {passes} passes.")
+        if passes == 1:
+            return Solution(labels.where("home"), lanes)
+        merged = self._by_tile(labels.where("home"), lanes)
+        return Solution(checkpoint(merged.applyInArrow(final_labels, _LABELS_SCHEMA)), lanes)
+
+    def labels_of(self, solution: Solution, pairs: DataFrame) -> DataFrame:
+        """The labels for snapped places that each ask about one ``dest``. No other is unpacked."""
+        pairs = self._in_lanes(pairs.where("node IS NOT NULL"), solution.lanes).distinct()
+        schema = ", ".join(f"{name} bigint" for name in LABEL_FIELDS)
+        tiles = self._meet(solution.packed, pairs, solution.lanes)
+        return tiles.applyInArrow(wanted_labels, schema)
+
+    def _in_lanes(self, pairs: DataFrame, lanes: int) -> DataFrame:
+        in_lane = f"tile + {self._tile_count} * pmod(hash(dest), {lanes}) AS tile"
+        return pairs.selectExpr(in_lane, "node", "dest")
+
+    def _seeds(self, destinations: DataFrame, k: int | None = None) -> DataFrame:
+        """The label that each destination offers its node, in every tile that has that node.
+
+        Only k can matter on one node. A ``tile`` beyond the last stands for a further lane.
+        """
+        seeds = destinations.where("node IS NOT NULL").select("tile", "node", "dest")
+        if k:
+            seeds = top_k(seeds, ["node"], ["dest"], k)
+        if self._tile_count > 1:
+            copies = self.nodes.selectExpr("node_id", "tile", "explode(tiles)")
+            seeds = seeds.join(copies.toDF("node", "home", "near"), "node")
+            seeds = seeds.withColumn("tile", F.expr("tile - home + near"))
+        return seeds.selectExpr(
+            "tile",
+            "tile AS sender",
+            "node",
+            "bigint(dest) AS dest",
+            "0L AS time_s",
+            "0L AS length_m",
+            "node AS via",
+        )
 
     def trace(self, solution: Solution, starts: DataFrame) -> DataFrame:
         """The whole route of every label at the snapped ``starts``.
@@ -262,17 +323,25 @@ class RoadNetwork:
         raise NotConverged("Some routes had not reached their destination.")
 
 
-def _seeds(destinations: DataFrame, k: int | None = None) -> DataFrame:
-    """The label that each destination offers its own node. Only k can matter on one node."""
-    seeds = destinations.where("node IS NOT NULL").select("tile", "node", "dest")
-    if k:
-        seeds = top_k(seeds, ["node"], ["dest"], k)
-    return seeds.selectExpr(
-        "tile",
-        "tile AS sender",
-        "node",
-        "bigint(dest) AS dest",
-        "0L AS time_s",
-        "0L AS length_m",
-        "node AS via",
+def _spreading(rule: Spread, number: int) -> Callable[..., pa.Table]:
+    def spread(key, roads: pa.Table, labels: pa.Table) -> pa.Table:
+        return spread_in_tile(key[0].as_py(), roads, labels, rule, number)
+
+    return spread
+
+
+def _tiled(nodes: DataFrame) -> DataFrame:
+    """The located nodes with their home ``tile``, and all ``tiles`` that have a copy of them."""
+    spark = nodes.sparkSession
+    nodes = nodes.where(located()).select("node_id", "lon", "lat")
+    # The faint fourth axis divides nodes that crowd on one spot.
+    values = dict(zip(("_x", "_y", "_z", "_id"), [*cartesian(), "node_id * 1e-30"]))
+    axes, placed = list(values), nodes.selectExpr("*", once(**values))
+    node_count, tile_nodes = nodes.count(), TILE_ROWS.of(spark)
+    if node_count > tile_nodes:
+        # Borders cost passes, but once there are any, somewhat smaller tiles fill idle cores.
+        tile_nodes = min(tile_nodes, max(tile_nodes // 4, node_count // task_count(spark) + 1))
+    tiling = Tiling(placed, axes, node_count, tile_nodes, TILE_OVERLAP)
+    return placed.selectExpr(
+        *nodes.columns, f"{tiling.tile_of(axes)} AS tile", f"{tiling.tiles_near(axes)} AS tiles"
     )

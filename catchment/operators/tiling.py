@@ -20,17 +20,23 @@ MIN_SAMPLE = 4_096
 
 # A shallow tiling becomes generated code; a deeper one is looked up in a loop.
 _MAX_NESTING = 5
-_NODES_TYPE = "array<struct<axis: int, cut: double, below: int, above: int, tile: int>>"
+_NODES_TYPE = (
+    "array<struct<axis: int, cut: double, low: double, high: double,"
+    " below: int, above: int, tile: int>>"
+)
 
 
 class Tiling:
     """Cuts space along the widest axis of a sample until each tile has about ``tile_rows`` rows.
 
     Dense towns get small tiles and empty land large ones. Every point of space has a tile, so
-    the sample affects only the balance of the work.
+    the sample affects only the balance of the work. Around each tile runs a margin that is about
+    ``overlap`` of its width, counted in rows.
     """
 
-    def __init__(self, table: DataFrame, axes: Sequence[str], rows: int, tile_rows: int):
+    def __init__(
+        self, table: DataFrame, axes: Sequence[str], rows: int, tile_rows: int, overlap: float = 0.0
+    ):
         wanted = min(MAX_TILES, max(1, math.ceil(rows / tile_rows)))
         sample = np.empty((0, len(axes)))
         if wanted > 1:
@@ -40,6 +46,7 @@ class Tiling:
             sample = matrix(drawn, drawn.column_names).T
         self.count = 0
         self._depth = 0
+        self._overlap = overlap
         self._nodes: list[dict] = []
         self._divide(sample, max(1.0, len(sample) / wanted), depth=0)
 
@@ -56,8 +63,12 @@ class Tiling:
             return at
         node["axis"] = int(np.ptp(sample, axis=0).argmax())
         values = sample[:, node["axis"]]
-        middle = np.sort(values)[len(values) * (tiles // 2) // tiles]
+        in_order = np.sort(values)
+        middle = in_order[len(values) * (tiles // 2) // tiles]
         node["cut"] = float(max(middle, values[values > values.min()].min()))
+        margin = round(self._overlap * math.sqrt(per_tile * len(values)))
+        around = np.searchsorted(in_order, node["cut"]) + np.array([-margin, margin])
+        node["low"], node["high"] = in_order.take(around, mode="clip").tolist()
         node["below"] = self._divide(sample[values < node["cut"]], per_tile, depth + 1)
         node["above"] = self._divide(sample[values >= node["cut"]], per_tile, depth + 1)
         return at
@@ -74,6 +85,21 @@ class Tiling:
         nodes = constant(self._nodes, _NODES_TYPE)
         return f"transform(array({nodes}), nodes -> nodes[{descend}].tile)[0]"
 
+    def tiles_near(self, axes: Sequence[str]) -> str:
+        """An expression for the array of tiles that have the point inside or in their margin."""
+        if not self._depth:
+            return "array(0)"
+        along = " ".join(f"WHEN {i} THEN {axis}" for i, axis in enumerate(axes))
+        children = f"""CASE
+            WHEN nodes[n].tile >= 0 THEN array(n)
+            WHEN CASE nodes[n].axis {along} END < nodes[n].low THEN array(nodes[n].below)
+            WHEN CASE nodes[n].axis {along} END >= nodes[n].high THEN array(nodes[n].above)
+            ELSE array(nodes[n].below, nodes[n].above) END"""
+        step = f"(reached, step) -> flatten(transform(reached, n -> {children}))"
+        leaves = f"aggregate(sequence(1, {self._depth}), array(0), {step})"
+        nodes = constant(self._nodes, _NODES_TYPE)
+        return f"transform(array({nodes}), nodes -> transform({leaves}, n -> nodes[n].tile))[0]"
+
     def _nested_ifs(self, axes: Sequence[str], node: dict) -> str:
         if node["tile"] >= 0:
             return str(node["tile"])

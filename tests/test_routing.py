@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -81,6 +83,22 @@ def test_search_and_revision_equal_dijkstra(network):
     assert rows_of(revised.labels) == ROADS.labels(changed, 2)
 
 
+def test_later_passes_save_only_what_they_change(network, caplog):
+    with caplog.at_level(logging.DEBUG, routing.__name__):
+        network.nearest(on_nodes(network, NODES[:100:6]), 2)
+    first, *later = (record.args[1] for record in caplog.records)
+    assert len(later) > 1 and sum(later) < first
+
+
+def test_a_saved_network_is_read_again_until_its_version_changes(spark, tmp_path):
+    def labels(edges, version: int) -> list:
+        tables = table(spark, NODE_SCHEMA, NODES), table(spark, EDGE_SCHEMA, edges)
+        network = RoadNetwork(*tables, str(tmp_path), version)
+        return rows_of(network.nearest(on_nodes(network, STORES), 2).labels)
+
+    assert labels(EDGES, 1) == labels([], 1) == ROADS.labels(STORES, 2) != labels([], 2)
+
+
 def test_time_limited_search_in_lanes_equals_dijkstra(network, monkeypatch):
     monkeypatch.setattr(routing, "DESTINATIONS_PER_LANE", 2)
     sources = NODES[: SIDE**2 : 9]
