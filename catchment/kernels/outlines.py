@@ -1,54 +1,157 @@
-"""The rings around a set of grid cells."""
+"""The land nearest to each of some points, and the rings that the sides of such cells form.
+
+A cell is worked out in the plane that touches the unit sphere at its point, seen from the centre
+of the earth. There every great circle is a straight line, so the cell is exactly the polygon in
+which ``a * x + b * y <= c`` for one line to each neighbour. Sides run clockwise.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from catchment.kernels.arrays import expand_ranges, list_array, matrix, run_starts
 
-# North, east, south and west: each is a right turn from the one before.
-_HEADINGS = ((0, 1), (1, 0), (0, -1), (-1, 0))
-# The corner of a cell at which its side with each heading begins, going clockwise.
-_CORNERS = ((0, 0), (0, 1), (1, 1), (1, 0))
-_ROW = 1 << 32
+# The fewest chords that stand for a whole circle.
+CHORDS = 24
+# Corners closer than this many degrees, about a centimetre, are one corner.
+SAME_CORNER = 1e-7
+_PARALLEL = 1e-12
 
-Corner = tuple[int, int]
 
+def _unit_vectors(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    lam, phi = np.radians(lon), np.radians(lat)
+    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
 
-def cell_rings(x: np.ndarray, y: np.ndarray) -> list[list[Corner]]:
-    """Closed rings of grid corners, clockwise around the cells and the other way around holes.
 
-    Rings may touch each other at a corner, but none crosses another or touches itself.
+class Cells:
+    """The cells of a batch of points with their ``neighbours``, out to ``reach`` radians.
+
+    A point whose ``side`` is 1 or -1 gets only the part at longitudes of that sign.
     """
-    cells = y * _ROW + x
-    leaving: dict[Corner, set[int]] = {}
-    for heading, (corner_x, corner_y) in enumerate(_CORNERS):
-        left_x, left_y = _HEADINGS[heading - 1]
-        exposed = ~np.isin(cells + left_y * _ROW + left_x, cells)
-        for corner in zip((x[exposed] + corner_x).tolist(), (y[exposed] + corner_y).tolist()):
-            leaving.setdefault(corner, set()).add(heading)
+
+    def __init__(self, points: pa.Table, reach: float):
+        self._points, self._radius = points, np.tan(reach)
+        lon, lat = matrix(points, ("lon", "lat"))
+        self._side = points["side"].to_numpy()
+        axes = (lon + 90, 0 * lat), (lon, lat + 90), (lon, lat)
+        self._east, self._north, self._up = (_unit_vectors(*axis) for axis in axes)
+
+        listed = pa.Table.from_struct_array(pc.list_flatten(points["neighbours"]).combine_chunks())
+        owner = pc.list_parent_indices(points["neighbours"]).to_numpy()
+        step = _unit_vectors(*matrix(listed, ("lon", "lat"))) - self._up[:, owner]
+        along = [(axis[:, owner] * step).sum(0) for axis in (self._east, self._north)]
+        split, every = np.flatnonzero(self._side), np.arange(len(lon))
+        meridian = np.stack([-self._east[1], -self._north[1], self._up[1]]) * self._side
+        square = np.array([[1, 0, -1, 0], [0, 1, 0, -1], [1.001 * self._radius] * 4])
+
+        halfway = [*along, (step**2).sum(0) / 2]
+        lines = np.hstack([halfway, meridian[:, split], np.tile(square, len(lon))])
+        cell = np.concatenate([owner, split, np.repeat(every, 4)])
+        order = np.argsort(cell, kind="stable")
+        self._cell = cell[order]
+        self._lines = (lines / np.maximum(np.hypot(*lines[:2]), 1e-30))[:, order]
+        self._neighbour = listed["node_id"].take(pa.array(order, mask=order >= len(owner)))
+        self._first = np.searchsorted(self._cell, np.arange(len(lon) + 1))
+        self._start, self._end = self._stretches()
+
+    def _against_all_lines(self, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        item, line = expand_ranges(self._first[cell], self._first[cell + 1])
+        return item, self._lines[:, line]
+
+    def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """From where to where each line is a side, measured from its point nearest the centre."""
+        own, (a, b, c) = self._against_all_lines(self._cell)
+        own_a, own_b, own_c = self._lines[:, own]
+        slope, room = a * own_b - b * own_a, c - own_c * (a * own_a + b * own_b)
+        parallel = abs(slope) < _PARALLEL
+        limit = np.where(parallel, np.where(room < -_PARALLEL, -1, 1), room)
+        limit /= np.where(parallel, _PARALLEL, slope)
+        ends, firsts = parallel | (slope > 0), np.flatnonzero(run_starts(own))
+        return (
+            np.maximum.reduceat(np.where(ends, -np.inf, limit), firsts),
+            np.minimum.reduceat(np.where(ends, limit, np.inf), firsts),
+        )
+
+    def _at(self, line: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        a, b, c = self._lines[:, line]
+        return np.stack([a * c + b * distance, b * c - a * distance])
+
+    def _degrees(self, cell: np.ndarray, plane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offset = self._east[:, cell] * plane[0] + self._north[:, cell] * plane[1]
+        x, y, z = self._up[:, cell] + offset
+        lon, side = np.degrees(np.arctan2(y, x)), self._side[cell]
+        return np.where(side, side * abs(lon), lon), np.degrees(np.arctan2(z, np.hypot(x, y)))
+
+    def corners(self) -> pa.Table:
+        """Add the ``corners``. A cell lacks no neighbour if no other point is nearer to them."""
+        line = np.flatnonzero(self._start < self._end)
+        lon, lat = self._degrees(self._cell[line], self._at(line, self._start[line]))
+        corners = pa.StructArray.from_arrays([lon, lat], ["lon", "lat"])
+        counts = np.bincount(self._cell[line], minlength=len(self._points))
+        return self._points.append_column("corners", list_array(counts, corners))
+
+    def sides(self) -> pa.Table:
+        """The sides, with any ``neighbour`` across them. Those at the end of reach are ``open``."""
+        half = np.sqrt(np.maximum(self._radius**2 - self._lines[2] ** 2, 0))
+        start, end = np.maximum(self._start, -half), np.minimum(self._end, half)
+        line = np.flatnonzero(start < end)
+        cell, ends = self._cell[line], [self._at(line, at[line]) for at in (start, end)]
+        on_rim = np.concatenate([(start == -half)[line], (end == half)[line]])
+        rim_cell, *rim_ends = self._rim(np.tile(cell, 2)[on_rim], np.hstack(ends)[:, on_rim])
+
+        cell, is_open = np.append(cell, rim_cell), np.arange(len(cell) + len(rim_cell)) >= len(cell)
+        (x1, y1), (x2, y2) = (self._degrees(cell, np.hstack(both)) for both in zip(ends, rim_ends))
+        line = pa.array(np.pad(line, (0, len(rim_cell))), mask=is_open)
+        node, neighbour = self._points["node_id"].take(cell), self._neighbour.take(line)
+        ends = {"x1": x1, "y1": y1, "x2": x2, "y2": y2}
+        return pa.table({"node": node, "neighbour": neighbour, "open": is_open, **ends})
+
+    def _rim(self, cell: np.ndarray, crossings: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Chords along the circle of reach where it lies in a cell, given where sides meet it."""
+        far = np.maximum(self._start**2, self._end**2) + self._lines[2] ** 2 > self._radius**2
+        wide = np.unique(self._cell[far & (self._start < self._end)])
+        cell = np.append(cell, np.repeat(wide, CHORDS + 1))
+        compass = np.linspace(-np.pi, np.pi, CHORDS + 1)
+        bearing = np.append(np.arctan2(*crossings), np.tile(compass, len(wide)))
+        order = np.lexsort((bearing, cell))
+        cell, bearing = cell[order], bearing[order]
+
+        def towards(bearings: np.ndarray) -> np.ndarray:
+            return self._radius * np.stack([np.sin(bearings), np.cos(bearings)])
+
+        arc = np.flatnonzero(cell[:-1] == cell[1:])
+        x, y = towards((bearing[arc] + bearing[arc + 1]) / 2)
+        tested, (a, b, c) = self._against_all_lines(cell[arc])
+        arc = np.delete(arc, tested[a * x[tested] + b * y[tested] > c])
+        return cell[arc], towards(bearing[arc]), towards(bearing[arc + 1])
+
+
+def join_sides(sides: pa.Table) -> pa.Array:
+    """The one polygon that directed sides from (x1, y1) to (x2, y2) enclose, as closed rings."""
+    corners = np.rint(matrix(sides, ("x1", "y1", "x2", "y2")) / SAME_CORNER)
+    starts, ends = np.unique(corners, axis=1).reshape(2, 2, -1).transpose(0, 2, 1) @ [1, 1j]
+    starts, ends = starts[starts != ends], ends[starts != ends]
+
+    leaving = defaultdict(list)
+    for side, corner in enumerate(starts.tolist()):
+        leaving[corner].append(side)
+    following = [leaving[corner].pop() if leaving[corner] else None for corner in ends.tolist()]
+    # Two cells may have rounded their common corner differently.
+    loose = [side for unused in leaving.values() for side in unused]
+    for side in (side for side, next_side in enumerate(following) if next_side is None):
+        following[side] = loose.pop(abs(starts[loose] - ends[side]).argmin())
 
     rings = []
-    for start in sorted(leaving):
-        walk, position, heading = [start], {start: 0}, 0
-        while choices := leaving[walk[-1]]:
-            heading = (heading + 1) % 4 if (heading + 1) % 4 in choices else min(choices)
-            choices.remove(heading)
-            corner = (walk[-1][0] + _HEADINGS[heading][0], walk[-1][1] + _HEADINGS[heading][1])
-            if corner in position:
-                loop = walk[position[corner] :]
-                rings.append(_turning_points(loop))
-                for passed in loop:
-                    del position[passed]
-                del walk[-len(loop) :]
-            position[corner] = len(walk)
-            walk.append(corner)
-    return rings
-
-
-def _turning_points(loop: list[Corner]) -> list[Corner]:
-    neighbours = zip([loop[-1], *loop], loop, [*loop[1:], loop[0]])
-    turns = [
-        here
-        for before, here, after in neighbours
-        if before[0] != after[0] and before[1] != after[1]
-    ]
-    return [*turns, turns[0]]
+    for side in range(len(following)):
+        ring = [side]
+        while following[ring[-1]] is not None:
+            ring.append(following[ring[-1]])
+            following[ring[-2]] = None
+        rings += [ring] if len(ring) > 3 else []
+    vertices = starts[[side for ring in rings for side in ring]] / round(1 / SAME_CORNER)
+    points = pa.StructArray.from_arrays([vertices.real, vertices.imag], ["lon", "lat"])
+    return list_array([len(rings)], list_array([len(ring) for ring in rings], points))

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.polygons import RINGS_TYPE
-from catchment.functions.sphere import arc_degrees, half_width, located
-from catchment.kernels.outlines import cell_rings
+from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
+from catchment.kernels.arrays import chunks
+from catchment.kernels.outlines import Cells, join_sides
 from catchment.operators.enrich import Variable, summarise
+from catchment.operators.joins import having_key_in, look_up
+from catchment.operators.nearest import PointIndex
 from catchment.operators.routing import RoadNetwork
-from catchment.session import task_count
-from catchment.sources.workspace import checkpoint
+from catchment.session import MAX_PASSES, NotConverged, spread_out, task_count
+from catchment.sources.workspace import checkpoint, checkpoint_observing, write_scratch
 
-# The side of a map cell, which is about 220 metres from south to north.
-CELLS_PER_DEGREE = 512
-_CELLS_PER_BLOCK = 8
+_FIRST_NEIGHBOURS = 16
+_CELLS_AT_ONCE = 1_024
+_CORNERS = "corners array<struct<lon: double, lat: double>>"
+_SIDES = "node bigint, neighbour bigint, open boolean, x1 double, y1 double, x2 double, y2 double"
 
 
 def totals_by_drive_time(
@@ -53,79 +59,83 @@ def drive_time_areas(
     """Each located store's drive-time area as ``rings``, with the ``node_count`` that it rests on.
 
     The area follows the rule that drive times use: a place belongs to it if its nearest road
-    node reaches the store in time. So it has holes and outlying parts where the roads do. That
-    rule is sampled on a fine grid, up to ``off_road_m`` from a node. The store's own cell is
-    always part of the area.
+    node reaches the store in time. So it is the union of those nodes' cells, with holes and
+    outlying parts where the roads have them. Cells on the open edge of the network would never
+    end; they stop ``off_road_m`` from their node, and the area is then ``clipped``. Only the
+    sides between a node in reach and one beyond it are gathered for a store.
     """
     stores = checkpoint(network.snap(stores.where(located()).select(store_id, "lon", "lat")))
-    labels = network.within(stores, limit_s).labels.select("node", "dest")
-    in_reach = network.nodes.join(labels, F.expr("node_id = node"), "left_semi")
-    # A node's land is bounded by off_road_m, and a store's by the length of the drive.
-    land = (
-        network.snap(_cells_around(in_reach, off_road_m))
-        .where(f"off_road_m <= {off_road_m}")
-        .groupBy("node")
-        .agg(F.expr("collect_list(struct(x, y)) AS cells"))
+    labels, measured = checkpoint_observing(
+        network.within(stores, limit_s).labels.select("node", "dest")
     )
-    stores = stores.selectExpr(
-        store_id,
-        "node AS dest",
-        f"least(floor(lon * {CELLS_PER_DEGREE}), {180 * CELLS_PER_DEGREE - 1}) AS x",
-        f"least(floor(lat * {CELLS_PER_DEGREE}), {90 * CELLS_PER_DEGREE - 1}) AS y",
-    )
-    reached = (
-        labels.join(land, "node", "left")
-        .repartition(task_count(stores.sparkSession), "dest")
+    sides = nearest_node_cells(network.nodes, labels.selectExpr("node AS node_id"), off_road_m)
+
+    def outline(own: pa.Table) -> pa.Table:
+        clipped = pa.array([pc.any(own["open"])])
+        return pa.table({"dest": own["dest"][:1], "clipped": clipped, "rings": join_sides(own)})
+
+    outlines = (
+        labels.join(sides, "node")
+        .join(labels.toDF("neighbour", "dest"), ["neighbour", "dest"], "left_anti")
+        .repartition(task_count(stores.sparkSession, measured["rows"]), "dest")
         .groupBy("dest")
-        .agg(F.expr("flatten(collect_list(cells)) AS cells"), F.expr("count(*) AS node_count"))
+        .applyInArrow(outline, f"dest bigint, clipped boolean, rings {RINGS_TYPE}")
+    )
+    areas = outlines.join(labels.groupBy("dest").agg(F.expr("count(*) AS node_count")), "dest")
+    return look_up(stores.selectExpr(store_id, "node AS dest"), areas, ["dest"], "inner").select(
+        store_id, "node_count", "clipped", "rings"
     )
 
-    @F.arrow_udf(RINGS_TYPE)
-    def outline(areas: pa.Array) -> pa.Array:
-        traced = (
-            cell_rings(*(axis.to_numpy() for axis in area.values.flatten())) for area in areas
-        )
-        scaled = [
-            [[(x / CELLS_PER_DEGREE, y / CELLS_PER_DEGREE) for x, y in ring] for ring in rings]
-            for rings in traced
-        ]
-        vertex = pa.struct([("lon", pa.float64()), ("lat", pa.float64())])
-        return pa.array(scaled, pa.list_(pa.list_(vertex)))
-
-    drawn = reached.join(stores.drop(store_id).distinct(), "dest").withColumn(
-        "rings", outline(F.expr("array_append(cells, struct(x, y))"))
+
+def nearest_node_cells(nodes: DataFrame, wanted: DataFrame, reach_m: int) -> DataFrame:
+    """The sides of the land within reach that is nearer to a wanted ``node_id`` than to any other.
+
+    A cell is first cut by the node's nearest neighbours. It is final once no further node is as
+    near to one of its corners; until then such nodes are added, pass by pass. Cells are divided
+    at longitude 180.
+    """
+    sites = checkpoint(nodes.groupBy("lon", "lat").agg(F.expr("min(node_id) AS node_id")))
+    index = PointIndex(sites, "node_id", _FIRST_NEIGHBOURS, carry=["lon", "lat"])
+    straddles = f"abs(lon) + {half_width('lat', arc_degrees(f'2 * {reach_m}'))} >= 180"
+    cells = index.attach(spread_out(having_key_in(sites, wanted, ["node_id"]))).selectExpr(
+        "node_id",
+        "lon",
+        "lat",
+        "filter(nearest, other -> other.node_id != node_id) AS neighbours",
+        "array_max(nearest.distance_m) / 2 - 2 AS certain_m",
+        f"explode(if({straddles}, array(-1, 1), array(0))) AS side",
     )
-    return stores.join(drawn, ["dest", "x", "y"]).select(store_id, "node_count", "rings")
-
-
-def _cells_around(nodes: DataFrame, off_road_m: int) -> DataFrame:
-    """The map cells near any of the nodes, each once, with ``x``, ``y`` and their middle."""
-    blocks_per_degree = CELLS_PER_DEGREE // _CELLS_PER_BLOCK
-    arc = arc_degrees(str(off_road_m))
-    half = half_width("lat", arc)
-
-    def blocks(middle: str, reach: str) -> str:
-        low, high = (f"floor(({middle} {sign} {reach}) * {blocks_per_degree})" for sign in "-+")
-        return f"explode(sequence({low}, {high}))"
-
-    def cells(block: str) -> str:
-        first = f"{block} * {_CELLS_PER_BLOCK}"
-        return f"explode(sequence({first}, {first} + {_CELLS_PER_BLOCK - 1}))"
-
-    around = 360 * blocks_per_degree
-    return (
-        nodes.selectExpr("lon", "lat", f"{blocks('lat', arc)} AS row")
-        .selectExpr("row", f"{blocks('lon', half)} AS col")
-        .selectExpr("row", f"pmod(col + {around // 2}, {around}) - {around // 2} AS col")
-        .distinct()
-        .repartition(task_count(nodes.sparkSession), "row")
-        .selectExpr("col", f"{cells('row')} AS y")
-        .selectExpr(f"{cells('col')} AS x", "y")
-        .selectExpr(
-            "*",
-            *(
-                f"({axis} + 0.5D) / {CELLS_PER_DEGREE} AS {name}"
-                for axis, name in (("x", "lon"), ("y", "lat"))
-            ),
+
+    def drawn(some: DataFrame, method: Callable[[Cells], pa.Table], schema: str) -> DataFrame:
+        def draw(batches):
+            for chunk in chunks(batches, _CELLS_AT_ONCE):
+                for start in range(0, len(chunk), _CELLS_AT_ONCE):
+                    portion = chunk.slice(start, _CELLS_AT_ONCE)
+                    yield from method(Cells(portion, reach_m / EARTH_RADIUS_M)).to_batches()
+
+        return some.mapInArrow(draw, schema)
+
+    own_m = f"{distance_m('lon', 'lat', 'corner.lon', 'corner.lat')} AS own_m"
+    intrudes = "other.distance_m <= own_m + 1 AND NOT array_contains(known, other.node_id)"
+    finished = []
+    for _ in range(MAX_PASSES.of(nodes.sparkSession)):
+        cells, _ = write_scratch(cells)
+        corners = (
+            drawn(cells, Cells.corners, f"{cells.schema.toDDL()}, {_CORNERS}")
+            .selectExpr("*", "array_append(neighbours.node_id, node_id) AS known")
+            .selectExpr("* EXCEPT (neighbours, corners)", "explode(corners) AS corner")
+            .selectExpr("node_id", "side", "known", "certain_m", own_m, "corner.*")
+            .where("own_m > certain_m")
         )
-    )
+        intruders, measured = checkpoint_observing(
+            index.attach(corners)
+            .selectExpr("*", f"explode(slice(filter(nearest, other -> {intrudes}), 1, 3)) AS other")
+            .groupBy("node_id", "side")
+            .agg(F.collect_set(F.col("other").withField("distance_m", F.lit(0))).alias("added"))
+        )
+        finished.append(cells.join(intruders, ["node_id", "side"], "left_anti"))
+        if not measured["rows"]:
+            return drawn(reduce(DataFrame.union, finished), Cells.sides, _SIDES)
+        cells = cells.join(intruders, ["node_id", "side"])
+        cells = cells.withColumn("neighbours", F.concat("neighbours", "added")).drop("added")
+    raise NotConverged("The cells of some road nodes were still shrinking.")

@@ -16,10 +16,10 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from catchment.kernels import neighbours, sweep
-from catchment.kernels.outlines import cell_rings
+from catchment.kernels.outlines import join_sides
 from catchment.kernels.roads import LABEL_FIELDS, Spread, local_roots, pack_roads, spread_in_tile
 from tests import brute
-from tests.support import box
+from tests.support import box, vertices
 
 thoroughly = settings(max_examples=200, deadline=None, derandomize=True, database=None)
 small = st.integers(0, 7)
@@ -117,8 +117,12 @@ def test_erasing_triangles_leaves_the_right_area(corners, max_crossings):
 @thoroughly
 @given(st.sets(st.tuples(st.integers(-2, 2), st.integers(-2, 2)), min_size=1))
 def test_rings_enclose_exactly_their_cells(cells):
-    rings = cell_rings(*np.array(sorted(cells)).T)
-    assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for ring in rings)
+    sides = {(*a, *b) for x, y in cells for a, b in pairwise(box(x, y, x + 1, y + 1))}
+    exposed = np.array([side for side in sides if (*side[2:], *side[:2]) not in sides], float)
+    # Ends that miss their corner by a rounding error must still be joined.
+    exposed[::3, 2] += 2e-7
+    rings = vertices(join_sides(pa.table(list(exposed.T), ["x1", "y1", "x2", "y2"]))[0].as_py())
+    assert all(ring[0] == ring[-1] for ring in rings)
     assert sum((b[0] - a[0]) * a[1] for ring in rings for a, b in pairwise(ring)) == len(cells)
     grid = [(x, y) for x in range(-3, 4) for y in range(-3, 4)]
     assert {(x, y) for x, y in grid if brute.holds(rings, x + 0.5, y + 0.5)} == cells
