@@ -9,15 +9,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
+from catchment.functions.sphere import (
+    BEYOND_ANY_DISTANCE_M,
+    EARTH_RADIUS_M,
+    arc_degrees,
+    distance_m,
+    half_width,
+    located,
+)
 from catchment.functions.sql import all_quoted, cell_key, once, quoted
-from catchment.operators.joins import look_up
+from catchment.operators.joins import having_key_in, look_up
 from catchment.session import broadcast_if_small
-from catchment.sources.workspace import checkpoint_observing
+from catchment.sources.workspace import checkpoint, checkpoint_observing
 
 # A cell of level n is 4 ** n metres high.
 _FINEST_LEVEL, _COARSEST_LEVEL = 1, 11
@@ -25,7 +33,11 @@ _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 # The most cells along one radius. Totals use smaller ones, so that many lie wholly inside.
 _PAIRING_CELLS, _TOTALLING_CELLS = 2, 8
 
+# A cell on a circle's rim is cut in sixteen while it has more spots than this.
+RIM_SPOTS = 1_024
+
 _CIRCLE = ["lon", "lat", "radius_m"]
+_INSIDE = f"_whole OR {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m"
 
 
 def _row(lat: str, height: str) -> str:
@@ -40,15 +52,27 @@ def _column(lon: str, columns: str) -> str:
     return f"floor(({lon} + 180) / 360 * {columns})"
 
 
-def _point_cells(levels: Sequence[int]) -> str:
-    """A generator of the point's cell at each level."""
-    cells = []
-    for level in levels or [_COARSEST_LEVEL]:
-        height = f"(pow(4, {level}) / {_METRES_PER_DEGREE}D)"
-        row = _row("lat", height)
-        columns = _columns_in(row, height)
-        cells.append(cell_key(str(level), row, f"pmod({_column('lon', columns)}, {columns})"))
-    return f"explode(array({', '.join(cells)})) AS _cell"
+def _height(level: str) -> str:
+    return f"(pow(4, {level}) / {_METRES_PER_DEGREE}D)"
+
+
+def _in_cells(points: DataFrame, levels: Sequence[int] | None) -> DataFrame:
+    """Each point with its ``_cell`` at each of the levels, or else at its own ``_level``."""
+    if levels is not None:
+        listed = ", ".join(map(str, levels or [_COARSEST_LEVEL]))
+        points = points.selectExpr("*", f"explode(array({listed})) AS _level")
+    row = _row("lat", "_tall")
+    cell = cell_key("_level", row, f"pmod({_column('lon', '_across')}, _across)")
+    return (
+        points.selectExpr("*", f"{_height('_level')} AS _tall")
+        .selectExpr("*", f"{_columns_in(row, '_tall')} AS _across")
+        .selectExpr("* EXCEPT (_level)", once(_cell=cell))
+    )
+
+
+def _level_for(cells_per_radius: int) -> str:
+    ideal = f"ceil(log(4, radius_m / {cells_per_radius}))"
+    return f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal}))) AS _level"
 
 
 def _levelled(
@@ -57,9 +81,7 @@ def _levelled(
     """Give circles their ``radius_m`` and ``_level``, and list the levels in use."""
     circles = circles.where(located())
     if radii is None:
-        ideal = f"ceil(log(4, radius_m / {cells_per_radius}))"
-        level = f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal})))"
-        circles = circles.selectExpr("*", f"{level} AS _level")
+        circles = circles.selectExpr("*", _level_for(cells_per_radius))
         circles, seen = checkpoint_observing(circles, levels="collect_set(_level)")
         return circles, sorted(seen["levels"])
     ideals = (math.ceil(math.log(max(1, radius) / cells_per_radius, 4)) for radius in radii)
@@ -80,7 +102,7 @@ def _circle_cells(circles: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{arc_degrees('radius_m + 1')} AS _arc",
-            f"pow(4, _level) / {_METRES_PER_DEGREE}D AS _height",
+            f"{_height('_level')} AS _height",
         )
         .selectExpr("*", f"{half_width('_lat', '_arc')} AS _half")
         .selectExpr("*", f"explode(sequence({south}, {north})) AS _y")
@@ -101,8 +123,7 @@ def pairs_within(
     carried = [name for name in centres.columns if name not in ("lon", "lat", *on)]
     circles, levels = _levelled(centres, None if radius_m is None else [radius_m], _PAIRING_CELLS)
     return (
-        points.where(located())
-        .selectExpr("*", _point_cells(levels))
+        _in_cells(points.where(located()), levels)
         .join(_circle_cells(circles), ["_cell", *on])
         .where("abs(lat - _lat) <= _arc")
         .selectExpr("*", once(distance_m=distance_m("_lon", "_lat", "lon", "lat")))
@@ -111,6 +132,31 @@ def pairs_within(
     )
 
 
+def split_by_reach(circles: DataFrame, points: DataFrame) -> list[DataFrame]:
+    """The circles that have one of a few points within their ``radius_m``, and all the others.
+
+    It is the points that are widened to cells, at every size. A circle then looks up one cell,
+    and is not shuffled unless the points are many.
+    """
+    spots, seen = checkpoint_observing(points.where(located()).select("lon", "lat").distinct())
+    levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
+    radii = [*(_PAIRING_CELLS * 4**level + 1 for level in levels[:-1]), BEYOND_ANY_DISTANCE_M]
+    sizes = ", ".join(f"struct({radius}, {level})" for radius, level in zip(radii, levels))
+    cells = _circle_cells(spots.selectExpr("*", f"inline(array({sizes})) AS (radius_m, _level)"))
+    # Where rows are narrowest, a circle spans some four times as many cells as it does rows.
+    most_cells = seen["rows"] * len(levels) * 4 * (2 * _PAIRING_CELLS + 1) ** 2
+    cells = broadcast_if_small(cells.selectExpr("_cell AS _near", "_lon", "_lat"), most_cells)
+
+    level = f"if({located()}, _level, NULL)"
+    probing = circles.selectExpr("*", _level_for(_PAIRING_CELLS))
+    probing = _in_cells(probing.withColumn("_level", F.expr(level)), None)
+    reached = F.expr(f"_cell = _near AND {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m")
+    return [
+        probing.join(cells, reached, how).selectExpr(*all_quoted(circles.columns))
+        for how in ("left_semi", "left_anti")
+    ]
+
+
 def totals_within(
     centres: DataFrame,
     points: DataFrame,
@@ -136,21 +182,15 @@ def totals_within(
         points.where(located())
         .groupBy("lon", "lat", *kept)
         .agg(*(F.expr(f"sum({value}) AS {quoted(name)}") for name, value in measures.items()))
-        .selectExpr("*", _point_cells(levels))
     )
+    cells, spots = cover(circles.select(*circle, "_level").distinct(), spots, levels)
     whole_cells = spots.groupBy("_cell", *kept).agg(*sums).selectExpr("*", "true AS _whole")
     offered = spots.selectExpr("*", "false AS _whole").unionByName(
         whole_cells, allowMissingColumns=True
     )
-    # A circle becomes some hundred cells, which Spark's own size estimate does not foresee.
-    different, seen = checkpoint_observing(
-        circles.select(*circle, "_level").distinct(),
-        cells="coalesce(sum(pow(2 * radius_m / pow(4, _level) + 2, 2)), 0)",
-    )
     totals = (
-        broadcast_if_small(_classified_cells(different), seen["cells"])
-        .join(offered, ["_cell", "_whole", *on])
-        .where(f"_whole OR {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m")
+        cells.join(offered, ["_cell", "_whole", *on])
+        .where(_INSIDE)
         .groupBy(F.expr("_lon AS lon"), F.expr("_lat AS lat"), "radius_m", *on)
         .agg(*sums, *(F.count_distinct(column).alias(name) for name, column in distinct.items()))
     )
@@ -160,15 +200,82 @@ def totals_within(
     )
 
 
-def _classified_cells(circles: DataFrame) -> DataFrame:
-    """The cells that each circle may reach, with ``_whole`` for those certainly inside it."""
+def totals_over(spots: DataFrame, circles: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """For each different spot that a circle holds, the sums of ``measures`` over those circles.
+
+    Circles credit the cells wholly inside them, and a spot takes its cells' totals. So even if
+    every circle holds every spot, none of those pairs is formed.
+    """
+    names = all_quoted(measures)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in names]
+    amounts = (f"{value} AS {quoted(name)}" for name, value in measures.items())
+    circles, levels = _levelled(circles.selectExpr(*_CIRCLE, *amounts), None, _PAIRING_CELLS)
+    cells, spots = cover(circles, spots.where(located()).select("lon", "lat").distinct(), levels)
+    rim = (F.expr(f"if(_whole, NULL, {name}) AS {name}") for name in ("_lon", "_lat", "radius_m"))
+    credits = having_key_in(cells, spots, ["_cell"]).groupBy("_cell", "_whole", *rim).agg(*sums)
+    return credits.join(spots, "_cell").where(_INSIDE).groupBy("lon", "lat").agg(*sums)
+
+
+def cover(
+    circles: DataFrame, spots: DataFrame, levels: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Cells that cover each circle without overlap, and the spots once for each size of cell.
+
+    Crowded cells on a rim are cut level by level, so a circle of any size has to measure only
+    the few spots that are really near its rim.
+    """
+    # A circle becomes some hundred cells, which Spark's own size estimate does not foresee.
+    circles, seen = checkpoint_observing(
+        circles, cells="coalesce(sum(pow(2 * radius_m / pow(4, _level) + 2, 2)), 0)"
+    )
+    cells, spots = _classified(_circle_cells(circles)), _in_cells(spots, levels)
+    settled, placed, cell_count = [], [spots], seen["cells"]
+    for _ in range(max(levels, default=0)):
+        counts = spots.groupBy("_cell").count().where(f"count > {RIM_SPOTS}")
+        crowded, seen = checkpoint_observing(counts.selectExpr("_cell", "false AS _whole"))
+        if not seen["rows"]:
+            break
+        crowded = broadcast_if_small(crowded, seen["rows"])
+        settled.append(cells.join(crowded, ["_cell", "_whole"], "left_anti"))
+        cut = cells.join(crowded, ["_cell", "_whole"], "left_semi")
+        cut, seen = checkpoint_observing(cut.drop("_gap", "_spread", "_whole"))
+        cells, cell_count = _classified(_sixteenths(cut)), cell_count + 16 * seen["rows"]
+        spots = checkpoint(_in_sixteenths(having_key_in(spots, cut, ["_cell"])))
+        placed.append(spots)
+    cells = reduce(DataFrame.unionByName, settled, cells)
+    return broadcast_if_small(cells, cell_count), reduce(DataFrame.unionByName, placed)
+
+
+def _sixteenths(cells: DataFrame) -> DataFrame:
+    finer = {
+        "_y": "4 * _y + _part DIV 4",
+        "_x": "4 * _x + _part % 4",
+        "_height": "_height / 4",
+        "_columns": "4 * _columns",
+        "_cell": "xxhash64(_cell, _part)",
+    }
+    return (
+        cells.selectExpr("*", "explode(sequence(0L, 15L)) AS _part")
+        .withColumns({name: F.expr(value) for name, value in finer.items()})
+        .where("_y * _height <= 180")
+        .drop("_part")
+    )
+
+
+def _in_sixteenths(spots: DataFrame) -> DataFrame:
+    part = f"4 * pmod({_row('lat', '_tall')}, 4) + pmod({_column('lon', '_across')}, 4)"
+    finer = spots.withColumns({"_tall": F.expr("_tall / 4"), "_across": F.expr("4 * _across")})
+    return finer.withColumn("_cell", F.expr(f"xxhash64(_cell, {part})"))
+
+
+def _classified(cells: DataFrame) -> DataFrame:
+    """The cells that their circle may reach, with ``_whole`` for those certainly inside it."""
     south, north = "(_y * _height - 90)", "least(90, (_y + 1) * _height - 90)"
     widest = f"cos(radians(greatest(0, {south}, -{north})))"
     middle = ("(_x + 0.5D) * 360 / _columns - 180", f"({south} + {north}) / 2")
     spread = f"hypot(_height, {widest} * 360 / _columns) / 2 * {_METRES_PER_DEGREE}D"
     return (
-        _circle_cells(circles)
-        .selectExpr("*", once(_gap=distance_m("_lon", "_lat", *middle), _spread=spread))
+        cells.selectExpr("*", once(_gap=distance_m("_lon", "_lat", *middle), _spread=spread))
         .where("_gap - _spread - 1 <= radius_m")
         .selectExpr("*", "_gap + _spread + 1 <= radius_m AS _whole")
     )

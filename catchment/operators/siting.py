@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.sphere import BEYOND_ANY_DISTANCE_M
 from catchment.kernels.cover import pick_from_shortlist
 from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.nearest import with_nearest
-from catchment.operators.radius import pairs_within, totals_within
+from catchment.operators.radius import pairs_within, totals_over, totals_within
 from catchment.operators.ranking import ranked_rows, require_count, top_k
 from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint, checkpoint_observing, write_scratch
@@ -27,8 +28,8 @@ def captured_residents(
 ) -> DataFrame:
     """For each ``site_id``, the residents strictly nearer to it than to any store or competitor.
 
-    Every resident spot searches the circle up to its nearest shop, so the work follows the sites
-    that it really turns to. Sites on one spot are judged once between them.
+    Every resident spot credits the circle up to its nearest shop, whole cells at a time, so a
+    region without shops costs no more than any other. Sites on one spot are judged once.
     """
     spots = residents.groupBy("lon", "lat").agg(
         F.expr("count(*) AS points"), F.expr("sum(population) AS population")
@@ -36,26 +37,15 @@ def captured_residents(
     for shops, column in ((stores, "own_m"), (competitors, "rival_m")):
         spots = with_nearest(spots, shops.selectExpr("lon", "lat", "0 AS shop"), "shop", 1)
         spots = spots.selectExpr("* EXCEPT (nearest)", f"get(nearest, 0).distance_m AS {column}")
-    around_the_world_m = 21_000_000
-    circles = spots.selectExpr(
-        "lon",
-        "lat",
-        "points",
-        "population",
-        f"least(own_m, rival_m, {around_the_world_m}) - 1 AS radius_m",
-        "coalesce(own_m = least(own_m, rival_m), false) AS is_own",
-    )
-    captured = (
-        pairs_within(circles, sites.select("lon", "lat").distinct())
-        .groupBy("lon", "lat")
-        .agg(
-            F.expr("sum(points) AS point_count"),
-            F.expr("sum(if(is_own, population, 0)) AS from_own_stores"),
-            F.expr("sum(if(is_own, 0, population)) AS from_competitors"),
-        )
-    )
-    totals = ["point_count", "from_own_stores", "from_competitors"]
-    return look_up(sites, captured, ["lon", "lat"]).select("site_id", *totals).fillna(0, totals)
+    radius = f"least(own_m, rival_m, {BEYOND_ANY_DISTANCE_M}) - 1 AS radius_m"
+    is_own = "own_m = least(own_m, rival_m)"
+    totals = {
+        "point_count": "points",
+        "from_own_stores": f"if({is_own}, population, 0)",
+        "from_competitors": f"if({is_own}, 0, population)",
+    }
+    captured = totals_over(sites, spots.selectExpr("*", radius), totals)
+    return look_up(sites, captured, ["lon", "lat"]).select("site_id", *totals).fillna(0, [*totals])
 
 
 def most_similar(

@@ -3,9 +3,16 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+from catchment.operators import radius
 from catchment.operators.clusters import with_clusters
-from catchment.operators.radius import approx_totals_within, pairs_within, totals_within
+from catchment.operators.radius import (
+    approx_totals_within,
+    pairs_within,
+    totals_over,
+    totals_within,
+)
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table
 
@@ -35,7 +42,8 @@ def test_pairs_equal_brute_force(spark):
         ]
 
 
-def test_totals_equal_brute_force(either):
+def test_totals_equal_brute_force(either, monkeypatch):
+    monkeypatch.setattr(radius, "RIM_SPOTS", 150)
     points = table(either, POINTS, SPOTS).selectExpr("*", "nullif(id DIV 50, 0) AS kind")
     totals = totals_within(
         table(either, CIRCLE_SCHEMA, CIRCLES), points, {"ids": "id"}, distinct={"kinds": "kind"}
@@ -48,6 +56,26 @@ def test_totals_equal_brute_force(either):
     ]
 
 
+def test_credits_to_spots_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(radius, "RIM_SPOTS", 60)
+    circles, points = table(spark, CIRCLE_SCHEMA, CIRCLES), table(spark, POINTS, SPOTS)
+    expected = defaultdict(int)
+    for circle, around in AROUND.items():
+        for spot in {SPOTS[n][1:] for metres, n in around if metres <= CIRCLES[circle][3]}:
+            expected[spot] += circle
+    credited = totals_over(points, circles, {"circles": "circle"})
+    assert {(lon, lat): total for lon, lat, total in credited.collect()} == expected
+
+
+@pytest.mark.parametrize("radius_m", [9_008_000, 21_000_000])
+def test_circles_as_wide_as_a_continent_measure_few_of_its_spots(spark, radius_m):
+    """One rim runs through the town. The other is that of residents in a land without shops."""
+    town = spark.range(90_000).selectExpr("80 + id % 300 / 150 AS lon", "id DIV 300 / 150 AS lat")
+    circles = table(spark, CIRCLE_SCHEMA, [(n, n / 50, 0.0, radius_m) for n in range(10)])
+    cells, spots = radius.cover(circles.selectExpr("*", "11 AS _level"), town, [11])
+    assert cells.where("NOT _whole").join(spots, "_cell").count() < 0.2 * 10 * 90_000
+
+
 def test_approximate_totals_err_only_near_the_rim(spark):
     circles, points = table(spark, CIRCLE_SCHEMA, CIRCLES), table(spark, POINTS, SPOTS)
     totals = rows_of(approx_totals_within(circles, "circle", points, ["id"], 4_000, 300))
