@@ -62,6 +62,13 @@ def find_competitors(
     return businesses.where(in_industry & (F.isnull("coname") | ~own_name)).selectExpr(*columns)
 
 
+def largest_chain(businesses: DataFrame) -> str | None:
+    """The name that most businesses bear, the first of equals, or None if none has a name."""
+    named = businesses.where("coname IS NOT NULL").select("business_id", "coname").distinct()
+    largest = named.groupBy("coname").count().orderBy(F.desc("count"), "coname").first()
+    return largest and largest["coname"]
+
+
 def count_competitors_by_chain(businesses: DataFrame, min_outlets: int) -> DataFrame:
     """Count the competitors of every chain at once, matching on either code and on both.
 

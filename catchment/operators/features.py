@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.polygons import oriented
 from catchment.functions.sql import all_quoted, quoted
 
 POINT, POLYLINE, POLYGON = "Point", "Polyline", "Polygon"
@@ -39,6 +40,13 @@ def standard_geography(geographies: DataFrame, level: str) -> DataFrame:
     return geographies.where(f"geo_level = '{level}'")
 
 
+def with_standard_rings(table: DataFrame) -> DataFrame:
+    """Turn any hand-drawn rings, which run either way, so that measures can tell the holes."""
+    if geometry_kind(table) != POLYGON:
+        return table
+    return table.withColumn("rings", F.expr(f"if(size(rings) > 1, {oriented()}, rings)"))
+
+
 def polygon_edges(polygons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row for each edge, from (x1, y1) to (x2, y2), with its polygon's first vertex (x0, y0).
 

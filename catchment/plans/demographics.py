@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,28 @@ from catchment.sources.workspace import output_folder
 
 
 def enrich_from_template(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layer: str = "market_areas",
+    id_field: str = "aoi_id",
+    template_layer: str = "stores",
 ) -> DataFrame:
-    """Give the market areas the variables that the store table was once enriched with.
+    """Give a layer of areas the variables that another table was once enriched with.
 
-    They are saved with their geometry as ``market_areas_enriched``.
+    Layers are tables of the data folder or Parquet paths. The areas are saved with their geometry
+    under the layer's name, as in ``market_areas_enriched``.
     """
     data = RetailData(spark, data_dir)
     enriched = enrich_like(
-        data.read("market_areas"),
-        "aoi_id",
-        data.read_as_stored("stores"),
+        data.layer(layer, id_field),
+        id_field,
+        data.layer(template_layer),
         data.demographics,
         data.read("variable_catalog"),
     )
-    return (
-        write_table(enriched, output_folder(spark, out_dir), "market_areas_enriched")
-        .drop("rings")
-    )
+    name = f"{PurePosixPath(layer).stem}_enriched"
+    return write_table(enriched, output_folder(spark, out_dir), name).drop("rings")
 
 
 def enrich_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from catchment.operators.enrich import Variable, catalog_variables, enrich
 from catchment.operators.features import centres, standard_geography
 from catchment.operators.routing import RoadNetwork
 from catchment.operators.shapes import parse_shapes, sound_polygons
-from catchment.sources.tables import Tables
+from catchment.session import concurrently
+from catchment.sources.tables import Tables, file_versions
+from catchment.sources.workspace import output_folder
 
 ORIGIN_LEVEL = "Block Group"
 # The NAICS codes of grocery stores and of retail space to let.
@@ -30,9 +32,16 @@ class RetailData(Tables):
         areas = standard_geography(self.read("geographies"), level)
         return areas.selectExpr(f"geo_id AS {id_name}", "rings")
 
-    def origins(self) -> DataFrame:
+    def layer(self, name: str, *needed: str) -> DataFrame:
+        """A user's layer: a table of this folder, or a Parquet path. It must have some columns."""
+        table = self.spark.read.parquet(name) if "/" in name else self.read_as_stored(name)
+        if missing := [column for column in needed if column not in table.columns]:
+            raise ValueError(f"The layer {name} has no column {', '.join(missing)}.")
+        return table
+
+    def origins(self, level: str = ORIGIN_LEVEL) -> DataFrame:
         """The areas that customers come from, with or without rings."""
-        return self.areas(ORIGIN_LEVEL, "origin_id")
+        return self.areas(level, "origin_id")
 
     def origin_centres(self) -> DataFrame:
         """The centroids of the origins that have rings."""
@@ -109,8 +118,22 @@ class RetailData(Tables):
         visits = self.read("store_visits").where(located("home_lon", "home_lat"))
         return visits.selectExpr("home_lon AS lon", "home_lat AS lat", *columns)
 
-    def network(self) -> RoadNetwork:
-        return RoadNetwork(self.read("road_nodes"), self.read("road_edges"))
+    def network(self, network_dir: str = "") -> RoadNetwork:
+        """The network that ``load_road_network`` saved in a folder, or else that of the raw tables.
+
+        Either is tiled once for each version of its files, and then read by all routing jobs.
+        """
+        if network_dir:
+            paths = {name: f"{network_dir}/network_{name}" for name in ("nodes", "edges")}
+            reads = [partial(self.spark.read.parquet, path) for path in paths.values()]
+        else:
+            paths = {name: self.path(name) for name in ("road_nodes", "road_edges")}
+            reads = [partial(self.read, name) for name in paths]
+        nodes, edges, version = concurrently(
+            self.spark, [*reads, partial(file_versions, self.spark, paths)]
+        )
+        folder = output_folder(self.spark, network_dir, lasting_name="roads")
+        return RoadNetwork(nodes, edges, folder, version)
 
     @staticmethod
     def _each_once(listing: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -60,13 +60,16 @@ def competitors_in_aoi(
     out_dir: str | None = None,
     match: str = "any",
     aoi_layer: str = "",
+    brand_layer: str = "stores",
 ) -> DataFrame:
     """Save the brand's competitors in the area of interest as ``businesses_competition``.
 
     A competitor shares a NAICS or SIC code with the brand's stores, or both if ``match`` is 'all'.
+    The brand's layer is a table of the data folder or a Parquet path.
     """
     data = RetailData(spark, data_dir)
-    competitors = find_competitors(data.read("businesses"), data.read("stores"), match)
+    brand = data.layer(brand_layer, "coname", "naics", "sic")
+    competitors = find_competitors(data.read("businesses"), brand, match)
     return _save_those_in_aoi(competitors, data.aoi(aoi_layer), out_dir, "competition")
 
 
