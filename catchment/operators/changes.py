@@ -1,4 +1,4 @@
-"""Openings, moves and closings of stores, and the features that they make stale.
+"""Openings, moves and closings of stores and other businesses, and the features they make stale.
 
 A store's last valid change decides, by ``changed_at`` and then ``change_id``. Repeats and the
 order of arrival never matter.
@@ -6,14 +6,15 @@ order of arrival never matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.sphere import located
+from catchment.functions.sphere import BEYOND_ANY_DISTANCE_M, located
 from catchment.functions.sql import all_quoted
-from catchment.operators.joins import having_key_in, look_up
-from catchment.operators.nearest import PointIndex
-from catchment.session import concurrently
+from catchment.operators.joins import having_key_in
+from catchment.operators.radius import split_by_reach
 
 # Why a change is invalid, or null.
 CHANGE_FAULT = f"""CASE
@@ -21,6 +22,7 @@ CHANGE_FAULT = f"""CASE
     WHEN (change_kind IN ('open', 'move')) IS NOT TRUE THEN 'unknown kind'
     WHEN {located()} IS NOT TRUE THEN 'not located' END"""
 
+_LISTED = ("coname", "naics", "sic", "lon", "lat")
 _MICROS_PER_DAY = 86_400_000_000
 _ALWAYS = 2**62
 
@@ -107,30 +109,39 @@ def site_history(stores: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def revised_listing(businesses: DataFrame, changes: DataFrame) -> DataFrame:
+    """The id, name, codes and site of the businesses that are open after all changes.
+
+    A business's last valid change sets all of those, to null too.
+    """
+    state = f"struct(changed_at, change_id, change_kind, {', '.join(_LISTED)})"
+    valid = changes.where(f"{CHANGE_FAULT} IS NULL")
+    latest = valid.groupBy("business_id").agg(F.expr(f"max({state}) AS latest"))
+    changed = latest.selectExpr("business_id", "latest.*").where("change_kind != 'close'")
+    unchanged = businesses.join(valid, "business_id", "left_anti")
+    return unchanged.select("business_id", *_LISTED).union(changed.select("business_id", *_LISTED))
+
+
+def changed_sites(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Where the destinations that the changes name stood before, and where they stand now."""
+    both = before.select(key, "lon", "lat").union(after.select(key, "lon", "lat"))
+    return having_key_in(both, changes, [key])
+
+
 def revise_nearest(
-    saved: DataFrame, stores: DataFrame, changed: DataFrame, k: int, id_col: str = "store_id"
+    saved: DataFrame, sites: DataFrame, search: Callable[[DataFrame], DataFrame], k: int
 ) -> DataFrame:
-    """Bring saved ``nearest`` lists up to date, and add whether each has ``changed``.
+    """Bring saved lists of the k ``nearest`` up to date, and add whether each has ``changed``.
 
-    ``stores`` are the destinations as they are now, and ``changed`` lists every id that has
-    opened, moved or closed since. Only places whose list names one of those are searched afresh.
-    All others can only gain a store, so they are compared with the changed stores alone.
+    A list can differ only if one of the ``changed_sites`` is no farther than its last entry, or
+    if it is not full. Only those places are handed to ``search``, which must add their lists from
+    the destinations as they are now. All other rows pass through as they were saved.
     """
     columns = all_quoted(name for name in saved.columns if name != "nearest")
-    listed = saved.selectExpr("lon", "lat", "inline(nearest)")
-    stale = having_key_in(listed, changed, [id_col]).selectExpr("lon", "lat", "true AS _stale")
-    marked = look_up(saved.withColumnRenamed("nearest", "_saved"), stale.distinct(), ["lon", "lat"])
-    everywhere, new_sites = concurrently(
-        saved.sparkSession,
-        [
-            lambda: PointIndex(stores, id_col, k),
-            lambda: PointIndex(having_key_in(stores, changed, [id_col]), id_col, k),
-        ],
-    )
-    merged = f"slice(sort_array(concat(_saved, nearest)), 1, {k})"
-    return (
-        new_sites.attach(marked.where("_stale IS NULL"))
-        .withColumn("nearest", F.expr(merged))
-        .unionByName(everywhere.attach(marked.where("_stale IS NOT NULL")))
-        .selectExpr(*columns, "nearest", "nearest != _saved AS changed")
+    # One metre more allows for distances that were rounded by another formula.
+    reach = f"coalesce(get(nearest, {k - 1}).distance_m + 1, {BEYOND_ANY_DISTANCE_M}) AS radius_m"
+    affected, unaffected = split_by_reach(saved.selectExpr("*", reach), sites)
+    searched = search(affected.selectExpr(*columns, "nearest AS _saved"))
+    return searched.selectExpr(*columns, "nearest", "nearest != _saved AS changed").union(
+        unaffected.selectExpr(*columns, "nearest", "false")
     )

@@ -93,6 +93,15 @@ revised_stores AS (
     SELECT store_id, lon, lat FROM last_changes WHERE change_kind != 'close'
 ),
 
+-- Valid changes to the listing, and whether each leaves its business an open competitor.
+listing_changes AS (
+    SELECT DISTINCT *, change_kind != 'close'
+        AND (naics IN (SELECT naics FROM stores) OR sic IN (SELECT sic FROM stores))
+        AND NOT EXISTS (SELECT 1 FROM stores WHERE stores.coname = c.coname) AS competes
+    FROM competitor_changes c
+    WHERE change_kind = 'close' OR change_kind IN ('open', 'move') AND $located
+),
+
 -- Each origin's six nearest destinations of each kind, in a straight line.
 destinations AS NOT MATERIALIZED (
     SELECT 'store' AS kind, store_id AS dest_id, lon, lat FROM open_stores

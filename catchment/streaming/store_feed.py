@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.operators.changes import (
+    changed_sites,
     changed_states,
     initial_states,
     invalid_changes,
@@ -79,8 +80,10 @@ def refresh_nearest_stores(
 
     def refresh(batch: DataFrame, number: int) -> None:
         changed = states.upsert(number, changed_states(states.read(before=number), batch))
-        open_stores = states.read(before=number + 1).where("is_open")
-        revised = revise_nearest(features.read(before=number), open_stores, changed, k)
+        before, after = (states.read(before=at).where("is_open") for at in (number, number + 1))
+        sites = changed_sites(before, after, changed, "store_id")
+        search = partial(with_nearest, targets=after, target_id="store_id", k=k)
+        revised = revise_nearest(features.read(before=number), sites, search, k)
         features.upsert(number, revised.where("changed"))
 
     drain(changes, folder, refresh)

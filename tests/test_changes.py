@@ -2,14 +2,24 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 
-from catchment.operators.changes import changed_states, initial_states, revised_stores, site_history
+from catchment.operators.changes import (
+    changed_sites,
+    changed_states,
+    initial_states,
+    revise_nearest,
+    revised_stores,
+    site_history,
+)
+from catchment.operators.nearest import with_nearest
 from catchment.plans.revisions import apply_store_changes
 from catchment.sources import keyed_table
 from catchment.sources.keyed_table import KeyedTable
 from catchment.sources.tables import SCHEMAS
-from tests.support import rows_of, table
+from tests import brute
+from tests.support import POINTS, numbered, rows_of, table
 
 STORE_SCHEMA = "store_id bigint, lon double, lat double"
 STORES = [(1, 1.0, 0.0), (2, 2.0, 0.0), (3, None, None), (4, 4.0, 0.0)]
@@ -72,6 +82,25 @@ def test_history_has_one_site_for_every_open_moment(spark):
         assert sorted(site.lon for site in sites if site.since <= moment <= site.until) == lons
 
 
+def test_a_revision_searches_only_around_the_changes_and_equals_a_rebuild(either):
+    places = numbered(brute.awkward_points(np.random.default_rng(1), 800))
+    before = numbered(brute.awkward_points(np.random.default_rng(2), 400))
+    after = [*before[:260], *before[261:], (260, 120.0, 89.99), (999, -179.99, -45.0)]
+    old, new = (table(either, STORE_SCHEMA, stores) for stores in (before, after))
+    saved = with_nearest(table(either, POINTS, places), old, "store_id", 3).checkpoint()
+    searched = set()
+
+    def search(affected):
+        searched.update(row.id for row in affected.collect())
+        return with_nearest(affected, new, "store_id", 3)
+
+    sites = changed_sites(old, new, new.where("store_id IN (260, 999)"), "store_id")
+    revised = revise_nearest(saved, sites, search, 3).select("id", "nearest", "changed")
+    lists = [[brute.nearest(*place[1:], some, 3) for some in (before, after)] for place in places]
+    assert rows_of(revised) == [(n, now, now != then) for n, (then, now) in enumerate(lists)]
+    assert searched == {n for n, (then, now) in enumerate(lists) if now != then}
+
+
 def test_merging_the_same_feed_again_changes_nothing(spark, tiny_data_dir, tmp_path):
     first = rows_of(apply_store_changes(spark, tiny_data_dir, str(tmp_path)))
     assert rows_of(apply_store_changes(spark, tiny_data_dir, str(tmp_path))) == first
