@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.functions.times import MICROS_PER_HOUR, utc_date
 from catchment.operators.containment import PolygonIndex
 from catchment.operators.enrich import Variable, summarise
 from catchment.plans.inputs import RetailData
@@ -19,7 +20,6 @@ from catchment.streaming.batches import drain
 _KEY = ["county_id", "visit_date"]
 _TOTALS_SCHEMA = "county_id string, visit_date date, visits bigint, spend_cents bigint"
 _SUMS = [Variable("visits"), Variable("spend_cents")]
-_UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(visited_at) / 86400)))"
 
 
 def track_daily_visits(
@@ -33,13 +33,13 @@ def track_daily_visits(
     spark = visits.sparkSession
     index = PolygonIndex(counties)
     totals = KeyedTable(spark, f"{folder}/totals", _KEY, _TOTALS_SCHEMA)
-    late = f"unix_micros(received_at) - unix_micros(visited_at) > {late_hours * 3_600_000_000}"
+    late = f"unix_micros(received_at) - unix_micros(visited_at) > {late_hours * MICROS_PER_HOUR}"
 
     def add(batch: DataFrame, number: int) -> None:
         homes = batch.where(f"NOT ({late})").selectExpr(
             "home_lon AS lon",
             "home_lat AS lat",
-            f"{_UTC_DATE} AS visit_date",
+            f"{utc_date('visited_at')} AS visit_date",
             "1L AS visits",
             "spend_cents",
         )
