@@ -78,6 +78,34 @@ def covers(rings, lon, lat) -> bool:
     )
 
 
+def place_all(rings, lons, lats) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the rings hold each of many points, and roughly how many metres off they run."""
+    points = np.asarray(lons) + 1j * np.asarray(lats)
+    inside, gap = np.zeros(len(points), bool), np.full(len(points), np.inf)
+    for a, b in (edge for ring in rings for edge in pairwise(complex(*v) for v in ring)):
+        if a != b:
+            along = (points - a) * (b - a).conjugate()
+            level = (a.imag <= points.imag) != (b.imag <= points.imag)
+            inside ^= level & (along.imag * (b - a).imag > 0)
+            foot = a + (b - a) * (along.real / abs(b - a) ** 2).clip(0, 1)
+            gap = np.minimum(gap, abs(points - foot))
+    return inside, gap * 111_195
+
+
+def centre(rings) -> tuple[float, float]:
+    """A point itself, or the centroid of rings that run either way."""
+    if len(rings[0]) == 1:
+        return rings[0][0]
+    moments = np.zeros(3)
+    for ring in rings:
+        a, b = np.array(ring[:-1]) - rings[0][0], np.array(ring[1:]) - rings[0][0]
+        twice = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
+        is_hole = holds([other for other in rings if other is not ring], *ring[0])
+        sign = np.sign(twice.sum()) * (-1 if is_hole else 1)
+        moments += sign * np.append(twice @ (a + b) / 3, twice.sum())
+    return tuple(moments[:2] / moments[2] + rings[0][0])
+
+
 def union_measures(polygons) -> tuple[float, float]:
     """Area and outline length of a union: split the edges where they meet, and keep the parts
     that have the union on one side only."""
@@ -239,6 +267,23 @@ def project(system: dict, lon, lat):
     return (scale * x + east) / unit, (scale * y + north) / unit
 
 
+def unproject(system: dict, points: np.ndarray) -> np.ndarray:
+    """The WGS84 degrees that ``project`` takes to the given points, by Newton's method."""
+    if system["wkid"] == 4326:
+        return points
+
+    def forward(degrees: np.ndarray) -> np.ndarray:
+        return np.column_stack(project(system, *degrees.T))
+
+    middle = [system["lon_0"] or 0.0, system["lat_1"] or system["lat_0"] or 0.0]
+    guess = points if system["projection"] == "geographic" else np.tile(middle, (len(points), 1))
+    for _ in range(12):
+        slopes = [(forward(guess + step) - forward(guess)) / 1e-6 for step in 1e-6 * np.eye(2)]
+        miss = (points - forward(guess))[..., None]
+        guess = guess + np.linalg.solve(np.stack(slopes, axis=2), miss)[..., 0]
+    return np.column_stack([(guess[:, 0] + 180) % 360 - 180, guess[:, 1]])
+
+
 def _unshift(a, e, shift, lam, phi):
     """The position at height 0 that a datum shift carries onto the WGS84 normal at (lam, phi)."""
     wgs84_e2 = (2 - 1 / 298.257223563) / 298.257223563

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from catchment.operators.enrich import POPULATION, enrich
 from catchment.operators.learning import FeatureModel
 from catchment.plain_sql import stated_jobs, statement, with_terms
 from catchment.plans.inputs import RetailData
+from catchment.session import BROADCAST_ROWS, TILE_ROWS
 from tests import brute
 from tests.support import assert_same_table, open_tables, vertices
 
@@ -104,7 +106,28 @@ def test_equals_its_brute_force_statement(result, tables, job):
     assert_same_table(result, tables.sql(statement(job)).to_arrow_table())
 
 
-@of("build_training_table", "build_training_table_drive_time", "market_study")
+@of(
+    "build_training_table",
+    "build_training_table_drive_time",
+    "competitors_in_aoi",
+    "revise_nearest_stores",
+    "competitor_opening_impact",
+)
+def test_the_large_table_plans_give_the_same(spark, tiny_data_dir, job):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 0)
+    session.conf.set(TILE_ROWS.key, 300)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    expected = open_tables(tiny_data_dir).sql(statement(job)).to_arrow_table()
+    assert_same_table(jobs()[job](session, tiny_data_dir).toArrow(), expected)
+
+
+@of(
+    "build_training_table",
+    "build_training_table_drive_time",
+    "market_study",
+    "study_for_chosen_brand",
+)
 def test_training_table_is_written_as_csv(result, saved, tables):
     written = tables.read_csv(f"{saved}/master_train/*.csv", dtype={"origin_id": "varchar"})
     assert_same_table(written.to_arrow_table().cast(result.schema), result)
@@ -153,9 +176,9 @@ def test_drive_time_areas_hold_the_residents_who_arrive_in_time(result, sql, spa
     inside = dict(areas.select("store_id", "population").collect())
     assert inside.keys() == expected.keys()
     assert min(result["shape_area"].to_pylist()) > 0
-    assert sum(abs(inside[store] - expected[store]) for store in inside) < 0.05 * sum(
-        expected.values()
-    )
+    # Snapping rounds to whole metres, so a block on the very outline may fall on either side.
+    assert inside == pytest.approx(expected, rel=0.05)
+    assert np.mean([inside[store] == expected[store] for store in inside]) >= 0.9
 
 
 @of("aoi_mask")
@@ -251,7 +274,7 @@ def exportable(uploads, layer: str, kind: str) -> dict[str, dict]:
 
 
 @of("export_for_ml")
-def test_export_takes_the_good_rows_and_quarantines_the_rest(result, saved, uploads):
+def test_export_takes_the_good_rows_and_quarantines_the_rest(result, saved, uploads, systems):
     layers = {
         "location": ("planned_stores", "Point"),
         "location_competition": ("competitor_survey", "Point"),
@@ -268,14 +291,29 @@ def test_export_takes_the_good_rows_and_quarantines_the_rest(result, saved, uplo
         points = np.concatenate(shape["parts"])
         assert brand == (shape["feature_name"] if name == "location_competition" else None)
         assert vertex_count == len(points)
-        assert shape["wkid"] != 4326 or extent == [*points.min(0), *points.max(0)]
+        degrees = brute.unproject(systems[shape["wkid"]], points)
+        tolerance = 0 if shape["wkid"] == 4326 else 1e-8
+        assert extent == pytest.approx([*degrees.min(0), *degrees.max(0)], abs=tolerance)
     offered = sum(shape["layer_name"] in dict(layers.values()) for shape in uploads.values())
     assert len(pq.read_table(saved / "export_quarantine")) == offered - len(result)
 
 
+def wgs84_parts(shape: dict, systems: dict) -> list[list[tuple]]:
+    parts = (brute.unproject(systems[shape["wkid"]], np.array(part)) for part in shape["parts"])
+    return [list(map(tuple, part.tolist())) for part in parts]
+
+
+def uploaded_places(uploads, systems, layer: str, kind: str) -> list[tuple]:
+    """The id and the centre of every feature of a layer that counts."""
+    return [
+        (feature_id, *brute.centre(wgs84_parts(shape, systems)))
+        for feature_id, shape in exportable(uploads, layer, kind).items()
+    ]
+
+
 @of("enrich_uploaded_trade_areas")
 def test_drawn_areas_count_the_points_inside(result, uploads, systems, sql):
-    points = sql("SELECT lon, lat, coalesce(population, 0) AS people FROM residents").df()
+    points = sql("SELECT lon, lat, 1 AS count, population, households FROM residents").df()
     drawn = {
         key: shape
         for key, shape in uploads.items()
@@ -284,41 +322,104 @@ def test_drawn_areas_count_the_points_inside(result, uploads, systems, sql):
     assert [row[:2] for row in tuples(result)] == sorted(
         (k, s["feature_id"]) for k, s in drawn.items()
     )
-    miscounted = 0
-    for key, _, count, people, _ in tuples(result):
-        x, y = brute.project(systems[drawn[key]["wkid"]], points.lon.values, points.lat.values)
-        inside = np.zeros(len(x), bool)
-        for ring in drawn[key]["parts"]:
-            for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
-                west_of = ((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) * (y2 - y1) > 0
-                inside ^= ((y1 <= y) != (y2 <= y)) & west_of
-        if drawn[key]["wkid"] == 4326:
-            assert (count, people) == (inside.sum(), points.people[inside].sum())
-        miscounted += abs(count - inside.sum())
-    # This test draws edges straight on each shape's own map, where they bow by a metre or so.
-    assert miscounted <= 0.002 * sum(result["point_count"].to_pylist())
+    for key, _, *totals in tuples(result):
+        inside, gap_m = brute.place_all(wgs84_parts(drawn[key], systems), points.lon, points.lat)
+        in_doubt = (gap_m < 0.2) & (drawn[key]["wkid"] != 4326)
+        least, most = (points[some].sum()[2:] for some in (inside & ~in_doubt, inside | in_doubt))
+        assert (least <= totals).all() and (totals <= most).all()
 
 
 @of("build_training_table_from_uploads")
-def test_uploaded_origins_get_their_nearest_uploaded_stores(result, saved, uploads):
-    assert sorted(result["origin_id"].to_pylist()) == sorted(
-        exportable(uploads, "trade_areas", "Polygon")
-    )
-    stores = tuples(pq.read_table(saved / "interim" / "location"))
-    origins = pq.read_table(saved / "interim" / "origin_geography").to_pylist()
-    origins = {origin["origin_id"]: vertices(origin["rings"]) for origin in origins}
+def test_uploaded_origins_get_their_residents_and_nearest_shops(result, uploads, systems, sql):
+    origins = exportable(uploads, "trade_areas", "Polygon")
+    assert sorted(result["origin_id"].to_pylist()) == sorted(origins)
+    points = sql("FROM residents").to_arrow_table().to_pandas()
+    weights = dict(sql("SELECT variable_name, weight_variable FROM variable_catalog").fetchall())
+    shops = {
+        prefix: uploaded_places(uploads, systems, layer, "Point")
+        for prefix, layer in (("", "planned_stores"), ("comp_", "competitor_survey"))
+    }
     for row in result.to_pylist():
-        rings, moments = origins[row["origin_id"]], np.zeros(3)
-        for ring in rings:
-            a, b = np.array(ring[:-1]) - rings[0][0], np.array(ring[1:]) - rings[0][0]
-            twice = a[:, 0] * b[:, 1] - a[:, 1] * b[:, 0]
-            is_hole = brute.holds([other for other in rings if other is not ring], *ring[0])
-            sign = np.sign(twice.sum()) * (-1 if is_hole else 1)
-            moments += sign * np.append(twice @ (a + b) / 3, twice.sum())
-        expected = brute.nearest(*(moments[:2] / moments[2] + rings[0][0]), stores, 6)
-        assert [
-            (row[f"distance_m_{r}"], row[f"dest_id_{r}"]) for r in range(1, len(expected) + 1)
-        ] == expected
+        rings, expected = wgs84_parts(origins[row.pop("origin_id")], systems), dict.fromkeys(row)
+        for prefix, places in shops.items():
+            for rank, found in enumerate(brute.nearest(*brute.centre(rings), places, 6), 1):
+                expected[f"{prefix}distance_m_{rank}"], expected[f"{prefix}dest_id_{rank}"] = found
+        held = points[brute.place_all(rings, points.lon, points.lat)[0]]
+        for name, weight in weights.items():
+            if not weight:
+                expected[name] = held[name].sum()
+            elif total := held[weight][held[name].notna()].sum():
+                expected[name] = pytest.approx((held[name] * held[weight]).sum() / total)
+        assert row == expected
+
+
+def assert_fastest_routes(routes: list[tuple], origins, destinations, sql) -> None:
+    """Routes of (origin, rank, destination, time, length, nodes) against Dijkstra's search."""
+    edges = sql("SELECT src, dst, time_s, length_m FROM road_edges").fetchall()
+    roads, by_node = brute.Roads(sql("FROM road_nodes").fetchall(), edges), defaultdict(list)
+    ends = {dest: roads.snap(lon, lat) for dest, lon, lat in destinations}
+    for node, dest, time, length, _ in roads.labels(destinations, 6):
+        by_node[node].append((time, dest, length, node))
+    assert [(*route[:5], route[5][0], route[5][-1]) for route in routes] == [
+        (origin, rank, dest, time, length, node, ends[dest])
+        for origin, lon, lat in sorted(origins)
+        for rank, (time, dest, length, node) in enumerate(sorted(by_node[roads.snap(lon, lat)]), 1)
+    ]
+    assert routes and all(roads.cost_of(route[5]) == route[3:5] for route in routes)
+
+
+@of("routes_between_layers")
+def test_routes_between_uploaded_layers_are_the_fastest(result, saved, uploads, systems, sql):
+    kinds = {"trade_areas": "Polygon", "planned_stores": "Point", "competitor_survey": "Point"}
+    places = {layer: uploaded_places(uploads, systems, layer, kinds[layer]) for layer in kinds}
+    for start, goal in pairwise(places):
+        routes = [route[1:] for route in tuples(result) if route[0] == start]
+        assert_fastest_routes(routes, places[start], places[goal], sql)
+        assert len(pq.read_table(saved / "routes" / f"{start}_to_{goal}")["paths"]) == len(routes)
+
+
+def test_routes_from_tracts_to_competitors_over_a_loaded_network(spark, tiny_data_dir, tmp_path):
+    def sql(query: str):
+        return tiny.sql(with_terms(query).replace("'Block Group'", "'Tract'"))
+
+    tiny, folder = open_tables(tiny_data_dir), str(tmp_path)
+    jobs()["load_road_network"](spark, tiny_data_dir, folder)
+    routes = jobs()["nearest_routes"](
+        spark, tiny_data_dir, origin_level="Tract", to_competitors=True, network_dir=folder
+    )
+    rivals = sql("SELECT business_id, lon, lat FROM competitors").fetchall()
+    assert_fastest_routes(tuples(routes.toArrow()), sql("FROM centres").fetchall(), rivals, sql)
+
+
+@pytest.mark.parametrize(
+    "name, usual", [("build_training_table", "Block Group"), ("study_for_chosen_brand", "Zip Code")]
+)
+def test_tracts_as_origins(spark, tiny_data_dir, name, usual):
+    expected = open_tables(tiny_data_dir).sql(statement(name).replace(usual, "Tract"))
+    found = jobs()[name](spark, tiny_data_dir, origin_level="Tract")
+    assert_same_table(found.toArrow(), expected.to_arrow_table())
+
+
+def test_users_own_brand_and_template_layers(spark, tiny_data_dir, tmp_path):
+    tiny, path = open_tables(tiny_data_dir), f"{tmp_path}/brand.parquet"
+    brand = "SELECT *, business_id AS store_id, 1 AS children FROM businesses ORDER BY 1 LIMIT 3"
+    tiny.sql(brand).to_parquet(path)
+    enriched = tiny.sql(statement("enrich_from_template")).select("aoi_id, children")
+    found = jobs()["enrich_from_template"](spark, tiny_data_dir, template_layer=path)
+    assert_same_table(found.toArrow(), enriched.to_arrow_table())
+
+    tiny.read_parquet(path).create_view("stores")
+    found = jobs()["competitors_in_aoi"](spark, tiny_data_dir, brand_layer=path)
+    assert_same_table(found.toArrow(), tiny.sql(statement("competitors_in_aoi")).to_arrow_table())
+
+
+def test_a_missing_column_is_refused_by_name(spark, tiny_data_dir, tmp_path):
+    stores = spark.read.parquet(f"{tiny_data_dir}/stores.parquet").withColumnRenamed("lon", "x")
+    stores.write.parquet(path := f"{tmp_path}/stores.parquet")
+    with pytest.raises(ValueError, match="stores has no column lon"):
+        RetailData(spark, tmp_path).stores()
+    with pytest.raises(ValueError, match="has no column business_id, lon"):
+        jobs()["study_for_chosen_brand"](spark, tiny_data_dir, brand_layer=path)
 
 
 @of("approx_nearest_competitors")
