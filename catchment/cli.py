@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,25 +16,33 @@ from catchment import plans, streaming
 from catchment.session import build_session
 from catchment.sources.sinks import write_table
 
+Job = Callable[..., DataFrame]
+
 _PLACES = ("spark", "data_dir", "out_dir")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions of ``plans`` and ``streaming`` that take a data folder."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The functions of a module that take a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if tuple(inspect.signature(function).parameters)[:2] == _PLACES[:2]
+    }
+
+
+def jobs() -> dict[str, Job]:
+    """Every job of ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                if tuple(inspect.signature(function).parameters)[:2] == _PLACES[:2]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("catchment", description="Geographic features for retail.")
+def build_parser(program: str, purpose: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -57,10 +66,16 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("catchment", "Geographic features for retail.", jobs(), arguments)
+
+
+def run_command(
+    program: str, purpose: str, offered: Mapping[str, Job], arguments: Sequence[str] | None
+) -> None:
     """Run one job, and save the table it returns as ``<out-dir>/results/<job>``."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(program, purpose, offered).parse_args(arguments))
     name, master, out_dir = (settings.pop(key) for key in ("job", "master", "out_dir"))
-    job = jobs()[name]
+    job = offered[name]
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = out_dir
     logging.basicConfig(format="%(asctime)s %(message)s")
