@@ -28,6 +28,31 @@ from catchment.sources.workspace import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# What remove_boilerplate_lines returns with its default settings, in DuckDB's SQL.
+LINES_WITHOUT_BOILERPLATE_SQL = r"""
+WITH
+pages AS (
+    SELECT *, string_split(text, chr(10)) AS parts,
+        count(*) OVER (PARTITION BY source) AS site_pages
+    FROM documents
+),
+lines AS (
+    SELECT doc_id, source, site_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM pages
+),
+judged AS (
+    SELECT *, trim(line, e' \t\r') AS bare,
+        count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS line_pages,
+        bare != '' AND line_pages >= 5 AND line_pages / site_pages > 0.02 AS dropped
+    FROM lines
+)
+SELECT doc_id, pages.source,
+    coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), min(text)[:0]) AS text,
+    count(place)::INT AS n_lines, (count(*) FILTER (dropped))::INT AS n_dropped_lines
+FROM pages LEFT JOIN judged USING (doc_id)
+GROUP BY ALL
+"""
+
 
 class Corpus(Tables):
     """The tables of a corpus folder."""
