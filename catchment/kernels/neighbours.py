@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,11 @@ PLACES_AT_ONCE = 2_048
 MAX_LEAF_VISITS = 200_000
 CROWDED_NODES = 8
 FIRST_REACH = 4_096.0
+# An approximate search is shared by the places of a cell, if they are enough. It tries cells with
+# these sides in turn, and lists so many times k candidates for each.
+SHARED_CELLS = (4_096.0, 1_024.0)
+PLACES_TO_SHARE = 6
+SHARED_CANDIDATES = 4
 
 
 @dataclass(frozen=True)
@@ -110,7 +115,7 @@ class Targets:
 
     def __init__(self, search: Search, table: pa.Table):
         self.search = search
-        table = table.sort_by(search.fields[0])
+        self._table = table = table.sort_by(search.fields[0])
         # Of the targets on one spot, only the k lowest ids can ever be chosen.
         ranges = ("_first", "_last") if search.ranged else ()
         spot = [table[name].to_numpy() for name in (*search.axes, *ranges)]
@@ -160,9 +165,10 @@ class Targets:
         chosen = np.full((len(places), self.search.k), -1)
         distance = np.full(chosen.shape, np.inf)
         usable = np.flatnonzero(np.isfinite(points).all(axis=1) & (self.tree is not None))
-        for start in range(0, len(usable), PLACES_AT_ONCE):
-            some = usable[start : start + PLACES_AT_ONCE]
-            chosen[some], distance[some] = self._search(points[some], at[some])
+        if self.search.tolerance and not self.search.ranged:
+            for side in SHARED_CELLS:
+                usable = self._share_searches(points, usable, side, chosen, distance)
+        chosen[usable], distance[usable] = self._search_all(points[usable], at[usable])
 
         found = chosen >= 0
         values = [pa.array(distance[found].astype(np.int64))]
@@ -170,6 +176,57 @@ class Targets:
         entries = pa.StructArray.from_arrays(values, ["distance_m", *self.search.fields])
         return list_array(found.sum(axis=1), entries), distance[:, -1]
 
+    @cached_property
+    def _wider(self) -> Targets:
+        """The same targets, for exact searches that list more of them."""
+        wider = replace(self.search, k=SHARED_CANDIDATES * self.search.k, tolerance=None)
+        return Targets(wider, self._table)
+
+    def _share_searches(
+        self,
+        points: np.ndarray,
+        todo: np.ndarray,
+        side: float,
+        chosen: np.ndarray,
+        found: np.ndarray,
+    ) -> np.ndarray:
+        """Search once for each cell of several places, and return the places still in doubt.
+
+        A place ranks the candidates of its cell's middle. Every other target is at least as far
+        from it as the last candidate is from the middle, less its own way there; if that is
+        within the tolerance, the place's rows of ``chosen`` and ``found`` are final.
+        """
+        search, (share, units) = self.search, self.search.tolerance
+        corner = np.floor(points[todo] / side).astype(np.int64)
+        key = corner @ (2**21 + 1) ** np.arange(corner.shape[1])
+        _, cell, size = np.unique(key, return_inverse=True, return_counts=True)
+        busy = size >= PLACES_TO_SHARE
+        sharing = np.flatnonzero(busy[cell])
+        place, cell = todo[sharing], (np.cumsum(busy) - 1)[cell[sharing]]
+        middles = np.stack([np.bincount(cell, axis) for axis in points[place].T]) / size[busy]
+        listed, farthest = self._wider._search_all(middles.T, np.zeros(busy.sum()))
+
+        squared = np.where(listed < 0, np.inf, 0.0)[cell]
+        for name, axis in zip(search.axes, points[place].T):
+            squared += np.square(self._table[name].to_numpy()[listed][cell] - axis[:, None])
+        near = np.argsort(squared)[:, : search.k]
+        target, squared = listed[cell[:, None], near], np.take_along_axis(squared, near, 1)
+        whole = np.where(target < 0, np.inf, np.floor(search.distance(np.sqrt(squared)) + 0.5))
+        order = np.lexsort((target, whole))
+        chosen[place], found[place] = (np.take_along_axis(x, order, 1) for x in (target, whole))
+
+        way = search.distance(np.linalg.norm(points[place] - middles.T[cell], axis=1))
+        unseen = farthest[cell, -1] - way - TIE_MARGIN
+        return np.delete(todo, sharing[found[place, -1] <= (1 + share) * unseen + units])
+
+    def _search_all(self, points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.empty((len(points), self.search.k), int)
+        distance = np.empty(chosen.shape)
+        for start in range(0, len(points), PLACES_AT_ONCE):
+            some = slice(start, start + PLACES_AT_ONCE)
+            chosen[some], distance[some] = self._search(points[some], at[some])
+        return chosen, distance
+
     def _search(self, points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best leaf seen so far bounds each search. While there is none, the search widens."""
         search, k = self.search, self.search.k

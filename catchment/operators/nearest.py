@@ -122,9 +122,11 @@ class PointIndex:
         """The targets travel in the function's closure, which Spark broadcasts."""
         search, targets = self._search, self._few
         kept = [field for field in places.schema if field.name not in search.axes]
+        # An approximate search is shared among neighbours, so it pays to see many at a time.
+        rows = self._tile_rows if search.tolerance else PLACES_AT_ONCE
 
         def search_partition(batches):
-            for chunk in chunks(batches, PLACES_AT_ONCE):
+            for chunk in chunks(batches, rows):
                 found = chunk.append_column("nearest", targets.nearest(chunk)[0])
                 yield from found.drop_columns(list(search.axes)).to_batches()
 

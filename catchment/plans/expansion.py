@@ -65,7 +65,7 @@ def approx_nearest_competitors(
     error_share: float = 0.1,
     error_m: int = 50,
 ) -> DataFrame:
-    """Find nearly nearest competitors for every block, skipping any that could gain only a little.
+    """Find nearly nearest competitors for every block, with one search for many blocks close by.
 
     Each rank's distance exceeds the true one by at most ``error_share`` of it plus ``error_m``.
     """

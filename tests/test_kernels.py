@@ -126,3 +126,23 @@ def test_rings_enclose_exactly_their_cells(cells):
     assert sum((b[0] - a[0]) * a[1] for ring in rings for a, b in pairwise(ring)) == len(cells)
     grid = [(x, y) for x in range(-3, 4) for y in range(-3, 4)]
     assert {(x, y) for x, y in grid if brute.holds(rings, x + 0.5, y + 0.5)} == cells
+
+
+@pytest.mark.parametrize("target_count", [3, 2_000])
+def test_an_approximate_search_serves_many_places_within_its_tolerance(target_count):
+    random, axes = np.random.default_rng(0), ("x", "y")
+    places = pa.table(list(random.uniform(0, 50_000, (2, 20_000))), axes)
+    targets = pa.table(list(random.normal(25_000, 12_000, (2, target_count))), axes)
+    targets = targets.append_column("id", pa.array(range(target_count)))
+
+    def distances_and_searches(tolerance) -> tuple[np.ndarray, int]:
+        search = neighbours.Search(6, axes, ("id",), None, False, tolerance)
+        plain = neighbours.Targets._search
+        with patch.object(neighbours.Targets, "_search", autospec=True, side_effect=plain) as spy:
+            lists, _ = neighbours.Targets(search, targets).nearest(places)
+        searches = sum(len(call.args[1]) for call in spy.call_args_list)
+        return lists.flatten().field("distance_m").to_numpy(), searches
+
+    (exact, all_places), (nearly, few) = map(distances_and_searches, (None, (0.1, 50)))
+    assert (exact <= nearly).all() and (nearly <= 1.1 * exact + 50).all()
+    assert few < all_places / 3
