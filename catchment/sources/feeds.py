@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from catchment.session import STREAM_DEFAULTS
 from catchment.sources.sinks import write_table
 from catchment.sources.tables import Tables
 from catchment.sources.workspace import finished_tables
@@ -16,8 +17,12 @@ def read_feed(tables: Tables, name: str, folder: str, batches: int) -> DataFrame
 
     A table stored as a folder is followed in place, and files added to it arrive in later
     batches. A single file cannot be followed, so whenever it has changed, the rows that it has
-    gained are added in parts to a copy under ``folder``.
+    gained are added in parts to a copy under ``folder``. A session that has chosen no state store
+    gets one on disk.
     """
+    for key, value in STREAM_DEFAULTS.items():
+        if tables.spark.conf.get(key, None) is None:
+            tables.spark.conf.set(key, value)
     table, path = tables.read(name), tables.path(name)
     files = table.inputFiles()
     options = {"maxFilesPerTrigger": min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)}
