@@ -82,7 +82,7 @@ class _Contest:
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         """Built in the task, since they cannot be pickled."""
         settings = zstandard.ZstdCompressionParameters.from_level(
-            5, min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
+            6, min_match=5, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
         )
         compressors = []
         for content in self._contents:
