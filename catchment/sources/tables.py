@@ -90,9 +90,10 @@ class Tables:
         return self._stored[name]
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Divide rows of a table among all cores, if it has too few files to occupy them."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(self.read(name).inputFiles()) < cores else rows
+        """Divide rows of a table among all cores, if its files are too few and small for that."""
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        idle = len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
+        return rows.repartition(cores) if idle else rows
 
     def versions(self, *names: str) -> dict[str, int]:
         return file_versions(self.spark, {name: self.path(name) for name in names})
