@@ -20,7 +20,7 @@ from catchment.llm.packets import PACKETS, Arrivals, Exchange, delivered, per_sh
 from catchment.llm.rows import map_batches
 from catchment.llm.scratch import dropping_shuffles, save_step, scratch_folder
 from catchment.llm.vocabulary import Vocabulary, map_blocks
-from catchment.session import broadcast_if_small
+from catchment.session import broadcast_if_small, shuffle_partitions
 
 # A shard with more than this many times its share of the tokens is scored by several tasks.
 _CROWDED = 4
@@ -33,7 +33,7 @@ class KatzModel:
         self._spark, self._folder = vocabulary.words.sparkSession, vocabulary.folder
         order, shard_tokens, discounts = self._spark.read.parquet(f"{self._folder}/katz").first()
         self._backoff = Backoff(Layout(vocabulary.counts, order, shard_tokens), discounts)
-        self._tables = _Tables(vocabulary, self._backoff.layout)
+        self._tables = _SavedTables(vocabulary, self._backoff.layout)
 
     @classmethod
     def train(
@@ -48,12 +48,12 @@ class KatzModel:
 
         Counts up to ``reliable_above`` are discounted. After every context, the probabilities
         of all words, the end and the unknown word add up to one. ``shard_tokens`` sets the
-        memory that a task needs, and changes no score.
+        memory that a task needs, and changes no score. A folder takes only one model.
         """
         if order < 2 or reliable_above < 1:
             raise ValueError("A backoff model has bigrams at least, and discounts some counts.")
         layout = Layout(vocabulary.counts, order, shard_tokens)
-        tables = _Tables(vocabulary, layout)
+        tables = _SavedTables(vocabulary, layout)
         counted = delivered(map_blocks(blocks, layout.count_block, PACKETS), layout.exchange)
         tables.build(counted, layout.count_shard, "counts_2", layout.count_split)
 
@@ -79,7 +79,7 @@ class KatzModel:
         ``waves``, of which only one has shuffle files on disk at a time.
         """
         backoff, orders = self._backoff, range(2, self._backoff.layout.order + 1)
-        replies = Exchange(int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        replies = Exchange(shuffle_partitions(self._spark))
         crowded = self._spark.read.parquet(f"{self._folder}/crowded")
         crowded = broadcast_if_small(crowded, crowded.count())
 
@@ -107,12 +107,12 @@ def _total_scores(_: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"doc_id": doc_ids, "score": units / LOG_UNITS})
 
 
-class _Tables:
+class _SavedTables:
     """The saved packets of a model."""
 
     def __init__(self, vocabulary: Vocabulary, layout: Layout):
         self._spark, self._path = vocabulary.words.sparkSession, f"{vocabulary.folder}/ngrams"
-        self._layout = layout
+        self._layout, self._mode = layout, "errorifexists"
 
     def read(self, *parts: str) -> DataFrame:
         packets = self._spark.read.schema(PACKETS).parquet(self._path)
@@ -128,11 +128,12 @@ class _Tables:
 
     def _append(self, packets: DataFrame) -> None:
         with dropping_shuffles(self._spark):
-            packets.write.parquet(self._path, "append", partitionBy="part", compression="none")
+            packets.write.parquet(self._path, self._mode, partitionBy="part", compression="none")
+        self._mode = "append"
 
 
 def _survey_counts(
-    vocabulary: Vocabulary, tables: _Tables, layout: Layout, reliable_above: int
+    vocabulary: Vocabulary, tables: _SavedTables, layout: Layout, reliable_above: int
 ) -> list[list[int]]:
     """Save which shards are crowded, and return the discounts of each order."""
     parts = [f"counts_{n}" for n in range(2, layout.order + 1)]

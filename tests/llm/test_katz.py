@@ -25,9 +25,10 @@ def trained(session, texts, folder, **settings) -> tuple[Vocabulary, KatzModel]:
     return vocabulary, KatzModel.train(vocabulary, vocabulary.encode(docs), **settings)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_split_and_crowded_shards_score_as_the_textbook_does(tight, tmp_path, order):
-    trained(tight, TRAINING, tmp_path, order=order, shard_tokens=100)
+@pytest.mark.parametrize("order, shard_tokens", [(2, 100), (3, 7), (4, 100)])
+def test_split_and_crowded_shards_score_as_the_textbook_does(tight, tmp_path, order, shard_tokens):
+    """The trigrams get so many shards that their packets take two hops."""
+    trained(tight, TRAINING, tmp_path, order=order, shard_tokens=shard_tokens)
     assert not tight.read.parquet(f"{tmp_path}/crowded").isEmpty()
     vocabulary = Vocabulary(tight, str(tmp_path))
     assert vocabulary.counts.more_than(100) > 5
