@@ -46,7 +46,8 @@ def batch_udf(
     def apply(*columns: pa.Array) -> pa.Array:
         return work(*columns)
 
-    return F.arrow_udf(apply, returns)
+    # Or else Spark copies the call into every expression that uses its result.
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
