@@ -2,8 +2,8 @@
 
 A label says that ``node`` is ``time_s`` and ``length_m`` from ``dest``, by way of the neighbour
 ``via``. A label is an offer until its tile has spread it; ``sender`` is the tile that offered it.
-Once spread, its sender is minus the number of the pass that saved it. A pass saves only the nodes
-that it changes, and a node's labels are those of the last pass that did.
+Once spread, its sender is minus the number of the pass that saved it. Passes after the first save
+only the nodes that they change, and a node's labels are those of the last pass that saved it.
 
 Between passes, a tile's roads travel as one row of arrays and its labels as a few such rows,
 which Spark moves far faster than a row for each.
@@ -107,7 +107,7 @@ def spread_in_tile(
 ) -> pa.Table:
     """Spread a tile's offers, in the pass of this ``number``, until nothing improves.
 
-    Returns all labels of the nodes that changed, and offers to the tiles that await news of them.
+    Returns the labels to save, and offers to the tiles that await news of an improved node.
     """
     roads, rows = _unpack_roads(roads), _unpack_labels(labels)
     dests, rows[:, DEST] = np.unique(rows[:, DEST], return_inverse=True)
@@ -115,7 +115,8 @@ def spread_in_tile(
     rows = rows[_current(rows, rows[:, NODE])]
     rows[:, SENDER] = np.maximum(rows[:, SENDER], SETTLED)
     rows = _settle(tile, roads, rows, rule)
-    rows = rows[np.isin(rows[:, NODE], rows[rows[:, SENDER] != SETTLED, NODE], kind="table")]
+    if number > 1:
+        rows = rows[np.isin(rows[:, NODE], rows[rows[:, SENDER] != SETTLED, NODE], kind="table")]
 
     home, fresh = roads.home[rows[:, NODE]], np.flatnonzero(rows[:, SENDER] != SETTLED)
     spans = np.searchsorted(rows[fresh, NODE], [roads.shared, roads.shared + 1])

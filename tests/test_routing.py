@@ -81,6 +81,7 @@ def test_search_and_revision_equal_dijkstra(network):
     changed = [STORES[0], STORES[2], (1, 0.06, 0.0), STORES[4], (2, 0.1, 0.1)]
     revised = network.revise_nearest(labels, before, on_nodes(network, changed), 2)
     assert rows_of(revised.labels) == ROADS.labels(changed, 2)
+    assert rows_of(network.revise_nearest(labels, before, before, 2).labels) == rows_of(labels)
 
 
 def test_later_passes_save_only_what_they_change(network, caplog):
