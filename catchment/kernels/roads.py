@@ -110,6 +110,8 @@ def spread_in_tile(
     Returns the labels to save, and offers to the tiles that await news of an improved node.
     """
     roads, rows = _unpack_roads(roads), _unpack_labels(labels)
+    # A node in the margin may have none of its roads here.
+    rows = rows[np.isin(rows[:, NODE], roads.nodes)]
     dests, rows[:, DEST] = np.unique(rows[:, DEST], return_inverse=True)
     rows[:, NODE] = np.searchsorted(roads.nodes, rows[:, NODE])
     rows = rows[_current(rows, rows[:, NODE])]

@@ -119,8 +119,9 @@ class RoadNetwork:
     def _divide(self, edges: DataFrame) -> DataFrame:
         """Each tile's edges, and a row for every node and ``peer`` that it must tell about it.
 
-        An edge goes to one owner, and to all tiles that have both its ends. A tile that has an
-        end but not the edge is told by the end's home tile, and that in turn by the owner.
+        An edge goes to one owner, and to all tiles that have both its ends. An end's home tile
+        tells the owner and the tiles that have the end but not the edge. If it lacks the edge
+        itself, the owner tells it.
         """
         hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE}")
         usable = usable_edges(self.nodes.select("node_id", "tile", "tiles"), edges)
@@ -134,8 +135,10 @@ class RoadNetwork:
             .selectExpr("*", "near = owner OR has_src AND has_dst AS has_edge")
         )
         tellers = (
-            f"if(has_edge != has_{end}, if(near = {end}_tile, owner, {end}_tile), NULL),"
-            f" {end}, {end}, 0L, 0L, near"
+            f"""CASE
+                WHEN near = {end}_tile THEN if(has_edge, NULL, owner)
+                WHEN near = owner OR has_edge != has_{end} THEN {end}_tile
+            END, {end}, {end}, 0L, 0L, near"""
             for end in ("src", "dst")
         )
         return (

@@ -56,6 +56,16 @@ def saved(out_root, job, result):
     return out_root / job
 
 
+@pytest.fixture(scope="module")
+def tiled(spark):
+    """A session that broadcasts nothing, and cuts even the smallest tables into several tiles."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 0)
+    session.conf.set(TILE_ROWS.key, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="module")
 def tables(data_dir):
     return open_tables(data_dir)
@@ -113,13 +123,9 @@ def test_equals_its_brute_force_statement(result, tables, job):
     "revise_nearest_stores",
     "competitor_opening_impact",
 )
-def test_the_large_table_plans_give_the_same(spark, tiny_data_dir, job):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS.key, 0)
-    session.conf.set(TILE_ROWS.key, 300)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_the_large_table_plans_give_the_same(tiled, tiny_data_dir, job):
     expected = open_tables(tiny_data_dir).sql(statement(job)).to_arrow_table()
-    assert_same_table(jobs()[job](session, tiny_data_dir).toArrow(), expected)
+    assert_same_table(jobs()[job](tiled, tiny_data_dir).toArrow(), expected)
 
 
 @of(
@@ -378,14 +384,14 @@ def test_routes_between_uploaded_layers_are_the_fastest(result, saved, uploads,
         assert len(pq.read_table(saved / "routes" / f"{start}_to_{goal}")["paths"]) == len(routes)
 
 
-def test_routes_from_tracts_to_competitors_over_a_loaded_network(spark, tiny_data_dir, tmp_path):
+def test_routes_from_tracts_to_competitors_over_a_loaded_network(tiled, tiny_data_dir, tmp_path):
     def sql(query: str):
         return tiny.sql(with_terms(query).replace("'Block Group'", "'Tract'"))
 
     tiny, folder = open_tables(tiny_data_dir), str(tmp_path)
-    jobs()["load_road_network"](spark, tiny_data_dir, folder)
+    jobs()["load_road_network"](tiled, tiny_data_dir, folder)
     routes = jobs()["nearest_routes"](
-        spark, tiny_data_dir, origin_level="Tract", to_competitors=True, network_dir=folder
+        tiled, tiny_data_dir, origin_level="Tract", to_competitors=True, network_dir=folder
     )
     rivals = sql("SELECT business_id, lon, lat FROM competitors").fetchall()
     assert_fastest_routes(tuples(routes.toArrow()), sql("FROM centres").fetchall(), rivals, sql)

@@ -72,7 +72,7 @@ def test_labels_equal_dijkstra(edges, store_nodes, k):
     parts = arrow(("src", "dst", "time_s", "length_m"), edges)
     parts = parts.append_column("peer", pa.nulls(len(parts), pa.int32()))
     roads = pack_roads((pa.scalar(0),), parts, arrow(("node_id", "lon", "lat"), nodes))
-    seeds = [(node, dest, 0, 0, node, 0) for dest, node in enumerate(store_nodes)]
+    seeds = [(node, dest, 0, 0, node, 0) for dest, node in enumerate([*store_nodes, -1, 99])]
     labels = spread_in_tile(0, roads, arrow((*LABEL_FIELDS, "sender"), seeds), Spread(k=k))
     (packed,) = labels.select(LABEL_FIELDS).to_pylist()
     stores = [(dest, node, 0) for dest, node in enumerate(store_nodes)]
