@@ -108,8 +108,9 @@ class Layout:
 
     def count_block(self, block: Block) -> pa.RecordBatch:
         grams = ngrams(block, self.order)
-        counted = summed(np.vstack([grams, np.ones_like(block.tokens)]), self.order)
-        return self.exchange.send(TOKENS, self.home(counted[:-1]), counted)
+        grams = np.vstack([self.home(grams), grams, np.ones_like(block.tokens)])
+        grams = summed(grams, self.order + 1)
+        return self.exchange.send(TOKENS, grams[0], grams[1:])
 
     def count_shard(self, shard: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
         counted = running_sums(arrivals, self.order)

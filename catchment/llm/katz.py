@@ -71,7 +71,7 @@ class KatzModel:
         save_step(blocks.sparkSession.range(0, 1, 1, 1).select(*row), f"{vocabulary.folder}/katz")
         return cls(vocabulary)
 
-    def score(self, blocks: DataFrame, waves: int = 3) -> DataFrame:
+    def score(self, blocks: DataFrame, waves: int = 2) -> DataFrame:
         """The ``doc_id`` and ``score``, its log10 probability, of every encoded document.
 
         Every score is finite. An empty text is scored by its end token, all unseen words are

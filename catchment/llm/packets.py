@@ -40,11 +40,11 @@ def pack(records: np.ndarray) -> bytes:
             steps[1:] -= steps[:-1].copy()
         width = (int(steps.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         header += [least, rising, width]
-        planes += list(steps.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
+        planes += [(steps >> 8 * byte).astype(np.uint8) for byte in range(width)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(len(planes) * records.shape[1])
     blocks = [np.array(header, "<i8").tobytes()]
     for plane in planes:
-        blocks.append(stream.compress(plane.tobytes()))
+        blocks.append(stream.compress(plane))
         blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*blocks, stream.flush()])
 
@@ -64,16 +64,30 @@ def unpack(packet: bytes) -> np.ndarray:
 
 
 def in_order(records: np.ndarray, fields: int) -> np.ndarray:
-    """Sort records by their first fields, which are folded into as few numbers as hold them."""
-    keys, room = [], 0
-    for field in records[:fields]:
-        least = int(field.min(initial=0))
-        span = int(field.max(initial=0)) - least + 1
-        if span <= room:
-            keys[-1], room = keys[-1] * span + (field - least), room // span
-        else:
-            keys, room = [*keys, field], 2**62 // span
-    return records.take(np.lexsort(keys[::-1]), axis=1)
+    """Sort records by their first fields.
+
+    NumPy sorts plain numbers many times faster than it finds an order. So the fields' bits are
+    strung into as few numbers as hold them, above room for each record's place, and those are
+    sorted one after another from the least significant.
+    """
+    if not records.size:
+        return records
+    place_bits = records.shape[1].bit_length()
+    keys, used = [], 64
+    for field in records[:fields][::-1]:
+        digits = (field - field.min()).view(np.uint64)
+        left = int(digits.max()).bit_length()
+        while left:
+            if used == 64:
+                keys, used = [*keys, np.zeros_like(digits)], place_bits
+            keys[-1] |= digits << used
+            taken = min(left, 64 - used)
+            digits, left, used = digits >> taken, left - taken, used + taken
+    order = places = np.arange(records.shape[1])
+    for key in keys:
+        ranked = np.sort(key[order] | places.view(np.uint64))
+        order = order[ranked.view(np.int64) & (2**place_bits - 1)]
+    return records.take(order, axis=1)
 
 
 def summed(records: np.ndarray, key_fields: int) -> np.ndarray:
@@ -127,7 +141,8 @@ def contents(packet: bytes) -> np.ndarray:
 
 
 def _packets(part: str, addressed: np.ndarray, span: int) -> pa.RecordBatch:
-    addressed = in_order(addressed, min(3, len(addressed) - 1))
+    if (addressed[0, 1:] < addressed[0, :-1]).any():
+        addressed = in_order(addressed, min(3, len(addressed) - 1))
     label = addressed[0] // span
     firsts = np.flatnonzero(run_starts(label))
     packets = [pack(some) for some in np.split(addressed, firsts, axis=1)[1:]]

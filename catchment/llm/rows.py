@@ -21,12 +21,12 @@ _log = logging.getLogger(__name__)
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Hand Python about a million words at a time, unless the session chose its own size.
+    """Hand Python about half a million words at a time, unless the session chose its own size.
 
     The arrays made from a batch of text are some thirty times as large as the batch.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "6m")
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def map_batches(
