@@ -10,7 +10,7 @@ others are joined by a shuffle, in which adaptive execution splits a crowded cel
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, cell_key
 from catchment.operators.features import POINT, POLYGON, centres, require_kind
 from catchment.session import BROADCAST_ROWS, spread_out
-from catchment.sources.workspace import checkpoint_observing
+from catchment.sources.workspace import checkpoint_observing, output_folder, save_or_reuse
 
 Boundary = Literal["closed", "half_open"]
 _TESTS = {"closed": shapes.covers, "half_open": shapes.holds}
@@ -31,31 +31,42 @@ _FINEST_LEVEL, _COARSEST_LEVEL = -9, 4
 
 
 class PolygonIndex:
-    """Polygons prepared for joining with points. Their other columns are carried along."""
+    """Polygons prepared for joining with points. Their other columns are carried along.
 
-    def __init__(self, polygons: DataFrame):
+    With a ``version``, which must tell these polygons from all others read from the same files,
+    their cells are saved in the shared folder, and later jobs read them from there.
+    """
+
+    def __init__(self, polygons: DataFrame, version: object = None):
         require_kind(polygons, POLYGON, "The area table")
         self._carried = all_quoted(name for name in polygons.columns if name != "rings")
-        vertices = shapes.vertex_count()
-        cells_along_outline = f"greatest(1, least({vertices} / 3, 4 * sqrt({vertices})))"
-        box_sides = "array_max(r.lon) - array_min(r.lon) + array_max(r.lat) - array_min(r.lat)"
-        outline = f"aggregate(rings, 0D, (total, r) -> total + 2 * coalesce({box_sides}, 0))"
-        ideal = f"rint(log(4, {outline} / {cells_along_outline}))"
-        level = f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal})))"
-        drawn = spread_out(polygons.where(shapes.has_rings()))
-        levelled = drawn.selectExpr("*", f"{level} AS _level")
-        levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
+        spark, levels = polygons.sparkSession, range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
         sizes = (f"sum(if(_level = {n}, 1 + coalesce(array_size(_edges), 0), 0))" for n in levels)
-        cells, seen = checkpoint_observing(self._cut(levelled), sizes=f"array({', '.join(sizes)})")
-
-        room, levels_by_join = BROADCAST_ROWS.of(polygons.sparkSession), defaultdict(list)
+        sizes = f"array({', '.join(sizes)})"
+        if version is None:
+            cells, seen = checkpoint_observing(self._cut(polygons), sizes=sizes)
+        else:
+            folder = output_folder(spark, None, lasting_name="cells")
+            state = version, polygons.columns, sorted(polygons.inputFiles())
+            cells, _ = save_or_reuse(spark, folder, state, partial(self._cut, polygons))
+            seen = cells.selectExpr(f"{sizes} AS sizes").first()
+
+        room, levels_by_join = BROADCAST_ROWS.of(spark), defaultdict(list)
         for size, n in sorted((size, n) for size, n in zip(seen["sizes"], levels) if size):
             room -= size
             levels_by_join["broadcast" if room >= 0 else "merge"].append(n)
         self._cells = cells
         self._levels_by_join = levels_by_join or {"broadcast": [_COARSEST_LEVEL]}
 
-    def _cut(self, levelled: DataFrame) -> DataFrame:
+    def _cut(self, polygons: DataFrame) -> DataFrame:
+        vertices = shapes.vertex_count()
+        cells_along_outline = f"greatest(1, least({vertices} / 3, 4 * sqrt({vertices})))"
+        box_sides = "array_max(r.lon) - array_min(r.lon) + array_max(r.lat) - array_min(r.lat)"
+        outline = f"aggregate(rings, 0D, (total, r) -> total + 2 * coalesce({box_sides}, 0))"
+        ideal = f"rint(log(4, {outline} / {cells_along_outline}))"
+        level = f"int(least({_COARSEST_LEVEL}, greatest({_FINEST_LEVEL}, {ideal}))) AS _level"
+        levelled = spread_out(polygons.where(shapes.has_rings())).selectExpr("*", level)
+
         def line(extreme: str, axis: str, most: int) -> str:
             return f"floor(greatest(-{most}, least({most}, {extreme}(r.{axis}))) / pow(4, _level))"
 
@@ -141,10 +152,10 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, boundary: Boundar
     return PolygonIndex(polygons).join(points, boundary)
 
 
-def area_of_interest(polygons: DataFrame) -> PolygonIndex:
+def area_of_interest(polygons: DataFrame, version: object = None) -> PolygonIndex:
     """Index the land that a set of polygons covers together. Other geometry is refused."""
     require_kind(polygons, POLYGON, "The area of interest")
-    return PolygonIndex(polygons.select("rings").distinct())
+    return PolygonIndex(polygons.select("rings").distinct(), version)
 
 
 def clip_points(points: DataFrame, id_col: str, aoi: PolygonIndex) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.sql import all_quoted, quoted
-from catchment.operators.containment import points_in_polygons
+from catchment.operators.containment import PolygonIndex
 from catchment.operators.features import POLYGON, require_kind
 from catchment.operators.joins import look_up
 from catchment.operators.radius import totals_within
@@ -98,14 +98,16 @@ def enrich(
     points: DataFrame,
     variables: Sequence[Variable],
     onto: DataFrame | None = None,
+    areas_version: object = None,
 ) -> DataFrame:
     """Add the variables of the points that each area holds to the areas, or ``onto`` another table.
 
     Every row stays. Boundaries are half-open, so areas that tile the land count each point once,
-    while areas that overlap each count it.
+    while areas that overlap each count it. Areas with a version are indexed once for all jobs.
     """
     require_kind(areas, POLYGON, "A table to enrich")
-    held = points_in_polygons(points, areas.selectExpr(quoted(id_col), "rings"), "half_open")
+    index = PolygonIndex(areas.selectExpr(quoted(id_col), "rings"), areas_version)
+    held = index.join(points, "half_open")
     groups = (areas if onto is None else onto).drop(*(variable.name for variable in variables))
     return summarise(held, [id_col], variables, groups)
 

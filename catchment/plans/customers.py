@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import distance_m
 from catchment.operators.changes import site_history
-from catchment.operators.containment import PolygonIndex, points_in_polygons
+from catchment.operators.containment import points_in_polygons
 from catchment.operators.enrich import HOUSEHOLDS, enrich_circles, summarise
 from catchment.operators.joins import look_up
 from catchment.operators.nearest import Eligible, with_nearest
@@ -34,7 +34,7 @@ def origin_store_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RetailData(spark, data_dir)
     visits = data.visits("store_id", "customer_id", "spend_cents")
     flows = (
-        points_in_polygons(visits, data.origins(), "half_open")
+        data.area_index().join(visits, "half_open")
         .groupBy("origin_id", "store_id")
         .agg(
             F.expr("count(*) AS visits"),
@@ -49,7 +49,7 @@ def origin_store_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_to_nearest_stores(data: RetailData, store_count: int, *store_columns: str) -> DataFrame:
     """Each origin's nearest stores, with its ``visits`` to each and ``all_visits`` to any store."""
     flows = (
-        points_in_polygons(data.visits("store_id"), data.origins(), "half_open")
+        data.area_index().join(data.visits("store_id"), "half_open")
         # Both joins below then see the same plan, so Spark computes the flows once.
         .where("origin_id IS NOT NULL AND store_id IS NOT NULL")
         .groupBy("origin_id", "store_id")
@@ -108,7 +108,7 @@ def market_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare customers with households in every postal area."""
     data = RetailData(spark, data_dir)
     areas = data.areas("Zip Code", "zip_id")
-    zips = PolygonIndex(areas)
+    zips = data.area_index("Zip Code", "zip_id")
     trade = (
         zips.join(data.visits("customer_id", "spend_cents"), "half_open")
         .groupBy("zip_id")

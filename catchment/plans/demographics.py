@@ -8,7 +8,6 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.containment import PolygonIndex
 from catchment.operators.enrich import POINT_COUNT, POPULATION, enrich, enrich_like, summarise
 from catchment.operators.radius import approx_totals_within
 from catchment.plans.inputs import RetailData
@@ -53,8 +52,8 @@ def enrich_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide residents among tracts and postal areas, to carry features from one to the other."""
     data = RetailData(spark, data_dir)
-    areas = data.areas("Tract", "tract_id"), data.areas("Zip Code", "zip_id")
-    tracts, zips = concurrently(spark, [partial(PolygonIndex, level) for level in areas])
+    levels = ("Tract", "tract_id"), ("Zip Code", "zip_id")
+    tracts, zips = concurrently(spark, [partial(data.area_index, *level) for level in levels])
     residents = data.residents().select("lon", "lat", "population")
     held = {"tract": tracts.join(residents, "half_open"), "zip": zips.join(residents, "half_open")}
     in_both = zips.join(held["tract"], "half_open")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.containment import PolygonIndex
 from catchment.operators.enrich import POPULATION, catalog_variables, enrich_circles
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.radius import totals_within
@@ -113,7 +112,7 @@ def greedy_site_selection(
 ) -> DataFrame:
     """Choose in each media market, one by one, the sites that reach the most unserved residents."""
     data = RetailData(spark, data_dir)
-    markets = PolygonIndex(data.areas("DMA", "region"))
+    markets = data.area_index("DMA", "region")
     spots = data.residents().groupBy("lon", "lat").agg(F.expr("sum(population) AS weight"))
     unserved = with_nearest(spots, data.stores(), "store_id", 1).where(
         f"coalesce(get(nearest, 0).distance_m > {reach_m}, true)"

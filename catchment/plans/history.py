@@ -14,7 +14,6 @@ from catchment.functions.sphere import distance_m, located
 from catchment.functions.times import MICROS_PER_HOUR, before, utc_date
 from catchment.operators.businesses import find_competitors
 from catchment.operators.changes import revised_listing, revised_stores
-from catchment.operators.containment import PolygonIndex, points_in_polygons
 from catchment.operators.enrich import Variable, catalog_variables, summarise
 from catchment.operators.features import centres
 from catchment.operators.joins import look_up
@@ -47,7 +46,7 @@ def build_customer_table(
         spark,
         [
             lambda: checkpoint(_shopping_histories(data, cutoff)),
-            lambda: PolygonIndex(data.origins()),
+            data.area_index,
             lambda: catalog_variables(data.read("variable_catalog"), HOME_VARIABLES),
             lambda: PointIndex(data.stores(), "store_id", 1),
             lambda: PointIndex(data.competitors(), "business_id", 1),
@@ -138,7 +137,7 @@ def backfill_monthly_features(
     @at_most_once
     def shared_inputs() -> list[DataFrame]:
         visits = data.visits("visited_at", "spend_cents").selectExpr("*", month_start)
-        held = points_in_polygons(visits, data.origins(), "half_open")
+        held = data.area_index().join(visits, "half_open")
         tables = [
             centres(data.origins(), "origin_id"),
             data.competitors("coname", "naics", "sic"),

@@ -11,7 +11,7 @@ from catchment.functions.polygons import has_rings
 from catchment.functions.sphere import located
 from catchment.operators.businesses import filter_by_code, find_competitors
 from catchment.operators.containment import PolygonIndex, area_of_interest
-from catchment.operators.enrich import Variable, catalog_variables, enrich
+from catchment.operators.enrich import Variable, catalog_variables, summarise
 from catchment.operators.features import centres, standard_geography
 from catchment.operators.routing import RoadNetwork
 from catchment.operators.shapes import parse_shapes, sound_polygons
@@ -32,6 +32,13 @@ class RetailData(Tables):
         areas = standard_geography(self.read("geographies"), level)
         return areas.selectExpr(f"geo_id AS {id_name}", "rings")
 
+    def level_version(self, level: str = ORIGIN_LEVEL) -> tuple:
+        return self.versions("geographies"), level
+
+    def area_index(self, level: str = ORIGIN_LEVEL, id_name: str = "origin_id") -> PolygonIndex:
+        """One level prepared for joins, which is done once for each version of the table."""
+        return PolygonIndex(self.areas(level, id_name), self.level_version(level))
+
     def layer(self, name: str, *needed: str) -> DataFrame:
         """A user's layer: a table of this folder, or a Parquet path. It must have some columns."""
         table = self.spark.read.parquet(name) if "/" in name else self.read_as_stored(name)
@@ -49,9 +56,8 @@ class RetailData(Tables):
 
     def enriched_centres(self, *variables: Variable) -> DataFrame:
         """The origins' centroids, with standard variables of the points that each origin holds."""
-        return enrich(
-            self.origins(), "origin_id", self.residents(), variables, onto=self.origin_centres()
-        )
+        held = self.area_index().join(self.residents(), "half_open")
+        return summarise(held, ["origin_id"], variables, groups=self.origin_centres())
 
     def uploads(self, layer: str | None = None) -> DataFrame:
         """The uploaded features, or those of one layer."""
@@ -66,7 +72,11 @@ class RetailData(Tables):
         return sound_polygons(shapes, systems, "The area of interest")
 
     def aoi(self, layer: str = "") -> PolygonIndex:
-        return area_of_interest(self.aoi_polygons(layer))
+        sources = ("uploaded_features", "coordinate_systems") if layer else ("market_areas",)
+        polygons, versions = concurrently(
+            self.spark, [partial(self.aoi_polygons, layer), partial(self.versions, *sources)]
+        )
+        return area_of_interest(polygons, (versions, layer))
 
     def markets(self) -> DataFrame:
         """The different polygons of every named market."""

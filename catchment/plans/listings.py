@@ -108,7 +108,7 @@ def businesses_in_geographies(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the businesses of every industry per 10,000 residents in each county."""
     data = RetailData(spark, data_dir)
-    counties = PolygonIndex(data.areas("County", "county_id"))
+    counties = data.area_index("County", "county_id")
     coded = data.businesses("naics").where(
         f"length(naics) = {CODE_DIGITS['NAICS']} AND {all_digits('naics')}"
     )

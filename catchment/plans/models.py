@@ -51,7 +51,7 @@ def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
     def labels() -> DataFrame:
         homes = data.homes("customer_id").where("customer_id IS NOT NULL").distinct()
         counted = (
-            points_in_polygons(homes, data.origins(), "half_open")
+            data.area_index().join(homes, "half_open")
             .groupBy("origin_id")
             .agg(F.expr("count(DISTINCT customer_id) AS customers"))
         )

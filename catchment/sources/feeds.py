@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from catchment.session import STREAM_DEFAULTS
 from catchment.sources.sinks import write_table
-from catchment.sources.tables import Tables
+from catchment.sources.tables import Tables, file_versions
 from catchment.sources.workspace import finished_tables
 
 MAX_FILES_PER_BATCH = 1_000
@@ -27,8 +27,8 @@ def read_feed(tables: Tables, name: str, folder: str, batches: int) -> DataFrame
     files = table.inputFiles()
     options = {"maxFilesPerTrigger": min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)}
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        version = f"{file_versions(tables.spark, {name: path})[name] % 2**64:016x}"
         path, options["recursiveFileLookup"] = f"{folder}/feed/{name}", True
-        version = f"{tables.versions(name)[name] % 2**64:016x}"
         if version not in (staged := finished_tables(tables.spark, path)):
             if staged:
                 earlier = (f"{path}/{each}" for each in staged)

@@ -68,6 +68,7 @@ class Tables:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self._stored: dict[str, StructType] = {}
+        self._versions: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -96,7 +97,10 @@ class Tables:
         return rows.repartition(cores) if idle else rows
 
     def versions(self, *names: str) -> dict[str, int]:
-        return file_versions(self.spark, {name: self.path(name) for name in names})
+        """The version of each table, as it was when first asked for."""
+        if unknown := {name: self.path(name) for name in names if name not in self._versions}:
+            self._versions |= file_versions(self.spark, unknown)
+        return {name: self._versions[name] for name in names}
 
 
 def file_versions(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, int]:

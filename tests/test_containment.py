@@ -83,6 +83,14 @@ def test_wrong_geometry_and_unknown_levels_are_refused(spark):
         standard_geography(points, "tract")
 
 
+def test_a_saved_index_is_read_again_until_its_version_changes(spark):
+    def holders(west: int, version: str) -> int:
+        index = PolygonIndex(table(spark, POLYGONS, [(1, [box(west, 0, west + 1, 1)])]), version)
+        return index.join(table(spark, POINTS, [(1, 0.5, 0.5)]), "closed").count()
+
+    assert [holders(0, "first"), holders(5, "first"), holders(5, "moved")] == [1, 1, 0]
+
+
 def test_measures_subtract_holes_and_survive_missing_area(spark):
     flat = [[(0, 0), (3, 0), (6, 0), (0, 0)]]
     polygons = table(
