@@ -138,14 +138,13 @@ def split_by_reach(circles: DataFrame, points: DataFrame) -> list[DataFrame]:
     It is the points that are widened to cells, at every size. A circle then looks up one cell,
     and is not shuffled unless the points are many.
     """
-    spots, seen = checkpoint_observing(points.where(located()).select("lon", "lat").distinct())
+    spots = points.where(located()).select("lon", "lat").distinct()
     levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
     radii = [*(_PAIRING_CELLS * 4**level + 1 for level in levels[:-1]), BEYOND_ANY_DISTANCE_M]
     sizes = ", ".join(f"struct({radius}, {level})" for radius, level in zip(radii, levels))
     cells = _circle_cells(spots.selectExpr("*", f"inline(array({sizes})) AS (radius_m, _level)"))
-    # Where rows are narrowest, a circle spans some four times as many cells as it does rows.
-    most_cells = seen["rows"] * len(levels) * 4 * (2 * _PAIRING_CELLS + 1) ** 2
-    cells = broadcast_if_small(cells.selectExpr("_cell AS _near", "_lon", "_lat"), most_cells)
+    cells, seen = checkpoint_observing(cells.selectExpr("_cell AS _near", "_lon", "_lat"))
+    cells = broadcast_if_small(cells, seen["rows"])
 
     level = f"if({located()}, _level, NULL)"
     probing = circles.selectExpr("*", _level_for(_PAIRING_CELLS))
