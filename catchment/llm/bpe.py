@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.kernels.arrays import expand_ranges, list_array
-from catchment.llm.rows import SAFE_TEXT, batch_udf
-from catchment.llm.words import offsets_of
+from catchment.llm.rows import SAFE_TEXT, batch_udf, boxed, unboxed
+from catchment.llm.words import binaries, offsets_of
 
 # How byte-level tokenizers cut a text into the pieces within which tokens merge.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,6 +89,27 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("text", text("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """Like ``encode``, but also add the ``decoded_text`` of the ids, by which to verify them.
+
+    If ``packed``, the ids are one binary of little-endian 32-bit numbers, as training files have
+    them. This takes one Python worker for each task, whereas ``encode`` and ``decode`` take two.
+    """
+    encoder, table = _TextEncoder(tokenizer), _OffsetTable(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_all(texts)
+        decoded = table.decode_all(ids)
+        if packed:
+            ids = binaries(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+    ids_type = "binary" if packed else "array<int>"
+    trip = batch_udf(docs.sparkSession, there_and_back, f"struct<ids: {ids_type}, text: string>")
+    both = boxed(docs, trip(F.expr(SAFE_TEXT)).alias("trip"))
+    return unboxed(both, token_ids="trip.ids", decoded_text="trip.text")
+
+
 class _Memo(dict):
     """A table of a function's results that fills as it is read, and starts afresh when full."""
 

@@ -86,7 +86,8 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     shards, count = overlapping_shards(prints, max_distance)
     tasks = min(count, max(task_count(prints.sparkSession), count // 16))
     by_shard = shards.repartition(tasks, "shard").groupBy("shard")
-    return by_shard.applyInArrow(search, "a bigint, b bigint")
+    # Unsaved, the next step would run in the same tasks and double their Python workers for good.
+    return save_step(by_shard.applyInArrow(search, "a bigint, b bigint"))
 
 
 def overlapping_shards(prints: DataFrame, max_distance: int) -> tuple[DataFrame, int]:

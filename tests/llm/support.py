@@ -12,7 +12,7 @@ DOCS = "doc_id bigint, text string"
 DOCUMENTS = f"{DOCS}, lang string, source string, n_chars bigint"
 # Names that the operators use for working columns and results.
 CLASHING = """row node root count key position lane rank host page lines places words repeats seeds
-    best scores slots labels content ticket stratum part terms id unwanted has_word original
+    best scores slots labels content ticket stratum part terms id unwanted has_word trip
     fingerprint component_id shard slot score margin keep n_words n_lines token_ids""".split()
 
 
