@@ -7,7 +7,6 @@ corpus folder. All but the last return the columns they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catchment.llm import bpe
 from catchment.llm.decontamination import find_benchmark_items
@@ -50,17 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, none for a null text, and check that they decode to it."""
-    tokenizer = default_tokenizer()
-    texts = docs.selectExpr(
-        "doc_id", "lang", "source", "text", "xxhash64(coalesce(text, '')) AS original"
-    )
-    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, default_tokenizer()).selectExpr(
         "doc_id",
         "lang",
         "source",
         "token_ids",
-        F.expr("bigint(size(token_ids)) AS n_tokens"),
-        F.expr("xxhash64(text) = original AS round_trip_ok"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "decoded_text = coalesce(text, '') AS round_trip_ok",
     )
 
 
