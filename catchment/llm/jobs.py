@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from catchment.llm.katz import KatzModel
 from catchment.llm.language import fit_dictionaries, identify_languages
 from catchment.llm.lines import drop_boilerplate
 from catchment.llm.quality import judge_quality
-from catchment.llm.rows import batch_udf
 from catchment.llm.scratch import save_step
 from catchment.llm.sharding import assign_shards
 from catchment.llm.simhash import near_duplicates
@@ -179,19 +176,14 @@ def remove_boilerplate_lines(
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document and decode it again, with digests by which to verify both."""
     tokenizer, docs = default_tokenizer(tokenizer_dir), Corpus(spark, data_dir).documents()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer, packed=True).selectExpr(
         "doc_id",
-        F.expr("bigint(size(token_ids)) AS n_tokens"),
-        batch_udf(spark, _digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.expr("sha2(text, 256) AS decoded_sha256"),
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by classifiers co-trained from the labels, and say which to keep."""
     corpus = Corpus(spark, data_dir)
