@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,23 +20,26 @@ from pyspark.sql.types import NumericType
 
 from catchment.functions.sql import quoted
 from catchment.kernels.arrays import list_array
+from catchment.llm.lexicon import Lexicon
 from catchment.llm.rows import SAFE_TEXT, batch_udf, bounded_sample, boxed, unboxed
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.views import (
     METADATA_SLOTS,
     Calibrated,
     Logistic,
-    Markers,
     NaiveBayes,
     content_features,
     sigmoid,
+    with_scores,
 )
-from catchment.llm.words import SPACE, binaries, flat_bytes, plain_words
+from catchment.llm.words import SPACE, binaries, flat_bytes
 
 _LEARNERS = (Logistic, NaiveBayes)
 _VIEW_NAMES = ("content", "metadata")
 # One labelled row in so many is kept for calibration.
 _CALIBRATION_SHARE = 4
+# Pairs of a language and a class are hashed into so many strata.
+_STRATA = 2**20
 _log = logging.getLogger(__name__)
 
 
@@ -45,13 +47,12 @@ _log = logging.getLogger(__name__)
 class Schedule:
     """The bounds of a training run.
 
-    At most ``labelled_rows`` different labelled texts are drawn, and at most ``markers`` words
-    for each label become features. Each round, each view passes on ``pseudo_rows`` more rows of
-    either class, from those to which it gives a calibrated probability of ``confidence``.
+    At most ``labelled_rows`` different labelled texts are drawn, evenly from every language and
+    class. Each round, each view passes on ``pseudo_rows`` more rows of either class, from those
+    to which it gives a calibrated probability of ``confidence``.
     """
 
     labelled_rows: int = 10_000
-    markers: int = 2_000
     rounds: int = 3
     pseudo_rows: int = 250
     confidence: float = 0.95
@@ -95,16 +96,16 @@ class Pair:
 class CoTrained:
     """A pair of classifiers for each label, with what it takes to compute their views."""
 
-    markers: Markers
+    lexicon: Lexicon
     metadata: Sequence[str]
     pairs: Sequence[Pair] = ()
 
     def pack_content(self, texts: pa.Array) -> pa.Array:
-        features = content_features(texts, self.markers)
+        features = content_features(texts, self.lexicon)
         return binaries(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
 
     def views(self, content: pa.Array, slots: pa.Array) -> list[np.ndarray]:
-        width = content_features(pa.array([""]), self.markers).shape[1]
+        width = content_features(pa.array([""]), self.lexicon).shape[1]
         return [
             flat_bytes(content)[0].view(np.float32).reshape(len(content), width),
             slots.flatten().to_numpy().reshape(len(slots), len(self.metadata)),
@@ -121,6 +122,21 @@ class CoTrained:
         return _as_lists([sum(pair.log_odds(views)) - pair.prior for pair in self.pairs])
 
 
+@dataclass(frozen=True)
+class _Known:
+    """The labelled sample, of which the ``reserved`` rows calibrate.
+
+    The content view learns with an ``emphasis`` on small languages and classes, lest the style of
+    the largest decide for all. Odds are taken by ``mass``, which restores the true proportions.
+    """
+
+    views: list[np.ndarray]
+    labels: np.ndarray
+    emphasis: np.ndarray
+    mass: np.ndarray
+    reserved: np.ndarray
+
+
 def _as_lists(log_odds: list[np.ndarray]) -> pa.Array:
     table = sigmoid(np.column_stack(log_odds))
     return list_array(np.full(len(table), len(log_odds)), pa.array(table.ravel()))
@@ -157,16 +173,16 @@ def co_train(
         drawn = save_step(_draw_labels(docs, labels, targets, schedule), f"{folder}/labels")
         sample = rows.join(F.broadcast(drawn), "doc_id")
         sample = save_step(_different_texts(sample), f"{folder}/sample")
-        model = CoTrained(_marker_words(sample, len(targets), schedule.markers), metadata)
+        model, known = _learn_words(sample, len(targets), metadata)
         content = batch_udf(spark, model.pack_content, "binary")("text").alias("content")
-        known = sample.select("ticket", "labels", "slots", content).toArrow().sort_by("ticket")
         unlabelled = rows.join(F.broadcast(drawn), "doc_id", "anti")
         pool = save_step(unlabelled.select("slots", content), f"{folder}/pool")
 
-        model = _refit(model, len(targets), known, None)
+        model = _refit(model, known, None)
         for done in range(1, schedule.rounds + 1):
             guesses = _confident_rows(pool, model, schedule.confidence, done * schedule.pseudo_rows)
-            model = _refit(model, len(targets), known, guesses)
+            guesses = _still_held(guesses, _refit(model, known, guesses))
+            model = _refit(model, known, guesses)
             by_view = np.bincount(guesses["voice"].to_numpy() % 2, minlength=2).tolist()
             _log.info("Round %d passed on %s", done, dict(zip(_VIEW_NAMES, by_view)))
     return model
@@ -175,57 +191,59 @@ def co_train(
 def _draw_labels(
     docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedule: Schedule
 ) -> DataFrame:
-    """A bounded sample of the documents' ids, with an array of their ``labels``."""
+    """A bounded sample of the documents' ids, with an array of their ``labels``.
+
+    Languages and classes take turns, so that only the largest lose rows. ``mass`` is the number
+    of labelled rows that a drawn one stands for.
+    """
+    language = "string(lang)" if "lang" in docs.columns else "''"
     values = (f"try_cast({quoted(target)} AS double)" for target in targets)
     agreed = (f"if(min({v}) = max({v}) AND min({v}) IN (0, 1), min({v}), NULL)" for v in values)
     usable = (
         labels.groupBy("doc_id")
         .agg(F.expr(f"array({', '.join(agreed)}) AS labels"))
         .where("exists(labels, label -> label IS NOT NULL)")
-        .join(docs.select("doc_id"), "doc_id", "semi")
-        .selectExpr("*", "xxhash64(doc_id) AS ticket")
+        .join(docs.selectExpr("doc_id", f"{language} AS lang"), "doc_id")
+        .withColumn("stratum", F.expr(f"pmod(xxhash64(lang, string(labels)), {_STRATA})"))
+        .selectExpr("doc_id", "labels", "stratum", "xxhash64(doc_id) AS ticket")
+        .distinct()
+    )
+    return (
+        bounded_sample(usable, schedule.labelled_rows, _STRATA)
+        .withColumn("turn", F.expr("row_number() OVER (PARTITION BY stratum ORDER BY ticket)"))
+        .sort("turn", "ticket")
+        .limit(schedule.labelled_rows)
+        .withColumn("drawn", F.expr("count(*) OVER (PARTITION BY stratum)"))
+        .selectExpr("doc_id", "labels", "1 / sqrt(drawn) emphasis", "stratum_rows / drawn mass")
     )
-    return usable.sort("ticket").limit(schedule.labelled_rows).select("doc_id", "labels")
 
 
 def _different_texts(sample: DataFrame) -> DataFrame:
     """One row for each text, so that a group of copies is one witness and in one fold."""
-    first = F.expr("min(struct(doc_id, slots, labels, text)) AS row")
+    first = F.expr("min(struct(doc_id, slots, labels, emphasis, mass, text)) AS row")
     by_text = sample.groupBy(F.expr("xxhash64(text) AS ticket")).agg(first)
     return by_text.select("ticket", "row.*")
 
 
-def _marker_words(sample: DataFrame, targets: int, most: int) -> Markers:
-    """The words whose presence says most about each label, if that is more than chance would."""
-
-    def word_lists(texts: pa.Array) -> pa.Array:
-        words, lengths = plain_words(texts)
-        return list_array(lengths, words)
+def _learn_words(
+    sample: DataFrame, targets: int, metadata: Sequence[str]
+) -> tuple[CoTrained, _Known]:
+    """A model that has its lexicon, and the sample's views as if its texts were new to that."""
+    rows = sample.drop("text").toArrow().sort_by("ticket")
+    labels = rows["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    labels = labels.reshape(-1, targets)
+    texts = sample.sort("ticket").select("text").toLocalIterator()
+    lexicon, scores = Lexicon.fit((text for (text,) in texts), labels)
 
-    tallies = ", ".join(
-        f"struct(count(labels[{n}]) AS seen, coalesce(avg(labels[{n}]), 0) AS share)"
-        for n in range(targets)
-    )
-    tallies = F.expr(f"array({tallies}) AS tallies")
-    (overall,) = sample.select(tallies).first()
-    words = batch_udf(sample.sparkSession, word_lists, "array<string>")("text")
-    by_word = sample.select("labels", F.explode(F.array_distinct(words)).alias("word"))
-    by_word = save_step(by_word.groupBy("word").agg(tallies))
-
-    evidence = defaultdict(lambda: np.zeros(2 * targets))
-    for target, (seen, share) in enumerate(overall):
-        if 0 < share < 1:
-            # Half the G statistic. Chance passes this bar for hardly one word in all the texts.
-            p, bar = f"tallies[{target}].share", math.log(1_000 * seen)
-            surprise = f"""tallies[{target}].seen * (coalesce({p} * ln({p} / {share}), 0)
-                + coalesce((1 - {p}) * ln((1 - {p}) / {1 - share}), 0)) AS surprise"""
-            scored = by_word.selectExpr("word", f"tallies[{target}]", surprise)
-            best = scored.where(f"surprise > {bar}").sort(F.desc("surprise"), "word").take(most)
-            for word, (rows, own_share), _ in best:
-                yes, no = rows * own_share / share, rows * (1 - own_share) / (1 - share)
-                evidence[word][2 * target + (yes > no)] = abs(math.log((yes + 1) / (no + 1)))
-    weights = np.reshape(list(evidence.values()), (-1, 2 * targets))
-    return Markers(pa.array(list(evidence), pa.string()), weights)
+    model = CoTrained(lexicon, metadata)
+    content = batch_udf(sample.sparkSession, model.pack_content, "binary")("text")
+    packed = sample.select("ticket", content.alias("content")).toArrow().sort_by("ticket")
+    seen, slots = model.views(packed["content"].combine_chunks(), rows["slots"].combine_chunks())
+    views = [with_scores(seen[:, :-targets], scores), slots]
+    reserved = rows["ticket"].to_numpy() % _CALIBRATION_SHARE == 0
+    weights = (rows[name].to_numpy() for name in ("emphasis", "mass"))
+    emphasis, mass = (each * len(each) / each.sum() for each in weights)
+    return model, _Known(views, labels, emphasis, mass, reserved)
 
 
 def _confident_rows(pool: DataFrame, model: CoTrained, confidence: float, size: int) -> pa.Table:
@@ -241,26 +259,30 @@ def _confident_rows(pool: DataFrame, model: CoTrained, confidence: float, size:
     return bounded_sample(sure, size).toArrow().sort_by(order)
 
 
-def _refit(model: CoTrained, targets: int, known: pa.Table, guesses: pa.Table | None) -> CoTrained:
+def _still_held(guesses: pa.Table, taught: CoTrained) -> pa.Table:
+    """The guesses that their view stands by once taught, lest the other view echo its errors."""
+    opinions = taught.opinions(*(guesses[name].combine_chunks() for name in ("content", "slots")))
+    own = opinions.offsets.to_numpy()[:-1] + guesses["voice"].to_numpy()
+    return guesses.filter(np.rint(opinions.values.to_numpy()[own]) == guesses["label"].to_numpy())
+
+
+def _refit(model: CoTrained, known: _Known, guesses: pa.Table | None) -> CoTrained:
     """Fit each view on the true labels and on the other view's guesses, and calibrate it."""
 
     def views_of(rows: pa.Table) -> list[np.ndarray]:
         return model.views(rows["content"].combine_chunks(), rows["slots"].combine_chunks())
 
-    views, pairs = views_of(known), []
-    truth = known["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    reserved = known["ticket"].to_numpy() % _CALIBRATION_SHARE == 0
-    for target, labels in enumerate(truth.reshape(-1, targets).T):
+    views, mass, reserved, pairs = known.views, known.mass, known.reserved, []
+    for target, labels in enumerate(known.labels.T):
         learning, checking = ~np.isnan(labels) & ~reserved, ~np.isnan(labels) & reserved
-        classifiers = []
-        for view, learner in enumerate(_LEARNERS):
-            rows, answers = [views[view][learning]], [labels[learning]]
+        classifiers, truth = [], (labels[checking], mass[checking])
+        for view, (learner, weights) in enumerate(zip(_LEARNERS, (known.emphasis, mass))):
+            lessons = [(views[view][learning], labels[learning], weights[learning])]
             if guesses is not None:
                 told = guesses.filter(guesses["voice"].to_numpy() == 2 * target + 1 - view)
-                rows.append(views_of(told)[view])
-                answers.append(told["label"].to_numpy())
-            fitted = learner.fit(np.vstack(rows), np.concatenate(answers))
-            classifiers.append(Calibrated.fit(fitted, views[view][checking], labels[checking]))
-        yes, no = labels[checking].sum(), (1 - labels[checking]).sum()
+                lessons.append((views_of(told)[view], told["label"].to_numpy(), np.ones(len(told))))
+            fitted = learner.fit(*map(np.concatenate, zip(*lessons)))
+            classifiers.append(Calibrated.fit(fitted, views[view][checking], *truth))
+        no, yes = (mass[checking & (labels == label)].sum() for label in (0, 1))
         pairs.append(Pair(classifiers, math.log(yes / no) if yes and no else 0.0))
-    return CoTrained(model.markers, model.metadata, pairs)
+    return CoTrained(model.lexicon, model.metadata, pairs)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from catchment.kernels.arrays import run_starts
+from catchment.llm.lexicon import Lexicon, length_factor
 from catchment.llm.words import flat_bytes, owners_of, plain_words
 
 METADATA_SLOTS = 2**16
@@ -26,19 +26,13 @@ _CHARACTER_KINDS = (
 )
 # Shares are taken of a little more than the whole, so that a tiny text has no extreme ones.
 _EXTRA_BYTES, _EXTRA_WORDS = 24, 4
+# A lexicon's score counts in full up to about here, and beyond that by its logarithm.
+_PLAIN_SCORE = 0.25
 _RIDGE = 1.0
 
 
-@dataclass(frozen=True)
-class Markers:
-    """Words that tell of a label. Each column of ``weights`` has their evidence for one class."""
-
-    words: pa.Array
-    weights: np.ndarray
-
-
-def content_features(texts: pa.Array, markers: Markers) -> np.ndarray:
-    """A row for each text: its kinds of character, how it repeats words, and its marker words."""
+def content_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """A row for each text: its kinds of character, how it repeats words, and its words' scores."""
     data, offsets = flat_bytes(texts)
     sizes, kinds = np.diff(offsets), np.zeros((256, len(_CHARACTER_KINDS)))
     for kind, characters in enumerate(_CHARACTER_KINDS):
@@ -55,15 +49,16 @@ def content_features(texts: pa.Array, markers: Markers) -> np.ndarray:
     repeats = lengths - np.bincount(text, minlength=len(texts))
     repetition = np.column_stack([echoes, repeats]) / (lengths[:, None] + _EXTRA_WORDS)
 
-    marker = pc.index_in(coded.dictionary, markers.words).fill_null(-1).to_numpy()[word]
-    text, marker = text[marker >= 0], marker[marker >= 0]
-    strongest, total = np.zeros((2, markers.weights.shape[1], len(texts)))
-    for column, weights in enumerate(markers.weights.T):
-        np.maximum.at(strongest[column], text, weights[marker])
-        np.add.at(total[column], text, weights[marker])
+    by_word = lexicon.word_scores(coded.dictionary)
+    scores = np.column_stack([np.bincount(text, each[word], len(texts)) for each in by_word])
+    scores = scores * length_factor(lengths - repeats)[:, None]
     shares = np.hstack([characters, repetition])
-    columns = [shares, np.sqrt(shares), np.log1p(lengths), strongest.T, np.log1p(total.T)]
-    return np.column_stack(columns).astype(np.float32)
+    return with_scores(np.column_stack([shares, np.sqrt(shares), np.log1p(lengths)]), scores)
+
+
+def with_scores(style: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Append a lexicon's scores, damped so that the clearest texts do not dwarf the others."""
+    return np.hstack([style, np.arcsinh(scores / _PLAIN_SCORE)]).astype(np.float32)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -78,7 +73,10 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float = _RIDGE) -> Logistic:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, mass: np.ndarray, ridge: float = _RIDGE
+    ) -> Logistic:
+        """Each row counts as much as its ``mass``."""
         if not len(labels):
             return cls(np.zeros(features.shape[1]), 0.0)
         mean, scale = features.mean(0), np.maximum(features.std(0), 0.02)
@@ -87,8 +85,9 @@ class Logistic:
         weights = np.zeros(len(penalty))
         for _ in range(50):
             predicted = sigmoid(design @ weights)
-            curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(penalty)
-            step = np.linalg.solve(curvature, design.T @ (labels - predicted) - penalty * weights)
+            spread, errors = mass * predicted * (1 - predicted), mass * (labels - predicted)
+            curvature = (design.T * spread) @ design + np.diag(penalty)
+            step = np.linalg.solve(curvature, design.T @ errors - penalty * weights)
             # Newton's steps are shortened, since they overshoot on classes that barely overlap.
             weights += step / max(1.0, abs(step).max())
             if abs(step).max() < 1e-4:
@@ -106,11 +105,11 @@ class NaiveBayes:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, slots: np.ndarray, labels: np.ndarray) -> NaiveBayes:
-        by_label = (slots[labels == label].ravel() for label in (0, 1))
-        no, yes = (np.bincount(used, minlength=METADATA_SLOTS) for used in by_label)
+    def fit(cls, slots: np.ndarray, labels: np.ndarray, mass: np.ndarray) -> NaiveBayes:
+        by_label = (np.repeat(mass * (labels == label), slots.shape[1]) for label in (0, 1))
+        no, yes = (np.bincount(slots.ravel(), each, METADATA_SLOTS) for each in by_label)
         # Each value starts with a few rows' worth of the prior, so an unseen one says nothing.
-        prior = (labels.sum() + 1) / (len(labels) + 2)
+        prior = (mass @ labels + 1) / (mass.sum() + 2)
         return cls(np.log((yes / prior + 8) / (no / (1 - prior) + 8)).astype(np.float32))
 
     def log_odds(self, slots: np.ndarray) -> np.ndarray:
@@ -126,17 +125,22 @@ class Calibrated:
 
     @classmethod
     def fit(
-        cls, classifier: Logistic | NaiveBayes, view: np.ndarray, labels: np.ndarray
+        cls,
+        classifier: Logistic | NaiveBayes,
+        view: np.ndarray,
+        labels: np.ndarray,
+        mass: np.ndarray | None = None,
     ) -> Calibrated:
+        mass = np.ones(len(labels)) if mass is None else mass
         yes, no = labels.sum(), (1 - labels).sum()
         if not (yes and no):
             return cls(classifier, Logistic(np.ones(1), 0.0))
         # Platt's targets: a few rows cannot justify certainty.
         targets = np.where(labels, (yes + 1) / (yes + 2), 1 / (no + 2))
         raw = classifier.log_odds(view)[:, None]
-        scaling = Logistic.fit(raw, targets, ridge=0.1)
+        scaling = Logistic.fit(raw, targets, mass, ridge=0.1)
         if scaling.weights[0] < 0:
-            scaling = Logistic.fit(0 * raw, targets)
+            scaling = Logistic.fit(0 * raw, targets, mass)
         return cls(classifier, scaling)
 
     def log_odds(self, view: np.ndarray) -> np.ndarray:

@@ -147,6 +147,22 @@ def test_quality_scores_on_labels_that_were_withheld(spark, data_dir, corpus, tm
     assert unseen.keep[(unseen.quality == 1) & (unseen.toxic == 0)].mean() > 0.97
 
 
+@pytest.mark.parametrize("scale, given", [("sf0.01", "true"), ("sf0.1", "doc_id % 2 = 1")])
+def test_toxic_texts_are_found_in_every_language(spark, tmp_path, scale, given):
+    """The larger tables have enough labels to be judged on a withheld half alone."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    os.symlink(f"{folder}/documents.parquet", tmp_path / "documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    labels.where(given).write.parquet(f"{tmp_path}/labels.parquet")
+    tested = labels if given == "true" else labels.where(f"NOT ({given})")
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    found = jobs.quality_scores(spark, str(tmp_path)).join(languages, "doc_id")
+    found = frame(found.join(tested.where("quality = 1"), "doc_id"))
+    flagged = (found.toxic_score > 0.5).groupby([found.toxic, found.lang]).mean()
+    assert len(flagged[1]) == 4 and flagged[1].min() > 0.9
+    assert flagged[0].max() < 0.03
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, corpus, tmp_path):
     encoded = frame(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
     good, cleaned, unique, safe = (

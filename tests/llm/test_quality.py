@@ -36,6 +36,29 @@ def test_unlabelled_documents_are_judged_rightly(tight):
     ]
 
 
+def test_insults_are_learned_in_a_language_with_few_labels(spark):
+    """Made-up texts. In the rare language 'zhwyx' begins an insult, of which none occurs twice."""
+
+    def rare_text(number: int, rude: bool) -> str:
+        insults = [f"zhwyx{prose((number, n), 3).replace(' ', '')}" for n in range(3 * rude)]
+        return " ".join([prose(number, 60, "ba ko fu gi he jo ce wa"), *insults])
+
+    common = [(made_up_text(n, "good" if n % 8 else "rude"), "aa", n % 8 == 0) for n in range(900)]
+    rare = [(rare_text(n, n % 8 == 0), "bb", n % 8 == 0) for n in range(120)]
+    rows = list(enumerate(common + rare))
+    docs = table(spark, DOCUMENTS, [(n, text, lang, "s", 1) for n, (text, lang, _) in rows])
+    labels = table(spark, LABELS, [(n, 1, int(rude)) for n, (_, _, rude) in rows[:940]])
+    judged = judge_quality(docs, labels, schedule=Schedule(labelled_rows=200, rounds=1))
+    assert rows_of(judged.select("doc_id", "keep")) == [(n, not rude) for n, (_, _, rude) in rows]
+
+
+def test_an_even_draw_of_the_classes_keeps_their_true_odds(spark):
+    docs = table(spark, DOCUMENTS, [(n, prose(n, 30), "aa", "s", 1) for n in range(2_000)])
+    labels = table(spark, LABELS, [(n, 1, int(n % 10 == 0)) for n in range(2_000)])
+    judged = judge_quality(docs, labels, schedule=Schedule(labelled_rows=400, rounds=0))
+    assert 0.05 < judged.selectExpr("median(toxic_score)").first()[0] < 0.15
+
+
 def test_each_view_teaches_the_other_what_no_label_shows(spark):
     """Labels show symbols on a bad site. That site reveals shouting, and shouting a second site."""
     groups = [("good", "fine"), ("symbols", "bad"), ("shouting", "bad"), ("shouting", "worse")]
