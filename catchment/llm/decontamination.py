@@ -3,6 +3,7 @@
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
 semantic space. A candidate is confirmed by the longest common subsequence of the item and the
 words around the passage, and a loose match only if the item's answer stands there too.
+Quotations are also looked up exactly, as the other words of their passage can drown its cosine.
 
 The space spans the benchmark's own words, since no other word can make two passages alike.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from catchment.llm.lsa import PASSAGE_WORDS, Texts, fit_term_vectors, project
+from catchment.llm.phrases import Phrases
 from catchment.llm.rows import SAFE_TEXT, ids_and_texts, map_batches
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.words import binaries, offsets_of, plain_words
@@ -46,7 +48,8 @@ class Evidence:
     A passage is a candidate at ``min_cosine``. The overlap is the share of the item's words
     that stand near it in the same order; it must reach ``copy_overlap``, or else
     ``paraphrase_overlap`` with the answer quoted. An item without an answer is taken to end in
-    one of ``answer_words`` words. Fewer than ``min_words`` common words prove nothing.
+    one of ``answer_words`` words. Fewer than ``min_words`` common words prove nothing, unless
+    they quote a whole item of several words. A quotation counts whatever its cosine.
     """
 
     min_cosine: float = 0.55
@@ -122,6 +125,15 @@ def _directions(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
 
 
+def _quoting_passages(docs: Texts, phrases: Phrases) -> dict[tuple[int, int], set[int]]:
+    """By document and first word, the passages in which quotations begin, with their items."""
+    quoted: dict[tuple[int, int], set[int]] = {}
+    latest = np.maximum(np.diff(docs.offsets) - PASSAGE_WORDS + _STEP - 1, 0).tolist()
+    for doc, word, item in phrases.find(docs):
+        quoted.setdefault((doc, min(word, latest[doc]) // _STEP * _STEP), set()).add(item)
+    return quoted
+
+
 class _Items:
     """One block of the benchmark, and the search for it in batches of documents."""
 
@@ -147,22 +159,40 @@ class _Items:
     ) -> Iterator[pa.RecordBatch]:
         owners, _, passages = map(np.concatenate, zip(*self.texts.passages(_STEP)))
         targets = _directions(passages, term_vectors).T
+        phrases = Phrases(self._quotations(), self.texts.blank)
+        firsts = np.searchsorted(owners, np.arange(len(self._ids) + 1))
         for batch in batches:
             docs, best = Texts.read(batch["terms"], self.texts.blank), {}
+            quoted = _quoting_passages(docs, phrases)
+            quoting = np.unique([doc for doc, _ in quoted])
             for texts, starts, terms in docs.passages(_STEP):
                 cosines = _directions(terms, term_vectors) @ targets
                 close = np.flatnonzero(cosines >= self._evidence.min_cosine)
                 passage, target = np.divmod(close, len(owners))
                 fields = texts[passage], owners[target], starts[passage], cosines.flat[close]
-                for doc, item, start, cosine in zip(*(field.tolist() for field in fields)):
-                    if proof := self._confirm(item, docs[doc], start):
+                found = [(*each, False) for each in zip(*(field.tolist() for field in fields))]
+                for at in np.flatnonzero(np.isin(texts, quoting)):
+                    doc, start = int(texts[at]), int(starts[at])
+                    for item in quoted.get((doc, start), ()):
+                        cosine = float(cosines[at, firsts[item] : firsts[item + 1]].max())
+                        found.append((doc, item, start, cosine, True))
+                for doc, item, start, cosine, exact in found:
+                    if proof := self._confirm(item, docs[doc], start, exact):
                         match = (*proof, min(cosine, 1.0), start)
                         best[doc, item] = max(match, best.get((doc, item), ()))
             doc_ids = batch["doc_id"].to_pylist()
             rows = [(doc_ids[doc], self._ids[item], *match) for (doc, item), match in best.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MATCH)))
 
-    def _confirm(self, item: int, doc: np.ndarray, start: int) -> tuple[float, bool] | None:
+    def _quotations(self) -> Iterator[tuple[int, list[int]]]:
+        """Each item with the sequences of terms that prove it to be quoted."""
+        for item in range(len(self._ids)):
+            if len(terms := self.texts[item].tolist()) > 1:
+                yield item, terms
+
+    def _confirm(
+        self, item: int, doc: np.ndarray, start: int, quoted: bool
+    ) -> tuple[float, bool] | None:
         """The overlap of an item with the words around a passage, and whether they answer it."""
         wanted, evidence = self.texts[item], self._evidence
         given = self._answers[item]
@@ -170,8 +200,9 @@ class _Items:
         around = doc[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
         common = common_subsequence(self._places[item], len(wanted), around)
         overlap = common / max(len(wanted), 1)
-        if common < evidence.min_words or overlap < evidence.paraphrase_overlap:
+        if not quoted and (common < evidence.min_words or overlap < evidence.paraphrase_overlap):
             return None
         answer = (given if len(given) else wanted[-evidence.answer_words :]).tolist()
         answered = any(around[at : at + len(answer)] == answer for at in range(len(around)))
-        return (overlap, answered) if answered or overlap >= evidence.copy_overlap else None
+        proven = quoted or answered or overlap >= evidence.copy_overlap
+        return (overlap, answered) if proven else None

@@ -46,6 +46,16 @@ def test_every_item_is_found_wherever_it_stands_and_nothing_else(tight):
     assert rows_of(found.select("doc_id", "item_id", "overlap")) == [(n, n, 1) for n in range(300)]
 
 
+def test_copies_of_short_items_are_found_in_a_full_block(spark):
+    items = [f"q{n} {prose(f'short {n}', 1 + n % 13)}" for n in range(260)]
+    texts = [f"{prose(n, n % 50)} {item} {prose(-n, n % 37)}" for n, item in enumerate(items)]
+    items += [prose(f"filler {n}", 50) for n in range(700)]
+    assert 225_000 < sum(len(item) + 8 for item in items) < 250_000
+    docs = table(spark, DOCS, enumerate(texts + items[0].split())).coalesce(1)
+    found = find_benchmark_items(docs, table(spark, "item_id long, text string", enumerate(items)))
+    assert rows_of(found.select("doc_id", "item_id", "overlap")) == [(n, n, 1) for n in range(260)]
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     question, answer = prose("question", 40).split(), "forty two"
     reworded = " ".join("other" if n % 5 < 2 else word for n, word in enumerate(question))
