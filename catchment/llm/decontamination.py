@@ -49,7 +49,8 @@ class Evidence:
     that stand near it in the same order; it must reach ``copy_overlap``, or else
     ``paraphrase_overlap`` with the answer quoted. An item without an answer is taken to end in
     one of ``answer_words`` words. Fewer than ``min_words`` common words prove nothing, unless
-    they quote a whole item of several words. A quotation counts whatever its cosine.
+    they quote a whole item of several words. Any ``run_words`` consecutive words of an item are
+    a quotation too, and a quotation counts whatever its cosine and overlap.
     """
 
     min_cosine: float = 0.55
@@ -57,6 +58,7 @@ class Evidence:
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
     min_words: int = 6
+    run_words: int = 13
 
 
 def find_benchmark_items(
@@ -188,7 +190,8 @@ class _Items:
         """Each item with the sequences of terms that prove it to be quoted."""
         for item in range(len(self._ids)):
             if len(terms := self.texts[item].tolist()) > 1:
-                yield item, terms
+                run = min(len(terms), self._evidence.run_words)
+                yield from ((item, terms[at : at + run]) for at in range(len(terms) - run + 1))
 
     def _confirm(
         self, item: int, doc: np.ndarray, start: int, quoted: bool

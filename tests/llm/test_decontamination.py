@@ -56,6 +56,17 @@ def test_copies_of_short_items_are_found_in_a_full_block(spark):
     assert rows_of(found.select("doc_id", "item_id", "overlap")) == [(n, n, 1) for n in range(260)]
 
 
+def test_a_long_excerpt_counts_however_long_its_item(spark):
+    item, sizes = [f"w{n}" for n in range(200)], [12, 13, 60, 120] * 20
+    excerpts = (" ".join(item[n : n + size]) for n, size in enumerate(sizes))
+    texts = [f"{prose(n, n)} {excerpt} {prose(-n, n % 7)}" for n, excerpt in enumerate(excerpts)]
+    benchmark = table(spark, ITEMS, [(1, " ".join(item), None)])
+    found = find_benchmark_items(documents(spark, texts), benchmark)
+    assert rows_of(found.select("doc_id", "overlap")) == [
+        (n, size / 200) for n, size in enumerate(sizes) if size >= 13
+    ]
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     question, answer = prose("question", 40).split(), "forty two"
     reworded = " ".join("other" if n % 5 < 2 else word for n, word in enumerate(question))
