@@ -13,11 +13,14 @@ from catchment.llm.embeddings import near_duplicate_vectors
 from catchment.llm.katz import KatzModel
 from catchment.llm.language import fit_dictionaries, identify_languages
 from catchment.llm.lines import drop_boilerplate
+from catchment.llm.negatives import mine_hard_negatives
 from catchment.llm.quality import judge_quality
 from catchment.llm.scratch import save_step
+from catchment.llm.search import rank_documents
 from catchment.llm.sharding import assign_shards
 from catchment.llm.simhash import near_duplicates
 from catchment.llm.substrings import drop_repeats
+from catchment.llm.suffixes import drop_repeated_bytes
 from catchment.llm.vocabulary import Vocabulary
 from catchment.llm.words import SPACE
 from catchment.sources.tables import Tables
@@ -50,6 +53,37 @@ FROM pages LEFT JOIN judged USING (doc_id)
 GROUP BY ALL
 """
 
+# What search_for_benchmark_items returns with its default settings, in DuckDB's SQL.
+BEST_DOCUMENTS_SQL = r"""
+WITH
+texts AS (
+    SELECT false AS asks, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+),
+counts AS (
+    SELECT asks, id, term, count(*) AS tf FROM (
+        SELECT asks, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts)
+    GROUP BY ALL
+),
+postings AS (
+    SELECT id AS doc_id, term, tf, count(DISTINCT id) OVER () AS docs,
+        floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+        10 + 90 * sum(tf) OVER (PARTITION BY id) * docs // sum(tf) OVER () AS m
+    FROM counts WHERE NOT asks
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM postings JOIN (SELECT id AS item_id, term FROM counts WHERE asks) USING (term)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
 
 class Corpus(Tables):
     """The tables of a corpus folder."""
@@ -189,3 +223,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     judged = judge_quality(corpus.documents(), corpus.read("labels"))
     return judged.select("doc_id", "keep", "quality_score", "toxic_score")
+
+
+def search_for_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, and list each item's best."""
+    corpus = Corpus(spark, data_dir)
+    return rank_documents(corpus.documents(), corpus.read_as_stored("benchmark"), k)
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine positives and hard negatives for the vectors whose id is a multiple of a number."""
+    vectors = Corpus(spark, data_dir).read_as_stored("embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0)
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
+    """Cut all long byte strings that occur twice, and report each document's loss and the rest."""
+    cleaned = drop_repeated_bytes(Corpus(spark, data_dir).documents(), length)
+    return cleaned.selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )

@@ -113,3 +113,65 @@ class Katz:
 
     def score(self, text) -> float:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
+
+
+def without_repeated_bytes(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
+    """Each text's removed runs and kept bytes, by counting every window."""
+    texts = [(text or "").encode() for text in texts]
+    starts = [range(len(text) - length + 1) for text in texts]
+    seen = Counter(text[at : at + length] for text, some in zip(texts, starts) for at in some)
+    results = []
+    for text, some in zip(texts, starts):
+        gone = bytearray(len(text))
+        for at in (at for at in some if seen[text[at : at + length]] > 1):
+            gone[at : at + length] = b"x" * length
+        runs = [run.span() for run in re.finditer(b"x+", gone)]
+        results.append((runs, bytes(byte for byte, cut in zip(text, gone) if not cut)))
+    return results
+
+
+def best_documents(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """(item, rank, document, score), by scoring every (id, text) for every (id, text) query."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").translate(_LOWER)))
+
+    counted = [(doc, counts) for doc, text in docs if (counts := terms(text))]
+    n, total = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    weight = {t: math.floor(1000 * math.log((2 * n + 2) / (2 * f + 1))) for t, f in holders.items()}
+    counted = [(doc, counts, 10 + 90 * counts.total() * n // total) for doc, counts in counted]
+    asked, best = defaultdict(set), []
+    for item, text in queries:
+        asked[item] |= terms(text).keys()
+    for item, wanted in asked.items():
+        scores = [
+            (sum(weight[t] * (10**9 * tf[t] // (1000 * tf[t] + 8 * m)) for t in wanted if tf[t]), doc)
+            for doc, tf, m in counted
+        ]
+        scores.sort(key=lambda entry: (-entry[0], entry[1] is None, entry[1] or 0))
+        best += [(item, rank, doc, score) for rank, (score, doc) in enumerate(scores[:k], 1) if score]
+    return best
+
+
+def hard_negatives(rows: list[tuple], anchors, k: int = 5, window=(80, 100)) -> list[tuple]:
+    """The triplets of (id, vector, label) rows, by scoring all of them for each anchor."""
+    usable = {
+        row: (label, [math.floor(256 * float(np.float32(x))) for x in vector])
+        for row, vector, label in rows
+        if None not in (row, vector, label)
+        and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    triplets = []
+    for anchor in usable.keys() & set(anchors):
+        label, vector = usable[anchor]
+        scores = {row: sum(a * b for a, b in zip(vector, other)) for row, (_, other) in usable.items()}
+        ranked = sorted(scores.keys() - {anchor}, key=lambda row: (-scores[row], row))
+        for positive in [row for row in ranked if usable[row][0] == label][:k]:
+            low, high = (percent * scores[positive] for percent in window)
+            hard = [r for r in ranked if usable[r][0] != label and low <= 100 * scores[r] <= high]
+            triplets += [
+                (anchor, positive, rank, negative, scores[positive], scores[negative])
+                for rank, negative in enumerate(hard[:k], 1)
+            ]
+    return sorted(triplets)

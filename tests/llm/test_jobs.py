@@ -163,6 +163,30 @@ def test_toxic_texts_are_found_in_every_language(spark, tmp_path, scale, given):
     assert flagged[0].max() < 0.03
 
 
+def test_search_for_benchmark_items(spark, data_dir):
+    tables = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        tables.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    expected = tables.sql(jobs.BEST_DOCUMENTS_SQL).to_arrow_table()
+    assert_same_table(jobs.search_for_benchmark_items(spark, data_dir).toArrow(), expected)
+
+
+def test_hard_negative_triplets(spark, data_dir):
+    rows = duckdb.read_parquet(f"{data_dir}/embeddings.parquet")
+    rows = rows.select("vec_id, embedding, label").fetchall()
+    expected = brute.hard_negatives(rows, [row[0] for row in rows if row[0] % 20 == 0])
+    assert expected and rows_of(jobs.hard_negative_triplets(spark, data_dir, 20)) == expected
+
+
+def test_remove_repeated_bytes(spark, data_dir, corpus):
+    sizes = [len(text.encode()) for text in corpus.text]
+    cleaned = brute.without_repeated_bytes(corpus.text.tolist(), 400)
+    assert rows_of(jobs.remove_repeated_bytes(spark, data_dir)) == [
+        (doc, size, size - len(kept), len(runs), digest(kept))
+        for doc, size, (runs, kept) in zip(corpus.index, sizes, cleaned)
+    ]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, corpus, tmp_path):
     encoded = frame(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
     good, cleaned, unique, safe = (
