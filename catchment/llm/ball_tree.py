@@ -91,7 +91,8 @@ class BallTree:
         self._terms, self.leaves_scored = terms, 0
         self.leaf_count = 1 << ((rows.count - 1) // LEAF_ROWS).bit_length()
         self._squared_radius = np.zeros(2 * self.leaf_count, np.int64)
-        rows, ball, runs = rows.take(rows.term.argsort(kind="stable")), np.full(rows.count, _ROOT), []
+        rows = rows.take(rows.term.argsort(kind="stable"))
+        ball, runs = np.full(rows.count, _ROOT), []
         while True:
             level = _Level(rows, ball)
             np.maximum.at(self._squared_radius, ball, level.from_centroid)
@@ -128,8 +129,9 @@ class BallTree:
         while len(query):
             at_leaf = ball >= self.leaf_count
             asking, leaf = query[at_leaf], ball[at_leaf]
-            leaders.offer(asking, self._scores(leaf, *shared_runs(asking, leaf)), self._members[leaf])
-            asking, child = np.repeat(query[~at_leaf], 2), (2 * ball[~at_leaf, None] + [0, 1]).ravel()
+            scores = self._scores(leaf, *shared_runs(asking, leaf))
+            leaders.offer(asking, scores, self._members[leaf])
+            asking, child = query[~at_leaf].repeat(2), (2 * ball[~at_leaf, None] + [0, 1]).ravel()
             queues.push(asking, child, self._bounds(child, *shared_runs(asking, child)))
             query, ball = queues.pop(leaders.floors)
         return leaders.found()

@@ -231,7 +231,9 @@ def search_for_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10)
     return rank_documents(corpus.documents(), corpus.read_as_stored("benchmark"), k)
 
 
-def hard_negative_triplets(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+def hard_negative_triplets(
+    spark: SparkSession, data_dir: str, anchor_every: int = 100
+) -> DataFrame:
     """Mine positives and hard negatives for the vectors whose id is a multiple of a number."""
     vectors = Corpus(spark, data_dir).read_as_stored("embeddings")
     return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0)

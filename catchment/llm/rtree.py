@@ -113,6 +113,7 @@ class RTree:
         seen = (self._labels[rows] == probes.labels[probe, None]) == probes.same_label
         scores[~seen | (rows == _VACANT) | (rows == probes.own_row[probe, None])] = NO_SCORE
         windows = probes.highs.shape[1]
-        fitting = np.where(scores[:, None] <= probes.highs[probe, :, None], scores[:, None], NO_SCORE)
+        scores = scores[:, None]
+        fitting = np.where(scores <= probes.highs[probe, :, None], scores, NO_SCORE)
         search = (probe[:, None] * windows + np.arange(windows)).ravel()
         leaders.offer(search, fitting.reshape(-1, NODE_ENTRIES), np.repeat(rows, windows, axis=0))

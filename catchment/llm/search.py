@@ -38,6 +38,7 @@ SHARDS_PER_SCOUT = 12
 # A term is a run of anything but ASCII controls, spaces and punctuation.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+_MEETING = ("shard", "block")
 _POSTINGS = "shard bigint, term string, places array<int>, counts array<int>, doc_ids array<bigint>"
 
 
@@ -109,7 +110,7 @@ class LexicalIndex:
         def hits(which: str, floored: DataFrame) -> DataFrame:
             visiting = shards.where(which).select("shard", "block").join(if_small(floored), "block")
             left, right = (
-                side.toDF(*side.columns).repartition(tasks, "shard", "block").groupBy("shard", "block")
+                side.toDF(*side.columns).repartition(tasks, *_MEETING).groupBy(*_MEETING)
                 for side in (postings.where(which), visiting)
             )
             return left.cogroup(right).applyInArrow(lambda held, asked: kernel(held, asked), schema)
@@ -119,7 +120,8 @@ class LexicalIndex:
             return save_step(ranked.select("item_id", "rank", "doc_id", "score"))
 
         unfloored = weighted.selectExpr("*", "1L AS floor")
-        if self.shard_count < SHARDS_PER_SCOUT * queries.sparkSession.sparkContext.defaultParallelism:
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        if self.shard_count < SHARDS_PER_SCOUT * cores:
             return best(hits("true", unfloored))
         is_scout = f"pmod(xxhash64(shard), {SHARDS_PER_SCOUT}) = 0"
         scouted = best(hits(is_scout, unfloored))

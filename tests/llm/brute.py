@@ -136,6 +136,9 @@ def best_documents(docs: list[tuple], queries: list[tuple], k: int) -> list[tupl
     def terms(text: str | None) -> Counter:
         return Counter(re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").translate(_LOWER)))
 
+    def impact(count: int, length: int) -> int:
+        return 10**9 * count // (1000 * count + 8 * length)
+
     counted = [(doc, counts) for doc, text in docs if (counts := terms(text))]
     n, total = len(counted), sum(counts.total() for _, counts in counted)
     holders = Counter(term for _, counts in counted for term in counts)
@@ -146,11 +149,11 @@ def best_documents(docs: list[tuple], queries: list[tuple], k: int) -> list[tupl
         asked[item] |= terms(text).keys()
     for item, wanted in asked.items():
         scores = [
-            (sum(weight[t] * (10**9 * tf[t] // (1000 * tf[t] + 8 * m)) for t in wanted if tf[t]), doc)
+            (sum(weight[t] * impact(tf[t], m) for t in wanted & tf.keys()), doc)
             for doc, tf, m in counted
         ]
         scores.sort(key=lambda entry: (-entry[0], entry[1] is None, entry[1] or 0))
-        best += [(item, rank, doc, score) for rank, (score, doc) in enumerate(scores[:k], 1) if score]
+        best += [(item, n, doc, score) for n, (score, doc) in enumerate(scores[:k], 1) if score]
     return best
 
 
@@ -165,7 +168,7 @@ def hard_negatives(rows: list[tuple], anchors, k: int = 5, window=(80, 100)) ->
     triplets = []
     for anchor in usable.keys() & set(anchors):
         label, vector = usable[anchor]
-        scores = {row: sum(a * b for a, b in zip(vector, other)) for row, (_, other) in usable.items()}
+        scores = {row: sum(map(math.prod, zip(vector, own))) for row, (_, own) in usable.items()}
         ranked = sorted(scores.keys() - {anchor}, key=lambda row: (-scores[row], row))
         for positive in [row for row in ranked if usable[row][0] == label][:k]:
             low, high = (percent * scores[positive] for percent in window)

@@ -54,7 +54,8 @@ def test_many_shards_and_blocks_with_a_crowd_of_equal_rows(tight):
     vectors, labels = random.integers(-6, 7, (1_500, 5)) / 8, random.integers(0, 4, 1_500)
     vectors[::3], labels[::3] = 0.5, 1
     rows = list(zip(random.permutation(1_500).tolist(), vectors.tolist(), labels.tolist()))
-    found = mine_hard_negatives(table(tight, VECTORS, rows), F.expr("vec_id % 6 = 0"), 3, 3, (70, 95))
+    is_anchor = F.expr("vec_id % 6 = 0")
+    found = mine_hard_negatives(table(tight, VECTORS, rows), is_anchor, 3, 3, (70, 95))
     assert rows_of(found) == brute.hard_negatives(rows, range(0, 1_500, 6), 3, (70, 95))
 
 

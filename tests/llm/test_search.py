@@ -49,7 +49,8 @@ def test_pruning_loses_no_row_and_no_tie(seed, count, k, largest):
 def test_most_leaves_of_other_topics_are_never_scored():
     random = np.random.default_rng(0)
     on_topic = np.arange(2_000)[:, None] % 20 == np.arange(400) % 20
-    rows = random.integers(1, 10**6, on_topic.shape) * on_topic * (random.random(on_topic.shape) < 0.6)
+    used = on_topic & (random.random(on_topic.shape) < 0.6)
+    rows = random.integers(1, 10**6, used.shape) * used
     queries, floors = rows[:50] // 10**4, np.ones(50, int)
     tree = BallTree(sparse(rows), 400)
     found = tree.search(sparse(queries), floors, 5)

@@ -23,7 +23,9 @@ def outcomes(cleaned) -> list[tuple]:
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=30), st.integers(1, 12), st.integers(1, 300))
+@given(
+    st.lists(st.integers(1, 3), min_size=1, max_size=30), st.integers(1, 12), st.integers(1, 300)
+)
 def test_induced_order_and_common_prefixes_equal_plain_sorting(unit, times, last):
     symbols = [*unit * times, last, 0]
     text = np.array(symbols, np.uint16)
@@ -39,8 +41,9 @@ def test_induced_order_and_common_prefixes_equal_plain_sorting(unit, times, last
 def test_only_strings_of_the_full_length_inside_one_text_count(spark):
     long, short, halves = (prose(seed, 200)[:size] for seed, size in enumerate((400, 399, 400)))
     twice = prose("twice", 90)
-    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", halves[:200], halves[200:], halves]
-    texts += [f"{twice}|{prose('between', 50)}|{twice}", "y" * 401, "z" * 400, f"é{long}", f"©{long}"]
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", halves[:200], halves[200:]]
+    texts += [halves, f"{twice}|{prose('between', 50)}|{twice}", "y" * 401, "z" * 400]
+    texts += [f"é{long}", f"©{long}"]
     found = outcomes(drop_repeated_bytes(table(spark, DOCS, enumerate(texts)).coalesce(1)))
     assert found == brute.without_repeated_bytes(texts, 400)
     assert [len(runs) for runs, _ in found] == [1, 1, 0, 0, 0, 0, 0, 2, 1, 0, 1, 1]
