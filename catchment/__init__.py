@@ -4,4 +4,4 @@
 ``sources`` reads and writes tables, and ``plans`` and ``streaming`` hold the runnable jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

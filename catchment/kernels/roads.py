@@ -1,12 +1,8 @@
-"""Graph steps inside one tile of a road network.
+"""The steps of a road search, each inside one tile or one region of tiles.
 
-A label says that ``node`` is ``time_s`` and ``length_m`` from ``dest``, by way of the neighbour
-``via``. A label is an offer until its tile has spread it; ``sender`` is the tile that offered it.
-Once spread, its sender is minus the number of the pass that saved it. Passes after the first save
-only the nodes that they change, and a node's labels are those of the last pass that saved it.
-
-Between passes, a tile's roads travel as one row of arrays and its labels as a few such rows,
-which Spark moves far faster than a row for each.
+A tile's roads and shortcuts travel as one row of arrays, and labels as a few such rows of *mail*,
+which Spark moves far faster than a row for each. Mail with a ``tile`` is given to that tile, and
+is known to its ``region`` if it has one. Mail without a tile is on offer to its region.
 """
 
 from __future__ import annotations
@@ -18,225 +14,170 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from catchment.kernels.arrays import expand_ranges, list_array, matrix, rank_in_run, run_starts
+from catchment.kernels.arrays import expand_ranges, list_array, matrix, rank_in_run
+from catchment.kernels.paths import (
+    DEST,
+    LABEL_FIELDS,
+    NO_LABELS,
+    NODE,
+    TIME,
+    VIA,
+    Graph,
+    shortcuts,
+    spread,
+)
 
-SETTLED = -1
-LABEL_FIELDS = ("node", "dest", "time_s", "length_m", "via")
-NODE, DEST, TIME, LENGTH, VIA, SENDER = range(len(LABEL_FIELDS) + 1)
 LABELS_PER_ROW = 16_384
-_UNLIMITED = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Spread:
-    """Each node keeps its ``k`` fastest destinations, or all those within ``limit_s``.
+    """Each node keeps its ``k`` fastest destinations, or else all that are within any ``limit_s``.
 
-    Routes lead to the destinations, or away from them if ``outbound``.
+    Routes lead to the destinations, or away from them if ``outbound``. With a ``horizon_s``, they
+    are followed no further than that from one tile to another, so slower ones are in doubt.
     """
 
     k: int | None = None
     limit_s: int | None = None
     outbound: bool = False
+    horizon_s: int | None = None
 
 
-def pack_roads(key: tuple, parts: pa.Table, own_nodes: pa.Table) -> pa.Table:
-    """A tile's roads as one row. Edge ends and shared nodes are positions in ``nodes``."""
-    shares, edges = parts.filter(parts["peer"].is_valid()), parts.filter(parts["peer"].is_null())
-    ids = [
-        *matrix(edges, ("src", "dst")),
-        shares["src"].to_numpy(),
-        own_nodes["node_id"].to_numpy(),
-    ]
-    nodes = np.unique(np.concatenate(ids))
-    src, dst, shared, own = (np.searchsorted(nodes, some).astype(np.int32) for some in ids)
-    position, (home, border) = np.zeros((2, len(nodes))), np.zeros((2, len(nodes)), bool)
-    position[:, own], home[own] = matrix(own_nodes, ("lon", "lat")), True
-    border[np.concatenate([shared, src[~home[dst]], dst[~home[src]]])] = True
-    arrays = dict(nodes=nodes, lon=position[0], lat=position[1], home=home, border=border)
-    arrays |= dict(src=src, dst=dst, shared=shared, peer=shares["peer"].to_numpy())
-    arrays |= {cost: edges[cost].to_numpy() for cost in ("time_s", "length_m")}
-    packed = {name: list_array([len(values)], pa.array(values)) for name, values in arrays.items()}
-    return pa.table({"tile": pa.repeat(key[0], 1), **packed})
-
-
-def _unpack_roads(roads: pa.Table) -> SimpleNamespace:
-    arrays = (field.name for field in roads.schema if pa.types.is_list(field.type))
-    return SimpleNamespace(**{name: pc.list_flatten(roads[name]).to_numpy() for name in arrays})
-
-
-def _unpack_labels(labels: pa.Table) -> np.ndarray:
-    """One row of numbers for each label, whether they come packed or one by one."""
-    if pa.types.is_list(labels["node"].type):
-        sender = labels["sender"].take(pc.list_parent_indices(labels["node"]))
-        labels = pa.table({name: pc.list_flatten(labels[name]) for name in LABEL_FIELDS})
-        labels = labels.append_column("sender", sender)
-    return matrix(labels, [*LABEL_FIELDS, "sender"]).T.astype(np.int64, order="C")
-
-
-def _pack_labels(rows: np.ndarray, tile: int, sender: int, home: bool) -> pa.Table:
-    lengths = np.diff([*range(0, len(rows), LABELS_PER_ROW), len(rows)])
-    fields = {
-        name: list_array(lengths, pa.array(rows[:, i])) for i, name in enumerate(LABEL_FIELDS)
-    }
-    header = {"tile": np.int32(tile), "sender": np.int32(sender), "home": home}
-    return pa.table({name: np.full(len(lengths), value) for name, value in header.items()} | fields)
-
-
-def _current(rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Which labels are offers, or from the last pass that saved their numbered ``node``."""
-    latest = np.zeros(node.max(initial=0) + 1, np.int64)
-    np.minimum.at(latest, node, rows[:, SENDER])
-    return (rows[:, SENDER] >= 0) | (rows[:, SENDER] == latest[node])
-
-
-def final_labels(key: tuple, labels: pa.Table) -> pa.Table:
-    """Merge what the passes saved of one tile."""
-    rows = _unpack_labels(labels)
-    rows = rows[_current(rows, np.unique(rows[:, NODE], return_inverse=True)[1])]
-    return _pack_labels(rows, key[0].as_py(), SETTLED, True)
-
-
-def wanted_labels(labels: pa.Table, pairs: pa.Table) -> pa.Table:
-    """One row for each of a tile's labels whose ``node`` and ``dest`` are among the pairs."""
-    unpacked = pa.table(dict(zip(LABEL_FIELDS, _unpack_labels(labels).T)))
-    return unpacked.join(pairs, ["node", "dest"], join_type="left semi", use_threads=False)
-
-
-def spread_in_tile(
-    tile: int, roads: pa.Table, labels: pa.Table, rule: Spread, number: int = 1
-) -> pa.Table:
-    """Spread a tile's offers, in the pass of this ``number``, until nothing improves.
-
-    Returns the labels to save, and offers to the tiles that await news of an improved node.
+def pack_tile(key: tuple, parts: pa.Table, own_nodes: pa.Table) -> pa.Table:
+    """One row with a tile's ``roads`` and its part of the ``overlay``.
+
+    ``parts`` holds the tile's edges, and a row for each node that it shares with a ``peer``. The
+    ends of roads are positions in ``nodes``, and those of shortcuts are node ids.
     """
-    roads, rows = _unpack_roads(roads), _unpack_labels(labels)
-    # A node in the margin may have none of its roads here.
-    rows = rows[np.isin(rows[:, NODE], roads.nodes)]
-    dests, rows[:, DEST] = np.unique(rows[:, DEST], return_inverse=True)
-    rows[:, NODE] = np.searchsorted(roads.nodes, rows[:, NODE])
-    rows = rows[_current(rows, rows[:, NODE])]
-    rows[:, SENDER] = np.maximum(rows[:, SENDER], SETTLED)
-    rows = _settle(tile, roads, rows, rule)
-    if number > 1:
-        rows = rows[np.isin(rows[:, NODE], rows[rows[:, SENDER] != SETTLED, NODE], kind="table")]
-
-    home, fresh = roads.home[rows[:, NODE]], np.flatnonzero(rows[:, SENDER] != SETTLED)
-    spans = np.searchsorted(rows[fresh, NODE], [roads.shared, roads.shared + 1])
-    share, position = expand_ranges(*spans)
-    rows[:, NODE], rows[:, DEST] = roads.nodes[rows[:, NODE]], dests[rows[:, DEST]]
-    offers, peers = rows[fresh[position]], roads.peer[share]
-
-    packed = [_pack_labels(rows[home == own], tile, -number, own) for own in (True, False)]
-    for peer in np.unique(peers):
-        news = offers[(peers == peer) & (offers[:, SENDER] != peer)]
-        packed.append(_pack_labels(news, peer, tile, False))
-    return pa.concat_tables(packed).combine_chunks()
-
-
-class _BestLabels:
-    """The best label so far for each node and destination."""
-
-    def __init__(self, rows: np.ndarray, dest_count: int):
-        self._rows, self._dest_count = rows, dest_count
-        keys = rows[:, NODE] * dest_count + rows[:, DEST]
-        self._slots = np.argsort(keys, kind="stable")
-        self._keys = np.append(keys[self._slots], _UNLIMITED)
-
-    def offer(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take labels in node and destination order; return the new ones and the improved ones."""
-        key = batch[:, NODE] * self._dest_count + batch[:, DEST]
-        at = np.searchsorted(self._keys, key)
-        new = self._keys[at] != key
-        seen, slot = batch[~new], self._slots[at[~new]]
-        better = _precedes(seen, self._rows[slot])
-        self._rows[slot[better]] = seen[better]
-
-        used, needed = len(self._slots), len(self._slots) + new.sum()
-        if needed > len(self._rows):
-            self._rows = np.pad(self._rows, ((0, needed), (0, 0)))
-        self._rows[used:needed] = batch[new]
-        if needed > used:
-            self._keys = np.insert(self._keys, at[new], key[new])
-            self._slots = np.insert(self._slots, at[new], np.arange(used, needed))
-        return batch[new], seen[better]
-
-    def in_order(self) -> np.ndarray:
-        return self._rows.take(self._slots, 0)
-
-
-def _settle(tile: int, roads: SimpleNamespace, rows: np.ndarray, rule: Spread) -> np.ndarray:
-    """Take offers in bands of rising time, and pass each improvement on along the node's edges."""
-    tail, head = (roads.src, roads.dst) if rule.outbound else (roads.dst, roads.src)
-    by_tail = np.argsort(tail)
-    head, time, length = head[by_tail], roads.time_s[by_tail], roads.length_m[by_tail]
-    first_edge = np.searchsorted(tail[by_tail], np.arange(len(roads.nodes) + 1))
-    band = int(np.median(time)) if len(time) else 0
-    dest_count = rows[:, DEST].max(initial=0) + 1
-
-    # No label slower than a node's cutoff can be one that the node keeps.
-    cutoff = np.full(len(roads.nodes), _UNLIMITED if rule.limit_s is None else rule.limit_s)
-
-    def tighten(arrived: np.ndarray, count: np.ndarray, slowest: np.ndarray) -> None:
-        if rule.k:
-            node = arrived[:, NODE]
-            np.add.at(count, node, 1)
-            np.maximum.at(slowest, node, arrived[:, TIME])
-            full = node[count[node] >= rule.k]
-            cutoff[full] = np.minimum(cutoff[full], slowest[full])
-
-    settled, pending = rows[rows[:, SENDER] == SETTLED], rows[rows[:, SENDER] != SETTLED]
-    tighten(settled, *np.zeros((2, len(cutoff)), np.int64))
-    best, arrivals = _BestLabels(settled, dest_count), np.zeros((2, len(cutoff)), np.int64)
-
-    while len(pending):
-        due = pending[:, TIME] <= pending[:, TIME].min() + band
-        batch, pending = pending[due], pending[~due]
-        batch = _best_per_destination(batch[batch[:, TIME] <= cutoff[batch[:, NODE]]], dest_count)
-        new, improved = best.offer(_fastest_per_node(batch, rule.k))
-        tighten(new, *arrivals)
-
-        batch = np.concatenate([new, improved])
-        label, edge = expand_ranges(first_edge[batch[:, NODE]], first_edge[batch[:, NODE] + 1])
-        useful = batch[label, TIME] + time[edge] <= cutoff[head[edge]]
-        onward, edge = batch.take(label[useful], 0), edge[useful]
-        onward[:, VIA] = roads.nodes[onward[:, NODE]]
-        onward[:, NODE], onward[:, SENDER] = head[edge], tile
-        onward[:, TIME] += time[edge]
-        onward[:, LENGTH] += length[edge]
-        pending = np.concatenate([pending, onward])
-    return _fastest_per_node(best.in_order(), rule.k)
-
-
-def _best_per_destination(rows: np.ndarray, dest_count: int) -> np.ndarray:
-    key = rows[:, NODE] * dest_count + rows[:, DEST]
-    order = np.lexsort((rows[:, VIA], rows[:, LENGTH], rows[:, TIME], key))
-    return rows[order[run_starts(key[order])]]
-
-
-def _fastest_per_node(rows: np.ndarray, k: int | None) -> np.ndarray:
-    """Of rows in node and destination order, each node's k fastest, still in that order."""
-    if not k:
-        return rows
-    crowded = np.flatnonzero(np.bincount(rows[:, NODE])[rows[:, NODE]] > k)
-    by_time = crowded[np.lexsort((rows[crowded, TIME], rows[crowded, NODE]))]
-    return np.delete(rows, by_time[rank_in_run(rows[crowded, NODE]) >= k], axis=0)
-
-
-def _precedes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether a is faster, or as fast and shorter, or equal but by way of a lower node."""
-    earlier = a[:, VIA] < b[:, VIA]
-    for field in (LENGTH, TIME):
-        earlier = np.where(a[:, field] == b[:, field], earlier, a[:, field] < b[:, field])
-    return earlier
-
-
-def trace_in_tile(roads: pa.Table, labels: pa.Table) -> pa.Table:
-    """Follow ``via`` from every start and border label until it arrives or leaves the tile.
-
-    The rows of ``labels`` that have a ``start`` name the nodes whose routes are wanted. Each leg
-    lists the nodes passed, and ``onward`` is the next tile's first node, or null.
+    shares, edges = parts.filter(parts["peer"].is_valid()), parts.filter(parts["peer"].is_null())
+    shared, own = shares["src"].to_numpy(), own_nodes["node_id"].to_numpy()
+    ends = matrix(edges, ("src", "dst"))
+    nodes = np.unique(np.concatenate([*ends, own]))
+    src, dst = np.searchsorted(nodes, ends).astype(np.int32)
+    lon, lat = position = np.zeros((2, len(nodes)))
+    position[:, np.searchsorted(nodes, own)] = matrix(own_nodes, ("lon", "lat"))
+    roads = dict(nodes=nodes, src=src, dst=dst)
+    roads |= {cost: edges[cost].to_numpy() for cost in ("time_s", "length_m")}
+    home, border = np.isin(nodes, own), np.isin(nodes, shared)
+
+    overlay = dict(zip(("src", "dst", *LABEL_FIELDS[TIME:]), shortcuts(Graph(**roads), border).T))
+    return pa.table(
+        {
+            "tile": pa.repeat(key[0], 1),
+            "roads": _one_row(roads | dict(lon=lon, lat=lat, home=home, border=border)),
+            "overlay": _one_row(overlay | dict(shared=shared, peer=shares["peer"].to_numpy())),
+        }
+    )
+
+
+def _one_row(arrays: dict[str, np.ndarray]) -> pa.StructArray:
+    lists = [list_array([len(values)], pa.array(values)) for values in arrays.values()]
+    return pa.StructArray.from_arrays(lists, list(arrays))
+
+
+def _arrays(packed: pa.Table) -> SimpleNamespace:
+    names = (field.name for field in packed.schema if pa.types.is_list(field.type))
+    return SimpleNamespace(**{name: pc.list_flatten(packed[name]).to_numpy() for name in names})
+
+
+def _labels(mail: pa.Table) -> np.ndarray:
+    return np.column_stack([pc.list_flatten(mail[name]).to_numpy() for name in LABEL_FIELDS])
+
+
+def _mail(rows: np.ndarray, lane: pa.Scalar, region=None, tile=None) -> pa.Table:
+    """Pack labels for a tile, a region or both. Each may be one number, or one for each label."""
+    address = np.broadcast_to(region if tile is None else tile, len(rows))
+    order = np.argsort(address, kind="stable")
+    firsts = np.flatnonzero(rank_in_run(address[order]) % LABELS_PER_ROW == 0)
+    lengths, columns = np.diff(firsts, append=len(rows)), {}
+    for name, to in (("tile", tile), ("region", region), ("lane", lane.as_py())):
+        columns[name] = pa.array(np.broadcast_to(to, len(rows))[order[firsts]], pa.int32())
+    for name, values in zip(LABEL_FIELDS, rows.T):
+        columns[name] = list_array(lengths, pa.array(values[order]))
+    return pa.table(columns)
+
+
+def _within(rows: np.ndarray, limit_s: int | None) -> np.ndarray:
+    return rows if limit_s is None else rows[rows[:, TIME] <= limit_s]
+
+
+def _search_roads(
+    roads: SimpleNamespace, given: np.ndarray, wanted: np.ndarray, rule: Spread
+) -> np.ndarray:
+    if not len(given) or not wanted.any():
+        return NO_LABELS
+    costs = roads.time_s, roads.length_m
+    graph = Graph(roads.nodes, roads.src, roads.dst, *costs, outbound=rule.outbound)
+    return _within(spread(graph, given, wanted, rule.k, rule.limit_s), rule.limit_s)
+
+
+def climb_to_border(tile: pa.Table, mail: pa.Table, rule: Spread) -> pa.Table:
+    """Offer the region what a tile's own labels are worth at its border, and hand them back."""
+    roads, given, lane = _arrays(tile), _labels(mail), tile["lane"][0]
+    offers = _search_roads(roads, given, roads.border, rule)
+    kept = _mail(given, lane, tile=tile["tile"][0].as_py())
+    return pa.concat_tables([kept, _mail(offers, lane, tile["region"][0].as_py())]).combine_chunks()
+
+
+def cross_region(tiles: pa.Table, mail: pa.Table, rule: Spread, region_tiles: int) -> pa.Table:
+    """Spread offers over a region's shortcuts. News goes to all tiles and regions of its node."""
+    overlay, lane, region = _arrays(tiles), tiles["lane"][0], tiles["region"][0].as_py()
+    nodes = np.unique(overlay.shared)
+    ends = np.searchsorted(nodes, [overlay.src, overlay.dst])
+    graph = Graph(nodes, *ends, overlay.time_s, overlay.length_m, overlay.via, rule.outbound)
+    offers, known = (_labels(mail.filter(test(mail["tile"]))) for test in (pc.is_null, pc.is_valid))
+    limit_s = rule.horizon_s or rule.limit_s
+    news = spread(graph, offers, np.ones(len(nodes), bool), rule.k, limit_s, known)
+
+    def copies(rows: np.ndarray, node: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, ...]:
+        node, holder = np.unique([node, holder], axis=1)
+        spans = (np.searchsorted(node, rows[:, NODE], side) for side in ("left", "right"))
+        label, share = expand_ranges(*spans)
+        return rows[label], holder[share]
+
+    holders = tiles["tile"].take(pc.list_parent_indices(tiles["shared"])).to_numpy()
+    saved, tile = copies(_within(news, rule.limit_s), overlay.shared, holders)
+    peer = overlay.peer // region_tiles
+    abroad = peer != region
+    told, peer = copies(_within(news, limit_s), overlay.shared[abroad], peer[abroad])
+    both = [_mail(saved, lane, region, tile), _mail(told, lane, peer)]
+    return pa.concat_tables(both).combine_chunks()
+
+
+def _given_and_asked(mail: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """A row with a ``start`` asks about that node, and about one ``goal`` if it has one."""
+    return _labels(mail), mail.select(["start", "goal"]).filter(mail["start"].is_valid())
+
+
+def fill_tile(tile: pa.Table, mail: pa.Table, rule: Spread) -> pa.Table:
+    """One row for each label of a tile's own nodes, given those of its border."""
+    roads = _arrays(tile)
+    return pa.table(list(_search_roads(roads, _labels(mail), roads.home, rule).T), LABEL_FIELDS)
+
+
+def answer_in_tile(tile: pa.Table, mail: pa.Table, rule: Spread) -> pa.Table:
+    """Like ``fill_tile``, but only for what the mail asks about."""
+    roads, (given, asked) = _arrays(tile), _given_and_asked(mail)
+    by_goal = len(asked) > asked["goal"].null_count
+    if by_goal:
+        given = given[np.isin(given[:, DEST], asked["goal"].to_numpy())]
+    rows = _search_roads(roads, given, np.isin(roads.nodes, asked["start"].to_numpy()), rule)
+    found = pa.table(list(rows.T), LABEL_FIELDS)
+    if by_goal:
+        pairs = asked.rename_columns(["node", "dest"])
+        return found.join(pairs, pairs.column_names, join_type="left semi", use_threads=False)
+    return found
+
+
+def trace_in_tile(tile: pa.Table, mail: pa.Table, rule: Spread) -> pa.Table:
+    """Fill a tile, and follow ``via`` from each start and entry until it arrives or leaves.
+
+    An ``entry`` is a node to which another tile's route may lead. Each leg lists the nodes
+    passed, and ``onward`` is the next tile's first node, or null.
     """
-    roads, rows = _unpack_roads(roads), _unpack_labels(labels)
+    roads, (given, asked) = _arrays(tile), _given_and_asked(mail)
+    rows = _search_roads(roads, given, roads.home, rule)
     rows = rows[np.lexsort((rows[:, DEST], rows[:, NODE]))]
     node, via = np.searchsorted(roads.nodes, rows[:, [NODE, VIA]].T)
     dests, dest = np.unique(rows[:, DEST], return_inverse=True)
@@ -244,8 +185,9 @@ def trace_in_tile(roads: pa.Table, labels: pa.Table) -> pa.Table:
     arrived = rows[:, VIA] == rows[:, NODE]
     following[arrived | ~np.isin(rows[:, VIA], roads.nodes[roads.home])] = -1
 
-    start = np.isin(rows[:, NODE], labels["start"].drop_null().to_numpy())
-    firsts = np.flatnonzero(start | roads.border[node])
+    start, entry = np.isin(rows[:, NODE], asked["start"].to_numpy()), roads.border.copy()
+    entry[roads.dst[~roads.home[roads.src]]] = True
+    firsts = np.flatnonzero(start | entry[node])
     firsts = firsts[np.lexsort((rows[firsts, TIME], node[firsts]))]
     leg, at, last, passed = np.arange(len(firsts)), firsts, firsts.copy(), [np.empty((2, 0), int)]
     while len(leg):
@@ -261,7 +203,7 @@ def trace_in_tile(roads: pa.Table, labels: pa.Table) -> pa.Table:
             **dict(zip(LABEL_FIELDS[:VIA], rows[firsts].T)),
             "dest_rank": rank_in_run(node[firsts]).astype(np.int32) + 1,
             "start": start[firsts],
-            "border": roads.border[node[firsts]],
+            "entry": entry[node[firsts]],
             **{
                 name: list_array(lengths, pa.array(values[stops])) for name, values in along.items()
             },

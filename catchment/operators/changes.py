@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from catchment.functions.sphere import BEYOND_ANY_DISTANCE_M, located
 from catchment.functions.sql import all_quoted
 from catchment.operators.joins import having_key_in
-from catchment.operators.radius import split_by_reach
+from catchment.operators.radius import FewPoints
+from catchment.operators.sheets import SheetedTable
 
 # Why a change is invalid, or null.
 CHANGE_FAULT = f"""CASE
@@ -122,14 +123,22 @@ def revised_listing(businesses: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.select("business_id", *_LISTED).union(changed.select("business_id", *_LISTED))
 
 
-def changed_sites(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def changed_sites(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> FewPoints:
     """Where the destinations that the changes name stood before, and where they stand now."""
     both = before.select(key, "lon", "lat").union(after.select(key, "lon", "lat"))
-    return having_key_in(both, changes, [key])
+    return FewPoints(having_key_in(both, changes, [key]))
+
+
+def reach_of_nearest(k: int) -> str:
+    """How far from a place a change can alter its list of the k ``nearest``.
+
+    One metre more allows for distances that were rounded by another formula.
+    """
+    return f"coalesce(get(nearest, {k - 1}).distance_m + 1, {BEYOND_ANY_DISTANCE_M})"
 
 
 def revise_nearest(
-    saved: DataFrame, sites: DataFrame, search: Callable[[DataFrame], DataFrame], k: int
+    saved: DataFrame, sites: FewPoints, search: Callable[[DataFrame], DataFrame], k: int
 ) -> DataFrame:
     """Bring saved lists of the k ``nearest`` up to date, and add whether each has ``changed``.
 
@@ -138,10 +147,28 @@ def revise_nearest(
     the destinations as they are now. All other rows pass through as they were saved.
     """
     columns = all_quoted(name for name in saved.columns if name != "nearest")
-    # One metre more allows for distances that were rounded by another formula.
-    reach = f"coalesce(get(nearest, {k - 1}).distance_m + 1, {BEYOND_ANY_DISTANCE_M}) AS radius_m"
-    affected, unaffected = split_by_reach(saved.selectExpr("*", reach), sites)
+    affected, unaffected = sites.split(saved.selectExpr("*", f"{reach_of_nearest(k)} AS radius_m"))
     searched = search(affected.selectExpr(*columns, "nearest AS _saved"))
     return searched.selectExpr(*columns, "nearest", "nearest != _saved AS changed").union(
         unaffected.selectExpr(*columns, "nearest", "false")
     )
+
+
+def with_reach(lists: DataFrame, k: int) -> DataFrame:
+    """Lists of the k ``nearest``, ready to be saved as a ``SheetedTable``."""
+    return lists.withColumn("reach_m", F.expr(reach_of_nearest(k)))
+
+
+def revise_saved_nearest(
+    saved: SheetedTable,
+    sites: FewPoints,
+    search: Callable[[DataFrame], DataFrame],
+    k: int,
+    folder: str,
+) -> SheetedTable:
+    """Like ``revise_nearest``, but only the sheets near a changed site are read and written."""
+
+    def change(rows: DataFrame) -> DataFrame:
+        return with_reach(revise_nearest(rows, sites, search, k), k)
+
+    return saved.revise({"reach_m": sites}, change, folder)

@@ -1,14 +1,17 @@
-"""The k closest destinations of each origin by drive time, as features or as routes."""
+"""Drive times from origins to destinations, as features, as routes or as a matrix."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, quoted
 from catchment.operators.features import centres
-from catchment.operators.joins import having_key_in, look_up
+from catchment.operators.joins import look_up
 from catchment.operators.routing import RoadNetwork
 from catchment.session import concurrently
 from catchment.sources.workspace import checkpoint
@@ -60,7 +63,7 @@ def with_nearest_by_road(
     """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing."""
     goals = _Destinations(destinations, dest_id)
     starts, solution = _search(places, goals, network, k)
-    labels = goals.with_ids(having_key_in(solution.labels, starts, ["node"]))
+    labels = goals.with_ids(solution.at(starts))
     return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(places.columns), "nearest")
 
 
@@ -81,7 +84,7 @@ def closest_routes(
     places = centres(origins, origin_id).toDF("origin_id", "lon", "lat")
     starts, solution = _search(places, goals, network, k)
     line = "arrays_zip(lon, lat)"
-    routes = goals.with_ids(network.trace(solution, starts)).selectExpr(
+    routes = goals.with_ids(solution.routes(starts)).selectExpr(
         "node",
         "dest_rank",
         "dest AS dest_id",
@@ -91,3 +94,24 @@ def closest_routes(
         f"array(if(size(node_path) = 1, concat({line}, {line}), {line})) AS paths",
     )
     return starts.select("origin_id", "node").join(routes, "node").drop("node")
+
+
+def drive_times_within_groups(
+    origins: DataFrame, destinations: DataFrame, group: str, network: RoadNetwork
+) -> DataFrame:
+    """``time_s`` and ``distance_m`` from each located origin to each destination of its ``group``.
+
+    Both are null where there is no route. The other columns of both tables come along. Routes
+    may lead anywhere, and places on one node share their search.
+    """
+    snaps = (network.snap(places.where(located())) for places in (origins, destinations))
+    starts, goals = concurrently(
+        origins.sparkSession,
+        [partial(checkpoint, snapped.drop("lon", "lat", "off_road_m")) for snapped in snaps],
+    )
+    goals = goals.withColumnsRenamed({"node": "dest", "tile": "dest_tile"})
+    # A large group is paired up one tile of its origins at a time.
+    visiting = goals.join(starts.select(quoted(group), "tile").distinct(), group)
+    pairs = starts.join(visiting, [group, "tile"])
+    costs = network.between(pairs).selectExpr("node", "dest", "time_s", "length_m AS distance_m")
+    return look_up(pairs, costs, ["node", "dest"]).drop("node", "tile", "dest", "dest_tile")

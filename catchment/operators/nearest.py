@@ -10,22 +10,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from catchment.functions.sphere import EARTH_RADIUS_M, cartesian, located
-from catchment.functions.sql import all_quoted, once, quoted
-from catchment.kernels.arrays import chunks, list_array
+from catchment.functions.sql import all_quoted, quoted
+from catchment.kernels.arrays import chunks
 from catchment.kernels.neighbours import PLACES_AT_ONCE, RANGE_SCALE, Search, Targets
 from catchment.operators.joins import look_up
 from catchment.operators.ranking import require_count, top_k
 from catchment.operators.tiling import Tiling
-from catchment.session import BROADCAST_ROWS, TILE_ROWS
-from catchment.sources.workspace import checkpoint, checkpoint_observing
+from catchment.session import BROADCAST_ROWS, TILE_ROWS, broadcast_if_small
+from catchment.sources.workspace import Shelf, checkpoint, checkpoint_observing
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,8 @@ class PointIndex:
     ``features`` expressions if those are given. They are rounded half up to whole units before
     ranking, and ties go to the lower ``target_id``. ``carry`` names numeric target columns to
     return as well. A ``tolerance`` of (share, units) makes the search approximate: the distance
-    at each rank may then exceed the true one by that share plus those units.
+    at each rank may then exceed the true one by that share plus those units. Targets too many to
+    broadcast are tiled, and kept on any ``shelf`` for later runs.
     """
 
     def __init__(
@@ -65,6 +65,7 @@ class PointIndex:
         eligible: Eligible | None = None,
         features: Sequence[str] | None = None,
         tolerance: tuple[float, float] | None = None,
+        shelf: Shelf | None = None,
     ):
         require_count(k)
         spark = targets.sparkSession
@@ -91,13 +92,14 @@ class PointIndex:
             columns += [f"bigint({eligible.first}) AS _first", f"bigint({eligible.last}) AS _last"]
         targets = targets.where(self._has_position).selectExpr(*columns)
 
-        # The targets are computed once, and counted where they lie. Both plans use all of them.
-        targets, measured = checkpoint_observing(targets)
-        self._few = None
-        if measured["rows"] <= BROADCAST_ROWS.of(spark):
-            self._few = Targets(self._search, targets.toArrow())
-        else:
-            self._cut_into_tiles(targets)
+        self._few, shelf = None, (shelf or Shelf(spark)).branch(k, columns, self._tile_rows)
+        if not shelf.has("targets"):
+            # The targets are computed once, and counted where they lie. Both plans use them all.
+            targets, measured = checkpoint_observing(targets)
+            if measured["rows"] <= BROADCAST_ROWS.of(spark):
+                self._few = Targets(self._search, targets.toArrow())
+                return
+        self._cut_into_tiles(targets, shelf)
 
     def attach(self, places: DataFrame) -> DataFrame:
         """Add ``nearest``: up to k of (``distance_m``, target id, carried columns), best first.
@@ -140,63 +142,53 @@ class PointIndex:
         scale = RANGE_SCALE if grouped else 1 / RANGE_SCALE
         return [*self._search.axes, f"{range_column} * {scale}D"]
 
-    def _cut_into_tiles(self, targets: DataFrame) -> None:
-        search = self._search
+    def _box_axes(self, range_column: str) -> list[str]:
+        ranges = [f"{range_column} * {RANGE_SCALE}D"] if self._eligible else []
+        return [*self._search.axes, *ranges]
+
+    def _cut_into_tiles(self, targets: DataFrame, shelf: Shelf) -> None:
+        search, axes = self._search, self._tiling_axes("_first")
         spot = [name for name in targets.columns if name not in search.fields]
-        useful = top_k(targets, spot, [quoted(search.fields[0])], search.k).drop("_rank")
-        useful, measured = checkpoint_observing(useful)
-        axes = self._tiling_axes("_first")
-        self._tiling = Tiling(useful, axes, measured["rows"], self._tile_rows)
-        self._tiles = useful.selectExpr("*", once(_tile=self._tiling.tile_of(axes)))
-        lows, highs = list(search.axes), list(search.axes)
-        if search.ranged:
-            lows.append(f"_first * {RANGE_SCALE}D")
-            highs.append(f"_last * {RANGE_SCALE}D")
-        self._boxes = self._tiling.boxes(self._tiles, lows, highs)
+        lowest_ids = top_k(targets, spot, [quoted(search.fields[0])], search.k).drop("_rank")
+        useful = shelf.keep("targets", lambda: lowest_ids)
+        self._tiling = Tiling(useful, axes, useful.count(), self._tile_rows, shelf)
+        self._tiles = self._tiling.assign(useful, axes).drop("_margin")
+        ends = (self._box_axes(end) for end in ("_first", "_last"))
+        self._boxes = self._tiling.boxes(self._tiles, *ends)
 
     def _search_tiles(self, places: DataFrame) -> DataFrame:
-        search, boxes = self._search, self._boxes
+        search, axes = self._search, self._tiling_axes("_at")
         spot = [*search.axes, *(["_at"] if search.ranged else [])]
 
-        def search_home(key, own: pa.Table, targets: pa.Table) -> pa.Table:
+        def search_tile(own: pa.Table, targets: pa.Table) -> pa.Table:
             nearest, kth = Targets(search, targets).nearest(own)
-            points = search.coordinates(own, "_at")
-            hits = boxes.in_reach(points, search.worth_looking(kth))
-            place, tile = hits[:, hits[1] != key[0].as_py()]
-            by_place = pa.array(tile[np.argsort(place)], pa.int32())
-            others = list_array(np.bincount(place, minlength=len(own)), by_place)
-            return own.append_column("nearest", nearest).append_column("_others", others)
-
-        def search_away(key, own: pa.Table, targets: pa.Table) -> pa.Table:
-            return own.append_column("nearest", Targets(search, targets).nearest(own)[0])
-
-        home_tile = self._tiling.tile_of(self._tiling_axes("_at"))
-        others = StructField("_others", ArrayType(IntegerType()))
-        at_home = checkpoint(
-            self._meet(places.selectExpr("*", f"{home_tile} AS _tile"), search_home, others)
-        )
-        unsettled = at_home.where("size(_others) > 0")
-        visitors = unsettled.selectExpr(*spot, "explode(_others) AS _tile").distinct()
-        offers = self._meet(visitors, search_away).selectExpr(*spot, "explode(nearest) AS _offer")
+            reach = pa.array(search.worth_looking(kth))
+            return own.append_column("nearest", nearest).append_column("_reach", reach)
+
+        at_home = checkpoint(self._meet(self._tiling.assign(places, axes), search_tile))
+        reaches_out = "_x0 IS NOT NULL AND _reach >= _margin"
+        unsettled = at_home.where(reaches_out)
+        visitors = unsettled.selectExpr(*spot, "_reach", "_tile AS _home").distinct()
+        visitors = self._tiling.in_reach(visitors, axes, self._box_axes("_at"), self._boxes)
+        visitors = visitors.where("_tile != _home").select(*spot, "_tile")
+        offers = self._meet(visitors, search_tile).selectExpr(*spot, "explode(nearest) AS _offer")
         best_offers = (
             top_k(offers, spot, ["_offer"], search.k)
             .groupBy(*spot)
             .agg(F.expr("collect_list(_offer) AS _offers"))
         )
         merged = f"slice(sort_array(concat(nearest, coalesce(_offers, array()))), 1, {search.k})"
-        return at_home.where("size(_others) = 0").unionByName(
+        return at_home.where(f"NOT ({reaches_out})").unionByName(
             look_up(unsettled, best_offers, spot)
             .withColumn("nearest", F.expr(merged))
             .drop("_offers")
         )
 
-    def _meet(self, places: DataFrame, kernel: Callable, *added: StructField) -> DataFrame:
+    def _meet(self, places: DataFrame, kernel: Callable) -> DataFrame:
         """Bring places together with their tile's targets, salting tiles with too many places."""
         places = checkpoint(places.selectExpr("*", "monotonically_increasing_id() AS _row"))
-        # One row per tile, and the number of tiles is capped.
-        salts = F.broadcast(
-            places.groupBy("_tile").agg(F.expr(f"ceil(count(*) / {2 * self._tile_rows}) AS _salts"))
-        )
+        needed = F.expr(f"ceil(count(*) / {2 * self._tile_rows}) AS _salts")
+        salts = broadcast_if_small(places.groupBy("_tile").agg(needed), self._tiling.count)
         salted = (
             places.join(salts, "_tile")
             .selectExpr("*", "pmod(xxhash64(_row), _salts) AS _salt")
@@ -205,12 +197,12 @@ class PointIndex:
         copies = self._tiles.join(salts, "_tile").selectExpr(
             "*", "explode(sequence(0L, _salts - 1)) AS _salt"
         )
-        schema = StructType([*salted.schema, self._nearest, *added])
+        schema = StructType([*salted.schema, self._nearest, StructField("_reach", DoubleType())])
         # Timestamps arrive in the session's time zone, but must go back in UTC.
         expected = to_arrow_schema(schema)
 
-        def search_tile(key, own: pa.Table, targets: pa.Table) -> pa.Table:
-            return kernel(key, own, targets).select(expected.names).cast(expected)
+        def search_tile(own: pa.Table, targets: pa.Table) -> pa.Table:
+            return kernel(own, targets).select(expected.names).cast(expected)
 
         tiles = salted.groupBy("_tile", "_salt").cogroup(copies.groupBy("_tile", "_salt"))
         return tiles.applyInArrow(search_tile, schema)

@@ -1,186 +1,199 @@
 """Polygon difference for tables of any size, and the mask that it makes of an area of interest.
 
-Polygons are taken apart into weighted edges, where copies add up and shared borders cancel.
-The edges are cut along a grid whose lines are quantiles of the vertices. A running sum along
-each grid row tells every tile which polygons it starts inside, so each tile can be solved alone,
-however large the polygons are and however many of them overlap.
+Polygons are taken apart into weighted edges, where copies add up and shared borders cancel, and
+the edges are dealt into the tiles of a quadtree. A point-in-polygon join tells each tile which
+polygons its corner is in, so it can find the corners of the result alone, however large the
+polygons are. Edges are never cut: a window along each line links a corner to the next, in
+whichever tile that is. Linked corners make rings, and a second join gives holes to their polygon.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from catchment.functions import polygons as shapes
 from catchment.functions.sql import constant, quoted
-from catchment.kernels.sweep import EDGE_FIELDS, PIECE_FIELDS, erase_in_tile
+from catchment.kernels.corners import corners_in_tile, trace_rings
+from catchment.operators.containment import PolygonIndex
 from catchment.operators.features import POLYGON, polygon_edges, require_kind
-from catchment.session import BROADCAST_ROWS, broadcast_if_small, task_count
-from catchment.sources.workspace import checkpoint, checkpoint_observing
+from catchment.operators.joins import look_up
+from catchment.operators.network import connected_components
+from catchment.operators.quadtree import TILE, edges_in_tiles
+from catchment.session import TILE_ROWS, concurrently, task_count
+from catchment.sources.workspace import checkpoint_observing
 
-# The corners of the world in WGS84 degrees, clockwise and closed.
-WORLD_RING = ((-180, -90), (-180, 90), (180, 90), (180, -90), (-180, -90))
 WORLD_AREA = 360 * 180
-
 EDGES_PER_TILE = 500
-MAX_GRID_LINES = 2_048
-_BEYOND_THE_MAP = 1_000.0
+# Square degrees, about a square millimetre.
+MIN_AREA = 1e-16
+# The mask is cut into strips, so that no polygon has many more vertices than this.
+MASK_VERTICES = 200_000
+
+_CORNER_FIELDS = (
+    "lon double, lat double, lon_rest double, lat_rest double,"
+    " arrives binary, arrival_way bigint, leaves binary, leaving_way bigint"
+)
+_RING_FIELDS = "ring array<struct<lon: double, lat: double>>, area double, lon double, lat double"
 
 
 def erase(
-    polygons: DataFrame, id_col: str, erasers: DataFrame, edges_per_tile: int = EDGES_PER_TILE
+    polygons: DataFrame,
+    id_col: str,
+    erasers: DataFrame,
+    edges_per_tile: int = EDGES_PER_TILE,
+    min_area: float = MIN_AREA,
 ) -> DataFrame:
-    """What no eraser covers of each polygon, as rows of ``id_col`` and ``rings``.
+    """Each connected piece of a polygon that no eraser covers, as ``id_col`` and ``rings``.
 
-    An untouched polygon stays whole. A polygon that loses area becomes trapezoids that do not
-    overlap, and one that loses all of it has no row.
+    A piece is one clockwise ring and then its holes. Pieces that meet only in points are apart,
+    and no ring touches itself. Pieces under ``min_area`` are left out, and such holes are filled.
+    Polygons with one id count as their union. All rings must run the standard way.
     """
     require_kind(polygons, POLYGON, "A table to erase from")
     require_kind(erasers, POLYGON, "A table of erasers")
-    subjects = polygons.where(shapes.has_rings()).selectExpr(
-        f"{quoted(id_col)} AS subject", "rings"
+    subjects = polygons.selectExpr(f"{quoted(id_col)} AS subject", "rings").dropna()
+    layers = subjects.union(erasers.select("rings").distinct().selectExpr("NULL", "rings"))
+    (edges, edge_count), index = concurrently(
+        polygons.sparkSession,
+        [
+            partial(edges_in_tiles, _weighted_edges(layers), edges_per_tile),
+            partial(PolygonIndex, layers),
+        ],
     )
-    layers = subjects.union(erasers.selectExpr("NULL", "rings"))
-    edges, measured = checkpoint_observing(_weighted_edges(layers))
-    xs, ys = _grid_lines(edges, math.ceil(math.sqrt(measured["rows"] / edges_per_tile)))
-
-    parts = checkpoint(_cut(edges, xs, ys))
-    east = f"{constant(xs, 'array<double>')}[col + 1] AS east"
-    schema = [edges.schema["subject"], *(StructField(name, DoubleType()) for name in PIECE_FIELDS)]
-    pieces, seen = checkpoint_observing(
-        parts.unionByName(_west_walls(parts, xs, ys))
-        .selectExpr("*", east)
-        .repartition(task_count(polygons.sparkSession, measured["rows"]), "row", "col")
-        .groupBy("row", "col")
-        .applyInArrow(erase_in_tile, StructType(schema)),
-        losses="count_if(south IS NULL)",
+    corners = (
+        _in_lanes(edges.unionByName(_corner_depths(edges, index), True), edges_per_tile)
+        .repartition(task_count(polygons.sparkSession, edge_count), *TILE, "lane")
+        .groupBy(*TILE, "lane")
+        .applyInArrow(corners_in_tile, _after_subject(edges, _CORNER_FIELDS))
     )
+    return _with_holes(_rings(corners, min_area), min_area).toDF(id_col, "rings")
 
-    corners = ", ".join(
-        f"named_struct('lon', {corner}, 'lat', {corner.split('_')[0]})"
-        for corner in ("south_west", "north_west", "north_east", "south_east")
-    )
-    # One polygon may own all pieces, so they should not be shuffled by their subject.
-    touched = pieces.where("south IS NULL").select("subject").distinct()
-    few = seen["losses"] <= BROADCAST_ROWS.of(polygons.sparkSession)
-    touched = broadcast_if_small(touched, seen["losses"] if few else touched.count())
-    remainders = (
-        pieces.where("south IS NOT NULL")
-        .join(touched, "subject", "left_semi")
-        .selectExpr("subject", f"array_distinct(array({corners})) AS ring")
-        .selectExpr("subject", "array(array_append(ring, ring[0])) AS rings")
-    )
-    untouched = subjects.join(touched, "subject", "left_anti")
-    return untouched.union(remainders).toDF(id_col, "rings")
+
+def _after_subject(table: DataFrame, fields: str) -> StructType:
+    return StructType([table.schema["subject"], *StructType.fromDDL(fields)])
 
 
 def _weighted_edges(layers: DataFrame) -> DataFrame:
-    """Upward edges, weighted by the polygons entered in crossing them eastwards."""
+    """Edges that run upwards or due east, weighted by the polygons on their right."""
     return (
         polygon_edges(layers, ["subject"])
         .selectExpr(
             "subject",
-            "stack(2, x1, y1, x2, y2, 1D, x2, y2, x1, y1, -1D) AS (x1, y1, x2, y2, entered)",
+            "stack(2, x1, y1, x2, y2, 1, x2, y2, x1, y1, -1) AS (x1, y1, x2, y2, entered)",
         )
-        .where("y1 < y2")
+        .where("y1 < y2 OR y1 = y2 AND x1 < x2")
         .groupBy("subject", "x1", "y1", "x2", "y2")
         .agg(F.expr("sum(entered) AS weight"))
         .where("weight != 0")
     )
 
 
-def _grid_lines(edges: DataFrame, strips: int) -> list[list[float]]:
-    strips = min(max(2, strips), MAX_GRID_LINES)
-    shares = [line / strips for line in range(1, strips)]
-    inner = edges.approxQuantile(["x1", "y1"], shares, 0.1 / strips)
-    return [sorted({-_BEYOND_THE_MAP, *(lines or [0.0]), _BEYOND_THE_MAP}) for lines in inner]
-
-
-def _in_strips(table: DataFrame, a: str, b: str, lines: Sequence[float], name: str) -> DataFrame:
-    """Each row once for every strip between two grid lines that it spans from ``a`` to ``b``."""
-    ends = table.selectExpr("*", f"least({a}, {b}) AS _low", f"greatest({a}, {b}) AS _high")
-    strips = Bucketizer(
-        splitsArray=[lines, lines], inputCols=["_low", "_high"], outputCols=["_first", "_last"]
+def _corner_depths(edges: DataFrame, index: PolygonIndex) -> DataFrame:
+    corners = edges.select(*TILE).distinct().selectExpr("*", "west AS lon", "south AS lat")
+    held = index.join(corners, "half_open")
+    return held.groupBy(*TILE, "subject").agg(F.expr("count(*) AS weight"))
+
+
+def _in_lanes(rows: DataFrame, edges_per_tile: int) -> DataFrame:
+    """Where subjects lie in heaps, deal them into lanes that each get the tile's erasers."""
+    needed = F.expr(f"ceil(count(subject) / {4 * edges_per_tile}) AS lanes")
+    heaps = rows.groupBy(*TILE).agg(needed).where("lanes > 1")
+    lane = "if(subject IS NULL, sequence(0, lanes - 1), array(pmod(xxhash64(subject), lanes)))"
+    counted = look_up(rows, heaps, TILE).fillna({"lanes": 1})
+    return counted.selectExpr(*rows.columns, f"explode({lane}) AS lane")
+
+
+def _rings(corners: DataFrame, min_area: float) -> DataFrame:
+    """Link the corners, and gather whole subjects to trace them, or single outlines if need be."""
+    spark = corners.sparkSession
+    numbered = corners.selectExpr("*", "monotonically_increasing_id() AS corner")
+    corners, seen = checkpoint_observing(numbered)
+    ends = """stack(2, arrives, arrival_way, false, leaves, leaving_way, true)
+        AS (line, way, leaving)"""
+    onward = """PARTITION BY subject, line, way
+        ORDER BY way * lat, way * lat_rest, way * lon, way * lon_rest, leaving"""
+    linked = (
+        corners.selectExpr("*", ends)
+        .selectExpr("*", f"lead(if(leaving, NULL, corner)) OVER ({onward}) AS next")
+        .where("leaving")
+        .selectExpr("subject", "corner", "next", "lon", "lat", "xxhash64(subject) AS root")
+    )
+    limit = TILE_ROWS.of(spark)
+    if seen["rows"] > limit and corners.groupBy("subject").count().where(f"count > {limit}").head():
+        linked, _ = checkpoint_observing(linked.drop("root"))
+        links = linked.selectExpr("corner AS a", "coalesce(next, corner) AS b")
+        roots = connected_components(links.repartitionByRange(seen["rows"] // (8 * limit) + 1, "a"))
+        linked = linked.join(roots.withColumnRenamed("node", "corner"), "corner")
+    tasks = task_count(spark, seen["rows"])
+    return (
+        linked.selectExpr("*", f"int(pmod(xxhash64(root), {tasks})) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda own: trace_rings(own, min_area), _after_subject(linked, _RING_FIELDS))
     )
-    each = f"explode(sequence(int(_first), int(_last))) AS {name}"
-    return strips.transform(ends).selectExpr(*table.columns, each)
-
-
-def _cut(edges: DataFrame, xs: Sequence[float], ys: Sequence[float]) -> DataFrame:
-    """Each edge once for every tile it passes, with the heights between which it is there."""
-    x_lines, y_lines = constant(xs, "array<double>"), constant(ys, "array<double>")
 
-    def height_at(x: str) -> str:
-        return f"""CASE
-            WHEN {x} <= least(x1, x2) THEN if(x1 <= x2, y1, y2)
-            WHEN {x} >= greatest(x1, x2) THEN if(x1 <= x2, y2, y1)
-            ELSE least(y2, y1 + (y2 - y1) * (({x} - x1) / (x2 - x1))) END"""
 
-    in_columns = _in_strips(edges, "x1", "x2", xs, "col").selectExpr(
-        "*",
-        f"{height_at(f'{x_lines}[col]')} AS enters",
-        f"{height_at(f'{x_lines}[col + 1]')} AS leaves",
+def _with_holes(rings: DataFrame, min_area: float) -> DataFrame:
+    """A hole belongs to the smallest outer ring around it, which is no island within it."""
+    numbered = rings.selectExpr("*", "monotonically_increasing_id() AS piece")
+    rings, seen = checkpoint_observing(numbered, holes="count_if(area < 0)")
+    outer, holes = rings.where("area > 0"), rings.where("area < 0")
+    if not seen["holes"]:
+        return outer.selectExpr("subject", "array(ring) AS rings")
+    around = outer.selectExpr("subject AS of", "piece", "area AS size", "array(ring) AS rings")
+    owners = (
+        PolygonIndex(around)
+        .join(holes.selectExpr("subject", "piece AS hole", "area", "lon", "lat"), "closed")
+        .where("subject = of AND size >= -area")
+        .groupBy("hole")
+        .agg(F.expr("min_by(piece, size) AS piece"))
+    )
+    gathered = (
+        owners.join(holes.withColumnRenamed("piece", "hole"), "hole")
+        .groupBy("piece")
+        .agg(F.expr("sort_array(collect_list(ring)) AS holes"), F.expr("sum(area) AS lost"))
     )
     return (
-        _in_strips(in_columns, "enters", "leaves", ys, "row")
-        .selectExpr(
-            "*",
-            f"greatest(least(enters, leaves), {y_lines}[row]) AS low",
-            f"least(greatest(enters, leaves), {y_lines}[row + 1]) AS high",
-        )
-        .where("low < high")
-        .select("row", "col", "subject", *EDGE_FIELDS)
+        outer.join(gathered, "piece", "left")
+        .where(f"area + coalesce(lost, 0) >= {min_area}D")
+        .selectExpr("subject", "array_prepend(coalesce(holes, array()), ring) AS rings")
     )
 
 
-def _west_walls(parts: DataFrame, xs: Sequence[float], ys: Sequence[float]) -> DataFrame:
-    """Edges on each tile's west side that stand in for everything further west in its row.
-
-    A part raises the depth east of it at its lower end and takes that back at its upper end.
-    Where parts join, these steps cancel, so few are carried from one tile to the next.
-    """
-    west = f"{constant(xs, 'array<double>')}[col]"
-    north = f"{constant(ys, 'array<double>')}[row + 1]"
-    eastwards = "OVER (PARTITION BY row, subject, low ORDER BY col)"
-    return (
-        parts.selectExpr(
-            "row", "col", "subject", "stack(2, low, weight, high, -weight) AS (low, step)"
-        )
-        .where(f"low < {north}")
-        .groupBy("row", "subject", "low", "col")
-        .agg(F.expr("sum(step) AS step"))
-        .where("step != 0")
-        .selectExpr(
-            "*",
-            f"sum(step) {eastwards} AS weight",
-            f"lead(col, 1, {len(xs) - 2}) {eastwards} AS until",
-        )
-        .where("weight != 0 AND until > col")
-        .selectExpr("row", "subject", "low", "weight", "explode(sequence(col + 1, until)) AS col")
-        .selectExpr("*", f"{west} AS x1", f"{north} AS high")
-        .selectExpr("*", "low AS y1", "x1 AS x2", "high AS y2")
-    )
+def world_strips(spark: SparkSession, meridians: Sequence[float] = ()) -> DataFrame:
+    """The WGS84 world cut at some longitudes, as ``mask_id`` from 1 and ``rings``."""
+    strips = [
+        [[{"lon": x, "lat": y} for x, y in ((w, -90), (w, 90), (e, 90), (e, -90), (w, -90))]]
+        for w, e in pairwise(sorted({-180, *meridians, 180}))
+    ]
+    listed = constant(strips, f"array<{shapes.RINGS_TYPE}>")
+    numbers = spark.range(len(strips), numPartitions=1)
+    return numbers.selectExpr("id + 1 AS mask_id", f"{listed}[id] AS rings")
 
 
 def world_mask(aoi: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
-    """The world with the area of interest punched out, as polygons that do not overlap."""
+    """The world with the area of interest punched out, as polygons that do not overlap.
+
+    They are whole, unless the area is so detailed that the open sea would be too large a row.
+    """
     require_kind(aoi, POLYGON, "The area of interest")
-    ring = [{"lon": lon, "lat": lat} for lon, lat in WORLD_RING]
-    world = aoi.sparkSession.range(1, 2, numPartitions=1).selectExpr(
-        "id AS mask_id", f"{constant([ring], shapes.RINGS_TYPE)} AS rings"
-    )
-    return erase(world, "mask_id", aoi, edges_per_tile)
+    vertices = aoi.selectExpr("explode(flatten(rings).lon) AS lon").where("abs(lon) < 180")
+    strips = vertices.count() // MASK_VERTICES + 1
+    shares = [strip / strips for strip in range(1, strips)]
+    meridians = vertices.approxQuantile("lon", shares, 0.1 / strips) if shares else []
+    return erase(world_strips(aoi.sparkSession, meridians), "mask_id", aoi, edges_per_tile)
 
 
 def measure_together(pieces: DataFrame) -> DataFrame:
-    """One row with the ``area`` and the ``outline`` length of what ``erase`` left of a polygon.
+    """One row with the ``area`` and the ``outline`` length of pieces, such as the mask's.
 
-    Its pieces meet only along level and upright cuts, which they run in opposite directions.
+    They meet only along level and upright cuts, which they run in opposite directions.
     A running sum along each such line therefore tells the outline from the cuts.
     """
     sides = polygon_edges(pieces)
@@ -198,7 +211,8 @@ def measure_together(pieces: DataFrame) -> DataFrame:
         .where("step != 0")
         .selectExpr("0D", f"abs(sum(step) {along}) * (lead(position) {along} - position)")
     )
-    amounts = pieces.selectExpr(f"{shapes.area()} AS area", "0D AS outline")
+    rings = pieces.selectExpr("explode(rings) AS ring")
+    amounts = rings.selectExpr(f"{shapes.signed_area('array(ring)')} AS area", "0D AS outline")
     # Adding slivers to oceans in doubles would lose the slivers.
     return (
         amounts.union(slanted)

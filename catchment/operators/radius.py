@@ -132,28 +132,33 @@ def pairs_within(
     )
 
 
-def split_by_reach(circles: DataFrame, points: DataFrame) -> list[DataFrame]:
-    """The circles that have one of a few points within their ``radius_m``, and all the others.
+class FewPoints:
+    """A few points, prepared for telling which of many circles reach one of them.
 
     It is the points that are widened to cells, at every size. A circle then looks up one cell,
     and is not shuffled unless the points are many.
     """
-    spots = points.where(located()).select("lon", "lat").distinct()
-    levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
-    radii = [*(_PAIRING_CELLS * 4**level + 1 for level in levels[:-1]), BEYOND_ANY_DISTANCE_M]
-    sizes = ", ".join(f"struct({radius}, {level})" for radius, level in zip(radii, levels))
-    cells = _circle_cells(spots.selectExpr("*", f"inline(array({sizes})) AS (radius_m, _level)"))
-    cells, seen = checkpoint_observing(cells.selectExpr("_cell AS _near", "_lon", "_lat"))
-    cells = broadcast_if_small(cells, seen["rows"])
-
-    level = f"if({located()}, _level, NULL)"
-    probing = circles.selectExpr("*", _level_for(_PAIRING_CELLS))
-    probing = _in_cells(probing.withColumn("_level", F.expr(level)), None)
-    reached = F.expr(f"_cell = _near AND {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m")
-    return [
-        probing.join(cells, reached, how).selectExpr(*all_quoted(circles.columns))
-        for how in ("left_semi", "left_anti")
-    ]
+
+    def __init__(self, points: DataFrame):
+        spots = points.where(located()).select("lon", "lat").distinct()
+        levels = range(_FINEST_LEVEL, _COARSEST_LEVEL + 1)
+        radii = [*(_PAIRING_CELLS * 4**level + 1 for level in levels[:-1]), BEYOND_ANY_DISTANCE_M]
+        sizes = ", ".join(f"struct({radius}, {level})" for radius, level in zip(radii, levels))
+        circles = spots.selectExpr("*", f"inline(array({sizes})) AS (radius_m, _level)")
+        cells = _circle_cells(circles).selectExpr("_cell AS _near", "_lon", "_lat")
+        cells, seen = checkpoint_observing(cells)
+        self._cells = broadcast_if_small(cells, seen["rows"])
+
+    def split(self, circles: DataFrame) -> list[DataFrame]:
+        """The circles that have one of the points within their ``radius_m``, and all the others."""
+        level = f"if({located()}, _level, NULL)"
+        probing = circles.selectExpr("*", _level_for(_PAIRING_CELLS))
+        probing = _in_cells(probing.withColumn("_level", F.expr(level)), None)
+        reached = f"_cell = _near AND {distance_m('_lon', '_lat', 'lon', 'lat')} <= radius_m"
+        return [
+            probing.join(self._cells, F.expr(reached), how).selectExpr(*all_quoted(circles.columns))
+            for how in ("left_semi", "left_anti")
+        ]
 
 
 def totals_within(

@@ -4,163 +4,168 @@ Searches start at the destinations and spread labels against the traffic, so tha
 serves every origin. Keeping k labels per node is exact: if k destinations beat another at some
 node, they also beat it wherever its best route passes through that node.
 
-The nodes are divided among map tiles, and each tile also has a copy of the roads in a margin
-around it, so that it can follow a route that strays across its border. In each pass, every tile
-with news spreads it as far as it goes, saves the nodes that changed, and tells its neighbours of
-those at which their own copy of the roads ends. The number of passes therefore follows the
-margins that a route crosses, not its edges, and tiles without news are left alone.
+A search has three steps. Each tile *climbs* from its own destinations to its border. The labels
+then *cross* the overlay, in passes that solve a whole region at a time, see only border nodes and
+leave regions without news alone. Last, the tiles that are asked about are *filled*, once, from
+their borders. The labels of interior nodes are never saved or shuffled on the way.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.sphere import cartesian, located
-from catchment.functions.sql import all_quoted, once
+from catchment.functions.sphere import distance_m
+from catchment.functions.sql import all_quoted
+from catchment.kernels.paths import LABEL_FIELDS
 from catchment.kernels.roads import (
-    LABEL_FIELDS,
-    SETTLED,
     Spread,
-    final_labels,
-    pack_roads,
-    spread_in_tile,
+    answer_in_tile,
+    climb_to_border,
+    cross_region,
+    fill_tile,
     trace_in_tile,
-    wanted_labels,
 )
-from catchment.operators.joins import look_up
+from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.nearest import PointIndex
 from catchment.operators.network import usable_edges
 from catchment.operators.ranking import require_count, top_k
-from catchment.operators.tiling import Tiling
-from catchment.session import MAX_PASSES, TILE_ROWS, NotConverged, concurrently, task_count
-from catchment.sources.workspace import checkpoint, checkpoint_observing, save_or_reuse
+from catchment.operators.road_tiles import RoadTiles, tile_nodes
+from catchment.session import MAX_PASSES, ROAD_TILE_NODES, TILE_ROWS, NotConverged, concurrently
+from catchment.sources.workspace import Shelf, checkpoint, checkpoint_observing, write_scratch
 
 log = logging.getLogger(__name__)
 
-# The edges out of a node with more than this many go to the tiles that they lead to.
-HUB_DEGREE = 256
-# A time-limited search is split into lanes, so that a task sees about this many destinations.
-DESTINATIONS_PER_LANE = 2_048
-# The width of a tile's margin, as a share of its own.
-TILE_OVERLAP = 0.15
-TILES_PER_TASK = 4
+# A search that keeps all destinations has a lane for every so many of them in a region.
+DESTINATIONS_PER_LANE = 128
+# The drive time to which a search without a limit first looks, in a network of several regions.
+FIRST_HORIZON_S = 3_600
 PASSES_PER_CHECKPOINT = 16
 
-_ROADS_SCHEMA = (
-    "tile int, nodes array<bigint>, lon array<double>, lat array<double>, home array<boolean>,"
-    " border array<boolean>, src array<int>, dst array<int>, shared array<int>, peer array<int>,"
-    " time_s array<bigint>, length_m array<bigint>"
-)
-_LABELS_SCHEMA = "tile int, sender int, home boolean, " + ", ".join(
-    f"{name} array<bigint>" for name in LABEL_FIELDS
-)
+_LABEL_SCHEMA = ", ".join(f"{name} bigint" for name in LABEL_FIELDS)
+_MAIL_SCHEMA = f"tile int, region int, lane int, {_LABEL_SCHEMA.replace('bigint', 'array<bigint>')}"
 _LEGS_SCHEMA = (
     "node bigint, dest bigint, time_s bigint, length_m bigint, dest_rank int, start boolean,"
-    " border boolean, node_path array<bigint>, lon array<double>, lat array<double>, onward bigint"
+    " entry boolean, node_path array<bigint>, lon array<double>, lat array<double>, onward bigint"
 )
 _ALONG_A_LEG = ("node_path", "lon", "lat")
+_OTHER_END = {"node": "dest", "tile": "dest_tile", "dest": "node", "dest_tile": "tile"}
 
 
 @dataclass(frozen=True)
 class Solution:
-    """The outcome of a search, as the tiles left it."""
+    """A search that has crossed the overlay: what each tile is ``given`` to fill itself from.
+
+    A label has a ``node``, a ``dest``, the least ``time_s`` between them, and the least
+    ``length_m`` of a route that fast. Unless the search is outbound, ``via`` is the lowest next
+    node of such a route.
+    """
 
-    packed: DataFrame
+    tiles: RoadTiles
+    rule: Spread
+    given: DataFrame
     lanes: int = 1
 
     @property
     def labels(self) -> DataFrame:
-        """One row for each ``node`` and ``dest`` that the search kept.
+        """The labels of all nodes."""
+        return self.in_tiles(self.given)
+
+    def in_tiles(self, tiles: DataFrame) -> DataFrame:
+        """The labels of the nodes whose ``tile`` and ``lane`` are listed."""
+        return self._run(fill_tile, self.given, _LABEL_SCHEMA, tiles)
+
+    def at(self, places: DataFrame) -> DataFrame:
+        """The labels of the nodes of snapped places. No other tile is filled."""
+        return self.answer(_questions(places))
 
-        It has the least ``time_s``, the least ``length_m`` of a route that fast, and the lowest
-        next node ``via`` of such a route.
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The labels at each ``start``, or only that of its ``goal``, by ``tile`` and ``lane``."""
+        mail = self.given.unionByName(questions, allowMissingColumns=True)
+        return self._run(answer_in_tile, mail, _LABEL_SCHEMA, questions)
+
+    def routes(self, starts: DataFrame) -> DataFrame:
+        """The whole route of every label at the snapped ``starts``.
+
+        Each has its ``dest_rank`` at its node, and the arrays ``node_path``, ``lon`` and ``lat``.
+        Routes are traced tile by tile, and then the legs are joined end to end. Every pass
+        doubles the number of legs that a row spans.
         """
-        return self.packed.selectExpr(f"inline(arrays_zip({', '.join(LABEL_FIELDS)}))")
+        mail = self.given.unionByName(_questions(starts), allowMissingColumns=True)
+        legs = self._run(trace_in_tile, mail, _LEGS_SCHEMA, None)
+        gap = "raise_error('A route has a gap.')"
+        joined = {
+            name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG
+        }
+        finished = None
+        for _ in range(MAX_PASSES.of(starts.sparkSession)):
+            legs, seen = checkpoint_observing(legs, underway="count(if(start, onward, NULL))")
+            arrived, underway = legs.where("onward IS NULL"), legs.where("onward IS NOT NULL")
+            finished = arrived if finished is None else finished.unionByName(arrived)
+            if not seen["underway"]:
+                return finished.where("start").drop("start", "entry", "onward")
+            following = (
+                finished.unionByName(underway)
+                .where("entry")
+                .selectExpr(
+                    "node AS onward", "dest", f"struct({', '.join(_ALONG_A_LEG)}, onward) AS next"
+                )
+            )
+            legs = underway.join(following, ["onward", "dest"], "left")
+            legs = legs.withColumns({**joined, "onward": F.col("next.onward")}).drop("next")
+        raise NotConverged("Some routes had not reached their destination.")
+
+    def _run(self, kernel, mail: DataFrame, schema: str, wanted: DataFrame | None) -> DataFrame:
+        step = partial(kernel, rule=self.rule)
+        return self.tiles.meet("tile", mail, step, schema, wanted, self.lanes)
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The ``labels`` of all nodes after a change, and each ``tile`` that was solved again."""
+
+    labels: DataFrame
+    redone: DataFrame
 
 
 class RoadNetwork:
-    """The usable part of a road network, tiled for any number of searches.
+    """The usable part of a road network, prepared for any number of searches.
 
-    With a ``folder``, the tiles are saved there and reused for as long as ``version``, which must
-    stand for both tables, stays the same. Searches take destinations that have been snapped and
-    have an integer ``dest`` column.
+    With a ``folder``, its tiles and overlay are saved there and reused for as long as ``version``,
+    which must stand for both tables, stays the same. Searches take destinations that have been
+    snapped and have an integer ``dest`` column.
     """
 
     def __init__(
         self, nodes: DataFrame, edges: DataFrame, folder: str | None = None, version: object = None
     ):
         self._spark = spark = nodes.sparkSession
-        self.version = version
-
-        def kept(name: str, state: object, build: Callable[[], DataFrame]) -> DataFrame:
-            if folder is None:
-                return checkpoint(build())
-            return save_or_reuse(spark, f"{folder}/{name}", state, build)[0]
-
-        self.nodes = kept("tiled_nodes", (version, TILE_ROWS.of(spark)), partial(_tiled, nodes))
-
-        def tile_roads() -> DataFrame:
-            (self._tile_count,) = self.nodes.selectExpr("coalesce(max(tile), 0) + 1").first()
-            roads = self._meet(self._divide(edges), self.nodes.drop("tiles"))
-            packed = partial(roads.applyInArrow, pack_roads, _ROADS_SCHEMA)
-            return kept("tiled_roads", sorted(self.nodes.inputFiles()), packed)
-
-        index_nodes = partial(PointIndex, self.nodes, "node_id", 1, carry=["tile"])
-        self._index, self._roads = concurrently(spark, [index_nodes, tile_roads])
-
-    def _divide(self, edges: DataFrame) -> DataFrame:
-        """Each tile's edges, and a row for every node and ``peer`` that it must tell about it.
-
-        An edge goes to one owner, and to all tiles that have both its ends. An end's home tile
-        tells the owner and the tiles that have the end but not the edge. If it lacks the edge
-        itself, the owner tells it.
-        """
-        hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE}")
-        usable = usable_edges(self.nodes.select("node_id", "tile", "tiles"), edges)
-        placed = (
-            look_up(usable, hubs, ["src"])
-            .selectExpr("*", "if(count IS NULL, src_tile, dst_tile) AS owner")
-            .selectExpr("*", "explode(array_union(src_tiles, dst_tiles)) AS near")
-            .selectExpr(
-                "*", *(f"array_contains({end}_tiles, near) AS has_{end}" for end in ("src", "dst"))
-            )
-            .selectExpr("*", "near = owner OR has_src AND has_dst AS has_edge")
-        )
-        tellers = (
-            f"""CASE
-                WHEN near = {end}_tile THEN if(has_edge, NULL, owner)
-                WHEN near = owner OR has_edge != has_{end} THEN {end}_tile
-            END, {end}, {end}, 0L, 0L, near"""
-            for end in ("src", "dst")
-        )
-        return (
-            placed.selectExpr(
-                "stack(3, if(has_edge, near, NULL), src, dst, time_s, length_m, NULL,"
-                f" {', '.join(tellers)}) AS (tile, src, dst, time_s, length_m, peer)"
-            )
-            .where("tile IS NOT NULL")
-            .groupBy("tile", "src", "dst", "peer", "time_s")
-            .agg(F.expr("min(length_m) AS length_m"))
+        self._edges, self.version = edges, version
+        per_tile = min(ROAD_TILE_NODES.of(spark), TILE_ROWS.of(spark))
+        self._shelf = shelf = Shelf(spark, folder, (version, per_tile))
+        self.nodes = shelf.keep("tiled_nodes", partial(tile_nodes, nodes, edges, per_tile))
+        self._index, self.tiles = concurrently(
+            spark,
+            [
+                partial(PointIndex, self.nodes, "node_id", 1, carry=["tile"], shelf=shelf.branch()),
+                partial(RoadTiles, self.nodes, edges, shelf.branch()),
+            ],
         )
 
-    def _by_tile(self, table: DataFrame, lanes: int = 1) -> GroupedData:
-        """Group a table by ``tile``, dealing the tiles out evenly among the tasks."""
-        tiles = self._tile_count * lanes
-        # Spark would shuffle a single partition once more.
-        tasks = max(2, min(tiles, 4 * task_count(self._spark)), tiles // TILES_PER_TASK)
-        # Renaming gives each side of a cogroup columns of its own, even if both are one table.
-        return table.toDF(*table.columns).repartitionById(tasks, "tile").groupBy("tile")
+    @cached_property
+    def top_speed(self) -> float:
+        """Metres a second, as the crow flies, that no route exceeds."""
 
-    def _meet(self, left: DataFrame, right: DataFrame, lanes: int = 1):
-        return self._by_tile(left, lanes).cogroup(self._by_tile(right, lanes))
+        def measure() -> DataFrame:
+            edges = usable_edges(self.nodes.select("node_id", "lon", "lat"), self._edges)
+            span = distance_m("src_lon", "src_lat", "dst_lon", "dst_lat")
+            return edges.selectExpr(f"coalesce(max(({span} + 1) / time_s), 0D) AS speed")
+
+        return self._shelf.branch().keep("top_speed", measure).first()["speed"]
 
     def snap(self, places: DataFrame) -> DataFrame:
         """Add each place's nearest ``node``, its ``tile``, and the ``off_road_m`` between them.
@@ -180,171 +185,136 @@ class RoadNetwork:
         With ``outbound``, the drive is from the destination to the node instead.
         """
         require_count(k)
-        return self._spread(self._seeds(destinations, k), Spread(k=k, outbound=outbound))
+        return self._search(_nearest_seeds(destinations, k), Spread(k=k, outbound=outbound))
 
     def within(self, destinations: DataFrame, limit_s: int) -> Solution:
         """Every destination that each node reaches within the limit.
 
         Destinations on one node share their search, so ``dest`` is the destination's node.
         """
-        sources = destinations.where("node IS NOT NULL").select("tile", "node").distinct()
-        sources, measured = checkpoint_observing(sources)
-        busiest = measured["rows"]
-        if busiest > DESTINATIONS_PER_LANE:
-            busiest = sources.groupBy("tile").count().agg(F.max("count")).first()[0]
-        lanes = max(1, math.ceil(busiest / DESTINATIONS_PER_LANE))
-        seeds = self._seeds(self._in_lanes(sources.selectExpr("*", "node AS dest"), lanes))
-        return self._spread(seeds, Spread(limit_s=limit_s), lanes)
+        return self._search_in_lanes(destinations, Spread(limit_s=limit_s))[0]
+
+    def between(self, pairs: DataFrame, limit_s: int | None = None) -> DataFrame:
+        """``time_s`` and ``length_m`` from ``node`` to the node ``dest``, where there is a route.
+
+        ``pairs`` also has their ``tile`` and ``dest_tile``. Without a limit, a search must not
+        flood a continent for pairs that lie close together. So it looks only as far as a horizon,
+        which doubles for the pairs left in doubt, from their two ends in turn. A pair has no
+        route once the search from either end has died out, which a dead end does at once.
+        """
+        pairs = pairs.select(*_OTHER_END).dropna().distinct()
+        if limit_s is not None or self.tiles.counts["region"] == 1:
+            return self._costs(checkpoint(pairs), Spread(limit_s=limit_s))[0]
+
+        pairs, settled = checkpoint(pairs), []
+        for attempt in range(MAX_PASSES.of(self._spark)):
+            rule = Spread(outbound=attempt % 2 == 1, horizon_s=FIRST_HORIZON_S << attempt)
+            costs, solution = self._costs(pairs, rule)
+            beyond = f"filter(dest, (each, n) -> time_s[n] > {rule.horizon_s})"
+            cut_short = solution.given.selectExpr(f"explode({beyond}) AS dest", "true AS cut_short")
+            judged = look_up(pairs, cut_short.distinct(), ["dest"])
+            judged = judged.join(costs, ["node", "dest"], "left").selectExpr(
+                "*", f"(cut_short IS NULL OR time_s <= {rule.horizon_s}) IS TRUE AS sure"
+            )
+            judged, seen = write_scratch(judged, in_doubt="count_if(NOT sure)")
+            ends = ("dest", "node") if rule.outbound else ("node", "dest")
+            found = judged.where("sure AND time_s IS NOT NULL")
+            settled.append(found.select(*ends, "time_s", "length_m"))
+            if not seen["in_doubt"]:
+                return reduce(DataFrame.union, settled)
+            pairs = judged.where("NOT sure").select(*_OTHER_END.values()).toDF(*_OTHER_END)
+        raise NotConverged("Some drive times were still in doubt.")
+
+    def _costs(self, pairs: DataFrame, rule: Spread) -> tuple[DataFrame, Solution]:
+        goals = pairs.selectExpr("dest_tile AS tile", "dest AS node")
+        solution, lanes = self._search_in_lanes(goals, rule)
+        asked = look_up(pairs, lanes, ["dest"], "inner")
+        asked = asked.selectExpr("tile", "lane", "node AS start", "dest AS goal")
+        return solution.answer(asked).drop("via"), solution
 
     def revise_nearest(
         self, labels: DataFrame, before: DataFrame, after: DataFrame, k: int
-    ) -> Solution:
-        """Reach ``nearest(after, k)`` from the labels of ``nearest(before, k)``.
+    ) -> Revision:
+        """Reach the labels of ``nearest(after, k)`` from those of ``nearest(before, k)``.
 
-        New destinations spread only as far as they win. Nodes that lose a destination are
-        refilled from their neighbours' labels, and all other labels stay as they are.
+        Only the tiles that gain a destination or lose a label climb again, and their news crosses
+        the overlay only as far as it wins. Tiles that it does not reach keep their labels.
         """
         gone = before.join(after, ["node", "dest"], "left_anti").select("dest")
         bereft = labels.join(gone, "dest", "left_semi").select("node")
         opened = after.join(before, ["node", "dest"], "left_anti").select("node")
-        disturbed = checkpoint(bereft.union(opened).distinct())
-        # Every tile gets the labels of its nodes; those next to a disturbed node offer them again.
-        neighbours = (
-            self._roads.selectExpr(
-                "tile", "inline(zip_with(src, dst, (a, b) -> (nodes[a], nodes[b]))) AS (node, next)"
-            )
-            .join(disturbed, "node", "left_semi")
-            .selectExpr("tile", "next AS node", "tile AS sender")
+        disturbed = having_key_in(self.tiles.members, bereft.union(opened), ["node"])
+        borders = self.tiles.members.where("border").selectExpr("*", "0 AS lane")
+        standing = _as_mail(labels.join(gone, "dest", "left_anti").join(borders, "node"))
+        tables = [disturbed.selectExpr("tile", "0 AS lane").distinct()]
+        tables.append(standing.union(_nearest_seeds(after, k)))
+        disturbed, given = concurrently(self._spark, [partial(checkpoint, t) for t in tables])
+
+        news = self._search(given, Spread(k=k), disturbed, known=given).given
+        redone = disturbed.union(news.select("tile", "lane")).distinct()
+        filled = Solution(self.tiles, Spread(k=k), given.union(news)).in_tiles(redone)
+        stale = self.nodes.join(redone, "tile", "left_semi").selectExpr("node_id AS node")
+        return Revision(filled.unionByName(labels.join(stale, "node", "left_anti")), redone)
+
+    def _search_in_lanes(self, goals: DataFrame, rule: Spread) -> tuple[Solution, DataFrame]:
+        """Search from nodes, of which neighbours share a lane; and each ``dest``'s ``lane``."""
+        goals = goals.where("node IS NOT NULL").select("tile", "node").distinct()
+        place = f"row_number() OVER (PARTITION BY {self.tiles.region_of_tile} ORDER BY tile, node)"
+        lane = f"int(({place} - 1) DIV {DESTINATIONS_PER_LANE}) AS lane"
+        goals, seen = checkpoint_observing(
+            goals.selectExpr("*", "node AS dest", lane), lanes="coalesce(max(lane), 0) + 1"
         )
-        copies = self._roads.selectExpr("tile", "explode(nodes) AS node", f"{SETTLED} AS sender")
-        senders = (
-            copies.union(neighbours)
-            .groupBy("tile", "node")
-            .agg(F.max("sender").alias("sender"))
+        return self._search(_seeds(goals), rule, goals, seen["lanes"]), goals.select("dest", "lane")
+
+    def _search(
+        self,
+        seeds: DataFrame,
+        rule: Spread,
+        climbing: DataFrame | None = None,
+        lanes: int = 1,
+        known: DataFrame | None = None,
+    ) -> Solution:
+        """Climb in some tiles or all, and cross the overlay until no region has news."""
+        meet = partial(self.tiles.meet, schema=_MAIL_SCHEMA, lanes=lanes)
+        cross = partial(cross_region, rule=rule, region_tiles=self.tiles.region_tiles)
+        deliver = partial(
+            checkpoint_observing,
+            offers="count_if(tile IS NULL)",
+            saved="coalesce(sum(if(tile IS NULL, 0, size(node))), 0)",
         )
-        standing = labels.join(gone, "dest", "left_anti").join(senders, "node")
-        seeds = self._seeds(after.join(disturbed, "node", "left_semi"), k)
-        return self._spread(standing.unionByName(seeds), Spread(k=k))
-
-    def _spread(self, labels: DataFrame, rule: Spread, lanes: int = 1) -> Solution:
-        roads = self._roads
-        if lanes > 1:
-            last = self._tile_count * (lanes - 1)
-            shifted = {"tile": "tile + shift", "peer": "transform(peer, other -> other + shift)"}
-            roads = roads.selectExpr(
-                "*", f"explode(sequence(0, {last}, {self._tile_count})) AS shift"
-            )
-            roads = roads.withColumns({name: F.expr(value) for name, value in shifted.items()})
-
-        first_offers, labels, has_news = labels, None, "true"
-        for passes in range(1, MAX_PASSES.of(self._spark) + 1):
-            offers = first_offers if labels is None else labels.where(has_news)
-            saved, seen = checkpoint_observing(
-                self._meet(roads.where(has_news), offers, lanes).applyInArrow(
-                    _spreading(rule, passes), _LABELS_SCHEMA
-                ),
-                woken="collect_set(if(sender < 0, NULL, tile))",
-                saved="coalesce(sum(if(sender < 0, size(node), 0)), 0)",
-            )
+        climb = partial(climb_to_border, rule=rule)
+        mail, seen = deliver(meet("tile", seeds, climb, wanted=climbing))
+        given, passes = mail.where("tile IS NOT NULL"), 0
+        while seen["offers"]:
+            if passes == MAX_PASSES.of(self._spark):
+                raise NotConverged(f"Drive times were still improving after {passes} passes.")
+            offers, passes = mail.where("tile IS NULL"), passes + 1
+            held = (given if known is None else given.union(known)).where("region IS NOT NULL")
+            mail, seen = deliver(meet("region", offers.union(held), cross, wanted=offers))
             log.debug("Pass %d saved %d labels", passes, seen["saved"])
-            labels = saved if labels is None else saved.union(labels.where("sender < 0"))
-            if not seen["woken"]:
-                break
+            given = given.union(mail.where("tile IS NOT NULL"))
             if passes % PASSES_PER_CHECKPOINT == 0:
-                labels = checkpoint(labels.hint("rebalance"))
-            has_news = f"tile IN ({', '.join(map(str, sorted(seen['woken'])))})"
-        else:
-            raise NotConverged(f"Drive times were still improving after {passes} passes.")
-        if passes == 1:
-            return Solution(labels.where("home"), lanes)
-        merged = self._by_tile(labels.where("home"), lanes)
-        return Solution(checkpoint(merged.applyInArrow(final_labels, _LABELS_SCHEMA)), lanes)
-
-    def labels_of(self, solution: Solution, pairs: DataFrame) -> DataFrame:
-        """The labels for snapped places that each ask about one ``dest``. No other is unpacked."""
-        pairs = self._in_lanes(pairs.where("node IS NOT NULL"), solution.lanes).distinct()
-        schema = ", ".join(f"{name} bigint" for name in LABEL_FIELDS)
-        tiles = self._meet(solution.packed, pairs, solution.lanes)
-        return tiles.applyInArrow(wanted_labels, schema)
-
-    def _in_lanes(self, pairs: DataFrame, lanes: int) -> DataFrame:
-        in_lane = f"tile + {self._tile_count} * pmod(hash(dest), {lanes}) AS tile"
-        return pairs.selectExpr(in_lane, "node", "dest")
-
-    def _seeds(self, destinations: DataFrame, k: int | None = None) -> DataFrame:
-        """The label that each destination offers its node, in every tile that has that node.
-
-        Only k can matter on one node. A ``tile`` beyond the last stands for a further lane.
-        """
-        seeds = destinations.where("node IS NOT NULL").select("tile", "node", "dest")
-        if k:
-            seeds = top_k(seeds, ["node"], ["dest"], k)
-        if self._tile_count > 1:
-            copies = self.nodes.selectExpr("node_id", "tile", "explode(tiles)")
-            seeds = seeds.join(copies.toDF("node", "home", "near"), "node")
-            seeds = seeds.withColumn("tile", F.expr("tile - home + near"))
-        return seeds.selectExpr(
-            "tile",
-            "tile AS sender",
-            "node",
-            "bigint(dest) AS dest",
-            "0L AS time_s",
-            "0L AS length_m",
-            "node AS via",
-        )
+                given = checkpoint(given.hint("rebalance"))
+        return Solution(self.tiles, rule, given, lanes)
 
-    def trace(self, solution: Solution, starts: DataFrame) -> DataFrame:
-        """The whole route of every label at the snapped ``starts``.
 
-        Each has its ``dest_rank`` at its node, and the arrays ``node_path``, ``lon`` and ``lat``.
-        Routes are traced tile by tile, and then the legs are joined end to end. Every pass
-        doubles the number of legs that a row spans.
-        """
-        wanted = starts.where("node IS NOT NULL").selectExpr("tile", "node AS start").distinct()
-        labels = solution.packed.unionByName(wanted, allowMissingColumns=True)
-        legs = self._meet(self._roads, labels).applyInArrow(trace_in_tile, _LEGS_SCHEMA)
-        gap = "raise_error('A route has a gap.')"
-        joined = {
-            name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG
-        }
-        finished = None
-        for _ in range(MAX_PASSES.of(self._spark)):
-            legs, seen = checkpoint_observing(legs, underway="count(if(start, onward, NULL))")
-            arrived, underway = legs.where("onward IS NULL"), legs.where("onward IS NOT NULL")
-            finished = arrived if finished is None else finished.unionByName(arrived)
-            if not seen["underway"]:
-                return finished.where("start").drop("start", "border", "onward")
-            following = (
-                finished.unionByName(underway)
-                .where("border")
-                .selectExpr(
-                    "node AS onward", "dest", f"struct({', '.join(_ALONG_A_LEG)}, onward) AS next"
-                )
-            )
-            legs = underway.join(following, ["onward", "dest"], "left")
-            legs = legs.withColumns({**joined, "onward": F.col("next.onward")}).drop("next")
-        raise NotConverged("Some routes had not reached their destination.")
+def _as_mail(labels: DataFrame) -> DataFrame:
+    fields = (f"array(bigint({name})) AS {name}" for name in LABEL_FIELDS)
+    return labels.selectExpr("tile", "region", "lane", *fields)
+
+
+def _seeds(destinations: DataFrame) -> DataFrame:
+    """The label that each destination gives its own node."""
+    arrived = ("int(NULL) AS region", "0 AS time_s", "0 AS length_m", "node AS via")
+    return _as_mail(destinations.selectExpr("tile", "lane", "node", "dest", *arrived))
+
+
+def _nearest_seeds(destinations: DataFrame, k: int) -> DataFrame:
+    """Only the k lowest destinations on a node can matter."""
+    placed = destinations.where("node IS NOT NULL").selectExpr("tile", "0 AS lane", "node", "dest")
+    return _seeds(top_k(placed, ["node"], ["dest"], k))
 
 
-def _spreading(rule: Spread, number: int) -> Callable[..., pa.Table]:
-    def spread(key, roads: pa.Table, labels: pa.Table) -> pa.Table:
-        return spread_in_tile(key[0].as_py(), roads, labels, rule, number)
-
-    return spread
-
-
-def _tiled(nodes: DataFrame) -> DataFrame:
-    """The located nodes with their home ``tile``, and all ``tiles`` that have a copy of them."""
-    spark = nodes.sparkSession
-    nodes = nodes.where(located()).select("node_id", "lon", "lat")
-    # The faint fourth axis divides nodes that crowd on one spot.
-    values = dict(zip(("_x", "_y", "_z", "_id"), [*cartesian(), "node_id * 1e-30"]))
-    axes, placed = list(values), nodes.selectExpr("*", once(**values))
-    node_count, tile_nodes = nodes.count(), TILE_ROWS.of(spark)
-    if node_count > tile_nodes:
-        # Borders cost passes, but once there are any, somewhat smaller tiles fill idle cores.
-        tile_nodes = min(tile_nodes, max(tile_nodes // 4, node_count // task_count(spark) + 1))
-    tiling = Tiling(placed, axes, node_count, tile_nodes, TILE_OVERLAP)
-    return placed.selectExpr(
-        *nodes.columns, f"{tiling.tile_of(axes)} AS tile", f"{tiling.tiles_near(axes)} AS tiles"
-    )
+def _questions(places: DataFrame) -> DataFrame:
+    nodes = places.where("node IS NOT NULL").select("tile", "node").distinct()
+    return nodes.selectExpr("tile", "0 AS lane", "node AS start", "bigint(NULL) AS goal")

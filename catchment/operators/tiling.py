@@ -1,125 +1,142 @@
-"""Range partitioning in several dimensions: tiles that hold about the same number of rows."""
+"""Range partitioning in several dimensions: tiles that hold about the same number of rows.
+
+Space is cut into districts and each district into tiles, with more levels if need be. A level is
+a table with one row of cuts for each district, which a task chooses from a sample of that
+district alone. Points find their tile by a join for each level. So no row, task or plan grows
+with the number of tiles, and there is no limit to it.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.sql import constant
-from catchment.kernels.arrays import matrix
-from catchment.kernels.neighbours import BoxTree
+from catchment.functions.sql import all_quoted, once
+from catchment.kernels.cuts import cut_district
+from catchment.session import broadcast_if_small
+from catchment.sources.workspace import Shelf
 
-# Together these bound the sample, and so the tiling, whatever the size of the table.
-MAX_TILES = 65_536
-SAMPLE_PER_TILE = 32
+# A level cuts each district in two at most so many times over.
+CUTS_PER_LEVEL = 10
+SAMPLE_PER_PART = 32
 MIN_SAMPLE = 4_096
 
-# A shallow tiling becomes generated code; a deeper one is looked up in a loop.
-_MAX_NESTING = 5
-_NODES_TYPE = (
-    "array<struct<axis: int, cut: double, low: double, high: double,"
-    " below: int, above: int, tile: int>>"
+_TREE_SCHEMA = (
+    "_tile int, _axes array<int>, _cuts array<double>, _firsts array<int>, _counts array<int>"
 )
+_BEYOND_CUT = "(_point[_axes[_node]] - _cuts[_node])"
+
+
+@dataclass(frozen=True)
+class _Level:
+    trees: DataFrame
+    depth: int
+    parts: int
 
 
 class Tiling:
-    """Cuts space along the widest axis of a sample until each tile has about ``tile_rows`` rows.
+    """Cuts space along its widest axes into ``count`` tiles of about ``tile_rows`` rows.
 
-    Dense towns get small tiles and empty land large ones. Every point of space has a tile, so
-    the sample affects only the balance of the work. Around each tile runs a margin that is about
-    ``overlap`` of its width, counted in rows.
+    Dense towns get small tiles and empty land large ones, and tiles with close numbers lie close
+    together. Every point of space has a tile, so the sample affects only the balance of the work.
+    A district goes by the number of its first tile.
     """
 
     def __init__(
-        self, table: DataFrame, axes: Sequence[str], rows: int, tile_rows: int, overlap: float = 0.0
+        self,
+        table: DataFrame,
+        axes: Sequence[str],
+        rows: int,
+        tile_rows: int,
+        shelf: Shelf | None = None,
     ):
-        wanted = min(MAX_TILES, max(1, math.ceil(rows / tile_rows)))
-        sample = np.empty((0, len(axes)))
-        if wanted > 1:
-            share = min(1.0, max(MIN_SAMPLE, wanted * SAMPLE_PER_TILE) / rows)
-            columns = [f"double({axis}) AS axis_{i}" for i, axis in enumerate(axes)]
-            drawn = table.sample(share, seed=0).selectExpr(*columns).toArrow()
-            sample = matrix(drawn, drawn.column_names).T
-        self.count = 0
-        self._depth = 0
-        self._overlap = overlap
-        self._nodes: list[dict] = []
-        self._divide(sample, max(1.0, len(sample) / wanted), depth=0)
-
-    def _divide(self, sample: np.ndarray, per_tile: float, depth: int) -> int:
-        """Add the subtree for a part of the sample. A leaf points back to itself."""
-        at = len(self._nodes)
-        node = {"axis": 0, "cut": 0.0, "below": at, "above": at, "tile": -1}
-        self._nodes.append(node)
-        self._depth = max(self._depth, depth)
-        tiles = round(len(sample) / per_tile)
-        if tiles <= 1 or not np.ptp(sample, axis=0).any():
-            node["tile"] = self.count
-            self.count += 1
-            return at
-        node["axis"] = int(np.ptp(sample, axis=0).argmax())
-        values = sample[:, node["axis"]]
-        in_order = np.sort(values)
-        middle = in_order[len(values) * (tiles // 2) // tiles]
-        node["cut"] = float(max(middle, values[values > values.min()].min()))
-        margin = round(self._overlap * math.sqrt(per_tile * len(values)))
-        around = np.searchsorted(in_order, node["cut"]) + np.array([-margin, margin])
-        node["low"], node["high"] = in_order.take(around, mode="clip").tolist()
-        node["below"] = self._divide(sample[values < node["cut"]], per_tile, depth + 1)
-        node["above"] = self._divide(sample[values >= node["cut"]], per_tile, depth + 1)
-        return at
-
-    def tile_of(self, axes: Sequence[str]) -> str:
-        """An expression for the tile, from 0, of the point with the given coordinates."""
-        if self._depth <= _MAX_NESTING:
-            return self._nested_ifs(axes, self._nodes[0])
-        along = " ".join(f"WHEN {i} THEN {axis}" for i, axis in enumerate(axes))
-        descend = (
-            f"aggregate(sequence(1, {self._depth}), 0, (n, step) -> if("
-            f"CASE nodes[n].axis {along} END < nodes[n].cut, nodes[n].below, nodes[n].above))"
-        )
-        nodes = constant(self._nodes, _NODES_TYPE)
-        return f"transform(array({nodes}), nodes -> nodes[{descend}].tile)[0]"
-
-    def tiles_near(self, axes: Sequence[str]) -> str:
-        """An expression for the array of tiles that have the point inside or in their margin."""
-        if not self._depth:
-            return "array(0)"
-        along = " ".join(f"WHEN {i} THEN {axis}" for i, axis in enumerate(axes))
-        children = f"""CASE
-            WHEN nodes[n].tile >= 0 THEN array(n)
-            WHEN CASE nodes[n].axis {along} END < nodes[n].low THEN array(nodes[n].below)
-            WHEN CASE nodes[n].axis {along} END >= nodes[n].high THEN array(nodes[n].above)
-            ELSE array(nodes[n].below, nodes[n].above) END"""
-        step = f"(reached, step) -> flatten(transform(reached, n -> {children}))"
-        leaves = f"aggregate(sequence(1, {self._depth}), array(0), {step})"
-        nodes = constant(self._nodes, _NODES_TYPE)
-        return f"transform(array({nodes}), nodes -> transform({leaves}, n -> nodes[n].tile))[0]"
-
-    def _nested_ifs(self, axes: Sequence[str], node: dict) -> str:
-        if node["tile"] >= 0:
-            return str(node["tile"])
-        sides = (self._nested_ifs(axes, self._nodes[node[side]]) for side in ("below", "above"))
-        return f"if({axes[node['axis']]} < {node['cut']!r}D, {', '.join(sides)})"
-
-    def boxes(self, tiled: DataFrame, lows: Sequence[str], highs: Sequence[str]) -> BoxTree:
-        """Measure what each ``_tile`` really holds. At most one row per tile is fetched."""
-        extents = tiled.groupBy("_tile").agg(
-            F.expr(f"array({', '.join(f'min(double({axis}))' for axis in lows)})"),
-            F.expr(f"array({', '.join(f'max(double({axis}))' for axis in highs)})"),
-        )
-        measured = {tile: (low, high) for tile, low, high in extents.collect()}
-        tile = np.array([node["tile"] for node in self._nodes])
-        children = np.array([[node["below"], node["above"]] for node in self._nodes])
-        low = np.full((len(tile), len(lows)), np.inf)
-        high = -low
-        for at in reversed(range(len(tile))):
-            if tile[at] in measured:
-                low[at], high[at] = measured[tile[at]]
-            else:
-                low[at], high[at] = low[children[at]].min(axis=0), high[children[at]].max(axis=0)
-        return BoxTree(tile, children, low, high)
+        self.count = max(1, math.ceil(rows / tile_rows))
+        self._shelf = shelf or Shelf(table.sparkSession)
+        self._levels: list[_Level] = []
+        cuts_left, districts = (self.count - 1).bit_length(), 1
+        while cuts_left:
+            depth = math.ceil(cuts_left / math.ceil(cuts_left / CUTS_PER_LEVEL))
+            parts = districts << depth
+            share = min(1.0, max(MIN_SAMPLE, parts * SAMPLE_PER_PART) / rows)
+            sample = self._descend(table.sample(share, seed=0), axes, keep=[])
+            trees = self._shelf.keep(f"cuts_{len(self._levels)}", partial(_grow, sample, depth))
+            # The first level is a single row.
+            trees = broadcast_if_small(trees, 0 if districts == 1 else parts)
+            self._levels.append(_Level(trees, depth, parts))
+            cuts_left, districts = cuts_left - depth, parts
+
+    def assign(self, table: DataFrame, axes: Sequence[str]) -> DataFrame:
+        """Add each row's ``_tile``, from 0, and the ``_margin`` between it and any other tile."""
+        return self._descend(table, axes, table.columns).drop("_point", "_tiles")
+
+    def _at_root(self, table: DataFrame, axes: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        point = f"array({', '.join(f'double({axis})' for axis in axes)})"
+        start = once(_point=point, _tile="0", _tiles=str(self.count), _margin="double('inf')")
+        return table.selectExpr(*all_quoted(keep), start)
+
+    def _descend(self, table: DataFrame, axes: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        rows = self._at_root(table, axes, keep)
+        step = {
+            "_node": F.expr(f"2 * _node + if({_BEYOND_CUT} < 0, 0, 1)"),
+            "_margin": F.expr(f"least(_margin, abs({_BEYOND_CUT}))"),
+        }
+        for level in self._levels:
+            rows = rows.join(level.trees, "_tile", "left").selectExpr("*", "1 AS _node")
+            for _ in range(level.depth):
+                rows = rows.withColumns(step)
+            rows = rows.selectExpr(*all_quoted(keep), "_point", "_margin", _part_reached())
+        return rows
+
+    def boxes(self, tiled: DataFrame, lows: Sequence[str], highs: Sequence[str]) -> list[DataFrame]:
+        """Measure what the parts of each level really hold, for ``in_reach``."""
+        ends = {f"_low{i}": (F.min, axis) for i, axis in enumerate(lows)}
+        ends |= {f"_high{i}": (F.max, axis) for i, axis in enumerate(highs)}
+        extremes = [extreme(name).alias(name) for name, (extreme, _) in ends.items()]
+        named = (f"double({axis}) AS {name}" for name, (_, axis) in ends.items())
+        held, boxes = tiled.selectExpr("_tile", *named), []
+        for number, level in reversed(list(enumerate(self._levels))):
+            measure = partial(held.groupBy("_tile").agg, *extremes)
+            measured = self._shelf.keep(f"boxes_{number}", measure)
+            boxes.insert(0, broadcast_if_small(measured, level.parts))
+            parts = level.trees.selectExpr("explode(array_distinct(_firsts))", "_tile")
+            held = measured.join(parts.toDF("_tile", "_district"), "_tile", "left")
+            held = held.selectExpr("coalesce(_district, _tile) AS _tile", *ends)
+        return boxes
+
+    def in_reach(
+        self,
+        places: DataFrame,
+        axes: Sequence[str],
+        box_axes: Sequence[str],
+        boxes: Sequence[DataFrame],
+    ) -> DataFrame:
+        """Each place once for every ``_tile`` whose box is within its straight ``_reach``."""
+        rows = self._at_root(places, axes, places.columns)
+        sides = f"""explode(CASE
+            WHEN {_BEYOND_CUT} < -_reach THEN array(2 * _node)
+            WHEN {_BEYOND_CUT} <= _reach THEN array(2 * _node, 2 * _node + 1)
+            ELSE array(2 * _node + 1) END)"""
+        gaps = (f"greatest(0, _low{i} - ({x}), ({x}) - _high{i})" for i, x in enumerate(box_axes))
+        near = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= _reach"
+        for level, measured in zip(self._levels, boxes):
+            rows = rows.join(level.trees, "_tile", "left").selectExpr("*", "1 AS _node")
+            for _ in range(level.depth):
+                rows = rows.withColumn("_node", F.expr(sides))
+            rows = rows.selectExpr(*all_quoted(places.columns), "_point", _part_reached())
+            rows = rows.join(measured, "_tile").where(near).select(*all_quoted(rows.columns))
+        return rows.select(*all_quoted(places.columns), "_tile")
+
+
+def _part_reached() -> str:
+    """A district that the sample missed has no cuts, and is left whole."""
+    return once(_tile="coalesce(_firsts[_node], _tile)", _tiles="coalesce(_counts[_node], 1)")
+
+
+def _grow(sample: DataFrame, depth: int) -> DataFrame:
+    districts = sample.select("_tile", "_tiles", "_point").groupBy("_tile")
+    return districts.applyInArrow(lambda points: cut_district(points, depth), _TREE_SCHEMA)

@@ -12,7 +12,7 @@ from catchment.operators.enrich import POINT_COUNT, POPULATION, enrich, enrich_l
 from catchment.operators.radius import approx_totals_within
 from catchment.plans.inputs import RetailData
 from catchment.session import concurrently
-from catchment.sources.sinks import write_table
+from catchment.sources.layers import write_features
 from catchment.sources.workspace import output_folder
 
 
@@ -38,7 +38,7 @@ def enrich_from_template(
         data.read("variable_catalog"),
     )
     name = f"{PurePosixPath(layer).stem}_enriched"
-    return write_table(enriched, output_folder(spark, out_dir), name).drop("rings")
+    return write_features(enriched, output_folder(spark, out_dir), name).drop("rings")
 
 
 def enrich_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.polygons import area, has_rings, length, ring_count, vertex_count
-from catchment.functions.sql import quoted
+from catchment.functions.polygons import area, has_rings, length, oriented, ring_count, vertex_count
+from catchment.functions.sql import once, quoted
 from catchment.operators.containment import select_by_centre
-from catchment.operators.features import measure_polygons, standard_geography
-from catchment.operators.overlay import WORLD_AREA, erase, measure_together, world_mask
+from catchment.operators.features import (
+    LEVELS,
+    POLYGON,
+    measure_polygons,
+    require_kind,
+    standard_geography,
+)
+from catchment.operators.overlay import (
+    WORLD_AREA,
+    erase,
+    measure_together,
+    world_mask,
+    world_strips,
+)
 from catchment.plans.inputs import ORIGIN_LEVEL, RetailData
-from catchment.sources.sinks import write_table
-from catchment.sources.workspace import output_folder
+from catchment.sources.layers import write_features
+from catchment.sources.workspace import checkpoint, output_folder
 
 # A remainder below this share of an area is a sliver, and counts as nothing.
 SLIVER_SHARE = 1e-6
+# The square degrees, some ten square metres, below which a territory or a hole in it is a sliver.
+SMALLEST_TERRITORY = 1e-9
+WORLD = "World"
 
 
 def standard_geography_layer(spark: SparkSession, data_dir: str, level: str = "Tract") -> DataFrame:
@@ -41,7 +56,7 @@ def geography_in_aoi(
     data = RetailData(spark, data_dir)
     areas = standard_geography(data.read("geographies"), level)
     selected = select_by_centre(areas, "geo_id", data.aoi(aoi_layer))
-    return write_table(selected, output_folder(spark, out_dir), "geography_in_aoi").selectExpr(
+    return write_features(selected, output_folder(spark, out_dir), "geography_in_aoi").selectExpr(
         "geo_id", "geo_name", f"{vertex_count()} AS vertex_count", f"{area()} AS shape_area"
     )
 
@@ -60,7 +75,7 @@ def aoi_mask(
     """
     mask = world_mask(RetailData(spark, data_dir).aoi_polygons(aoi_layer))
     pieces = mask.selectExpr("*", f"{area()} AS shape_area", f"{length()} AS shape_length")
-    saved = write_table(pieces, output_folder(spark, out_dir), "aoi_mask")
+    saved = write_features(pieces, output_folder(spark, out_dir), "aoi_mask")
     return measure_together(saved).selectExpr(
         "double(area) AS shape_area",
         f"double({WORLD_AREA} - area) AS erased_area",
@@ -75,7 +90,7 @@ def erase_markets_from_tracts(
     data = RetailData(spark, data_dir)
     tracts = data.areas("Tract", "geo_id").where(has_rings())
     pieces = erase(tracts, "geo_id", data.read("market_areas"))
-    saved = write_table(pieces, output_folder(spark, out_dir), "tracts_outside_markets")
+    saved = write_features(pieces, output_folder(spark, out_dir), "tracts_outside_markets")
     remaining = saved.groupBy("geo_id").agg(F.expr(f"sum({area()}) AS rest"))
     return (
         tracts.selectExpr("geo_id", f"{area()} AS shape_area")
@@ -87,3 +102,49 @@ def erase_markets_from_tracts(
             " AS remaining_area",
         )
     )
+
+
+def territories_outside_markets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    erase_from: str = "DMA",
+    id_field: str = "dma_id",
+    aoi_layer: str = "",
+) -> DataFrame:
+    """Save each connected territory of a media market that no market area covers, in one piece.
+
+    ``erase_from`` is a standard level, 'World' for the mask's rectangle, or any layer of polygons
+    that has the ``id_field``. An area's territories are numbered by falling size, then from the
+    west and the south. They are saved as ``territories``, with their holes, area and true outline,
+    and can serve as an area of interest or be enriched.
+    """
+    data = RetailData(spark, data_dir)
+    erasers = data.aoi_polygons(aoi_layer)
+    require_kind(erasers, POLYGON, "The area of interest")
+    if erase_from == WORLD:
+        areas = world_strips(spark).selectExpr(f"'{WORLD}' AS area_id", "rings")
+    elif erase_from in LEVELS:
+        areas = data.areas(erase_from, "area_id")
+    else:
+        layer = data.layer(erase_from, id_field, "rings")
+        areas = layer.selectExpr(f"{quoted(id_field)} AS area_id", once(rings=oriented()))
+    pieces = checkpoint(
+        erase(areas, "area_id", erasers, min_area=SMALLEST_TERRITORY).selectExpr(
+            "*", "monotonically_increasing_id() AS piece", f"{area()} AS shape_area"
+        )
+    )
+    # Only these few numbers meet in a window, as one area may have most of the territories.
+    order = "round(shape_area, 14) DESC, rings[0][0].lon, array_min(rings[0].lat), rings[0][0].lat"
+    numbers = pieces.selectExpr(
+        "piece", f"row_number() OVER (PARTITION BY area_id ORDER BY {order}) AS territory_no"
+    )
+    territories = pieces.join(numbers, "piece").selectExpr(
+        f"area_id AS {quoted(id_field)}",
+        "territory_no",
+        f"{ring_count()} - 1 AS hole_count",
+        "shape_area",
+        f"{length()} AS shape_length",
+        "rings",
+    )
+    return write_features(territories, output_folder(spark, out_dir), "territories")

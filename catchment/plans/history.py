@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,14 +123,15 @@ def backfill_monthly_features(
 
     A change is known once it has both taken effect and arrived, so no feature sees the future.
     The month's own visits and spending are the labels. Months are saved one by one under
-    ``monthly_features_<dest_count>``. A later run adds only the months that are missing or
-    half-written, and redoes ``rerun_month`` (as in 2025-03), say after late visits came in.
+    ``monthly_features_<dest_count>``. A later run writes only the months that are missing,
+    half-written or built from other inputs, as after late visits, and any ``rerun_month`` (as in
+    2025-03).
     """
     data = RetailData(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/monthly_features_{dest_count}"
     month_start = f"trunc({utc_date('visited_at')}, 'month') AS month_start"
-    in_use = data.read("store_visits").selectExpr(month_start).distinct().collect()
-    months = {f"month={month.isoformat()[:7]}": month for (month,) in sorted(in_use)}
+    digests = _input_digests(data, month_start)
+    months = {f"month={month.isoformat()[:7]}": month for month in sorted(digests)}
     if rerun_month and f"month={rerun_month}" not in months:
         raise ValueError(f"There are no visits in the month {rerun_month!r}.")
 
@@ -147,8 +148,13 @@ def backfill_monthly_features(
 
     def save(name: str) -> None:
         write_table(_one_month(data, months[name], dest_count, *shared_inputs()), folder, name)
+        write_table(spark.range(0), f"{folder}/{name}", f"_inputs-{digests[months[name]]}")
 
-    kept = set(finished_tables(spark, folder)) - {f"month={rerun_month}"}
+    kept = {
+        name
+        for name in months.keys() & finished_tables(spark, folder)
+        if f"_inputs-{digests[months[name]]}" in finished_tables(spark, f"{folder}/{name}")
+    } - {f"month={rerun_month}"}
     log.info("Keeping the finished months %s", sorted(kept))
     for some in batched((name for name in months if name not in kept), MONTHS_AT_ONCE):
         concurrently(spark, [partial(save, name) for name in some])
@@ -157,6 +163,31 @@ def backfill_monthly_features(
     return spark.read.parquet(*(f"{folder}/{name}" for name in months))
 
 
+def _input_digests(data: RetailData, month_start: str) -> dict[date, str]:
+    """For each month with visits, a digest of the rows that its features and labels come from."""
+
+    def hashed(rows: DataFrame, own_month: bool = False) -> DataFrame:
+        mark = f"xxhash64(to_json(struct({', '.join(rows.columns)}))) AS mark"
+        return rows.selectExpr(f"{own_month} AS own_month", "month_start", mark)
+
+    visit = "visit_id", "home_lon", "home_lat", "spend_cents"
+    marks = [hashed(data.read("store_visits").selectExpr(month_start, *visit), own_month=True)]
+    known = f"trunc({utc_date('greatest(changed_at, received_at)')}, 'month') AS month_start"
+    for feed in ("store_changes", "competitor_changes"):
+        changes = data.read(feed).selectExpr("*", known, "unix_micros(changed_at) AS moment")
+        marks.append(hashed(changes.drop("changed_at", "received_at")))
+    for table in (data.origins(), data.read("stores"), data.competitors()):
+        marks.append(hashed(table.selectExpr("*", "date(NULL) AS month_start")))
+    totals = reduce(DataFrame.union, marks).distinct().groupBy("own_month", "month_start")
+    totals = totals.agg(F.bit_xor("mark")).collect()
+    others = [(since, total) for own_month, since, total in totals if not own_month]
+    return {
+        month: f"{(own + sum(x for since, x in others if not since or since < month)) % 2**64:016x}"
+        for own_month, month, own in totals
+        if own_month
+    }
+
+
 def _one_month(
     data: RetailData,
     month: date,

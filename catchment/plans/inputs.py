@@ -7,12 +7,13 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.polygons import has_rings
+from catchment.functions.polygons import has_rings, oriented
 from catchment.functions.sphere import located
+from catchment.functions.sql import once
 from catchment.operators.businesses import filter_by_code, find_competitors
 from catchment.operators.containment import PolygonIndex, area_of_interest
 from catchment.operators.enrich import Variable, catalog_variables, summarise
-from catchment.operators.features import centres, standard_geography
+from catchment.operators.features import POLYGON, centres, require_kind, standard_geography
 from catchment.operators.routing import RoadNetwork
 from catchment.operators.shapes import parse_shapes, sound_polygons
 from catchment.session import concurrently
@@ -65,18 +66,25 @@ class RetailData(Tables):
         return uploads if layer is None else uploads.where(F.col("layer_name") == layer)
 
     def aoi_polygons(self, layer: str = "") -> DataFrame:
-        """The area of interest: an uploaded layer if one is named, or else all market areas."""
+        """The area of interest: the Parquet path or uploaded layer named, or all market areas."""
         if not layer:
             return self.read_as_stored("market_areas")
+        if "/" in layer:
+            saved = self.layer(layer)
+            require_kind(saved, POLYGON, "The area of interest")
+            return saved.selectExpr("* EXCEPT (rings)", once(rings=oriented()))
         shapes, systems = parse_shapes(self.uploads(layer)), self.read("coordinate_systems")
         return sound_polygons(shapes, systems, "The area of interest")
 
-    def aoi(self, layer: str = "") -> PolygonIndex:
+    def aoi_version(self, layer: str = "") -> tuple:
+        if "/" in layer:
+            return file_versions(self.spark, {"saved": layer}), layer
         sources = ("uploaded_features", "coordinate_systems") if layer else ("market_areas",)
-        polygons, versions = concurrently(
-            self.spark, [partial(self.aoi_polygons, layer), partial(self.versions, *sources)]
-        )
-        return area_of_interest(polygons, (versions, layer))
+        return self.versions(*sources), layer
+
+    def aoi(self, layer: str = "") -> PolygonIndex:
+        steps = [partial(self.aoi_polygons, layer), partial(self.aoi_version, layer)]
+        return area_of_interest(*concurrently(self.spark, steps))
 
     def markets(self) -> DataFrame:
         """The different polygons of every named market."""

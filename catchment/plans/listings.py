@@ -16,7 +16,7 @@ from catchment.operators.clusters import with_clusters
 from catchment.operators.containment import PolygonIndex, clip_points, points_in_polygons
 from catchment.operators.enrich import POPULATION, summarise
 from catchment.plans.inputs import GROCERY_NAICS, RetailData
-from catchment.sources.sinks import write_table
+from catchment.sources.layers import write_features
 from catchment.sources.workspace import output_folder
 
 
@@ -24,7 +24,8 @@ def _save_those_in_aoi(
     listing: DataFrame, aoi: PolygonIndex, out_dir: str | None, name: str
 ) -> DataFrame:
     inside = clip_points(listing, "business_id", aoi)
-    saved = write_table(inside, output_folder(listing.sparkSession, out_dir), f"businesses_{name}")
+    folder = output_folder(listing.sparkSession, out_dir)
+    saved = write_features(inside, folder, f"businesses_{name}")
     return saved.select("business_id", "coname", "naics", "sic", "lon", "lat")
 
 

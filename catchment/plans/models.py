@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.sphere import BEYOND_ANY_DISTANCE_M
 from catchment.functions.sql import quoted
-from catchment.operators.containment import points_in_polygons
+from catchment.operators.containment import PolygonIndex, points_in_polygons
 from catchment.operators.enrich import Variable, catalog_variables, enrich
 from catchment.operators.gravity import (
     USUAL_DISTANCE_POWER,
@@ -40,7 +40,14 @@ SITE_RADII_M = (1_000, 3_000, 5_000)
 SEGMENT_FEATURES = ("avg_income", "avg_age", "car_share", "child_share")
 
 
-def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
+def count_customers(data: RetailData, origins: PolygonIndex) -> DataFrame:
+    """The number of different ``customers`` at home in each origin that has any."""
+    homes = data.homes("customer_id").where("customer_id IS NOT NULL").distinct()
+    held = origins.join(homes, "half_open")
+    return held.groupBy("origin_id").agg(F.expr("count(DISTINCT customer_id) AS customers"))
+
+
+def labelled_origins(data: RetailData, folder: str) -> DataFrame:
     """The training table of the origins with rings, with their centroid and their ``customers``."""
 
     def features() -> DataFrame:
@@ -49,12 +56,7 @@ def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
         return run_stages(inputs.origins, stages, f"{folder}/interim", side_by_side=True).table
 
     def labels() -> DataFrame:
-        homes = data.homes("customer_id").where("customer_id IS NOT NULL").distinct()
-        counted = (
-            data.area_index().join(homes, "half_open")
-            .groupBy("origin_id")
-            .agg(F.expr("count(DISTINCT customer_id) AS customers"))
-        )
+        counted = count_customers(data, data.area_index())
         return checkpoint(
             data.origin_centres().join(counted, "origin_id", "left").fillna({"customers": 0})
         )
@@ -63,7 +65,7 @@ def _labelled_origins(data: RetailData, folder: str) -> DataFrame:
     return checkpoint(labelled.join(table, "origin_id"))
 
 
-def _customer_regression(variables: list[Variable]) -> Regression:
+def customer_regression(variables: list[Variable]) -> Regression:
     """Customers as households times a rate, which is linear in who lives there and in how hard
     the brand's stores and the competitors pull. Least squares fits that in a single pass."""
     features = [variable.name for variable in variables]
@@ -94,8 +96,8 @@ def train_customer_model(
     ``customer_model_error``.
     """
     data, folder = RetailData(spark, data_dir), output_folder(spark, out_dir)
-    origins = _labelled_origins(data, folder)
-    tested, model = _customer_regression(data.variables).cross_fit(
+    origins = labelled_origins(data, folder)
+    tested, model = customer_regression(data.variables).cross_fit(
         origins, "origin_id", "predicted"
     )
     error = tested.rollup("fold").agg(
@@ -121,10 +123,10 @@ def score_revised_features(
     The model is saved as ``customer_model`` and the scores as ``customer_predictions``.
     """
     data, folder = RetailData(spark, data_dir), output_folder(spark, out_dir)
-    origins = _labelled_origins(data, folder)
+    origins = labelled_origins(data, folder)
 
     def reloaded_model() -> FeatureModel:
-        _customer_regression(data.variables).fit(origins).save(spark, f"{folder}/customer_model")
+        customer_regression(data.variables).fit(origins).save(spark, f"{folder}/customer_model")
         return FeatureModel.load(spark, f"{folder}/customer_model")
 
     def revised_lists() -> DataFrame:

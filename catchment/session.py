@@ -55,6 +55,10 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.catchment.broadcastRows", 1_000_000)
 # The points, road nodes or links that one task holds in memory at a time.
 TILE_ROWS = Limit("spark.catchment.tileRows", 50_000)
+# The road nodes of one tile, at most TILE_ROWS. Its shortcuts cost their square root for each.
+ROAD_TILE_NODES = Limit("spark.catchment.roadTileNodes", 4_096)
+# The road tiles whose shortcuts one task searches together.
+REGION_TILES = Limit("spark.catchment.regionTiles", 64)
 # The passes after which an iterative job fails instead of returning a partial answer.
 MAX_PASSES = Limit("spark.catchment.maxPasses", 2_000)
 

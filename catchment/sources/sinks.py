@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GEOMETRY_COLUMNS = ("lon", "lat", "rings", "paths")
+# The marker is how a later run tells a finished table from a half-written one.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(table: DataFrame, folder: str, name: str, **options: object) -> DataFrame:
     """Save a table, with any geometry it has, as Parquet in ``folder/name`` and read it back."""
     path = f"{folder}/{name}"
-    # The marker is how a later run tells a finished table from a half-written one.
-    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    table.write.options(**MARK_SUCCESS, **options).parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import tempfile
 import threading
 import uuid
@@ -14,6 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catchment import __version__
+from catchment.session import shuffle_partitions
+from catchment.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
+from catchment.sources.files import matching_paths
 from catchment.sources.sinks import write_table
 
 _CHOOSING_FOLDER = threading.Lock()
@@ -73,22 +75,67 @@ def _observe(table: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, O
 
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables in a folder that were written to the end."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(marker.getPath().getParent().getName() for marker in found or ())
+    return [marker.split("/")[-2] for marker in matching_paths(spark, folder, "*/_SUCCESS")]
 
 
 def save_or_reuse(
-    spark: SparkSession, folder: str, version: object, build: Callable[[], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    version: object,
+    build: Callable[[], DataFrame],
+    bucket_by: str | None = None,
 ) -> tuple[DataFrame, bool]:
     """The table saved in ``folder`` for this version, and whether it was there already.
 
     A version is any value with a stable ``repr``. Every attempt writes under a name of its own,
     so a half-written table is never taken, and runs that overlap cannot spoil each other's.
+    Tables with one ``bucket_by`` column are joined on it without a shuffle.
     """
-    name = hashlib.sha256(repr((__version__, version)).encode()).hexdigest()[:32]
-    for finished in finished_tables(spark, folder):
-        if finished.startswith(name):
-            return spark.read.parquet(f"{folder}/{finished}"), True
-    return write_table(build(), folder, f"{name}-{uuid.uuid4().hex[:8]}"), False
+    version = version if bucket_by is None else (version, bucket_by)
+    if finished := _finished_version(spark, folder, version):
+        path = f"{folder}/{finished}"
+        if bucket_by is None:
+            return spark.read.parquet(path), True
+        return read_bucketed(spark, path, bucket_by, int(finished.rsplit("-", 1)[1])), True
+    name = f"{_version_name(version)}-{uuid.uuid4().hex[:8]}"
+    if bucket_by is None:
+        return write_table(build(), folder, name), False
+    buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
+    return write_bucketed(build(), f"{folder}/{name}-{buckets}", bucket_by, buckets), False
+
+
+def _version_name(version: object) -> str:
+    return hashlib.sha256(repr((__version__, version)).encode()).hexdigest()[:32]
+
+
+def _finished_version(spark: SparkSession, folder: str, version: object) -> str | None:
+    name = _version_name(version)
+    return next((each for each in finished_tables(spark, folder) if each.startswith(name)), None)
+
+
+class Shelf:
+    """Keeps tables of which each is built on those before it, such as the parts of an index.
+
+    With a ``folder`` they are saved there, and reused for as long as ``version`` stays the same.
+    A table is reused only with the very files that it was built on. Without a folder, they last
+    for this run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, version: object = None):
+        self._spark, self._folder, self._version = spark, folder, version
+
+    def has(self, name: str) -> bool:
+        """Whether the next table to keep is there already."""
+        folder = self._folder and f"{self._folder}/{name}"
+        return bool(folder and _finished_version(self._spark, folder, self._version))
+
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self._folder is None:
+            return checkpoint(build())
+        table, _ = save_or_reuse(self._spark, f"{self._folder}/{name}", self._version, build)
+        self._version = self._version, min(table.inputFiles()).rsplit("/", 2)[1]
+        return table
+
+    def branch(self, *settings: object) -> Shelf:
+        """A shelf for other tables that build on those kept so far, and on some settings."""
+        return Shelf(self._spark, self._folder, (self._version, *settings))

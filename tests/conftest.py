@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from catchment.session import BROADCAST_ROWS, TILE_ROWS, build_session
+from catchment.session import BROADCAST_ROWS, REGION_TILES, TILE_ROWS, build_session
 
 
 def pytest_addoption(parser):
@@ -68,6 +68,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set(TILE_ROWS.key, 40)
+    session.conf.set(REGION_TILES.key, 1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     return session

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catchment.operators.ranking import with_count_below
+from catchment.plain_sql import statement
 from catchment.plans.history import backfill_monthly_features, build_customer_table
 from tests.support import open_tables, rows_of, table
 
@@ -30,6 +31,23 @@ def test_a_backfill_redoes_only_the_chosen_and_the_half_written_month(
         backfill(rerun_month="1999-01")
 
 
+def test_only_a_month_whose_visits_have_grown_is_written_again(spark, tiny_data_dir, tmp_path):
+    for name in ("geographies", "stores", "businesses", "store_changes", "competitor_changes"):
+        os.symlink(f"{tiny_data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    visits = pq.read_table(f"{tiny_data_dir}/store_visits.parquet")
+    days = visits["visited_at"].to_numpy().astype("datetime64[D]").astype(str)
+
+    def backfill(until: str) -> tuple[list, list]:
+        pq.write_table(visits.filter(days < until), tmp_path / "store_visits.parquet")
+        rows = rows_of(backfill_monthly_features(spark, str(tmp_path), f"{tmp_path}/out"))
+        return rows, sorted(tmp_path.glob("out/*/month=2025-01/*.parquet"))
+
+    (early, january), (late, january_again) = backfill("2025-02-15"), backfill("2025-03-01")
+    whole = open_tables(tiny_data_dir).sql(statement("backfill_monthly_features"))
+    assert early != late == sorted(whole.filter("month_start < '2025-03-01'").fetchall())
+    assert january and january == january_again
+
+
 def test_visits_after_the_cutoff_affect_only_the_labels(spark, tiny_data_dir, tmp_path):
     for name in ("geographies", "block_points", "variable_catalog", "stores", "businesses"):
         os.symlink(f"{tiny_data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")

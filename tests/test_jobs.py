@@ -16,7 +16,7 @@ from catchment.operators.enrich import POPULATION, enrich
 from catchment.operators.learning import FeatureModel
 from catchment.plain_sql import stated_jobs, statement, with_terms
 from catchment.plans.inputs import RetailData
-from catchment.session import BROADCAST_ROWS, TILE_ROWS
+from catchment.session import BROADCAST_ROWS, REGION_TILES, TILE_ROWS
 from tests import brute
 from tests.support import assert_same_table, open_tables, vertices
 
@@ -62,6 +62,7 @@ def tiled(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set(TILE_ROWS.key, 100)
+    session.conf.set(REGION_TILES.key, 3)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
@@ -121,6 +122,7 @@ def test_equals_its_brute_force_statement(result, tables, job):
     "build_training_table_drive_time",
     "competitors_in_aoi",
     "revise_nearest_stores",
+    "drive_time_matrix",
     "competitor_opening_impact",
 )
 def test_the_large_table_plans_give_the_same(tiled, tiny_data_dir, job):
@@ -217,6 +219,36 @@ def test_tracts_keep_what_they_add_to_the_markets(result, sql, market_polygons):
         assert near or remaining == whole
 
 
+@of("territories_outside_markets")
+def test_territories_are_what_the_markets_leave_of_each_dma(result, sql, market_polygons):
+    markets, _ = brute.union_measures(market_polygons)
+    territories, dmas = tuples(result), sql("SELECT area_id, rings FROM areas WHERE layer = 'DMA'")
+    for dma_id, rings in dmas.fetchall():
+        own = [row[1:] for row in territories if row[0] == dma_id]
+        areas = [area for _, _, area, _, _ in own]
+        assert [row[0] for row in own] == list(range(1, len(own) + 1))
+        assert areas == sorted(areas, reverse=True)
+        added = brute.union_measures([*market_polygons, vertices(rings)])[0] - markets
+        assert sum(areas) == pytest.approx(added, abs=1e-8)
+        for _, holes, area, length, saved in own:
+            assert brute.union_measures([vertices(saved)]) == pytest.approx((area, length))
+            outer, *inner = vertices(saved)
+            assert len(inner) == holes and all(brute.covers([outer], *ring[0]) for ring in inner)
+            assert all(len(set(ring)) == len(ring) - 1 for ring in (outer, *inner))
+
+
+@of("territories_outside_markets")
+def test_saved_territories_serve_as_an_area_of_interest(result, saved, sql, spark, data_dir):
+    layer = str(saved / "territories")
+    found = jobs()["geography_in_aoi"](spark, data_dir, aoi_layer=layer).toArrow()["geo_id"]
+    polygons = [vertices(rings) for rings in result["rings"].to_pylist()]
+    assert sorted(found.to_pylist()) == [
+        origin
+        for origin, *centre in sorted(sql("FROM centres").fetchall())
+        if any(brute.covers(rings, *centre) for rings in polygons)
+    ]
+
+
 @of("ingest_uploaded_shapes")
 def test_shapes_are_judged_and_read_back_unchanged(result, saved, uploads):
     expected = []
@@ -526,6 +558,41 @@ def test_scores_follow_the_nearest_store(result, sql):
     assert change[farther < 0].mean() > 0 > change[farther > 0].mean()
 
 
+@of("score_new_origins")
+def test_unseen_origins_get_the_training_features_and_good_scores(result, tables, sql):
+    expected = sql(
+        f"""FROM ({statement("build_training_table")})
+        JOIN ({CUSTOMERS}) AS counted (origin_id, customers) USING (origin_id)
+        WHERE origin_id IN (SELECT origin_id FROM centres JOIN in_aoi USING (lon, lat))"""
+    )
+    assert_same_table(result.drop_columns("predicted"), expected.to_arrow_table())
+    scores = result.to_pandas()
+    assert np.isfinite(scores.predicted).all() and (scores.predicted >= 0).all()
+    assert relative_error(scores.predicted, scores.customers) < 0.5
+
+
+@of("score_site_scenarios")
+def test_a_site_raises_the_scores_of_origins_that_have_it_nearest(result, saved, sql):
+    expected = sql(
+        f"""SELECT site_id, origin_id, 1 + count(*) FILTER (distance_m <= to_site) AS n,
+            to_site, total
+        FROM (SELECT site_id, origin_id, $distance AS to_site FROM sites a, centres b)
+        JOIN ({CUSTOMERS}) AS counted (origin_id, total) USING (origin_id)
+        LEFT JOIN (FROM closest WHERE kind = 'store') USING (origin_id)
+        GROUP BY ALL HAVING n <= 6"""
+    )
+    assert [row[:5] for row in tuples(result)] == sorted(expected.fetchall())
+    scores = result.to_pandas()
+    change, origins = scores.score_after - scores.score_before, scores.drop_duplicates("origin_id")
+    assert relative_error(origins.score_before, origins.customers) < 0.45
+    assert change[scores.dest_rank == 1].mean() > max(0, change[scores.dest_rank > 1].mean())
+    gains = pq.read_table(saved / "site_gains").to_pandas().set_index("site_id").score_change
+    summed = change.groupby(scores.site_id).sum()
+    assert gains.to_dict() == pytest.approx(
+        {site: summed.get(site, 0) for site, _, _ in sql("FROM sites").fetchall()}
+    )
+
+
 @of("store_choice_model")
 def test_choice_model_beats_the_overall_share_of_each_rank(result, saved, tables):
     expected = tables.sql(statement("visits_by_store_rank")).select(

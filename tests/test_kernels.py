@@ -5,7 +5,7 @@ from __future__ import annotations
 import subprocess
 import sys
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from unittest.mock import patch
 
 import numpy as np
@@ -15,9 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from catchment.kernels import neighbours, sweep
+from catchment.kernels import corners, neighbours, paths
 from catchment.kernels.outlines import join_sides
-from catchment.kernels.roads import LABEL_FIELDS, Spread, local_roots, pack_roads, spread_in_tile
+from catchment.kernels.roads import local_roots
 from tests import brute
 from tests.support import box, vertices
 
@@ -59,24 +59,41 @@ def test_pruning_loses_no_neighbour(seed, k, tolerance):
         )
 
 
-@thoroughly
-@given(
-    st.lists(
-        st.tuples(small, small, st.integers(1, 4), st.integers(1, 2)), min_size=1, max_size=40
-    ),
-    st.lists(small, min_size=1, max_size=6),
-    st.integers(1, 3),
+road_lists = st.lists(
+    st.tuples(small, small, st.integers(1, 4), st.integers(1, 2)), min_size=1, max_size=40
 )
+EIGHT_NODES = [(node, node, 0) for node in range(8)]
+
+
+def labels_in(graph: paths.Graph, store_nodes, k: int | None, wanted: np.ndarray) -> list[tuple]:
+    seeds = np.array([(node, dest, 0, 0, node) for dest, node in enumerate(store_nodes)])
+    with patch.object(paths, "COSTS_AT_ONCE", 20):
+        return sorted(map(tuple, paths.spread(graph, seeds, wanted, k, None).tolist()))
+
+
+@thoroughly
+@given(road_lists, st.lists(small, min_size=1, max_size=6), st.sampled_from([1, 2, 3, None]))
 def test_labels_equal_dijkstra(edges, store_nodes, k):
-    nodes = [(node, node, 0) for node in range(8)]
-    parts = arrow(("src", "dst", "time_s", "length_m"), edges)
-    parts = parts.append_column("peer", pa.nulls(len(parts), pa.int32()))
-    roads = pack_roads((pa.scalar(0),), parts, arrow(("node_id", "lon", "lat"), nodes))
-    seeds = [(node, dest, 0, 0, node, 0) for dest, node in enumerate([*store_nodes, -1, 99])]
-    labels = spread_in_tile(0, roads, arrow((*LABEL_FIELDS, "sender"), seeds), Spread(k=k))
-    (packed,) = labels.select(LABEL_FIELDS).to_pylist()
+    graph = paths.Graph(np.arange(8), *np.array(edges).T)
     stores = [(dest, node, 0) for dest, node in enumerate(store_nodes)]
-    assert sorted(zip(*packed.values())) == brute.Roads(nodes, edges).labels(stores, k)
+    expected = brute.Roads(EIGHT_NODES, edges).labels(stores, k or len(stores))
+    assert labels_in(graph, store_nodes, k, np.ones(8, bool)) == expected
+
+
+@thoroughly
+@given(road_lists, st.sets(small, min_size=1), st.sampled_from([2, None]))
+def test_shortcuts_give_border_nodes_the_labels_that_the_roads_do(edges, borders, k):
+    roads, border = paths.Graph(np.arange(8), *np.array(edges).T), np.isin(range(8), [*borders])
+    overlay = paths.shortcuts(roads, border)
+    assert border[overlay[:, :2]].all()
+    by_shortcuts = labels_in(paths.Graph(np.arange(8), *overlay.T), borders, k, border)
+    assert by_shortcuts == labels_in(roads, borders, k, border)
+
+
+def test_a_route_through_a_third_border_node_gets_no_shortcut():
+    street = paths.Graph(np.arange(5), np.arange(4), np.arange(1, 5), *np.ones((2, 4), int))
+    found = paths.shortcuts(street, np.arange(5) % 2 == 0)
+    assert sorted(found.tolist()) == [[0, 2, 2, 2, 1], [2, 4, 2, 2, 3]]
 
 
 @thoroughly
@@ -87,31 +104,50 @@ def test_linked_nodes_share_a_root(links, salt):
     assert found == brute.pieces(roots, links)
 
 
+def remaining_rings(subject, erasers, side: float) -> list[dict]:
+    """Find the corners tile by tile, link them along their lines, and trace the rings."""
+    layers, edges, found = [(1, subject), *((None, rings) for rings in erasers)], [], []
+    for layer, (ring,) in layers:
+        for a, b in pairwise(ring):
+            low, high, weight = (a, b, 1) if a[::-1] < b[::-1] else (b, a, -1)
+            edges.append((layer, weight, *map(float, (*low, *high))))
+    for corner in product(np.arange(0.0, 8, side).tolist(), repeat=2):
+        depths = [(layer, 1, *[None] * 4) for layer, rings in layers if brute.holds(rings, *corner)]
+        rows = [(*row, *corner, side) for row in edges + depths]
+        names = ("subject", "weight", "x1", "y1", "x2", "y2", "west", "south", "side")
+        found += corners.corners_in_tile(arrow(names, rows)).to_pylist()
+
+    def along_lines(line: str, way: str) -> list[int]:
+        place = ("lat", "lat_rest", "lon", "lon_rest")
+        keys = [(row[line], row[way], [row[way] * row[axis] for axis in place]) for row in found]
+        return sorted(range(len(found)), key=keys.__getitem__)
+
+    links = zip(along_lines("leaves", "leaving_way"), along_lines("arrives", "arrival_way"))
+    linked = [found[corner] | {"corner": corner, "next": onward} for corner, onward in links]
+    return corners.trace_rings(pa.Table.from_pylist(linked), 1e-12).to_pylist() if linked else []
+
+
 @thoroughly
 @given(
     st.lists(st.tuples(lattice_points, lattice_points, lattice_points), max_size=7),
-    st.sampled_from([9, 10**6]),
+    st.sampled_from([(1, 2.0), (1, 4.0), (0.1, 8.0)]),
+    st.sampled_from([99, 10**6]),
 )
-def test_erasing_triangles_leaves_the_right_area(corners, max_crossings):
-    triangles = []
-    for a, b, c in corners:
+def test_erasing_triangles_leaves_the_right_area(points, grid, pairs_at_once):
+    triangles, (unit, side) = [], grid
+    for a, b, c in points:
         turn = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
         triangles += [[[a, b, c, a] if turn < 0 else [a, c, b, a]]] if turn else []
-    square, rows = [box(1, 1, 6, 6)], []
-    for subject, (ring,) in [(1, square), *((None, rings) for rings in triangles)]:
-        for a, b in pairwise(ring):
-            low, high, weight = (a, b, 1) if a[1] < b[1] else (b, a, -1)
-            if low[1] != high[1]:
-                rows.append((subject, *map(float, (*low, *high, low[1], high[1], weight, 99))))
-    with patch.object(sweep, "MAX_CROSSINGS", max_crossings):
-        pieces = (
-            sweep.erase_in_tile(arrow(("subject", *sweep.EDGE_FIELDS, "east"), rows))
-            .to_pandas()
-        )
-    widths = pieces.north_east - pieces.north_west + pieces.south_east - pieces.south_west
+    square = [box(1, 1, 6, 6)]
+    # In tenths, points that were in line are off it by a rounding error.
+    scaled = [[[(x * unit, y * unit) for x, y in ring]] for (ring,) in (square, *triangles)]
+    with patch.object(corners, "PAIRS_AT_ONCE", pairs_at_once):
+        rings = remaining_rings(scaled[0], scaled[1:], side)
     expected = brute.union_measures([square, *triangles])[0] - brute.union_measures(triangles)[0]
-    assert (widths * (pieces.north - pieces.south)).sum() / 2 == pytest.approx(expected, abs=1e-9)
-    assert pieces.south.isna().any() == (expected < 25 - 1e-9)
+    assert sum(ring["area"] for ring in rings) / unit**2 == pytest.approx(expected, abs=1e-9)
+    for ring, passed in zip(rings, vertices([ring["ring"] for ring in rings])):
+        assert len(set(passed)) == len(passed) - 1 and passed[0] == passed[-1]
+        assert brute.holds([passed], ring["lon"], ring["lat"])
 
 
 @thoroughly

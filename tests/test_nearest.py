@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.ranking import ranked_columns, ranked_list, whole_number_percentile
@@ -95,7 +94,7 @@ def test_tiles_are_balanced_although_a_third_of_the_rows_crowd_together(spark, t
     crowd = "if(id < 7000, 1e-6, 1)"
     rows = spark.range(21_000).selectExpr(f"sin(id) * {crowd} AS x", f"cos(id * id) * {crowd} AS y")
     tiling = Tiling(rows, ["x", "y"], 21_000, tile_rows)
-    sizes = dict(rows.groupBy(F.expr(tiling.tile_of(["x", "y"]))).count().collect())
+    sizes = dict(tiling.assign(rows, ["x", "y"]).groupBy("_tile").count().collect())
     assert sorted(sizes) == list(range(tiling.count))
     assert max(sizes.values()) < 2 * tile_rows
 

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from catchment.functions.polygons import signed_area
+from catchment.operators import overlay
 from catchment.operators.overlay import erase, measure_together, world_mask
+from catchment.operators.quadtree import edges_in_tiles
 from tests import brute
 from tests.support import POINTS, POLYGONS, box, table, vertices
 
@@ -75,6 +77,59 @@ def test_subjects_are_cut_kept_whole_or_removed(cramped):
         assert [vertices(rings) for owner, rings, _ in pieces if owner == name] == [subjects[name]]
 
 
+def polygons_of(pieces) -> list:
+    return sorted((name, vertices(rings)) for name, rings in pieces.collect())
+
+
+def test_pieces_are_whole_with_their_holes_and_apart_where_they_only_touch(either):
+    def hole(*limits) -> list[tuple]:
+        return box(*limits)[::-1]
+
+    wedge = [(0, 10), (1, 11), (1, 9), (0, 10)]
+    nested = [[box(2, 2, 18, 18), hole(4, 4, 16, 16)], [box(6, 6, 14, 14), hole(8, 8, 12, 12)]]
+    crumbs = [[box(5, 5, 5.00001, 5.00001)], [box(40.00001, 0, 41, 1)], [box(40, 0.00001, 41, 1)]]
+    erasers = [[wedge], *nested, *crumbs, [box(30, 0, 31, 1)], [box(31, 1, 32, 2)]]
+    # A comb, so that one outline has more corners than a cramped task may hold of a subject.
+    erasers += [[box(x, 31, x + 1, 33)] for x in range(1, 30, 2)]
+    subjects = [[box(0, 0, 20, 20)], [box(30, 0, 32, 2)], [box(40, 0, 41, 1)], [box(0, 30, 31, 32)]]
+    tables = (table(either, POLYGONS, enumerate(polygons)) for polygons in (subjects, erasers))
+    *found, (_, (comb,)) = polygons_of(erase(next(tables), "area", next(tables), 4, min_area=1e-9))
+    outer = [(0, 0), (0, 10), *box(0, 0, 20, 20)[1:]]
+    assert found == [
+        (0, [outer, wedge[::-1], hole(2, 2, 18, 18)]),
+        (0, [box(4, 4, 16, 16), hole(6, 6, 14, 14)]),
+        (0, [box(8, 8, 12, 12)]),
+        (1, [box(30, 1, 31, 2)]),
+        (1, [box(31, 0, 32, 1)]),
+    ]
+    assert len(comb) == 5 + 4 * 15 and brute.union_measures([[comb]]) == pytest.approx((47, 96))
+
+
+def test_a_heap_of_equal_subjects_is_erased_in_lanes(spark):
+    heap = table(spark, POLYGONS, enumerate([[box(0, 0, 4, 4)]] * 40))
+    pieces = erase(heap, "area", table(spark, POLYGONS, [(0, [box(1, -1, 5, 5)])]), 8)
+    assert polygons_of(pieces) == [(number, [box(0, 0, 1, 4)]) for number in range(40)]
+
+
+def test_a_detailed_mask_is_cut_into_strips_that_add_no_outline(spark, monkeypatch):
+    monkeypatch.setattr(overlay, "MASK_VERTICES", 15)
+    mask = world_mask(table(spark, POLYGONS, enumerate(ERASERS))).checkpoint()
+    area, outline = measure_together(mask).first()
+    assert mask.select("mask_id").distinct().count() == 4
+    assert (float(64_800 - area), outline - 1_080) == pytest.approx(brute.union_measures(ERASERS))
+
+
+def test_no_tile_is_overfull_although_most_edges_crowd_in_ever_smaller_spots(spark):
+    edges = spark.range(9_000).selectExpr(
+        "id", "pow(1000, -(id % 3)) AS spot", "7 + spot * rand(1) AS x1", "3 + spot * rand(2) AS y1"
+    )
+    edges = edges.selectExpr("id", "x1", "y1", "x1 + spot / 100 AS x2", "y1 + spot / 150 AS y2")
+    tiled, copies = edges_in_tiles(edges, 100)
+    at_home = "x1 BETWEEN west AND west + side AND y1 BETWEEN south AND south + side"
+    assert tiled.where(at_home).count() == 9_000 and copies < 15_000
+    assert tiled.groupBy("west", "south", "side").count().where("count > 100").isEmpty()
+
+
 def test_only_polygons_make_a_mask(spark):
     with pytest.raises(ValueError, match="has Point"):
         world_mask(table(spark, POINTS, []))

@@ -5,11 +5,15 @@ import logging
 import numpy as np
 import pytest
 
-from catchment.operators import routing
-from catchment.operators.closest import closest_routes, with_nearest_by_road
+from catchment.operators import road_tiles, routing
+from catchment.operators.closest import (
+    closest_routes,
+    drive_times_within_groups,
+    with_nearest_by_road,
+)
 from catchment.operators.network import connected_components, with_edge_faults
 from catchment.operators.routing import RoadNetwork
-from catchment.session import MAX_PASSES, NotConverged
+from catchment.session import MAX_PASSES, REGION_TILES, ROAD_TILE_NODES, NotConverged
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table, vertices
 
@@ -58,7 +62,7 @@ ROADS = brute.Roads(NODES, EDGES)
 @pytest.fixture(scope="module")
 def network(cramped):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(routing, "HUB_DEGREE", 12)
+        patch.setattr(road_tiles, "HUB_DEGREE", 12)
         return RoadNetwork(table(cramped, NODE_SCHEMA, NODES), table(cramped, EDGE_SCHEMA, EDGES))
 
 
@@ -91,6 +95,56 @@ def test_later_passes_save_only_what_they_change(network, caplog):
     assert len(later) > 1 and sum(later) < first
 
 
+def tiled_network(spark, tile_nodes: int, region_tiles: int, edges=EDGES) -> RoadNetwork:
+    session = spark.newSession()
+    session.conf.set(ROAD_TILE_NODES.key, tile_nodes)
+    session.conf.set(REGION_TILES.key, region_tiles)
+    return RoadNetwork(table(session, NODE_SCHEMA, NODES), table(session, EDGE_SCHEMA, edges))
+
+
+def test_one_pass_over_border_nodes_crosses_all_tiles_of_a_region(spark, caplog):
+    streets = [edge for edge in EDGES if edge[2] != 6]
+    network, roads = tiled_network(spark, 14, 64, streets), brute.Roads(NODES, streets)
+    borders = {node for (node,) in network.tiles.members.where("border").select("node").collect()}
+    assert network.tiles.counts == {"tile": 9, "region": 1} and len(borders) < len(NODES) / 2
+    assert set(np.ravel(rows_of(network.tiles.shortcuts["src", "dst"]))) == borders
+
+    stores = NODES[: SIDE**2 : 4]
+    before = on_nodes(network, stores)
+    with caplog.at_level(logging.DEBUG, routing.__name__):
+        solution = network.nearest(before, 2)
+    assert len(caplog.records) == 1
+    crossed = solution.given.where("region IS NOT NULL").selectExpr("explode(node)")
+    assert {node for (node,) in crossed.collect()} == borders
+    labels = solution.labels.checkpoint()
+    assert rows_of(labels) == roads.labels(stores, 2)
+
+    revised = network.revise_nearest(labels, before, before.where("dest > 0"), 2)
+    assert rows_of(revised.labels) == roads.labels(stores[1:], 2)
+    assert revised.redone.count() <= 3
+
+
+def test_a_matrix_widens_its_horizon_until_every_pair_is_settled(spark, monkeypatch):
+    monkeypatch.setattr(routing, "FIRST_HORIZON_S", 9)
+    network = tiled_network(spark, 32, 2)
+    session, columns = network.nodes.sparkSession, "lon double, lat double, town int"
+    origins = [(*node, node[0] % 2) for node in [*NODES[::5], NODES[-1], (500, None, None)]]
+    stores = [(*store, town) for store in STORES for town in (0, 1) if store[0] + town != 4]
+    found = drive_times_within_groups(
+        table(session, f"id bigint, {columns}", origins),
+        table(session, f"shop bigint, {columns}", stores),
+        "town",
+        network,
+    )
+    expected = [
+        (origin, shop, *ROADS.towards(ROADS.snap(*site)).get(ROADS.snap(*home), (None, None))[:2])
+        for origin, *home, town in origins[:-1]
+        for shop, *site, shops_town in sorted(stores)
+        if town == shops_town
+    ]
+    assert rows_of(found.select("id", "shop", "time_s", "distance_m")) == expected
+
+
 def test_a_saved_network_is_read_again_until_its_version_changes(spark, tmp_path):
     def labels(edges, version: int) -> list:
         tables = table(spark, NODE_SCHEMA, NODES), table(spark, EDGE_SCHEMA, edges)
