@@ -12,7 +12,6 @@ tolerance, and neighbouring tiles always agree. Doubles decide wherever they can
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from hashlib import blake2b
 
 import numpy as np
@@ -39,12 +38,12 @@ class _Points:
         self.lon, self.lon_rest = _in_degrees(xs, divisors * scale)
         self.lat, self.lat_rest = _in_degrees(ys, divisors * scale)
 
-    def north_of(self, lat: np.ndarray) -> np.ndarray:
-        """A number with the exact sign of each point's height above each latitude."""
-        return self.lat[:, None] - lat + self.lat_rest[:, None]
+    def north_of(self, point: np.ndarray, lat: np.ndarray) -> np.ndarray:
+        """A number with the exact sign of each point's height above its latitude."""
+        return self.lat[point] - lat + self.lat_rest[point]
 
-    def east_of(self, lon: np.ndarray) -> np.ndarray:
-        return self.lon[:, None] - lon + self.lon_rest[:, None]
+    def east_of(self, point: np.ndarray, lon: np.ndarray) -> np.ndarray:
+        return self.lon[point] - lon + self.lon_rest[point]
 
 
 def _in_degrees(units: np.ndarray, per_degree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +58,7 @@ def _as_fractions(values: np.ndarray) -> np.ndarray:
 
 
 class _Edges:
-    """A tile's edges in degrees, and in units so small that all coordinates are whole numbers."""
+    """A tile's edges from south to north, in degrees and in units that make all of them whole."""
 
     def __init__(self, ends: np.ndarray, box: np.ndarray):
         self.x1, self.y1, self.x2, self.y2 = ends
@@ -76,13 +75,24 @@ class _Edges:
         found = self._in_tile(self.xs, self.ys, ones)
         found |= self._in_tile(self.xs + self.dx, self.ys + self.dy, ones)
         everyone = np.arange(len(ones))
-        for some in np.array_split(everyone[:, None], len(ones) ** 2 // PAIRS_AT_ONCE + 1):
-            level = (self.y1[some] < self.y2) & (self.y1 < self.y2[some])
-            abreast = (self.west[some] < self.east) & (self.west < self.east[some])
-            a, b = np.nonzero(level & abreast & (some < everyone))
-            found |= self._in_tile(*self._crossings(some[a, 0], b))
+        stops = np.maximum(np.searchsorted(self.y1, self.y2), everyone + 1)
+        for some in np.array_split(everyone, (stops - everyone).sum() // PAIRS_AT_ONCE + 1):
+            a, b = expand_ranges(some + 1, stops[some])
+            abreast = (self.west[some[a]] < self.east[b]) & (self.west[b] < self.east[some[a]])
+            found |= self._in_tile(*self._crossings(some[a[abreast]], b[abreast]))
         return np.array(sorted(found), object).reshape(-1, 3)
 
+    def most_on_one_level(self) -> int:
+        ended = np.searchsorted(np.sort(self.y2), self.y1)
+        return (np.arange(len(ended)) + 1 - ended).max(initial=0)
+
+    def level_with(self, points: _Points) -> tuple[np.ndarray, np.ndarray]:
+        """Each point with every edge that reaches its latitude."""
+        order = np.argsort(points.lat)
+        lat = points.lat[order]
+        edge, place = expand_ranges(lat.searchsorted(self.y1), lat.searchsorted(self.y2, "right"))
+        return order[place], edge
+
     def _crossings(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         across = self.dx[a] * self.dy[b] - self.dy[a] * self.dx[b]
         x, y = ((start[b] - start[a]) * np.sign(across) for start in (self.xs, self.ys))
@@ -95,39 +105,46 @@ class _Edges:
     def _in_tile(self, x: np.ndarray, y: np.ndarray, divisor: np.ndarray) -> set[tuple]:
         west, south, east, north = (limit * divisor for limit in self.box)
         points = np.stack([x, y, divisor])[:, (west <= x) & (x < east) & (south <= y) & (y < north)]
-        return set(zip(*points // np.frompyfunc(math.gcd, 3, 1)(*points)))
-
-    def rough_sides(self, lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
-        """Positive left of each edge, by the very formula of the point-in-polygon join."""
-        return (self.x2 - self.x1) * (lat - self.y1) - (self.y2 - self.y1) * (lon - self.x1)
-
-    def sides(self, points: _Points) -> np.ndarray:
-        """Like ``rough_sides`` for each point, but with the exact sign."""
-        sides = self.rough_sides(points.lon[:, None], points.lat[:, None])
-        p, e = np.nonzero(abs(sides) <= _DOUBT * (self.east - self.west + self.y2 - self.y1))
-        east = points.xs[p] - self.xs[e] * points.divisors[p]
-        north = points.ys[p] - self.ys[e] * points.divisors[p]
-        sides[p, e] = np.sign(self.dx[e] * north - self.dy[e] * east)
+        return set(zip(*_in_lowest_terms(points)))
+
+    def rough_sides(self, lon: np.ndarray, lat: np.ndarray, edge: np.ndarray) -> np.ndarray:
+        """Positive left of the edge, by the very formula of the point-in-polygon join."""
+        x1, y1 = self.x1[edge], self.y1[edge]
+        return (self.x2[edge] - x1) * (lat - y1) - (self.y2[edge] - y1) * (lon - x1)
+
+    def sides(self, points: _Points, point: np.ndarray, edge: np.ndarray) -> np.ndarray:
+        """Like ``rough_sides``, but with the exact sign."""
+        sides = self.rough_sides(points.lon[point], points.lat[point], edge)
+        unsure = abs(sides) <= _DOUBT * (self.east - self.west + self.y2 - self.y1)[edge]
+        point, edge = point[unsure], edge[unsure]
+        east = points.xs[point] - self.xs[edge] * points.divisors[point]
+        north = points.ys[point] - self.ys[edge] * points.divisors[point]
+        sides[unsure] = np.sign(self.dx[edge] * north - self.dy[edge] * east)
         return sides
 
-    def is_left(self, sides: np.ndarray) -> np.ndarray:
+    def is_left(self, sides: np.ndarray, edge: np.ndarray) -> np.ndarray:
         """A point on an edge counts as a tiny step east of it and a far tinier one north."""
-        return ((sides > 0) | (sides == 0) & (self.y1 == self.y2)).astype(np.int8)
+        return ((sides > 0) | (sides == 0) & (self.y1 == self.y2)[edge]).astype(int)
 
     def bearings(self) -> np.ndarray:
         """Numbers that order the directions against the clock, and are 0 for due east."""
-        slopes = [Fraction(-dx, dy) if dy else -math.inf for dx, dy in zip(self.dx, self.dy)]
-        rank = {slope: place for place, slope in enumerate(sorted({*slopes, -math.inf}))}
-        return np.array([rank[slope] for slope in slopes], int)
+        rising, bearings = self.y1 < self.y2, np.zeros(len(self.dy), int)
+        # Two different slopes are at least the inverse of this apart.
+        fineness = max(self.dy, default=0) ** 2
+        slopes = -self.dx[rising] * fineness // self.dy[rising]
+        bearings[rising] = 1 + np.unique(slopes, return_inverse=True)[1]
+        return bearings
 
     def line_names(self) -> pa.Array:
         """A name for each edge's endless line, which is the same in every tile."""
-        names = []
-        for x, y, dx, dy in zip(self.xs, self.ys, self.dx, self.dy):
-            east, north = (step // math.gcd(dx, dy) for step in (dx, dy))
-            line = f"{east} {north} {Fraction(east * y - north * x, self.scale)}"
-            names.append(blake2b(line.encode(), digest_size=16).digest())
-        return pa.array(names, pa.binary())
+        terms = np.stack([self.dx * self.scale, self.dy * self.scale, self.dx * self.ys])
+        terms[2] -= self.dy * self.xs
+        lines = (repr(line).encode() for line in zip(*_in_lowest_terms(terms)))
+        return pa.array([blake2b(line, digest_size=16).digest() for line in lines], pa.binary())
+
+
+def _in_lowest_terms(triples: np.ndarray) -> np.ndarray:
+    return triples // np.frompyfunc(math.gcd, 3, 1)(*triples)
 
 
 def corners_in_tile(tile: pa.Table) -> pa.Table:
@@ -138,6 +155,7 @@ def corners_in_tile(tile: pa.Table) -> pa.Table:
     another, and each ``way`` is 1 for upwards or -1.
     """
     west, south, side = (tile[name][0].as_py() for name in ("west", "south", "side"))
+    tile = tile.sort_by("y1")
     subjects = tile["subject"].combine_chunks().dictionary_encode()
     layer, weight = subjects.indices.fill_null(-1).to_numpy() + 1, tile["weight"].to_numpy()
     is_edge = tile["x1"].is_valid().to_numpy() & (len(subjects.dictionary) > 0)
@@ -147,19 +165,19 @@ def corners_in_tile(tile: pa.Table) -> pa.Table:
     edges = _Edges(matrix(tile.filter(is_edge), ("x1", "y1", "x2", "y2")), box)
     bearing, lines, nodes, found = edges.bearings(), edges.line_names(), edges.nodes(), []
 
-    for some in np.array_split(nodes, len(nodes) * len(tile) // PAIRS_AT_ONCE + 1):
+    tests_per_node = edges.most_on_one_level() + np.count_nonzero(edges.west <= west)
+    for some in np.array_split(nodes, len(nodes) * tests_per_node // PAIRS_AT_ONCE + 1):
         points = _Points(*some.T, edges.scale)
-        sides = edges.sides(points)
-        crossed = _crossed_from_corner(edges, points, sides, west, south)
-        node, edge = np.nonzero(crossed)
-        depth = np.tile(at_corner, (len(some), 1))
-        np.add.at(depth, (node, layer[edge]), crossed[node, edge] * weight[edge])
+        level = edges.level_with(points)
+        sides = edges.sides(points, *level)
+        node, edge, crossed = _crossed_from_corner(edges, points, *level, sides, west, south)
+        depths = _Depths(len(some), at_corner, node, layer[edge], crossed * weight[edge])
 
-        node, edge, way = _spokes(edges, points, sides)
+        node, edge, way = _spokes(edges, points, *(each[sides == 0] for each in level))
         # Going round starts just past due east, so that direction comes last.
         angle = (bearing[edge] + (way < 0) * (len(bearing) + 1) - 1) % (2 * len(bearing) + 2)
         step = -way * weight[edge]
-        owner, opens, closes = _remaining_sectors(depth, node, layer[edge], angle, step)
+        owner, opens, closes = _remaining_sectors(depths, node, layer[edge], angle, step)
         place = ("lon", "lat", "lon_rest", "lat_rest")
         corners = {"subject": subjects.dictionary.take(owner - 1)}
         corners |= {name: getattr(points, name)[node[opens]] for name in place}
@@ -170,52 +188,82 @@ def corners_in_tile(tile: pa.Table) -> pa.Table:
 
 
 def _crossed_from_corner(
-    edges: _Edges, points: _Points, sides: np.ndarray, west: float, south: float
+    edges: _Edges,
+    points: _Points,
+    point: np.ndarray,
+    edge: np.ndarray,
+    sides: np.ndarray,
+    west: float,
+    south: float,
 ) -> np.ndarray:
-    """1 where the way north from the corner, then east to a point, crosses an edge rightwards.
+    """The edges on the way north from the tile's corner, and then east to each point.
 
-    It is -1 for leftwards.
+    The rows are the point, the edge, and 1 if it is crossed rightwards or -1 if leftwards.
     """
     turns = _Points(edges.box[0] * points.divisors, points.ys, points.divisors, edges.scale)
-    at_corner = edges.is_left(edges.rough_sides(west, south))
-    at_turn, at_point = edges.is_left(edges.sides(turns)), edges.is_left(sides)
-    over_corner = (edges.west <= west) & (west < edges.east)
-    beside_point = (points.north_of(edges.y1) >= 0) & (points.north_of(edges.y2) < 0)
-    return over_corner * (at_corner - at_turn) + beside_point * (at_turn - at_point)
+    beside = points.north_of(point, edges.y1[edge]) >= 0
+    beside &= points.north_of(point, edges.y2[edge]) < 0
+    at_turn = edges.is_left(edges.sides(turns, point, edge), edge)
+    eastwards = point, edge, beside * (at_turn - edges.is_left(sides, edge))
+
+    over_corner = np.flatnonzero((edges.west <= west) & (west < edges.east))
+    point, edge = (grid.ravel() for grid in np.meshgrid(np.arange(len(points.xs)), over_corner))
+    at_corner = edges.is_left(edges.rough_sides(west, south, edge), edge)
+    northwards = point, edge, at_corner - edges.is_left(edges.sides(turns, point, edge), edge)
+    both = np.concatenate([eastwards, northwards], axis=1)
+    return both[:, both[2] != 0]
+
+
+def _spokes(
+    edges: _Edges, points: _Points, node: np.ndarray, edge: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Of nodes in line with edges, each way that its edge goes on from it: 1 for upwards or -1."""
+    level = (edges.y1 == edges.y2)[edge]
+    past_start, past_end = (
+        np.where(level, points.east_of(node, x[edge]), points.north_of(node, y[edge]))
+        for x, y in ((edges.x1, edges.y1), (edges.x2, edges.y2))
+    )
+    on_edge = (past_start >= 0) & (past_end <= 0)
+    downwards, pair = np.nonzero([on_edge & (past_end < 0), on_edge & (past_start > 0)])
+    return node[pair], edge[pair], 1 - 2 * downwards
+
+
+class _Depths:
+    """How many polygons of each layer are around each node, where going round it starts."""
 
+    def __init__(self, nodes: int, at_corner: np.ndarray, node, layer, entered):
+        self.layers, around = len(at_corner), np.flatnonzero(at_corner)
+        starts = (np.arange(nodes)[:, None] * self.layers + around).ravel()
+        keys, entry = np.unique(np.append(starts, node * self.layers + layer), return_inverse=True)
+        depths = np.bincount(entry, np.append(np.tile(at_corner[around], nodes), entered))
+        self.keys, self._depths = keys[depths != 0], np.append(depths[depths != 0], 0)
 
-def _spokes(edges: _Edges, points: _Points, sides: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each node with an edge that goes on from it, and the way: 1 for upwards or -1."""
-    level = edges.y1 == edges.y2
-    past_start = np.where(level, points.east_of(edges.x1), points.north_of(edges.y1))
-    past_end = np.where(level, points.east_of(edges.x2), points.north_of(edges.y2))
-    on_edge = (sides == 0) & (past_start >= 0) & (past_end <= 0)
-    downwards, node, edge = np.nonzero([on_edge & (past_end < 0), on_edge & (past_start > 0)])
-    return node, edge, 1 - 2 * downwards
+    def of(self, key: np.ndarray) -> np.ndarray:
+        """A key is a node times the number of layers, plus a layer."""
+        return self._depths[np.searchsorted(self.keys, key)] * np.isin(key, self.keys)
 
 
 def _remaining_sectors(
-    depth: np.ndarray, node: np.ndarray, layer: np.ndarray, angle: np.ndarray, step: np.ndarray
+    depths: _Depths, node: np.ndarray, layer: np.ndarray, angle: np.ndarray, step: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """The layer of each remaining sector, and the spokes that open and close it.
 
-    ``depth`` holds each node's depths where going round starts. A *star* is a node as one subject
-    sees it, with that subject's spokes and those of the erasers.
+    A *star* is a node as one subject sees it, with that subject's spokes and the erasers'.
     """
-    present = depth != 0
-    present[node, layer], present[:, ERASERS] = True, False
-    star_node, star_layer = np.nonzero(present)
+    key = node * depths.layers + layer
+    stars = np.union1d(depths.keys, key)
+    stars = stars[stars % depths.layers != ERASERS]
+    star_node, star_layer = np.divmod(stars, depths.layers)
     erasing, own = np.flatnonzero(layer == ERASERS), np.flatnonzero(layer != ERASERS)
     shared, star = expand_ranges(*np.searchsorted(star_node, [node[erasing], node[erasing] + 1]))
-    numbers = np.cumsum(present).reshape(present.shape) - 1
-    spoke, star = np.append(erasing[shared], own), np.append(star, numbers[node[own], layer[own]])
+    spoke, star = np.append(erasing[shared], own), np.append(star, np.searchsorted(stars, key[own]))
     order = np.lexsort((angle[spoke], star))
     spoke, star = spoke[order], star[order]
 
     # The steps of every star add up to nothing, so one running sum serves them all.
     erases = layer[spoke] == ERASERS
-    inside = depth[star_node[star], star_layer[star]] + np.cumsum(step[spoke] * ~erases) > 0
-    erased = depth[star_node[star], ERASERS] + np.cumsum(step[spoke] * erases) > 0
+    inside = depths.of(stars)[star] + np.cumsum(step[spoke] * ~erases) > 0
+    erased = depths.of(stars - star_layer + ERASERS)[star] + np.cumsum(step[spoke] * erases) > 0
     last = np.roll(run_starts(star, angle[spoke]), -1)
     spoke, star, remains = spoke[last], star[last], (inside & ~erased)[last]
     changes = np.empty(len(star), bool)

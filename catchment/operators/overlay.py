@@ -29,7 +29,7 @@ from catchment.session import TILE_ROWS, concurrently, task_count
 from catchment.sources.workspace import checkpoint_observing
 
 WORLD_AREA = 360 * 180
-EDGES_PER_TILE = 500
+EDGES_PER_TILE = 4_096
 # Square degrees, about a square millimetre.
 MIN_AREA = 1e-16
 # The mask is cut into strips, so that no polygon has many more vertices than this.

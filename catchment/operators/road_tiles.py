@@ -112,13 +112,15 @@ class RoadTiles:
         return meetings.applyInArrow(lambda graph, letters: step(graph, letters), schema)
 
     def _grouped(self, table: DataFrame, by: str, lanes: int) -> GroupedData:
-        """Group a table by tile or region and by lane, dealing the groups out evenly."""
+        """Group a table by tile or region and by lane, dealing the groups out in turn.
+
+        An odd stride keeps the tiles of one lane from falling to the same few tasks.
+        """
         groups = self.counts[by] * lanes
         # Spark would shuffle a single partition once more.
         tasks = max(2, min(groups, task_count(self._spark)), groups // GROUPS_PER_TASK[by])
         # Renaming gives each side of a cogroup columns of its own, even if both are one table.
-        slot = f"{by} + {self.counts[by]} * lane AS slot"
-        slotted = table.toDF(*table.columns).selectExpr("*", slot)
+        slotted = table.toDF(*table.columns).selectExpr("*", f"{by} * {lanes | 1} + lane AS slot")
         return slotted.repartitionById(tasks, "slot").groupBy("slot")
 
 
