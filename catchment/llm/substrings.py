@@ -7,7 +7,7 @@ first seed of its group; thus a group costs as many comparisons as it has member
 this leaves in doubt, as they might equal some third seed's, are settled by their hashes.
 Overlapping matches are then chained into maximal repeats.
 
-Words are compared by 32-bit hashes and windows by 64-bit ones.
+Words and windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from catchment.llm.words import (
     hash_words,
     offsets_of,
     owners_of,
-    scrambled,
+    run_hashes,
     split_words,
 )
 from catchment.operators.joins import look_up
@@ -48,7 +48,6 @@ _SEED = "anchor bigint, doc_id bigint, start int, windows int, lead int"
 _SEED_FIELDS = ("anchor", "doc_id", "start", "windows", "lead")
 # The seeds of one anchor are compared in groups of about this many.
 _GROUP_SEEDS = 256
-_BASE = 0x9E3779B97F4A7C15
 
 
 def drop_repeats(docs: DataFrame, window: int = 35, anchor_words: int = 12) -> DataFrame:
@@ -59,8 +58,10 @@ def drop_repeats(docs: DataFrame, window: int = 35, anchor_words: int = 12) -> D
     Adds ``n_words`` (before the cut), ``n_removed`` and the ``repeats`` as half-open ranges of
     word numbers, in place of any such columns.
 
-    Null and short texts stay as they are. Rows without an id are left out, and of rows that
-    share an id one is returned, so a repeated row does not repeat its own text.
+    Null and short texts stay as they are, and an empty table gives an empty one. Rows without an
+    id are left out, and of rows that share an id one is returned, so a repeated row does not
+    repeat its own text. A text of any length is judged whole, by a task that needs about thirty
+    times its size.
     """
     docs = one_per_id(docs)
     ranges = F.expr("sort_array(collect_list(struct(start, stop))) AS repeats")
@@ -91,6 +92,7 @@ def maximal_repeats(docs: DataFrame, window: int, anchor_words: int) -> DataFram
         anchors = save_step(map_batches(texts, search.winnow, _SEED), f"{folder}/anchors")
         seeds = _shared(anchors, "anchor").groupBy("doc_id")
         seeds = seeds.agg(F.collect_list(F.struct(*_SEED_FIELDS, "copies")).alias("seeds"))
+        seeds = save_step(seeds, f"{folder}/seeds")
         flanked = map_batches(
             texts.join(seeds, "doc_id"), search.add_words, f"{_SEED}, copies bigint, words binary"
         )
@@ -124,17 +126,7 @@ def _chained(matches: DataFrame) -> DataFrame:
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words end to end, and the offsets between the texts."""
     words, lengths = split_words(texts)
-    return hash_words(words).astype(np.uint32), offsets_of(lengths)
-
-
-def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of every run of ``length`` codes, from prefix sums modulo 2 ** 64."""
-    powers, inverses = (
-        np.cumprod(np.full(len(codes), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.insert(np.cumsum(scrambled(codes.astype(np.uint64)) * powers), 0, 0)
-    runs = sums[length:] - sums[:-length]
-    return scrambled(runs * inverses[: len(runs)])
+    return hash_words(words), offsets_of(lengths)
 
 
 def _agreement(codes: np.ndarray, a: np.ndarray, b: np.ndarray, step: int, room: np.ndarray):
@@ -158,7 +150,7 @@ class _Search:
     def winnow(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The seeds of some documents. Of equal anchors in a window, the leftmost is chosen."""
         codes, offsets = _word_codes(docs["text"])
-        grams = _run_hashes(codes, self.anchor_words)
+        grams = run_hashes(codes, self.anchor_words)
         # The low half carries each n-gram's place through the sliding minimum.
         least = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
         covered, choices = 1, self.window - self.anchor_words + 1
@@ -196,7 +188,7 @@ class _Search:
         """
         anchor, doc, start, windows, lead, copies = matrix(seeds, (*_SEED_FIELDS, "copies"))
         data, offsets = flat_bytes(seeds["words"])
-        codes, offsets = data.view(np.uint32), offsets // 4
+        codes, offsets = data.view(np.uint64), offsets // 8
         heads = run_starts(anchor)
         group = np.cumsum(heads) - 1
         head, members = np.flatnonzero(heads)[group], np.bincount(group)[group]
@@ -216,7 +208,7 @@ class _Search:
         matched = (lead - left)[seed] <= shift
         matched &= shift + self.window <= (lead + right)[seed]
         seed, shift = (values[heads[seed] | ~matched] for values in (seed, shift))
-        doubt = _run_hashes(codes, self.window)[offsets[seed] + shift].view(np.int64)
+        doubt = run_hashes(codes, self.window)[offsets[seed] + shift].view(np.int64)
 
         starts = np.append((start + lead - left)[sure], start[seed] + shift)
         lengths = np.append((left + right)[sure], np.full(len(seed), self.window))

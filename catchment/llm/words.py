@@ -17,6 +17,7 @@ SEED = 42
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # The multipliers of the SplitMix64 finaliser.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,3 +85,13 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     for column in columns:
         hashed = scrambled(hashed + column.view(np.uint64))
     return hashed
+
+
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every run of ``length`` codes, from prefix sums modulo 2 ** 64."""
+    powers, inverses = (
+        np.cumprod(np.full(len(codes), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.insert(np.cumsum(scrambled(codes.astype(np.uint64)) * powers), 0, 0)
+    runs = sums[length:] - sums[:-length]
+    return scrambled(runs * inverses[: len(runs)])

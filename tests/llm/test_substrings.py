@@ -51,3 +51,9 @@ def test_odd_rows_and_an_empty_table(spark):
     ]
     assert_untouched(cut, "n_words", "repeats")
     assert drop_repeats(rows.limit(0)).collect() == []
+
+
+def test_words_whose_hashes_agree_in_their_low_half_still_differ(spark):
+    flanks = prose("before", 17), prose("after", 17)
+    texts = [f" {middle} ".join(flanks) for middle in ("w6164", "w10661")]
+    assert rows_of(drop_repeats(documents(spark, texts)).select("n_removed")) == [(0,), (0,)]
