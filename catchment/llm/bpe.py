@@ -24,12 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.kernels.arrays import expand_ranges, list_array
+from catchment.llm.pieces import Splitter, library_splitter
 from catchment.llm.rows import SAFE_TEXT, batch_udf, boxed, unboxed
 from catchment.llm.words import binaries, offsets_of
 
-# How byte-level tokenizers cut a text into the pieces within which tokens merge.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _BYTES = 256
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED_PIECE = 64
@@ -73,9 +71,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, in place of any such column.
 
     No token is added, but a special token that the text spells out gets its id. Null and empty
-    texts have no ids. Every row is returned, nothing is shuffled, and no other column is read.
+    texts have no ids. Every row is returned, so an empty table gives an empty one; nothing is
+    shuffled, and no other column is read. A text of any length is encoded whole, by a task that
+    needs about thirty times its size.
     """
-    ids = batch_udf(docs.sparkSession, _TextEncoder(tokenizer).encode_all, "array<int>")
+    encoder = _TextEncoder(tokenizer, library_splitter())
+    ids = batch_udf(docs.sparkSession, encoder.encode_all, "array<int>")
     return docs.withColumn("token_ids", ids(F.expr(SAFE_TEXT)))
 
 
@@ -95,7 +96,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> D
     If ``packed``, the ids are one binary of little-endian 32-bit numbers, as training files have
     them. This takes one Python worker for each task, whereas ``encode`` and ``decode`` take two.
     """
-    encoder, table = _TextEncoder(tokenizer), _OffsetTable(tokenizer)
+    encoder, table = _TextEncoder(tokenizer, library_splitter()), _OffsetTable(tokenizer)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = encoder.encode_all(texts)
@@ -201,11 +202,10 @@ def _longest_prefix(spelling: str, ages: dict[str, int]) -> int | None:
 
 
 class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, splitter: Splitter):
+        self._tokenizer, self._splitter = tokenizer, splitter
         specials = sorted(tokenizer.special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._pieces = regex.compile(PIECES)
 
     @cached_property
     def _piece_ids(self) -> _Memo:
@@ -223,7 +223,7 @@ class _TextEncoder:
             if number % 2:
                 ids.append(struct.pack("<I", self._tokenizer.special_ids[part]))
             else:
-                ids += map(self._piece_ids.__getitem__, self._pieces.findall(part))
+                ids += map(self._piece_ids.__getitem__, self._splitter.split(part))
         return b"".join(ids)
 
 

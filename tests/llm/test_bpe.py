@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from itertools import pairwise
+import sys
+from itertools import batched, pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from catchment.llm import bpe
 from catchment.llm.jobs import TOKENIZER_FILE, default_tokenizer
+from catchment.llm.pieces import library_splitter
 from tests.llm.support import DOCS, ODD_TEXTS, assert_untouched, with_clashes
 from tests.support import rows_of, table
 
@@ -72,3 +74,19 @@ def test_any_ids_decode_as_the_library_does(spark, tokenizer, library):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         bpe.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_every_character_is_classed_as_the_library_classes_it(library):
+    """A letter joins the 'a' before it, a digit the '0' after it, and a space its neighbours."""
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    for some in batched(characters, 2**16):
+        text = "".join(f"a{each}0{each}#" if each < "\u3100" else f"a{each}0" for each in some)
+        pieces = library.pre_tokenizer.pre_tokenize_str(text)
+        assert library_splitter().split(text) == [text[start:stop] for _, (start, stop) in pieces]
+
+
+def test_recently_assigned_letters_encode_as_the_library_does(spark, tokenizer, library):
+    codes = [0x558, *range(0x500, 0xD800, 97), *range(0xE000, 0x40000, 97)]
+    texts = [f"a {chr(code)}'s 1{chr(code)}" for code in codes]
+    encoded = bpe.encode(table(spark, DOCS, enumerate(texts)), tokenizer).drop("text")
+    assert rows_of(encoded) == [(n, each.ids) for n, each in enumerate(library.encode_batch(texts))]
