@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.llm.rows import SAFE_TEXT, batch_udf, bounded_sample, boxed, unboxed
+from catchment.llm.rows import SAFE_TEXT, batch_udf, boxed, unboxed
+from catchment.llm.sampling import even_sample, filling
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# A dictionary has room for so many texts at least, and enough are drawn to fill it with short ones.
+_LEAST_TEXTS, _SHORT_TEXT_BYTES = 8, 64
 # Texts are compressed in pieces, or a long one would draw on itself instead of the dictionary.
 _PIECE_BYTES = 4_096
 _NOISE = (string.punctuation + string.digits).encode()
@@ -27,25 +30,38 @@ _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
 
 
 def fit_dictionaries(
-    labelled: DataFrame, sample_size: int = 128, excerpt_chars: int = 1_000
+    labelled: DataFrame, dictionary_bytes: int = 128_000, max_languages: int = 256
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, the most common language first.
 
-    It holds an excerpt from each of at most ``sample_size`` different texts, drawn by their
-    hash. Only ``text`` and ``lang`` are read, and rows without a language or a letter are
-    skipped. More than ``MAX_LANGUAGES`` are refused, as every task holds all dictionaries.
+    It is filled up to ``dictionary_bytes`` with different whole texts, drawn by their hash. A
+    text that would take over an eighth of it is divided, and all its parts are drawn like texts.
+    Only ``text`` and ``lang`` are read, and rows without a language or a letter are skipped.
+    More than ``max_languages`` are refused, as every task holds all dictionaries.
     """
-    start = f"1 + pmod(xxhash64(text), greatest(length(text) - {excerpt_chars}, 0) + 1)"
-    excerpts = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
-        "lang AS stratum",
-        "xxhash64(text) AS ticket",
-        f"substring({SAFE_TEXT}, {start}, {excerpt_chars}) AS excerpt",
+    spark, longest = labelled.sparkSession, max(1, dictionary_bytes // _LEAST_TEXTS)
+    divided = f"transform(sequence(1, length(data), {longest}), at -> substr(data, at, {longest}))"
+    texts = (
+        labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+        .selectExpr("string(lang) AS stratum", f"binary({SAFE_TEXT}) AS data")
+        .selectExpr("stratum", f"explode({divided}) AS data")
+        .selectExpr("*", "xxhash64(stratum, data) AS ticket", "length(data) + 1 AS bytes")
     )
-    sample = bounded_sample(excerpts, sample_size, MAX_LANGUAGES).collect()
-    by_language: dict[str, list[bytes]] = {}
-    for row in sorted(sample, key=lambda row: (-row.stratum_rows, row.stratum, row.ticket)):
-        by_language.setdefault(row.stratum, []).append(_letters(row.excerpt))
-    return {language: b" ".join(parts) for language, parts in by_language.items()}
+    draws = dictionary_bytes // _SHORT_TEXT_BYTES + _LEAST_TEXTS
+    drawn = even_sample(texts.drop("data"), draws, max_strata=max_languages)
+    tickets = {
+        language: some["ticket"][filling(some["bytes"].to_numpy(), dictionary_bytes)].tolist()
+        for language, some in drawn.groupby("stratum")
+    }
+    wanted = pa.table({"ticket": pa.array(chain(*tickets.values()), pa.int64())})
+    chosen = texts.join(F.broadcast(spark.createDataFrame(wanted)), "ticket")
+    by_ticket = dict(chosen.select("ticket", "data").distinct().collect())
+    sizes = labelled.selectExpr("string(lang) AS lang").where(F.col("lang").isin(list(tickets)))
+    sizes = dict(sizes.groupBy("lang").count().collect())
+    return {
+        language: b" ".join(_letters(by_ticket[each].decode(errors="ignore")) for each in own)
+        for language, own in sorted(tickets.items(), key=lambda item: -sizes[item[0]])
+    }
 
 
 def identify_languages(
@@ -57,7 +73,8 @@ def identify_languages(
     0 to 1, is the share of the runner-up's size that it saves. ``accepted_lang`` is the same
     language, or 'und' if the margin is below ``min_margin``. Both are 'und', with margin 0, for
     a text that is null or has no letter, and if there is no dictionary. A lone dictionary wins
-    by 1. Every row is returned, and no other column is read.
+    by 1. Every row is returned, so an empty table gives an empty one, and no other column is
+    read. A text of any length is judged whole, by a task that needs about ten times its size.
     """
     contest = _Contest(dictionaries)
     judge = batch_udf(docs.sparkSession, contest.judge, "struct<lang: string, margin: double>")

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+from functools import partial
+from itertools import permutations
+
 import pytest
+import zstandard
 
-from catchment.llm.language import MAX_LANGUAGES, fit_dictionaries, identify_languages
+from catchment.llm.language import fit_dictionaries, identify_languages
 from tests.llm.support import DOCS, ODD_TEXTS, assert_untouched, documents, prose, with_clashes
 from tests.support import rows_of, table
 
@@ -17,15 +21,39 @@ LABELLED = "lang string, text string"
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    rows = [(lang, prose(n, 200, SYLLABLES[lang])) for lang in SYLLABLES for n in range(30)]
+    rows = [(lang, prose(n, 200 - n, SYLLABLES[lang])) for lang in SYLLABLES for n in range(199)]
     rows += [("aa", prose(0, 200, SYLLABLES["aa"]))] * 500
     rows += [(None, "x"), ("dd", None), ("dd", "1")]
-    return fit_dictionaries(table(spark, LABELLED, rows), sample_size=20, excerpt_chars=500)
+    return fit_dictionaries(table(spark, LABELLED, rows), dictionary_bytes=10_000)
 
 
 def test_dictionaries_are_full_but_bounded_however_many_copies_there_are(dictionaries):
     assert list(dictionaries) == ["aa", "bb", "cc"]
-    assert all(9_900 < len(content.decode()) < 10_100 for content in dictionaries.values())
+    assert all(9_900 < len(content) <= 10_000 for content in dictionaries.values())
+
+
+def test_dictionaries_hold_whole_texts_and_learn_from_all_of_a_very_long_one(spark):
+    texts, halves = [prose(n, 400) for n in range(40)], ["first " * 20_000, "last " * 20_000]
+    rows = [*(("aa", text) for text in texts), ("bb", "".join(halves))]
+    fitted = fit_dictionaries(table(spark, LABELLED, rows), dictionary_bytes=40_000)
+    held = [text for text in texts if text.encode() in fitted["aa"]]
+    assert len(held) > 12 and len(" ".join(held)) == len(fitted["aa"])
+    assert b"first first" in fitted["bb"] and b"last last" in fitted["bb"]
+
+
+def test_the_choice_is_that_of_compressing_with_every_dictionary(spark, dictionaries):
+    def size(text: str, language: str) -> int:
+        raw = zstandard.ZstdCompressionDict(dictionaries[language], zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(19, raw).compress(text.encode()))
+
+    texts = [
+        f"{prose(n, 2, SYLLABLES[few])} {prose(-n, 20 + n, SYLLABLES[many])}"
+        for n, (few, many) in enumerate([*permutations(SYLLABLES, 2)] * 3)
+    ]
+    found = identify_languages(documents(spark, texts), dictionaries).sort("doc_id").collect()
+    assert [row.best_lang for row in found] == [
+        min(dictionaries, key=partial(size, text)) for text in texts
+    ]
 
 
 def test_unseen_texts_are_recognised_by_all_they_say(spark, dictionaries):
@@ -52,5 +80,7 @@ def test_no_language_one_language_and_too_many(spark, dictionaries):
     assert rows_of(identify_languages(docs, {}))[0][2:] == ("und", 0, "und")
     assert rows_of(identify_languages(docs, {"aa": b"a"}))[0][2:] == ("aa", 1, "aa")
     assert identify_languages(docs.limit(0), dictionaries).collect() == []
+    many = spark.range(257).selectExpr("id AS lang", "'a' AS text")
     with pytest.raises(ValueError, match="at most"):
-        fit_dictionaries(spark.range(MAX_LANGUAGES + 1).selectExpr("id AS lang", "'a' AS text"))
+        fit_dictionaries(many)
+    assert len(fit_dictionaries(many, max_languages=300)) == 257
