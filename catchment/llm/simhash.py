@@ -5,10 +5,15 @@ inequality, two fingerprints ``d`` bits apart differ by at most ``d`` in their d
 point. So if the inner branch reaches ``d`` bits across the cut, every close pair lies wholly in
 one branch, and the branches need never be compared. Spark grows the top of the tree until its
 overlapping shards fit a task, and each task grows the rest.
+
+Overlaps compound with depth, so a large set becomes a forest of low trees. Close fingerprints
+agree in one of ``d + 1`` blocks of bits, and each block deals them to trees by its value. Thus a
+fingerprint is in ``d + 1`` trees, however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice, repeat
@@ -21,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from catchment.llm.components import spanning_links, with_component_ids
 from catchment.llm.rows import batch_udf
-from catchment.llm.scratch import save_step
+from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.words import SEED
 from catchment.session import TILE_ROWS, broadcast_if_small, task_count
 from catchment.sources.workspace import write_scratch
@@ -29,6 +34,8 @@ from catchment.sources.workspace import write_scratch
 _VANTAGE_CANDIDATES = 4
 # A cut is worth making if its larger branch holds at most this share of the fingerprints.
 _USEFUL_CUT = 0.85
+# The roots of a forest fill this share of a tile on average, so that only crowds overfill one.
+_ROOT_FILL = 0.8
 _LEAF_SIZE = 512
 _CELLS_AT_ONCE = 2**21
 
@@ -39,7 +46,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Returns ``doc_id``, ``fingerprint`` (64 bits in a bigint) and ``component_id``, the least id
     that links reach, for every input row; other columns are ignored. Null and blank texts have
     the fingerprint 0 and link like any other. Repeated rows are all returned, and a null id is
-    never the least. Copies enter the search once, however many there are.
+    never the least. Copies enter the search once, however many there are. An empty table gives
+    an empty one. A text of any length is hashed whole, by a task that needs ten times its size.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("A shingle has one word at least, and a distance is not negative.")
@@ -83,26 +91,30 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
                 found, held = [spanning_links(np.hstack(found))], 0
         return pa.table(dict(zip("ab", spanning_links(np.hstack(found)))))
 
-    shards, count = overlapping_shards(prints, max_distance)
-    tasks = min(count, max(task_count(prints.sparkSession), count // 16))
-    by_shard = shards.repartition(tasks, "shard").groupBy("shard")
-    # Unsaved, the next step would run in the same tasks and double their Python workers for good.
-    return save_step(by_shard.applyInArrow(search, "a bigint, b bigint"))
+    with scratch_folder(prints.sparkSession) as folder:
+        shards, count = overlapping_shards(prints, max_distance, folder)
+        tasks = min(count, max(task_count(prints.sparkSession), count // 16))
+        by_shard = shards.repartition(tasks, "shard").groupBy("shard")
+        return save_step(by_shard.applyInArrow(search, "a bigint, b bigint"))
 
 
-def overlapping_shards(prints: DataFrame, max_distance: int) -> tuple[DataFrame, int]:
-    """The distinct fingerprints of each ``shard``, and the number of shards.
+def overlapping_shards(prints: DataFrame, max_distance: int, folder: str) -> tuple[DataFrame, int]:
+    """The distinct fingerprints of each ``shard``, saved in a new folder, and how many shards.
 
-    The tree grows level by level from counts over all fingerprints, until no shard is larger
-    than a tile or so tight a cluster that no cut divides it.
+    The trees grow level by level from counts over their fingerprints, until no shard is larger
+    than a tile or so tight a cluster that no cut divides it. Only shards that are cut are
+    written again.
     """
     capacity = TILE_ROWS.of(prints.sparkSession)
-    level, measured = write_scratch(prints.selectExpr("0L AS shard", "fingerprint").distinct())
-    finished, count, largest = [], 1, measured["rows"]
+    distinct = save_step(prints.select("fingerprint").distinct(), f"{folder}/distinct")
+    finished, largest = [], distinct.count()
+    level, count = _roots(distinct, largest, max_distance, capacity)
     while largest > capacity:
         cuts, measured = write_scratch(
             _best_cuts(level, max_distance, capacity), largest="coalesce(max(larger), 0)"
         )
+        if not measured["rows"]:
+            break
         count, largest = count + measured["rows"], measured["largest"]
         placed = level.join(broadcast_if_small(cuts, measured["rows"]), "shard", "left")
         finished.append(placed.where("vantage IS NULL").select("shard", "fingerprint"))
@@ -110,11 +122,26 @@ def overlapping_shards(prints: DataFrame, max_distance: int) -> tuple[DataFrame,
             placed.selectExpr("*", "explode(array('inner', 'outer')) AS branch")
             .withColumn("beyond", F.expr("bit_count(fingerprint ^ vantage) - radius"))
             .where(f"if(branch = 'inner', beyond < {max_distance}, beyond >= 0)")
-            .selectExpr("xxhash64(shard, branch) AS shard", "fingerprint")
+            .selectExpr("xxhash64(shard, branch) AS shard", "fingerprint"),
+            f"{folder}/level-{len(finished)}",
         )
     return reduce(DataFrame.union, finished, level), count
 
 
+def _roots(prints: DataFrame, rows: int, max_distance: int, capacity: int) -> tuple[DataFrame, int]:
+    """The ``shard`` at the root of each tree that a fingerprint is in, and the number of trees."""
+    if rows <= capacity:
+        return prints.selectExpr("0L AS shard", "fingerprint"), 1
+    blocks, trees = max_distance + 1, math.ceil(rows / (_ROOT_FILL * capacity))
+    masks = (sum(1 << bit for bit in range(block, 63, blocks)) for block in range(blocks))
+    roots = (
+        f"{block * trees} + pmod(xxhash64(fingerprint & {mask}L), {trees})"
+        for block, mask in enumerate(masks)
+    )
+    dealt = prints.selectExpr(f"explode(array({', '.join(roots)})) AS shard", "fingerprint")
+    return dealt, blocks * trees
+
+
 def _best_cuts(level: DataFrame, max_distance: int, capacity: int) -> DataFrame:
     """For each overfull shard, the vantage point and radius whose larger branch is smallest."""
     candidates = ", ".join(f"xxhash64(shard, {n})" for n in range(_VANTAGE_CANDIDATES))

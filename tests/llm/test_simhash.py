@@ -31,15 +31,31 @@ def test_the_tree_finds_every_close_pair(distance, monkeypatch):
     assert set(zip(*found.tolist())) == set(map(tuple, prints[close].tolist()))
 
 
-def test_shards_are_bounded_and_lose_no_link(tight):
+def test_shards_are_bounded_and_lose_no_link(tight, tmp_path):
     prints = clustered_prints(2_100).view(np.int64).tolist()
     rows = table(tight, "fingerprint bigint", [(value,) for value in prints + prints[:1] * 900])
-    sizes = overlapping_shards(rows, 2)[0].groupBy("shard").count().collect()
+    sizes = overlapping_shards(rows, 2, str(tmp_path))[0].groupBy("shard").count().collect()
     assert len(sizes) > 4 and max(row["count"] for row in sizes) <= 600
     expected = brute.hamming_groups({value: value % 2**64 for value in prints}, 2)
     assert brute.least_reachable(prints, close_links(rows, 2).collect()) == expected
 
 
+def test_a_crowd_that_agrees_in_a_block_is_cut_into_overlapping_shards(tight, tmp_path):
+    first_block = sum(1 << bit for bit in range(0, 64, 3))
+    prints = np.unique(clustered_prints(2_100) | np.uint64(first_block)).view(np.int64).tolist()
+    rows = table(tight, "fingerprint bigint", [(value,) for value in prints])
+    sizes = overlapping_shards(rows, 2, str(tmp_path))[0].groupBy("shard").count().toArrow()["count"]
+    assert np.sum(sizes) > 3 * len(prints) and np.max(sizes) <= 600
+    expected = brute.hamming_groups({value: value % 2**64 for value in prints}, 2)
+    assert brute.least_reachable(prints, close_links(rows, 2).collect()) == expected
+
+
+@pytest.mark.parametrize("count", [2_400, 48_000])
+def test_a_fingerprint_is_in_three_shards_however_many_there_are(tight, tmp_path, count):
+    prints = tight.range(count).selectExpr("xxhash64(id) AS fingerprint")
+    assert overlapping_shards(prints, 2, str(tmp_path))[0].count() == 3 * count
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark):
     article = prose(1, 2_000)
     texts = [*ODD_TEXTS, article, article.upper(), article + " more", prose(2, 2_000)]
