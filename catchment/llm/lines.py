@@ -32,7 +32,8 @@ def drop_boilerplate(
     they are blank. ``n_lines`` and ``n_dropped_lines`` are added, in place of any such columns.
 
     Every row is a page and is returned, also if it is repeated, has a null id or loses all its
-    lines. Pages with a null host form one site. A null text stays null and has no lines.
+    lines. Pages with a null host form one site. A null text stays null and has no lines, and an
+    empty table gives an empty one. A text of any length is split whole, in a few times its size.
     """
     pages = boxed(docs, "doc_id", "text", F.xxhash64(host).alias("host")).selectExpr(
         "row", "text", "host", "struct(doc_id, host, xxhash64(text)) AS page"

@@ -36,7 +36,8 @@ def assign_shards(
 
     Every row is placed, repeated ones too. Null is a key like any other, and ``doc_id``, null
     or not, only orders and divides the rows of one key. Input columns called ``shard`` or
-    ``slot`` are replaced. ``rows`` is read three times and must be the same each time.
+    ``slot`` are replaced. ``rows`` is read three times and must be the same each time. An empty
+    table gives an empty one, and a key of any length is hashed whole.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be a shard and a virtual node, and no negative slack.")

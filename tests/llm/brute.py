@@ -178,3 +178,42 @@ def hard_negatives(rows: list[tuple], anchors, k: int = 5, window=(80, 100)) ->
                 for rank, negative in enumerate(hard[:k], 1)
             ]
     return sorted(triplets)
+
+
+def common_subsequence(a: list, b: list) -> int:
+    longest = [0] * (len(b) + 1)
+    for word in a:
+        above = longest.copy()
+        for j, other in enumerate(b):
+            longest[j + 1] = above[j] + 1 if word == other else max(above[j + 1], longest[j])
+    return longest[-1]
+
+
+def without_boilerplate(pages: list[tuple], ratio: float, min_pages: int) -> list[str]:
+    """The texts of pairs of a host and a text."""
+    sizes = Counter(host for host, _ in pages)
+    lines = [{(host, line.strip(" \t\r")) for line in text.split("\n")} for host, text in pages]
+    seen = Counter(line for own in lines for line in own)
+
+    def stays(host, bare: str) -> bool:
+        return not bare or seen[host, bare] < min_pages or seen[host, bare] / sizes[host] <= ratio
+
+    return [
+        "\n".join(line for line in text.split("\n") if stays(host, line.strip(" \t\r")))
+        for host, text in pages
+    ]
+
+
+def ring_shards(keys: list[str], shards: int, nodes: int, size: int, room: int) -> dict[str, int]:
+    """Walk from each key, position by position, to a node whose shard has room for all its rows."""
+    at_position = defaultdict(list)
+    for shard in range(shards):
+        for copy in range(nodes):
+            at_position[xxh64_intdigest(f"{shard}/{copy}".encode()) % size].append(shard)
+    position = {key: xxh64_intdigest(key.encode(), 42) % size for key in keys}
+    loads, held, home = Counter(map(position.get, keys)), Counter(), {}
+    for start in sorted(loads, key=lambda start: (-loads[start], start)):
+        met = (shard for step in range(size) for shard in at_position[(start + step) % size])
+        home[start] = next(shard for shard in met if held[shard] + loads[start] <= room)
+        held[home[start]] += loads[start]
+    return {key: home[position[key]] for key in keys}

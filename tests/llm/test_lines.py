@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import random
+
 from catchment.llm.lines import drop_boilerplate, host_of
+from tests.llm import brute
 from tests.llm.support import DOCS, ODD_TEXTS, assert_untouched, with_clashes
 from tests.support import rows_of, table
 
@@ -26,6 +29,16 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(tight, capsys):
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
+def test_random_pages_lose_what_counting_every_line_says(spark):
+    draw = random.Random(0)
+    lines = [f"{pad}line {int(draw.paretovariate(0.5))}" for pad in ["", " ", "\t"] * 300] + [""] * 99
+    hosts = draw.choices(["hot", "a", "b", None], [6, 3, 1, 1], k=300)
+    pages = [(host, "\n".join(draw.choices(lines, k=draw.randrange(9)))) for host in hosts]
+    rows = table(spark, PAGES, [(n, text, host) for n, (host, text) in enumerate(pages)])
+    cleaned = drop_boilerplate(rows, ratio=0.1, min_pages=4).select("doc_id", "text")
+    assert rows_of(cleaned) == [*enumerate(brute.without_boilerplate(pages, 0.1, 4))]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     many_lines = "\n".join(map(str, range(30_000)))
     rows = [(number, text, "odd") for number, text in enumerate(ODD_TEXTS)]

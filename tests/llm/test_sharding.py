@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catchment.llm.sharding import RING_SIZE, Ring, assign_shards, write_shards
+from tests.llm import brute
 from tests.llm.support import DOCS, ODD_TEXTS, assert_untouched, documents, with_clashes
 from tests.support import rows_of, table
 
@@ -37,6 +38,14 @@ def test_keys_go_to_the_next_shard_clockwise_that_has_room():
     assert room.total() == 0
 
 
+def test_shards_equal_those_of_walking_round_the_ring(spark):
+    texts = [f"text {n % 400}" for n in range(1_000)]
+    assigned = assign_shards(documents(spark, texts), 8, slack=0.0625, virtual_nodes=16)
+    expected = brute.ring_shards(texts, 8, 16, RING_SIZE, room=133)
+    assert rows_of(assigned.select("text", "shard").distinct()) == sorted(expected.items())
+    assert expected != brute.ring_shards(texts, 8, 16, RING_SIZE, room=1_000)
+
+
 @pytest.mark.parametrize("slack, most_moved", [(0, 0.1), (0.25, 0.035)])
 def test_one_more_shard_moves_few_keys(slack, most_moved):
     loads = dict.fromkeys(range(0, RING_SIZE, 3), 10)
