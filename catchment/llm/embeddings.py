@@ -1,38 +1,41 @@
 """Near-duplicate vectors, from randomised binary codes with stored correction factors.
 
-A unit vector is rotated at random and reduced to its signs. With the factor that says how well
-those signs fit it, the code gives an unbiased estimate of its inner product with any other
-vector, and a known error (Gao and Long, RaBitQ, SIGMOD 2024). Only pairs whose confidence bound
-reaches the threshold are recomputed exactly, so no pair below it is ever linked.
-
-Vectors meet in the buckets of several tables of random hyperplanes, which grow finer and more
-numerous with the data. A pair is counted in the first table that has it in one bucket.
+Codes meet in the buckets of several tables, which grow finer and more numerous with the data. A
+pair belongs to the first table that has it in one bucket, and is *open* if the confidence bound
+of its estimated cosine reaches the threshold. Only the vectors of open pairs are then fetched to
+their bucket and compared exactly, so no pair below the threshold is ever linked.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.kernels.arrays import list_array
+from catchment.kernels.arrays import list_array, matrix
+from catchment.llm.binary_codes import Coder, tables_needed
 from catchment.llm.components import spanning_links, with_component_ids
 from catchment.llm.rows import map_batches, one_per_id
-from catchment.llm.scratch import save_step
+from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.words import binaries, flat_bytes
 from catchment.operators.joins import look_up
 from catchment.session import broadcast_if_small
 from catchment.sources.workspace import write_scratch
 
+CODED = "length int, code binary, first_factor float, second_factor float, buckets array<bigint>"
+
 _USABLE = """forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x != 0)"""
+_FACTORS = ("first_factor", "second_factor")
+_BLOCK = ("table", "bucket", "length", "low", "high")
+_SEAT = (*_BLOCK, "part", "node")
+_LINKED = "node bigint, root bigint, partners bigint"
 _CELLS_AT_ONCE = 2**20
-# Allows for estimates being made in single precision.
-_ROUNDING = 1e-4
 
 
 def near_duplicate_vectors(
@@ -53,36 +56,31 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Rows without an id are left out, and of rows
-    that share an id one counts. Other columns are ignored.
+    that share an id one counts. Other columns are ignored. An empty table gives an empty one.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold and the miss rate lie between 0 and 1.")
     rows = one_per_id(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding"), "vec_id")
-    distinct, measured = write_scratch(
-        rows.where(_USABLE)
-        .groupBy("embedding")
-        .agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"))
-    )
-    bits = max(2, math.ceil(math.log2(measured["rows"] / bucket_rows + 1)))
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(miss_rate) / math.log1p(-collision))
-    coder = Coder(threshold, confidence, tables, bits, seed)
-
-    schema = f"{distinct.schema.toDDL()}, code binary, factor float, buckets array<int>"
-    index = save_step(map_batches(distinct, coder.encode, schema))
-    blocks = _blocks(index, 2 * bucket_rows).groupBy("table", "low", "high", "bucket", "length")
-    found = save_step(
-        blocks.applyInArrow(
-            lambda key, block: coder.link(key, block), "node bigint, root bigint, partners bigint"
+    with scratch_folder(vectors.sparkSession) as folder:
+        merged = F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")
+        distinct = rows.where(_USABLE).groupBy("embedding").agg(*merged)
+        distinct = save_step(distinct, f"{folder}/distinct")
+        bits = max(2, math.ceil(math.log2(distinct.count() / bucket_rows + 1)))
+        tables = tables_needed(threshold, bits, miss_rate)
+        search = Search(threshold, confidence, tables, bits, seed)
+
+        index = map_batches(distinct, search.encode, f"{distinct.schema.toDDL()}, {CODED}")
+        index = save_step(index, f"{folder}/index")
+        seats = save_step(seats_of_open_pairs(index, search, 2 * bucket_rows), f"{folder}/open")
+        blocks = seats.join(index.drop("length", "buckets"), "node").groupBy(*_BLOCK)
+        found = save_step(blocks.applyInArrow(lambda block: search.link(block), _LINKED))
+        members = look_up(rows, distinct, ["embedding"]).selectExpr(
+            "vec_id", "coalesce(node, vec_id) AS node", "coalesce(copies, 1) - 1 AS twins"
         )
-    )
+        members = save_step(members)
 
-    members = look_up(rows, distinct, ["embedding"]).selectExpr(
-        "vec_id", "coalesce(node, vec_id) AS node", "coalesce(copies, 1) - 1 AS twins"
-    )
-    links = found.selectExpr("node AS a", "root AS b")
     partners = found.groupBy("node").agg(F.expr("sum(partners) AS partners"))
-    grouped = with_component_ids(save_step(members), links, "vec_id")
+    grouped = with_component_ids(members, found.selectExpr("node AS a", "root AS b"), "vec_id")
     return look_up(grouped, partners, ["node"]).selectExpr(
         "vec_id",
         "twins + coalesce(partners, 0) AS n_links",
@@ -91,11 +89,18 @@ def near_duplicate_vectors(
     )
 
 
+def seats_of_open_pairs(index: DataFrame, search: Search, block_rows: int) -> DataFrame:
+    """Each block with those of its nodes that codes alone cannot clear. No vector is read."""
+    blocks = _blocks(index, block_rows)
+    schema = blocks.select(*_SEAT).schema
+    return blocks.groupBy(*_BLOCK).applyInArrow(lambda block: search.screen(block), schema)
+
+
 def _blocks(index: DataFrame, block_rows: int) -> DataFrame:
-    """Put each vector in its buckets. A crowded one is cut into parts that meet two by two."""
+    """Put each code in its buckets. A crowded one is cut into parts that meet two by two."""
     key = ["table", "bucket", "length"]
     entries = index.selectExpr(
-        "*", "size(embedding) AS length", "posexplode(buckets) AS (`table`, bucket)"
+        "node", "length", "code", *_FACTORS, "posexplode(buckets) AS (`table`, bucket)"
     )
     parts = F.expr(f"ceil(count(*) / {block_rows}) AS parts")
     crowded, measured = write_scratch(entries.groupBy(key).agg(parts).where("parts > 1"))
@@ -105,104 +110,91 @@ def _blocks(index: DataFrame, block_rows: int) -> DataFrame:
         .selectExpr("*", "pmod(xxhash64(node), parts) AS part")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+        .drop("parts", "other")
     )
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _unit_vectors(lists: pa.Array) -> np.ndarray:
-    vectors = _as_matrix(lists).astype(np.float64)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing.
-    vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-class Coder:
-    """Makes and compares codes in tasks. Its random matrices follow from the seed."""
-
-    def __init__(self, threshold: float, confidence: float, tables: int, bits: int, seed: int):
-        self._threshold, self._confidence = threshold, confidence
-        self._tables, self._bits, self._seed = tables, bits, seed
-        self._drawn: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def _matrices(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rotation, into a multiple of 64 dimensions, and the hyperplanes of the buckets."""
-        if length not in self._drawn:
-            random = np.random.default_rng([self._seed, length])
-            q, r = np.linalg.qr(random.standard_normal((64 * math.ceil(length / 64), length)))
-            planes = random.standard_normal((length, self._tables * self._bits))
-            self._drawn[length] = (q * np.sign(np.diag(r))).T, planes
-        return self._drawn[length]
-
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        return (units @ self._matrices(units.shape[1])[0]).astype(np.float32)
-
-    def quantise(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed signs of rotated unit vectors, and each one's inner product with its signs."""
-        rotated = self.rotate(units)
-        return np.packbits(rotated > 0, axis=1), abs(rotated).sum(1) / math.sqrt(rotated.shape[1])
+@dataclass(frozen=True)
+class Search:
+    """The steps that run in tasks, on a batch of vectors or on one block of a bucket."""
 
-    def estimators(self, codes: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows whose product with a rotated vector estimates its cosine, and their error bounds.
+    threshold: float
+    confidence: float
+    tables: int
+    bits: int
+    seed: int
+    _coders: dict[int, Coder] = field(default_factory=dict)
 
-        The bounds hold for cosines at the threshold; above it the error is smaller still.
-        """
-        signs = np.unpackbits(codes, axis=1) * np.float32(2) - 1
-        dimensions = signs.shape[1]
-        variance = np.maximum(factors**-2 - 1, 0) * (1 - self._threshold**2) / (dimensions - 1)
-        bounds = self._confidence * np.sqrt(variance) + _ROUNDING
-        return signs / (factors[:, None] * math.sqrt(dimensions)), bounds
+    def _coder(self, length: int) -> Coder:
+        return self._coders.setdefault(length, Coder(length, self.seed))
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Add each vector's length, its code, its factors and its bucket in every table."""
         lengths = batch["embedding"].value_lengths().to_numpy()
         alike = (batch.filter(lengths == length) for length in np.unique(lengths))
         return pa.concat_batches([self._encode_alike(some) for some in alike])
 
     def _encode_alike(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        units = _unit_vectors(batch["embedding"])
-        codes, factors = self.quantise(units)
-        sides = (units @ self._matrices(units.shape[1])[1] > 0).reshape(-1, self._bits)
-        buckets = (sides @ 2 ** np.arange(self._bits)).astype(np.int32)
+        vectors, squares = _scaled(batch["embedding"])
+        coder = self._coder(vectors.shape[1])
+        codes, factors = coder.quantise(vectors / np.sqrt(squares)[:, None])
+        buckets = coder.buckets(codes, self.tables, self.bits).T.ravel()
         added = {
+            "length": batch["embedding"].value_lengths(),
             "code": binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
-            "factor": factors,
-            "buckets": list_array(np.full(len(units), self._tables), pa.array(buckets)),
+            **dict(zip(_FACTORS, factors.T)),
+            "buckets": list_array(np.full(len(codes), self.tables), pa.array(buckets)),
         }
         return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
-    def link(self, key: tuple, block: pa.Table) -> pa.Table:
+    def screen(self, block: pa.Table) -> pa.Table:
+        block, is_open = block.sort_by("node"), np.zeros(len(block), bool)
+        for pairs in self._open_pairs(block):
+            is_open[pairs] = True
+        return block.filter(is_open).select(_SEAT)
+
+    def link(self, block: pa.Table) -> pa.Table:
         """For each linked vector of a block, its piece's root and the rows it newly links with."""
-        table, low, high = (value.as_py() for value in key[:3])
-        block = block.sort_by("node").combine_chunks().to_batches()[0]
-        node, copies = block["node"].to_numpy(), block["copies"].to_numpy()
+        block = block.sort_by("node")
+        node, copies = matrix(block, ("node", "copies"))
+        vectors, squares = _scaled(block["embedding"].combine_chunks())
         partners, forest = np.zeros(len(node), np.int64), np.empty((2, 0), np.int64)
-        for pairs in self._close_pairs(block, table, across_parts=low != high):
+        for pairs in self._open_pairs(block):
+            cosines = _inner_products(vectors, pairs) / np.sqrt(squares[pairs].prod(0))
+            pairs = pairs[:, cosines >= self.threshold]
             np.add.at(partners, pairs.ravel(), copies[pairs[::-1]].ravel())
             forest = spanning_links(np.hstack([forest, pairs]))
         member, root = forest
         return pa.table({"node": node[member], "root": node[root], "partners": partners[member]})
 
-    def _close_pairs(
-        self, block: pa.RecordBatch, table: int, across_parts: bool
-    ) -> Iterator[np.ndarray]:
-        units, part = _unit_vectors(block["embedding"]), block["part"].to_numpy()
-        codes = flat_bytes(block["code"])[0].reshape(len(units), -1)
-        estimators, bounds = self.estimators(codes, block["factor"].to_numpy())
-        rotated, earlier_tables = self.rotate(units), _as_matrix(block["buckets"]).T[:table]
-        step = min(256, _CELLS_AT_ONCE // len(units) + 1)
-        for start in range(0, len(units), step):
+    def _open_pairs(self, block: pa.Table) -> Iterator[np.ndarray]:
+        table, _, length, low, high = (block[name][0].as_py() for name in _BLOCK)
+        coder, part = self._coder(length), block["part"].to_numpy()
+        codes = flat_bytes(block["code"].combine_chunks())[0].reshape(len(block), -1)
+        factors = matrix(block, _FACTORS).T
+        first, second = coder.estimates(codes, factors)
+        least = self.threshold - coder.error_bounds(factors, self.threshold, self.confidence)
+        earlier_tables = coder.buckets(codes, table, self.bits)
+        step = min(256, _CELLS_AT_ONCE // len(block) + 1)
+        for start in range(0, len(block), step):
             some = slice(start, start + step)
-            hopeful = estimators[some] @ rotated[start:].T >= self._threshold - bounds[some, None]
+            hopeful = first[some] @ second[start:].T >= least[some, None]
             pairs = np.stack(np.divmod(np.flatnonzero(hopeful), hopeful.shape[1])) + start
-            pairs = pairs[:, np.less(*pairs) & (np.not_equal(*part[pairs]) == across_parts)]
+            pairs = pairs[:, np.less(*pairs) & (np.not_equal(*part[pairs]) == (low != high))]
             for bucket in earlier_tables:
                 pairs = pairs[:, np.not_equal(*bucket[pairs])]
             if pairs.size:
-                yield pairs[:, _cosines(units, pairs) >= self._threshold]
+                yield pairs
+
+
+def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in double precision, and their squared lengths."""
+    vectors = lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing.
+    vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(1, keepdims=True))[1])
+    return vectors, np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _cosines(units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    portions = np.array_split(pairs, pairs.size * units.shape[1] // _CELLS_AT_ONCE + 1, axis=1)
-    return np.concatenate([np.einsum("ij,ij->i", units[a], units[b]) for a, b in portions])
+def _inner_products(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    portions = np.array_split(pairs, pairs.size * vectors.shape[1] // _CELLS_AT_ONCE + 1, axis=1)
+    return np.concatenate([np.einsum("ij,ij->i", vectors[a], vectors[b]) for a, b in portions])

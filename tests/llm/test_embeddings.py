@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from catchment.llm.embeddings import Coder, near_duplicate_vectors
+from catchment.llm.binary_codes import Coder, tables_needed
+from catchment.llm.embeddings import CODED, Search, near_duplicate_vectors, seats_of_open_pairs
+from catchment.llm.rows import map_batches
 from tests.llm import brute
 from tests.llm.support import with_clashes
 from tests.support import rows_of, table
@@ -18,13 +20,35 @@ def at_cosine(random: np.random.Generator, count: int, cosine) -> tuple[np.ndarr
 
 
 def test_estimates_are_unbiased_and_their_bounds_rule_out_far_pairs():
-    coder, random = Coder(0.9, 5.0, tables=1, bits=2, seed=0), np.random.default_rng(0)
+    coder, random = Coder(64, seed=0), np.random.default_rng(0)
     for cosine, hopeful in ((0.9, 1), (0.2, 0)):
-        a, b = at_cosine(random, 5_000, cosine)
-        estimators, bounds = coder.estimators(*coder.quantise(a))
-        estimates = (estimators * coder.rotate(b)).sum(1)
+        codes, factors = coder.quantise(np.vstack(at_cosine(random, 5_000, cosine)))
+        first, second = coder.estimates(codes, factors)
+        estimates = (first[:5_000] * second[5_000:]).sum(1)
         assert abs(estimates.mean() - cosine) < 0.005
-        assert (estimates + bounds >= 0.9).mean() == hopeful
+        assert (estimates + coder.error_bounds(factors, 0.9, 5)[:5_000] >= 0.9).mean() == hopeful
+
+
+def test_fine_buckets_miss_pairs_at_the_threshold_at_the_rate_asked_for():
+    coder, tables = Coder(64, seed=0), tables_needed(0.9, bits=20, miss_rate=0.02)
+    pairs = at_cosine(np.random.default_rng(0), 10_000, 0.9)
+    a, b = (coder.buckets(coder.quantise(side)[0], tables, 20) for side in pairs)
+    assert 0.97 < (a == b).any(0).mean() < 0.995
+
+
+def test_only_the_vectors_of_open_pairs_are_fetched(spark):
+    pairs = at_cosine(np.random.default_rng(2), 1_000, np.repeat([0.9, 0.0], [50, 950])[:, None])
+    vectors = table(spark, VECTORS, enumerate(np.vstack(pairs).tolist())).toDF("node", "embedding")
+    search = Search(0.9, 5.0, tables=20, bits=4, seed=0)
+    index = map_batches(vectors, search.encode, f"{vectors.schema.toDDL()}, {CODED}")
+    seated = [row.node for row in seats_of_open_pairs(index.drop("embedding"), search, 99).collect()]
+    assert {*range(50), *range(1_000, 1_050)} <= set(seated) and len(seated) < 110
+
+
+def test_a_cosine_just_at_the_threshold_links(spark):
+    rows = enumerate([[1.0, 0, 0, 0], [9.0, 3, 3, 1], [9.0, -3, -3, -1.000001]])
+    found = near_duplicate_vectors(table(spark, VECTORS, rows))
+    assert rows_of(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
 
 
 def test_links_around_the_threshold_and_in_a_crowd_equal_brute_force(tight):
