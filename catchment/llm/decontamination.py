@@ -1,106 +1,170 @@
 """Finding benchmark items in training documents, word for word or reworded.
 
-Every passage of every document is compared by cosine with the benchmark's passages in a latent
-semantic space. A candidate is confirmed by the longest common subsequence of the item and the
-words around the passage, and a loose match only if the item's answer stands there too.
-Quotations are also looked up exactly, as the other words of their passage can drown its cosine.
-
-The space spans the benchmark's own words, since no other word can make two passages alike.
+Every *window* of two passages in every document is compared by cosine with the benchmark's
+windows, in one latent semantic space of the whole corpus. A candidate is confirmed by the longest
+common subsequence of the item and the words around the window, and a loose match only if the
+item's answer stands there too. Quotations are also looked up exactly, as the other words of their
+window can drown its cosine. A match of few words proves nothing if many texts have them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from catchment.llm.lsa import PASSAGE_WORDS, Texts, fit_term_vectors, project
+from catchment.llm.lsa import PASSAGE_WORDS, TERM_BYTES, Space, Texts, fit_term_vectors
 from catchment.llm.phrases import Phrases
-from catchment.llm.rows import SAFE_TEXT, ids_and_texts, map_batches
+from catchment.llm.rows import SAFE_TEXT, batch_udf, ids_and_texts
 from catchment.llm.scratch import save_step, scratch_folder
-from catchment.llm.words import binaries, offsets_of, plain_words
-
-_MATCH = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "item_id": pa.int64(),
-        "overlap": pa.float64(),
-        "answered": pa.bool_(),
-        "cosine": pa.float64(),
-        "word": pa.int64(),
-    }
+from catchment.operators.joins import look_up
+from catchment.session import task_count
+
+_PROOF = {
+    "overlap": pa.float64(),
+    "answered": pa.bool_(),
+    "cosine": pa.float64(),
+    "word": pa.int64(),
+}
+_MATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), **_PROOF, "proven": pa.bool_()})
+# ``row`` tells documents apart and ``item`` items. A find with a ``phrase`` holds if that is rare.
+_OF_DOCUMENT, _OF_ITEM = ("row", "doc_id", "digest"), ("item", "item_id")
+_FIND = pa.schema(
+    dict.fromkeys([*_OF_DOCUMENT, *_OF_ITEM, "phrase", "phrase_words"], pa.int64()) | _PROOF
 )
-_STEP = PASSAGE_WORDS // 2
+_WINDOW_WORDS = 2 * PASSAGE_WORDS
+_WINDOWS_AT_ONCE, _COSINES_AT_ONCE = 1_024, 2**22
+_WORDS_PER_PART = 2**21
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What it takes for a document to contain an item.
 
-    A passage is a candidate at ``min_cosine``. The overlap is the share of the item's words
-    that stand near it in the same order; it must reach ``copy_overlap``, or else
-    ``paraphrase_overlap`` with the answer quoted. An item without an answer is taken to end in
-    one of ``answer_words`` words. Fewer than ``min_words`` common words prove nothing, unless
-    they quote a whole item of several words. Any ``run_words`` consecutive words of an item are
-    a quotation too, and a quotation counts whatever its cosine and overlap.
+    A window is a candidate at ``min_cosine``. The overlap is the share of the item's words that
+    stand near it in the same order; it must reach ``copy_overlap``, or else
+    ``paraphrase_overlap`` with the answer quoted, and span ``min_words``. An item without an
+    answer is taken to end in one of ``answer_words`` words. Whatever its cosine and overlap, a
+    quotation matches too: any ``run_words`` words of an item in a row, or all of a shorter one.
+
+    A mere quotation, or an overlap of fewer than ``run_words`` words, may be a stock phrase. It
+    proves a leak only beside the item's given answer, or if it is rare. For each of its words but
+    the first, a rare phrase may stand in ``rare_texts`` different texts or in a ``rare_share`` of
+    all documents, whichever is more.
     """
 
-    min_cosine: float = 0.55
+    min_cosine: float = 0.4
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
     min_words: int = 6
     run_words: int = 13
+    rare_texts: int = 4
+    rare_share: float = 1e-6
+
 
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """The rows of ``match_benchmark_items`` that prove a document to contain an item."""
+    return match_benchmark_items(docs, benchmark, **settings).where("proven").drop("proven")
 
-def find_benchmark_items(
+
+def match_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     evidence: Evidence = Evidence(),
-    rank: int = 128,
-    block_bytes: int = 250_000,
+    space: Space = Space(),
+    block_words: int = 1_000_000,
 ) -> DataFrame:
-    """One row for each document and each item of the ``benchmark`` that it contains.
+    """One row for each document and each item of the ``benchmark`` that it matches.
+
+    The benchmark has ``item_id``, ``text`` and perhaps an ``answer``. Case and punctuation are
+    ignored. A row tells the best ``overlap``, whether the item is ``answered`` there, and the
+    window's ``cosine`` and first ``word``; of equal windows it is the last. The match is not
+    ``proven`` if it rests on a phrase that is too common in the corpus.
 
-    The benchmark has ``item_id``, ``text`` and perhaps an ``answer``. It is searched for in
-    blocks of about ``block_bytes`` of text, each with a space of its own. Case and punctuation
-    are ignored. A row tells the best ``overlap``, whether the item is ``answered`` there, and
-    the passage's ``cosine`` and first ``word``; of equal passages it is the last.
+    A benchmark of up to ``block_words`` is copied to every task. A larger one meets the corpus in
+    blocks of that size, in the same space and the same single pass, with the same result.
 
-    Null and empty texts match nothing, and an empty table gives no rows. Ids are only carried
-    along: null ones stay null, and a repeated document repeats its rows. Repeated items count
-    once. Other columns are ignored.
+    Null and empty texts and items of one word match nothing, and an empty table gives no rows.
+    Ids are only carried along: null ones stay null, and a repeated document repeats its rows.
+    Repeated items count once. Other columns are ignored. A text of any length is searched whole,
+    by a task that needs about twenty times its size.
     """
+    spark = docs.sparkSession
+    as_terms = batch_udf(spark, lambda texts: Texts.of(texts).packed(), "binary")
     answer = "make_valid_utf8(string(answer))" if "answer" in benchmark.columns else "NULL"
     items = benchmark.selectExpr(
         "bigint(item_id) AS item_id", f"{SAFE_TEXT} AS text", f"coalesce({answer}, '') AS answer"
-    ).distinct()
-    (size,) = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 8)").first()
-    blocks = math.ceil((size or 0) / block_bytes)
-    found = [docs.sparkSession.createDataFrame(_MATCH.empty_table())]
-    for block in range(blocks):
-        some = items.where(F.expr(f"pmod(xxhash64(*), {blocks})") == block).toArrow()
-        some = some.sort_by([(name, "ascending") for name in some.column_names])
-        columns = (column.combine_chunks() for column in some.columns)
-        if (wanted := _Items(*columns, evidence)).texts.terms.size:
-            found.append(_search(docs, wanted, rank))
-    return reduce(DataFrame.union, found)
-
-
-def _search(docs: DataFrame, items: _Items, rank: int) -> DataFrame:
-    with scratch_folder(docs.sparkSession) as folder:
-        corpus = map_batches(ids_and_texts(docs), items.translate, "doc_id bigint, terms binary")
-        corpus = save_step(corpus, f"{folder}/terms")
-        search = partial(items.search, term_vectors=fit_term_vectors(corpus, items.texts, rank))
-        return save_step(corpus.mapInArrow(search, from_arrow_schema(_MATCH)))
+    )
+    items = items.distinct().select(
+        F.expr("xxhash64(*) AS item"),
+        "item_id",
+        as_terms("text").alias("terms"),
+        as_terms("answer").alias("answer"),
+    )
+    corpus = ids_and_texts(docs).select(
+        F.expr("monotonically_increasing_id() AS row"),
+        "doc_id",
+        F.expr("xxhash64(text) AS digest"),
+        as_terms("text").alias("terms"),
+    )
+    with scratch_folder(spark) as folder:
+        items = save_step(items, f"{folder}/items").where(f"length(terms) > {TERM_BYTES}")
+        (size,) = items.selectExpr("sum(length(terms) + length(answer))").first()
+        if not size:
+            return spark.createDataFrame(_MATCH.empty_table())
+        corpus = save_step(corpus, f"{folder}/corpus")
+        search = _Search(evidence, fit_term_vectors(corpus, items, space))
+        finds = _meet(corpus, items, search, blocks=-(-size // (TERM_BYTES * block_words)))
+        finds = save_step(finds, f"{folder}/finds")
+        rare = max(evidence.rare_texts, evidence.rare_share * corpus.count())
+        return save_step(_best_matches(finds, rare))
+
+
+def _meet(corpus: DataFrame, items: DataFrame, search: _Search, blocks: int) -> DataFrame:
+    """Search every document for every item."""
+    schema = from_arrow_schema(_FIND)
+    if blocks == 1:
+        wanted = items.toArrow()
+        return corpus.mapInArrow(lambda batches: search(batches, wanted), schema)
+
+    def search_part(part: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search(part.to_batches(), block) if len(block) else [], _FIND)
+
+    (size,) = corpus.selectExpr("coalesce(sum(length(terms)), 0)").first()
+    parts = size // (TERM_BYTES * _WORDS_PER_PART) + 1
+    tasks = max(task_count(corpus.sparkSession), parts * blocks // 4)
+    texts, wanted = (
+        side.selectExpr("*", f"{part} AS part", f"{block} AS block")
+        .repartition(tasks, "part", "block")
+        .groupBy("part", "block")
+        for side, part, block in (
+            (corpus, f"pmod(xxhash64(row), {parts})", f"explode(sequence(0L, {blocks - 1}))"),
+            (items, f"explode(sequence(0L, {parts - 1}))", f"pmod(item, {blocks})"),
+        )
+    )
+    return texts.cogroup(wanted).applyInArrow(search_part, schema)
+
+
+def _best_matches(finds: DataFrame, rare_texts: float) -> DataFrame:
+    texts = F.expr("count(DISTINCT digest) AS texts")
+    phrased = finds.where("phrase IS NOT NULL")
+    judged = look_up(phrased, phrased.groupBy("phrase").agg(texts), ["phrase"]).selectExpr(
+        *finds.columns, f"texts <= (phrase_words - 1) * {rare_texts} AS proven"
+    )
+    return (
+        judged.union(finds.where("phrase IS NULL").selectExpr("*", "true"))
+        .groupBy("row", "doc_id", *_OF_ITEM)
+        .agg(F.max(F.struct("proven", *_PROOF)).alias("best"))
+        .select("doc_id", "item_id", "best.*")
+        .select(_MATCH.names)
+    )
 
 
 def common_subsequence(places: dict[int, int], length: int, other: Sequence[int]) -> int:
@@ -122,90 +186,86 @@ def places_of(terms: Sequence[int]) -> dict[int, int]:
     return places
 
 
-def _directions(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    vectors = project(passages, term_vectors)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
-
-
-def _quoting_passages(docs: Texts, phrases: Phrases) -> dict[tuple[int, int], set[int]]:
-    """By document and first word, the passages in which quotations begin, with their items."""
-    quoted: dict[tuple[int, int], set[int]] = {}
-    latest = np.maximum(np.diff(docs.offsets) - PASSAGE_WORDS + _STEP - 1, 0).tolist()
-    for doc, word, item in phrases.find(docs):
-        quoted.setdefault((doc, min(word, latest[doc]) // _STEP * _STEP), set()).add(item)
-    return quoted
-
-
-class _Items:
-    """One block of the benchmark, and the search for it in batches of documents."""
-
-    def __init__(self, ids: pa.Array, texts: pa.Array, answers: pa.Array, evidence: Evidence):
-        self._ids, self._evidence = ids.to_pylist(), evidence
-        self._words = pc.unique(plain_words(pa.concat_arrays([texts, answers]))[0])
-        self.texts, self._answers = self._as_terms(texts), self._as_terms(answers)
-        self._places = [places_of(self.texts[item].tolist()) for item in range(len(ids))]
-
-    def _as_terms(self, texts: pa.Array) -> Texts:
-        (words, lengths), blank = plain_words(texts), len(self._words)
-        terms = pc.index_in(words, self._words).fill_null(blank).to_numpy()
-        return Texts(terms.astype(np.min_scalar_type(blank)), offsets_of(lengths), blank)
-
-    def translate(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        texts = self._as_terms(docs["text"])
-        return pa.record_batch(
-            {"doc_id": docs["doc_id"], "terms": binaries(texts.terms, texts.offsets)}
-        )
-
-    def search(
-        self, batches: Iterator[pa.RecordBatch], term_vectors: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        owners, _, passages = map(np.concatenate, zip(*self.texts.passages(_STEP)))
-        targets = _directions(passages, term_vectors).T
-        phrases = Phrases(self._quotations(), self.texts.blank)
-        firsts = np.searchsorted(owners, np.arange(len(self._ids) + 1))
-        for batch in batches:
-            docs, best = Texts.read(batch["terms"], self.texts.blank), {}
-            quoted = _quoting_passages(docs, phrases)
-            quoting = np.unique([doc for doc, _ in quoted])
-            for texts, starts, terms in docs.passages(_STEP):
-                cosines = _directions(terms, term_vectors) @ targets
-                close = np.flatnonzero(cosines >= self._evidence.min_cosine)
-                passage, target = np.divmod(close, len(owners))
-                fields = texts[passage], owners[target], starts[passage], cosines.flat[close]
-                found = [(*each, False) for each in zip(*(field.tolist() for field in fields))]
-                for at in np.flatnonzero(np.isin(texts, quoting)):
-                    doc, start = int(texts[at]), int(starts[at])
-                    for item in quoted.get((doc, start), ()):
-                        cosine = float(cosines[at, firsts[item] : firsts[item + 1]].max())
-                        found.append((doc, item, start, cosine, True))
-                for doc, item, start, cosine, exact in found:
-                    if proof := self._confirm(item, docs[doc], start, exact):
-                        match = (*proof, min(cosine, 1.0), start)
-                        best[doc, item] = max(match, best.get((doc, item), ()))
-            doc_ids = batch["doc_id"].to_pylist()
-            rows = [(doc_ids[doc], self._ids[item], *match) for (doc, item), match in best.items()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MATCH)))
-
-    def _quotations(self) -> Iterator[tuple[int, list[int]]]:
-        """Each item with the sequences of terms that prove it to be quoted."""
-        for item in range(len(self._ids)):
-            if len(terms := self.texts[item].tolist()) > 1:
-                run = min(len(terms), self._evidence.run_words)
-                yield from ((item, terms[at : at + run]) for at in range(len(terms) - run + 1))
-
-    def _confirm(
-        self, item: int, doc: np.ndarray, start: int, quoted: bool
-    ) -> tuple[float, bool] | None:
-        """The overlap of an item with the words around a passage, and whether they answer it."""
-        wanted, evidence = self.texts[item], self._evidence
-        given = self._answers[item]
+@dataclass(frozen=True)
+class _Search:
+    evidence: Evidence
+    term_vectors: np.ndarray
+
+    def __call__(self, docs: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
+        (block,) = items.sort_by("item").combine_chunks().to_batches()
+        return map(_Block(block, self.evidence, self.term_vectors).finds_in, docs)
+
+
+class _Block:
+    """Some items, made ready in a task to be searched for in batches of documents."""
+
+    def __init__(self, items: pa.RecordBatch, evidence: Evidence, term_vectors: np.ndarray):
+        self._evidence, self._term_vectors = evidence, term_vectors
+        self._names = list(zip(*(items[name].to_pylist() for name in _OF_ITEM)))
+        self._texts, self._answers = Texts.read(items["terms"]), Texts.read(items["answer"])
+        self._phrases, self._places = Phrases(self._texts, evidence.run_words), {}
+        windows = self._texts.windows(term_vectors, _WINDOWS_AT_ONCE)
+        self._owners, _, self._targets = map(np.concatenate, zip(*windows))
+        self._firsts = np.searchsorted(self._owners, np.arange(len(items) + 1))
+
+    def finds_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The best window for each document and item, or for each phrase if only those match."""
+        docs, best = Texts.read(batch["terms"]), {}
+        for doc, item, start, cosine, quoted in self._candidates(docs):
+            if confirmed := self._confirm(item, docs[doc], start, quoted):
+                overlap, answered, phrases = confirmed
+                proof = overlap, answered, round(min(cosine, 1.0), 4), start
+                for phrase in phrases:
+                    best[doc, item, phrase] = max(proof, best.get((doc, item, phrase), ()))
+        names = list(zip(*(batch[name].to_pylist() for name in _OF_DOCUMENT)))
+        rows = [
+            (*names[doc], *self._names[item], *(phrase or (None, None)), *proof)
+            for (doc, item, phrase), proof in best.items()
+            if phrase is None or (doc, item, None) not in best
+        ]
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FIND)))
+
+    def _candidates(self, docs: Texts) -> Iterator[tuple]:
+        """The document, item, first word and cosine of windows, with any phrases they quote."""
+        quoted = defaultdict(lambda: defaultdict(set))
+        last_starts = np.maximum(np.diff(docs.offsets) - PASSAGE_WORDS - 1, 0).tolist()
+        for doc, word, item, *phrase in self._phrases.find(docs):
+            start = min(word, last_starts[doc]) // PASSAGE_WORDS * PASSAGE_WORDS
+            quoted[doc, start][item].add(tuple(phrase))
+        quoting = np.unique([doc for doc, _ in quoted])
+
+        at_once = min(_WINDOWS_AT_ONCE, _COSINES_AT_ONCE // len(self._owners) + 1)
+        for texts, starts, directions in docs.windows(self._term_vectors, at_once):
+            cosines = directions @ self._targets.T
+            close = np.flatnonzero(cosines >= self._evidence.min_cosine)
+            window, target = np.divmod(close, len(self._owners))
+            fields = texts[window], self._owners[target], starts[window], cosines.flat[close]
+            yield from ((*each, ()) for each in zip(*(field.tolist() for field in fields)))
+            for window in np.flatnonzero(np.isin(texts, quoting)):
+                doc, start = int(texts[window]), int(starts[window])
+                for item, phrases in quoted.get((doc, start), {}).items():
+                    cosine = cosines[window, self._firsts[item] : self._firsts[item + 1]].max()
+                    yield doc, item, start, float(cosine), phrases
+
+    def _confirm(self, item: int, doc: np.ndarray, start: int, quoted: Iterable) -> tuple | None:
+        """The overlap of an item with the words around a window, and whether they answer it.
+
+        Last come the phrases on whose rarity the match depends, which are just None if it does not.
+        """
+        wanted, given, evidence = self._texts[item], self._answers[item], self._evidence
+        if item not in self._places:
+            self._places[item] = places_of(wanted.tolist())
         reach = len(wanted) + len(given)
-        around = doc[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
+        around = doc[max(start - reach, 0) : start + _WINDOW_WORDS + reach].tolist()
         common = common_subsequence(self._places[item], len(wanted), around)
-        overlap = common / max(len(wanted), 1)
-        if not quoted and (common < evidence.min_words or overlap < evidence.paraphrase_overlap):
+        overlap = common / len(wanted)
+        alike = common >= evidence.min_words and overlap >= evidence.paraphrase_overlap
+        if not (alike or quoted):
             return None
         answer = (given if len(given) else wanted[-evidence.answer_words :]).tolist()
         answered = any(around[at : at + len(answer)] == answer for at in range(len(around)))
-        proven = quoted or answered or overlap >= evidence.copy_overlap
-        return (overlap, answered) if proven else None
+        alike = alike and (answered or overlap >= evidence.copy_overlap)
+        if (answered and len(given)) or (alike and common >= evidence.run_words):
+            return overlap, answered, [None]
+        loosely = [(self._names[item][0], common)] if alike else []
+        return overlap, answered, [*quoted, *loosely]

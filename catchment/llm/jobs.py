@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.llm import bpe
-from catchment.llm.decontamination import find_benchmark_items
+from catchment.llm.decontamination import find_benchmark_items, match_benchmark_items
 from catchment.llm.embeddings import near_duplicate_vectors
 from catchment.llm.katz import KatzModel
 from catchment.llm.language import fit_dictionaries, identify_languages
@@ -164,14 +164,18 @@ def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it contains benchmark items, with the best match's evidence."""
+    """Say of every document whether it contains benchmark items, with the best match's evidence.
+
+    Of equally good matches it is that of the lowest item id.
+    """
     corpus = Corpus(spark, data_dir)
     matches = find_benchmark_items(corpus.documents(), corpus.read_as_stored("benchmark"))
-    by_document = matches.groupBy("doc_id").agg(
+    by_document = matches.groupBy(F.col("doc_id").alias("leaking")).agg(
         F.expr("count(DISTINCT item_id) AS n_items"),
-        F.expr("max_by(struct(*), struct(overlap, answered, -item_id)) AS best"),
+        F.expr("max_by(struct(*), struct(overlap, answered, ~item_id)) AS best"),
     )
-    return corpus.read("documents").join(by_document, "doc_id", "left").selectExpr(
+    docs = corpus.read("documents").join(by_document, F.expr("doc_id <=> leaking"), "left")
+    return docs.selectExpr(
         "doc_id",
         "best IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -182,6 +186,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the items whose wording is too common to prove a leak, and in how many documents."""
+    corpus = Corpus(spark, data_dir)
+    matches = match_benchmark_items(corpus.documents(), corpus.read_as_stored("benchmark"))
+    return matches.where("NOT proven").groupBy("item_id").agg(F.expr("count(*) AS n_documents"))
+
+
 def predict_languages(spark: SparkSession, data_dir: str, min_margin: float = 0.02) -> DataFrame:
     """Predict every document's language from dictionaries drawn from three quarters of them.
 

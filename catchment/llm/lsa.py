@@ -1,9 +1,9 @@
 """Latent semantic analysis: a distributed randomised SVD of all passages of a corpus.
 
-Texts come as ``terms``: word numbers in a bounded vocabulary, in which one more number, the
-blank, stands for all other words. A passage is a fixed number of words, weighted by TF-IDF.
-The SVD takes two passes (Halko, Martinsson and Tropp, 2011): one multiplies a random matrix by
-the passages to find their main subspace, and one measures them within it.
+Texts come as ``terms``, a 32-bit hash of each word. Every term of the corpus has a column of the
+matrix, its *slot*, which rare terms share. A row is a passage of a fixed number of words,
+weighted by TF-IDF. The SVD takes two passes (Halko, Martinsson and Tropp, 2011): one multiplies a
+random matrix by the passages to find their main subspace, and one measures them within it.
 """
 
 from __future__ import annotations
@@ -15,17 +15,30 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from catchment.kernels.arrays import expand_ranges, run_starts
+from catchment.kernels.arrays import expand_ranges, list_array, run_starts
 from catchment.llm.rows import limit_batches
-from catchment.llm.words import flat_bytes
+from catchment.llm.words import binaries, flat_bytes, hash_words, offsets_of, plain_words
 
-PASSAGE_WORDS = 32
+PASSAGE_WORDS = 16
+TERM_BYTES = 4
 # Term frequencies saturate here, so that one repeated word cannot outweigh a passage.
 _MOST_REPEATS = 2
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 1_024
 _CELLS_PER_ROW = 2**15
+# Every task returns a whole matrix, which is worth it for this many passages at least and at most.
+_PASSAGES_PER_TASK = (2**15, 2**23)
+
+
+@dataclass(frozen=True)
+class Space:
+    """The size of a latent space. Every task holds a few matrices of ``slots`` by ``rank``."""
+
+    rank: int = 128
+    slots: int = 2**15
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -34,118 +47,149 @@ class Texts:
 
     terms: np.ndarray
     offsets: np.ndarray
-    blank: int
 
     @classmethod
-    def read(cls, packed: pa.Array, blank: int) -> Texts:
+    def of(cls, texts: pa.Array) -> Texts:
+        words, lengths = plain_words(texts)
+        return cls(hash_words(words).astype(np.uint32), offsets_of(lengths))
+
+    @classmethod
+    def read(cls, packed: pa.Array) -> Texts:
         data, offsets = flat_bytes(packed)
-        kind = np.min_scalar_type(blank)
-        return cls(data.view(kind), offsets // kind.itemsize, blank)
+        return cls(data.view(np.uint32), offsets // TERM_BYTES)
+
+    def packed(self) -> pa.Array:
+        return binaries(self.terms, self.offsets)
 
     def __getitem__(self, text: int) -> np.ndarray:
         return self.terms[self.offsets[text] : self.offsets[text + 1]]
 
-    def passages(self, step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Portions of the passages that cover all texts: the text, first word and terms of each."""
-        beyond_first = np.maximum(np.diff(self.offsets) - PASSAGE_WORDS, 0)
-        owners, numbers = expand_ranges(0 * beyond_first, 1 + (beyond_first + step - 1) // step)
-        padded = np.pad(self.terms, (0, 1), constant_values=self.blank)
-        for at in range(0, len(owners), _PASSAGES_AT_ONCE):
-            text, number = (values[at : at + _PASSAGES_AT_ONCE] for values in (owners, numbers))
-            place = (self.offsets[text] + number * step)[:, None] + np.arange(PASSAGE_WORDS)
-            terms = np.sort(padded[np.where(place < self.offsets[text + 1, None], place, -1)])
-            later = terms[:, _MOST_REPEATS:]
-            later[later == terms[:, :-_MOST_REPEATS]] = self.blank
-            yield text, number * step, terms
+    def passages(self, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and sorted slots of every passage. One more slot is the blank."""
+        lengths = np.diff(self.offsets)
+        text, number = expand_ranges(0 * lengths, -(-lengths // PASSAGE_WORDS))
+        start = number * PASSAGE_WORDS
+        rows = np.full((len(text), PASSAGE_WORDS), slots, np.uint32)
+        rows[np.arange(PASSAGE_WORDS) < (lengths[text] - start)[:, None]] = self.terms % slots
+        rows.sort()
+        later = rows[:, _MOST_REPEATS:]
+        later[later == rows[:, :-_MOST_REPEATS]] = slots
+        return text, start, rows.astype(np.min_scalar_type(slots))
+
+    def windows(self, term_vectors: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Portions of the text, first word and unit vector of every two passages in a row."""
+        text, start, rows = self.passages(len(term_vectors) - 1)
+        goes_on = np.diff(text, append=-1) == 0
+        firsts = np.flatnonzero(goes_on | (start == 0))
+        for at in range(0, len(firsts), at_once):
+            first = firsts[at : at + at_once]
+            projected = project(rows[first[0] : first[-1] + 2], term_vectors)
+            vectors = projected[first - first[0]] + projected[first - first[0] + goes_on[first]]
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+            yield text[first], start[first], vectors / np.maximum(lengths, 1e-20)[:, None]
 
 
 def project(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of each passage's terms."""
+    """The sum of the vectors of each passage's slots."""
     total = np.zeros((len(passages), term_vectors.shape[1]), np.float32)
-    for terms in passages.T:
-        total += term_vectors.take(terms, axis=0)
+    for slots in passages.T:
+        total += term_vectors.take(slots, axis=0)
     return total
 
 
-def fit_term_vectors(corpus: DataFrame, queries: Texts, rank: int, seed: int = 0) -> np.ndarray:
-    """For each term its IDF times its row of the leading right singular vectors.
+def fit_term_vectors(corpus: DataFrame, queries: DataFrame, space: Space) -> np.ndarray:
+    """For each slot its IDF times its row of the leading right singular vectors.
 
     The matrix holds all passages of the corpus, and those of the ``queries`` with as much weight
-    in all, so that the space can tell queries apart however small they are beside the corpus.
+    in all, so that the space can tell queries apart however few they are beside the corpus.
+    Directions count most if they are as strong as a typical query's. Stronger ones are what all
+    texts of a language share, and weaker ones say little about any query.
     """
-    blank = queries.blank
-
-    def over_queries(work: Callable) -> np.ndarray:
-        return sum(work(terms) for _, _, terms in queries.passages(PASSAGE_WORDS))
-
-    count = partial(_passages_with, blank=blank)
-    in_corpus, in_queries = _over_corpus(corpus, blank, count), over_queries(count)
-    frequency = in_corpus + in_queries
-    idf = 1 + np.log(frequency[blank] / np.maximum(frequency, 1))
-    idf[blank] = 0
-    query_weight = max(1.0, in_corpus[blank, 0] / in_queries[blank, 0])
-
-    def over_both(work: Callable, basis: np.ndarray) -> np.ndarray:
-        weighted = partial(work, term_vectors=(idf * basis).astype(np.float32, order="C"))
-        return _over_corpus(corpus, blank, weighted) + query_weight * over_queries(weighted)
-
-    random = np.random.default_rng(seed).standard_normal((blank + 1, rank + _OVERSAMPLING))
-    basis, _ = np.linalg.qr(idf * over_both(_there_and_back, random))
-    _, rotation = np.linalg.eigh(over_both(_covariance, basis))
-    return (idf * basis @ rotation[:, ::-1][:, :rank]).astype(np.float32, order="C")
-
-
-def _passages_with(passages: np.ndarray, blank: int) -> np.ndarray:
-    """How many passages have each term. The blank's row counts all passages."""
+    passages = f"coalesce(sum(ceil(length(terms) / {TERM_BYTES * PASSAGE_WORDS})), 0)"
+    in_corpus, in_queries = (each.selectExpr(passages).first()[0] for each in (corpus, queries))
+    weight = F.lit(max(1.0, in_corpus / max(in_queries, 1))).alias("weight")
+    texts = corpus.selectExpr("terms", "1D AS weight").union(queries.select("terms", weight))
+    most, fewest = ((in_corpus + in_queries) // size + 1 for size in _PASSAGES_PER_TASK)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    summed = partial(_over_passages, texts.coalesce(max(fewest, min(most, cores))), space.slots)
+
+    idf = 1 + np.log((in_corpus + in_queries) / np.maximum(summed(_count, (space.slots + 1, 1)), 1))
+    idf[space.slots], shape = 0, (space.slots + 1, space.rank + _OVERSAMPLING)
+    random = np.random.default_rng(space.seed).standard_normal(shape, np.float32)
+    basis = _orthonormal(idf * summed(partial(_there_and_back, term_vectors=idf * random), shape))
+    basis *= idf
+    covariance = summed(partial(_covariance, term_vectors=basis), shape[1:] * 2)
+    squares, axes = (each[..., ::-1][..., : space.rank] for each in np.linalg.eigh(covariance))
+    strengths = np.sqrt(np.maximum(squares, np.finfo(np.float32).tiny))
+    strengths /= strengths[min(space.rank, in_queries) // 2]
+    return basis @ (axes * np.minimum(1 / strengths, np.sqrt(strengths)))
+
+
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """A basis of the columns' span, with zeros in place of those that only rounding would add."""
+    columns = columns.astype(np.float64)
+    squares, axes = np.linalg.eigh(columns.T @ columns)
+    lengths = np.sqrt(np.where(squares > 1e-11 * squares[-1], squares, np.inf))
+    return (columns @ (axes / lengths)).astype(np.float32)
+
+
+def _count(total: np.ndarray, passages: np.ndarray, _: float) -> None:
+    """Count the passages that have each slot, whatever their weight."""
     first = np.ones(passages.shape, bool)
     first[:, 1:] = passages[:, 1:] != passages[:, :-1]
-    counts = np.bincount(passages[first], minlength=blank + 1)
-    counts[blank] = len(passages)
-    return counts[:, None]
+    total[:, 0] += np.bincount(passages[first], minlength=len(total))
 
 
-def _there_and_back(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    """Project the passages, and add each projection to the rows of the passage's terms."""
-    terms = passages.ravel()
-    by_term = np.argsort(terms, kind="stable")[: np.count_nonzero(terms < len(term_vectors) - 1)]
-    firsts = np.flatnonzero(run_starts(terms[by_term]))
-    spread = project(passages, term_vectors).T.take(by_term // PASSAGE_WORDS, axis=1)
-    result = np.zeros_like(term_vectors)
-    result[terms[by_term[firsts]]] = np.add.reduceat(spread, firsts, axis=1).T
-    return result
+def _there_and_back(
+    total: np.ndarray, passages: np.ndarray, weight: float, term_vectors: np.ndarray
+) -> None:
+    """Project the passages, and add each projection to the rows of the passage's slots."""
+    slots = passages.ravel()
+    by_slot = np.argsort(slots, kind="stable")
+    firsts = np.flatnonzero(run_starts(slots[by_slot]))
+    uses, projected = np.diff(firsts, append=len(slots)), weight * project(passages, term_vectors)
+    for count in np.unique(uses):
+        own = by_slot[firsts[uses == count] + np.arange(count)[:, None]]
+        total[slots[own[0]]] += projected.take(own // PASSAGE_WORDS, axis=0).sum(0)
 
 
-def _covariance(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
+def _covariance(
+    total: np.ndarray, passages: np.ndarray, weight: float, term_vectors: np.ndarray
+) -> None:
     projected = project(passages, term_vectors)
-    return projected.T @ projected
+    total += weight * (projected.T @ projected)
 
 
-def _over_corpus(corpus: DataFrame, blank: int, work: Callable) -> np.ndarray:
-    """The sum of the matrices that ``work`` makes of all passages.
+def _over_passages(texts: DataFrame, slots: int, add: Callable, shape: tuple) -> np.ndarray:
+    """The matrix that results when ``add`` puts all passages into it, each with its weight.
 
     Each task sums its own, and the tasks' sums are added slice by slice across the cluster.
     """
-    nothing = np.empty((0, PASSAGE_WORDS), np.min_scalar_type(blank))
-    shape = work(nothing).shape
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(shape, np.float32)
         for batch in batches:
-            for _, _, terms in Texts.read(batch["terms"], blank).passages(PASSAGE_WORDS):
-                total += work(terms)
-        starts = range(0, total.size, _CELLS_PER_ROW)
-        cells = [total.ravel()[start : start + _CELLS_PER_ROW].tobytes() for start in starts]
-        yield pa.record_batch({"start": list(starts), "cells": cells})
+            weights = batch["weight"].to_numpy()
+            for weight in np.unique(weights).tolist():
+                *_, rows = Texts.read(batch["terms"].filter(weights == weight)).passages(slots)
+                for at in range(0, len(rows), _PASSAGES_AT_ONCE):
+                    add(total, rows[at : at + _PASSAGES_AT_ONCE], weight)
+        for start in range(0, total.size, _CELLS_PER_ROW):
+            yield _slice(start, total.ravel()[start : start + _CELLS_PER_ROW])
 
     def sum_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total += flat_bytes(batch["cells"])[0].view(np.float64).reshape(len(batch), -1).sum(0)
-        yield pa.record_batch({"start": batch["start"][:1], "cells": [total.tobytes()]})
-
-    limit_batches(corpus.sparkSession)
-    schema, result = "start bigint, cells binary", np.zeros(shape)
-    slices = corpus.select("terms").mapInArrow(sum_partition, schema).groupBy("start")
-    for start, cells in slices.applyInArrow(sum_slice, schema).collect():
-        result.ravel()[start : start + _CELLS_PER_ROW] = np.frombuffer(cells)
-    return result
+            total += batch["cells"].flatten().to_numpy().reshape(len(batch), -1).sum(0, np.float64)
+        yield _slice(batch["start"][0].as_py(), total)
+
+    limit_batches(texts.sparkSession)
+    schema = "start bigint, cells array<float>"
+    slices = texts.mapInArrow(sum_partition, schema).groupBy("start")
+    sums = slices.applyInArrow(sum_slice, schema).toArrow().sort_by("start")
+    return sums["cells"].combine_chunks().flatten().to_numpy().reshape(shape)
+
+
+def _slice(start: int, cells: np.ndarray) -> pa.RecordBatch:
+    values = pa.array(cells.astype(np.float32))
+    return pa.record_batch({"start": [start], "cells": list_array([len(cells)], values)})

@@ -1,41 +1,39 @@
-"""Finding exact sequences of terms, by walking a trie from all places of a batch at once."""
+"""Finding exact sequences of terms, by rolling hashes over a whole batch of texts at once."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
+from catchment.kernels.arrays import expand_ranges
 from catchment.llm.lsa import Texts
+from catchment.llm.words import run_hashes
 
 
 class Phrases:
-    """Sequences of terms below ``blank``, each with the number of its owner."""
-
-    def __init__(self, phrases: Iterable[tuple[int, Sequence[int]]], blank: int):
-        self._base, self._owners, edges = blank + 1, defaultdict(set), {}
-        for owner, terms in phrases:
-            node = 0
-            for term in terms:
-                node = edges.setdefault(node * self._base + term, len(edges) + 1)
-            self._owners[node].add(owner)
-        self._edges = pd.Index(list(edges), np.int64)
-        self._final = np.isin(np.arange(len(edges) + 1), list(self._owners))
-
-    def find(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
-        """The text, first word and owner of every occurrence."""
-        terms = np.insert(texts.terms, texts.offsets[1:], texts.blank)
-        starts = texts.offsets + np.arange(len(texts.offsets))
-        places = np.flatnonzero(terms != texts.blank)
-        nodes, depth = np.zeros_like(places), 0
-        while len(places):
-            nodes = self._edges.get_indexer(nodes * self._base + terms[depth:][places]) + 1
-            going = np.flatnonzero(nodes)
-            places, nodes, depth = places[going], nodes[going], depth + 1
-            ended = np.flatnonzero(self._final[nodes])
-            within = np.searchsorted(starts, places[ended], "right") - 1
-            fields = within, places[ended] - starts[within], nodes[ended]
-            for text, word, node in zip(*(field.tolist() for field in fields)):
-                yield from ((text, word, owner) for owner in self._owners[node])
+    """Every run of ``longest`` terms in some texts, and all of each shorter text of several."""
+
+    def __init__(self, texts: Texts, longest: int):
+        sizes, self._by_size = np.minimum(np.diff(texts.offsets), longest), {}
+        for size in np.unique(sizes[sizes > 1]).tolist():
+            owners = np.flatnonzero(sizes == size)
+            text, place = expand_ranges(texts.offsets[owners], texts.offsets[owners + 1] - size + 1)
+            phrases = run_hashes(texts.terms, size)[place].view(np.int64)
+            phrases, owners = np.unique(np.stack([phrases, owners[text]]), axis=1)
+            different, firsts = np.unique(phrases, return_index=True)
+            self._by_size[size] = pd.Index(different), np.append(firsts, len(owners)), owners
+
+    def find(self, texts: Texts) -> Iterator[tuple[int, ...]]:
+        """The text, first word, owner, hash and size of every phrase wherever it occurs."""
+        for size, (different, firsts, owners) in self._by_size.items():
+            hashes = run_hashes(texts.terms, size).view(np.int64)
+            phrase = different.get_indexer(hashes)
+            place = np.flatnonzero(phrase >= 0)
+            text = np.searchsorted(texts.offsets, place, "right") - 1
+            place, text = (each[place + size <= texts.offsets[text + 1]] for each in (place, text))
+            hit, entry = expand_ranges(firsts[phrase[place]], firsts[phrase[place] + 1])
+            text, place = text[hit], place[hit]
+            fields = text, place - texts.offsets[text], owners[entry], hashes[place]
+            yield from ((*each, size) for each in zip(*(field.tolist() for field in fields)))

@@ -1,11 +1,21 @@
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from catchment.llm.decontamination import common_subsequence, find_benchmark_items, places_of
-from catchment.llm.lsa import PASSAGE_WORDS, Texts, fit_term_vectors
+from catchment.llm.decontamination import (
+    Evidence,
+    common_subsequence,
+    find_benchmark_items,
+    match_benchmark_items,
+    places_of,
+)
+from catchment.llm.lsa import PASSAGE_WORDS, Space, Texts, fit_term_vectors
+from tests.llm import brute
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of, table
 
@@ -13,28 +23,40 @@ ITEMS = "item_id bigint, text string, answer string"
 short_lists = st.lists(st.integers(0, 4), max_size=70)
 
 
+def as_terms(spark, texts: list[str]):
+    return spark.createDataFrame(pa.table({"terms": Texts.of(pa.array(texts)).packed()}))
+
+
 @settings(deadline=None)
 @given(short_lists, short_lists)
 def test_the_common_subsequence_equals_the_full_table(a, b):
-    longest = np.zeros((len(a) + 1, len(b) + 1), int)
-    for i, j in np.ndindex(len(a), len(b)):
-        skipping = max(longest[i, j + 1], longest[i + 1, j])
-        longest[i + 1, j + 1] = longest[i, j] + 1 if a[i] == b[j] else skipping
-    assert common_subsequence(places_of(a), len(a), b) == longest[-1, -1]
+    assert common_subsequence(places_of(a), len(a), b) == brute.common_subsequence(a, b)
 
 
 def test_the_randomised_svd_finds_the_leading_subspace(tight):
-    random = np.random.default_rng(0)
-    topics = [random.permutation(200)[:PASSAGE_WORDS].astype(np.uint8) for _ in range(9)]
+    draw = np.random.default_rng(0)
+    topics = [draw.permutation(200)[:PASSAGE_WORDS].astype(np.uint32) for _ in range(9)]
     passages = [topic for number, topic in enumerate(topics) for _ in range(2**number)]
-    corpus = table(tight, "terms binary", [(each.tobytes(),) for each in passages]).repartition(3)
-    query = Texts(topics[0], np.array([0, PASSAGE_WORDS]), blank=200)
+    corpus, query = (
+        table(tight, "terms binary", [(each.tobytes(),) for each in some]).repartition(3)
+        for some in (passages, topics[:1])
+    )
     counts = np.array([np.bincount(each, minlength=200) for each in [*passages, topics[0]]], float)
     idf = 1 + np.log(len(counts) / np.maximum(counts.sum(0), 1))
     counts[-1] *= np.sqrt(len(passages))
-    exact = np.linalg.svd(counts * idf)[2][:4]
-    found = fit_term_vectors(corpus, query, rank=4)[:-1] / idf[:, None]
-    assert np.allclose(abs(exact @ found), np.eye(4), atol=1e-3)
+    _, values, exact = (each[:4] for each in np.linalg.svd(counts * idf))
+    found = fit_term_vectors(corpus, query, Space(rank=4, slots=200))[:-1] / idf[:, None]
+    assert np.allclose(abs(exact @ found), np.diag(np.sqrt(values / values[0])), atol=1e-3)
+
+
+def test_a_word_of_no_item_lies_near_the_word_that_it_stands_in_for(spark):
+    topics = {"car": "road", "automobile": "road", "banana": "fruit", "violin": "music"}
+    texts = [" ".join([word, *(f"{topic}{n}" for n in range(9))]) for word, topic in topics.items()]
+    space = Space(rank=3)
+    vectors = fit_term_vectors(as_terms(spark, texts * 20), as_terms(spark, texts[:1]), space)
+    words = vectors[Texts.of(pa.array(topics.keys())).terms % space.slots]
+    car, automobile, banana, _ = words / np.linalg.norm(words, axis=1, keepdims=True)
+    assert car @ automobile > 0.99 and abs(car @ banana) < 0.01
 
 
 def test_every_item_is_found_wherever_it_stands_and_nothing_else(tight):
@@ -42,11 +64,13 @@ def test_every_item_is_found_wherever_it_stands_and_nothing_else(tight):
     texts = [f"{prose(n, n % 50)} {item} {prose(-n, n % 37)}" for n, item in enumerate(items)]
     docs = documents(tight, texts + [prose(f"clean {n}", 300) for n in range(200)])
     benchmark = table(tight, "item_id bigint, text string", enumerate(items))
-    found = find_benchmark_items(docs, benchmark, block_bytes=60_000)
+    found = find_benchmark_items(docs, benchmark)
     assert rows_of(found.select("doc_id", "item_id", "overlap")) == [(n, n, 1) for n in range(300)]
+    in_blocks = find_benchmark_items(docs, benchmark, block_words=3_000)
+    assert np.allclose(rows_of(in_blocks), rows_of(found), rtol=0, atol=2e-4)
 
 
-def test_copies_of_short_items_are_found_in_a_full_block(spark):
+def test_copies_of_short_items_are_found_in_a_large_benchmark(spark):
     items = [f"q{n} {prose(f'short {n}', 1 + n % 13)}" for n in range(260)]
     texts = [f"{prose(n, n % 50)} {item} {prose(-n, n % 37)}" for n, item in enumerate(items)]
     items += [prose(f"filler {n}", 50) for n in range(700)]
@@ -78,6 +102,43 @@ def test_a_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(found.select("doc_id", "item_id", "answered")) == [(0, 1, True), (2, 1, False)]
 
 
+def test_retrieval_finds_the_paraphrases_that_comparing_all_pairs_finds(spark):
+    """Every fourth word of an item is replaced, so that no long run is left to look up."""
+    items = [prose(f"item {n}", 20 + n % 40).split() for n in range(60)]
+    reworded = [[f"x{n}{w}" if n % 4 == 1 else w for n, w in enumerate(i)] for i in items]
+    texts = [f"{prose(n, n % 40)} {' '.join(item)} {prose(-n, 9)}" for n, item in enumerate(reworded)]
+    texts += [prose(n, 60) for n in range(100, 120)]
+    expected = {
+        (doc, number)
+        for (doc, text), (number, item) in product(enumerate(texts), enumerate(items))
+        if brute.common_subsequence(item, text.split()) >= 0.7 * len(item)
+    }
+    docs = documents(spark, texts)
+    benchmark = table(spark, ITEMS, [(n, " ".join(item), None) for n, item in enumerate(items)])
+    found = set(rows_of(find_benchmark_items(docs, benchmark).select("doc_id", "item_id")))
+    assert len(expected) == 60 and found <= expected and len(found) >= 0.9 * len(expected)
+    assert find_benchmark_items(docs, benchmark, evidence=Evidence(min_cosine=2)).isEmpty()
+
+
+def test_a_stock_phrase_proves_a_leak_only_with_its_answer(spark):
+    preamble, question = prose("preamble", 13), prose("question", 30)
+    items = [(1, "of course", "forty two"), (2, f"{preamble} {question}", None), (3, "odd pair", "")]
+    texts = [f"{prose(n, 50)} of course {prose(-n, 20)} {preamble} {n}" for n in range(60)]
+    texts += ["Of course: forty-two", *(f"{n} {items[1][1]}" for n in range(60)), *["odd pair"] * 9]
+    matches = match_benchmark_items(documents(spark, texts), table(spark, ITEMS, items))
+    assert rows_of(matches.where("proven").select("doc_id", "item_id")) == [
+        *enumerate([1, *[2] * 60, *[3] * 9], 60)
+    ]
+    assert rows_of(matches.where("NOT proven").groupBy("item_id").count()) == [(1, 60), (2, 60)]
+
+
+def test_of_equal_windows_the_last_is_reported(spark):
+    item, filler = prose("item", 2 * PASSAGE_WORDS), " ".join(map(str, range(4 * PASSAGE_WORDS)))
+    docs = documents(spark, [f"{item} {filler} {item} {filler}"])
+    found = find_benchmark_items(docs, table(spark, ITEMS, [(1, item, None)]))
+    assert rows_of(found) == [(0, 1, 1.0, True, 1.0, 6 * PASSAGE_WORDS)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = " ".join(ODD_TEXTS[8].split()[-20:])
     docs = with_clashes(table(spark, DOCS, [*enumerate(ODD_TEXTS), *[(None, item), (9, item)] * 2]))
