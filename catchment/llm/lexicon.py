@@ -1,23 +1,27 @@
 """What the words of a text say about its labels: a weight for every hashed word and n-gram.
 
 The weights are those of a support vector machine whose features are scaled by their naive Bayes
-evidence (Wang and Manning, 2012). Thin evidence is shrunk but never discarded, and character
-n-grams pool that of related words, so a language with a handful of labels is learned too.
+evidence (Wang and Manning, 2012). Thin evidence is shrunk, and character n-grams pool that of
+related words, so a language with a handful of labels is learned too.
+
+A text comes as its different words, with spaces between them.
 """
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from catchment.llm.words import hash_each, owners_of, plain_words
+from catchment.kernels.arrays import expand_ranges
+from catchment.llm.scratch import save_step, scratch_folder
+from catchment.llm.words import hash_each, offsets_of, owners_of, split_words
 
 # Words are hashed into the first half of the slots, and character n-grams into the second.
 _HALF_BITS = 20
@@ -31,11 +35,22 @@ _PRIOR_USES = 0.5
 _HALF_TRUST = (3, 10)
 _TYPICAL_WORDS, _EXTRA_WORDS = 150, 20
 _RIDGE = 100.0
+# The ridge would hold the weight of a slot with a lower rate next to zero.
+_LEAST_RATE = 1e-3
 _FOLDS = 4
-# The descent takes about so many steps, so a large sample needs fewer passes than a small one.
-_STEPS, _EPOCHS = 20_000, (3, 10)
-# Examples of more bytes than this wait on disk.
-_BYTES_IN_MEMORY = 200 * 2**20
+# Newton's method ends after so many steps, or once one gains less than this share of the loss.
+_NEWTON_STEPS, _LEAST_GAIN = 30, 0.01
+# A step is solved for by so many conjugate gradients, or until this share of its residual is left.
+_INNER_STEPS, _RESIDUAL_LEFT = 25, 0.1
+_FITTED = pa.schema(
+    {
+        "fold": pa.int32(),
+        "target": pa.int32(),
+        "tickets": pa.list_(pa.int64()),
+        "scores": pa.list_(pa.float64()),
+        "weights": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -45,39 +60,54 @@ class Lexicon:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Iterable[str], labels: np.ndarray) -> tuple[Lexicon, np.ndarray]:
-        """Learn from texts and their rows of ``labels``, which are 0, 1 or NaN.
+    def fit(cls, examples: DataFrame, targets: int) -> tuple[Lexicon, dict[int, np.ndarray]]:
+        """Learn from a bounded sample of ``words`` and ``labels``, which are 0, 1 or NaN.
 
-        Each text's scores are returned too, by weights that were learned without it. They tell
-        how far the scores of new texts can be trusted.
+        Returned too, by its unique ``ticket``, are each example's scores by weights that were
+        learned without it. They tell how far the scores of new texts can be trusted. So there is
+        one model without each fold and one of all rows, and each is fitted by a task of its own.
         """
-        with tempfile.SpooledTemporaryFile(_BYTES_IN_MEMORY) as file:
-            examples = _Examples(texts, file)
-            weights, scores = zip(*(_fit_label(examples, column) for column in labels.T))
-        return cls(np.stack(weights)), np.column_stack(scores)
+        fitted = (
+            examples.selectExpr("*", f"explode(sequence(0, {_FOLDS})) AS fold")
+            .repartitionById(_FOLDS + 1, "fold")
+            .groupBy("fold")
+            .applyInArrow(_fit_without_fold, from_arrow_schema(_FITTED))
+        )
+        with scratch_folder(examples.sparkSession) as folder:
+            models = save_step(fitted, folder).toArrow().to_pylist()
+        weights, scores = np.zeros((targets, 2 * _HALF), np.float32), {}
+        for model in models:
+            if model["fold"] == _FOLDS:
+                weights[model["target"]] = _unpacked(model["weights"]).weights
+            for ticket, score in zip(model["tickets"], model["scores"]):
+                scores.setdefault(ticket, np.zeros(targets))[model["target"]] = score
+        return cls(weights), scores
 
     def __reduce__(self) -> tuple:
         """Travel to the tasks compressed, since most weights are zero."""
         return _unpacked, (zstandard.compress(self.weights.tobytes()),)
 
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """For each label, what each word adds to a text's score before its ``length_factor``."""
-        scores = np.zeros((len(self.weights), len(words)))
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[at : at + _WORDS_AT_ONCE]
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text, with its score for each label."""
+        words, counts = split_words(texts)
+        coded = words.dictionary_encode()
+        by_word = np.zeros((len(self.weights), len(coded.dictionary)))
+        for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
+            some = coded.dictionary[at : at + _WORDS_AT_ONCE]
             for word, slots in _slots(some):
-                for total, weights in zip(scores, self.weights):
+                for total, weights in zip(by_word, self.weights):
                     total[at : at + len(some)] += np.bincount(word, weights[slots], len(some))
-        return scores
+        uses = _Lists(counts, coded.indices.to_numpy(), len(coded.dictionary))
+        return np.column_stack([uses.times(each) * _length_factor(counts) for each in by_word])
 
 
 def _unpacked(packed: bytes) -> Lexicon:
     return Lexicon(np.frombuffer(zstandard.decompress(packed), np.float32).reshape(-1, 2 * _HALF))
 
 
-def length_factor(different_words: int | np.ndarray) -> float | np.ndarray:
+def _length_factor(different_words: np.ndarray) -> np.ndarray:
     """Evens out the scores of texts, whose noise grows with the root of their different words."""
-    return (_TYPICAL_WORDS / (different_words + _EXTRA_WORDS)) ** 0.5
+    return np.sqrt(_TYPICAL_WORDS / (different_words + _EXTRA_WORDS))
 
 
 def _slots(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,72 +124,165 @@ def _slots(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word[inside], _HALF + (hashed[inside] >> spare_bits).view(np.int64)
 
 
+@dataclass(frozen=True)
+class _Lists:
+    """A sparse matrix of ones: so many ``columns`` for each row, all below ``width``."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    width: int
+
+    def times(self, values: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self.sizes)), np.flatnonzero(self.sizes)
+        sums[filled] = np.add.reduceat(values.take(self.columns), offsets_of(self.sizes)[filled])
+        return sums
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(values, self.sizes), self.width)
+
+    def rows(self, wanted: np.ndarray) -> _Lists:
+        offsets = offsets_of(self.sizes)
+        _, entries = expand_ranges(offsets[:-1][wanted], offsets[1:][wanted])
+        return _Lists(self.sizes[wanted], self.columns[entries], self.width)
+
+    def narrowed(self, wanted: np.ndarray | None = None) -> tuple[_Lists, np.ndarray]:
+        """Only the ``wanted`` columns, or else those in use; and which they were."""
+        if wanted is None:
+            wanted, kept = np.bincount(self.columns, minlength=self.width) > 0, self
+        else:
+            sizes = self.times(wanted.astype(np.int32)).astype(np.intp)
+            kept = _Lists(sizes, self.columns[wanted[self.columns]], self.width)
+        numbers = np.cumsum(wanted, dtype=np.int32) - 1
+        return _Lists(kept.sizes, numbers[kept.columns], wanted.sum()), np.flatnonzero(wanted)
+
+
+@dataclass(frozen=True)
 class _Examples:
-    """The slots of each text and how many of its different words use them, kept in a file."""
-
-    def __init__(self, texts: Iterable[str], file: BinaryIO):
-        self._file, self._records = file, []
-        for text in texts:
-            words = plain_words(pa.array([text], pa.string()))[0].unique()
-            slots = np.concatenate([slots for _, slots in _slots(words)]).astype(np.int32)
-            slots, uses = np.unique(slots, return_counts=True)
-            fields = np.diff(slots, prepend=0), uses
-            kinds = [np.min_scalar_type(field.max(initial=0)) for field in fields]
-            self._records.append((file.tell(), len(slots), kinds, length_factor(len(words))))
-            for field, kind in zip(fields, kinds):
-                file.write(field.astype(kind).tobytes())
-
-    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        start, count, kinds, factor = self._records[row]
-        self._file.seek(start)
-        gaps, uses = (np.frombuffer(self._file.read(count * kind.itemsize), kind) for kind in kinds)
-        return gaps.astype(np.intp).cumsum(), uses.astype(np.float32) * factor
-
-
-def _scales(common: np.ndarray, rare: np.ndarray) -> np.ndarray:
-    """The square of each slot's evidence for the rarer class, from its uses in either class."""
-    share = (rare.sum() + 1) / (rare.sum() + common.sum(dtype=np.float64) + 2)
-    ratio = (rare / float(share) + _PRIOR_USES) / (common / float(1 - share) + _PRIOR_USES)
-    trust = rare / (rare + np.repeat(np.float32(_HALF_TRUST), _HALF))
-    return (np.maximum(np.log(ratio), 0) * trust) ** 2
-
-
-def _fit_label(examples: _Examples, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the squared hinge loss with a ridge penalty, by dual coordinate descent.
-
-    Several models are fitted side by side: one without each fold, and the last on all rows.
+    """The matrix of texts by slots, as that of texts by words times that of words by slots."""
+
+    texts: _Lists
+    words: _Lists
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self.texts.times(self.words.times(weights)) * _length_factor(self.texts.sizes)
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        by_word = self.texts.transposed_times(values * _length_factor(self.texts.sizes))
+        return self.words.transposed_times(by_word)
+
+    def rows(self, wanted: np.ndarray) -> _Examples:
+        texts, words = self.texts.rows(wanted).narrowed()
+        return _Examples(texts, self.words.rows(words))
+
+
+class _Spelled:
+    """Some texts as lists of their words, and the words' slots in portions that fit a cache."""
+
+    def __init__(self, texts: pa.Array):
+        words, counts = split_words(texts)
+        coded = words.dictionary_encode()
+        self.texts = _Lists(counts, coded.indices.to_numpy(), len(coded.dictionary))
+        self._portions = [
+            (at, word.astype(np.uint16), slot.astype(np.int32))
+            for at in range(0, len(coded.dictionary) + 1, _WORDS_AT_ONCE)
+            for word, slot in _slots(coded.dictionary[at : at + _WORDS_AT_ONCE])
+        ]
+
+    def uses(self, rows: np.ndarray) -> np.ndarray:
+        """How much some of the texts use each slot."""
+        by_word = self.texts.transposed_times(rows * _length_factor(self.texts.sizes))
+        by_word, by_slot = by_word.astype(np.float32), np.zeros(2 * _HALF, np.float32)
+        for at, word, slot in self._portions:
+            np.add.at(by_slot, slot, by_word[at:].take(word))
+        return by_slot
+
+    def examples(self, wanted: np.ndarray) -> _Examples:
+        """The matrix of all texts by the ``wanted`` slots."""
+        kept = ((at, word, slot, wanted.take(slot)) for at, word, slot in self._portions)
+        entries = ((at + word[some].astype(np.int32), slot[some]) for at, word, slot, some in kept)
+        word, slot = map(np.concatenate, zip(*entries))
+        sizes, columns = np.bincount(word, minlength=self.texts.width), np.cumsum(wanted) - 1
+        words = _Lists(sizes[sizes > 0], columns[slot[word.argsort(kind="stable")]], wanted.sum())
+        return _Examples(self.texts.narrowed(sizes > 0)[0], words)
+
+
+def _fit_without_fold(sample: pa.Table) -> pa.Table:
+    """A row for each label, with the scores of the fold's texts or else the weights."""
+    (sample,) = sample.sort_by("ticket").combine_chunks().to_batches()
+    fold, tickets = sample["fold"][0].as_py(), sample["ticket"].to_numpy()
+    labels = sample["labels"].flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1)
+    spelled, held_out, models = _Spelled(sample["words"]), (tickets >> 8) % _FOLDS == fold, []
+    for target, own in enumerate(labels.T):
+        weights, scores = _fit_label(spelled, np.where(held_out, np.nan, own))
+        packed = zstandard.compress(weights.tobytes()) if fold == _FOLDS else None
+        models.append((fold, target, tickets[held_out], scores[held_out], packed))
+    return pa.Table.from_struct_array(pa.array(models, pa.struct(_FITTED)))
+
+
+def _rates(common: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """How freely each slot's weight may grow, from its evidence for the rarer class."""
+    share = (rare.sum() + 1) / (rare.sum() + common.sum() + 2)
+    rates, used = np.zeros(len(rare)), np.flatnonzero(rare)
+    ratio = (rare[used] / share + _PRIOR_USES) / (common[used] / (1 - share) + _PRIOR_USES)
+    trust = rare[used] / (rare[used] + np.take(_HALF_TRUST, used // _HALF))
+    rates[used] = (np.maximum(np.log(ratio), 0) * trust) ** 4 / _RIDGE
+    return rates
+
+
+def _fit_label(spelled: _Spelled, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of every slot as evidence for the rarer of two classes, and all texts' scores."""
+    known = ~np.isnan(labels)
+    rare = labels == (2 * np.nansum(labels) <= known.sum())
+    rates = _rates(spelled.uses(known & ~rare), spelled.uses(rare))
+    telling, weights = rates >= _LEAST_RATE, np.zeros(2 * _HALF, np.float32)
+    examples, scales, signs = spelled.examples(telling), np.sqrt(rates[telling]), 2.0 * rare - 1
+    weights[telling] = scales * _least_hinge_loss(examples.rows(known), scales, signs[known])
+    return weights, examples.times(weights[telling])
+
+
+def _least_hinge_loss(examples: _Examples, scales: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss with a ridge penalty, by Newton's method.
+
+    The last unknown is the intercept, counted from -1. Only the examples inside the margin enter
+    a step, and they soon are few.
     """
-    rows, fold = np.flatnonzero(~np.isnan(labels)), np.arange(len(labels)) % _FOLDS
-    rare = labels == (2 * np.nansum(labels) <= len(rows))
-    counts = np.zeros((_FOLDS + 1, 2, 2 * _HALF), np.float32)
-    for row in rows:
-        slots, uses = examples[row]
-        np.add.at(counts[fold[row], int(rare[row])], slots, uses)
-    total, rates = counts.sum(0), np.empty((2 * _HALF, _FOLDS + 1), np.float32)
-    for model in range(_FOLDS + 1):
-        rates[:, model] = _scales(*(total - counts[model])) ** 2 / _RIDGE
-    del counts
-
-    weights, intercepts = np.zeros_like(rates), np.full(_FOLDS + 1, -1, np.float32)
-    duals, random = np.zeros((len(labels), _FOLDS + 1), np.float32), np.random.default_rng(0)
-    # NumPy stores a slot's weights much faster as one value than as a row.
-    whole = np.dtype((np.void, weights.strides[0]))
-    for _ in range(np.clip(_STEPS // (len(rows) + 1), *_EPOCHS)):
-        for row in random.permutation(rows):
-            (slots, uses), sign = examples[row], 1 if rare[row] else -1
-            own = weights.take(slots, axis=0)
-            slope = 1 - sign * (uses @ own + intercepts) - duals[row]
-            slope[fold[row]] = 0
-            if slope.max() > 0 or duals[row].any():
-                own_rates = rates.take(slots, axis=0)
-                step = np.maximum(slope / (uses**2 @ own_rates + 2), -duals[row])
-                duals[row] += step
-                intercepts += sign * step
-                own += own_rates * np.dot(uses[:, None], sign * step[None])
-                weights.view(whole).put(slots, own.view(whole))
-
-    scores = np.zeros(len(labels))
-    for row in range(len(labels)):
-        slots, uses = examples[row]
-        scores[row] = uses @ weights[:, fold[row]][slots]
-    return weights[:, -1].copy(), scores
+
+    def forth(some: _Examples, unknowns: np.ndarray) -> np.ndarray:
+        return some.times(scales * unknowns[:-1]) + unknowns[-1]
+
+    def back(some: _Examples, values: np.ndarray) -> np.ndarray:
+        return np.append(scales * some.transposed_times(values), values.sum())
+
+    def loss(unknowns: np.ndarray, outputs: np.ndarray) -> float:
+        return np.square(unknowns).sum() + np.square(np.maximum(1 - signs * outputs, 0)).sum()
+
+    unknowns, outputs = np.zeros(len(scales) + 1), np.full(len(signs), -1.0)
+    for _ in range(_NEWTON_STEPS):
+        inside, before = signs * outputs <= 1, loss(unknowns, outputs)
+        some = examples.rows(inside)
+        slope = back(some, (signs - outputs)[inside]) - unknowns
+        step = _conjugate_gradients(lambda along: along + back(some, forth(some, along)), slope)
+        change = forth(examples, step)
+        lengths = 0.5 ** np.arange(6)
+        losses = [loss(unknowns + length * step, outputs + length * change) for length in lengths]
+        length = lengths[np.argmin(losses)]
+        unknowns, outputs = unknowns + length * step, outputs + length * change
+        if min(losses) >= (1 - _LEAST_GAIN) * before:
+            break
+    return unknowns[:-1]
+
+
+def _conjugate_gradients(times, wanted: np.ndarray) -> np.ndarray:
+    """Roughly the vector that a positive definite map takes to the one ``wanted``."""
+    solution, residual, along = np.zeros(len(wanted)), wanted, wanted
+    left = np.square(wanted).sum()
+    enough = _RESIDUAL_LEFT**2 * left
+    for _ in range(_INNER_STEPS):
+        if left <= enough:
+            break
+        image = times(along)
+        length = left / (along * image).sum()
+        solution, residual = solution + length * along, residual - length * image
+        left, earlier = np.square(residual).sum(), left
+        along = residual + left / earlier * along
+    return solution

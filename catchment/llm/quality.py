@@ -3,43 +3,54 @@
 One classifier sees only a document's text and the other only its metadata. In each round both
 label the whole corpus, and a sample of what one is sure of joins the other's training rows. In
 the end their calibrated odds are multiplied, as befits independent witnesses.
+
+One pass reduces the texts to their features, which are saved. The weights of words are fitted in
+tasks, and again whenever the metadata passes on labels that surprise. Only the few numbers that
+describe each sampled row come to the driver, for the small classifiers on top.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from catchment.functions.sql import quoted
+from catchment.functions.sql import constant, quoted
 from catchment.kernels.arrays import list_array
 from catchment.llm.lexicon import Lexicon
-from catchment.llm.rows import SAFE_TEXT, batch_udf, bounded_sample, boxed, unboxed
+from catchment.llm.rows import SAFE_TEXT, batch_udf, boxed, map_batches, unboxed
+from catchment.llm.sampling import even_sample, filling
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.views import (
     METADATA_SLOTS,
+    STYLE_FEATURES,
     Calibrated,
-    Logistic,
     NaiveBayes,
-    content_features,
+    fit_content,
     sigmoid,
+    style_and_words,
     with_scores,
 )
-from catchment.llm.words import SPACE, binaries, flat_bytes
+from catchment.llm.words import SPACE
+from catchment.session import broadcast_if_small
 
-_LEARNERS = (Logistic, NaiveBayes)
+_LEARNERS = (fit_content, NaiveBayes.fit)
 _VIEW_NAMES = ("content", "metadata")
+# What the classifiers see of a row. The scores are the lexicon's.
+_SEEN = ("style", "scores", "slots")
+_FEATURES = "doc_id bigint, digest bigint, slots array<int>, style array<float>, words string"
 # One labelled row in so many is kept for calibration.
 _CALIBRATION_SHARE = 4
 # Pairs of a language and a class are hashed into so many strata.
-_STRATA = 2**20
+_STRATA = 2**16
 _log = logging.getLogger(__name__)
 
 
@@ -49,13 +60,15 @@ class Schedule:
 
     At most ``labelled_rows`` different labelled texts are drawn, evenly from every language and
     class. Each round, each view passes on ``pseudo_rows`` more rows of either class, from those
-    to which it gives a calibrated probability of ``confidence``.
+    to which it gives a calibrated probability of ``confidence``, and would at even prior odds too.
+    Texts are drawn whole, while their different words fit in the ``sample_bytes`` of each draw.
     """
 
     labelled_rows: int = 10_000
     rounds: int = 3
     pseudo_rows: int = 250
     confidence: float = 0.95
+    sample_bytes: int = 32_000_000
 
 
 def judge_quality(
@@ -69,18 +82,43 @@ def judge_quality(
     ``labels`` gives some ``doc_id`` a ``quality`` and a ``toxic`` of 0 or 1. A document is kept
     if it is at least as likely good as not, not more likely toxic than not, and has a word.
     Null, stray and contradictory labels are ignored; with none, scores are 0.5 and keep all.
-    Null metadata is a value of its own. Every row is returned, whatever its id.
+    Null metadata is a value of its own. Every row is returned, whatever its id, so an empty table
+    gives an empty one. A text of any length is judged whole, by a task that needs about thirty
+    times its size.
     """
-    model = co_train(docs, labels, ("quality", "toxic"), metadata, schedule)
+    with scratch_folder(docs.sparkSession) as folder:
+        course = _Course(docs, labels, ("quality", "toxic"), metadata, schedule, folder)
+        verdicts = save_step(course.verdicts(course.co_train()))
     has_word = f"coalesce(text RLIKE r'[^{SPACE}]', false) AS has_word"
+    key = F.struct(*_key_fields(docs, metadata)).alias("key")
     return unboxed(
-        boxed(docs, has_word, probabilities(docs, model).alias("scores")),
-        quality_score="scores[0]",
-        toxic_score="scores[1]",
-        keep="has_word AND scores[0] >= 0.5 AND scores[1] <= 0.5",
+        boxed(docs, has_word, key).join(broadcast_if_small(verdicts, verdicts.count()), "key"),
+        quality_score="verdicts[0]",
+        toxic_score="verdicts[1]",
+        keep="has_word AND verdicts[0] >= 0.5 AND verdicts[1] <= 0.5",
     )
 
 
+def co_train(
+    docs: DataFrame,
+    labels: DataFrame,
+    targets: Sequence[str],
+    metadata: Sequence[str],
+    schedule: Schedule = Schedule(),
+) -> CoTrained:
+    """Train a pair of classifiers for each of the columns ``targets`` of ``labels``."""
+    with scratch_folder(docs.sparkSession) as folder:
+        course = _Course(docs, labels, targets, metadata, schedule, folder)
+        jury = course.co_train()
+        return CoTrained(course.lexicon, metadata, jury)
+
+
+def probabilities(docs: DataFrame, model: CoTrained) -> Column:
+    """For any table with the model's metadata, an array of the probability of each label."""
+    verdicts = batch_udf(docs.sparkSession, model.verdicts, "array<double>")
+    return verdicts(F.expr(SAFE_TEXT), _slots(docs, model.metadata))
+
+
 @dataclass(frozen=True)
 class Pair:
     """The two calibrated classifiers of one label, and its log-odds before either has looked."""
@@ -93,59 +131,50 @@ class Pair:
 
 
 @dataclass(frozen=True)
-class CoTrained:
-    """A pair of classifiers for each label, with what it takes to compute their views."""
+class Jury:
+    """A pair of classifiers for each label."""
 
-    lexicon: Lexicon
-    metadata: Sequence[str]
-    pairs: Sequence[Pair] = ()
+    pairs: Sequence[Pair]
 
-    def pack_content(self, texts: pa.Array) -> pa.Array:
-        features = content_features(texts, self.lexicon)
-        return binaries(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
+    def opinions(self, views: Sequence[np.ndarray]) -> np.ndarray:
+        """A column for each *voice*: the probability of a label by one view alone."""
+        return sigmoid(np.column_stack([o for pair in self.pairs for o in pair.log_odds(views)]))
+
+    def verdicts(self, views: Sequence[np.ndarray]) -> np.ndarray:
+        """The probability of each label by both views."""
+        return sigmoid(np.column_stack([sum(p.log_odds(views)) - p.prior for p in self.pairs]))
 
-    def views(self, content: pa.Array, slots: pa.Array) -> list[np.ndarray]:
-        width = content_features(pa.array([""]), self.lexicon).shape[1]
-        return [
-            flat_bytes(content)[0].view(np.float32).reshape(len(content), width),
-            slots.flatten().to_numpy().reshape(len(slots), len(self.metadata)),
-        ]
 
-    def opinions(self, content: pa.Array, slots: pa.Array) -> pa.Array:
-        """The probability of each label by each view alone."""
-        views = self.views(content, slots)
-        return _as_lists([odds for pair in self.pairs for odds in pair.log_odds(views)])
+@dataclass(frozen=True)
+class CoTrained:
+    """A jury, with what it takes to compute its views of new documents."""
+
+    lexicon: Lexicon
+    metadata: Sequence[str]
+    jury: Jury
 
     def verdicts(self, texts: pa.Array, slots: pa.Array) -> pa.Array:
-        """The probability of each label by both views."""
-        views = self.views(self.pack_content(texts), slots)
-        return _as_lists([sum(pair.log_odds(views)) - pair.prior for pair in self.pairs])
+        style, words = style_and_words(texts)
+        content = with_scores(style, self.lexicon.scores(words))
+        return _as_lists(self.jury.verdicts([content, _as_matrix(slots)]))
 
 
-@dataclass(frozen=True)
-class _Known:
-    """The labelled sample, of which the ``reserved`` rows calibrate.
+def _as_lists(table: np.ndarray) -> pa.Array:
+    return list_array(np.full(len(table), table.shape[1]), pa.array(table.ravel()))
 
-    The content view learns with an ``emphasis`` on small languages and classes, lest the style of
-    the largest decide for all. Odds are taken by ``mass``, which restores the true proportions.
-    """
 
-    views: list[np.ndarray]
-    labels: np.ndarray
-    emphasis: np.ndarray
-    mass: np.ndarray
-    reserved: np.ndarray
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _as_lists(log_odds: list[np.ndarray]) -> pa.Array:
-    table = sigmoid(np.column_stack(log_odds))
-    return list_array(np.full(len(table), len(log_odds)), pa.array(table.ravel()))
+def _asking(rows: DataFrame, question) -> Column:
+    """What a method of a jury says of every row."""
 
+    def answer(style: pa.Array, scores: pa.Array, slots: pa.Array) -> pa.Array:
+        content = with_scores(_as_matrix(style), _as_matrix(scores))
+        return _as_lists(question([content, _as_matrix(slots)]))
 
-def probabilities(docs: DataFrame, model: CoTrained) -> Column:
-    """For a table with the model's metadata, an array of the probability of each label."""
-    verdicts = batch_udf(docs.sparkSession, model.verdicts, "array<double>")
-    return verdicts(F.expr(SAFE_TEXT), _slots(docs, model.metadata))
+    return batch_udf(rows.sparkSession, answer, "array<double>")(*_SEEN)
 
 
 def _slots(docs: DataFrame, metadata: Sequence[str]) -> Column:
@@ -159,130 +188,185 @@ def _slots(docs: DataFrame, metadata: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(slots)}) AS array<int>) AS slots")
 
 
-def co_train(
-    docs: DataFrame,
-    labels: DataFrame,
-    targets: Sequence[str],
-    metadata: Sequence[str],
-    schedule: Schedule = Schedule(),
-) -> CoTrained:
-    """Train a pair of classifiers for each of the columns ``targets`` of ``labels``."""
-    spark = docs.sparkSession
-    rows = docs.select("doc_id", F.expr(f"{SAFE_TEXT} AS text"), _slots(docs, metadata))
-    with scratch_folder(spark) as folder:
-        drawn = save_step(_draw_labels(docs, labels, targets, schedule), f"{folder}/labels")
-        sample = rows.join(F.broadcast(drawn), "doc_id")
-        sample = save_step(_different_texts(sample), f"{folder}/sample")
-        model, known = _learn_words(sample, len(targets), metadata)
-        content = batch_udf(spark, model.pack_content, "binary")("text").alias("content")
-        unlabelled = rows.join(F.broadcast(drawn), "doc_id", "anti")
-        pool = save_step(unlabelled.select("slots", content), f"{folder}/pool")
-
-        model = _refit(model, known, None)
-        for done in range(1, schedule.rounds + 1):
-            guesses = _confident_rows(pool, model, schedule.confidence, done * schedule.pseudo_rows)
-            guesses = _still_held(guesses, _refit(model, known, guesses))
-            model = _refit(model, known, guesses)
-            by_view = np.bincount(guesses["voice"].to_numpy() % 2, minlength=2).tolist()
-            _log.info("Round %d passed on %s", done, dict(zip(_VIEW_NAMES, by_view)))
-    return model
-
+def _key_fields(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
+    """Rows that agree in these get the same verdict."""
+    own = "bigint(doc_id) AS doc_id", "xxhash64(text) AS digest"
+    return [*map(F.expr, own), _slots(docs, metadata)]
 
-def _draw_labels(
-    docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedule: Schedule
-) -> DataFrame:
-    """A bounded sample of the documents' ids, with an array of their ``labels``.
 
-    Languages and classes take turns, so that only the largest lose rows. ``mass`` is the number
-    of labelled rows that a drawn one stands for.
-    """
-    language = "string(lang)" if "lang" in docs.columns else "''"
-    values = (f"try_cast({quoted(target)} AS double)" for target in targets)
-    agreed = (f"if(min({v}) = max({v}) AND min({v}) IN (0, 1), min({v}), NULL)" for v in values)
-    usable = (
-        labels.groupBy("doc_id")
-        .agg(F.expr(f"array({', '.join(agreed)}) AS labels"))
-        .where("exists(labels, label -> label IS NOT NULL)")
-        .join(docs.selectExpr("doc_id", f"{language} AS lang"), "doc_id")
-        .withColumn("stratum", F.expr(f"pmod(xxhash64(lang, string(labels)), {_STRATA})"))
-        .selectExpr("doc_id", "labels", "stratum", "xxhash64(doc_id) AS ticket")
-        .distinct()
-    )
-    return (
-        bounded_sample(usable, schedule.labelled_rows, _STRATA)
-        .withColumn("turn", F.expr("row_number() OVER (PARTITION BY stratum ORDER BY ticket)"))
-        .sort("turn", "ticket")
-        .limit(schedule.labelled_rows)
-        .withColumn("drawn", F.expr("count(*) OVER (PARTITION BY stratum)"))
-        .selectExpr("doc_id", "labels", "1 / sqrt(drawn) emphasis", "stratum_rows / drawn mass")
-    )
+def _describe(docs: pa.RecordBatch) -> pa.RecordBatch:
+    style, words = style_and_words(docs["text"])
+    described = docs.drop_columns("text").append_column("style", _as_lists(style))
+    return described.append_column("words", words)
 
 
-def _different_texts(sample: DataFrame) -> DataFrame:
-    """One row for each text, so that a group of copies is one witness and in one fold."""
-    first = F.expr("min(struct(doc_id, slots, labels, emphasis, mass, text)) AS row")
-    by_text = sample.groupBy(F.expr("xxhash64(text) AS ticket")).agg(first)
-    return by_text.select("ticket", "row.*")
-
-
-def _learn_words(
-    sample: DataFrame, targets: int, metadata: Sequence[str]
-) -> tuple[CoTrained, _Known]:
-    """A model that has its lexicon, and the sample's views as if its texts were new to that."""
-    rows = sample.drop("text").toArrow().sort_by("ticket")
-    labels = rows["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    labels = labels.reshape(-1, targets)
-    texts = sample.sort("ticket").select("text").toLocalIterator()
-    lexicon, scores = Lexicon.fit((text for (text,) in texts), labels)
-
-    model = CoTrained(lexicon, metadata)
-    content = batch_udf(sample.sparkSession, model.pack_content, "binary")("text")
-    packed = sample.select("ticket", content.alias("content")).toArrow().sort_by("ticket")
-    seen, slots = model.views(packed["content"].combine_chunks(), rows["slots"].combine_chunks())
-    views = [with_scores(seen[:, :-targets], scores), slots]
-    reserved = rows["ticket"].to_numpy() % _CALIBRATION_SHARE == 0
-    weights = (rows[name].to_numpy() for name in ("emphasis", "mass"))
-    emphasis, mass = (each * len(each) / each.sum() for each in weights)
-    return model, _Known(views, labels, emphasis, mass, reserved)
-
-
-def _confident_rows(pool: DataFrame, model: CoTrained, confidence: float, size: int) -> pa.Table:
-    """For each ``voice`` (a label's view) and class, a sample of the rows that it is sure of."""
-    opinions = batch_udf(pool.sparkSession, model.opinions, "array<double>")("content", "slots")
-    sure = (
-        pool.select("*", F.posexplode(opinions).alias("voice", "probability"))
-        .where(f"greatest(probability, 1 - probability) >= {confidence}")
-        .selectExpr("content", "slots", "voice", "rint(probability) AS label")
-        .selectExpr("*", "2 * voice + int(label) AS stratum", "xxhash64(content, slots) AS ticket")
-    )
-    order = [("stratum", "ascending"), ("ticket", "ascending")]
-    return bounded_sample(sure, size).toArrow().sort_by(order)
-
-
-def _still_held(guesses: pa.Table, taught: CoTrained) -> pa.Table:
-    """The guesses that their view stands by once taught, lest the other view echo its errors."""
-    opinions = taught.opinions(*(guesses[name].combine_chunks() for name in ("content", "slots")))
-    own = opinions.offsets.to_numpy()[:-1] + guesses["voice"].to_numpy()
-    return guesses.filter(np.rint(opinions.values.to_numpy()[own]) == guesses["label"].to_numpy())
-
-
-def _refit(model: CoTrained, known: _Known, guesses: pa.Table | None) -> CoTrained:
-    """Fit each view on the true labels and on the other view's guesses, and calibrate it."""
-
-    def views_of(rows: pa.Table) -> list[np.ndarray]:
-        return model.views(rows["content"].combine_chunks(), rows["slots"].combine_chunks())
-
-    views, mass, reserved, pairs = known.views, known.mass, known.reserved, []
-    for target, labels in enumerate(known.labels.T):
-        learning, checking = ~np.isnan(labels) & ~reserved, ~np.isnan(labels) & reserved
-        classifiers, truth = [], (labels[checking], mass[checking])
-        for view, (learner, weights) in enumerate(zip(_LEARNERS, (known.emphasis, mass))):
-            lessons = [(views[view][learning], labels[learning], weights[learning])]
-            if guesses is not None:
-                told = guesses.filter(guesses["voice"].to_numpy() == 2 * target + 1 - view)
-                lessons.append((views_of(told)[view], told["label"].to_numpy(), np.ones(len(told))))
-            fitted = learner.fit(*map(np.concatenate, zip(*lessons)))
-            classifiers.append(Calibrated.fit(fitted, views[view][checking], *truth))
-        no, yes = (mass[checking & (labels == label)].sum() for label in (0, 1))
-        pairs.append(Pair(classifiers, math.log(yes / no) if yes and no else 0.0))
-    return CoTrained(model.lexicon, model.metadata, pairs)
+@dataclass(frozen=True)
+class _Sample:
+    """Some rows, each with the ``digest`` of its text, its ``style`` and its ``slots``."""
+
+    rows: pd.DataFrame
+    slot_count: int
+
+    def matrix(self, name: str, width: int, kind: type = float) -> np.ndarray:
+        return np.array(self.rows[name].tolist(), kind).reshape(len(self.rows), width)
+
+    def views(self, scores: dict[int, np.ndarray], targets: int) -> list[np.ndarray]:
+        own = np.reshape([scores[digest] for digest in self.rows["digest"]], (-1, targets))
+        content = with_scores(self.matrix("style", STYLE_FEATURES), own)
+        return [content, self.matrix("slots", self.slot_count, int)]
+
+    def where(self, wanted: np.ndarray) -> _Sample:
+        return replace(self, rows=self.rows[wanted])
+
+
+class _Course:
+    """One training run, over the features of all documents as saved in a folder."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        targets: Sequence[str],
+        metadata: Sequence[str],
+        schedule: Schedule,
+        folder: str,
+    ):
+        self._spark, self._schedule, self._folder = docs.sparkSession, schedule, folder
+        self._targets, self._slot_count = len(targets), len(metadata)
+        language = F.expr("xxhash64(lang)" if "lang" in docs.columns else "0L").alias("language")
+        rows = docs.select(language, *_key_fields(docs, metadata), F.expr(f"{SAFE_TEXT} AS text"))
+        features = map_batches(rows, _describe, f"language bigint, {_FEATURES}")
+        features = features.selectExpr("*", "octet_length(words) AS bytes")
+        self._features = save_step(features, f"{folder}/features")
+
+        self._known = self._draw_labels(labels, targets)
+        truth = self._known.matrix("labels", self._targets)
+        self._lessons, self._lexicons = dict(zip(self._known.rows["digest"], truth)), 0
+        self._learn_words(also_score=[])
+
+    def co_train(self) -> Jury:
+        jury = self._teach(None)
+        for done in range(1, self._schedule.rounds + 1):
+            guesses = self._confident_rows(jury, done * self._schedule.pseudo_rows)
+            guesses = guesses.where(self._believed(guesses, guesses.rows["voice"]))
+            if self._add_lessons(guesses):
+                self._learn_words(also_score=guesses.rows["digest"])
+                guesses = guesses.where(self._believed(guesses, guesses.rows["voice"]))
+            jury = self._teach(guesses)
+            by_view = np.bincount(guesses.rows["voice"] % 2, minlength=2).tolist()
+            _log.info("Round %d passed on %s", done, dict(zip(_VIEW_NAMES, by_view)))
+        return jury
+
+    def verdicts(self, jury: Jury) -> DataFrame:
+        """The ``verdicts`` for each ``key`` of the documents."""
+        rows = self._all_rows()
+        verdicts = _asking(rows, jury.verdicts).alias("verdicts")
+        keyed = rows.select(F.expr("struct(doc_id, digest, slots) AS key"), verdicts)
+        return keyed.groupBy("key").agg(F.expr("min(verdicts) AS verdicts"))
+
+    def _sample(self, drawn: pd.DataFrame) -> _Sample:
+        fitting = filling(drawn["bytes"].to_numpy(), self._schedule.sample_bytes)
+        return _Sample(drawn[fitting], self._slot_count)
+
+    def _draw_labels(self, labels: DataFrame, targets: Sequence[str]) -> _Sample:
+        """Different texts with their ``labels``, so that a group of copies is one witness."""
+        values = (f"try_cast({quoted(target)} AS double)" for target in targets)
+        agreed = (f"if(min({v}) = max({v}) AND min({v}) IN (0, 1), min({v}), NULL)" for v in values)
+        usable = (
+            labels.groupBy("doc_id")
+            .agg(F.expr(f"array({', '.join(agreed)}) AS labels"))
+            .where("exists(labels, label -> label IS NOT NULL)")
+            .join(self._features.drop("words"), "doc_id")
+            .selectExpr("*", f"pmod(xxhash64(language, string(labels)), {_STRATA}) AS stratum")
+            .withColumn("ticket", F.col("digest"))
+        )
+        usable, most = save_step(usable, f"{self._folder}/labelled"), self._schedule.labelled_rows
+        return self._sample(even_sample(usable, most, most, _STRATA).drop_duplicates("digest"))
+
+    def _all_rows(self) -> DataFrame:
+        """Every document with its ``scores`` by the present lexicon."""
+        if self._scored is None:
+            lexicon, rows = self.lexicon, self._features.drop("language")
+
+            def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+                scores = _as_lists(lexicon.scores(batch["words"]))
+                return batch.drop_columns("words").append_column("scores", scores)
+
+            schema = f"{rows.drop('words').schema.toDDL()}, scores array<double>"
+            path = f"{self._folder}/scored-{self._lexicons}"
+            self._scored = save_step(map_batches(rows, score, schema), path)
+        return self._scored
+
+    def _confident_rows(self, jury: Jury, size: int) -> _Sample:
+        """For each ``voice`` and class, a sample of the unlabelled rows that it is sure of."""
+        known = pa.table({"digest": pa.array(self._known.rows["digest"], pa.int64())})
+        known = F.broadcast(self._spark.createDataFrame(known))
+        pool = self._all_rows().join(known, "digest", "anti")
+        # A view that merely repeats how rare a class is has nothing to teach.
+        priors, confidence = np.repeat([p.prior for p in jury.pairs], 2), self._schedule.confidence
+        needed = math.log(confidence / (1 - confidence))
+        bars = np.minimum(priors, 0) - needed, np.maximum(priors, 0) + needed
+        lows, highs = (constant(sigmoid(bar).tolist(), "array<double>") for bar in bars)
+        sure = (
+            pool.select("*", F.posexplode(_asking(pool, jury.opinions)).alias("voice", "opinion"))
+            .where(f"opinion <= {lows}[voice] OR opinion >= {highs}[voice]")
+            .selectExpr("digest", "bytes", *_SEEN, "voice", "rint(opinion) AS label")
+            .selectExpr("*", "2 * voice + int(label) AS stratum", "xxhash64(digest, slots) ticket")
+        )
+        guesses = self._sample(even_sample(sure, size))
+        self._scores = dict(zip(guesses.rows["digest"], guesses.rows["scores"])) | self._scores
+        return guesses
+
+    def _believed(self, guesses: _Sample, voices: pd.Series) -> np.ndarray:
+        """Which guesses some voices agree with, once all are taught.
+
+        A view withdraws those of its own that it no longer believes, lest the other echo them.
+        """
+        opinions = self._teach(guesses).opinions(guesses.views(self._scores, self._targets))
+        return np.rint(opinions[np.arange(len(voices)), voices]) == guesses.rows["label"].to_numpy()
+
+    def _add_lessons(self, guesses: _Sample) -> bool:
+        """Note the metadata's guesses that the content view cannot follow without new words."""
+        voices, before = guesses.rows["voice"], len(self._lessons)
+        surprising = (voices % 2 == 1) & ~self._believed(guesses, voices // 2 * 2)
+        for row in guesses.rows[surprising].itertuples():
+            lesson = self._lessons.setdefault(row.digest, np.full(self._targets, np.nan))
+            lesson[row.voice // 2] = row.label
+        return len(self._lessons) > before
+
+    def _learn_words(self, also_score: Iterable[int]) -> None:
+        """Fit the lexicon to the lessons, and score them and some other texts as if unseen."""
+        lessons = dict.fromkeys(also_score, np.full(self._targets, np.nan)) | self._lessons
+        labels = pa.array(list(lessons.values()), pa.list_(pa.float64()))
+        wanted = pa.table({"ticket": pa.array(list(lessons), pa.int64()), "labels": labels})
+        texts = self._features.selectExpr("digest AS ticket", "words")
+        examples = texts.join(F.broadcast(self._spark.createDataFrame(wanted)), "ticket")
+        self.lexicon, self._scores = Lexicon.fit(examples.distinct(), self._targets)
+        self._scored, self._lexicons = None, self._lexicons + 1
+
+    def _teach(self, guesses: _Sample | None) -> Jury:
+        """Fit each view on the true labels and on the other view's guesses, and calibrate it.
+
+        The content view learns with an emphasis on small languages and classes, lest the style of
+        the largest decide for all. Odds are taken by mass, which restores the true proportions.
+        """
+        known, views = self._known.rows, self._known.views(self._scores, self._targets)
+        guessed = guesses and guesses.views(self._scores, self._targets)
+        drawn = known.groupby("stratum")["digest"].transform("size").to_numpy()
+        weights = drawn**-0.5, known["stratum_rows"].to_numpy() / drawn
+        emphasis, mass = (each * len(each) / (each.sum() or 1) for each in weights)
+        reserved, pairs = known["digest"].to_numpy() % _CALIBRATION_SHARE == 0, []
+        for target, labels in enumerate(self._known.matrix("labels", self._targets).T):
+            learning, checking = ~np.isnan(labels) & ~reserved, ~np.isnan(labels) & reserved
+            classifiers, truth = [], (labels[checking], mass[checking])
+            for view, (learner, weight) in enumerate(zip(_LEARNERS, (emphasis, mass))):
+                lessons = [(views[view][learning], labels[learning], weight[learning])]
+                if guesses:
+                    told = guesses.rows["voice"].to_numpy() == 2 * target + 1 - view
+                    label = guesses.rows["label"].to_numpy()[told]
+                    lessons.append((guessed[view][told], label, np.ones(len(label))))
+                fitted = learner(*map(np.concatenate, zip(*lessons)))
+                classifiers.append(Calibrated.fit(fitted, views[view][checking], *truth))
+            no, yes = (mass[checking & (labels == label)].sum() for label in (0, 1))
+            pairs.append(Pair(classifiers, math.log(yes / no) if yes and no else 0.0))
+        return Jury(pairs)

@@ -96,23 +96,3 @@ def without_ranges(array: str, starts: str, stops: str) -> str:
     return f"""flatten(zip_with(
         array_prepend({stops}, 0), array_append({starts}, size({array})),
         (kept_from, kept_to) -> slice({array}, kept_from + 1, kept_to - kept_from)))"""
-
-
-def bounded_sample(rows: DataFrame, size: int, max_strata: int = 1_000) -> DataFrame:
-    """For each ``stratum`` the ``size`` rows of lowest ``ticket``, a hash that the caller draws.
-
-    Rows with one ticket count once. Each stratum is first thinned to a few times ``size`` rows,
-    so a stratum that holds most of the table is never gathered. ``stratum_rows`` is added.
-    """
-    sizes = F.expr("count(*) AS stratum_rows"), F.expr("approx_count_distinct(ticket) AS tickets")
-    counts, measured = checkpoint_observing(rows.groupBy("stratum").agg(*sizes))
-    if measured["rows"] > max_strata:
-        raise ValueError(f"Expected at most {max_strata} classes, not {measured['rows']}.")
-    return (
-        rows.join(F.broadcast(counts), "stratum")
-        .where(f"(ticket / pow(2, 64) + 0.5) * tickets <= {4 * size}")
-        .dropDuplicates(["stratum", "ticket"])
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY stratum ORDER BY ticket)"))
-        .where(f"place <= {size}")
-        .drop("place", "tickets")
-    )

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from catchment.kernels.arrays import run_starts
-from catchment.llm.lexicon import Lexicon, length_factor
+from catchment.kernels.arrays import list_array, run_starts
 from catchment.llm.words import flat_bytes, owners_of, plain_words
 
 METADATA_SLOTS = 2**16
@@ -24,15 +24,17 @@ _CHARACTER_KINDS = (
     "!?",
     "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS + "!?"),
 )
+STYLE_FEATURES = 2 * (len(_CHARACTER_KINDS) + 2) + 1
 # Shares are taken of a little more than the whole, so that a tiny text has no extreme ones.
 _EXTRA_BYTES, _EXTRA_WORDS = 24, 4
 # A lexicon's score counts in full up to about here, and beyond that by its logarithm.
 _PLAIN_SCORE = 0.25
-_RIDGE = 1.0
+# The many related measures of style would otherwise outvote the one score of the words.
+_STYLE_RIDGE, _SCORE_RIDGE = 1.0, 0.1
 
 
-def content_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row for each text: its kinds of character, how it repeats words, and its words' scores."""
+def style_and_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Of each text its kinds of character and how it repeats words; and its different words."""
     data, offsets = flat_bytes(texts)
     sizes, kinds = np.diff(offsets), np.zeros((256, len(_CHARACTER_KINDS)))
     for kind, characters in enumerate(_CHARACTER_KINDS):
@@ -46,14 +48,12 @@ def content_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     echoes = np.bincount(text[~run_starts(uses)], minlength=len(texts))
     uses.sort()
     text, word = np.divmod(uses[run_starts(uses)], 2**32)
-    repeats = lengths - np.bincount(text, minlength=len(texts))
-    repetition = np.column_stack([echoes, repeats]) / (lengths[:, None] + _EXTRA_WORDS)
+    different = np.bincount(text, minlength=len(texts))
+    repetition = np.column_stack([echoes, lengths - different]) / (lengths[:, None] + _EXTRA_WORDS)
 
-    by_word = lexicon.word_scores(coded.dictionary)
-    scores = np.column_stack([np.bincount(text, each[word], len(texts)) for each in by_word])
-    scores = scores * length_factor(lengths - repeats)[:, None]
     shares = np.hstack([characters, repetition])
-    return with_scores(np.column_stack([shares, np.sqrt(shares), np.log1p(lengths)]), scores)
+    style = np.column_stack([shares, np.sqrt(shares), np.log1p(lengths)]).astype(np.float32)
+    return style, pc.binary_join(list_array(different, coded.dictionary.take(word)), " ")
 
 
 def with_scores(style: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ class Logistic:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, mass: np.ndarray, ridge: float = _RIDGE
+        cls, features: np.ndarray, labels: np.ndarray, mass: np.ndarray, ridge: float | np.ndarray
     ) -> Logistic:
         """Each row counts as much as its ``mass``."""
         if not len(labels):
@@ -98,6 +98,11 @@ class Logistic:
         return features @ self.weights + self.intercept
 
 
+def fit_content(features: np.ndarray, labels: np.ndarray, mass: np.ndarray) -> Logistic:
+    is_style = np.arange(features.shape[1]) < STYLE_FEATURES
+    return Logistic.fit(features, labels, mass, np.where(is_style, _STYLE_RIDGE, _SCORE_RIDGE))
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """The classifier of the metadata view, over the hashed slots of a row's values."""
@@ -138,9 +143,9 @@ class Calibrated:
         # Platt's targets: a few rows cannot justify certainty.
         targets = np.where(labels, (yes + 1) / (yes + 2), 1 / (no + 2))
         raw = classifier.log_odds(view)[:, None]
-        scaling = Logistic.fit(raw, targets, mass, ridge=0.1)
+        scaling = Logistic.fit(raw, targets, mass, _SCORE_RIDGE)
         if scaling.weights[0] < 0:
-            scaling = Logistic.fit(0 * raw, targets, mass)
+            scaling = Logistic.fit(0 * raw, targets, mass, _SCORE_RIDGE)
         return cls(classifier, scaling)
 
     def log_odds(self, view: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
+from catchment.llm import lexicon
 from catchment.llm.quality import Schedule, co_train, judge_quality, probabilities
 from catchment.llm.views import Calibrated, Logistic, sigmoid
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_untouched, prose, with_clashes
@@ -78,6 +80,36 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
     assert shouting < 0.1 and good > 0.9 and on_second_site < 0.8
 
 
+def test_the_content_view_learns_a_word_that_no_labelled_text_has(spark):
+    """Labels show 'grumph' on a rude site, whose other texts have the made-up insult 'zyxxob'."""
+    kinds = [("", "fine"), ("", "fine"), ("grumph", "rude"), ("zyxxob", "rude")]
+    rows = [(n, f"{prose(n, 50)} {kinds[n % 4][0]}", None, kinds[n % 4][1], 1) for n in range(1_200)]
+    docs = table(spark, DOCUMENTS, rows).where("doc_id % 4 < 3 OR doc_id < 300")
+    labels = table(spark, LABELS, [(n, 1, int(n % 4 == 2)) for n in range(1_200) if n % 4 < 3])
+    probes = [(0, f"{prose('probe', 50)} {word}", None, "unseen", 1) for word in ("zyxxob", "")]
+    probes = table(spark, DOCUMENTS, probes)
+
+    def scores(rounds: int) -> list[float]:
+        model = co_train(docs, labels, ["toxic"], ["source"], Schedule(rounds=rounds))
+        return [row[0][0] for row in probes.select(probabilities(probes, model)).collect()]
+
+    assert max(scores(rounds=0)) < 0.1
+    insulting, plain = scores(rounds=1)
+    assert insulting > 0.9 and plain < 0.1
+
+
+def test_word_weights_minimise_the_loss_as_plain_gradient_descent_does():
+    texts = [" ".join({*prose(n, 6, "ta re mo").split(), "grumph" * (n % 4 == 0)}) for n in range(40)]
+    spelled, signs = lexicon._Spelled(pa.array(texts)), np.where(np.arange(40) % 4, -1.0, 1)
+    examples = spelled.examples(spelled.uses(np.ones(40)) > 0)
+    scales = np.full(examples.words.width, 0.05)
+    design = np.column_stack([*map(examples.times, np.diag(scales)), np.ones(40)])
+    plain, rate = np.zeros(len(scales) + 1), 1 / (np.linalg.norm(design, 2) ** 2 + 1)
+    for _ in range(5_000):
+        plain += rate * (design.T @ (signs * np.maximum(1 - signs * (design @ plain - 1), 0)) - plain)
+    assert np.allclose(lexicon._least_hinge_loss(examples, scales, signs), plain[:-1], atol=0.02)
+
+
 def test_calibration_tames_an_overconfident_classifier():
     random = np.random.default_rng(0)
     evidence = random.normal(0, 1.5, (20_000, 1))
