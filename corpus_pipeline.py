@@ -1,11 +1,14 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the
-corpus folder. All but the last return the columns they were given.
+corpus folder. All but the last return the columns they were given, whatever their names. Every
+stage turns an empty table into an empty one, and takes texts of any length whole.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.llm import bpe
@@ -14,19 +17,24 @@ from catchment.llm.jobs import Corpus, default_tokenizer
 from catchment.llm.lines import drop_boilerplate
 from catchment.llm.quality import judge_quality
 from catchment.llm.rows import boxed, one_per_id, unboxed, without_ids
-from catchment.llm.scratch import save_step
 from catchment.llm.simhash import near_duplicates
-from catchment.sources.workspace import output_folder
+from catchment.sources.workspace import Shelf, output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifiers reject: junk, toxic texts and those without a word."""
+    """Drop what the co-trained classifiers reject: junk, toxic texts and those without a word.
+
+    Null ids and metadata, repeated rows and further columns make no difference.
+    """
     seen = boxed(docs, "doc_id", "text", "source", "lang", "n_chars")
     return unboxed(judge_quality(seen, Corpus(spark, sf_dir).read("labels")).where("keep"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines. Every row stays, and a changed one is measured anew."""
+    """Drop each source's boilerplate lines. Every row stays, and a changed one is measured anew.
+
+    Null texts stay null, null sources are one site, and further columns pass through.
+    """
     return unboxed(
         drop_boilerplate(boxed(docs, "doc_id", "text", "source")),
         text="text",
@@ -35,20 +43,29 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates keep the least id, once. Blank texts are one group; null ids go."""
+    """Of near duplicates keep the least id, once. Blank texts are one group; null ids go.
+
+    Null texts count as blank, and further columns pass through.
+    """
     docs = one_per_id(docs)
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
     return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, and any rows that share their id."""
+    """Drop the documents that contain a benchmark item, and any rows that share their id.
+
+    Null and empty texts stay, as do repeated rows, and further columns pass through.
+    """
     benchmark = Corpus(spark, sf_dir).read_as_stored("benchmark")
     return without_ids(docs, find_benchmark_items(docs, benchmark))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids``, none for a null text, and check that they decode to it."""
+    """Give every row its ``token_ids``, none for a null text, and check that they decode to it.
+
+    Repeated rows stay, and further columns are left behind.
+    """
     return bpe.round_trip(docs, default_tokenizer()).selectExpr(
         "doc_id",
         "lang",
@@ -69,8 +86,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is saved under its name, in a new folder."""
-    folder, docs = output_folder(spark, out_dir), Corpus(spark, sf_dir).documents()
+    """Apply all stages to ``documents``, and save each under its name.
+
+    Run again with the same ``out_dir`` and unchanged inputs, it goes on after the last stage that
+    was finished.
+    """
+    corpus = Corpus(spark, sf_dir)
+    version = corpus.versions("documents", "labels", "benchmark"), default_tokenizer()
+    shelf, docs = Shelf(spark, output_folder(spark, out_dir), version), corpus.documents()
     for name, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = shelf.keep(name, partial(stage, spark, docs, sf_dir))
     return docs

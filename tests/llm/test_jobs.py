@@ -5,13 +5,17 @@ from __future__ import annotations
 import math
 import os
 import re
+import shutil
 import zlib
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tokenizers
 
@@ -19,7 +23,7 @@ import corpus_pipeline
 from catchment.llm import jobs
 from catchment.llm.__main__ import main
 from tests.llm import brute
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_untouched, with_clashes
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_table, rows_of, table
 
 
@@ -103,6 +107,8 @@ def test_embedding_groups(spark, tiny_data_dir):
     expected = brute.cosine_groups(np.stack(vectors.embedding).astype(float), 0.45)
     assert any(links for _, links, *_ in expected)
     assert rows_of(jobs.embedding_groups(spark, tiny_data_dir, threshold=0.45)) == expected
+    expected = brute.cosine_groups(np.stack(vectors.embedding).astype(float), 0.9)
+    assert rows_of(jobs.embedding_groups(spark, tiny_data_dir)) == expected
 
 
 def test_benchmark_leaks(spark, data_dir, corpus):
@@ -112,6 +118,17 @@ def test_benchmark_leaks(spark, data_dir, corpus):
     assert set() < whole <= set(found.index[found.contaminated]) <= partly
 
 
+def test_leaks_of_null_ids_tied_items_and_stock_phrases_are_reported(spark, tmp_path):
+    item = prose("item", 30)
+    rows = [(None, item), *((n, f"of course {prose(n, 30)}") for n in range(9))]
+    pq.write_table(table(spark, DOCUMENTS, rows).toArrow(), tmp_path / "documents.parquet")
+    items = {"item_id": [7, 5, 6], "text": [item, item, "Of course"]}
+    pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
+    found = jobs.benchmark_leaks(spark, str(tmp_path)).where("contaminated")
+    assert rows_of(found.select("doc_id", "n_items", "item_id")) == [(None, 2, 5)]
+    assert rows_of(jobs.stock_benchmark_items(spark, str(tmp_path))) == [(6, 9)]
+
+
 def test_predict_languages(spark, data_dir, corpus):
     found = frame(jobs.predict_languages(spark, data_dir))
     assert found.held_out.tolist() == [remainder(doc, 4) == 2 for doc in corpus.index]
@@ -190,7 +207,7 @@ def test_remove_repeated_bytes(spark, data_dir, corpus):
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, corpus, tmp_path):
     encoded = frame(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
     good, cleaned, unique, safe = (
-        frame(spark.read.parquet(f"{tmp_path}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]
+        frame(spark.read.parquet(f"{tmp_path}/{name}/*")) for name, _ in corpus_pipeline.STAGES[:-1]
     )
     kept = pd.Series(corpus.index.isin(good.index), corpus.index)
     assert kept[corpus.quality == 0].mean() < 0.05
@@ -206,14 +223,62 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, corpus, tmp_pa
     assert encoded.index.equals(safe.index) and encoded.round_trip_ok.all()
 
 
-@pytest.mark.parametrize("number, rows_left", [*enumerate([range(1, 9), [11], [7], [11], [11]])])
-def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tiny_data_dir, number, rows_left):
-    rows = [(-1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    docs = with_clashes(table(spark, DOCUMENTS, [*rows, rows[3], (None, "words", "aa", "", -5)]))
-    _, stage = corpus_pipeline.STAGES[number]
-    result = stage(spark, docs, tiny_data_dir)
-    assert result.count() in rows_left
-    if stage is not corpus_pipeline.encode_tokens:
-        assert result.dtypes == docs.dtypes
-        assert_untouched(result)
-    assert stage(spark, docs.limit(0), tiny_data_dir).collect() == []
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(
+    spark, tiny_data_dir, tmp_path, monkeypatch
+):
+    for name in ("documents", "labels", "benchmark"):
+        shutil.copyfile(f"{tiny_data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    started = []
+
+    def stage(name, _, docs, sf_dir):
+        started.append(name)
+        return docs.where("raise_error('stopped') IS NULL") if started == ["a", "b"] else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), f"{tmp_path}/out")
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert run().count() == run().count() > 0 and started == [*"abbc"]
+    os.utime(tmp_path / "labels.parquet", (0, 0))
+    run()
+    assert started == [*"abbcabc"]
+
+
+ODD_ROWS = [
+    *((-1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)),
+    (-4, ODD_TEXTS[3], None, None, None),
+    (None, "words", "aa", "", -5),
+]
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.keep_good_documents, ODD_ROWS[3:]),
+        (corpus_pipeline.strip_boilerplate, ODD_ROWS),
+        (corpus_pipeline.keep_one_of_each_group, ODD_ROWS[2:9]),
+        (corpus_pipeline.drop_benchmark_leaks, ODD_ROWS[:8] + ODD_ROWS[9:]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES[:-1]],
+)
+def test_each_cleaning_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, stage, kept):
+    """No label applies to these rows, and the benchmark is the end of the longest text."""
+    item = " ".join(ODD_TEXTS[8].split()[-20:])
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+    labels = table(spark, jobs.Corpus.schemas["labels"], [(1, 0, 1)])
+    pq.write_table(labels.toArrow(), tmp_path / "labels.parquet")
+    docs = with_clashes(table(spark, DOCUMENTS, ODD_ROWS))
+    result = stage(spark, docs, str(tmp_path))
+    assert result.dtypes == docs.dtypes
+    assert rows_of(result) == rows_of(with_clashes(table(spark, DOCUMENTS, kept)))
+    assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+
+
+def test_the_last_stage_takes_odd_rows_and_an_empty_table(spark, tiny_data_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    library, docs = tokenizers.Tokenizer.from_file(path), table(spark, DOCUMENTS, ODD_ROWS)
+    assert rows_of(corpus_pipeline.encode_tokens(spark, with_clashes(docs), tiny_data_dir)) == [
+        (doc_id, lang, source, ids := library.encode(text or "").ids, len(ids), True)
+        for doc_id, text, lang, source, _ in rows_of(docs)
+    ]
+    assert corpus_pipeline.encode_tokens(spark, docs.limit(0), tiny_data_dir).collect() == []
