@@ -106,7 +106,7 @@ def test_retrieval_finds_the_paraphrases_that_comparing_all_pairs_finds(spark):
     """Every fourth word of an item is replaced, so that no long run is left to look up."""
     items = [prose(f"item {n}", 20 + n % 40).split() for n in range(60)]
     reworded = [[f"x{n}{w}" if n % 4 == 1 else w for n, w in enumerate(i)] for i in items]
-    texts = [f"{prose(n, n % 40)} {' '.join(item)} {prose(-n, 9)}" for n, item in enumerate(reworded)]
+    texts = [f"{prose(n, n % 40)} {' '.join(i)} {prose(-n, 9)}" for n, i in enumerate(reworded)]
     texts += [prose(n, 60) for n in range(100, 120)]
     expected = {
         (doc, number)
@@ -122,7 +122,7 @@ def test_retrieval_finds_the_paraphrases_that_comparing_all_pairs_finds(spark):
 
 def test_a_stock_phrase_proves_a_leak_only_with_its_answer(spark):
     preamble, question = prose("preamble", 13), prose("question", 30)
-    items = [(1, "of course", "forty two"), (2, f"{preamble} {question}", None), (3, "odd pair", "")]
+    items = [(1, "of course", "forty two"), (2, f"{preamble} {question}", ""), (3, "odd pair", "")]
     texts = [f"{prose(n, 50)} of course {prose(-n, 20)} {preamble} {n}" for n in range(60)]
     texts += ["Of course: forty-two", *(f"{n} {items[1][1]}" for n in range(60)), *["odd pair"] * 9]
     matches = match_benchmark_items(documents(spark, texts), table(spark, ITEMS, items))

@@ -41,7 +41,8 @@ def test_only_the_vectors_of_open_pairs_are_fetched(spark):
     vectors = table(spark, VECTORS, enumerate(np.vstack(pairs).tolist())).toDF("node", "embedding")
     search = Search(0.9, 5.0, tables=20, bits=4, seed=0)
     index = map_batches(vectors, search.encode, f"{vectors.schema.toDDL()}, {CODED}")
-    seated = [row.node for row in seats_of_open_pairs(index.drop("embedding"), search, 99).collect()]
+    seats = seats_of_open_pairs(index.drop("embedding"), search, block_rows=99)
+    seated = [row.node for row in seats.collect()]
     assert {*range(50), *range(1_000, 1_050)} <= set(seated) and len(seated) < 110
 
 

@@ -31,7 +31,8 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(tight, capsys):
 
 def test_random_pages_lose_what_counting_every_line_says(spark):
     draw = random.Random(0)
-    lines = [f"{pad}line {int(draw.paretovariate(0.5))}" for pad in ["", " ", "\t"] * 300] + [""] * 99
+    lines = [f"{pad}line {int(draw.paretovariate(0.5))}" for pad in ["", " ", "\t"] * 300]
+    lines += [""] * 99
     hosts = draw.choices(["hot", "a", "b", None], [6, 3, 1, 1], k=300)
     pages = [(host, "\n".join(draw.choices(lines, k=draw.randrange(9)))) for host in hosts]
     rows = table(spark, PAGES, [(n, text, host) for n, (host, text) in enumerate(pages)])

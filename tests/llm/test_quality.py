@@ -82,8 +82,10 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 
 def test_the_content_view_learns_a_word_that_no_labelled_text_has(spark):
     """Labels show 'grumph' on a rude site, whose other texts have the made-up insult 'zyxxob'."""
-    kinds = [("", "fine"), ("", "fine"), ("grumph", "rude"), ("zyxxob", "rude")]
-    rows = [(n, f"{prose(n, 50)} {kinds[n % 4][0]}", None, kinds[n % 4][1], 1) for n in range(1_200)]
+    kinds = [("", "fine"), ("", "fine"), ("grumph", "rude"), ("zyxxob", "rude")] * 300
+    rows = [
+        (n, f"{prose(n, 50)} {insult}", None, site, 1) for n, (insult, site) in enumerate(kinds)
+    ]
     docs = table(spark, DOCUMENTS, rows).where("doc_id % 4 < 3 OR doc_id < 300")
     labels = table(spark, LABELS, [(n, 1, int(n % 4 == 2)) for n in range(1_200) if n % 4 < 3])
     probes = [(0, f"{prose('probe', 50)} {word}", None, "unseen", 1) for word in ("zyxxob", "")]
@@ -99,14 +101,15 @@ def test_the_content_view_learns_a_word_that_no_labelled_text_has(spark):
 
 
 def test_word_weights_minimise_the_loss_as_plain_gradient_descent_does():
-    texts = [" ".join({*prose(n, 6, "ta re mo").split(), "grumph" * (n % 4 == 0)}) for n in range(40)]
+    texts = [prose(n, 6, "ta re mo") + " grumph" * (n % 4 == 0) for n in range(40)]
     spelled, signs = lexicon._Spelled(pa.array(texts)), np.where(np.arange(40) % 4, -1.0, 1)
     examples = spelled.examples(spelled.uses(np.ones(40)) > 0)
     scales = np.full(examples.words.width, 0.05)
     design = np.column_stack([*map(examples.times, np.diag(scales)), np.ones(40)])
     plain, rate = np.zeros(len(scales) + 1), 1 / (np.linalg.norm(design, 2) ** 2 + 1)
     for _ in range(5_000):
-        plain += rate * (design.T @ (signs * np.maximum(1 - signs * (design @ plain - 1), 0)) - plain)
+        shortfall = np.maximum(1 - signs * (design @ plain - 1), 0)
+        plain += rate * (design.T @ (signs * shortfall) - plain)
     assert np.allclose(lexicon._least_hinge_loss(examples, scales, signs), plain[:-1], atol=0.02)
 
 

@@ -44,7 +44,8 @@ def test_a_crowd_that_agrees_in_a_block_is_cut_into_overlapping_shards(tight, tm
     first_block = sum(1 << bit for bit in range(0, 64, 3))
     prints = np.unique(clustered_prints(2_100) | np.uint64(first_block)).view(np.int64).tolist()
     rows = table(tight, "fingerprint bigint", [(value,) for value in prints])
-    sizes = overlapping_shards(rows, 2, str(tmp_path))[0].groupBy("shard").count().toArrow()["count"]
+    shards, _ = overlapping_shards(rows, 2, str(tmp_path))
+    sizes = shards.groupBy("shard").count().toArrow()["count"]
     assert np.sum(sizes) > 3 * len(prints) and np.max(sizes) <= 600
     expected = brute.hamming_groups({value: value % 2**64 for value in prints}, 2)
     assert brute.least_reachable(prints, close_links(rows, 2).collect()) == expected
