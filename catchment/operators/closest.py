@@ -14,7 +14,7 @@ from catchment.operators.features import centres
 from catchment.operators.joins import look_up
 from catchment.operators.routing import RoadNetwork
 from catchment.session import concurrently
-from catchment.sources.workspace import checkpoint
+from catchment.sources.workspace import checkpoint, checkpoint_observing
 
 
 class _Destinations:
@@ -60,10 +60,21 @@ def _search(
 def with_nearest_by_road(
     places: DataFrame, destinations: DataFrame, dest_id: str, network: RoadNetwork, k: int = 6
 ) -> DataFrame:
-    """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing."""
-    goals = _Destinations(destinations, dest_id)
-    starts, solution = _search(places, goals, network, k)
-    labels = goals.with_ids(solution.at(starts))
+    """Add each place's ``nearest`` list by drive time, which is null if it reaches nothing.
+
+    In a network of several regions, fewer places than tiles search outwards instead.
+    """
+    goals, counts = _Destinations(destinations, dest_id), network.tiles.counts
+    if counts["region"] == 1:
+        starts, solution = _search(places, goals, network, k)
+        labels = solution.at(starts)
+    else:
+        starts, seen = checkpoint_observing(network.snap(places), snapped="count(node)")
+        if seen["snapped"] < counts["tile"]:
+            labels = network.nearest_from(starts, network.snap(goals.places), k)
+        else:
+            labels = network.nearest(network.snap(goals.places), k).at(starts)
+    labels = goals.with_ids(labels)
     return attach_labels(starts, labels, dest_id).selectExpr(*all_quoted(places.columns), "nearest")
 
 

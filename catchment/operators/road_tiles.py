@@ -55,7 +55,8 @@ class RoadTiles:
     """The roads and shortcuts of every tile, kept on a shelf.
 
     A step of a search is a kernel that meets one tile or region with its mail. Searches for many
-    destinations run in several ``lanes``, each of which has its own meetings.
+    destinations run in several ``lanes``, each of which has its own meetings. Every region has
+    its own folder, so Spark's dynamic pruning leaves those without a meeting unread.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, shelf: Shelf):
@@ -68,12 +69,14 @@ class RoadTiles:
         def pack() -> DataFrame:
             sides = (side.selectExpr("*", "0 AS lane") for side in (_divide(nodes, edges), nodes))
             parts, own_nodes = (self._grouped(side, "tile", 1) for side in sides)
-            return parts.cogroup(own_nodes).applyInArrow(pack_tile, _TILE_SCHEMA)
+            packed = parts.cogroup(own_nodes).applyInArrow(pack_tile, _TILE_SCHEMA)
+            return packed.selectExpr("*", f"{self.region_of_tile} AS region")
 
-        tiles, region = shelf.keep("tiled_roads", pack), f"{self.region_of_tile} AS region"
+        shelf, schema = shelf.branch(self.region_tiles), f"{_TILE_SCHEMA}, region int"
+        tiles = shelf.keep_partitioned("tiled_roads", pack, schema, by="region")
         self._graphs = {
-            "tile": tiles.selectExpr("tile", region, "roads.*"),
-            "region": tiles.selectExpr("tile", region, "overlay.*"),
+            "tile": tiles.selectExpr("tile", "region", "roads.*"),
+            "region": tiles.selectExpr("tile", "region", "overlay.*"),
         }
 
     @property
@@ -88,11 +91,6 @@ class RoadTiles:
         nodes = "inline(arrays_zip(nodes, home, border)) AS (node, home, border)"
         return self._graphs["tile"].selectExpr("tile", "region", nodes)
 
-    def only(self, table: DataFrame, by: str, wanted: DataFrame, lanes: int) -> DataFrame:
-        """The rows for the tiles or regions in ``wanted``, in each ``lane`` that it names."""
-        meetings = broadcast_if_small(wanted.select(by, "lane").distinct(), self.counts[by] * lanes)
-        return table.join(meetings, [by, "lane"] if "lane" in table.columns else by)
-
     def meet(
         self,
         by: str,
@@ -107,10 +105,21 @@ class RoadTiles:
         if wanted is None or self.counts[by] * lanes == 1:
             graphs = graphs.selectExpr("*", "0 AS lane")
         else:
-            graphs, mail = (self.only(side, by, wanted, lanes) for side in (graphs, mail))
+            graphs, mail = self._only(graphs, mail, by, wanted, lanes)
         meetings = self._grouped(graphs, by, lanes).cogroup(self._grouped(mail, by, lanes))
         return meetings.applyInArrow(lambda graph, letters: step(graph, letters), schema)
 
+    def _only(
+        self, graphs: DataFrame, mail: DataFrame, by: str, wanted: DataFrame, lanes: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both for the tiles or regions in ``wanted``, in each ``lane`` that it names."""
+        region = self.region_of_tile if by == "tile" else "region"
+        meetings = wanted.select(by, "lane").distinct().withColumn("region", F.expr(region))
+        # Spark prunes partitions only by a table that has a filter of its own.
+        meetings = broadcast_if_small(meetings.where("lane >= 0"), self.counts[by] * lanes)
+        own = mail.join(meetings, [by, "lane"], "left_semi")
+        return graphs.join(meetings, sorted({by, "region"})), own
+
     def _grouped(self, table: DataFrame, by: str, lanes: int) -> GroupedData:
         """Group a table by tile or region and by lane, dealing the groups out in turn.
 

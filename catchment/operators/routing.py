@@ -44,6 +44,8 @@ log = logging.getLogger(__name__)
 DESTINATIONS_PER_LANE = 128
 # The drive time to which a search without a limit first looks, in a network of several regions.
 FIRST_HORIZON_S = 3_600
+# The nearest destinations of a place are first looked for within this part of it.
+NEAREST_HORIZONS = 4
 PASSES_PER_CHECKPOINT = 16
 
 _LABEL_SCHEMA = ", ".join(f"{name} bigint" for name in LABEL_FIELDS)
@@ -88,6 +90,11 @@ class Solution:
         mail = self.given.unionByName(questions, allowMissingColumns=True)
         return self._run(answer_in_tile, mail, _LABEL_SCHEMA, questions)
 
+    def cut_short(self) -> DataFrame:
+        """Each ``dest`` whose search ended at the horizon, and not for want of roads."""
+        beyond = f"filter(dest, (each, n) -> time_s[n] > {self.rule.horizon_s})"
+        return self.given.selectExpr(f"explode({beyond}) AS dest", "true AS cut_short").distinct()
+
     def routes(self, starts: DataFrame) -> DataFrame:
         """The whole route of every label at the snapped ``starts``.
 
@@ -187,6 +194,33 @@ class RoadNetwork:
         require_count(k)
         return self._search(_nearest_seeds(destinations, k), Spread(k=k, outbound=outbound))
 
+    def nearest_from(self, starts: DataFrame, destinations: DataFrame, k: int) -> DataFrame:
+        """What ``nearest(destinations, k).at(starts)`` gives but ``via``, for a few snapped starts.
+
+        Here the starts search outwards, so only the regions around them are read, however large
+        the network is. A start is settled once it has k destinations within the horizon, or has
+        run out of roads. The horizon doubles for the others.
+        """
+        require_count(k)
+        goals = _lowest_on_each_node(destinations, k).selectExpr("tile", "node", "dest AS goal")
+        goals, pending, settled = checkpoint(goals), starts.select("tile", "node"), []
+        for attempt in range(MAX_PASSES.of(self._spark)):
+            horizon_s = FIRST_HORIZON_S // NEAREST_HORIZONS << attempt
+            solution, _ = self._search_in_lanes(pending, Spread(outbound=True, horizon_s=horizon_s))
+            reached = solution.given.select("tile", "lane").distinct()
+            questions = _questions(goals).drop("lane").join(reached, "tile")
+            found = solution.answer(questions).join(goals, "node")
+            best = checkpoint(top_k(found, ["dest"], ["time_s", "goal"], k))
+            complete = best.where(f"_rank = {k} AND time_s <= {horizon_s}")
+            in_doubt = solution.cut_short().join(complete, "dest", "left_anti")
+            in_doubt = in_doubt.selectExpr("dest AS node")
+            pending, seen = write_scratch(having_key_in(pending, in_doubt, ["node"]))
+            labels = best.selectExpr("dest AS node", "goal AS dest", "time_s", "length_m")
+            settled.append(labels.join(pending, "node", "left_anti"))
+            if not seen["rows"]:
+                return reduce(DataFrame.union, settled)
+        raise NotConverged("Some nearest destinations were still in doubt.")
+
     def within(self, destinations: DataFrame, limit_s: int) -> Solution:
         """Every destination that each node reaches within the limit.
 
@@ -210,9 +244,7 @@ class RoadNetwork:
         for attempt in range(MAX_PASSES.of(self._spark)):
             rule = Spread(outbound=attempt % 2 == 1, horizon_s=FIRST_HORIZON_S << attempt)
             costs, solution = self._costs(pairs, rule)
-            beyond = f"filter(dest, (each, n) -> time_s[n] > {rule.horizon_s})"
-            cut_short = solution.given.selectExpr(f"explode({beyond}) AS dest", "true AS cut_short")
-            judged = look_up(pairs, cut_short.distinct(), ["dest"])
+            judged = look_up(pairs, solution.cut_short(), ["dest"])
             judged = judged.join(costs, ["node", "dest"], "left").selectExpr(
                 "*", f"(cut_short IS NULL OR time_s <= {rule.horizon_s}) IS TRUE AS sure"
             )
@@ -309,10 +341,14 @@ def _seeds(destinations: DataFrame) -> DataFrame:
     return _as_mail(destinations.selectExpr("tile", "lane", "node", "dest", *arrived))
 
 
-def _nearest_seeds(destinations: DataFrame, k: int) -> DataFrame:
-    """Only the k lowest destinations on a node can matter."""
+def _lowest_on_each_node(destinations: DataFrame, k: int) -> DataFrame:
+    """Only the k lowest destinations on a node can be among anyone's nearest."""
     placed = destinations.where("node IS NOT NULL").selectExpr("tile", "0 AS lane", "node", "dest")
-    return _seeds(top_k(placed, ["node"], ["dest"], k))
+    return top_k(placed, ["node"], ["dest"], k)
+
+
+def _nearest_seeds(destinations: DataFrame, k: int) -> DataFrame:
+    return _seeds(_lowest_on_each_node(destinations, k))
 
 
 def _questions(places: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from catchment import __version__
 from catchment.session import shuffle_partitions
 from catchment.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from catchment.sources.files import matching_paths
-from catchment.sources.sinks import write_table
+from catchment.sources.sinks import MARK_SUCCESS, write_table
 
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -97,7 +97,7 @@ def save_or_reuse(
         if bucket_by is None:
             return spark.read.parquet(path), True
         return read_bucketed(spark, path, bucket_by, int(finished.rsplit("-", 1)[1])), True
-    name = f"{_version_name(version)}-{uuid.uuid4().hex[:8]}"
+    name = _attempt_name(version)
     if bucket_by is None:
         return write_table(build(), folder, name), False
     buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
@@ -108,6 +108,10 @@ def _version_name(version: object) -> str:
     return hashlib.sha256(repr((__version__, version)).encode()).hexdigest()[:32]
 
 
+def _attempt_name(version: object) -> str:
+    return f"{_version_name(version)}-{uuid.uuid4().hex[:8]}"
+
+
 def _finished_version(spark: SparkSession, folder: str, version: object) -> str | None:
     name = _version_name(version)
     return next((each for each in finished_tables(spark, folder) if each.startswith(name)), None)
@@ -136,6 +140,17 @@ class Shelf:
         self._version = self._version, min(table.inputFiles()).rsplit("/", 2)[1]
         return table
 
+    def keep_partitioned(
+        self, name: str, build: Callable[[], DataFrame], schema: str, by: str
+    ) -> DataFrame:
+        """Keep a table on which no other builds, in a folder for each value of a column."""
+        folder = f"{output_folder(self._spark, self._folder)}/{name}"
+        if not (saved := _finished_version(self._spark, folder, self._version)):
+            saved = _attempt_name(self._version)
+            writer = build().repartition(by).write.options(**MARK_SUCCESS)
+            writer.parquet(f"{folder}/{saved}", partitionBy=by)
+        return self._spark.read.schema(schema).parquet(f"{folder}/{saved}")
+
     def branch(self, *settings: object) -> Shelf:
         """A shelf for other tables that build on those kept so far, and on some settings."""
         return Shelf(self._spark, self._folder, (self._version, *settings))

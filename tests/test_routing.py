@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -145,6 +146,38 @@ def test_a_matrix_widens_its_horizon_until_every_pair_is_settled(spark, monkeypa
     assert rows_of(found.select("id", "shop", "time_s", "distance_m")) == expected
 
 
+def test_a_few_places_search_outwards_until_their_lists_are_full_or_roads_end(spark, monkeypatch):
+    monkeypatch.setattr(routing, "FIRST_HORIZON_S", 32)
+    monkeypatch.delattr(RoadNetwork, "nearest")
+    network = tiled_network(spark, 14, 5)
+    session, places = network.nodes.sparkSession, [*NODES[12::27], NODES[-1], (500, None, None)]
+    stores = table(session, STORE_SCHEMA, STORES)
+    found = with_nearest_by_road(table(session, POINTS, places), stores, "dest", network, 2)
+    lists = defaultdict(list)
+    for node, dest, time_s, length_m, _ in ROADS.labels(STORES, 2):
+        lists[node].append((time_s, dest, length_m))
+    assert rows_of(found["id", "nearest"]) == [(n, sorted(lists[n]) or None) for n, *_ in places]
+
+
+def test_a_local_search_opens_no_file_of_a_distant_region(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROAD_TILE_NODES.key, 50)
+    session.conf.set(REGION_TILES.key, 2)
+    nodes = session.range(400).selectExpr("id AS node_id", "id / 100 AS lon", "0D AS lat")
+    ways = session.range(399).selectExpr("stack(2, id, id + 1, id + 1, id) AS (src, dst)")
+    edges = ways.selectExpr("*", "100L AS time_s", "1000L AS length_m")
+    network = RoadNetwork(nodes, edges, str(tmp_path), version=1)
+    places = network.nodes.selectExpr("tile", "node_id AS node", "node_id AS dest")
+    start = places.where("node = 48")
+    own = f"region={start.first().tile // 2}"
+    distant = [file for file in tmp_path.glob("**/region=*/*.parquet") if file.parent.name != own]
+    for file in distant:
+        # Deliberately corrupted for the test: opening it would fail.
+        file.write_text("not Parquet")
+    found = network.nearest_from(start, places.where("dest % 5 = 0"), 2)
+    assert len(distant) == 3 and rows_of(found) == [(48, 45, 300, 3_000), (48, 50, 200, 2_000)]
+
+
 def test_a_saved_network_is_read_again_until_its_version_changes(spark, tmp_path):
     def labels(edges, version: int) -> list:
         tables = table(spark, NODE_SCHEMA, NODES), table(spark, EDGE_SCHEMA, edges)
