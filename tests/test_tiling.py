@@ -5,6 +5,7 @@ import numpy as np
 from catchment.operators import tiling
 from catchment.operators.nearest import PointIndex
 from catchment.operators.tiling import Tiling
+from catchment.plans.stages import nearest_stage
 from catchment.sources.workspace import Shelf
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table
@@ -38,3 +39,15 @@ def test_a_saved_index_of_two_levels_equals_brute_force(cramped, tmp_path, monke
     assert {"cuts_0", "cuts_1"} <= {folder.name for folder in tmp_path.iterdir()}
     assert nearest(index([], 1)) == [brute.nearest(*place[1:], targets, 3) for place in places]
     assert not any(nearest(index([], 2)))
+
+
+def test_stages_for_other_origins_share_the_index_of_their_destinations(cramped, tmp_path):
+    stores = numbered([(n / 10, 0.0) for n in range(100)])
+
+    def nearest(origin: tuple, destinations: list) -> int:
+        origins = table(cramped, "origin_id bigint, lon double, lat double", [origin])
+        goals = table(cramped, POINTS, destinations), "id", 1
+        stage = nearest_stage("stores", origins, *goals, destinations_version=str(tmp_path))
+        return stage.compute().first().dest_id_1
+
+    assert nearest((1, 0.52, 0.0), stores) == 5 and nearest((2, 7.31, 1.0), []) == 73
