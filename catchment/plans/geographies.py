@@ -33,12 +33,15 @@ SMALLEST_TERRITORY = 1e-9
 WORLD = "World"
 
 
-def standard_geography_layer(spark: SparkSession, data_dir: str, level: str = "Tract") -> DataFrame:
+def standard_geography_layer(
+    spark: SparkSession, data_dir: str, level: str = "Tract", layers_dir: str = ""
+) -> DataFrame:
     """Offer one standard level, with its geometry, as a temporary view named after the level.
 
-    The result lists the layer's areas with their ring and vertex counts.
+    The result lists the layer's areas with their ring and vertex counts. With a ``layers_dir``,
+    they come from the level's own partition of the geographies that are saved there.
     """
-    layer = standard_geography(RetailData(spark, data_dir).read("geographies"), level)
+    layer = standard_geography(RetailData(spark, layers_dir or data_dir).read("geographies"), level)
     layer.createOrReplaceTempView(quoted(level))
     return layer.selectExpr(
         "geo_id", "geo_name", f"{ring_count()} AS ring_count", f"{vertex_count()} AS vertex_count"
@@ -51,10 +54,14 @@ def geography_in_aoi(
     out_dir: str | None = None,
     level: str = ORIGIN_LEVEL,
     aoi_layer: str = "",
+    layers_dir: str = "",
 ) -> DataFrame:
-    """Save the areas of one level whose centre lies in the area of interest, whole and uncut."""
+    """Save the areas of one level whose centre lies in the area of interest, whole and uncut.
+
+    With a ``layers_dir``, they come from the part of its saved level around that area.
+    """
     data = RetailData(spark, data_dir)
-    areas = standard_geography(data.read("geographies"), level)
+    areas = standard_geography(data.around_aoi("geographies", layers_dir, aoi_layer), level)
     selected = select_by_centre(areas, "geo_id", data.aoi(aoi_layer))
     return write_features(selected, output_folder(spark, out_dir), "geography_in_aoi").selectExpr(
         "geo_id", "geo_name", f"{vertex_count()} AS vertex_count", f"{area()} AS shape_area"

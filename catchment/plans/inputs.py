@@ -17,6 +17,7 @@ from catchment.operators.features import POLYGON, centres, require_kind, standar
 from catchment.operators.routing import RoadNetwork
 from catchment.operators.shapes import parse_shapes, sound_polygons
 from catchment.session import concurrently
+from catchment.sources.layers import in_windows, search_windows
 from catchment.sources.tables import Tables, file_versions
 from catchment.sources.workspace import output_folder
 
@@ -86,6 +87,17 @@ class RetailData(Tables):
         steps = [partial(self.aoi_polygons, layer), partial(self.aoi_version, layer)]
         return area_of_interest(*concurrently(self.spark, steps))
 
+    def around_aoi(self, name: str, layers_dir: str = "", aoi_layer: str = "") -> DataFrame:
+        """The businesses or geographies, of which only those at the area of interest are needed.
+
+        Where ``save_searchable_layers`` has saved them, little else of the table is read.
+        """
+        if not layers_dir:
+            return self.read(name)
+        saved = RetailData(self.spark, layers_dir)
+        windows = search_windows(self.aoi_polygons(aoi_layer))
+        return in_windows(saved.read_as_stored(name), windows).select(saved.read(name).columns)
+
     def markets(self) -> DataFrame:
         """The different polygons of every named market."""
         named = self.read("market_areas").where("market_name IS NOT NULL")

@@ -35,10 +35,14 @@ def businesses_by_naics(
     out_dir: str | None = None,
     code: str = "72259107",
     aoi_layer: str = "",
+    layers_dir: str = "",
 ) -> DataFrame:
-    """Save one NAICS category's businesses in the area of interest as ``businesses_<code>``."""
+    """Save one NAICS category's businesses in the area of interest as ``businesses_<code>``.
+
+    With a ``layers_dir``, they come from the part of its saved listing around that area.
+    """
     data, code = RetailData(spark, data_dir), checked_code("NAICS", code)
-    listing = filter_by_code(data.read("businesses"), "NAICS", code)
+    listing = filter_by_code(data.around_aoi("businesses", layers_dir, aoi_layer), "NAICS", code)
     return _save_those_in_aoi(listing, data.aoi(aoi_layer), out_dir, code)
 
 
@@ -48,10 +52,14 @@ def businesses_by_sic(
     out_dir: str | None = None,
     code: str = "054101",
     aoi_layer: str = "",
+    layers_dir: str = "",
 ) -> DataFrame:
-    """Save one SIC category's businesses in the area of interest as ``businesses_<code>``."""
+    """Save one SIC category's businesses in the area of interest as ``businesses_<code>``.
+
+    With a ``layers_dir``, they come from the part of its saved listing around that area.
+    """
     data, code = RetailData(spark, data_dir), checked_code("SIC", code)
-    listing = filter_by_code(data.read("businesses"), "SIC", code)
+    listing = filter_by_code(data.around_aoi("businesses", layers_dir, aoi_layer), "SIC", code)
     return _save_those_in_aoi(listing, data.aoi(aoi_layer), out_dir, code)
 
 
@@ -62,15 +70,18 @@ def competitors_in_aoi(
     match: str = "any",
     aoi_layer: str = "",
     brand_layer: str = "stores",
+    layers_dir: str = "",
 ) -> DataFrame:
     """Save the brand's competitors in the area of interest as ``businesses_competition``.
 
     A competitor shares a NAICS or SIC code with the brand's stores, or both if ``match`` is 'all'.
-    The brand's layer is a table of the data folder or a Parquet path.
+    The brand's layer is a table of the data folder or a Parquet path. With a ``layers_dir``, the
+    competitors come from the part of its saved listing around the area of interest.
     """
     data = RetailData(spark, data_dir)
     brand = data.layer(brand_layer, "coname", "naics", "sic")
-    competitors = find_competitors(data.read("businesses"), brand, match)
+    listing = data.around_aoi("businesses", layers_dir, aoi_layer)
+    competitors = find_competitors(listing, brand, match)
     return _save_those_in_aoi(competitors, data.aoi(aoi_layer), out_dir, "competition")
 
 

@@ -8,8 +8,10 @@ import pytest
 
 from catchment.functions.curve import curve_position
 from catchment.operators.intersection import touching_polygons
-from catchment.plans.geographies import standard_geography_layer
+from catchment.plans.geographies import geography_in_aoi, standard_geography_layer
+from catchment.plans.inputs import RetailData
 from catchment.plans.layers import save_searchable_layers, search_saved_layers
+from catchment.plans.listings import businesses_by_naics, competitors_in_aoi
 from catchment.sources.layers import LayerStore, in_windows, search_windows, write_features
 from tests import brute
 from tests.support import POINTS, POLYGONS, box, numbered, rows_of, table
@@ -77,6 +79,16 @@ def test_a_layer_is_replaced_and_searched_alone(spark, tiny_data_dir, tmp_path,
         search(layers=["tract"])
 
 
+def test_selections_from_saved_layers_equal_those_from_the_tables(spark, tiny_data_dir, tmp_path):
+    layers = f"{tmp_path}/layers"
+    save_searchable_layers(spark, tiny_data_dir, layers)
+    for job in businesses_by_naics, competitors_in_aoi, geography_in_aoi, standard_geography_layer:
+        expected = rows_of(job(spark, tiny_data_dir))
+        assert rows_of(job(spark, tiny_data_dir, layers_dir=layers)) == expected != []
+    data = RetailData(spark, tiny_data_dir)
+    assert data.around_aoi("businesses", layers).count() < data.businesses().count()
+
+
 def test_a_layer_replaced_by_no_rows_is_empty(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path), "kind")
     points = table(spark, f"{POINTS}, kind string", [(1, 1.0, 1.0, "007"), (2, 2.0, 2.0, "a=b")])
