@@ -89,16 +89,12 @@ class Lexicon:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, with its score for each label."""
-        words, counts = split_words(texts)
-        coded = words.dictionary_encode()
-        by_word = np.zeros((len(self.weights), len(coded.dictionary)))
-        for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
-            some = coded.dictionary[at : at + _WORDS_AT_ONCE]
-            for word, slots in _slots(some):
-                for total, weights in zip(by_word, self.weights):
-                    total[at : at + len(some)] += np.bincount(word, weights[slots], len(some))
-        uses = _Lists(counts, coded.indices.to_numpy(), len(coded.dictionary))
-        return np.column_stack([uses.times(each) * _length_factor(counts) for each in by_word])
+        spelled = _Spelled(texts)
+        by_word = np.zeros((len(self.weights), spelled.texts.width))
+        for word, slot in spelled.entries():
+            for total, weights in zip(by_word, self.weights):
+                np.add.at(total, word, weights.take(slot).astype(float))
+        return np.column_stack([spelled.texts.times(each) * spelled.factors for each in by_word])
 
 
 def _unpacked(packed: bytes) -> Lexicon:
@@ -158,88 +154,95 @@ class _Lists:
 
 @dataclass(frozen=True)
 class _Examples:
-    """The matrix of texts by slots, as that of texts by words times that of words by slots."""
+    """The matrix of texts by slots: a factor for each text, its words, and the words' slots."""
 
+    factors: np.ndarray
     texts: _Lists
     words: _Lists
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return self.texts.times(self.words.times(weights)) * _length_factor(self.texts.sizes)
+        return self.texts.times(self.words.times(weights)) * self.factors
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        by_word = self.texts.transposed_times(values * _length_factor(self.texts.sizes))
-        return self.words.transposed_times(by_word)
+        return self.words.transposed_times(self.texts.transposed_times(values * self.factors))
 
     def rows(self, wanted: np.ndarray) -> _Examples:
         texts, words = self.texts.rows(wanted).narrowed()
-        return _Examples(texts, self.words.rows(words))
+        return _Examples(self.factors[wanted], texts, self.words.rows(words))
+
+    def columns(self, wanted: np.ndarray) -> _Examples:
+        words, _ = self.words.narrowed(wanted)
+        texts, spelling = self.texts.narrowed(words.sizes > 0)
+        return _Examples(self.factors, texts, words.rows(spelling))
 
 
 class _Spelled:
-    """Some texts as lists of their words, and the words' slots in portions that fit a cache."""
+    """Some ``texts`` as lists of their words. The words' many slots are never held all at once."""
 
     def __init__(self, texts: pa.Array):
         words, counts = split_words(texts)
         coded = words.dictionary_encode()
-        self.texts = _Lists(counts, coded.indices.to_numpy(), len(coded.dictionary))
-        self._portions = [
-            (at, word.astype(np.uint16), slot.astype(np.int32))
-            for at in range(0, len(coded.dictionary) + 1, _WORDS_AT_ONCE)
-            for word, slot in _slots(coded.dictionary[at : at + _WORDS_AT_ONCE])
-        ]
-
-    def uses(self, rows: np.ndarray) -> np.ndarray:
-        """How much some of the texts use each slot."""
-        by_word = self.texts.transposed_times(rows * _length_factor(self.texts.sizes))
-        by_word, by_slot = by_word.astype(np.float32), np.zeros(2 * _HALF, np.float32)
-        for at, word, slot in self._portions:
-            np.add.at(by_slot, slot, by_word[at:].take(word))
+        self._words, self.factors = coded.dictionary, _length_factor(counts)
+        self.texts = _Lists(counts, coded.indices.to_numpy(), len(self._words))
+
+    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(self._words) + 1, _WORDS_AT_ONCE):
+            for word, slot in _slots(self._words[at : at + _WORDS_AT_ONCE]):
+                yield at + word, slot
+
+    def uses(self, groups: np.ndarray) -> np.ndarray:
+        """How much each of some groups of the texts uses each slot."""
+        by_word = np.array([*map(self.texts.transposed_times, groups * self.factors)], np.float32)
+        by_slot = np.zeros((len(groups), 2 * _HALF), np.float32)
+        for word, slot in self.entries():
+            for total, own in zip(by_slot, by_word):
+                np.add.at(total, slot, own.take(word))
         return by_slot
 
     def examples(self, wanted: np.ndarray) -> _Examples:
         """The matrix of all texts by the ``wanted`` slots."""
-        kept = ((at, word, slot, wanted.take(slot)) for at, word, slot in self._portions)
-        entries = ((at + word[some].astype(np.int32), slot[some]) for at, word, slot, some in kept)
-        word, slot = map(np.concatenate, zip(*entries))
-        sizes, columns = np.bincount(word, minlength=self.texts.width), np.cumsum(wanted) - 1
-        words = _Lists(sizes[sizes > 0], columns[slot[word.argsort(kind="stable")]], wanted.sum())
-        return _Examples(self.texts.narrowed(sizes > 0)[0], words)
+        marked = ((word, slot, wanted.take(slot)) for word, slot in self.entries())
+        kept = [np.int32([word[some], slot[some]]) for word, slot, some in marked]
+        (word, slot), numbers = np.hstack(kept), np.cumsum(wanted, dtype=np.int32) - 1
+        sizes = np.bincount(word, minlength=self.texts.width)
+        columns = numbers[slot[word.argsort(kind="stable")]]
+        return _Examples(self.factors, self.texts, _Lists(sizes, columns, wanted.sum()))
 
 
 def _fit_without_fold(sample: pa.Table) -> pa.Table:
-    """A row for each label, with the scores of the fold's texts or else the weights."""
+    """A row for each label, with the scores of the fold's texts or else the weights.
+
+    The weights are evidence for the rarer of a label's two classes.
+    """
     (sample,) = sample.sort_by("ticket").combine_chunks().to_batches()
     fold, tickets = sample["fold"][0].as_py(), sample["ticket"].to_numpy()
-    labels = sample["labels"].flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1)
+    labels = sample["labels"].flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1).T
     spelled, held_out, models = _Spelled(sample["words"]), (tickets >> 8) % _FOLDS == fold, []
-    for target, own in enumerate(labels.T):
-        weights, scores = _fit_label(spelled, np.where(held_out, np.nan, own))
+    known = ~np.isnan(labels) & ~held_out
+    rare = known & (labels == (2 * labels.sum(1, where=known) <= known.sum(1))[:, None])
+    rates = np.array([*map(_rates, *np.split(spelled.uses(np.vstack([known & ~rare, rare])), 2))])
+    wanted = (rates >= _LEAST_RATE).any(0)
+    for_all_labels = spelled.examples(wanted)
+    for target, (own_rates, rows, signs) in enumerate(zip(rates, known, 2.0 * rare - 1)):
+        telling, weights = own_rates >= _LEAST_RATE, np.zeros(2 * _HALF, np.float32)
+        examples, scales = for_all_labels.columns(telling[wanted]), np.sqrt(own_rates[telling])
+        weights[telling] = scales * _least_hinge_loss(examples.rows(rows), scales, signs[rows])
         packed = zstandard.compress(weights.tobytes()) if fold == _FOLDS else None
-        models.append((fold, target, tickets[held_out], scores[held_out], packed))
+        scores = examples.times(weights[telling])[held_out]
+        models.append((fold, target, tickets[held_out], scores, packed))
     return pa.Table.from_struct_array(pa.array(models, pa.struct(_FITTED)))
 
 
 def _rates(common: np.ndarray, rare: np.ndarray) -> np.ndarray:
     """How freely each slot's weight may grow, from its evidence for the rarer class."""
     share = (rare.sum() + 1) / (rare.sum() + common.sum() + 2)
-    rates, used = np.zeros(len(rare)), np.flatnonzero(rare)
+    rates, used = np.zeros_like(rare), np.flatnonzero(rare)
     ratio = (rare[used] / share + _PRIOR_USES) / (common[used] / (1 - share) + _PRIOR_USES)
     trust = rare[used] / (rare[used] + np.take(_HALF_TRUST, used // _HALF))
     rates[used] = (np.maximum(np.log(ratio), 0) * trust) ** 4 / _RIDGE
     return rates
 
 
-def _fit_label(spelled: _Spelled, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weight of every slot as evidence for the rarer of two classes, and all texts' scores."""
-    known = ~np.isnan(labels)
-    rare = labels == (2 * np.nansum(labels) <= known.sum())
-    rates = _rates(spelled.uses(known & ~rare), spelled.uses(rare))
-    telling, weights = rates >= _LEAST_RATE, np.zeros(2 * _HALF, np.float32)
-    examples, scales, signs = spelled.examples(telling), np.sqrt(rates[telling]), 2.0 * rare - 1
-    weights[telling] = scales * _least_hinge_loss(examples.rows(known), scales, signs[known])
-    return weights, examples.times(weights[telling])
-
-
 def _least_hinge_loss(examples: _Examples, scales: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss with a ridge penalty, by Newton's method.
 

@@ -33,8 +33,8 @@ from catchment.llm.views import (
     METADATA_SLOTS,
     STYLE_FEATURES,
     Calibrated,
+    Logistic,
     NaiveBayes,
-    fit_content,
     sigmoid,
     style_and_words,
     with_scores,
@@ -42,11 +42,12 @@ from catchment.llm.views import (
 from catchment.llm.words import SPACE
 from catchment.session import broadcast_if_small
 
-_LEARNERS = (fit_content, NaiveBayes.fit)
+_LEARNERS = (Logistic, NaiveBayes)
 _VIEW_NAMES = ("content", "metadata")
 # What the classifiers see of a row. The scores are the lexicon's.
 _SEEN = ("style", "scores", "slots")
 _FEATURES = "doc_id bigint, digest bigint, slots array<int>, style array<float>, words string"
+_CONTENTS = "xxhash64(digest, slots)"
 # One labelled row in so many is kept for calibration.
 _CALIBRATION_SHARE = 4
 # Pairs of a language and a class are hashed into so many strata.
@@ -90,12 +91,13 @@ def judge_quality(
         course = _Course(docs, labels, ("quality", "toxic"), metadata, schedule, folder)
         verdicts = save_step(course.verdicts(course.co_train()))
     has_word = f"coalesce(text RLIKE r'[^{SPACE}]', false) AS has_word"
-    key = F.struct(*_key_fields(docs, metadata)).alias("key")
+    keyed = boxed(docs, has_word, *_key_fields(docs, metadata))
+    same = F.expr(f"doc_id <=> judged_id AND {_CONTENTS} = contents")
     return unboxed(
-        boxed(docs, has_word, key).join(broadcast_if_small(verdicts, verdicts.count()), "key"),
-        quality_score="verdicts[0]",
-        toxic_score="verdicts[1]",
-        keep="has_word AND verdicts[0] >= 0.5 AND verdicts[1] <= 0.5",
+        keyed.join(broadcast_if_small(verdicts, verdicts.count()), same),
+        quality_score="quality",
+        toxic_score="toxic",
+        keep="has_word AND quality >= 0.5 AND toxic <= 0.5",
     )
 
 
@@ -232,7 +234,7 @@ class _Course:
         folder: str,
     ):
         self._spark, self._schedule, self._folder = docs.sparkSession, schedule, folder
-        self._targets, self._slot_count = len(targets), len(metadata)
+        self._names, self._targets, self._slot_count = targets, len(targets), len(metadata)
         language = F.expr("xxhash64(lang)" if "lang" in docs.columns else "0L").alias("language")
         rows = docs.select(language, *_key_fields(docs, metadata), F.expr(f"{SAFE_TEXT} AS text"))
         features = map_batches(rows, _describe, f"language bigint, {_FEATURES}")
@@ -258,11 +260,14 @@ class _Course:
         return jury
 
     def verdicts(self, jury: Jury) -> DataFrame:
-        """The ``verdicts`` for each ``key`` of the documents."""
+        """Each ``judged_id`` and hash of ``contents`` once, with a column for each label."""
         rows = self._all_rows()
-        verdicts = _asking(rows, jury.verdicts).alias("verdicts")
-        keyed = rows.select(F.expr("struct(doc_id, digest, slots) AS key"), verdicts)
-        return keyed.groupBy("key").agg(F.expr("min(verdicts) AS verdicts"))
+        labels = (F.min(F.get("verdicts", n)).alias(name) for n, name in enumerate(self._names))
+        return (
+            rows.withColumn("verdicts", _asking(rows, jury.verdicts))
+            .groupBy(F.expr("doc_id AS judged_id"), F.expr(f"{_CONTENTS} AS contents"))
+            .agg(*labels)
+        )
 
     def _sample(self, drawn: pd.DataFrame) -> _Sample:
         fitting = filling(drawn["bytes"].to_numpy(), self._schedule.sample_bytes)
@@ -365,7 +370,7 @@ class _Course:
                     told = guesses.rows["voice"].to_numpy() == 2 * target + 1 - view
                     label = guesses.rows["label"].to_numpy()[told]
                     lessons.append((guessed[view][told], label, np.ones(len(label))))
-                fitted = learner(*map(np.concatenate, zip(*lessons)))
+                fitted = learner.fit(*map(np.concatenate, zip(*lessons)))
                 classifiers.append(Calibrated.fit(fitted, views[view][checking], *truth))
             no, yes = (mass[checking & (labels == label)].sum() for label in (0, 1))
             pairs.append(Pair(classifiers, math.log(yes / no) if yes and no else 0.0))

@@ -103,7 +103,7 @@ def test_the_content_view_learns_a_word_that_no_labelled_text_has(spark):
 def test_word_weights_minimise_the_loss_as_plain_gradient_descent_does():
     texts = [prose(n, 6, "ta re mo") + " grumph" * (n % 4 == 0) for n in range(40)]
     spelled, signs = lexicon._Spelled(pa.array(texts)), np.where(np.arange(40) % 4, -1.0, 1)
-    examples = spelled.examples(spelled.uses(np.ones(40)) > 0)
+    examples = spelled.examples(spelled.uses(np.ones((1, 40)))[0] > 0)
     scales = np.full(examples.words.width, 0.05)
     design = np.column_stack([*map(examples.times, np.diag(scales)), np.ones(40)])
     plain, rate = np.zeros(len(scales) + 1), 1 / (np.linalg.norm(design, 2) ** 2 + 1)
