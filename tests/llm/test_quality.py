@@ -81,14 +81,17 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 
 
 def test_the_content_view_learns_a_word_that_no_labelled_text_has(spark):
-    """Labels show 'grumph' on a rude site, whose other texts have the made-up insult 'zyxxob'."""
-    kinds = [("", "fine"), ("", "fine"), ("grumph", "rude"), ("zyxxob", "rude")] * 300
+    """Labels show 'grumph' on a rude site, whose other texts have the made-up insult 'zyxxob'.
+
+    Harmless texts end in a word as long as those, so that no measure of style tells them apart.
+    """
+    kinds = [("kendor", "fine"), ("dorken", "fine"), ("grumph", "rude"), ("zyxxob", "rude")] * 300
     rows = [
         (n, f"{prose(n, 50)} {insult}", None, site, 1) for n, (insult, site) in enumerate(kinds)
     ]
     docs = table(spark, DOCUMENTS, rows).where("doc_id % 4 < 3 OR doc_id < 300")
     labels = table(spark, LABELS, [(n, 1, int(n % 4 == 2)) for n in range(1_200) if n % 4 < 3])
-    probes = [(0, f"{prose('probe', 50)} {word}", None, "unseen", 1) for word in ("zyxxob", "")]
+    probes = [(0, f"{prose(-1, 50)} {word}", None, "unseen", 1) for word in ("zyxxob", "qwyjib")]
     probes = table(spark, DOCUMENTS, probes)
 
     def scores(rounds: int) -> list[float]:
