@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from catchment.kernels.arrays import expand_ranges, run_starts
 from catchment.llm.lsa import PASSAGE_WORDS, TERM_BYTES, Space, Texts, fit_term_vectors
 from catchment.llm.phrases import Phrases
 from catchment.llm.rows import SAFE_TEXT, batch_udf, ids_and_texts
@@ -41,6 +42,7 @@ _FIND = pa.schema(
 _WINDOW_WORDS = 2 * PASSAGE_WORDS
 _WINDOWS_AT_ONCE, _COSINES_AT_ONCE = 1_024, 2**22
 _WORDS_PER_PART = 2**21
+_MARK_BITS, _MOST_MARKS = 64, 2**23
 
 
 @dataclass(frozen=True)
@@ -208,6 +210,35 @@ class _Block:
         self._owners, _, self._targets = map(np.concatenate, zip(*windows))
         self._firsts = np.searchsorted(self._owners, np.arange(len(items) + 1))
 
+        self._lengths = np.diff(self._texts.offsets)
+        self._reaches = self._lengths + np.diff(self._answers.offsets)
+        item, place = expand_ranges(0 * self._lengths, self._lengths)
+        self._marks = np.zeros(min(64 << len(item).bit_length(), _MOST_MARKS), np.uint64)
+        bits = 1 << (place % _MARK_BITS).astype(np.uint64)
+        np.bitwise_or.at(self._marks, self._mark_of(item, self._texts.terms), bits)
+
+    def _mark_of(self, item: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return (terms + item) & (len(self._marks) - 1)
+
+    def _have_enough_words(
+        self, docs: Texts, doc: np.ndarray, item: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
+        """Which candidates might overlap enough, as far as words in any order can tell.
+
+        Each word marks its places in the item. Shared marks only add to them, so none is lost.
+        """
+        start, reach, length = docs.offsets[doc] + start, self._reaches[item], self._lengths[item]
+        first = np.maximum(start - reach, docs.offsets[doc])
+        stop = np.minimum(start + _WINDOW_WORDS + reach, docs.offsets[doc + 1])
+        marked = np.zeros(len(doc), self._marks.dtype)
+        for some in np.array_split(np.arange(len(doc)), (stop - first).sum() // 2**16 + 1):
+            candidate, word = expand_ranges(first[some], stop[some])
+            marks = self._marks.take(self._mark_of(item[some][candidate], docs.terms.take(word)))
+            marked[some] = np.bitwise_or.reduceat(marks, np.flatnonzero(run_starts(candidate)))
+        most = np.bitwise_count(marked) * (length // _MARK_BITS)
+        most += np.bitwise_count(marked & (1 << (length % _MARK_BITS).astype(marked.dtype)) - 1)
+        return most >= self._evidence.paraphrase_overlap * length
+
     def finds_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The best window for each document and item, or for each phrase if only those match."""
         docs, best = Texts.read(batch["terms"]), {}
@@ -240,7 +271,8 @@ class _Block:
             close = np.flatnonzero(cosines >= self._evidence.min_cosine)
             window, target = np.divmod(close, len(self._owners))
             fields = texts[window], self._owners[target], starts[window], cosines.flat[close]
-            yield from ((*each, ()) for each in zip(*(field.tolist() for field in fields)))
+            hopeful = self._have_enough_words(docs, *fields[:3])
+            yield from ((*each, ()) for each in zip(*(field[hopeful].tolist() for field in fields)))
             for window in np.flatnonzero(np.isin(texts, quoting)):
                 doc, start = int(texts[window]), int(starts[window])
                 for item, phrases in quoted.get((doc, start), {}).items():
@@ -255,7 +287,7 @@ class _Block:
         wanted, given, evidence = self._texts[item], self._answers[item], self._evidence
         if item not in self._places:
             self._places[item] = places_of(wanted.tolist())
-        reach = len(wanted) + len(given)
+        reach = self._reaches[item]
         around = doc[max(start - reach, 0) : start + _WINDOW_WORDS + reach].tolist()
         common = common_subsequence(self._places[item], len(wanted), around)
         overlap = common / len(wanted)
