@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from catchment.kernels.arrays import expand_ranges, run_starts
 from catchment.llm.lsa import PASSAGE_WORDS, TERM_BYTES, Space, Texts, fit_term_vectors
 from catchment.llm.phrases import Phrases
-from catchment.llm.rows import SAFE_TEXT, batch_udf, ids_and_texts
+from catchment.llm.rows import SAFE_TEXT, batch_udf, ids_and_texts, release_memory
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.operators.joins import look_up
 from catchment.session import task_count
@@ -194,8 +194,10 @@ class _Search:
     term_vectors: np.ndarray
 
     def __call__(self, docs: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
+        release_memory()
         (block,) = items.sort_by("item").combine_chunks().to_batches()
-        return map(_Block(block, self.evidence, self.term_vectors).finds_in, docs)
+        yield from map(_Block(block, self.evidence, self.term_vectors).finds_in, docs)
+        release_memory()
 
 
 class _Block:

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from catchment.kernels.arrays import expand_ranges
+from catchment.llm.rows import release_memory
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.words import hash_each, offsets_of, owners_of, split_words
 
@@ -137,9 +137,7 @@ class _Lists:
         return np.bincount(self.columns, np.repeat(values, self.sizes), self.width)
 
     def rows(self, wanted: np.ndarray) -> _Lists:
-        offsets = offsets_of(self.sizes)
-        _, entries = expand_ranges(offsets[:-1][wanted], offsets[1:][wanted])
-        return _Lists(self.sizes[wanted], self.columns[entries], self.width)
+        return _Lists(self.sizes[wanted], self.columns[np.repeat(wanted, self.sizes)], self.width)
 
     def narrowed(self, wanted: np.ndarray | None = None) -> tuple[_Lists, np.ndarray]:
         """Only the ``wanted`` columns, or else those in use; and which they were."""
@@ -149,7 +147,7 @@ class _Lists:
             sizes = self.times(wanted.astype(np.int32)).astype(np.intp)
             kept = _Lists(sizes, self.columns[wanted[self.columns]], self.width)
         numbers = np.cumsum(wanted, dtype=np.int32) - 1
-        return _Lists(kept.sizes, numbers[kept.columns], wanted.sum()), np.flatnonzero(wanted)
+        return _Lists(kept.sizes, numbers[kept.columns], wanted.sum()), wanted
 
 
 @dataclass(frozen=True)
@@ -214,10 +212,12 @@ def _fit_without_fold(sample: pa.Table) -> pa.Table:
 
     The weights are evidence for the rarer of a label's two classes.
     """
+    release_memory()
     (sample,) = sample.sort_by("ticket").combine_chunks().to_batches()
     fold, tickets = sample["fold"][0].as_py(), sample["ticket"].to_numpy()
     labels = sample["labels"].flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1).T
     spelled, held_out, models = _Spelled(sample["words"]), (tickets >> 8) % _FOLDS == fold, []
+    release_memory()
     known = ~np.isnan(labels) & ~held_out
     rare = known & (labels == (2 * labels.sum(1, where=known) <= known.sum(1))[:, None])
     rates = np.array([*map(_rates, *np.split(spelled.uses(np.vstack([known & ~rare, rare])), 2))])
@@ -230,6 +230,7 @@ def _fit_without_fold(sample: pa.Table) -> pa.Table:
         packed = zstandard.compress(weights.tobytes()) if fold == _FOLDS else None
         scores = examples.times(weights[telling])[held_out]
         models.append((fold, target, tickets[held_out], scores, packed))
+        release_memory()
     return pa.Table.from_struct_array(pa.array(models, pa.struct(_FITTED)))
 
 

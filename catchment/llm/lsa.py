@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.kernels.arrays import expand_ranges, list_array, run_starts
-from catchment.llm.rows import limit_batches
+from catchment.llm.rows import limit_batches, release_memory
 from catchment.llm.words import binaries, flat_bytes, hash_words, offsets_of, plain_words
 
 PASSAGE_WORDS = 16
@@ -167,6 +167,7 @@ def _over_passages(texts: DataFrame, slots: int, add: Callable, shape: tuple) ->
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         total = np.zeros(shape, np.float32)
         for batch in batches:
             weights = batch["weight"].to_numpy()
