@@ -7,28 +7,29 @@ grid of shards, by the words on either side of it. Its bigrams and contexts then
 the grid: their partial sums are added up elsewhere and copied to every shard on that line.
 
 The part ``counts_n`` has n-grams with their count. ``contexts_n`` has their contexts with the
-number that counts are divided by and the log10 of the backoff weight.
+number that counts are divided by and the log10 of the backoff weight. ``frequencies_n`` tells how
+many n-grams of a shard have each count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from catchment.kernels.arrays import expand_ranges
-from catchment.llm.packets import Arrivals, Exchange, contents, kept, running_sums, summed
+from catchment.kernels.arrays import expand_ranges, matrix, run_starts
+from catchment.llm.gram_rows import Arrivals, GramRows
 from catchment.llm.vocabulary import Block, WordCounts
-from catchment.llm.words import hash_rows, owners_of
+from catchment.llm.words import owners_of
 
 # Fractions are summed as whole numbers of these units, so that no result depends on their order.
 LOG_UNITS, COUNT_UNITS, PROBABILITY_UNITS = 2**28, 2**30, 2**60
-# Sorts after the names of the model's parts, so that a shard has those when the tokens arrive.
-TOKENS = "tokens"
+# 2 ** 64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def good_turing(frequencies: Mapping[int, int], reliable_above: int) -> list[int]:
@@ -60,6 +61,39 @@ def _shorter(grams: np.ndarray) -> np.ndarray:
     return np.delete(grams, -2, axis=0)
 
 
+def _hashed(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit polynomial hash of each record, whose high bits are well mixed."""
+    hashed = np.zeros(len(fields[0]), np.uint64)
+    for field in fields:
+        hashed += field.view(np.uint64)
+        hashed *= _GOLDEN
+    return hashed
+
+
+def summed(records: np.ndarray, key_fields: int) -> np.ndarray:
+    """One record for each key of word ids, in order, with the sums of the other fields."""
+    keys, values = records[:key_fields], records[key_fields:]
+    key = keys[0]
+    for field in keys[1:]:
+        span = int(field.max(initial=0)) + 1
+        if (int(key.max(initial=0)) + 1) * span >= 2**63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * span + field
+    if (key[1:] < key[:-1]).any():
+        order = np.argsort(key)
+        key, keys, values = key[order], keys.take(order, axis=1), values.take(order, axis=1)
+    firsts = np.flatnonzero(run_starts(key))
+    return np.vstack([keys.take(firsts, axis=1), np.add.reduceat(values, firsts, axis=1)])
+
+
+def _running_sums(arrivals: Arrivals, key_fields: int) -> np.ndarray:
+    """Like ``summed``, but holding little more than the result at any time."""
+    totals = []
+    for _, records in arrivals:
+        totals = [summed(np.hstack([*totals, records]), key_fields)]
+    return totals[0]
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which shards hold what, and the counting of n-grams into them."""
@@ -69,8 +103,12 @@ class Layout:
     shard_tokens: int
 
     @property
-    def exchange(self) -> Exchange:
-        return Exchange(self.words.tokens // self.shard_tokens + 1)
+    def shards(self) -> int:
+        return self.words.tokens // self.shard_tokens + 1
+
+    @property
+    def rows(self) -> GramRows:
+        return GramRows(self.order, self.words.id_type)
 
     @property
     def split_words(self) -> int:
@@ -78,20 +116,21 @@ class Layout:
 
     def _side(self, word: np.ndarray) -> np.ndarray:
         """The side of each word's grid."""
-        side, split = np.ones_like(word), word < self.split_words
-        side[split] = np.ceil(np.sqrt(self.words.of(word[split]) / self.shard_tokens))
-        return side
+        sides = np.ceil(np.sqrt(self.words.of(np.arange(self.split_words)) / self.shard_tokens))
+        return np.append(sides, 1).astype(np.int64).take(word, mode="clip")
 
-    def _shard(self, fields) -> np.ndarray:
-        return (hash_rows(fields) % np.uint64(self.exchange.shards)).view(np.int64)
+    def _shard(self, fields: Sequence[np.ndarray]) -> np.ndarray:
+        return ((_hashed(fields) >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
 
     def home(self, grams: np.ndarray) -> np.ndarray:
         """The shard of each n-gram; for a split bigram, the first on its line."""
-        side, before = self._side(grams[0]), grams[1] if len(grams) > 2 else 0
-        return self._shard([grams[0], before % side * side + grams[-1] % side])
+        cell, split = np.zeros_like(grams[0]), np.flatnonzero(grams[0] < self.split_words)
+        side, before = self._side(grams[0, split]), grams[1, split] if len(grams) > 2 else 0
+        cell[split] = before % side * side + grams[-1, split] % side
+        return self._shard([cell, grams[0]])
 
     def send_partial(self, part: str, records: np.ndarray, key_fields: int) -> pa.RecordBatch:
-        return self.exchange.send(f"partial_{part}", self._shard(records[:key_fields]), records)
+        return self.rows.of(f"partial_{part}", self._shard(records[:key_fields]), records)
 
     def send_copies(self, part: str, records: np.ndarray, before, after) -> pa.RecordBatch:
         """Send records to all of their word's grid that fits the neighbours that are not None."""
@@ -103,41 +142,44 @@ class Layout:
             copy, lane = expand_ranges(first[record], stop[record])
             record, cell = record[copy], cell[copy] * side[record[copy]] + lane
         # Two cells of a grid may share a shard, which needs the record only once.
-        shard, record = summed(np.stack([self._shard([records[0, record], cell]), record]), 2)
-        return self.exchange.send(part, shard, records[:, record])
+        shard, record = summed(np.stack([self._shard([cell, records[0, record]]), record]), 2)
+        return self.rows.of(part, shard, records[:, record])
 
     def count_block(self, block: Block) -> pa.RecordBatch:
-        grams = ngrams(block, self.order)
-        grams = np.vstack([self.home(grams), grams, np.ones_like(block.tokens)])
-        grams = summed(grams, self.order + 1)
-        return self.exchange.send(TOKENS, grams[0], grams[1:])
+        grams = np.vstack([ngrams(block, self.order), np.ones_like(block.tokens)])
+        counted = summed(grams, self.order)
+        return self.rows.of(f"partial_counts_{self.order}", self.home(counted[:-1]), counted)
 
     def count_shard(self, shard: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
-        counted = running_sums(arrivals, self.order)
+        counted = _running_sums(arrivals, self.order)
         for order in range(self.order, 2, -1):
-            yield kept(f"counts_{order}", shard, counted)
+            yield self.rows.of(f"counts_{order}", shard, counted)
+            yield self._frequencies(counted)
             counted = summed(np.vstack([_shorter(counted[:-1]), counted[-1]]), order - 1)
-        split = counted[0] < self.split_words
-        yield kept("counts_2", shard, counted[:, ~split])
-        yield self.send_partial("counts_2", counted[:, split], 2)
+        split, whole = self.split_and_whole(counted)
+        yield self.rows.of("counts_2", shard, whole)
+        yield self._frequencies(whole)
+        yield self.send_partial("counts_2", split, 2)
 
     def count_split(self, _: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
-        counted = running_sums(arrivals, 2)
+        counted = _running_sums(arrivals, 2)
         yield self.send_copies("counts_2", counted, None, counted[1])
+        yield self._frequencies(counted)
+
+    def _frequencies(self, counted: np.ndarray) -> pa.RecordBatch:
+        """How many of these n-grams have each count, by the shard that they are at home in."""
+        table = pa.table({"shard": self.home(counted[:-1]), "count": counted[-1]})
+        tally = table.group_by(["shard", "count"], use_threads=False).aggregate([([], "count_all")])
+        part, records = f"frequencies_{len(counted) - 1}", matrix(tally, ["count", "count_all"])
+        return self.rows.of(part, tally["shard"].to_numpy(), records)
+
+    def split_and_whole(self, records: np.ndarray) -> list[np.ndarray]:
+        """Of some sorted records, those of split words and all the others."""
+        return np.split(records, [np.searchsorted(records[0], self.split_words)], axis=1)
 
     def without_copies(self, shard: int, counted: np.ndarray) -> np.ndarray:
         return counted[:, self.home(counted[:-1]) == shard] if len(counted) == 3 else counted
 
-    def tally(self, packets: pa.RecordBatch, highest: int) -> pa.RecordBatch:
-        """For each packet of counts their sum, and how many are 0, 1, 2 and so on."""
-        tokens, frequencies = [], []
-        for row in packets.to_pylist():
-            counts = self.without_copies(row["shard"], contents(row["packet"]))[-1]
-            tokens.append(counts.sum())
-            frequencies.append(np.bincount(counts[counts <= highest], minlength=1))
-        tallies = packets.select(["shard", "part"]).append_column("tokens", pa.array(tokens))
-        return tallies.append_column("frequencies", pa.array(frequencies))
-
 
 @dataclass(frozen=True)
 class Backoff:
@@ -166,13 +208,12 @@ class Backoff:
         grams, counts = counted[:-1], counted[-1]
         lower = 10 ** tables.log_probability(_shorter(grams)) * PROBABILITY_UNITS
         sums = np.vstack([grams[:-1], counts, self.taken(order, counts), lower.astype(np.int64)])
-        sums = summed(sums, order - 1)
-        split = sums[0] < self.layout.split_words
-        yield kept(f"contexts_{order}", shard, _weights(sums[:, ~split]))
-        yield self.layout.send_partial(f"contexts_{order}", sums[:, split], order - 1)
+        split, whole = self.layout.split_and_whole(summed(sums, order - 1))
+        yield self.layout.rows.of(f"contexts_{order}", shard, _weights(whole))
+        yield self.layout.send_partial(f"contexts_{order}", split, order - 1)
 
     def weigh_split(self, _: int, arrivals: Arrivals, order: int) -> Iterator[pa.RecordBatch]:
-        weights = _weights(running_sums(arrivals, order - 1))
+        weights = _weights(_running_sums(arrivals, order - 1))
         before = weights[1] if order > 2 else None
         yield self.layout.send_copies(f"contexts_{order}", weights, before, None)
 
@@ -182,20 +223,19 @@ class Backoff:
         shard = self.layout.home(grams)
         now = np.flatnonzero(shard % waves == wave)
         asked = np.vstack([grams.take(now, axis=1), np.repeat(block.doc_ids, block.lengths)[now]])
-        return self.layout.exchange.send(TOKENS, shard[now], asked)
+        return self.layout.rows.of(f"tokens_{self.layout.order}", shard[now], asked)
 
-    def answer(self, _: int, arrivals: Arrivals, replies: Exchange) -> Iterator[pa.RecordBatch]:
-        """Score the tokens that a shard was asked for, and send on each document's sum."""
+    def answer(self, _: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
+        """Score a shard's tokens, which sort after its tables, as ``units`` for each ``doc_id``."""
         tables = _Tables(self)
         for part, records in arrivals:
-            if part != TOKENS:
+            if not part.startswith("tokens"):
                 tables.add(part, records)
                 continue
             units = np.rint(tables.log_probability(records[:-1]) * LOG_UNITS).astype(np.int64)
-            sums = summed(np.stack([records[-1], units]), 1)
-            # Neighbouring ids stay together, where they compress to almost nothing.
-            shard = hash_rows([sums[0] >> 6]) % np.uint64(replies.shards)
-            yield replies.send("scores", shard.view(np.int64), sums)
+            firsts = np.flatnonzero(run_starts(records[-1]))
+            sums = np.add.reduceat(units, firsts)
+            yield pa.record_batch({"doc_id": records[-1, firsts], "units": sums})
 
 
 def _weights(sums: np.ndarray) -> np.ndarray:
@@ -228,9 +268,9 @@ class _Tables:
         """The values of some keys, or zeros."""
         records = self.records(part, len(keys) + value_fields)
         if part not in self._indexes:
-            self._indexes[part] = pd.Index(hash_rows(records[: len(keys)]))
+            self._indexes[part] = pd.Index(_hashed(records[: len(keys)]))
         values = np.pad(records[len(keys) :], ((0, 0), (0, 1)))
-        return values.take(self._indexes[part].get_indexer(hash_rows(keys)), axis=1)
+        return values.take(self._indexes[part].get_indexer(_hashed(keys)), axis=1)
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Katz's recursion: the discounted share if seen, or else the weighted order below."""

@@ -2,25 +2,25 @@
 
 Nothing is pruned: every word and n-gram is counted, discounted by Good-Turing and saved in one
 Parquet table, partitioned by part and dealt into shards of bounded size. Scoring sends each
-token to the one shard that holds all it may back off to. See ``backoff`` for the layout.
+token to the one shard that holds all it may back off to. See ``backoff`` for the layout, and
+``gram_rows`` for the columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.llm.backoff import LOG_UNITS, Backoff, Layout, good_turing
-from catchment.llm.packets import PACKETS, Arrivals, Exchange, delivered, per_shard, running_sums
-from catchment.llm.rows import map_batches
+from catchment.functions.sql import constant
+from catchment.llm.backoff import COUNT_UNITS, LOG_UNITS, Backoff, Layout, good_turing
+from catchment.llm.gram_rows import context_columns, one_by_one, per_shard
 from catchment.llm.scratch import dropping_shuffles, save_step, scratch_folder
-from catchment.llm.vocabulary import Vocabulary, map_blocks
-from catchment.session import broadcast_if_small, shuffle_partitions
+from catchment.llm.vocabulary import ID_FILES, Vocabulary, map_blocks
+from catchment.operators.joins import look_up
+from catchment.session import broadcast_if_small
 
 # A shard with more than this many times its share of the tokens is scored by several tasks.
 _CROWDED = 4
@@ -54,7 +54,7 @@ class KatzModel:
             raise ValueError("A backoff model has bigrams at least, and discounts some counts.")
         layout = Layout(vocabulary.counts, order, shard_tokens)
         tables = _SavedTables(vocabulary, layout)
-        counted = delivered(map_blocks(blocks, layout.count_block, PACKETS), layout.exchange)
+        counted = map_blocks(blocks, layout.count_block, layout.rows.schema)
         tables.build(counted, layout.count_shard, "counts_2", layout.count_split)
 
         backoff = Backoff(layout, _survey_counts(vocabulary, tables, layout, reliable_above))
@@ -78,57 +78,84 @@ class KatzModel:
         one unknown word, and a model of no text gives 0. The shards take their turn in
         ``waves``, of which only one has shuffle files on disk at a time.
         """
-        backoff, orders = self._backoff, range(2, self._backoff.layout.order + 1)
-        replies = Exchange(shuffle_partitions(self._spark))
+        backoff, layout = self._backoff, self._backoff.layout
         crowded = self._spark.read.parquet(f"{self._folder}/crowded")
         crowded = broadcast_if_small(crowded, crowded.count())
 
-        def in_lanes(packets: DataFrame, lane: str) -> DataFrame:
-            known = packets.join(crowded, "shard", "left").fillna(1, "lanes")
-            return known.selectExpr("shard", "packet", "part", f"{lane} AS lane")
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            known = rows.join(crowded, "shard", "left").fillna(1, "lanes")
+            return known.select(*layout.rows.schema.names, F.expr(f"{lane} AS lane"))
 
+        orders = range(2, layout.order + 1)
         parts = (f"{kind}_{n}" for kind in ("counts", "contexts") for n in orders)
         model = in_lanes(self._tables.read(*parts), "explode(sequence(0, lanes - 1))")
         with scratch_folder(self._spark) as folder:
             sums = []
-            for wave in range(min(waves, backoff.layout.exchange.shards)):
-                asked = map_blocks(blocks, partial(backoff.ask, wave=wave, waves=waves), PACKETS)
-                asked = delivered(asked, backoff.layout.exchange)
+            for wave in range(min(waves, layout.shards)):
+                ask = partial(backoff.ask, wave=wave, waves=waves)
+                asked = map_blocks(blocks, ask, layout.rows.schema)
+                # Lanes follow the sending task, so a task run again sends each token the same way.
                 asked = in_lanes(asked.withColumn("task", F.spark_partition_id()), "task % lanes")
                 both = model.where(f"shard % {waves} = {wave}").union(asked)
-                answered = per_shard(both, partial(backoff.answer, replies=replies))
-                sums.append(save_step(answered, f"{folder}/{wave}"))
-            sums = delivered(reduce(DataFrame.union, sums), replies)
-            return save_step(per_shard(sums, _total_scores, "doc_id bigint, score double"))
+                answered = per_shard(both, backoff.answer, "doc_id bigint, units bigint")
+                sums.append(save_step(_per_document(answered), f"{folder}/{wave}"))
+            totals = _per_document(reduce(DataFrame.union, sums))
+            return save_step(totals.selectExpr("doc_id", f"units / {LOG_UNITS} AS score"))
 
+    def probabilities(self, order: int) -> DataFrame:
+        """Every seen n-gram of an order from 2, with its ``count`` and ``log_probability``.
 
-def _total_scores(_: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
-    doc_ids, units = running_sums(arrivals, 1)
-    yield pa.record_batch({"doc_id": doc_ids, "score": units / LOG_UNITS})
+        ``word`` follows ``before_1``, which follows ``before_2``, and so on. All are ids of the
+        vocabulary. The probability is the discounted one, and its logarithm has the base 10.
+        """
+        context, counts = context_columns(order), self._records("counts", order)
+        discounts = self._backoff.discounts[order - 1]
+        taken = f"{constant(discounts, 'array<bigint>')}[least(count, {len(discounts) - 1})]"
+        share = f"(count - {taken} / {COUNT_UNITS}) / divisor"
+        return look_up(counts, self._records("contexts", order), context, "inner").selectExpr(
+            *context, "word", "count", f"log10({share}) AS log_probability"
+        )
+
+    def backoff_weights(self, order: int) -> DataFrame:
+        """Every seen context of an order from 2, with the ``log_weight`` of backing off from it."""
+        return self._records("contexts", order).selectExpr(
+            *context_columns(order), f"log_weight / {LOG_UNITS} AS log_weight"
+        )
+
+    def _records(self, kind: str, order: int) -> DataFrame:
+        """A part as plain rows, without the copies that the shards of a split word hold."""
+        layout = self._backoff.layout
+        if not 2 <= order <= layout.order:
+            raise ValueError(f"This model has tables of the orders 2 to {layout.order}.")
+        part, split = f"{kind}_{order}", F.col("before_1") < layout.split_words
+        rows = one_by_one(self._tables.read(part), part).drop("shard")
+        return rows.where(~split).union(rows.where(split).distinct())
+
+
+def _per_document(units: DataFrame) -> DataFrame:
+    return units.groupBy("doc_id").agg(F.expr("sum(units) AS units"))
 
 
 class _SavedTables:
-    """The saved packets of a model."""
+    """The saved parts of a model."""
 
     def __init__(self, vocabulary: Vocabulary, layout: Layout):
         self._spark, self._path = vocabulary.words.sparkSession, f"{vocabulary.folder}/ngrams"
-        self._layout, self._mode = layout, "errorifexists"
+        self._layout, self._schema, self._mode = layout, layout.rows.schema, "errorifexists"
 
     def read(self, *parts: str) -> DataFrame:
-        packets = self._spark.read.schema(PACKETS).parquet(self._path)
-        return packets.where(F.col("part").isin(*parts))
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        return rows.where(F.col("part").isin(*parts))
 
-    def build(self, packets: DataFrame, work: Callable, part: str, finish: Callable) -> None:
+    def build(self, rows: DataFrame, work: Callable, part: str, finish: Callable) -> None:
         """Save what ``work`` makes of each shard, and ``finish`` its partial sums of ``part``."""
-        self._append(per_shard(packets, work))
+        self._append(per_shard(rows, work, self._schema))
         if self._layout.split_words:
-            exchange = self._layout.exchange
-            partial_sums = delivered(self.read(f"partial_{part}"), exchange)
-            self._append(delivered(per_shard(partial_sums, finish), exchange))
+            self._append(per_shard(self.read(f"partial_{part}"), finish, self._schema))
 
-    def _append(self, packets: DataFrame) -> None:
+    def _append(self, rows: DataFrame) -> None:
         with dropping_shuffles(self._spark):
-            packets.write.parquet(self._path, self._mode, partitionBy="part", compression="none")
+            rows.write.options(**ID_FILES).parquet(self._path, self._mode, partitionBy="part")
         self._mode = "append"
 
 
@@ -136,19 +163,14 @@ def _survey_counts(
     vocabulary: Vocabulary, tables: _SavedTables, layout: Layout, reliable_above: int
 ) -> list[list[int]]:
     """Save which shards are crowded, and return the discounts of each order."""
-    parts = [f"counts_{n}" for n in range(2, layout.order + 1)]
-    tally = partial(layout.tally, highest=reliable_above + 1)
-    schema = "shard bigint, part string, tokens bigint, frequencies array<bigint>"
-    tallies = save_step(map_batches(tables.read(*parts), tally, schema))
+    parts = [f"frequencies_{n}" for n in range(2, layout.order + 1)]
+    tallies = [one_by_one(tables.read(part), part) for part in parts]
 
-    lanes = F.expr(f"ceil(sum(tokens) / {_CROWDED * layout.shard_tokens}) AS lanes")
-    loads = tallies.where(F.col("part") == parts[-1]).groupBy("shard").agg(lanes)
+    lanes = F.expr(f"ceil(sum(count * grams) / {_CROWDED * layout.shard_tokens}) AS lanes")
+    loads = tallies[-1].groupBy("shard").agg(lanes)
     save_step(loads.where("lanes > 1"), f"{vocabulary.folder}/crowded")
 
-    words = vocabulary.counts
-    unigrams = dict(zip(words.counts.tolist(), np.diff(words.firsts).tolist()))
-    frequencies = {part: {} for part in parts}
-    by_count = tallies.selectExpr("part", "posexplode(frequencies)").groupBy("part", "pos")
-    for part, count, grams in by_count.sum("col").collect():
-        frequencies[part][count] = grams
-    return [good_turing(each, reliable_above) for each in (unigrams, *frequencies.values())]
+    words, low = vocabulary.counts, F.col("count") <= reliable_above + 1
+    unigrams = dict(zip(words.counts.tolist(), (words.firsts[1:] - words.firsts[:-1]).tolist()))
+    longer = (dict(tally.where(low).groupBy("count").sum("grams").collect()) for tally in tallies)
+    return [good_turing(each, reliable_above) for each in (unigrams, *longer)]

@@ -23,12 +23,12 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLES, before)
 
 
-def save_step(table: DataFrame, path: str | None = None) -> DataFrame:
+def save_step(table: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Write a table to a new path, by default one in the shared folder, and read it back."""
     spark = table.sparkSession
     path = output_folder(spark, path)
     with dropping_shuffles(spark):
-        table.write.parquet(path)
+        table.write.options(**options).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

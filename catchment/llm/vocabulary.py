@@ -8,7 +8,7 @@ different counts tells any task the count of any word.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,18 +18,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from catchment.functions.sql import constant
 from catchment.kernels.arrays import list_array
-from catchment.llm.packets import pack, unpack
-from catchment.llm.rows import ids_and_texts, limit_batches, map_batches, one_per_id
+from catchment.llm.rows import ids_and_texts, map_batches, one_per_id
 from catchment.llm.scratch import save_step, scratch_folder
 from catchment.llm.words import hash_each, offsets_of, split_words
+from catchment.operators.joins import look_up
 from catchment.session import BROADCAST_ROWS
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-_BLOCKS = "docs binary, tokens binary"
+# Parquet options for arrays of word ids, which are too many for a dictionary to shorten.
+ID_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**25),
+}
 # Spark puts the partition's number above this many bits of a monotonically increasing id.
 _ROW_BITS = 33
 
@@ -53,6 +61,10 @@ class WordCounts:
     def tokens(self) -> int:
         return int(np.diff(self.firsts) @ self.counts[:-1])
 
+    @property
+    def id_type(self) -> pa.DataType:
+        return pa.int32() if self.size < 2**31 else pa.int64()
+
     def of(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.firsts, ids, "right") - 1]
 
@@ -71,17 +83,15 @@ class Block:
 
 
 def map_blocks(
-    blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str
+    encoded: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
-    """Turn each ``Block`` of an encoded corpus into one batch of the result."""
+    """Turn each batch of encoded documents, as a ``Block``, into one batch of the result."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield work(Block(*unpack(row["docs"]), *unpack(row["tokens"])))
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        fields = batch["doc_id"], batch["tokens"].value_lengths(), batch["tokens"].flatten()
+        return work(Block(*(field.to_numpy().astype(np.int64) for field in fields)))
 
-    limit_batches(blocks.sparkSession)
-    return blocks.mapInArrow(run, schema)
+    return map_batches(encoded, run, schema)
 
 
 class Vocabulary:
@@ -114,31 +124,34 @@ class Vocabulary:
         return cls(docs.sparkSession, folder)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Save documents as blocks of word ids, to be read with ``map_blocks``.
+        """Save documents as ``doc_id`` and ``tokens``, the array of their word ids.
 
         A bounded number of the most frequent words is copied to the tasks, and all the others
         are found by a join. A null text is empty. Rows without an id are left out, and of rows
         that share an id one is encoded. Other columns are ignored.
         """
-        spark, unknown = docs.sparkSession, self.counts.size
+        spark = docs.sparkSession
         frequent = F.col("word_id") < BROADCAST_ROWS.of(spark)
         known = self.words.where(frequent).selectExpr("word_id", "xxhash64(word) AS hash")
         hashes = known.toArrow().sort_by("word_id")["hash"].to_numpy()
-        draft = partial(_draft_block, frequent=pd.Index(hashes.view(np.uint64)), unknown=unknown)
+        draft = partial(_draft, frequent=pd.Index(hashes.view(np.uint64)), counts=self.counts)
         texts = one_per_id(ids_and_texts(docs))
-        drafts = map_batches(texts, draft, f"{_BLOCKS}, rare array<string>")
+        id_type = from_arrow_type(self.counts.id_type).simpleString()
+        schema = f"doc_id bigint, tokens array<{id_type}>"
+        drafts = map_batches(texts, draft, f"{schema}, rare array<string>")
+        if len(hashes) == self.counts.size:
+            return save_step(drafts.drop("rare"), **ID_FILES)
         with scratch_folder(spark) as folder:
-            drafts = drafts.withColumn("block", F.monotonically_increasing_id())
-            drafts = save_step(drafts, f"{folder}/drafts")
+            drafts = save_step(drafts, f"{folder}/drafts", **ID_FILES)
+            rare = drafts.selectExpr("doc_id", "posexplode(rare) AS (place, word)")
             found = (
-                drafts.selectExpr("block", "posexplode(rare) AS (place, word)")
-                .join(self.words.where(~frequent), "word")
-                .groupBy("block")
+                look_up(rare, self.words.where(~frequent), ["word"], "inner")
+                .groupBy("doc_id")
                 .agg(F.expr("collect_list(struct(place, word_id)) AS found"))
             )
-            drafts = drafts.drop("rare").join(found, "block", "left")
-            drafts = drafts.withColumn("found", F.expr("coalesce(found, array())"))
-            return save_step(map_batches(drafts, partial(_finish_blocks, unknown=unknown), _BLOCKS))
+            drafts = drafts.drop("rare").join(found, "doc_id", "left")
+            finished = map_batches(drafts, partial(_finish, unknown=self.counts.size), schema)
+            return save_step(finished, **ID_FILES)
 
     def unigram_scores(self, blocks: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Each document's ``n_tokens``, ``n_known`` and additively smoothed log10 probability."""
@@ -152,35 +165,35 @@ def _count_words(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(pa.concat_arrays([counted, ends]).flatten(), ["word", "count"])
 
 
-def _draft_block(docs: pa.RecordBatch, frequent: pd.Index, unknown: int) -> pa.RecordBatch:
-    """A block in which the ``rare`` words have provisional ids, counting up from ``unknown``."""
+def _draft(docs: pa.RecordBatch, frequent: pd.Index, counts: WordCounts) -> pa.RecordBatch:
+    """Texts in which all but the frequent words are unknown, and listed in order in ``rare``."""
     words, lengths = split_words(pc.ascii_lower(docs["text"]))
     coded = words.dictionary_encode()
     distinct = pa.concat_arrays([coded.dictionary, pa.array([END], words.type)])
-    ids = frequent.get_indexer(hash_each(distinct))
-    rare = np.flatnonzero(ids < 0)
-    ids[rare] = unknown + np.arange(len(rare))
-    tokens = np.insert(ids[coded.indices.to_numpy()], np.cumsum(lengths), ids[-1])
+    codes = np.insert(coded.indices.to_numpy(), np.cumsum(lengths), len(distinct) - 1)
+    tokens = frequent.get_indexer(hash_each(distinct))[codes]
+    rare = np.flatnonzero(tokens < 0)
+    tokens[rare] = counts.size
+    rare_lengths = np.diff(np.searchsorted(rare, offsets_of(lengths + 1)))
     return pa.record_batch(
         {
-            "docs": [pack(np.stack([docs["doc_id"].to_numpy(), lengths + 1]))],
-            "tokens": [pack(tokens[None])],
-            "rare": list_array([len(rare)], distinct.take(rare)),
+            "doc_id": docs["doc_id"],
+            "tokens": list_array(lengths + 1, pa.array(tokens, counts.id_type)),
+            "rare": list_array(rare_lengths, distinct.take(codes[rare])),
         }
     )
 
 
-def _finish_blocks(drafts: pa.RecordBatch, unknown: int) -> pa.RecordBatch:
-    finished = []
-    for packed, found in zip(drafts["tokens"].to_pylist(), drafts["found"]):
-        tokens = unpack(packed)
-        rare = tokens >= unknown
-        place, word_id = (field.to_numpy() for field in found.values.flatten())
-        ids = np.full(rare.sum(), unknown)
-        ids[place] = word_id
-        tokens[rare] = ids[tokens[rare] - unknown]
-        finished.append(pack(tokens))
-    return pa.record_batch({"docs": drafts["docs"], "tokens": finished})
+def _finish(drafts: pa.RecordBatch, unknown: int) -> pa.RecordBatch:
+    """Give the rare words that were ``found`` their ids."""
+    tokens = drafts["tokens"].flatten().to_numpy().copy()
+    lengths = drafts["tokens"].value_lengths().to_numpy()
+    rare = np.flatnonzero(tokens == unknown)
+    first_rare = np.searchsorted(rare, offsets_of(lengths)[:-1])
+    place, word_id = (field.to_numpy() for field in drafts["found"].flatten().flatten())
+    found = drafts["found"].value_lengths().fill_null(0).to_numpy()
+    tokens[rare[np.repeat(first_rare, found) + place]] = word_id
+    return pa.record_batch({"doc_id": drafts["doc_id"], "tokens": list_array(lengths, tokens)})
 
 
 def _unigram_scores(block: Block, counts: WordCounts, smoothing: float) -> pa.RecordBatch:

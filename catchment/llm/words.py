@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -79,14 +78,6 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of some 64-bit columns."""
-    hashed = np.uint64(1)
-    for column in columns:
-        hashed = scrambled(hashed + column.view(np.uint64))
-    return hashed
-
-
 def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of every run of ``length`` codes, from prefix sums modulo 2 ** 64."""
     powers, inverses = (

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis.extra.numpy import array_shapes, arrays
+from hypothesis import strategies as st
 
+from catchment.llm.backoff import summed
+from catchment.llm.gram_rows import GRAMS_PER_ROW, GramRows, one_by_one, per_shard
 from catchment.llm.katz import KatzModel
-from catchment.llm.packets import PACKETS, Exchange, delivered, pack, per_shard, summed, unpack
 from catchment.llm.rows import map_batches
 from catchment.llm.vocabulary import Vocabulary
 from tests.llm import brute
@@ -27,7 +29,6 @@ def trained(session, texts, folder, **settings) -> tuple[Vocabulary, KatzModel]:
 
 @pytest.mark.parametrize("order, shard_tokens", [(2, 100), (3, 7), (4, 100)])
 def test_split_and_crowded_shards_score_as_the_textbook_does(tight, tmp_path, order, shard_tokens):
-    """The trigrams get so many shards that their packets take two hops."""
     trained(tight, TRAINING, tmp_path, order=order, shard_tokens=shard_tokens)
     assert not tight.read.parquet(f"{tmp_path}/crowded").isEmpty()
     vocabulary = Vocabulary(tight, str(tmp_path))
@@ -73,27 +74,53 @@ def test_a_model_of_nothing_is_sure_of_the_unknown_word(spark, tmp_path):
     assert model.score(vocabulary.encode(documents(spark, []))).collect() == []
 
 
+def test_the_tables_alone_give_the_textbook_scores(spark, tmp_path):
+    vocabulary, model = trained(spark, TRAINING, tmp_path, shard_tokens=100)
+    ids = dict(vocabulary.words.select("word", "word_id").collect())
+    trigrams, bigrams = (model.probabilities(order).collect() for order in (3, 2))
+    for grams in (trigrams, bigrams):
+        assert sum(gram["count"] for gram in grams) == vocabulary.counts.tokens
+    seen = {gram[:-2]: gram.log_probability for gram in [*trigrams, *bigrams]}
+    weights = {context[:-1]: context.log_weight for context in model.backoff_weights(3).collect()}
+
+    textbook, backed_off = brute.Katz(TRAINING, 3), 0
+    for text in [*TRAINING[:20], *(f"ta {word} ta" for word in ids if word)]:
+        tokens = [ids[word] for word in ["", "", *text.split(), ""]]
+        grams = list(zip(tokens[1:], tokens, tokens[2:]))
+        if all(gram[::2] in seen for gram in grams):
+            logs = [seen.get(gram, weights.get(gram[:2], 0) + seen[gram[::2]]) for gram in grams]
+            assert sum(logs) == pytest.approx(textbook.score(text))
+            backed_off += any(gram not in seen for gram in grams)
+    assert backed_off > 5
+    with pytest.raises(ValueError, match="orders 2 to 3"):
+        model.probabilities(4)
+
+
 @settings(deadline=None)
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, min_side=0, max_side=9)))
-def test_packets_give_back_any_records(records):
-    for some in (records, np.sort(records)):
-        assert np.array_equal(unpack(pack(some)), some)
-    if len(records):
-        assert np.array_equal(summed(records, len(records)), np.unique(records, axis=1))
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**31, 2**40])] * 4), max_size=40))
+def test_records_are_summed_in_order_however_large_their_ids(records):
+    totals = Counter()
+    for *key, value in records:
+        totals[tuple(key)] += value
+    found = summed(np.array(records, np.int64).reshape(-1, 4).T, 3)
+    assert found.T.tolist() == [[*key, total] for key, total in sorted(totals.items())]
 
 
-def test_records_reach_their_shard_in_several_hops(spark):
-    exchange = Exchange(shards=50, fan_out=4)
+@pytest.mark.parametrize("id_type, first", [(pa.int32(), 0), (pa.int64(), 2**40)])
+def test_records_reach_their_shard_and_read_as_plain_rows(tight, id_type, first):
+    maker, numbers = GramRows(2, id_type), range(first, first + 30_000)
 
     def send(batch):
-        values = batch["id"].to_numpy()
-        return exchange.send("numbers", values % 50, np.stack([values, -values]))
+        values = batch["id"].to_numpy()[:, None] + np.arange(10_000)
+        values = values.ravel()
+        return maker.of("counts_2", values % 3, np.stack([values, values + 1, -values]))
 
     def receive(shard, arrivals):
-        for _, (values, _) in arrivals:
+        for _, (values, _, _) in arrivals:
             yield pa.record_batch({"shard": np.full(len(values), shard), "value": values})
 
-    sent = map_batches(spark.range(0, 2_000, 1, 5), send, PACKETS)
-    arrived = per_shard(delivered(sent, exchange), receive, "shard bigint, value bigint")
-    assert len(exchange.spans) == 3 and sent.count() == 5 * 4
-    assert rows_of(arrived) == sorted((value % 50, value) for value in range(2_000))
+    sent = map_batches(tight.range(first, numbers.stop, 10_000, 2), send, maker.schema)
+    assert sent.selectExpr("max(size(word))").first()[0] == GRAMS_PER_ROW
+    assert rows_of(one_by_one(sent, "counts_2")) == sorted((n % 3, n, n + 1, -n) for n in numbers)
+    arrived = per_shard(sent, receive, "shard bigint, value bigint")
+    assert rows_of(arrived) == sorted((n % 3, n) for n in numbers)
