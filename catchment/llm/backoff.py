@@ -28,6 +28,8 @@ from catchment.llm.words import owners_of
 
 # Fractions are summed as whole numbers of these units, so that no result depends on their order.
 LOG_UNITS, COUNT_UNITS, PROBABILITY_UNITS = 2**28, 2**30, 2**60
+# Shards are saved in this many folders by their remainder, so that a job can take a few at a time.
+SHARD_GROUPS = 4
 # 2 ** 64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -217,11 +219,11 @@ class Backoff:
         before = weights[1] if order > 2 else None
         yield self.layout.send_copies(f"contexts_{order}", weights, before, None)
 
-    def ask(self, block: Block, wave: int, waves: int) -> pa.RecordBatch:
-        """Send each token's n-gram and document to its shard, if that is in this wave."""
+    def ask(self, block: Block, groups: Sequence[int]) -> pa.RecordBatch:
+        """Send each token's n-gram and document to its shard, if that is in one of the groups."""
         grams = ngrams(block, self.layout.order)
         shard = self.layout.home(grams)
-        now = np.flatnonzero(shard % waves == wave)
+        now = np.flatnonzero(np.isin(shard % SHARD_GROUPS, groups, kind="sort"))
         asked = np.vstack([grams.take(now, axis=1), np.repeat(block.doc_ids, block.lengths)[now]])
         return self.layout.rows.of(f"tokens_{self.layout.order}", shard[now], asked)
 

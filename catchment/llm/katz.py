@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.sql import constant
-from catchment.llm.backoff import COUNT_UNITS, LOG_UNITS, Backoff, Layout, good_turing
+from catchment.llm.backoff import COUNT_UNITS, LOG_UNITS, SHARD_GROUPS, Backoff, Layout, good_turing
 from catchment.llm.gram_rows import context_columns, one_by_one, per_shard
 from catchment.llm.scratch import dropping_shuffles, save_step, scratch_folder
 from catchment.llm.vocabulary import ID_FILES, Vocabulary, map_blocks
@@ -55,12 +55,13 @@ class KatzModel:
         layout = Layout(vocabulary.counts, order, shard_tokens)
         tables = _SavedTables(vocabulary, layout)
         counted = map_blocks(blocks, layout.count_block, layout.rows.schema)
-        tables.build(counted, layout.count_shard, "counts_2", layout.count_split)
+        tables.build([counted], layout.count_shard, "counts_2", layout.count_split)
 
         backoff = Backoff(layout, _survey_counts(vocabulary, tables, layout, reliable_above))
         for n in range(2, order + 1):
+            below = tables.read(f"counts_{n}", f"counts_{n - 1}", f"contexts_{n - 1}")
             tables.build(
-                tables.read(f"counts_{n}", f"counts_{n - 1}", f"contexts_{n - 1}"),
+                [_in_groups(below, groups) for groups in _waves(layout, n - 1)],
                 partial(backoff.weigh_shard, order=n),
                 f"contexts_{n}",
                 partial(backoff.weigh_split, order=n),
@@ -71,7 +72,7 @@ class KatzModel:
         save_step(blocks.sparkSession.range(0, 1, 1, 1).select(*row), f"{vocabulary.folder}/katz")
         return cls(vocabulary)
 
-    def score(self, blocks: DataFrame, waves: int = 3) -> DataFrame:
+    def score(self, blocks: DataFrame, waves: int = SHARD_GROUPS) -> DataFrame:
         """The ``doc_id`` and ``score``, its log10 probability, of every encoded document.
 
         Every score is finite. An empty text is scored by its end token, all unseen words are
@@ -88,16 +89,15 @@ class KatzModel:
 
         orders = range(2, layout.order + 1)
         parts = (f"{kind}_{n}" for kind in ("counts", "contexts") for n in orders)
-        model = in_lanes(self._tables.read(*parts), "explode(sequence(0, lanes - 1))")
+        saved = self._tables.read(*parts)
         with scratch_folder(self._spark) as folder:
             sums = []
-            for wave in range(min(waves, layout.shards)):
-                ask = partial(backoff.ask, wave=wave, waves=waves)
-                asked = map_blocks(blocks, ask, layout.rows.schema)
+            for wave, groups in enumerate(_waves(layout, waves)):
+                asked = map_blocks(blocks, partial(backoff.ask, groups=groups), layout.rows.schema)
                 # Lanes follow the sending task, so a task run again sends each token the same way.
                 asked = in_lanes(asked.withColumn("task", F.spark_partition_id()), "task % lanes")
-                both = model.where(f"shard % {waves} = {wave}").union(asked)
-                answered = per_shard(both, backoff.answer, "doc_id bigint, units bigint")
+                model = in_lanes(_in_groups(saved, groups), "explode(sequence(0, lanes - 1))")
+                answered = per_shard(model.union(asked), backoff.answer, "doc_id long, units long")
                 sums.append(save_step(_per_document(answered), f"{folder}/{wave}"))
             totals = _per_document(reduce(DataFrame.union, sums))
             return save_step(totals.selectExpr("doc_id", f"units / {LOG_UNITS} AS score"))
@@ -132,6 +132,18 @@ class KatzModel:
         return rows.where(~split).union(rows.where(split).distinct())
 
 
+def _waves(layout: Layout, most: int) -> list[list[int]]:
+    """The groups of shards, dealt into at most so many waves."""
+    if most < 1:
+        raise ValueError("The shards need one wave at least.")
+    groups = list(range(min(SHARD_GROUPS, layout.shards)))
+    return [groups[first::most] for first in groups[:most]]
+
+
+def _in_groups(saved: DataFrame, groups: list[int]) -> DataFrame:
+    return saved.where(F.col("shard_group").isin(groups)).drop("shard_group")
+
+
 def _per_document(units: DataFrame) -> DataFrame:
     return units.groupBy("doc_id").agg(F.expr("sum(units) AS units"))
 
@@ -144,18 +156,21 @@ class _SavedTables:
         self._layout, self._schema, self._mode = layout, layout.rows.schema, "errorifexists"
 
     def read(self, *parts: str) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        schema = self._layout.rows.schema.add("shard_group", "integer")
+        rows = self._spark.read.schema(schema).parquet(self._path)
         return rows.where(F.col("part").isin(*parts))
 
-    def build(self, rows: DataFrame, work: Callable, part: str, finish: Callable) -> None:
+    def build(self, waves: list[DataFrame], work: Callable, part: str, finish: Callable) -> None:
         """Save what ``work`` makes of each shard, and ``finish`` its partial sums of ``part``."""
-        self._append(per_shard(rows, work, self._schema))
+        for rows in waves:
+            self._append(per_shard(rows, work, self._schema))
         if self._layout.split_words:
             self._append(per_shard(self.read(f"partial_{part}"), finish, self._schema))
 
     def _append(self, rows: DataFrame) -> None:
+        writer = rows.withColumn("shard_group", F.col("shard") % SHARD_GROUPS).write
         with dropping_shuffles(self._spark):
-            rows.write.options(**ID_FILES).parquet(self._path, self._mode, partitionBy="part")
+            writer.options(**ID_FILES).parquet(self._path, self._mode, ["part", "shard_group"])
         self._mode = "append"
 
 
