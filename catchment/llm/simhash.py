@@ -16,17 +16,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from catchment.kernels.arrays import run_starts
 from catchment.llm.components import spanning_links, with_component_ids
 from catchment.llm.rows import batch_udf
 from catchment.llm.scratch import save_step, scratch_folder
+from catchment.llm.shingles import shingle_hashes
 from catchment.llm.words import SEED
 from catchment.session import TILE_ROWS, broadcast_if_small, task_count
 from catchment.sources.workspace import write_scratch
@@ -38,6 +39,8 @@ _USEFUL_CUT = 0.85
 _ROOT_FILL = 0.8
 _LEAF_SIZE = 512
 _CELLS_AT_ONCE = 2**21
+# One sum of hashes under this mask counts the votes for four bits.
+_EVERY_SIXTEENTH_BIT = 0x0001_0001_0001_0001
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -47,11 +50,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     that links reach, for every input row; other columns are ignored. Null and blank texts have
     the fingerprint 0 and link like any other. Repeated rows are all returned, and a null id is
     never the least. Copies enter the search once, however many there are. An empty table gives
-    an empty one. A text of any length is hashed whole, by a task that needs ten times its size.
+    an empty one. A text of any length is hashed whole, in some fifteen times its size.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("A shingle has one word at least, and a distance is not negative.")
-    work = partial(_fingerprints, shingle_words=shingle_words)
+    work = partial(fingerprints, shingle_words=shingle_words)
     prints = batch_udf(docs.sparkSession, work, "bigint")(F.expr("binary(coalesce(text, ''))"))
     members = save_step(docs.select("doc_id", prints.alias("node")))
     links = close_links(members.selectExpr("node AS fingerprint"), max_distance)
@@ -60,20 +63,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits set in over half the XXH64 hashes of a text's shingles, with A-Z in lower case."""
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED))
-    votes, voters = np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, 2**15), np.uint64)):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint16)
-        voters += len(some)
-    return np.packbits(2 * votes > voters).view(np.int64).item()
-
-
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """The bits set in over half the XXH64 hashes of each text's shingles, A-Z in lower case."""
+    lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
+    votes, voters = np.zeros((len(texts), 64), np.int64), np.zeros((len(texts), 1), np.int64)
+    for owners, hashes in shingle_hashes(lowered, shingle_words):
+        firsts = np.flatnonzero(run_starts(owners))
+        voting = owners[firsts]
+        voters[voting, 0] += np.diff(firsts, append=len(owners))
+        for bit in range(16):
+            counts = np.add.reduceat(hashes >> bit & _EVERY_SIXTEENTH_BIT, firsts)
+            votes[voting, bit::16] += counts.view(np.uint16).reshape(-1, 4)
+    return pa.array(np.packbits(2 * votes > voters, bitorder="little").view(np.int64))
 
 
 def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
