@@ -1,6 +1,8 @@
 """Removing boilerplate: the lines that a large share of one site's pages have in common.
 
-Only built-in functions run here, and lines are shuffled as 64-bit hashes.
+Only built-in functions run here, and lines are shuffled as 64-bit hashes. Texts stay where they
+are while the counted boilerplate is little enough to copy to the tasks. Beyond that they are
+joined to the numbers of their dropped lines, with the same result.
 """
 
 from __future__ import annotations
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 
 from catchment.llm.rows import boxed, unboxed, without_ranges
 from catchment.operators.joins import look_up
-from catchment.session import broadcast_if_small
+from catchment.session import BROADCAST_ROWS, broadcast_if_small
 from catchment.sources.workspace import checkpoint_observing
 
 _LINES = r"split(text, '\n')"
-_LINE_HASHES = rf"transform({_LINES}, line -> xxhash64(btrim(line, ' \t\r')))"
+_LINE_HASH = r"xxhash64(btrim(line, ' \t\r'))"
+_LINE_HASHES = f"transform({_LINES}, line -> {_LINE_HASH})"
+# Searching a longer list for every line of a site would cost more than shuffling its texts.
+_LISTED_LINES = 1_024
 
 
 def host_of(url: str | Column) -> Column:
@@ -35,22 +40,52 @@ def drop_boilerplate(
     lines. Pages with a null host form one site. A null text stays null and has no lines, and an
     empty table gives an empty one. A text of any length is split whole, in a few times its size.
     """
-    pages = boxed(docs, "doc_id", "text", F.xxhash64(host).alias("host")).selectExpr(
-        "row", "text", "host", "struct(doc_id, host, xxhash64(text)) AS page"
-    )
+    pages = boxed(docs, "doc_id", "text", F.xxhash64(host).alias("host"))
     boilerplate, measured = checkpoint_observing(_boilerplate(pages, ratio, min_pages))
+    if _fits_in_lists(boilerplate, measured["rows"]):
+        pages = _kept_in_place(pages, boilerplate)
+    else:
+        pages = _kept_by_join(pages, broadcast_if_small(boilerplate, measured["rows"]))
+    return unboxed(
+        pages,
+        text=r"if(array_size(kept) = array_size(lines), text, array_join(kept, '\n'))",
+        n_lines="coalesce(array_size(lines), 0)",
+        n_dropped_lines="coalesce(array_size(lines) - array_size(kept), 0)",
+    )
+
+
+def _fits_in_lists(boilerplate: DataFrame, rows: int) -> bool:
+    if rows > BROADCAST_ROWS.of(boilerplate.sparkSession):
+        return False
+    long_lists = boilerplate.groupBy("host").count().where(f"count > {_LISTED_LINES}")
+    return rows <= _LISTED_LINES or long_lists.isEmpty()
+
+
+def _kept_in_place(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Add each page's ``lines`` and those ``kept``, from one list of hashes for each host."""
+    lists = boilerplate.groupBy("host").agg(F.expr("collect_list(line) AS listed"))
+    kept = f"filter(lines, line -> NOT array_contains(listed, {_LINE_HASH}))"
+    return (
+        pages.join(F.broadcast(lists), "host", "left")
+        .selectExpr("*", f"{_LINES} AS lines")
+        .selectExpr("*", f"if(listed IS NULL, lines, {kept}) AS kept")
+    )
+
+
+def _kept_by_join(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Like ``_kept_in_place``, for any amount of boilerplate."""
+    pages = pages.selectExpr("row", "text", "host", "struct(doc_id, host, xxhash64(text)) AS page")
     dropped = (
         pages.selectExpr("host", "page", f"posexplode({_LINE_HASHES}) AS (place, line)")
-        .join(broadcast_if_small(boilerplate, measured["rows"]), ["host", "line"], "semi")
+        .join(boilerplate, ["host", "line"], "semi")
         .groupBy("page")
         .agg(F.expr("sort_array(collect_set(place)) AS places"))
     )
     kept = without_ranges("lines", "places", "transform(places, place -> place + 1)")
-    return unboxed(
-        pages.join(dropped, "page", "left").selectExpr("*", f"{_LINES} AS lines"),
-        text=rf"if(places IS NULL, text, array_join({kept}, '\n'))",
-        n_lines="coalesce(array_size(lines), 0)",
-        n_dropped_lines="coalesce(array_size(places), 0)",
+    return (
+        pages.join(dropped, "page", "left")
+        .selectExpr("*", f"{_LINES} AS lines")
+        .selectExpr("*", f"if(places IS NULL, lines, {kept}) AS kept")
     )
 
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from catchment.llm.lines import drop_boilerplate, host_of
 from tests.llm import brute
 from tests.llm.support import DOCS, ODD_TEXTS, assert_untouched, with_clashes
@@ -29,7 +31,9 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(tight, capsys):
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
-def test_random_pages_lose_what_counting_every_line_says(spark):
+@pytest.mark.parametrize(("session", "texts_move"), [("spark", False), ("tight", True)])
+def test_random_pages_lose_what_counting_every_line_says(request, capsys, session, texts_move):
+    spark = request.getfixturevalue(session)
     draw = random.Random(0)
     lines = [f"{pad}line {int(draw.paretovariate(0.5))}" for pad in ["", " ", "\t"] * 300]
     lines += [""] * 99
@@ -38,10 +42,13 @@ def test_random_pages_lose_what_counting_every_line_says(spark):
     rows = table(spark, PAGES, [(n, text, host) for n, (host, text) in enumerate(pages)])
     cleaned = drop_boilerplate(rows, ratio=0.1, min_pages=4).select("doc_id", "text")
     assert rows_of(cleaned) == [*enumerate(brute.without_boilerplate(pages, 0.1, 4))]
+    cleaned.explain()
+    assert ("hashpartitioning(page" in capsys.readouterr().out) == texts_move
 
 
-def test_odd_rows_and_an_empty_table(spark):
-    many_lines = "\n".join(map(str, range(30_000)))
+@pytest.mark.parametrize("count", [1_000, 30_000])
+def test_odd_rows_and_an_empty_table(spark, count):
+    many_lines = "\n".join(map(str, range(count)))
     rows = [(number, text, "odd") for number, text in enumerate(ODD_TEXTS)]
     rows += [(None, many_lines, None)] * 4 + [(None, f"mine\n{many_lines}", None), (3, "x", None)]
     cleaned = drop_boilerplate(with_clashes(table(spark, PAGES, rows)))
@@ -49,8 +56,8 @@ def test_odd_rows_and_an_empty_table(spark):
         *enumerate(ODD_TEXTS)
     ]
     assert rows_of(cleaned.where("source IS NULL").select("text", "n_lines")) == [
-        *[("", 30_000)] * 4,
-        ("mine", 30_001),
+        *[("", count)] * 4,
+        ("mine", count + 1),
         ("x", 1),
     ]
     assert_untouched(cleaned, "n_lines")
