@@ -4,12 +4,13 @@ Polygons are taken apart into weighted edges, where copies add up and shared bor
 the edges are dealt into the tiles of a quadtree. A point-in-polygon join tells each tile which
 polygons its corner is in, so it can find the corners of the result alone, however large the
 polygons are. Edges are never cut: a window along each line links a corner to the next, in
-whichever tile that is. Linked corners make rings, and a second join gives holes to their polygon.
+whichever tile that is. Linked corners make rings. The task that traces a subject also gives holes
+to their polygons; for subjects too large for one task, a second join does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from catchment.functions import polygons as shapes
 from catchment.functions.sql import constant, quoted
 from catchment.kernels.corners import corners_in_tile, trace_rings
+from catchment.kernels.nesting import nest_rings
 from catchment.operators.containment import PolygonIndex
 from catchment.operators.features import POLYGON, polygon_edges, require_kind
 from catchment.operators.joins import look_up
@@ -40,6 +42,7 @@ _CORNER_FIELDS = (
     " arrives binary, arrival_way bigint, leaves binary, leaving_way bigint"
 )
 _RING_FIELDS = "ring array<struct<lon: double, lat: double>>, area double, lon double, lat double"
+_PIECE_FIELDS = f"rings {shapes.RINGS_TYPE}"
 
 
 def erase(
@@ -72,7 +75,7 @@ def erase(
         .groupBy(*TILE, "lane")
         .applyInArrow(corners_in_tile, _after_subject(edges, _CORNER_FIELDS))
     )
-    return _with_holes(_rings(corners, min_area), min_area).toDF(id_col, "rings")
+    return _pieces(corners, min_area).toDF(id_col, "rings")
 
 
 def _after_subject(table: DataFrame, fields: str) -> StructType:
@@ -109,7 +112,7 @@ def _in_lanes(rows: DataFrame, edges_per_tile: int) -> DataFrame:
     return counted.selectExpr(*rows.columns, f"explode({lane}) AS lane")
 
 
-def _rings(corners: DataFrame, min_area: float) -> DataFrame:
+def _pieces(corners: DataFrame, min_area: float) -> DataFrame:
     """Link the corners, and gather whole subjects to trace them, or single outlines if need be."""
     spark = corners.sparkSession
     numbered = corners.selectExpr("*", "monotonically_increasing_id() AS corner")
@@ -124,23 +127,29 @@ def _rings(corners: DataFrame, min_area: float) -> DataFrame:
         .where("leaving")
         .selectExpr("subject", "corner", "next", "lon", "lat", "xxhash64(subject) AS root")
     )
-    limit = TILE_ROWS.of(spark)
+    limit, tasks = TILE_ROWS.of(spark), task_count(spark, seen["rows"])
+    trace = partial(trace_rings, min_area=min_area)
     if seen["rows"] > limit and corners.groupBy("subject").count().where(f"count > {limit}").head():
         linked, _ = checkpoint_observing(linked.drop("root"))
         links = linked.selectExpr("corner AS a", "coalesce(next, corner) AS b")
         roots = connected_components(links.repartitionByRange(seen["rows"] // (8 * limit) + 1, "a"))
-        linked = linked.join(roots.withColumnRenamed("node", "corner"), "corner")
-    tasks = task_count(spark, seen["rows"])
+        outlines = linked.join(roots.withColumnRenamed("node", "corner"), "corner")
+        return _with_holes(_by_root(outlines, tasks, trace, _RING_FIELDS), min_area)
+    return _by_root(linked, tasks, lambda own: nest_rings(trace(own), min_area), _PIECE_FIELDS)
+
+
+def _by_root(linked: DataFrame, tasks: int, work: Callable, fields: str) -> DataFrame:
+    """Give ``work`` about a tile of corners at a time, with those of one ``root`` together."""
     return (
         linked.selectExpr("*", f"int(pmod(xxhash64(root), {tasks})) AS task")
         .repartitionById(tasks, "task")
         .groupBy("task")
-        .applyInArrow(lambda own: trace_rings(own, min_area), _after_subject(linked, _RING_FIELDS))
+        .applyInArrow(lambda own: work(own), _after_subject(linked, fields))
     )
 
 
 def _with_holes(rings: DataFrame, min_area: float) -> DataFrame:
-    """A hole belongs to the smallest outer ring around it, which is no island within it."""
+    """What ``nest_rings`` gives, by joins, for subjects too large for one task."""
     numbered = rings.selectExpr("*", "monotonically_increasing_id() AS piece")
     rings, seen = checkpoint_observing(numbered, holes="count_if(area < 0)")
     outer, holes = rings.where("area > 0"), rings.where("area < 0")

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catchment.functions.polygons import signed_area
+from catchment.kernels.corners import trace_rings
+from catchment.kernels.nesting import nest_rings
 from catchment.operators import overlay
 from catchment.operators.overlay import erase, measure_together, world_mask
 from catchment.operators.quadtree import edges_in_tiles
@@ -86,9 +89,9 @@ def test_pieces_are_whole_with_their_holes_and_apart_where_they_only_touch(eithe
         return box(*limits)[::-1]
 
     wedge = [(0, 10), (1, 11), (1, 9), (0, 10)]
-    nested = [[box(2, 2, 18, 18), hole(4, 4, 16, 16)], [box(6, 6, 14, 14), hole(8, 8, 12, 12)]]
+    frames = [[box(2, 2, 18, 18), hole(4, 4, 16, 16)], [box(6, 6, 14, 14), hole(8, 8, 12, 12)]]
     crumbs = [[box(5, 5, 5.00001, 5.00001)], [box(40.00001, 0, 41, 1)], [box(40, 0.00001, 41, 1)]]
-    erasers = [[wedge], *nested, *crumbs, [box(30, 0, 31, 1)], [box(31, 1, 32, 2)]]
+    erasers = [[wedge], *frames, *crumbs, [box(30, 0, 31, 1)], [box(31, 1, 32, 2)]]
     # A comb, so that one outline has more corners than a cramped task may hold of a subject.
     erasers += [[box(x, 31, x + 1, 33)] for x in range(1, 30, 2)]
     subjects = [[box(0, 0, 20, 20)], [box(30, 0, 32, 2)], [box(40, 0, 41, 1)], [box(0, 30, 31, 32)]]
@@ -105,6 +108,32 @@ def test_pieces_are_whole_with_their_holes_and_apart_where_they_only_touch(eithe
     assert len(comb) == 5 + 4 * 15 and brute.union_measures([[comb]]) == pytest.approx((47, 96))
 
 
+def nested(rings: list[tuple[str, list]], min_area: float) -> list:
+    corners = []
+    for subject, ring in rings:
+        first, count = len(corners), len(ring) - 1
+        for place, (lon, lat) in enumerate(ring[:-1]):
+            links = {"corner": first + place, "next": first + (place + 1) % count}
+            corners.append({"subject": subject, "lon": lon, "lat": lat, **links})
+    pieces = nest_rings(trace_rings(pa.Table.from_pylist(corners), min_area), min_area)
+    return sorted((row["subject"], vertices(row["rings"])) for row in pieces.to_pylist())
+
+
+def test_a_hole_goes_to_the_ring_of_its_own_subject_that_is_really_around_it():
+    angle = [(0, 0), (0, 12), (1, 12), (1, 1), (12, 1), (12, 0), (0, 0)]
+    land, lake, pond = box(2, 2, 12, 12), box(4, 4, 10, 10)[::-1], box(2.5, 9, 3.5, 11)[::-1]
+    island, other = box(5, 5, 9, 9), box(3, 3, 11, 11)
+    rim = [box(20, 0, 22, 2), box(20.01, 0.01, 21.99, 1.99)[::-1]]
+    rings = [("b", other), *(("a", ring) for ring in (lake, island, angle, pond, land, *rim))]
+    assert nested(rings, 1) == [
+        ("a", [angle]),
+        ("a", [land, pond, lake]),
+        ("a", [island]),
+        ("b", [other]),
+    ]
+    assert nested(rings, 1_000) == []
+
+
 def test_a_heap_of_equal_subjects_is_erased_in_lanes(spark):
     heap = table(spark, POLYGONS, enumerate([[box(0, 0, 4, 4)]] * 40))
     pieces = erase(heap, "area", table(spark, POLYGONS, [(0, [box(1, -1, 5, 5)])]), 8)
