@@ -9,6 +9,7 @@ from catchment.operators.radius import pairs_within
 from catchment.sources.feeds import read_feed
 from catchment.sources.tables import Tables
 from catchment.sources.workspace import output_folder
+from catchment.streaming.batches import catch_up
 
 
 def raise_competitor_alerts(
@@ -26,9 +27,9 @@ def raise_competitor_alerts(
     alerts = pairs_within(stores.select("store_id", "lon", "lat"), competitors, radius_m).select(
         "business_id", "store_id", "comp_brand_name", "distance_m"
     )
-    writer = alerts.writeStream.format("parquet").trigger(availableNow=True)
-    writer.start(f"{folder}/alerts", checkpointLocation=f"{folder}/progress").awaitTermination()
-    return listing.sparkSession.read.schema(alerts.schema).parquet(f"{folder}/alerts")
+    spark, path = listing.sparkSession, f"{folder}/alerts"
+    catch_up(spark, alerts.writeStream.format("parquet").option("path", path), folder)
+    return spark.read.schema(alerts.schema).parquet(path)
 
 
 def stream_competitor_alerts(

@@ -3,11 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from catchment.session import STREAM_DEFAULTS
 from catchment.sources.sinks import write_table
 
+_STARTING = Lock()
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Write what has arrived since the progress saved in ``folder/progress``, and stop.
+
+    Unless the session has chosen a state store, the stream gets one on disk. A stream copies its
+    settings as it starts, so the session is left as it was.
+    """
+    with _STARTING:
+        unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STREAM_DEFAULTS[key])
+            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+    query.awaitTermination()
+
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand everything that has arrived to ``handle``, with batch numbers from 1, and stop.
@@ -24,5 +47,4 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
         # The stream's own session has adaptive execution, and so skew handling, turned off.
         handle(spark.read.schema(batch.schema).parquet(f"{folder}/received/{name}"), batch_id + 1)
 
-    writer = stream.writeStream.foreachBatch(receive).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
+    catch_up(spark, stream.writeStream.foreachBatch(receive), folder)

@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from catchment.functions.polygons import RINGS_TYPE
+from catchment.session import STREAM_DEFAULTS
 from catchment.sources.feeds import read_feed
 from catchment.sources.keyed_table import KeyedTable
 from catchment.sources.tables import SCHEMAS, Tables
 from catchment.streaming.alerts import raise_competitor_alerts
+from catchment.streaming.batches import drain
 from catchment.streaming.store_feed import (
     refresh_nearest_stores,
     stream_store_changes,
@@ -134,3 +136,14 @@ def test_a_repeated_listing_raises_no_second_alert(spark, deliver, tmp_path):
     later = [*first, shop(13, None, -179.9915)]
     alerts = raise_competitor_alerts(deliver("businesses", later), stores, str(tmp_path), 1_000)
     assert rows_of(alerts) == [(10, 1, "Rival", 111), (10, 2, "Rival", 222), (13, 1, None, 945)]
+
+
+def test_state_goes_to_disk_and_a_plain_session_is_left_as_it_was(spark, deliver, tmp_path):
+    plain, folder = spark.newSession(), str(tmp_path)
+    for key in STREAM_DEFAULTS:
+        plain.conf.unset(key)
+    deliver("store_changes", CHANGES)
+    changes = read_feed(Tables(plain, tmp_path), "store_changes", folder, batches=1)
+    drain(changes.dropDuplicates(["change_id"]), folder, lambda batch, number: None)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert [plain.conf.get(key, None) for key in STREAM_DEFAULTS] == [None, None]
