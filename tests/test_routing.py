@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from catchment.operators import road_tiles, routing
 from catchment.operators.closest import (
@@ -146,6 +147,46 @@ def test_a_matrix_widens_its_horizon_until_every_pair_is_settled(spark, monkeypa
     assert rows_of(found.select("id", "shop", "time_s", "distance_m")) == expected
 
 
+def long_road(spark, gaps=()) -> tuple[RoadNetwork, DataFrame]:
+    """400 nodes in four regions, 100 s apart in a row, and all pairs of them."""
+    session = spark.newSession()
+    session.conf.set(ROAD_TILE_NODES.key, 50)
+    session.conf.set(REGION_TILES.key, 2)
+    nodes = session.range(400).selectExpr("id AS node_id", "id / 100 AS lon", "0D AS lat")
+    linked = [n for n in range(399) if n not in gaps]
+    ways = [(n + back, n + 1 - back, 100, 9) for n in linked for back in (0, 1)]
+    network = RoadNetwork(nodes, table(session, EDGE_SCHEMA, ways))
+    ends = network.nodes.selectExpr("node_id AS node", "tile")
+    return network, ends.crossJoin(ends.toDF("dest", "dest_tile"))
+
+
+@pytest.fixture
+def searches(monkeypatch) -> list[tuple]:
+    """The number of nodes that each search in lanes starts from, and its horizon."""
+    search, seen = RoadNetwork._search_in_lanes, []
+
+    def recording(self, goals, rule):
+        seen.append((goals.select("node").distinct().count(), rule.horizon_s))
+        return search(self, goals, rule)
+
+    monkeypatch.setattr(RoadNetwork, "_search_in_lanes", recording)
+    return seen
+
+
+def test_far_pairs_are_searched_from_the_end_with_fewer_nodes(spark, searches):
+    network, pairs = long_road(spark)
+    found = network.between(pairs.where("dest = 0 AND node < 70"))
+    assert rows_of(found) == [(n, 0, 100 * n, 9 * n) for n in range(70)]
+    assert searches == [(1, 3_600), (1, 7_200)]
+
+
+def test_a_pair_in_two_large_pieces_floods_neither(spark, searches):
+    network, pairs = long_road(spark, gaps=[199])
+    found = network.between(pairs.where("dest = 0 AND node IN (3, 399)"))
+    assert rows_of(found) == [(3, 0, 300, 27)]
+    assert max(horizon_s for nodes, horizon_s in searches if nodes) == 7_200
+
+
 def test_a_few_places_search_outwards_until_their_lists_are_full_or_roads_end(spark, monkeypatch):
     monkeypatch.setattr(routing, "FIRST_HORIZON_S", 32)
     monkeypatch.delattr(RoadNetwork, "nearest")
