@@ -10,14 +10,14 @@ shortcuts fit in one task. See Delling, Goldberg, Pajor and Werneck, "Customizab
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.sphere import cartesian, located
-from catchment.kernels.roads import pack_tile
+from catchment.kernels.roads import Step, hold_meetings, pack_tile
 from catchment.operators.network import usable_edges
 from catchment.operators.tiling import Tiling
 from catchment.session import REGION_TILES, broadcast_if_small, task_count
@@ -26,6 +26,8 @@ from catchment.sources.workspace import Shelf
 # The edges at a node with more than this many go to the tiles of their other ends.
 HUB_DEGREE = 256
 GROUPS_PER_TASK = {"tile": 32, "region": 2}
+# At most so many lanes take their turns at one shuffled copy of a tile or region.
+LANES_PER_COPY = 16
 
 _COSTS = "time_s array<bigint>, length_m array<bigint>"
 _TILE_SCHEMA = f"""tile int,
@@ -34,8 +36,6 @@ _TILE_SCHEMA = f"""tile int,
     overlay struct<src array<bigint>, dst array<bigint>, {_COSTS}, via array<bigint>,
         shared array<bigint>, peer array<int>>"""
 
-Step = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def tile_nodes(nodes: DataFrame, edges: DataFrame, per_tile: int) -> DataFrame:
     """The located nodes with their home ``tile``, and whether each is a ``hub``."""
@@ -55,8 +55,9 @@ class RoadTiles:
     """The roads and shortcuts of every tile, kept on a shelf.
 
     A step of a search is a kernel that meets one tile or region with its mail. Searches for many
-    destinations run in several ``lanes``, each of which has its own meetings. Every region has
-    its own folder, so Spark's dynamic pruning leaves those without a meeting unread.
+    destinations run in several ``lanes``, which meet a shared copy of the graph one after the
+    other, so a task holds one lane's labels at a time. Every region has its own folder, so Spark's
+    dynamic pruning leaves those without a meeting unread.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, shelf: Shelf):
@@ -67,8 +68,10 @@ class RoadTiles:
         self.counts = {"tile": last + 1, "region": last // self.region_tiles + 1}
 
         def pack() -> DataFrame:
-            sides = (side.selectExpr("*", "0 AS lane") for side in (_divide(nodes, edges), nodes))
-            parts, own_nodes = (self._grouped(side, "tile", 1) for side in sides)
+            # Renaming gives each side of the cogroup columns of its own.
+            sides = (side.toDF(*side.columns) for side in (_divide(nodes, edges), nodes))
+            tasks = self._task_count("tile", 1)
+            parts, own_nodes = (s.repartitionById(tasks, "tile").groupBy("tile") for s in sides)
             packed = parts.cogroup(own_nodes).applyInArrow(pack_tile, _TILE_SCHEMA)
             return packed.selectExpr("*", f"{self.region_of_tile} AS region")
 
@@ -101,36 +104,51 @@ class RoadTiles:
         lanes: int = 1,
     ) -> DataFrame:
         """Run a step in the ``wanted`` tiles or regions, or else once in all of them."""
-        graphs = self._graphs[by]
-        if wanted is None or self.counts[by] * lanes == 1:
-            graphs = graphs.selectExpr("*", "0 AS lane")
+        graphs, meetings = self._graphs[by], self.counts[by] * lanes
+        cores = self._spark.sparkContext.defaultParallelism
+        sharing = max(1, min(LANES_PER_COPY, meetings // cores))
+        graphs = graphs.selectExpr(*sorted({by, "region"}), "struct(*) AS graph")
+        if wanted is None or meetings == 1:
+            graphs, mail = (side.selectExpr("*", "0 AS copy") for side in (graphs, mail))
         else:
-            graphs, mail = self._only(graphs, mail, by, wanted, lanes)
-        meetings = self._grouped(graphs, by, lanes).cogroup(self._grouped(mail, by, lanes))
-        return meetings.applyInArrow(lambda graph, letters: step(graph, letters), schema)
+            graphs, mail = self._only(graphs, mail, by, wanted, meetings, sharing)
+        copies = math.ceil(lanes / sharing)
+        # An odd stride keeps the first copies of all tiles from falling to the same few tasks.
+        slot = F.expr(f"{by} * {copies | 1} + copy")
+        return (
+            graphs.unionByName(mail, allowMissingColumns=True)
+            .repartitionById(self._task_count(by, copies), slot)
+            .sortWithinPartitions(by, "copy", "lane")
+            .mapInArrow(partial(hold_meetings, by=by, step=step), schema)
+        )
 
     def _only(
-        self, graphs: DataFrame, mail: DataFrame, by: str, wanted: DataFrame, lanes: int
+        self,
+        graphs: DataFrame,
+        mail: DataFrame,
+        by: str,
+        wanted: DataFrame,
+        rows: int,
+        sharing: int,
     ) -> tuple[DataFrame, DataFrame]:
-        """Both for the tiles or regions in ``wanted``, in each ``lane`` that it names."""
+        """Both for the tiles or regions in ``wanted``, in a ``copy`` for every so many lanes."""
         region = self.region_of_tile if by == "tile" else "region"
-        meetings = wanted.select(by, "lane").distinct().withColumn("region", F.expr(region))
-        # Spark prunes partitions only by a table that has a filter of its own.
-        meetings = broadcast_if_small(meetings.where("lane >= 0"), self.counts[by] * lanes)
-        own = mail.join(meetings, [by, "lane"], "left_semi")
-        return graphs.join(meetings, sorted({by, "region"})), own
-
-    def _grouped(self, table: DataFrame, by: str, lanes: int) -> GroupedData:
-        """Group a table by tile or region and by lane, dealing the groups out in turn.
-
-        An odd stride keeps the tiles of one lane from falling to the same few tasks.
-        """
-        groups = self.counts[by] * lanes
+        meetings = (
+            wanted.groupBy(by)
+            .agg(F.expr("sort_array(collect_set(lane)) AS lanes"))
+            .selectExpr(by, "posexplode(lanes) AS (turn, lane)")
+            .withColumn("copy", F.expr(f"int(turn DIV {sharing})"))
+        )
+        # Spark prunes partitions only by a table that has a filter of its own, as this one has.
+        copies = meetings.where(f"turn % {sharing} = 0").select(by, "copy")
+        copies = broadcast_if_small(copies.withColumn("region", F.expr(region)), rows)
+        own = mail.join(broadcast_if_small(meetings.drop("turn"), rows), [by, "lane"])
+        return graphs.join(copies, sorted({by, "region"})), own
+
+    def _task_count(self, by: str, copies: int) -> int:
+        groups = self.counts[by] * copies
         # Spark would shuffle a single partition once more.
-        tasks = max(2, min(groups, task_count(self._spark)), groups // GROUPS_PER_TASK[by])
-        # Renaming gives each side of a cogroup columns of its own, even if both are one table.
-        slotted = table.toDF(*table.columns).selectExpr("*", f"{by} * {lanes | 1} + lane AS slot")
-        return slotted.repartitionById(tasks, "slot").groupBy("slot")
+        return max(2, min(groups, task_count(self._spark)), groups // GROUPS_PER_TASK[by])
 
 
 def _divide(nodes: DataFrame, edges: DataFrame) -> DataFrame:

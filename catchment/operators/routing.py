@@ -83,12 +83,15 @@ class Solution:
 
     def at(self, places: DataFrame) -> DataFrame:
         """The labels of the nodes of snapped places. No other tile is filled."""
-        return self.answer(_questions(places))
+        questions = _questions(places)
+        if self.rule.k is None:
+            reached = self.given.select("tile", "lane").distinct()
+            questions = questions.drop("lane").join(reached, "tile")
+        return self.answer(questions)
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """The labels at each ``start``, or only that of its ``goal``, by ``tile`` and ``lane``."""
-        mail = self.given.unionByName(questions, allowMissingColumns=True)
-        return self._run(answer_in_tile, mail, _LABEL_SCHEMA, questions)
+        return self._run(answer_in_tile, self._asking(questions), _LABEL_SCHEMA, questions)
 
     def cut_short(self) -> DataFrame:
         """Each ``dest`` whose search ended at the horizon, and not for want of roads."""
@@ -102,8 +105,7 @@ class Solution:
         Routes are traced tile by tile, and then the legs are joined end to end. Every pass
         doubles the number of legs that a row spans.
         """
-        mail = self.given.unionByName(_questions(starts), allowMissingColumns=True)
-        legs = self._run(trace_in_tile, mail, _LEGS_SCHEMA, None)
+        legs = self._run(trace_in_tile, self._asking(_questions(starts)), _LEGS_SCHEMA, None)
         gap = "raise_error('A route has a gap.')"
         joined = {
             name: F.expr(f"concat({name}, coalesce(next.{name}, {gap}))") for name in _ALONG_A_LEG
@@ -126,6 +128,12 @@ class Solution:
             legs = legs.withColumns({**joined, "onward": F.col("next.onward")}).drop("next")
         raise NotConverged("Some routes had not reached their destination.")
 
+    def _asking(self, questions: DataFrame) -> DataFrame:
+        """What the tiles are given, with one row of questions for each tile and lane."""
+        asked = F.expr("collect_list(struct(start, goal)) AS asked")
+        packed = questions.groupBy("tile", "lane").agg(asked)
+        return self.given.unionByName(packed, allowMissingColumns=True)
+
     def _run(self, kernel, mail: DataFrame, schema: str, wanted: DataFrame | None) -> DataFrame:
         step = partial(kernel, rule=self.rule)
         return self.tiles.meet("tile", mail, step, schema, wanted, self.lanes)
@@ -207,9 +215,7 @@ class RoadNetwork:
         for attempt in range(MAX_PASSES.of(self._spark)):
             horizon_s = FIRST_HORIZON_S // NEAREST_HORIZONS << attempt
             solution, _ = self._search_in_lanes(pending, Spread(outbound=True, horizon_s=horizon_s))
-            reached = solution.given.select("tile", "lane").distinct()
-            questions = _questions(goals).drop("lane").join(reached, "tile")
-            found = solution.answer(questions).join(goals, "node")
+            found = solution.at(goals).join(goals, "node")
             best = checkpoint(top_k(found, ["dest"], ["time_s", "goal"], k))
             complete = best.where(f"_rank = {k} AND time_s <= {horizon_s}")
             in_doubt = solution.cut_short().join(complete, "dest", "left_anti")
@@ -319,9 +325,12 @@ class RoadNetwork:
         """Search from nodes, of which neighbours share a lane; and each ``dest``'s ``lane``."""
         goals = goals.where("node IS NOT NULL").select("tile", "node").distinct()
         place = f"row_number() OVER (PARTITION BY {self.tiles.region_of_tile} ORDER BY tile, node)"
-        lane = f"int(({place} - 1) DIV {DESTINATIONS_PER_LANE}) AS lane"
+        # No two regions use the same lane, so news from abroad wakes none of a region's own lanes.
+        regions, region = self.tiles.counts["region"], self.tiles.region_of_tile
+        lane = f"int(({place} - 1) DIV {DESTINATIONS_PER_LANE}) * {regions} + {region} AS lane"
         goals, seen = checkpoint_observing(
-            goals.selectExpr("*", "node AS dest", lane), lanes="coalesce(max(lane), 0) + 1"
+            goals.selectExpr("*", "node AS dest", lane),
+            lanes=f"coalesce(max(lane), 0) DIV {regions} + 1",
         )
         return self._search(_seeds(goals), rule, goals, seen["lanes"]), goals.select("dest", "lane")
 
@@ -358,8 +367,9 @@ class RoadNetwork:
 
 
 def _as_mail(labels: DataFrame) -> DataFrame:
-    fields = (f"array(bigint({name})) AS {name}" for name in LABEL_FIELDS)
-    return labels.selectExpr("tile", "region", "lane", *fields)
+    label = F.struct(*(F.col(name).cast("bigint").alias(name) for name in LABEL_FIELDS))
+    packed = labels.groupBy("tile", "region", "lane").agg(F.collect_list(label).alias("labels"))
+    return packed.select("tile", "region", "lane", *(f"labels.{name}" for name in LABEL_FIELDS))
 
 
 def _seeds(destinations: DataFrame) -> DataFrame:

@@ -235,6 +235,19 @@ def test_time_limited_search_in_lanes_equals_dijkstra(network, monkeypatch):
     assert rows_of(network.within(on_nodes(network, sources), 6).labels) == expected
 
 
+def test_lanes_share_the_shuffled_copies_of_a_graph(spark, event_log, monkeypatch):
+    monkeypatch.setattr(routing, "DESTINATIONS_PER_LANE", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    network, sources = tiled_network(spark, len(NODES), 1), NODES[: SIDE**2]
+    solution = network.within(on_nodes(network, sources), 3)
+    with event_log() as tasks:
+        labels = rows_of(solution.labels)
+    assert labels == [label for label in ROADS.labels(sources, len(sources)) if label[2] <= 3]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    # Every lane has one row of mail, and a copy of the tile for each would double that.
+    assert len(sources) < shuffled < 2 * len(sources)
+
+
 def test_routes_take_the_lowest_of_equal_turns(cramped, network):
     stores = [(f"0{dest}", lon, lat) for dest, lon, lat in STORES]
     origins = [*NODES[::4], (500, None, None)]
