@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.sphere import cartesian, located
+from catchment.functions.sql import all_quoted
 from catchment.kernels.roads import Step, hold_meetings, pack_tile
 from catchment.operators.network import usable_edges
 from catchment.operators.tiling import Tiling
@@ -102,11 +103,20 @@ class RoadTiles:
         schema: str,
         wanted: DataFrame | None = None,
         lanes: int = 1,
+        facts: DataFrame | None = None,
     ) -> DataFrame:
-        """Run a step in the ``wanted`` tiles or regions, or else once in all of them."""
+        """Run a step in the ``wanted`` tiles or regions, or else in all that have mail.
+
+        Any ``facts`` are rows with a ``tile``, a few for each node, which travel with its roads.
+        """
         graphs, meetings = self._graphs[by], self.counts[by] * lanes
         cores = self._spark.sparkContext.defaultParallelism
         sharing = max(1, min(LANES_PER_COPY, meetings // cores))
+        if facts is not None:
+            listed = F.collect_list(F.struct(*all_quoted(facts.drop("tile").columns)))
+            packed = facts.groupBy("tile").agg(listed.alias("facts"))
+            packed = packed.selectExpr("*", f"{self.region_of_tile} AS region")
+            graphs = graphs.unionByName(packed, allowMissingColumns=True)
         graphs = graphs.selectExpr(*sorted({by, "region"}), "struct(*) AS graph")
         if wanted is None or meetings == 1:
             graphs, mail = (side.selectExpr("*", "0 AS copy") for side in (graphs, mail))

@@ -18,15 +18,18 @@ from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catchment.functions.sphere import distance_m
 from catchment.functions.sql import all_quoted
 from catchment.kernels.paths import LABEL_FIELDS
 from catchment.kernels.roads import (
+    Digest,
     Spread,
     answer_in_tile,
     climb_to_border,
     cross_region,
+    digest_in_tile,
     fill_tile,
     trace_in_tile,
 )
@@ -93,6 +96,14 @@ class Solution:
         """The labels at each ``start``, or only that of its ``goal``, by ``tile`` and ``lane``."""
         return self._run(answer_in_tile, self._asking(questions), _LABEL_SCHEMA, questions)
 
+    def digest(self, facts: DataFrame, digest: Digest, schema: StructType | str) -> DataFrame:
+        """Reduce the labels where they are found, so that none of them leaves its task.
+
+        ``digest`` gets the labels of one tile and lane, and the ``facts`` that name that ``tile``.
+        """
+        step = partial(digest_in_tile, rule=self.rule, digest=digest)
+        return self.tiles.meet("tile", self.given, step, schema, self.given, self.lanes, facts)
+
     def cut_short(self) -> DataFrame:
         """Each ``dest`` whose search ended at the horizon, and not for want of roads."""
         beyond = f"filter(dest, (each, n) -> time_s[n] > {self.rule.horizon_s})"

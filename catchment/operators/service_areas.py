@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from catchment.functions.polygons import RINGS_TYPE
 from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
+from catchment.functions.sql import all_quoted
 from catchment.kernels.arrays import chunks
 from catchment.kernels.outlines import Cells, join_sides
 from catchment.operators.enrich import Variable, summarise
@@ -37,14 +40,27 @@ def totals_by_drive_time(
 ) -> DataFrame:
     """For each located store and ``limit_s``, total the points that can drive to it in time.
 
-    Points are totalled on their road node first, so none is ever paired with a store.
+    Points are totalled on their road node first, so none is ever paired with a store. The nodes are
+    totalled by the task that searches their tile, so neither are those pairs ever shuffled.
     """
     stores = checkpoint(network.snap(stores.where(located()).select(store_id, "lon", "lat")))
-    on_nodes = summarise(network.snap(points.where(located())), ["node"], sums)
+    on_nodes = summarise(network.snap(points.where(located())), ["tile", "node"], sums)
+    names, bounds = [variable.name for variable in sums], np.unique(limits_s)
+    schema = on_nodes.selectExpr("bigint(node) AS dest", "0L AS time_s", *all_quoted(names)).schema
+    expected = to_arrow_schema(schema)
+
+    def total(labels: pa.Table, nodes: pa.Table) -> pa.Table:
+        rounded_up = bounds[np.searchsorted(bounds, labels["time_s"].to_numpy())]
+        reached = labels.select(["node", "dest"]).append_column("time_s", pa.array(rounded_up))
+        bands = reached.join(nodes, "node", join_type="inner", use_threads=False)
+        bands = bands.group_by(["dest", "time_s"], use_threads=False)
+        added = bands.aggregate([(name, "sum") for name in names])
+        return added.rename_columns(expected.names).cast(expected)
+
     limits = f"explode(array({', '.join(map(str, limits_s))})) AS limit_s"
     in_time = (
         network.within(stores, max(limits_s))
-        .labels.join(on_nodes, "node")
+        .digest(on_nodes, total, schema)
         .selectExpr("*", limits)
         .where("time_s <= limit_s")
     )

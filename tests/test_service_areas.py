@@ -5,11 +5,12 @@ import pytest
 
 from catchment.functions.polygons import signed_area
 from catchment.operators.containment import points_in_polygons
-from catchment.operators.routing import RoadNetwork
-from catchment.operators.service_areas import drive_time_areas
+from catchment.operators.enrich import Variable
+from catchment.operators.routing import RoadNetwork, Solution
+from catchment.operators.service_areas import drive_time_areas, totals_by_drive_time
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table
-from tests.test_routing import EDGE_SCHEMA, EDGES, NODE_SCHEMA, NODES
+from tests.test_routing import EDGE_SCHEMA, EDGES, NODE_SCHEMA, NODES, ROADS, STORES, tiled_network
 
 
 @pytest.mark.parametrize("west, jitter", [(0.0, 0.0), (179.955, 0.003)])
@@ -42,3 +43,19 @@ def test_an_area_holds_just_the_places_whose_node_arrives_in_time(spark, west, j
             inside, outside = metres[in_time].min(), metres[~in_time].min()
             if abs(inside - outside) > 1 and not 2_970 < inside <= 3_000:
                 assert ((store, place) in held) == (inside < min(outside, 3_000))
+
+
+def test_totals_are_added_up_in_the_tiles_without_listing_labels(spark, monkeypatch):
+    monkeypatch.delattr(Solution, "in_tiles")
+    network, limits = tiled_network(spark, 32, 64), (5, 0, 2)
+    stores, points = (table(network.nodes.sparkSession, POINTS, rows) for rows in (STORES, NODES))
+    sums = [Variable("people", value="id"), Variable("halves", value="0.5D")]
+    expected = []
+    for store, *site in STORES:
+        drives = ROADS.towards(ROADS.snap(*site))
+        times = {point: drives.get(ROADS.snap(*home), [np.inf])[0] for point, *home in NODES}
+        for limit in limits:
+            near = [point for point, time_s in times.items() if time_s <= limit]
+            expected.append((store, limit, sum(near), len(near) / 2))
+    found = totals_by_drive_time(stores, "id", points, sums, network, limits)
+    assert rows_of(found) == sorted(expected)
