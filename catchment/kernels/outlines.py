@@ -130,6 +130,35 @@ class Cells:
         return cell[arc], towards(bearing[arc]), towards(bearing[arc + 1])
 
 
+def outer_sides(labels: pa.Table, sides: pa.Table) -> pa.Table:
+    """Each ``dest`` with its ``node_count``, and the ``sides`` not between two of its nodes."""
+    held = labels.select(["node", "dest"])
+    across = held.rename_columns(["neighbour", "dest"])
+    ends = sides.select(["node", "neighbour"]).append_column("side", [np.arange(len(sides))])
+    own = held.join(ends, "node", join_type="inner", use_threads=False)
+    outer = own.join(across, across.column_names, join_type="left anti", use_threads=False)
+    dest, side = matrix(outer.sort_by("dest"), ("dest", "side"))
+    dests, node_counts = np.unique(held["dest"].to_numpy(), return_counts=True)
+    counts = np.bincount(np.searchsorted(dests, dest), minlength=len(dests))
+    columns = [column.combine_chunks().take(side) for column in sides.columns]
+    listed = list_array(counts, pa.StructArray.from_arrays(columns, sides.column_names))
+    return pa.table({"dest": dests, "node_count": node_counts, "sides": listed})
+
+
+def outline(parts: pa.Table) -> pa.Table:
+    """One destination's area from its ``outer_sides`` in all tiles, less those between tiles."""
+    sides = pa.Table.from_struct_array(pc.list_flatten(parts["sides"]).combine_chunks())
+    sides = sides.filter(pc.invert(pc.is_in(sides["neighbour"], sides["node"])))
+    return pa.table(
+        {
+            "dest": parts["dest"][:1],
+            "node_count": pa.array([pc.sum(parts["node_count"])]),
+            "clipped": pa.array([pc.any(sides["open"])]),
+            "rings": join_sides(sides),
+        }
+    )
+
+
 def join_sides(sides: pa.Table) -> pa.Array:
     """The one polygon that directed sides from (x1, y1) to (x2, y2) enclose, as closed rings."""
     corners = np.rint(matrix(sides, ("x1", "y1", "x2", "y2")) / SAME_CORNER)

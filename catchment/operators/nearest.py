@@ -197,6 +197,8 @@ class PointIndex:
         copies = self._tiles.join(salts, "_tile").selectExpr(
             "*", "explode(sequence(0L, _salts - 1)) AS _salt"
         )
+        # Renaming gives the targets columns of their own, even if the places stem from them.
+        copies = copies.toDF(*copies.columns)
         schema = StructType([*salted.schema, self._nearest, StructField("_reach", DoubleType())])
         # Timestamps arrive in the session's time zone, but must go back in UTC.
         expected = to_arrow_schema(schema)

@@ -31,6 +31,7 @@ from catchment.kernels.roads import (
     cross_region,
     digest_in_tile,
     fill_tile,
+    reach_in_tile,
     trace_in_tile,
 )
 from catchment.operators.joins import having_key_in, look_up
@@ -80,6 +81,11 @@ class Solution:
         """The labels of all nodes."""
         return self.in_tiles(self.given)
 
+    @property
+    def reached(self) -> DataFrame:
+        """Each ``node`` that has a label, once for every lane in which it has."""
+        return self._run(reach_in_tile, self.given, "node bigint", self.given)
+
     def in_tiles(self, tiles: DataFrame) -> DataFrame:
         """The labels of the nodes whose ``tile`` and ``lane`` are listed."""
         return self._run(fill_tile, self.given, _LABEL_SCHEMA, tiles)

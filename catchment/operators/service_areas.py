@@ -7,7 +7,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,7 +15,7 @@ from catchment.functions.polygons import RINGS_TYPE
 from catchment.functions.sphere import EARTH_RADIUS_M, arc_degrees, distance_m, half_width, located
 from catchment.functions.sql import all_quoted
 from catchment.kernels.arrays import chunks
-from catchment.kernels.outlines import Cells, join_sides
+from catchment.kernels.outlines import Cells, outer_sides, outline
 from catchment.operators.enrich import Variable, summarise
 from catchment.operators.joins import having_key_in, look_up
 from catchment.operators.nearest import PointIndex
@@ -26,6 +25,7 @@ from catchment.sources.workspace import checkpoint, checkpoint_observing, write_
 
 _FIRST_NEIGHBOURS = 16
 _CELLS_AT_ONCE = 1_024
+_AREAS_PER_TASK = 2_048
 _CORNERS = "corners array<struct<lon: double, lat: double>>"
 _SIDES = "node bigint, neighbour bigint, open boolean, x1 double, y1 double, x2 double, y2 double"
 
@@ -78,26 +78,24 @@ def drive_time_areas(
     node reaches the store in time. So it is the union of those nodes' cells, with holes and
     outlying parts where the roads have them. Cells on the open edge of the network would never
     end; they stop ``off_road_m`` from their node, and the area is then ``clipped``. Only the
-    sides between a node in reach and one beyond it are gathered for a store.
+    sides between a node in reach and one beyond it or in another tile are gathered for a store.
     """
-    stores = checkpoint(network.snap(stores.where(located()).select(store_id, "lon", "lat")))
-    labels, measured = checkpoint_observing(
-        network.within(stores, limit_s).labels.select("node", "dest")
+    placed = stores.where(located()).select(store_id, "lon", "lat")
+    stores, measured = checkpoint_observing(network.snap(placed))
+    solution = network.within(stores, limit_s)
+    sides = nearest_node_cells(network.nodes, solution.reached.toDF("node_id"), off_road_m)
+    homes = network.nodes.selectExpr("node_id AS node", "tile")
+    counted = "dest bigint, node_count bigint"
+    parts = solution.digest(
+        sides.join(homes.hint("merge"), "node"),
+        outer_sides,
+        f"{counted}, sides array<struct<{_SIDES}>>",
     )
-    sides = nearest_node_cells(network.nodes, labels.selectExpr("node AS node_id"), off_road_m)
-
-    def outline(own: pa.Table) -> pa.Table:
-        clipped = pa.array([pc.any(own["open"])])
-        return pa.table({"dest": own["dest"][:1], "clipped": clipped, "rings": join_sides(own)})
-
-    outlines = (
-        labels.join(sides, "node")
-        .join(labels.toDF("neighbour", "dest"), ["neighbour", "dest"], "left_anti")
-        .repartition(task_count(stores.sparkSession, measured["rows"]), "dest")
-        .groupBy("dest")
-        .applyInArrow(outline, f"dest bigint, clipped boolean, rings {RINGS_TYPE}")
+    tasks = max(task_count(stores.sparkSession), measured["rows"] // _AREAS_PER_TASK)
+    by_store = parts.repartition(tasks, "dest").groupBy("dest")
+    areas = by_store.applyInArrow(
+        lambda own: outline(own), f"{counted}, clipped boolean, rings {RINGS_TYPE}"
     )
-    areas = outlines.join(labels.groupBy("dest").agg(F.expr("count(*) AS node_count")), "dest")
     return look_up(stores.selectExpr(store_id, "node AS dest"), areas, ["dest"], "inner").select(
         store_id, "node_count", "clipped", "rings"
     )

@@ -59,3 +59,13 @@ def test_totals_are_added_up_in_the_tiles_without_listing_labels(spark, monkeypa
             expected.append((store, limit, sum(near), len(near) / 2))
     found = totals_by_drive_time(stores, "id", points, sums, network, limits)
     assert rows_of(found) == sorted(expected)
+
+
+def test_areas_are_the_same_when_the_nodes_are_too_many_to_broadcast(spark, cramped):
+    def areas(session) -> list[tuple]:
+        roads = table(session, NODE_SCHEMA, NODES[:-1]), table(session, EDGE_SCHEMA, EDGES)
+        stores = table(session, POINTS, STORES[:-1])
+        return rows_of(drive_time_areas(stores, "id", RoadNetwork(*roads), 3, 1_000))
+
+    tiled = areas(cramped)
+    assert len(tiled) == len(STORES) - 1 and tiled == areas(spark)
