@@ -4,12 +4,14 @@ Each polygon is cut into cells of a size that suits its extent and detail. Cells
 dropped, cells inside it match without a test, and cells on its outline keep only the edges that
 a ray from the cell can meet. A state therefore costs a point no more than a block group does,
 and its points spread over many join keys. Cell sizes that few polygons use are broadcast, and the
-others are joined by a shuffle, in which adaptive execution splits a crowded cell.
+others are joined by a shuffle, in which adaptive execution splits a crowded cell. Points that
+lie in no cell of such a size are left out before that shuffle.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from copy import copy
 from functools import partial, reduce
 from typing import Literal
 
@@ -20,6 +22,7 @@ from catchment.functions import polygons as shapes
 from catchment.functions.sphere import located
 from catchment.functions.sql import all_quoted, cell_key
 from catchment.operators.features import POINT, POLYGON, centres, require_kind
+from catchment.operators.joins import thinned
 from catchment.session import BROADCAST_ROWS, spread_out
 from catchment.sources.workspace import checkpoint_observing, output_folder, save_or_reuse
 
@@ -115,6 +118,13 @@ class PolygonIndex:
             "array_max(_edges.y2) AS _north",
         )
 
+    def around(self, points: DataFrame) -> PolygonIndex:
+        """The same index for joining just these points, without most cells that hold none."""
+        levels = [n for some in self._levels_by_join.values() for n in some]
+        narrowed = copy(self)
+        narrowed._cells = thinned(self._cells, "_cell", _probing(points, levels).select("_probe"))
+        return narrowed
+
     def join(self, points: DataFrame, boundary: Boundary) -> DataFrame:
         """One row for each point and polygon around it, with the columns of both."""
         matched = self._match(points, boundary, "inner")
@@ -133,16 +143,22 @@ class PolygonIndex:
         inside = f"_probe = _cell AND (_edges IS NULL OR {in_box} AND {_TESTS[boundary]('_edges')})"
         matches = []
         for strategy, levels in self._levels_by_join.items():
-            probes = ", ".join(
-                cell_key(str(n), f"floor(lat / {4.0**n}D)", f"floor(lon / {4.0**n}D)")
-                for n in levels
-            )
-            probing = points.where(located()).selectExpr("*", f"explode(array({probes})) AS _probe")
-            cells = self._cells.where(f"_level IN ({', '.join(map(str, levels))})").hint(strategy)
-            matches.append(probing.join(cells, F.expr(inside), how))
+            probing = _probing(points, levels)
+            cells = self._cells.where(f"_level IN ({', '.join(map(str, levels))})")
+            if strategy == "merge":
+                probing = thinned(probing, "_probe", cells.select("_cell"))
+            matches.append(probing.join(cells.hint(strategy), F.expr(inside), how))
         return reduce(DataFrame.union, matches)
 
 
+def _probing(points: DataFrame, levels: list[int]) -> DataFrame:
+    """Each located point once for every level, with the key of its cell as ``_probe``."""
+    probes = ", ".join(
+        cell_key(str(n), f"floor(lat / {4.0**n}D)", f"floor(lon / {4.0**n}D)") for n in levels
+    )
+    return points.where(located()).selectExpr("*", f"explode(array({probes})) AS _probe")
+
+
 def points_in_polygons(points: DataFrame, polygons: DataFrame, boundary: Boundary) -> DataFrame:
     """Pair each located point with the polygons around it.
 

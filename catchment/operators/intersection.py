@@ -33,8 +33,11 @@ def touching_polygons(
     """
     left = left.selectExpr(f"{quoted(left_id)} AS _left", "rings")
     right = right.selectExpr(f"{quoted(right_id)} AS _right", "rings")
-    both = left.unionByName(right, allowMissingColumns=True)
-    edges = both.selectExpr("_left", "_right", f"inline({upward_edges()})").distinct()
+    left_edges, right_edges = (
+        side.selectExpr(side.columns[0], f"inline({upward_edges()})") for side in (left, right)
+    )
+    # Repeated edges multiply each other only if both sides have them.
+    edges = left_edges.distinct().unionByName(right_edges, allowMissingColumns=True)
     left_index, right_index, (tiled, _) = concurrently(
         left.sparkSession,
         [
@@ -51,7 +54,8 @@ def touching_polygons(
     pairs = a.join(b, TILE).where(_edges_meet()).select("_left", "_right")
     for index, polygons in ((left_index, right), (right_index, left)):
         firsts = polygons.select("*", F.expr("inline(transform(rings, ring -> get(ring, 0)))"))
-        pairs = pairs.union(index.join(firsts.drop("rings"), "closed").select("_left", "_right"))
+        inside = index.around(firsts).join(firsts.drop("rings"), "closed")
+        pairs = pairs.union(inside.select("_left", "_right"))
     return pairs.dropna().distinct().toDF(left_id, right_id)
 
 
