@@ -126,6 +126,20 @@ def test_one_pass_over_border_nodes_crosses_all_tiles_of_a_region(spark, caplog)
     assert revised.redone.count() <= 3
 
 
+def test_a_revision_for_some_places_shuffles_only_their_labels(spark, event_log):
+    network, stores = tiled_network(spark, 14, 64), NODES[: SIDE**2 : 4]
+    before, places = on_nodes(network, stores), on_nodes(network, [*NODES[1:120:13], NODES[1]])
+    labels = network.nearest(before, 2).labels.checkpoint()
+    revised = network.revise_nearest(labels, before, before.where("dest > 0"), 2, places)
+    expected = [label for label in ROADS.labels(stores[1:], 2) if label[0] in range(1, 120, 13)]
+    assert rows_of(revised.labels) == expected
+
+    with event_log() as tasks:
+        assert len(network.labels_at(labels, places).collect()) == len(expected)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < labels.count() / 2
+
+
 def test_a_matrix_widens_its_horizon_until_every_pair_is_settled(spark, monkeypatch):
     monkeypatch.setattr(routing, "FIRST_HORIZON_S", 9)
     network = tiled_network(spark, 32, 2)
