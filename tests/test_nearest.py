@@ -6,6 +6,7 @@ import pytest
 from catchment.operators.nearest import Eligible, with_nearest
 from catchment.operators.ranking import ranked_columns, ranked_list, whole_number_percentile
 from catchment.operators.tiling import Tiling
+from catchment.session import BROADCAST_ROWS, TILE_ROWS
 from tests import brute
 from tests.support import POINTS, numbered, rows_of, table
 
@@ -114,3 +115,19 @@ def test_percentiles_are_exact_across_buckets(spark):
         (g, len(values), sorted(values)[-(-7 * len(values) // 10) - 1])
         for g, values in enumerate(groups)
     ]
+
+
+def test_places_that_look_into_other_tiles_meet_only_the_targets_at_the_edge(spark, event_log):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 1_000)
+    session.conf.set(TILE_ROWS.key, 2_500)
+    grid = session.range(10_000).selectExpr(
+        "id", "id % 100 / 1e2 AS lon", "id DIV 100 / 1e2 AS lat"
+    )
+    found = with_nearest(grid.where("id % 37 = 0"), grid, "id", 5)
+    with event_log() as tasks:
+        lists = dict(found.select("id", "nearest.id").collect())
+    for place, near in lists.items():
+        if 0 < place % 100 < 99 and 100 < place < 9_900:
+            assert sorted(near) == [place + step for step in (-100, -1, 0, 1, 100)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2_500
