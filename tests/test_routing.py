@@ -126,6 +126,22 @@ def test_one_pass_over_border_nodes_crosses_all_tiles_of_a_region(spark, caplog)
     assert revised.redone.count() <= 3
 
 
+def test_late_news_wakes_only_the_tiles_that_it_has_reached(spark, monkeypatch):
+    streets, stores = [edge for edge in EDGES if edge[2] != 6], NODES[: SIDE**2 : 17]
+    network, partly_awake = tiled_network(spark, 7, 9, streets), spark.sparkContext.accumulator(0)
+    assert network.tiles.counts == {"tile": 18, "region": 2}
+    cross = routing.cross_region
+
+    def counting(overlay, mail, **settings):
+        partly_awake.add(int(len(set(overlay.holders[1])) < 7))
+        return cross(overlay, mail, **settings)
+
+    monkeypatch.setattr(routing, "cross_region", counting)
+    labels = network.nearest(on_nodes(network, stores), 3).labels
+    assert rows_of(labels) == brute.Roads(NODES, streets).labels(stores, 3)
+    assert partly_awake.value > 0
+
+
 def test_a_revision_for_some_places_shuffles_only_their_labels(spark, event_log):
     network, stores = tiled_network(spark, 14, 64), NODES[: SIDE**2 : 4]
     before, places = on_nodes(network, stores), on_nodes(network, [*NODES[1:120:13], NODES[1]])
