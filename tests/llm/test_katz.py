@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from catchment.llm import katz
 from catchment.llm.backoff import summed
 from catchment.llm.gram_rows import GRAMS_PER_ROW, GramRows, one_by_one, per_shard
 from catchment.llm.katz import KatzModel
@@ -40,6 +41,22 @@ def test_split_and_crowded_shards_score_as_the_textbook_does(tight, tmp_path, or
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(map(textbook.score, texts))))
 
 
+def test_shards_do_not_answer_with_a_row_for_each_document(spark, tmp_path, monkeypatch):
+    vocabulary, model = trained(spark, TRAINING, tmp_path, shard_tokens=1_000)
+    made = []
+
+    def counting(*arguments):
+        rows = per_shard(*arguments)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(katz, "per_shard", counting)
+    texts, textbook = [prose(-n, 60) for n in range(1, 401)], brute.Katz(TRAINING, 3)
+    scores = model.score(vocabulary.encode(documents(spark, texts)), waves=1)
+    assert dict(scores.collect()) == pytest.approx(dict(enumerate(map(textbook.score, texts))))
+    assert max(made) <= len(texts)
+
+
 def test_probabilities_after_any_context_add_up_to_one(spark, tmp_path):
     vocabulary, model = trained(spark, TRAINING, tmp_path)
     textbook, words = brute.Katz(TRAINING, 3), {w for text in TRAINING for w in text.split()}
