@@ -5,16 +5,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from catchment.llm import katz
-from catchment.llm.backoff import summed
+from catchment.llm.backoff import Layout, summed
 from catchment.llm.gram_rows import GRAMS_PER_ROW, GramRows, one_by_one, per_shard
 from catchment.llm.katz import KatzModel
 from catchment.llm.rows import map_batches
-from catchment.llm.vocabulary import Vocabulary
+from catchment.llm.vocabulary import Block, Vocabulary, WordCounts
 from tests.llm import brute
 from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of, table
@@ -57,6 +58,60 @@ def test_shards_do_not_answer_with_a_row_for_each_document(spark, tmp_path, monk
     assert max(made) <= len(texts)
 
 
+def test_training_shuffles_the_bigrams_of_ordinary_words_once(spark, tmp_path, monkeypatch):
+    shuffled = Counter()
+
+    def counting(rows, *arguments):
+        shuffled.update(one_by_one(rows, "counts_2").select("before_1", "word").collect())
+        return per_shard(rows, *arguments)
+
+    monkeypatch.setattr(katz, "per_shard", counting)
+    vocabulary, _ = trained(spark, TRAINING, tmp_path, shard_tokens=1_000)
+    split_words = vocabulary.counts.more_than(1_000)
+    assert {times for gram, times in shuffled.items() if gram.before_1 >= split_words} == {1}
+
+
+def test_only_split_words_are_counted_before_the_shuffle():
+    words = WordCounts(np.array([0, 1, 3]), np.array([1_000, 1, 0]))
+    block = Block(np.array([7]), np.array([1_002]), np.array([0] * 1_000 + [1, 2]))
+    counts, uncounted = [], 0
+    for row in Layout(words, 2, 100).count_block(block).to_pylist():
+        counts += row["count"] or []
+        uncounted += 0 if row["count"] else len(row["word"])
+    assert (sorted(counts), uncounted) == ([1, 999], 2)
+
+
+def test_ids_are_saved_as_plain_repeated_values(spark, tmp_path):
+    vocabulary, _ = trained(spark, TRAINING, tmp_path)
+    encoded = vocabulary.encode(documents(spark, TRAINING))
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat", None) is None
+    trigrams = tmp_path.glob("ngrams/part=counts_3/*/*.parquet")
+    for path in [*trigrams, *(uri.removeprefix("file://") for uri in encoded.inputFiles())]:
+        assert max(column.max_definition_level for column in pq.ParquetFile(path).schema) == 2
+    counts = pq.read_table(tmp_path / "ngrams/part=counts_3")["count"].to_pylist()
+    assert sum(map(sum, counts)) == vocabulary.counts.tokens
+
+
+def test_a_task_writes_one_file_of_trigrams(spark, tmp_path):
+    trained(spark, TRAINING, tmp_path, shard_tokens=200)
+    tasks = [path.name[:10] for path in tmp_path.glob("ngrams/part=counts_3/*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) > 1
+
+
+@given(st.lists(st.integers(0, 9), max_size=15))
+def test_any_number_of_words_get_their_counts(ids):
+    words = WordCounts(np.array([0, 1, 4, 9]), np.array([50, 3, 1, 0]))
+    counts = [50, 3, 3, 3, 1, 1, 1, 1, 1, 0]
+    assert words.of(np.array(ids, np.int64)).tolist() == [counts[word] for word in ids]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.sampled_from([-(2**63), -1, 0, 2**22, 2**62])] * 3), max_size=40))
+def test_keys_may_be_negative_or_fill_all_bits(keys):
+    found = summed(np.array([(*key, 1) for key in keys], np.int64).reshape(-1, 4).T, 3)
+    assert found.T.tolist() == [[*key, total] for key, total in sorted(Counter(keys).items())]
+
+
 def test_probabilities_after_any_context_add_up_to_one(spark, tmp_path):
     vocabulary, model = trained(spark, TRAINING, tmp_path)
     textbook, words = brute.Katz(TRAINING, 3), {w for text in TRAINING for w in text.split()}
